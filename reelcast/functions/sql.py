@@ -1,0 +1,66 @@
+"""Helpers for building queries from Spark SQL expressions."""
+
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def text(value: str) -> str:
+    """A string literal. The dollar sign is escaped too, as Spark would substitute ``${...}``."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
+def texts(values: Iterable[str]) -> str:
+    """Comma-separated string literals, for ``IN (...)`` and ``array(...)``."""
+    return ", ".join(map(text, values))
+
+
+def double(value: float | None) -> str:
+    """A double literal that keeps every bit of ``value``."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def constant_array(values: Sequence, element_type: str) -> str:
+    """An array of JSON-serialisable values, which Spark folds into one constant while planning."""
+    return f"from_json({text(json.dumps(list(values)))}, {text(f'array<{element_type}>')})"
+
+
+def with_columns(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add or replace columns. Every expression sees the columns as they were before the call."""
+    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def with_column_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly column that later filters read rather than compute again.
+
+    Spark copies a plain column's expression into every filter that it pushes down; it leaves the output of a
+    generator alone.
+    """
+    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+
+
+def aggregate(rows: DataFrame, by: Sequence[str], **expressions: str) -> DataFrame:
+    """One row per value of ``by``, or one row in all if ``by`` is empty, with the named aggregates."""
+    return rows.groupBy(*by).agg(*(F.expr(f"{expression} AS {name}") for name, expression in expressions.items()))
+
+
+def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
+    """A few records, such as one per fitted model, as a DataFrame. Entries that ``schema`` lacks are ignored."""
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(columns)), columns)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in memory or on disk for the length of a block. What an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
