@@ -1,7 +1,8 @@
 """Defaults that the jobs share, and the settings of the two model types."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, fields, replace
+from typing import ClassVar
 
 ENGAGEMENT_THRESHOLD = 4
 TEST_SIZE = 0.2
@@ -21,6 +22,8 @@ ARTIFACTS = ("model", "scaler", "multilabel_binarizer", "ohe_user")
 class LogisticParams:
     """Minimise ``C`` times the summed log loss plus half the squared weights, intercept included."""
 
+    model_type: ClassVar[str] = LOGISTIC
+
     C: float = 1.0
     max_iter: int = 1000
 
@@ -33,6 +36,8 @@ class LogisticParams:
 class ForestParams:
     """Trees on bootstrap samples, with Gini splits among floor(sqrt(feature count)) random features."""
 
+    model_type: ClassVar[str] = FOREST
+
     n_estimators: int = 200
     max_depth: int = 15
     min_samples_leaf: int = 5
@@ -49,10 +54,18 @@ def check_model_type(model_type: str) -> str:
     return model_type
 
 
-def model_params(
-    model_type: str, overrides: Mapping | None = None, seed: int = SEED
-) -> LogisticParams | ForestParams:
+def model_params(model_type: str, overrides: Mapping | None = None, seed: int = SEED) -> LogisticParams | ForestParams:
     """The settings of a model type, with ``overrides`` replacing the defaults."""
-    if check_model_type(model_type) == LOGISTIC:
-        return LogisticParams(**(overrides or {}))
-    return ForestParams(**{"random_state": seed, **(overrides or {})})
+    defaults = LogisticParams() if check_model_type(model_type) == LOGISTIC else ForestParams(random_state=seed)
+    known = [setting.name for setting in fields(defaults)]
+    if unknown := [name for name in overrides or {} if name not in known]:
+        raise ValueError(f"{model_type} has no setting {unknown[0]!r}; it has {', '.join(known)}")
+    return replace(defaults, **(overrides or {}))
+
+
+def params_by_type(
+    model_types: Iterable[str], overrides: Mapping | None = None, seed: int = SEED
+) -> dict[str, LogisticParams | ForestParams]:
+    """The settings of each model type. ``overrides`` maps a model type to the settings that differ for it."""
+    overrides = {check_model_type(model_type): values for model_type, values in (overrides or {}).items()}
+    return {model_type: model_params(model_type, overrides.get(model_type), seed) for model_type in model_types}

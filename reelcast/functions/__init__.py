@@ -1,4 +1 @@
-"""Row-level expressions, as Spark SQL text for ``selectExpr``, ``where`` and ``expr``.
-
-They use built-in functions only and give the same values in every session time zone.
-"""
+"""Column expressions. They use built-in functions only and give the same values in every session time zone."""

@@ -1,5 +1,10 @@
 """Classification scores from the four confusion counts."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from reelcast.functions.columns import total
+
 # Each count with the label and the prediction of the rows in it.
 CONFUSION_CELLS = {
     "true_positives": (1, 1),
@@ -18,37 +23,39 @@ LOGGED_SCORES = {
 SCORES = tuple(LOGGED_SCORES)
 
 
-def confusion_sums(weight: str = "1") -> dict[str, str]:
+def confusion_sums(weight: Column | int = 1) -> list[Column]:
     """Aggregates that count rows by ``engagement`` and ``prediction``, each row standing for ``weight`` rows."""
-    return {
-        name: f"coalesce(sum(if(engagement = {label} AND prediction = {predicted}, {weight}, 0)), 0)"
-        for name, (label, predicted) in CONFUSION_CELLS.items()
-    }
+    actual, predicted = F.col("engagement"), F.col("prediction")
+    return [
+        total(F.when((actual == label) & (predicted == answer), weight)).alias(name)
+        for name, (label, answer) in CONFUSION_CELLS.items()
+    ]
 
 
-def weighted_scores() -> dict[str, str]:
+def weighted_scores() -> dict[str, Column]:
     """``n_rows``, accuracy, and precision, recall and F1 averaged over the classes by their actual sizes.
 
     A class's score is 0 where its denominator is. Recall weighted by class size is the accuracy.
     """
-    n_rows = f"({' + '.join(CONFUSION_CELLS)})"
-    classes = (
-        ("true_positives", "false_positives", "false_negatives"),
-        ("true_negatives", "false_negatives", "false_positives"),
-    )
-
-    def weighted(score: str) -> str:
-        terms = (
-            f"({hit} + {missed}) * coalesce({score.format(hit=hit, wrong=wrong, missed=missed)}, 0)"
-            for hit, wrong, missed in classes
-        )
-        return f"try_divide({' + '.join(terms)}, {n_rows})"
-
-    accuracy = f"try_divide(true_positives + true_negatives, {n_rows})"
+    tp, fp, fn, tn = map(F.col, CONFUSION_CELLS)
+    n_engaged, n_other, n_wrong = tp + fn, tn + fp, fp + fn
+    n_rows = n_engaged + n_other
+
+    def weighted(of_engaged: Column, of_other: Column) -> Column:
+        return F.try_divide(n_engaged * F.zeroifnull(of_engaged) + n_other * F.zeroifnull(of_other), n_rows)
+
+    accuracy = F.try_divide(tp + tn, n_rows)
     return {
         "n_rows": n_rows,
         "accuracy": accuracy,
-        "precision_score": weighted("try_divide({hit}, {hit} + {wrong})"),
+        "precision_score": weighted(F.try_divide(tp, tp + fp), F.try_divide(tn, tn + fn)),
         "recall_score": accuracy,
-        "f1_score": weighted("try_divide(2 * {hit}, 2 * {hit} + {wrong} + {missed})"),
+        "f1_score": weighted(F.try_divide(tp, tp + n_wrong / 2), F.try_divide(tn, tn + n_wrong / 2)),
     }
+
+
+def log_loss() -> Column:
+    """A row's loss: minus the logarithm of the ``probability`` that was given to its true label. It is finite."""
+    probability = F.col("probability")
+    of_true_label = F.when(F.col("engagement") == 1, probability).otherwise(1 - probability)
+    return -F.log(F.greatest(of_true_label, F.lit(1e-300)))

@@ -2,7 +2,10 @@
 
 from collections.abc import Sequence
 
-from reelcast.functions.sql import text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from reelcast.functions.columns import matches
 
 # The standard genres and their flag columns, in the order of the movie file.
 GENRE_COLUMNS = {
@@ -31,29 +34,33 @@ GENRE_COLUMNS = {
 GENRES = tuple(sorted(GENRE_COLUMNS))
 
 
-def genre_string() -> str:
-    """The names of the flags that equal 1, in feature order, joined by ``|``; empty if there is none."""
-    names = ", ".join(f"if({GENRE_COLUMNS[genre]} = 1, {text(genre)}, NULL)" for genre in GENRES)
-    return f"concat_ws('|', {names})"
+def has_genre(genre: str) -> Column:
+    """Whether a movie's flag of that name equals 1. No movie has a genre that isn't a standard one."""
+    return F.equal_null(GENRE_COLUMNS[genre], F.lit(1)) if genre in GENRE_COLUMNS else F.lit(False)
+
+
+def genre_string() -> Column:
+    """The names of a movie's genres in feature order, joined by ``|``; empty if it has none."""
+    return F.concat_ws("|", *(F.when(has_genre(genre), genre) for genre in GENRES))
 
 
-def genre_list(joined_names: str) -> str:
+def genre_list(joined_names: Column | str) -> Column:
     """The array of names in a genre string."""
-    return f"array_remove(split({joined_names}, r'\\|'), '')"
+    return F.array_remove(F.split(joined_names, r"\|"), "")
 
 
-def genre_flags(genres: Sequence[str] = GENRES) -> str:
-    """One character per name in ``genres``: ``1`` if the movie's flag of that name equals 1, else ``0``."""
-    flags = (f"if({GENRE_COLUMNS[genre]} = 1, '1', '0')" if genre in GENRE_COLUMNS else "'0'" for genre in genres)
-    return f"concat({', '.join(flags)})"
+def genre_flags(genres: Sequence[str] = GENRES) -> Column:
+    """One character per name in ``genres``: ``1`` if the movie has that genre, else ``0``."""
+    return F.concat_ws("", *(F.when(has_genre(genre), "1").otherwise("0") for genre in genres))
 
 
-def release_year() -> str:
+def release_year() -> Column:
     """The year of a ``release_date`` such as ``07-Mar-1994`` or ``7-mar-1994``; null unless it is a real day."""
-    well_shaped = r"release_date RLIKE r'\A[0-9]{1,2}-[A-Za-z]{3}-(?!0000)[0-9]{4}\z'"
-    return f"CASE WHEN {well_shaped} THEN year(try_to_date(release_date, 'd-MMM-yyyy')) END"
+    date = F.col("release_date")
+    is_well_shaped = matches(date, "[0-9]{1,2}-[A-Za-z]{3}-(?!0000)[0-9]{4}")
+    return F.when(is_well_shaped, F.year(F.try_to_date(date, "d-MMM-yyyy")))
 
 
-def date_status(year: str = "release_year") -> str:
+def date_status(year: Column) -> Column:
     """``ok``, ``missing`` or ``malformed``, given the year that was read from ``release_date``."""
-    return f"CASE WHEN {year} IS NOT NULL THEN 'ok' WHEN release_date != '' THEN 'malformed' ELSE 'missing' END"
+    return F.when(year.isNotNull(), "ok").when(F.col("release_date") != "", "malformed").otherwise("missing")

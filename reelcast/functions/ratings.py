@@ -1,13 +1,20 @@
 """The label, and the prediction that a probability stands for."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from reelcast.config import ENGAGEMENT_THRESHOLD
 
 
-def engagement(threshold: int = ENGAGEMENT_THRESHOLD) -> str:
+def engagement(threshold: int = ENGAGEMENT_THRESHOLD) -> Column:
     """1 if ``rating`` reaches the threshold, else 0. A missing rating is no engagement."""
-    return f"if(rating >= {threshold:d}, 1, 0)"
+    return F.when(F.col("rating") >= threshold, 1).otherwise(0)
+
+
+def sigmoid(log_odds: Column) -> Column:
+    return 1.0 / (1.0 + F.exp(-log_odds))
 
 
-def prediction(probability: str = "probability") -> str:
+def prediction(probability: Column) -> Column:
     """1 if engagement is more likely than not, else 0; null without a probability."""
-    return f"int({probability} > 0.5D)"
+    return (probability > 0.5).cast("int")

@@ -1,18 +1,22 @@
 """UTC date arithmetic that doesn't go through the session time zone."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def floor_div(value: str, divisor: int) -> str:
-    """Integer division that rounds down for negative values too, exact over all 64 bits."""
-    return f"({value} div {divisor} - if({value} % {divisor} < 0, 1, 0))"
+from reelcast.functions.columns import floor_div
 
+SECONDS_PER_DAY = 86_400
 
-def utc_date(unix_millis: str) -> str:
-    return f"date_from_unix_date(try_cast({floor_div(unix_millis, 86_400_000)} AS int))"
 
+def utc_date(unix_millis: Column) -> Column:
+    return F.date_from_unix_date(floor_div(unix_millis, 1000 * SECONDS_PER_DAY).try_cast("int"))
 
-def unix_seconds(timestamp_ntz: str) -> str:
-    """Whole seconds since 1970 of a UTC time that carries no zone, rounded down."""
-    return (
-        f"(unix_date(date({timestamp_ntz})) * 86400L + hour({timestamp_ntz}) * 3600"
-        f" + minute({timestamp_ntz}) * 60 + second({timestamp_ntz}))"
-    )
+
+def unix_seconds(time: Column) -> Column:
+    """Whole seconds since 1970, rounded down, of a UTC time that carries no zone."""
+    days = F.unix_date(F.to_date(time)).cast("bigint")
+    return days * SECONDS_PER_DAY + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+
+
+def now_millis() -> Column:
+    return F.unix_millis(F.current_timestamp())

@@ -18,6 +18,7 @@ from reelcast.streaming import deliveries as delivery_streams
 from reelcast.streaming import evaluation as evaluation_streams
 from reelcast.streaming import ratings as rating_streams
 from reelcast.streaming import requests as request_streams
+from reelcast.streaming import scoring as scoring_streams
 
 JOBS = {
     job.__name__: job
@@ -102,8 +103,8 @@ JOBS = {
         rating_streams.stream_daily_class_balance,
         rating_streams.stream_user_holdout,
         evaluation_streams.stream_weighted_metrics,
-        request_streams.score_requests_stream,
-        request_streams.score_stream_with_reload,
+        scoring_streams.score_requests_stream,
+        scoring_streams.score_stream_with_reload,
         request_streams.stream_request_counts,
         request_streams.stream_request_outcomes,
     )

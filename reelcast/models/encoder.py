@@ -6,32 +6,22 @@ features that are 1. It stays that small however many features there are.
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from reelcast.errors import TooLargeError
+from reelcast.functions.columns import literal_array
 from reelcast.functions.movies import GENRES, genre_flags, release_year
-from reelcast.functions.sql import constant_array, double, with_columns
+from reelcast.functions.users import NULL_CATEGORY, USER_ATTRIBUTES, user_categories
 
 MAX_USER_FEATURES = 4096
 
 YEAR_FEATURE = "ReleaseYear"
-
-# The user columns in feature order, each with the prefix of its feature names.
-USER_ATTRIBUTES = {"gender": "Gender", "age": "Age", "occupation": "Occupation"}
-NULL_CATEGORY = "nan"
-
 USER_FEATURES = tuple(f"{column}_feature" for column in USER_ATTRIBUTES)
 INDICATOR_COLUMNS = ("genre_flags", *USER_FEATURES)
 FEATURE_COLUMNS = ("release_year", *INDICATOR_COLUMNS)
 
 
-def _take_all(categories: DataFrame) -> list[Row]:
-    found = categories.take(MAX_USER_FEATURES + 1)
-    if len(found) > MAX_USER_FEATURES:
-        raise TooLargeError(f"there are over {MAX_USER_FEATURES} genders, ages and occupations, too many to encode")
-    return found
-
-
 @dataclass(frozen=True)
 class Encoder:
     """Feature 0 is the standardised year; the genres, genders, ages and occupations follow, in that order.
@@ -48,29 +38,22 @@ class Encoder:
 
     @classmethod
     def fit(cls, users: DataFrame) -> "Encoder":
-        """The standard genres and every value that a user has, ascending with None last. The year isn't scaled yet."""
-        alone = ", ".join(
-            f"struct('{column}' AS attribute, "
-            + ", ".join(f"if({other == column}, {other}, NULL) AS {other}" for other in USER_ATTRIBUTES)
-            + ")"
-            for column in USER_ATTRIBUTES
-        )
-        found = _take_all(users.selectExpr(f"inline(array({alone}))").distinct())
-
-        def categories(column: str) -> tuple:
-            values = [row[column] for row in found if row.attribute == column]
-            return tuple(sorted(values, key=lambda value: (value is None, value)))
-
-        return cls(GENRES, *map(categories, USER_ATTRIBUTES))
+        """The standard genres and every value that a user has. The year isn't scaled yet."""
+        return cls.from_dictionary(users.select(user_categories()).distinct())
 
     @classmethod
     def from_dictionary(cls, dictionary: DataFrame) -> "Encoder":
-        """Restore the encodings from a saved table of ``attribute_name``, ``category_no`` and ``category``."""
-        found = _take_all(dictionary.orderBy("category_no"))
-        genders, ages, occupations = (
-            tuple(row.category for row in found if row.attribute_name == name) for name in USER_ATTRIBUTES.values()
-        )
-        return cls(GENRES, genders, tuple(age and int(age) for age in ages), occupations)
+        """The encodings for a table of ``attribute_name`` and ``category``, each ascending with None last."""
+        found = dictionary.select("attribute_name", "category").take(MAX_USER_FEATURES + 1)
+        if len(found) > MAX_USER_FEATURES:
+            raise TooLargeError(f"there are over {MAX_USER_FEATURES} genders, ages and occupations to encode")
+
+        def ordered(column: str, parse: type) -> tuple:
+            texts = [category for attribute, category in found if attribute == USER_ATTRIBUTES[column]]
+            values = sorted(parse(text) for text in texts if text is not None)
+            return (*values, None) if None in texts else tuple(values)
+
+        return cls(GENRES, ordered("gender", str), ordered("age", int), ordered("occupation", str))
 
     def with_scaler(self, year_mean: float, year_scale: float) -> "Encoder":
         return replace(self, year_mean=year_mean, year_scale=year_scale)
@@ -79,6 +62,15 @@ class Encoder:
     def categories(self) -> dict[str, tuple]:
         return dict(zip(USER_ATTRIBUTES, (self.genders, self.ages, self.occupations)))
 
+    @property
+    def user_feature_numbers(self) -> dict[str, range]:
+        """The block of feature numbers that each of the three user feature columns takes its values from."""
+        blocks, first = {}, 1 + len(self.genres)
+        for name, values in zip(USER_FEATURES, self.categories.values()):
+            blocks[name] = range(first, first + len(values))
+            first += len(values)
+        return blocks
+
     @property
     def feature_names(self) -> list[str]:
         user_names = (
@@ -94,52 +86,57 @@ class Encoder:
 
     @property
     def signature(self) -> list[dict]:
-        """Name and type of every input feature, in order."""
+        """Number, name and type of every input feature, in order."""
+        types = dict.fromkeys(range(1, 1 + len(self.genres)), "long")
         return [
-            {"name": name, "type": "long" if 1 <= number <= len(self.genres) else "double", "required": True}
+            {"feature_no": number, "feature_name": name, "feature_type": types.get(number, "double"), "required": True}
             for number, name in enumerate(self.feature_names)
         ]
 
-    def year_scaled(self) -> str:
-        return f"((release_year - {double(self.year_mean)}) / {double(self.year_scale)})"
-
-    def feature_values(self) -> list[str]:
-        """An expression over an encoded row for each feature, in order."""
-        genres = (f"bigint(substr(genre_flags, {place + 1}, 1) = '1')" for place in range(len(self.genres)))
-        columns = [f"{column}_feature" for column, values in self.categories.items() for _ in values]
-        users = (f"double({column} <=> {number})" for number, column in enumerate(columns, 1 + len(self.genres)))
-        return [self.year_scaled(), *genres, *users]
-
-    def dense(self, row: Row) -> list[float]:
-        """All features of one encoded row, in order."""
-        year = (row.release_year - self.year_mean) / self.year_scale
-        ones = {row[name] for name in USER_FEATURES}
-        user_features = (float(number in ones) for number in range(1 + len(self.genres), self.n_features))
-        return [year, *map(float, row.genre_flags), *user_features]
-
-    def _user_features(self) -> dict[str, str]:
-        expressions = {}
-        first = 1 + len(self.genres)
-        for column, values in self.categories.items():
-            known = constant_array(values, "bigint" if column == "age" else "string")
-            numbers = constant_array([None, *range(first, first + len(values))], "int")
-            if_null = first + values.index(None) if None in values else "NULL"
-            expressions[f"{column}_feature"] = (
-                f"if({column} IS NULL, {if_null}, get({numbers}, int(array_position({known}, {column}))))"
-            )
-            first += len(values)
-        return expressions
+    def _user_features(self) -> dict[str, Column]:
+        features = {}
+        for (column, values), (name, numbers) in zip(self.categories.items(), self.user_feature_numbers.items()):
+            place = F.array_position(literal_array(values, "bigint" if column == "age" else "string"), F.col(column))
+            if None in values:
+                place = F.coalesce(place, F.lit(values.index(None) + 1))
+            features[name] = F.get(literal_array([None, *numbers], "int"), place.cast("int"))
+        return features
 
     def encode_users(self, users: DataFrame) -> DataFrame:
-        return with_columns(users, **self._user_features()).select("user_id", *USER_FEATURES)
+        return users.withColumns(self._user_features()).select("user_id", *USER_FEATURES)
 
     def encode_movies(self, movies: DataFrame) -> DataFrame:
         """``release_year`` is null for a movie without a well-formed date."""
-        return movies.selectExpr(
-            "movie_id", f"double({release_year()}) AS release_year", f"{genre_flags(self.genres)} AS genre_flags"
-        )
+        features = {"release_year": release_year().cast("double"), "genre_flags": genre_flags(self.genres)}
+        return movies.withColumns(features).select("movie_id", *features)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the indicator columns to rows that hold ``genres`` (an array), ``gender``, ``age`` and ``occupation``."""
-        flags = f"transform({constant_array(self.genres, 'string')}, genre -> if(array_contains(genres, genre), '1', '0'))"
-        return with_columns(rows, genre_flags=f"array_join({flags}, '')", **self._user_features())
+        flags = F.transform(literal_array(self.genres), lambda genre: F.array_contains("genres", genre).cast("int"))
+        return rows.withColumns({"genre_flags": F.array_join(flags, ""), **self._user_features()})
+
+    def year_scaled(self) -> Column:
+        return (F.col("release_year") - self.year_mean) / self.year_scale
+
+    def genre_features(self) -> dict[int, Column]:
+        """By feature number, whether an encoded row has each genre."""
+        return {number: F.substring("genre_flags", number, 1) == "1" for number in range(1, 1 + len(self.genres))}
+
+    def set_features(self) -> Column:
+        """The ascending numbers of the 0/1 features that are 1 in an encoded row."""
+        genres = (F.when(is_set, number).otherwise(0) for number, is_set in self.genre_features().items())
+        return F.array_remove(F.array(*genres, *map(F.zeroifnull, USER_FEATURES)), 0)
+
+    def feature_values(self) -> list[Column]:
+        """Every feature of an encoded row, in order and with the type that the signature gives it."""
+        values = [self.year_scaled(), *(is_set.cast("long") for is_set in self.genre_features().values())]
+        for name, numbers in self.user_feature_numbers.items():
+            values += [F.equal_null(name, F.lit(number)).cast("double") for number in numbers]
+        return values
+
+    def dense(self, row: Row) -> list[float]:
+        """``feature_values`` for one collected row."""
+        year = (row.release_year - self.year_mean) / self.year_scale
+        ones = {row[name] for name in USER_FEATURES}
+        user_features = (float(number in ones) for number in range(1 + len(self.genres), self.n_features))
+        return [year, *map(float, row.genre_flags), *user_features]

@@ -9,14 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.config import FOREST, LOGISTIC
-from reelcast.errors import TooLargeError
-from reelcast.functions.sql import constant_array, double
-from reelcast.models.encoder import INDICATOR_COLUMNS, USER_FEATURES, Encoder
-from reelcast.models.patterns import indicator_matrix
-from reelcast.models.trees import Forest, Tree, mean_leaf_share, value_type
-
-# A little more than 200 complete trees of depth 15.
-MAX_FOREST_NODES = 1 << 24
+from reelcast.functions.columns import literal_array
+from reelcast.functions.ratings import sigmoid
+from reelcast.models.encoder import FEATURE_COLUMNS, INDICATOR_COLUMNS, USER_FEATURES, Encoder
+from reelcast.models.trees import Forest, Tree, check_size, mean_leaf_share, value_matrix
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,22 +23,20 @@ class LogisticModel:
     intercept: float
     weights: list[float]
 
-    def movie_margin(self) -> str:
+    def movie_log_odds(self) -> Column:
         """What the year and the genres of an encoded row add to the log-odds."""
-        genres = (
-            f"if(substr(genre_flags, {number}, 1) = '1', {double(self.weights[number])}, 0D)"
-            for number in range(1, 1 + len(self.encoder.genres))
-        )
-        return " + ".join([f"{double(self.weights[0])} * {self.encoder.year_scaled()}", *genres])
+        genres = self.encoder.genre_features().items()
+        terms = (F.when(is_set, self.weights[number]).otherwise(0.0) for number, is_set in genres)
+        return sum(terms, self.encoder.year_scaled() * self.weights[0])
 
-    def user_margin(self) -> str:
+    def user_log_odds(self) -> Column:
         """The rest of the log-odds: the intercept and the user's three features."""
-        weights = constant_array(self.weights, "double")
-        return " + ".join([double(self.intercept), *(f"coalesce(get({weights}, {name}), 0D)" for name in USER_FEATURES)])
+        weights = literal_array(self.weights, "double")
+        return sum((F.zeroifnull(F.get(weights, name)) for name in USER_FEATURES), F.lit(self.intercept))
 
-    def probability(self, spark: SparkSession, where: str = "true") -> Column:
+    def probability(self, spark: SparkSession, where: Column | bool = True) -> Column:
         """The probability of engagement for encoded rows; null outside ``where``."""
-        return F.expr(f"if({where}, {sigmoid(f'({self.movie_margin()}) + ({self.user_margin()})')}, NULL)")
+        return F.when(F.lit(where), sigmoid(self.movie_log_odds() + self.user_log_odds()))
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,34 +46,28 @@ class ForestModel:
     encoder: Encoder
     forest: Forest
 
-    def probability(self, spark: SparkSession, where: str = "true") -> Column:
+    def probability(self, spark: SparkSession, where: Column | bool = True) -> Column:
         """The probability of engagement for encoded rows; null outside ``where``, which saves the work too."""
-        if sum(len(tree.feature) for tree in self.forest.trees) > MAX_FOREST_NODES:
-            raise TooLargeError(f"the forest has over {MAX_FOREST_NODES} nodes, too many to send to every task")
+        check_size(self.forest.trees)
         shared = spark.sparkContext.broadcast([tuple(tree) for tree in self.forest.trees])
         year_cuts, n_genres, n_features = self.forest.year_cuts, len(self.encoder.genres), self.encoder.n_features
 
         @F.arrow_udf("double")
         def forest_probability(year: pa.Array, *indicators: pa.Array) -> pa.Array:
             wanted = year.is_valid().to_numpy(zero_copy_only=False)
-            columns = {name: column.filter(wanted) for name, column in zip(INDICATOR_COLUMNS, indicators)}
-            values = indicator_matrix(columns, n_genres, n_features, value_type(year_cuts))
-            values[0] = np.searchsorted(year_cuts, year.drop_null().to_numpy())
+            rows = pa.record_batch([year, *indicators], FEATURE_COLUMNS).filter(wanted)
+            trees = [Tree(*fields) for fields in shared.value]
             probability = np.zeros(len(year))
-            probability[wanted] = mean_leaf_share([Tree(*fields) for fields in shared.value], values)
+            probability[wanted] = mean_leaf_share(trees, value_matrix(rows, year_cuts, n_genres, n_features))
             return pa.array(probability, mask=~wanted)
 
-        return forest_probability(F.expr(f"if({where}, {self.encoder.year_scaled()}, NULL)"), *INDICATOR_COLUMNS)
+        return forest_probability(F.when(F.lit(where), self.encoder.year_scaled()), *INDICATOR_COLUMNS)
 
 
 Model = LogisticModel | ForestModel
 
 
-def sigmoid(margin: str) -> str:
-    return f"1D / (1D + exp(-({margin})))"
-
-
-def with_probability(rows: DataFrame, model: Model, name: str = "probability", where: str = "true") -> DataFrame:
+def with_probability(rows: DataFrame, model: Model, name: str, where: Column | bool = True) -> DataFrame:
     """Score rows that hold ``release_year``, ``genres``, ``gender``, ``age`` and ``occupation`` as they are.
 
     They pass through the model's own scaler and encodings, so one frame can be scored by several models in turn.

@@ -6,46 +6,60 @@ the variety of the data rather than its volume. The patterns stay partitioned; a
 """
 
 import math
-from collections.abc import Iterable, Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelcast.functions.sql import aggregate, cached
-from reelcast.models.encoder import FEATURE_COLUMNS, USER_FEATURES
+from reelcast.models.encoder import FEATURE_COLUMNS
+from reelcast.sources.scratch import stage
 
-MIN_ROWS_PER_TASK = 2_000
 PATTERN_KEY = ("part", "engagement", *FEATURE_COLUMNS)
-SUMS_SCHEMA = "key int, size bigint, cells binary, sums binary"
 
+MIN_ROWS_PER_TASK = 5_000
+PATTERNS_PER_BLOCK = 60_000
+MAX_COLLECTED_SUMS = 1 << 23
 
-def cached_patterns(rows: DataFrame, n_rows: int) -> AbstractContextManager[DataFrame]:
-    """The distinct patterns of ``rows`` with their count ``n``, cached for the passes of a fit.
+_SUMS_SCHEMA = "key int, size bigint, cells binary, sums binary"
 
-    ``part`` tells apart the sets of rows that a model may hold out. Lost partitions are simply computed again.
+type Summary = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
+
+
+def count_patterns(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The distinct patterns of ``rows`` with their count ``n``, staged in even files for the passes of a fit.
+
+    ``part`` tells apart the sets of rows that a model may hold out.
     """
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(n_cores, n_rows // MIN_ROWS_PER_TASK), math.isqrt(n_rows) // 1000, 1)
-    return cached(aggregate(rows, PATTERN_KEY, n="count(*)").coalesce(n_tasks))
-
-
-def indicator_matrix(columns: Mapping[str, pa.Array], n_genres: int, n_features: int, dtype) -> np.ndarray:
-    """The 0/1 features of a batch of encoded rows, one matrix row per feature. Row 0 is left for the year."""
-    n_rows = len(columns["genre_flags"])
-    matrix = np.zeros((n_features, n_rows), dtype)
-    if n_genres and n_rows:
-        flags = columns["genre_flags"].cast(pa.binary(n_genres))
-        characters = np.frombuffer(flags.buffers()[1], np.uint8, n_rows * n_genres, flags.offset * n_genres)
-        matrix[1 : 1 + n_genres] = characters.reshape(n_rows, n_genres).T == ord("1")
-    for name in USER_FEATURES:
-        matrix[columns[name].fill_null(0).to_numpy(), np.arange(n_rows)] = 1
-    return matrix
-
-
-def pack_sums(sums: Mapping[int, np.ndarray]) -> pa.RecordBatch:
-    """One row of ``SUMS_SCHEMA`` per vector, holding only its non-zero cells."""
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    return stage(rows.groupBy(*PATTERN_KEY).agg(F.count("*").alias("n")).repartition(max(n_tasks, 1), *PATTERN_KEY))
+
+
+def genre_matrix(genre_flags: pa.Array, n_genres: int) -> np.ndarray:
+    """The flags of a batch of encoded rows as booleans, one matrix row per genre."""
+    n_rows = len(genre_flags)
+    if not n_rows or not n_genres:
+        return np.zeros((n_genres, n_rows), bool)
+    fixed = genre_flags.cast(pa.binary(n_genres))
+    characters = np.frombuffer(fixed.buffers()[1], np.uint8, n_rows * n_genres, fixed.offset * n_genres)
+    return characters.reshape(n_rows, n_genres).T == ord("1")
+
+
+def blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches joined into blocks that are large enough for numpy to be efficient."""
+    pending = []
+    for batch in filter(len, batches):
+        pending.append(batch)
+        if sum(map(len, pending)) >= PATTERNS_PER_BLOCK:
+            yield pa.concat_batches(pending)
+            pending = []
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _pack_sums(sums: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    """One row per vector, holding only its non-zero cells."""
     cells = {key: np.flatnonzero(vector != 0) for key, vector in sums.items()}
     columns = {
         "key": pa.array(sums.keys(), pa.int32()),
@@ -53,11 +67,11 @@ def pack_sums(sums: Mapping[int, np.ndarray]) -> pa.RecordBatch:
         "cells": pa.array([used.astype(np.uint32).tobytes() for used in cells.values()], pa.binary()),
         "sums": pa.array([sums[key][used].tobytes() for key, used in cells.items()], pa.binary()),
     }
-    return pa.RecordBatch.from_pydict(columns)
+    return pa.record_batch(columns)
 
 
 def add_sums(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    """Add up packed vectors by key as they stream past."""
+    """Add up rows of ``partial_sums`` by key as they stream past."""
     totals = {}
     for batch in batches:
         for key, size, cells, sums in zip(*(column.to_pylist() for column in batch.columns)):
@@ -65,3 +79,29 @@ def add_sums(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
                 totals[key] = np.zeros(size)
             np.add.at(totals[key], np.frombuffer(cells, np.uint32), np.frombuffer(sums))
     return totals
+
+
+def partial_sums(patterns: DataFrame, summarise: Summary) -> DataFrame:
+    """For each task and ``key``, the sum of the vectors that ``summarise`` gives for the task's blocks of patterns."""
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for block in blocks_of(batches):
+            for key, vector in summarise(block):
+                totals[key] = totals.get(key, 0.0) + vector
+        yield _pack_sums(totals)
+
+    return patterns.mapInArrow(sum_partition, _SUMS_SCHEMA)
+
+
+def total_sums(patterns: DataFrame, summarise: Summary, n_sums: int) -> dict[int, np.ndarray]:
+    """``partial_sums`` added up. Each task sends ``n_sums`` numbers; if that makes too many, tasks merge them first."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _pack_sums(add_sums(batches))
+
+    partial = partial_sums(patterns, summarise)
+    max_tasks = max(MAX_COLLECTED_SUMS // n_sums, 1)
+    if patterns.rdd.getNumPartitions() > max_tasks:
+        partial = partial.repartition(max_tasks).mapInArrow(merge, _SUMS_SCHEMA)
+    return add_sums(partial.toArrow().to_batches())

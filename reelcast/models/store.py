@@ -8,15 +8,16 @@ from datetime import date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelcast.config import ARTIFACTS, LOGISTIC, check_model_type
 from reelcast.errors import MalformedInputError, NoModelError, TooLargeError
 from reelcast.models.encoder import Encoder
-from reelcast.models.model import MAX_FOREST_NODES, ForestModel, LogisticModel, Model
-from reelcast.models.trees import NODE_TYPE, forest_from_arrow, forest_to_arrow
+from reelcast.models.model import ForestModel, LogisticModel, Model
+from reelcast.models.trees import MAX_FOREST_NODES, NODE_TYPE, forest_from_arrow, forest_to_arrow
 from reelcast.sources.schemas import TABLE_SCHEMAS
 from reelcast.sources.storage import Location
 
@@ -70,13 +71,9 @@ class ModelStore:
 
     def __init__(self, stored_models: DataFrame):
         self._table = stored_models
-        entries = stored_models.selectExpr(
-            "model_version",
-            "model_type",
-            "loaded_at",
-            "1 + size(genres) + size(genders) + size(ages) + size(occupations) AS feature_count",
-            "aggregate(trees, 0L, (n, tree) -> n + size(tree)) AS n_nodes",
-        ).take(MAX_STORED_MODELS + 1)
+        feature_count = 1 + F.size("genres") + F.size("genders") + F.size("ages") + F.size("occupations")
+        sizes = feature_count.alias("feature_count"), F.size(F.flatten("trees")).alias("n_nodes")
+        entries = stored_models.select("model_version", "model_type", "loaded_at", *sizes).take(MAX_STORED_MODELS + 1)
         if len(entries) > MAX_STORED_MODELS:
             raise TooLargeError(f"there are over {MAX_STORED_MODELS} stored models; retire some")
         self.catalogue = {entry.model_version: entry for entry in sorted(entries)}
@@ -98,7 +95,7 @@ class ModelStore:
             if len(versions) == 1:
                 raise TooLargeError(f"stored model {versions[0]} has over {MAX_FOREST_NODES} nodes")
             return {version: self.load([version])[version] for version in versions}
-        table = self._table.where(f"model_version IN ({', '.join(f'{version}L' for version in versions)})").toArrow()
+        table = self._table.where(F.col("model_version").isin(versions)).toArrow()
         encodings = table.select(_ENCODER_FIELDS).to_pylist()
         return {
             version: _from_record(table.slice(row_no, 1), _encoder(encodings[row_no]))
@@ -116,7 +113,7 @@ class ModelStore:
 
     def newest_encoder(self) -> Encoder:
         """The scaler and encodings of the highest version, without reading its trees."""
-        row = self._table.where(f"model_version = {self.newest_version()}L").select(*_ENCODER_FIELDS).first()
+        row = self._table.where(F.col("model_version") == self.newest_version()).select(*_ENCODER_FIELDS).first()
         return _encoder(row.asDict())
 
     def live_model_info(self) -> dict:
@@ -127,11 +124,12 @@ class ModelStore:
         described = {name: entry[name] for name in ("model_version", "model_type", "feature_count")}
         return {"status": "loaded", **described, "loaded_at": entry.loaded_at.isoformat()}
 
-    def live_version(self, time: str) -> str:
-        """An expression for the version that was live at the column ``time``; null before the first went live."""
+    def live_version(self, time: Column) -> Column:
+        """The version that was live at ``time``; null before the first went live."""
         latest_first = sorted(((entry.loaded_at, version) for version, entry in self.catalogue.items()), reverse=True)
-        branches = [f"WHEN {time} >= TIMESTAMP_NTZ '{since}' THEN {version}L" for since, version in latest_first]
-        return f"CASE {' '.join(branches)} END" if branches else "bigint(NULL)"
+        # As text, a time reaches Spark without passing through this machine's time zone.
+        choices = (F.when(time >= F.lit(str(since)).cast("timestamp_ntz"), version) for since, version in latest_first)
+        return F.coalesce(*choices, F.lit(None)).cast("bigint")
 
 
 def stored_model_row(spark: SparkSession, model: Model, model_version: int, loaded_at: datetime) -> DataFrame:

@@ -1,11 +1,21 @@
 """Decision forests as arrays: sending a batch of rows down the trees, and the stored form of the trees."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from reelcast.errors import MalformedInputError
+from reelcast.errors import MalformedInputError, TooLargeError
+from reelcast.models.encoder import USER_FEATURES
+from reelcast.models.patterns import genre_matrix
+
+# A little more than 200 complete trees of depth 15.
+MAX_FOREST_NODES = 1 << 24
+
+# The feature number of the year, and the one that marks a leaf.
+YEAR = 0
+LEAF = -1
 
 NODE_TYPE = pa.struct(
     [
@@ -16,7 +26,6 @@ NODE_TYPE = pa.struct(
         ("leaf_share", pa.float64()),
     ]
 )
-LEAF = -1
 
 
 class Tree(NamedTuple):
@@ -39,12 +48,25 @@ class Forest(NamedTuple):
     year_cuts: np.ndarray
 
 
-def value_type(year_cuts: np.ndarray) -> np.dtype:
-    return np.min_scalar_type(-len(year_cuts) - 2)
+def check_size(trees: Sequence[Tree]) -> None:
+    """Refuse trees that are too large to broadcast."""
+    if sum(len(tree.feature) for tree in trees) > MAX_FOREST_NODES:
+        raise TooLargeError(f"the forest has over {MAX_FOREST_NODES} nodes, too many to send to every task")
+
+
+def value_matrix(rows: pa.RecordBatch, year_cuts: np.ndarray, n_genres: int, n_features: int) -> np.ndarray:
+    """The feature values of encoded rows as the trees see them, one matrix row per feature."""
+    values = np.zeros((n_features, len(rows)), np.min_scalar_type(-len(year_cuts) - 2))
+    values[1 : 1 + n_genres] = genre_matrix(rows["genre_flags"], n_genres)
+    # A user value that sets no feature marks the year's row, which is filled afterwards.
+    for name in USER_FEATURES:
+        values[rows[name].fill_null(YEAR).to_numpy(), np.arange(len(rows))] = 1
+    values[YEAR] = np.searchsorted(year_cuts, rows["release_year"].to_numpy())
+    return values
 
 
 def descend(tree: Tree, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The leaf that each of ``rows`` reaches; ``values`` has one matrix row per feature."""
+    """The leaf that each of these ``rows`` of a ``value_matrix`` reaches. A leaf leads back to itself."""
     is_leaf = tree.feature == LEAF
     start = np.where(is_leaf, 0, tree.feature).astype(np.intp) * values.shape[1]
     cut = np.where(is_leaf, np.iinfo(values.dtype).max, tree.cut).astype(values.dtype)
@@ -59,12 +81,9 @@ def descend(tree: Tree, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return node
 
 
-def mean_leaf_share(trees: list[Tree], values: np.ndarray) -> np.ndarray:
+def mean_leaf_share(trees: Sequence[Tree], values: np.ndarray) -> np.ndarray:
     rows = np.arange(values.shape[1])
-    total = np.zeros(len(rows))
-    for tree in trees:
-        total += tree.share.take(descend(tree, values, rows))
-    return total / len(trees)
+    return sum(tree.share.take(descend(tree, values, rows)) for tree in trees) / len(trees)
 
 
 def _field(nodes: pa.StructArray, name: str, if_null: float) -> np.ndarray:
@@ -77,28 +96,35 @@ def _tree_from_nodes(nodes: pa.StructArray, year_cuts: np.ndarray) -> Tree:
     levels = [np.zeros(1, np.intp)]
     while len(inner := levels[-1][feature[levels[-1]] != LEAF]):
         levels.append(children[inner].ravel())
-        if sum(map(len, levels)) > len(nodes):
+        if sum(map(len, levels)) > len(nodes) or levels[-1].max() >= len(nodes):
             raise MalformedInputError("the nodes of a stored tree don't form a tree")
     order = np.concatenate(levels)
-    cut = np.where(feature == 0, np.searchsorted(year_cuts, threshold), np.floor(threshold.clip(-1, 1)))
-    left = 2 * np.cumsum(feature[order] != LEAF, dtype=np.int32) - 1
-    return Tree(feature[order], cut[order].astype(np.int32), left, _field(nodes, "leaf_share", 0)[order], len(levels) - 1)
+    cut = np.where(feature == YEAR, np.searchsorted(year_cuts, threshold), np.floor(threshold.clip(-1, 1)))
+    return Tree(
+        feature=feature[order],
+        cut=cut[order].astype(np.int32),
+        left=2 * np.cumsum(feature[order] != LEAF, dtype=np.int32) - 1,
+        share=_field(nodes, "leaf_share", 0)[order],
+        depth=len(levels) - 1,
+    )
 
 
 def forest_from_arrow(trees: pa.ListArray) -> Forest:
     """Read stored trees: lists of ``NODE_TYPE`` with the root first and the other nodes in any order."""
     nodes = trees.flatten()
-    year_cuts = np.unique(_field(nodes, "threshold", 0)[_field(nodes, "feature", LEAF) == 0])
+    year_cuts = np.unique(_field(nodes, "threshold", 0)[_field(nodes, "feature", LEAF) == YEAR])
     return Forest([_tree_from_nodes(tree.values, year_cuts) for tree in trees], year_cuts)
 
 
 def forest_to_arrow(forest: Forest) -> pa.ListArray:
     """The stored form of the trees. A leaf has only its share, and a split has everything else."""
-    feature, cut, left, share = (np.concatenate([tree[place] for tree in forest.trees]) for place in range(4))
+    feature, cut, left, share = (
+        np.concatenate([getattr(tree, name) for tree in forest.trees]) for name in ("feature", "cut", "left", "share")
+    )
     is_leaf = feature == LEAF
     threshold = cut + 0.5
-    threshold[feature == 0] = forest.year_cuts[cut[feature == 0]]
-    columns = zip((feature, threshold, left, left + 1, share), (*[is_leaf] * 4, ~is_leaf), NODE_TYPE)
-    arrays = [pa.array(values, field.type, mask=is_null) for values, is_null, field in columns]
+    threshold[feature == YEAR] = forest.year_cuts[cut[feature == YEAR]]
+    split_fields = [pa.array(values, mask=is_leaf) for values in (feature, threshold, left, left + 1)]
+    nodes = pa.StructArray.from_arrays([*split_fields, pa.array(share, mask=~is_leaf)], type=NODE_TYPE)
     ends = np.cumsum([0, *(len(tree.feature) for tree in forest.trees)], dtype=np.int32)
-    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(arrays, fields=list(NODE_TYPE)))
+    return pa.ListArray.from_arrays(ends, nodes)

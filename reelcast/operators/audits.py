@@ -1,212 +1,58 @@
-"""Checking a delivery against itself: its declared totals, its dictionaries and its test sets."""
-
-from itertools import combinations
+"""Checking a delivery's declared totals and its dictionaries against its data."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelcast.functions.movies import GENRE_COLUMNS
-from reelcast.functions.ratings import engagement
-from reelcast.functions.sql import aggregate, text, texts, with_columns
-from reelcast.operators.deliveries import FILE_KEY, data_folders, delivered_rows, good_rows, named
-from reelcast.sources.layouts import (
-    FOLD_SPLITS,
-    GENRE_FILE,
-    MOVIE_FILE,
-    OCCUPATION_FILE,
-    RATING_FILE,
-    RATING_LAYOUT,
-    SPLITS,
-    TEST_FILES,
-    TOTALS_FILE,
-    USER_FILE,
-    USER_SPLITS,
-)
-
-LINES_PER_BLOCK = 10_000
-
-_FOLDER_KEY = ["delivery_id", "folder"]
-_FOLD_FILES = TEST_FILES[: len(FOLD_SPLITS)]
-_IS_RATING_FILE = f"file_name = {text(RATING_FILE)}"
-
-# Sets of test files are bit masks, with one bit per split.
-_SPLIT_BITS = {split: 1 << place for place, split in enumerate(SPLITS)}
-_FILE_BIT = (
-    f"CASE file_name {' '.join(f'WHEN {text(name)} THEN {bit}' for name, bit in zip(TEST_FILES, _SPLIT_BITS.values()))} "
-    "ELSE 0 END"
-)
+from reelcast.functions.columns import record, unfold
+from reelcast.functions.movies import GENRE_COLUMNS, has_genre
+from reelcast.operators.deliveries import data_folders, good_rows, in_data_folders
+from reelcast.sources.layouts import GENRE_FILE, MOVIE_FILE, OCCUPATION_FILE, RATING_FILE, TOTALS_FILE, USER_FILE
 
 
 def declared_totals(files: DataFrame) -> DataFrame:
-    """The users, items and ratings that each delivery declares, beside those in its rating file."""
-    actual = {"users": "count(DISTINCT user_id)", "items": "count(DISTINCT movie_id)", "ratings": "count(*)"}
-    counted = aggregate(delivered_rows(files, RATING_FILE), ["delivery_id"], **actual)
-    last_declared = {f"declared_{noun}": f"max_by(declared, if(noun = '{noun}', line_no, NULL))" for noun in actual}
-    declared = aggregate(delivered_rows(files, TOTALS_FILE), ["delivery_id"], **last_declared)
-    nouns = ", ".join(
-        f"struct('{noun}' AS noun, declared_{noun} AS declared, coalesce({noun}, 0) AS actual)" for noun in actual
-    )
-    both = data_folders(files).join(counted, "delivery_id", "left").join(declared, "delivery_id", "left")
-    return with_columns(
-        both.selectExpr("delivery_id", f"inline(array({nouns}))"),
-        status="CASE WHEN declared IS NULL THEN 'undeclared' WHEN declared = actual THEN 'match' ELSE 'mismatch' END",
+    """The users, items and ratings that each delivery declares last, beside those in its rating file."""
+    delivered, key = in_data_folders(files), ["delivery_id", "noun"]
+    counts = {"users": F.count_distinct("user_id"), "items": F.count_distinct("movie_id"), "ratings": F.count("*")}
+    by_delivery = good_rows(delivered, RATING_FILE).groupBy("delivery_id")
+    counted = by_delivery.agg(*(count.alias(noun) for noun, count in counts.items()))
+    stated = good_rows(delivered, TOTALS_FILE).groupBy(key).agg(F.max_by("declared", "line_no").alias("declared"))
+
+    declared, actual = F.col("declared"), F.zeroifnull("actual")
+    status = F.when(declared.isNull(), "undeclared").when(declared == actual, "match").otherwise("mismatch")
+    return (
+        data_folders(files)
+        .join(counted, "delivery_id", "left")
+        .unpivot("delivery_id", list(counts), "noun", "actual")
+        .join(stated, key, "left")
+        .select(*key, declared, actual.alias("actual"), status.alias("status"))
     )
 
 
 def occupation_coverage(files: DataFrame) -> DataFrame:
     """Every occupation that a delivery lists or uses: whether it is listed, and how many users have it."""
-    key = ["delivery_id", "occupation"]
-    listed = delivered_rows(files, OCCUPATION_FILE).selectExpr(*key, "true AS is_listed", "bigint(NULL) AS user_id")
-    used = delivered_rows(files, USER_FILE).selectExpr(*key, "false", "user_id")
-    coverage = aggregate(listed.union(used), key, is_listed="bool_or(is_listed)", n_users="count(DISTINCT user_id)")
-    return coverage.where("occupation IS NOT NULL")
-
-
-def genre_coverage(files: DataFrame) -> DataFrame:
-    """For each delivery and genre flag, the name that its dictionary gives the flag and the movies that have it."""
-    key = ["delivery_id", "flag_no"]
-    standard = ", ".join(f"struct({no} AS flag_no, {text(genre)} AS genre)" for no, genre in enumerate(GENRE_COLUMNS, 1))
-    expected = data_folders(files).selectExpr("delivery_id", f"inline(array({standard}))")
-    listed = aggregate(delivered_rows(files, GENRE_FILE), key, listed_name="max_by(listed_name, line_no)")
-    set_flags = ", ".join(f"if({column} = 1, {no}, 0)" for no, column in enumerate(GENRE_COLUMNS.values(), 1))
-    flagged = delivered_rows(files, MOVIE_FILE).selectExpr(
-        "delivery_id", "movie_id", f"explode(array_remove(array({set_flags}), 0)) AS flag_no"
-    )
-    counted = aggregate(flagged, key, n_movies="count(DISTINCT movie_id)")
+    delivered = in_data_folders(files)
+    is_listed = F.bool_or(F.col("file_name") == OCCUPATION_FILE)
     return (
-        expected.join(listed, key, "left")
-        .join(counted, key, "left")
-        .selectExpr(*key, "genre", "listed_name", "listed_name <=> genre AS is_same", "coalesce(n_movies, 0) AS n_movies")
+        good_rows(delivered, OCCUPATION_FILE)
+        .unionByName(good_rows(delivered, USER_FILE), allowMissingColumns=True)
+        .where("occupation IS NOT NULL")
+        .groupBy("delivery_id", "occupation")
+        .agg(is_listed.alias("is_listed"), F.count_distinct("user_id").alias("n_users"))
     )
 
 
-def _sortedness(rows: DataFrame) -> DataFrame:
-    """Whether each file's lines ascend by user and movie. Blocks of lines are checked apart, then against each other."""
-    file_key = ", ".join(FILE_KEY)
-    paired = rows.selectExpr(*FILE_KEY, "line_no", f"line_no div {LINES_PER_BLOCK} AS block", "(user_id, movie_id) AS pair")
-    lines = with_columns(paired, falls=f"pair < lag(pair) OVER (PARTITION BY {file_key}, block ORDER BY line_no)")
-    blocks = aggregate(lines, [*FILE_KEY, "block"], falls="bool_or(falls)", lowest="min(pair)", highest="max(pair)")
-    linked = with_columns(blocks, falls=f"falls OR lowest < lag(highest) OVER (PARTITION BY {file_key} ORDER BY block)")
-    return aggregate(linked, FILE_KEY, is_sorted="count_if(falls) = 0")
-
-
-def split_file_inventory(files: DataFrame) -> DataFrame:
-    """Every delivered test file with its size, its users' activity and whether it is sorted."""
-    key = list(FILE_KEY)
-    rows = good_rows(files, *TEST_FILES)
-    per_user = "if(user_id IS NULL, NULL, n)"
-    sizes = aggregate(
-        aggregate(rows, [*key, "user_id"], n="count(*)", engaged=f"sum({engagement()})"),
-        key,
-        n_rows="sum(n)",
-        n_engaged="sum(engaged)",
-        n_users="count(user_id)",
-        min_per_user=f"min({per_user})",
-        max_per_user=f"max({per_user})",
-    )
-    described = named(files, *TEST_FILES).select(*key).join(sizes, key, "left").join(_sortedness(rows), key, "left")
-    return described.selectExpr(
-        *_FOLDER_KEY,
-        "substring_index(file_name, '.', 1) AS split_name",
-        *(f"coalesce({name}, 0) AS {name}" for name in ("n_rows", "n_engaged", "n_users")),
-        "min_per_user",
-        "max_per_user",
-        "coalesce(is_sorted, true) AS is_sorted",
-    )
-
-
-def _folders_with_test_files(files: DataFrame) -> DataFrame:
-    """The folders that hold a test file, with the mask of those ``present`` and whether the rating file is too."""
-    folders = aggregate(
-        named(files, RATING_FILE, *TEST_FILES),
-        _FOLDER_KEY,
-        present=f"bit_or({_FILE_BIT})",
-        has_ratings=f"bool_or({_IS_RATING_FILE})",
-    )
-    return folders.where("present != 0")
-
-
-def split_overlaps(files: DataFrame) -> DataFrame:
-    """The (user, movie) pairs shared by any two test files of a folder that should be disjoint.
-
-    Each pair is reduced to the set of files that hold it, so no two files are ever joined.
-    """
-    masks = {
-        (first, second): _SPLIT_BITS[first] | _SPLIT_BITS[second]
-        for family in (FOLD_SPLITS, USER_SPLITS)
-        for first, second in combinations(family, 2)
-    }
-    pairs = aggregate(good_rows(files, *TEST_FILES), [*_FOLDER_KEY, "user_id", "movie_id"], held=f"bit_or({_FILE_BIT})")
-    has_ids = "user_id IS NOT NULL AND movie_id IS NOT NULL"
-    shared = {f"n_{mask}": f"count_if(held & {mask} = {mask} AND {has_ids})" for mask in masks.values()}
-    comparisons = ", ".join(
-        f"struct('{first}' AS split_a, '{second}' AS split_b, coalesce(n_{mask}, 0) AS n_shared, {mask} AS mask)"
-        for (first, second), mask in masks.items()
-    )
-    return (
-        _folders_with_test_files(files)
-        .join(aggregate(pairs, _FOLDER_KEY, **shared), _FOLDER_KEY, "left")
-        .selectExpr(*_FOLDER_KEY, "present", f"inline(array({comparisons}))")
-        .where("present & mask = mask")
-        .selectExpr(*_FOLDER_KEY, "split_a", "split_b", "n_shared", "n_shared = 0 AS is_disjoint")
-    )
-
-
-def fold_cover(files: DataFrame) -> DataFrame:
-    """How the lines of a folder's five fold files, repeats counted, differ from those of its rating file."""
-    fold_bits = sum(_SPLIT_BITS[split] for split in FOLD_SPLITS)
-    folders = with_columns(_folders_with_test_files(files), n_fold_files=f"bit_count(present & {fold_bits})")
-    copies = aggregate(
-        good_rows(files, RATING_FILE, *_FOLD_FILES),
-        [*_FOLDER_KEY, *RATING_LAYOUT.fields],
-        in_data=f"count_if({_IS_RATING_FILE})",
-        in_folds=f"count_if(NOT {_IS_RATING_FILE})",
-    )
-    sums = {
-        "n_data": "sum(in_data)",
-        "n_fold_rows": "sum(in_folds)",
-        "n_missing": "sum(greatest(in_data - in_folds, 0))",
-        "n_extra": "sum(greatest(in_folds - in_data, 0))",
-    }
-    return (
-        folders.where("has_ratings AND n_fold_files > 0")
-        .join(aggregate(copies, _FOLDER_KEY, **sums), _FOLDER_KEY, "left")
-        .selectExpr(
-            *_FOLDER_KEY,
-            "n_fold_files",
-            *(f"coalesce({name}, 0) AS {name}" for name in sums),
-            "coalesce(n_missing + n_extra, 0) = 0 AS is_exact",
-        )
-    )
-
-
-def derivable_base_sets(files: DataFrame) -> DataFrame:
-    """``delivery_id``, ``folder`` and ``split_name`` of every test file that has a rating file beside it."""
-    with_ratings = named(files, *TEST_FILES).join(named(files, RATING_FILE).select(*_FOLDER_KEY), _FOLDER_KEY, "semi")
-    return with_ratings.selectExpr(*_FOLDER_KEY, "substring_index(file_name, '.', 1) AS split_name")
-
-
-def base_sets(files: DataFrame) -> DataFrame:
-    """For each delivered test file, the lines of the rating file beside it less one equal line per test line.
-
-    One aggregation counts each distinct line in all eight files. A line with very many copies is written out
-    in blocks, so no huge array is built.
-    """
-    line = [*_FOLDER_KEY, *RATING_LAYOUT.fields]
-    folders = _folders_with_test_files(files).where("has_ratings").drop("has_ratings")
-    left_over = {
-        split: f"sum(CASE file_name WHEN {text(RATING_FILE)} THEN 1 WHEN {text(name)} THEN -1 ELSE 0 END)"
-        for split, name in zip(SPLITS, TEST_FILES)
-    }
-    rows = good_rows(files.join(folders, _FOLDER_KEY), RATING_FILE, *TEST_FILES)
-    splits = ", ".join(
-        f"struct('{split}' AS split_name, if(present & {bit} != 0, {split}, 0) AS copies)"
-        for split, bit in _SPLIT_BITS.items()
-    )
+def genre_coverage(files: DataFrame) -> DataFrame:
+    """For each delivery and genre flag, the name that its dictionary gives the flag and the movies that have it."""
+    delivered, key = in_data_folders(files), ["delivery_id", "flag_no"]
+    genres = dict(enumerate(GENRE_COLUMNS, 1))
+    last_name = F.max_by("listed_name", "line_no").alias("listed_name")
+    set_flags = F.array_remove(F.array(*(F.when(has_genre(genre), no).otherwise(0) for no, genre in genres.items())), 0)
+    flagged = good_rows(delivered, MOVIE_FILE).select("delivery_id", "movie_id", F.explode(set_flags).alias("flag_no"))
     return (
-        aggregate(rows, [*line, "present"], **left_over)
-        .selectExpr(*line, f"inline(array({splits}))")
-        .where("copies > 0")
-        .selectExpr("*", f"explode(sequence(copies, 1, -{LINES_PER_BLOCK})) AS remaining")
-        .selectExpr("*", f"explode(sequence(1, least(remaining, {LINES_PER_BLOCK}))) AS copy_no")
-        .select(*_FOLDER_KEY, "split_name", *RATING_LAYOUT.fields)
+        data_folders(files)
+        .select("delivery_id", unfold(record(flag_no=no, genre=genre) for no, genre in genres.items()))
+        .join(good_rows(delivered, GENRE_FILE).groupBy(key).agg(last_name), key, "left")
+        .join(flagged.groupBy(key).agg(F.count_distinct("movie_id").alias("n_movies")), key, "left")
+        .select(*key, "genre", "listed_name", F.equal_null("listed_name", "genre").alias("is_same"), "n_movies")
+        .fillna({"n_movies": 0})
     )

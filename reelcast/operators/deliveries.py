@@ -1,31 +1,22 @@
-"""Delivered datasets: finding their data folder, parsing their files, and merging them into the main tables."""
+"""Delivered datasets: finding their data folder, parsing their files, listing them and choosing what to publish."""
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
-
-from reelcast.functions.sql import aggregate, text, texts, with_columns
-from reelcast.operators.joins import lookup
-from reelcast.operators.ranking import greatest_per_key
-from reelcast.sources.delimited import bad_lines, file_lines, fits, fits_its_file, rating_line, typed_rows
-from reelcast.sources.layouts import (
-    DATA_FOLDERS,
-    LAYOUTS,
-    RATING_FILE,
-    RATING_LAYOUT,
-    STANDARD_FILES,
-    TABLE_FILES,
-    USER_LAYOUT,
-)
-from reelcast.sources.scratch import stage
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelcast.functions.columns import literal_array
+from reelcast.operators.joins import lookup, measured
+from reelcast.sources.delimited import bad_lines, file_lines, fits_its_file, typed_rows
+from reelcast.sources.layouts import DATA_FOLDERS, LAYOUTS, RATING_FILE, STANDARD_FILES, TABLE_FILES
 
 BYTES_PER_MB = 1 << 20
-FILE_KEY = ("delivery_id", "folder", "file_name")
-PROFILE_COLUMNS = tuple(USER_LAYOUT.fields)[1:]
+FOLDER_KEY = ["delivery_id", "folder"]
+FILE_KEY = [*FOLDER_KEY, "file_name"]
 
 
 def named(files: DataFrame, *file_names: str) -> DataFrame:
-    return files.where(f"file_name IN ({texts(file_names)})")
+    return files.where(F.col("file_name").isin(*file_names))
 
 
 def all_deliveries(files: DataFrame) -> DataFrame:
@@ -33,36 +24,38 @@ def all_deliveries(files: DataFrame) -> DataFrame:
 
     This reads the files' names only, never their content.
     """
-    choices = " ".join(
-        f"WHEN bool_or(folder = {text(folder)} AND file_name = {text(RATING_FILE)}) THEN {text(folder)}"
-        for folder in DATA_FOLDERS
-    )
-    return aggregate(files, ["delivery_id"], data_folder=f"CASE {choices} END")
+    is_rating_file = F.col("file_name") == RATING_FILE
+    choices = (F.when(F.bool_or(is_rating_file & (F.col("folder") == folder)), folder) for folder in DATA_FOLDERS)
+    return files.groupBy("delivery_id").agg(F.coalesce(*choices).alias("data_folder"))
 
 
 def data_folders(files: DataFrame) -> DataFrame:
     """``delivery_id`` and ``folder`` of the deliveries that have a data folder."""
-    rating_files = named(files, RATING_FILE).where(f"folder IN ({texts(DATA_FOLDERS)})")
-    return all_deliveries(rating_files).selectExpr("delivery_id", "data_folder AS folder")
+    rating_files = named(files, RATING_FILE).where(F.col("folder").isin(*DATA_FOLDERS))
+    return all_deliveries(rating_files).withColumnRenamed("data_folder", "folder")
+
 
+def in_folders(files: DataFrame, folders: DataFrame) -> DataFrame:
+    """The files in these folders. Unless the folders are too many to broadcast, no content is moved."""
+    return lookup(files, measured(folders.select(*FOLDER_KEY)), FOLDER_KEY, "semi")
 
-def in_data_folder(files: DataFrame, *file_names: str) -> DataFrame:
-    """The files of these names that lie in their delivery's data folder."""
-    return named(files, *file_names).join(data_folders(files), ["delivery_id", "folder"], "semi")
+
+def in_data_folders(files: DataFrame) -> DataFrame:
+    return in_folders(files, data_folders(files))
 
 
 def good_rows(files: DataFrame, *file_names: str) -> DataFrame:
-    """The typed good lines of all files of these names, which share one layout, in any folder."""
+    """The typed good lines of the files of these names, which share one layout."""
     return typed_rows(file_lines(named(files, *file_names)), LAYOUTS[file_names[0]])
 
 
-def delivered_rows(files: DataFrame, file_name: str) -> DataFrame:
-    """The typed good lines of that file in each delivery's data folder."""
-    return good_rows(in_data_folder(files, file_name), file_name)
+def table_lines(files: DataFrame) -> DataFrame:
+    """The lines of the rating, movie and user files."""
+    return file_lines(named(files, *TABLE_FILES.values()))
 
 
 def loaded_tables(lines: DataFrame) -> dict[str, DataFrame]:
-    """Lines of rating, movie and user files as three typed tables, and the bad ones as ``quarantine``."""
+    """``table_lines`` as three typed tables, and the bad ones as ``quarantine``."""
     tables = {
         table: typed_rows(named(lines, file_name).drop("file_name"), LAYOUTS[file_name])
         for table, file_name in TABLE_FILES.items()
@@ -71,120 +64,70 @@ def loaded_tables(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def line_counts(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``n_files``, ``good_lines`` and ``bad_lines`` among lines of rating, movie and user files."""
-    return aggregate(
-        with_columns(lines, is_good=fits_its_file(TABLE_FILES.values())),
-        by,
-        n_files="count_if(line_no = 1)",
-        good_lines="count_if(is_good)",
-        bad_lines="count_if(NOT is_good AND line != '')",
+    """``n_files``, ``good_lines`` and ``bad_lines`` among ``table_lines``."""
+    is_good = F.col("is_good")
+    checked = lines.withColumn("is_good", fits_its_file(TABLE_FILES.values()))
+    return checked.groupBy(*by).agg(
+        F.count_if(F.col("line_no") == 1).alias("n_files"),
+        F.count_if(is_good).alias("good_lines"),
+        F.count_if(~is_good & (F.col("line") != "")).alias("bad_lines"),
     )
 
 
-def expected_files(deliveries: DataFrame, file_names: Iterable[str]) -> DataFrame:
-    return with_columns(deliveries, file_name=f"explode(array({texts(file_names)}))")
+def _with_expected_files(deliveries: DataFrame, file_names: Iterable[str]) -> DataFrame:
+    return deliveries.withColumn("file_name", F.explode(literal_array(file_names)))
 
 
 def load_report(files: DataFrame, lines: DataFrame) -> DataFrame:
     """For each delivery and each of the three table files: whether it was loaded, and its good and bad lines."""
     key = ["delivery_id", "file_name"]
-    status = "CASE WHEN data_folder IS NULL THEN 'no_data_folder' WHEN n_files IS NULL THEN 'missing' ELSE 'loaded' END"
+    status = F.when(F.isnull("data_folder"), "no_data_folder").when(F.isnull("n_files"), "missing").otherwise("loaded")
     return (
-        expected_files(all_deliveries(files), TABLE_FILES.values())
+        _with_expected_files(all_deliveries(files), TABLE_FILES.values())
         .join(line_counts(lines, key), key, "left")
-        .selectExpr(
-            *key,
-            "data_folder",
-            f"{status} AS status",
-            "coalesce(good_lines, 0) AS good_lines",
-            "coalesce(bad_lines, 0) AS bad_lines",
-        )
+        .select(*key, "data_folder", status.alias("status"), "good_lines", "bad_lines")
+        .fillna({"good_lines": 0, "bad_lines": 0})
     )
 
 
 def file_listing(files: DataFrame, prefix: str) -> DataFrame:
     """The files whose folder starts with ``prefix``, with their sizes and their delivery's totals."""
-    under_prefix = files.where(f"startswith(folder, {text(prefix)})")
-    sized = stage(under_prefix.selectExpr(*FILE_KEY, "modified_at", "bigint(length(file_bytes)) AS size_bytes"))
-    totals = aggregate(sized, ["delivery_id"], delivery_files="count(*)", delivery_mb=f"sum(size_bytes) / {BYTES_PER_MB}")
-    return lookup(with_columns(sized, size_mb=f"size_bytes / {BYTES_PER_MB}"), totals, ["delivery_id"])
+    size = F.length("file_bytes").cast("bigint").alias("size_bytes")
+    sized = measured(files.where(F.col("folder").startswith(prefix)).select(*FILE_KEY, "modified_at", size))
+    totals = sized.groupBy("delivery_id").agg(
+        F.count("*").alias("delivery_files"), (F.sum("size_bytes") / BYTES_PER_MB).alias("delivery_mb")
+    )
+    return lookup(sized.withColumn("size_mb", F.col("size_bytes") / BYTES_PER_MB), totals, ["delivery_id"])
 
 
-def publication_path() -> str:
-    return "concat_ws('/', 'data', string(delivery_id), file_name)"
+def _publication_path() -> Column:
+    return F.concat_ws("/", F.lit("data"), F.col("delivery_id").cast("string"), "file_name")
 
 
 def publishable_files(files: DataFrame) -> DataFrame:
     """``path`` and ``content`` of the standard files of every delivery whose three table files are all there."""
-    counts = aggregate(in_data_folder(files, *TABLE_FILES.values()), ["delivery_id", "folder"], n_files="count(*)")
-    loadable = counts.where(f"n_files = {len(TABLE_FILES)}")
-    standard = named(files, *STANDARD_FILES).join(loadable, ["delivery_id", "folder"], "semi")
-    return standard.selectExpr(f"{publication_path()} AS path", "file_bytes AS content")
+    table_files = named(files, *TABLE_FILES.values()).groupBy(*FOLDER_KEY).count()
+    loadable = data_folders(files).join(table_files.where(F.col("count") == len(TABLE_FILES)), FOLDER_KEY, "semi")
+    standard = in_folders(named(files, *STANDARD_FILES), loadable)
+    return standard.select(_publication_path().alias("path"), F.col("file_bytes").alias("content"))
 
 
 def publication_report(files: DataFrame, written: DataFrame) -> DataFrame:
     """Six rows per delivery that say, from the ``written`` paths and sizes, what became of each standard file."""
-    expected = with_columns(expected_files(files.select("delivery_id").distinct(), STANDARD_FILES), path=publication_path())
-    counted = with_columns(
-        expected.join(written, "path", "left"), n_published="int(count(size_bytes) OVER (PARTITION BY delivery_id))"
-    )
-    return counted.selectExpr(
-        "delivery_id",
-        "file_name",
-        "CASE WHEN n_published = 0 THEN 'not_loadable' WHEN size_bytes IS NULL THEN 'missing' "
-        "ELSE 'published' END AS status",
-        "if(size_bytes IS NULL, NULL, path) AS target_path",
-        "size_bytes",
-        "n_published",
-        f"n_published = {len(STANDARD_FILES)} AS is_complete",
-    )
-
-
-def winning_ratings(ratings: DataFrame, delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ratings, from the rating table or from deliveries, that beat the ``stored`` one of their user and movie.
-
-    The latest ``rated_at`` wins, then a delivered line, the higher delivery and the later line. Nothing in that
-    depends on arrival, so deliveries may be applied in any order and more than once.
-    """
-    columns = ("user_id", "movie_id", "bigint(rating) AS rating", "rated_at", "line_no")
-    candidates = (
-        ratings.selectExpr(*columns, "bigint(NULL) AS delivery_id", "false AS is_stored")
-        .union(delivered.selectExpr(*columns, "delivery_id", "false"))
-        .union(stored.selectExpr(*columns, "delivery_id", "true"))
-        .where("user_id IS NOT NULL AND movie_id IS NOT NULL")
-    )
-    winners = greatest_per_key(candidates, ["user_id", "movie_id"], ["rated_at", "delivery_id", "line_no", "is_stored"])
-    return winners.where("NOT is_stored").drop("is_stored")
-
-
-def unmergeable_ratings(ratings: DataFrame, lines: DataFrame) -> DataFrame:
-    """The bad ones among delivered rating ``lines``, and the lines and ``ratings`` rows that lack an id."""
-    key = ("delivery_id", "line_no")
-    lacks_id = rf"{fits(RATING_LAYOUT)} AND line RLIKE r'\A(?:[^\t]*\t)?\t'"
+    n_published, is_published = F.col("n_published"), F.isnotnull("size_bytes")
+    status = F.when(n_published == 0, "not_loadable").when(is_published, "published").otherwise("missing")
     return (
-        bad_lines(lines, [RATING_FILE])
-        .select(*key, "raw_line", "reason")
-        .union(lines.where(lacks_id).selectExpr(*key, "line", "'missing_id'"))
-        .union(ratings.where("user_id IS NULL OR movie_id IS NULL").selectExpr("NULL", "line_no", rating_line(), "'missing_id'"))
-    )
-
-
-def winning_profiles(users: DataFrame, delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The user profiles that beat the ``stored`` one: by file time, delivery and line, the user table coming last."""
-    columns = ("user_id", "bigint(age) AS age", "gender", "occupation", "zip_code")
-    order = ["modified_at", "delivery_id", "line_no"]
-    candidates = (
-        delivered.where("user_id IS NOT NULL")
-        .selectExpr(*columns, *order)
-        .union(stored.where("delivery_id IS NOT NULL").selectExpr(*columns, *order))
-        .unionByName(users.selectExpr(*columns), allowMissingColumns=True)
+        _with_expected_files(files.select("delivery_id").distinct(), STANDARD_FILES)
+        .withColumn("path", _publication_path())
+        .join(written, "path", "left")
+        .withColumn("n_published", F.count("size_bytes").over(Window.partitionBy("delivery_id")).cast("int"))
+        .select(
+            "delivery_id",
+            "file_name",
+            status.alias("status"),
+            F.when(is_published, F.col("path")).alias("target_path"),
+            "size_bytes",
+            "n_published",
+            (n_published == len(STANDARD_FILES)).alias("is_complete"),
+        )
     )
-    return greatest_per_key(candidates, ["user_id"], order)
-
-
-def profile_changes(profiles: DataFrame, users: DataFrame) -> DataFrame:
-    """Each profile with its ``change_type`` against the user table: ``inserted``, ``updated`` or ``unchanged``."""
-    before = users.selectExpr("user_id", f"struct({', '.join(PROFILE_COLUMNS)}) AS old")
-    is_same = " AND ".join(f"{column} <=> old.{column}" for column in PROFILE_COLUMNS)
-    change = f"CASE WHEN old IS NULL THEN 'inserted' WHEN {is_same} THEN 'unchanged' ELSE 'updated' END"
-    return profiles.join(before, "user_id", "left").selectExpr("user_id", *PROFILE_COLUMNS, f"{change} AS change_type")

@@ -1,21 +1,27 @@
 """Preprocessing every delivery as a dataset of its own, all deliveries in the same joins and aggregations."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from reelcast.functions.movies import genre_flags, release_year
+from reelcast.frames import run_together
+from reelcast.functions.columns import literal_array
+from reelcast.functions.movies import GENRES, genre_flags, release_year
 from reelcast.functions.ratings import engagement
-from reelcast.functions.sql import aggregate, with_columns
-from reelcast.models.encoder import FEATURE_COLUMNS, USER_FEATURES
-from reelcast.operators.deliveries import data_folders, delivered_rows
-from reelcast.operators.features import MOVIE_FEATURE_NAMES, category_dictionary, user_attributes, year_statistics
+from reelcast.functions.users import USER_ATTRIBUTES, user_categories
+from reelcast.models.encoder import FEATURE_COLUMNS, USER_FEATURES, YEAR_FEATURE
+from reelcast.operators.categories import feature_dictionaries
+from reelcast.operators.deliveries import data_folders, good_rows, in_data_folders
 from reelcast.operators.joins import lookup
 from reelcast.operators.ranking import greatest_per_key
-from reelcast.session import run_together
+from reelcast.operators.years import year_statistics
 from reelcast.sources.layouts import MOVIE_FILE, RATING_FILE, USER_FILE
 from reelcast.sources.scratch import stage
 
+_MOVIE_FEATURE_NAMES = (YEAR_FEATURE, *GENRES)
+
 
 @dataclass(frozen=True)
 class DeliveryFeatures:
@@ -28,29 +34,58 @@ class DeliveryFeatures:
     dictionary: DataFrame
     shapes: DataFrame
 
+    def feature_names(self) -> DataFrame:
+        """``feature_no`` and ``feature_name`` of every feature of each ``ok`` delivery."""
+        usable = self.shapes.where("status = 'ok'").select("delivery_id")
+        fixed = F.posexplode(literal_array(_MOVIE_FEATURE_NAMES)).alias("feature_no", "feature_name")
+        own = self.dictionary.join(usable, "delivery_id", "semi").select("delivery_id", "feature_no", "feature_name")
+        return usable.select("delivery_id", fixed).union(own)
 
-def _last_line_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
-    latest = greatest_per_key(rows.selectExpr("delivery_id", key, "line_no", *columns), ["delivery_id", key], ["line_no"])
-    return stage(latest.drop("line_no")).where(f"{key} IS NOT NULL")
 
+def _last_line_per_id(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
+    latest = greatest_per_key(rows.select("delivery_id", key, "line_no", *columns), ["delivery_id", key], ["line_no"])
+    return stage(latest.drop("line_no")).dropna(subset=key)
 
-def _encode_movies(files: DataFrame) -> DataFrame:
-    features = (f"double({release_year()}) AS release_year", f"{genre_flags()} AS genre_flags")
-    return _last_line_per_id(delivered_rows(files, MOVIE_FILE), "movie_id", *features)
 
+def _label_ratings(files: DataFrame) -> DataFrame:
+    ratings = good_rows(files, RATING_FILE)
+    return stage(ratings.select("delivery_id", "line_no", "user_id", "movie_id", engagement().alias("engagement")))
 
-def _encode_users(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    users = _last_line_per_id(delivered_rows(files, USER_FILE), "user_id", "gender", "age", "occupation")
-    dictionary = stage(category_dictionary(users, ["delivery_id"]))
-    key = ["delivery_id", "attribute_no", "category_key"]
-    numbered = lookup(user_attributes(users, "delivery_id", "user_id"), dictionary.select(*key, "feature_no"), key)
-    features = {name: f"max(if(attribute_no = {no}, feature_no, NULL))" for no, name in enumerate(USER_FEATURES)}
-    return stage(aggregate(numbered, ["delivery_id", "user_id"], **features)), dictionary
 
+def _encode_movies(files: DataFrame) -> DataFrame:
+    features = release_year().cast("double").alias("release_year"), genre_flags().alias("genre_flags")
+    return _last_line_per_id(good_rows(files, MOVIE_FILE), "movie_id", *features)
 
-def _label_ratings(files: DataFrame) -> DataFrame:
-    columns = ("delivery_id", "line_no", "user_id", "movie_id", f"{engagement()} AS engagement")
-    return stage(delivered_rows(files, RATING_FILE).selectExpr(*columns))
+
+def _encode_users(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The users with their three feature numbers, and the dictionaries that the numbers come from."""
+    users = _last_line_per_id(good_rows(files, USER_FILE), "user_id", *USER_ATTRIBUTES)
+    dictionary = stage(feature_dictionaries(users, "delivery_id"))
+    # A missing value is a category too. No delivered field is the empty string, so that stands for it in the join.
+    key, missing = ["delivery_id", "attribute_name", "category"], {"category": ""}
+    values = users.select("delivery_id", "user_id", user_categories()).fillna(missing)
+    numbered = lookup(values, dictionary.select(*key, "feature_no").fillna(missing), key)
+    features = (
+        F.max(F.when(F.col("attribute_name") == attribute, F.col("feature_no"))).alias(name)
+        for attribute, name in zip(USER_ATTRIBUTES.values(), USER_FEATURES)
+    )
+    return stage(numbered.groupBy("delivery_id", "user_id").agg(*features)), dictionary
+
+
+def _shapes(deliveries: DataFrame, rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    key = ["delivery_id"]
+    return (
+        deliveries.join(year_statistics(rows, key), key, "left")
+        .join(rows.groupBy(key).agg(F.sum("engagement").alias("n_engaged")), key, "left")
+        .join(dictionary.groupBy(key).agg(F.count("*").alias("n_categories")), key, "left")
+        .fillna({"n_rows": 0, "n_engaged": 0, "n_categories": 0})
+        .select(
+            *("delivery_id", "n_rows", "n_engaged", "median_year"),
+            (F.col("n_categories") + len(_MOVIE_FEATURE_NAMES)).cast("int").alias("n_features"),
+            F.when(F.isnull("median_year"), "empty").otherwise("ok").alias("status"),
+            *("year_mean", "year_scale"),
+        )
+    )
 
 
 def delivery_features(files: DataFrame) -> DeliveryFeatures:
@@ -59,30 +94,14 @@ def delivery_features(files: DataFrame) -> DeliveryFeatures:
     Movies and users need an id, and the last line of a repeated id counts. A delivery in which no joined
     rating has a year is ``empty``.
     """
-    ratings, movies, (users, dictionary) = run_together(
-        files.sparkSession, lambda: _label_ratings(files), lambda: _encode_movies(files), lambda: _encode_users(files)
-    )
+    delivered = in_data_folders(files)
+    steps = (partial(step, delivered) for step in (_label_ratings, _encode_movies, _encode_users))
+    ratings, movies, (users, dictionary) = run_together(files.sparkSession, *steps)
     with_movies = lookup(ratings, movies, ["delivery_id", "movie_id"])
     joined = lookup(with_movies, users, ["delivery_id", "user_id"], keys_from=ratings)
     rows = stage(joined.select(*ratings.columns, *FEATURE_COLUMNS))
 
-    by = ["delivery_id"]
-    shapes = stage(
-        data_folders(files)
-        .join(year_statistics(rows, by), by, "left")
-        .join(aggregate(rows, by, n_engaged="sum(engagement)"), by, "left")
-        .join(aggregate(dictionary, by, n_values="count(*)"), by, "left")
-        .selectExpr(
-            "delivery_id",
-            "coalesce(n_rows, 0) AS n_rows",
-            "coalesce(n_engaged, 0) AS n_engaged",
-            "median_year",
-            f"int({len(MOVIE_FEATURE_NAMES)} + coalesce(n_values, 0)) AS n_features",
-            "if(median_year IS NULL, 'empty', 'ok') AS status",
-            "year_mean",
-            "year_scale",
-        )
-    )
-    with_median = lookup(rows, shapes.where("status = 'ok'").select("delivery_id", "median_year"), by)
-    filled = with_columns(with_median, release_year="coalesce(release_year, median_year)").drop("median_year")
+    shapes = stage(_shapes(data_folders(files), rows, dictionary))
+    with_median = lookup(rows, shapes.where("status = 'ok'").select("delivery_id", "median_year"), ["delivery_id"])
+    filled = with_median.withColumn("release_year", F.coalesce("release_year", "median_year")).drop("median_year")
     return DeliveryFeatures(filled, dictionary, shapes)

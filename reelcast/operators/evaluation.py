@@ -2,70 +2,73 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reelcast.config import ENGAGEMENT_THRESHOLD
+from reelcast.functions.columns import literal_array
 from reelcast.functions.metrics import CONFUSION_CELLS, SCORES, confusion_sums, weighted_scores
 from reelcast.functions.movies import genre_list, genre_string
 from reelcast.functions.ratings import engagement
-from reelcast.functions.sql import aggregate, double, text, with_columns
-from reelcast.models.encoder import NULL_CATEGORY, USER_ATTRIBUTES
+from reelcast.functions.users import category_label, user_categories
 from reelcast.operators.joins import lookup
 
 SWEEP_PERCENTS = tuple(range(5, 100, 5))
 
-_IS_SCORED = "prediction IN (0, 1)"
-_ADD_COUNTS = {name: f"sum({name})" for name in CONFUSION_CELLS}
+
+def _is_scored() -> Column:
+    return F.col("prediction").isin(0, 1)
 
 
 def scored_rows(predictions: DataFrame, threshold: int = ENGAGEMENT_THRESHOLD) -> DataFrame:
     """The kept test rows that have a prediction of 0 or 1, labelled from their true rating."""
-    return with_columns(predictions.where(_IS_SCORED), engagement=engagement(threshold))
-
+    return predictions.where(_is_scored()).withColumn("engagement", engagement(threshold))
 
-def with_scores(counts: DataFrame) -> DataFrame:
-    """Add ``n_rows`` and the four scores to rows of confusion counts."""
-    return with_columns(counts, **weighted_scores())
 
-
-def evaluate(rows: DataFrame, by: Sequence[str] = (), weight: str = "1", **more: str) -> DataFrame:
-    """Confusion counts, scores and any ``more`` aggregates of rows with ``engagement`` and ``prediction``."""
-    return with_scores(aggregate(rows, by, **confusion_sums(weight), **more))
+def evaluate(rows: DataFrame, by: Sequence[str], weight: Column | int = 1) -> DataFrame:
+    """Confusion counts, ``n_rows`` and the four scores of rows with ``engagement`` and ``prediction``."""
+    return rows.groupBy(*by).agg(*confusion_sums(weight)).withColumns(weighted_scores())
 
 
 def confusion_counts(predictions: DataFrame, threshold: int = ENGAGEMENT_THRESHOLD) -> DataFrame:
-    labelled = with_columns(predictions, engagement=engagement(threshold))
-    return aggregate(labelled, ["run_id"], **confusion_sums(), n_unscored=f"count(*) - count_if({_IS_SCORED})")
+    """Each run's four confusion counts, and ``n_unscored`` for its rows without a prediction of 0 or 1."""
+    by_run = predictions.withColumn("engagement", engagement(threshold)).groupBy("run_id")
+    return by_run.agg(*confusion_sums(), (F.count("*") - F.count_if(_is_scored())).alias("n_unscored"))
 
 
 def fold_averages(scored: DataFrame) -> DataFrame:
     """Each run's scores as plain means over the folds that it has, and the range of their F1."""
-    return aggregate(
-        evaluate(scored.where("fold IS NOT NULL"), ["run_id", "fold"]),
-        ["run_id"],
-        n_folds="count(*)",
-        **{score: f"avg({score})" for score in SCORES},
-        min_f1="min(f1_score)",
-        max_f1="max(f1_score)",
+    folds = evaluate(scored.where("fold IS NOT NULL"), ["run_id", "fold"])
+    return folds.groupBy("run_id").agg(
+        F.count("*").alias("n_folds"),
+        *(F.avg(score).alias(score) for score in SCORES),
+        F.min("f1_score").alias("min_f1"),
+        F.max("f1_score").alias("max_f1"),
     )
 
 
 def segment_scores(scored: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Scores per run and gender, occupation and genre. Rows are counted first, and only counts are unfolded."""
-    columns = ("gender", "occupation")
-    with_user = lookup(scored, users.select("user_id", *columns), ["user_id"])
-    segments = ", ".join(
-        f"struct({text(USER_ATTRIBUTES[column])} AS attribute_name, coalesce({column}, {text(NULL_CATEGORY)}) AS segment)"
-        for column in columns
+    attributes, counts = ("gender", "occupation"), confusion_sums()
+    by_user = (
+        lookup(scored, users.select("user_id", *attributes), ["user_id"])
+        .groupBy("run_id", *attributes)
+        .agg(*counts)
+        .select("*", user_categories(attributes))
+        .withColumn("segment", category_label())
     )
-    by_user = aggregate(with_user, ["run_id", *columns], **confusion_sums()).selectExpr(
-        "run_id", *CONFUSION_CELLS, f"inline(array({segments}))"
+    by_genre = (
+        lookup(scored, movies.select("movie_id", genre_string().alias("genres")), ["movie_id"])
+        .groupBy("run_id", "genres")
+        .agg(*counts)
+        .withColumns({"attribute_name": F.lit("Genre"), "segment": F.explode(genre_list("genres"))})
     )
-    with_movie = lookup(scored, movies.selectExpr("movie_id", f"{genre_string()} AS genres"), ["movie_id"])
-    by_genre = aggregate(with_movie, ["run_id", "genres"], **confusion_sums()).selectExpr(
-        "run_id", *CONFUSION_CELLS, "'Genre' AS attribute_name", f"explode({genre_list('genres')}) AS segment"
+    return (
+        by_user.unionByName(by_genre, allowMissingColumns=True)
+        .groupBy("run_id", "attribute_name", "segment")
+        .agg(*(F.sum(name).alias(name) for name in CONFUSION_CELLS))
+        .withColumns(weighted_scores())
     )
-    return with_scores(aggregate(by_user.unionByName(by_genre), ["run_id", "attribute_name", "segment"], **_ADD_COUNTS))
 
 
 def threshold_sweep(
@@ -75,13 +78,14 @@ def threshold_sweep(
 
     Rows are counted by the number of cut-offs that they pass, so the sweep unfolds counts rather than rows.
     """
-    percents = sorted(set(percents))
-    passed = " + ".join(f"int(probability > {double(percent / 100)})" for percent in percents)
-    rows = predictions.where("probability BETWEEN 0 AND 1").selectExpr(
-        "run_id", f"{engagement(threshold)} AS engagement", f"{passed} AS n_passed"
-    )
-    counts = aggregate(rows, rows.columns, n="count(*)").selectExpr(
-        "*", f"posexplode(array({', '.join(map(str, percents))})) AS (cut_no, threshold_pct)"
+    percents, probability = sorted(set(percents)), F.col("probability")
+    n_passed = sum((probability > percent / 100).cast("int") for percent in percents)
+    counts = (
+        predictions.where(probability.between(0, 1))
+        .groupBy("run_id", engagement(threshold).alias("engagement"), n_passed.alias("n_passed"))
+        .count()
+        .select("*", F.posexplode(literal_array(percents, "int")).alias("cut_no", "threshold_pct"))
+        .withColumn("prediction", (F.col("cut_no") < F.col("n_passed")).cast("int"))
     )
-    scores = evaluate(with_columns(counts, prediction="int(cut_no < n_passed)"), ["run_id", "threshold_pct"], "n")
-    return with_columns(scores, n_predicted="true_positives + false_positives")
+    scores = evaluate(counts, ["run_id", "threshold_pct"], F.col("count"))
+    return scores.withColumn("n_predicted", F.col("true_positives") + F.col("false_positives"))

@@ -1,30 +1,22 @@
 """From ratings, movies and users to labelled, encoded feature rows."""
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcast.config import ENGAGEMENT_THRESHOLD
 from reelcast.errors import EmptyFeatureTableError
-from reelcast.functions.movies import GENRES, date_status, genre_flags, genre_string, release_year
+from reelcast.frames import small_table
+from reelcast.functions.columns import record, total
+from reelcast.functions.movies import genre_string, release_year
 from reelcast.functions.ratings import engagement
-from reelcast.functions.sql import aggregate, double, text, texts, with_columns
-from reelcast.models.encoder import (
-    FEATURE_COLUMNS,
-    NULL_CATEGORY,
-    USER_ATTRIBUTES,
-    USER_FEATURES,
-    YEAR_FEATURE,
-    Encoder,
-)
+from reelcast.models.encoder import FEATURE_COLUMNS, INDICATOR_COLUMNS, USER_FEATURES, Encoder
 from reelcast.operators.joins import lookup
-from reelcast.operators.ranking import number_rows
+from reelcast.operators.years import fill_years, filled_year, year_statistics
 from reelcast.sources.scratch import stage
 
-MOVIE_FEATURE_NAMES = (YEAR_FEATURE, *GENRES)
-
 
 def join_details(ratings: DataFrame, movies: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
     """Each rating with the columns of its movie and its user. Null ids match nothing, and repeats stay."""
@@ -36,84 +28,45 @@ def matched_ratings(ratings: DataFrame, movies: DataFrame, users: DataFrame) ->
     return join_details(ratings, movies.select("movie_id"), users.select("user_id"), "semi")
 
 
-def with_match_status(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
-    """Every rating with ``user_status`` and ``movie_status`` (``ok``, ``unknown``, ``null_id``) and ``release_year``."""
-    known_movies = movies.selectExpr("movie_id", "true AS has_movie", f"{release_year()} AS release_year")
-    joined = join_details(ratings, known_movies, users.selectExpr("user_id", "true AS has_user"), "left")
-    statuses = (
-        f"CASE WHEN has_{side} THEN 'ok' WHEN {side}_id IS NULL THEN 'null_id' ELSE 'unknown' END AS {side}_status"
-        for side in ("user", "movie")
-    )
-    return joined.selectExpr(*ratings.columns, *statuses, "release_year")
-
-
-def movie_years(movies: DataFrame) -> DataFrame:
-    """``release_year`` and ``date_status`` of every movie, beside its ``release_date``."""
-    dated = movies.selectExpr("movie_id", "release_date", f"{release_year()} AS release_year")
-    return with_columns(dated, date_status=date_status())
-
-
 def dated_ratings(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """The matched ratings with their movie's ``release_year``, null where its date isn't well-formed."""
-    years = movies.selectExpr("movie_id", f"double({release_year()}) AS release_year")
+    years = movies.select("movie_id", release_year().cast("double").alias("release_year"))
     return join_details(ratings, years, users.select("user_id"))
 
 
-def year_statistics(rows: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
-    """The exact median of ``release_year``, and its mean and scale once missing years are filled with it.
+def median_year(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> float | None:
+    """The median year of the matched ratings, in which much-rated movies weigh more."""
+    return year_statistics(dated_ratings(ratings, movies, users)).first().median_year
 
-    The scale is the population deviation, or 1 if that is 0. ``n_rows`` counts all rows and ``n_filled`` those
-    without a year. Rows are first counted by year, so the median works on at most 10,000 values per group.
-    Sums are exact decimals taken about the median, where a filled year adds nothing.
-    """
-    counts = aggregate(rows, [*by, "release_year"], n=f"sum({weight})")
-    year = "cast(release_year AS decimal(6, 2))"
-    sums = aggregate(
-        counts,
-        by,
-        n_rows="coalesce(sum(n), 0)",
-        n_known="coalesce(sum(if(release_year IS NULL, 0, n)), 0)",
-        median_year="percentile(release_year, 0.5D, n)",
-        total=f"sum(n * {year})",
-        total_of_squares=f"sum(n * {year} * {year})",
-    )
-    median = "cast(median_year AS decimal(6, 2))"
-    offset = f"(double(total - {median} * n_known) / n_rows)"
-    spread = f"(double(total_of_squares - 2 * {median} * total + {median} * {median} * n_known) / n_rows)"
-    return sums.selectExpr(
-        *by,
-        "n_rows",
-        "n_rows - n_known AS n_filled",
-        "median_year",
-        f"if(n_known > 0, median_year + {offset}, NULL) AS year_mean",
-        f"if(n_known > 0, if({spread} = 0, 1D, sqrt({spread} - {offset} * {offset})), NULL) AS year_scale",
-    )
 
-
-def year_statistics_without(rows: DataFrame, parts: Sequence[int]) -> DataFrame:
-    """``year_statistics`` for each ``held_out`` value of ``parts``, over the rows of every other ``part``."""
-    counts = aggregate(rows, ["part", "release_year"], n_in_part="count(*)")
-    others = with_columns(counts, held_out=f"explode(array({', '.join(map(str, parts))}))").where("part != held_out")
-    return year_statistics(others, ["held_out"], weight="n_in_part")
+def with_match_status(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
+    """Add ``release_year`` to every rating, and ``user_status`` and ``movie_status``: ok, unknown or null_id."""
+    found = F.lit("ok")
+    known_movies = movies.select("movie_id", found.alias("movie_status"), release_year().alias("release_year"))
+    joined = join_details(ratings, known_movies, users.select("user_id", found.alias("user_status")), "left")
+    statuses = {
+        status: F.coalesce(status, F.when(F.isnull(key), "null_id").otherwise("unknown"))
+        for status, key in (("user_status", "user_id"), ("movie_status", "movie_id"))
+    }
+    return joined.withColumns(statuses)
 
 
-def fill_years(rows: DataFrame, median_year: float | None) -> DataFrame:
-    """Fill missing years with the median. Without a median no row is complete, so none is left."""
-    filled = with_columns(rows, release_year=f"coalesce(release_year, {double(median_year)})")
-    return filled.limit(0) if median_year is None else filled
+def is_matched() -> Column:
+    """Whether a row of ``with_match_status`` survives the joins."""
+    return (F.col("user_status") == "ok") & (F.col("movie_status") == "ok")
 
 
 def merged_ratings(
     ratings: DataFrame, movies: DataFrame, users: DataFrame, threshold: int = ENGAGEMENT_THRESHOLD
 ) -> DataFrame:
     """The matched ratings with their label and the readable details of their movie and user."""
-    median_year = year_statistics(dated_ratings(ratings, movies, users)).first().median_year
-    details = movies.selectExpr("movie_id", "title", f"{genre_string()} AS genres", f"{release_year()} AS known_year")
-    return join_details(ratings, details, users).selectExpr(
-        *("line_no", "user_id", "movie_id", "rating", f"{engagement(threshold)} AS engagement"),
+    year = release_year().cast("double").alias("release_year")
+    details = movies.select("movie_id", "title", genre_string().alias("genres"), year)
+    return join_details(ratings, details, users).select(
+        *("line_no", "user_id", "movie_id", "rating", engagement(threshold).alias("engagement")),
         *("title", "genres", "age", "gender", "occupation", "zip_code"),
-        f"coalesce(double(known_year), {double(median_year)}) AS release_year",
-        "known_year IS NULL AS year_filled",
+        filled_year(median_year(ratings, movies, users)).alias("release_year"),
+        F.isnull("release_year").alias("year_filled"),
     )
 
 
@@ -121,9 +74,9 @@ def encoded_ratings(
     ratings: DataFrame, movies: DataFrame, users: DataFrame, encoder: Encoder, threshold: int = ENGAGEMENT_THRESHOLD
 ) -> DataFrame:
     """The matched ratings, labelled and encoded. Each movie and user is encoded once, before the joins."""
-    kept = [column for column in ratings.columns if column not in ("rating", "rated_at")]
+    kept = ratings.drop("rating", "rated_at").columns
     joined = join_details(ratings, encoder.encode_movies(movies), encoder.encode_users(users))
-    return joined.selectExpr(*kept, f"{engagement(threshold)} AS engagement", *FEATURE_COLUMNS)
+    return joined.select(*kept, engagement(threshold).alias("engagement"), *FEATURE_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -140,6 +93,10 @@ class FeatureTable:
             raise EmptyFeatureTableError("no rating has a known user and movie, or none of their movies has a year")
         return self
 
+    def with_parts(self, part: Column | int) -> "FeatureTable":
+        """Give every row an integer ``part``. A model is trained on all parts but the one that it is tested on."""
+        return replace(self, rows=self.rows.withColumn("part", F.lit(part).cast("int")))
+
 
 def feature_table(
     ratings: DataFrame,
@@ -160,65 +117,30 @@ def feature_table(
     return FeatureTable(rows, encoder.with_scaler(years.year_mean, years.year_scale), years.n_rows, years.median_year)
 
 
-def sparse_vector(encoder: Encoder) -> str:
-    """All features of an encoded row, with the year unscaled, in the storage layout of an MLlib sparse vector."""
-    genres = ", ".join(
-        f"if(substr(genre_flags, {number}, 1) = '1', {number}, -1)" for number in range(1, len(encoder.genres) + 1)
+def with_feature_vector(rows: DataFrame, encoder: Encoder) -> DataFrame:
+    """Add ``features``: all features in order, the year unscaled, in the storage layout of an MLlib sparse vector."""
+    vector = record(
+        type=F.lit(0).cast("tinyint"),
+        size=encoder.n_features,
+        indices=F.concat(F.array(F.lit(0)), "ones"),
+        values=F.concat(F.array("release_year"), F.array_repeat(F.lit(1.0), F.size("ones"))),
     )
-    users = ", ".join(f"coalesce({name}, -1)" for name in USER_FEATURES)
-    indices = f"array_remove(array(0, {genres}, {users}), -1)"
-    values = f"concat(array(release_year), array_repeat(1D, size({indices}) - 1))"
-    return f"named_struct('type', 0Y, 'size', {encoder.n_features}, 'indices', {indices}, 'values', {values})"
+    return rows.withColumn("ones", encoder.set_features()).withColumn("features", vector).drop("ones")
 
 
-def feature_columns(encoder: Encoder) -> list[str]:
+def feature_columns(encoder: Encoder) -> list[Column]:
     """One named column per feature of an encoded row, with the year scaled.
 
     Feature names may differ only in case or hold any character, so a column is named by the feature's number
     and a simplified form of its name, such as ``f005_children_s``.
     """
     names = (re.sub("[^a-z0-9]+", "_", name.lower())[:40].rstrip("_") for name in encoder.feature_names)
-    return [f"{value} AS f{no:03d}_{name}" for no, (value, name) in enumerate(zip(encoder.feature_values(), names))]
+    return [value.alias(f"f{no:03d}_{name}") for no, (value, name) in enumerate(zip(encoder.feature_values(), names))]
 
 
-def user_attributes(rows: DataFrame, *kept: str) -> DataFrame:
-    """Three rows per row, one for each user attribute, with the value as the text ``category``.
-
-    ``category_key`` stands for the value in joins, where null must match null.
-    """
-    attributes = ", ".join(
-        f"struct({attribute_no} AS attribute_no, string({column}) AS category)"
-        for attribute_no, column in enumerate(USER_ATTRIBUTES)
-    )
-    melted = rows.selectExpr(*kept, f"inline(array({attributes}))")
-    return with_columns(melted, category_key="coalesce('=' || category, '')")
-
-
-def category_dictionary(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every gender, age and occupation with its feature number and name and its ``n_users``, per value of ``by``.
-
-    Within an attribute, ages ascend numerically and text by code point, and null comes last.
-    """
-    keys = [*by, "attribute_no", "category", "category_key"]
-    values = stage(aggregate(user_attributes(users, *by), keys, n_users="count(*)"))
-    age = f"if(attribute_no = {list(USER_ATTRIBUTES).index('age')}, try_cast(category AS bigint), NULL)"
-    numbered = number_rows(values, ["attribute_no", "isnull(category)", age, "category"], "place", within=by)
-    attribute_name = f"get(array({texts(USER_ATTRIBUTES.values())}), attribute_no)"
-    return numbered.selectExpr(
-        *values.columns,
-        f"{attribute_name} AS attribute_name",
-        f"int(place + {len(GENRES)}) AS feature_no",
-        f"{attribute_name} || '_' || coalesce(category, {text(NULL_CATEGORY)}) AS feature_name",
-    )
-
-
-def feature_signature(dictionary: DataFrame, datasets: DataFrame | None = None) -> DataFrame:
-    """Number, name and type of every feature; for each row of ``datasets`` if the dictionary covers several."""
-    by = [] if datasets is None else datasets.columns
-    source = dictionary.sparkSession.sql("SELECT 1") if datasets is None else datasets
-    fixed = source.selectExpr(*by, f"posexplode(array({texts(MOVIE_FEATURE_NAMES)})) AS (feature_no, feature_name)")
-    names = fixed.unionByName(dictionary.select(*fixed.columns))
-    return with_columns(names, feature_type=f"if(feature_no BETWEEN 1 AND {len(GENRES)}, 'long', 'double')")
+def signature_table(spark: SparkSession, encoder: Encoder) -> DataFrame:
+    schema = "feature_no int, feature_name string, feature_type string, required boolean"
+    return small_table(spark, encoder.signature, schema).coalesce(1)
 
 
 def feature_engagement_rates(
@@ -228,35 +150,18 @@ def feature_engagement_rates(
 
     The ratings are reduced to genre combinations and to user profiles in one pass; only those are unfolded.
     """
-    dictionary = category_dictionary(users)
-    flags = movies.selectExpr("movie_id", f"{genre_flags()} AS genre_flags")
-    joined = join_details(ratings, flags, users.select("user_id", *USER_ATTRIBUTES))
-    profile = ", ".join(USER_ATTRIBUTES)
-    counts = stage(
-        ratings.sparkSession.sql(
-            f"SELECT genre_flags, {profile}, count(*) AS n_rows, sum({engagement(threshold)}) AS n_engaged "
-            f"FROM {{joined}} GROUP BY GROUPING SETS ((genre_flags), ({profile}))",
-            joined=joined,
-        )
-    )
-    sizes = ("n_rows", "n_engaged")
-    by_genre = with_columns(counts, feature_no=f"explode(sequence(1, {len(GENRES)}))").where(
-        "substr(genre_flags, feature_no, 1) = '1'"
-    )
-    keys = ["attribute_no", "category_key"]
-    totals = {name: f"sum({name})" for name in sizes}
-    by_value = aggregate(user_attributes(counts.where("genre_flags IS NULL"), *sizes), keys, **totals)
-    found = aggregate(by_genre, ["feature_no"], **totals).unionByName(
-        by_value.join(dictionary, keys).select("feature_no", *sizes)
+    encoder = Encoder.fit(users)
+    counts = (
+        encoded_ratings(ratings, movies, users, encoder, threshold)
+        .groupingSets([["genre_flags"], USER_FEATURES], *INDICATOR_COLUMNS)
+        .agg(F.count("*").alias("n_rows"), F.sum("engagement").alias("n_engaged"))
+        .select(F.explode(encoder.set_features()).alias("feature_no"), "n_rows", "n_engaged")
     )
+    every_feature = signature_table(ratings.sparkSession, encoder).where("feature_no > 0")
+    sizes = [total(name).alias(name) for name in ("n_rows", "n_engaged")]
     return (
-        feature_signature(dictionary)
-        .where("feature_no > 0")
-        .join(found, "feature_no", "left")
-        .selectExpr(
-            "feature_no",
-            "feature_name",
-            *(f"coalesce({name}, 0) AS {name}" for name in sizes),
-            "try_divide(n_engaged, n_rows) AS engaged_share",
-        )
+        counts.unionByName(every_feature, allowMissingColumns=True)
+        .groupBy("feature_no")
+        .agg(F.max("feature_name").alias("feature_name"), *sizes)
+        .withColumn("engaged_share", F.try_divide("n_engaged", "n_rows"))
     )

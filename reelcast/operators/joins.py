@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcast.functions.sql import aggregate, with_columns
-from reelcast.functions.time import floor_div
+from reelcast.functions.columns import floor_div, record, unfold
 from reelcast.sources.scratch import stage
 
 HOT_KEY_SHARE = 0.001
@@ -20,12 +19,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def _is_hot(rows: DataFrame, on: Sequence[str]) -> str:
+def measured(rows: DataFrame) -> DataFrame:
+    """Make the size of an aggregate known. Spark takes it to be as large as its input until it has been staged."""
+    return rows if fits_broadcast(rows) else stage(rows)
+
+
+def _is_hot(rows: DataFrame, on: Sequence[str]) -> Column:
     """A condition that holds for the frequent keys of ``rows``, of which there are at most 1 / HOT_KEY_SHARE."""
-    key_hash = f"xxhash64({', '.join(on)})"
-    sample = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).selectExpr(f"{key_hash} AS key_hash")
-    hashes = sample.stat.freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
-    return f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false"
+    key_hash = F.xxhash64(*on)
+    sample = rows.select(key_hash.alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
+    (hot_hashes,) = sample.stat.freqItems(["key_hash"], HOT_KEY_SHARE).first()
+    return key_hash.isin(hot_hashes) if hot_hashes else F.lit(False)
 
 
 def lookup(
@@ -34,16 +38,15 @@ def lookup(
     """Join ``rows`` to ``details``, which holds each key once. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
 
     ``details`` is broadcast only if its size allows. Otherwise the frequent keys are found in a sample and
-    salted: their rows spread over many tasks and their few details are copied to each. ``keys_from`` names a
-    cheaper table with the same keys to sample in place of ``rows``.
+    salted: their rows spread over many tasks and their few details are copied to each. The sample decides only
+    where rows meet, never the result. ``keys_from`` names a cheaper table to sample in place of ``rows``.
     """
-    on = list(on)
     if fits_broadcast(details):
-        return rows.join(F.broadcast(details), on, how)
+        return rows.join(F.broadcast(details), list(on), how)
     is_hot = _is_hot(rows if keys_from is None else keys_from, on)
     n_salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    salted = with_columns(rows, salt=f"if({is_hot}, spark_partition_id() % {n_salts}, 0)")
-    copied = with_columns(details, salt=f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0)))")
+    salted = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
+    copied = details.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
     return salted.join(copied, [*on, "salt"], how).drop("salt")
 
 
@@ -54,31 +57,30 @@ def next_event(
 
     The column ``moment`` and the first of ``event_order`` are times in whole seconds; an event follows if it is
     0 to ``horizon`` seconds later. The new column ``event`` holds the ``event_order`` columns, or null.
+    ``moments`` is read several times, so it should be a stored table.
 
     No moment is paired with all its events. Both sides are reduced to one row per key and second and laid on
     a timeline that is cut into spans of ``horizon`` seconds, so a window is bounded however hot the key is.
-    Each span also gets the first event of the next one, which is as far as its moments can see.
+    Each span ends with the first event of the next one, which is as far as its moments can see.
     """
-    on = list(on)
     span = horizon + 1
-    time = event_order[0]
-    wanted = stage(moments.select(*on, moment).distinct())
-    relevant = lookup(events.where(f"{time} IS NOT NULL"), wanted.select(*on).distinct(), on, "semi")
-
-    own_slot = f"struct({floor_div(time, span)} AS span_no, pmod({time}, {span}L) AS slot)"
-    slot_ending_previous_span = f"struct({floor_div(time, span)} - 1 AS span_no, {span}L AS slot)"
-    event_slots = relevant.selectExpr(
-        *on, f"inline(array({own_slot}, {slot_ending_previous_span}))", f"struct({', '.join(event_order)}) AS event"
-    )
-    moment_slots = wanted.selectExpr(
-        *on, f"{floor_div(moment, span)} AS span_no", f"pmod({moment}, {span}L) AS slot", moment
+    moment_time, event_time = F.col(moment), F.col(event_order[0])
+    relevant = lookup(events.where(event_time.isNotNull()), moments.select(*on).distinct(), on, "semi")
+
+    def slot_of(time: Column) -> Column:
+        return record(span_no=floor_div(time, span), slot=F.pmod(time, F.lit(span)))
+
+    end_of_previous_span = record(span_no=floor_div(event_time, span) - 1, slot=span)
+    event_slots = relevant.select(
+        *on, unfold([slot_of(event_time), end_of_previous_span]), F.struct(*event_order).alias("event")
     )
-    timeline = aggregate(
-        event_slots.unionByName(moment_slots, allowMissingColumns=True),
-        [*on, "span_no", "slot"],
-        event="min(event)",
-        **{moment: f"max({moment})"},
+    timeline = (
+        moments.select(*on, unfold([slot_of(moment_time)]), moment)
+        .unionByName(event_slots, allowMissingColumns=True)
+        .groupBy(*on, "span_no", "slot")
+        .agg(F.min("event").alias("event"), F.max(moment).alias(moment))
     )
-    later = f"PARTITION BY {', '.join(on)}, span_no ORDER BY slot DESC ROWS UNBOUNDED PRECEDING"
-    matches = timeline.selectExpr(*on, moment, f"min(event) OVER ({later}) AS event")
-    return lookup(moments, stage(matches.where(f"event.{time} <= {moment} + {horizon}")), [*on, moment], "left")
+    from_here_on = Window.partitionBy(*on, "span_no").orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, 0)
+    following = timeline.select(*on, moment, F.min("event").over(from_here_on).alias("event"))
+    in_reach = F.col("event")[event_order[0]] <= moment_time + horizon
+    return lookup(moments, following.where(in_reach), [*on, moment], "left")

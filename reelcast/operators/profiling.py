@@ -1,134 +1,142 @@
 """Describing and cleaning a dataset: totals, class balance, active users and consecutive ids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reelcast.config import ENGAGEMENT_THRESHOLD, MIN_RATINGS_PER_USER, TEST_SIZE
+from reelcast.functions.columns import floor_div, record, total, unfold
 from reelcast.functions.ratings import engagement
-from reelcast.functions.sql import aggregate, with_columns
-from reelcast.operators.features import with_match_status
+from reelcast.operators.features import is_matched, with_match_status
 from reelcast.operators.ranking import number_rows
 from reelcast.operators.splits import exact_share
-from reelcast.sources.scratch import stage
 
 # 2^14 registers give a standard error of 0.8 percent.
 SKETCH_BITS = 14
 MEDIAN_ACCURACY = 10_000
 
 
+def _has_both_ids() -> Column:
+    return F.isnotnull("user_id") & F.isnotnull("movie_id")
+
+
+def _is_on_scale() -> Column:
+    return F.col("rating").between(1, 5)
+
+
 def class_balance(
     ratings: DataFrame, movies: DataFrame, users: DataFrame, threshold: int = ENGAGEMENT_THRESHOLD
 ) -> DataFrame:
-    labelled = with_columns(with_match_status(ratings, movies, users), engagement=engagement(threshold))
-    classes = aggregate(
-        labelled, ["engagement"], n_ratings="count(*)", n_joined="count_if(user_status = 'ok' AND movie_status = 'ok')"
-    )
-    both = aggregate(classes, [], total="sum(n_ratings)", classes="collect_list(struct(engagement, n_ratings, n_joined))")
-    return both.selectExpr("total", "inline(classes)").selectExpr(
-        "engagement", "n_ratings", "n_ratings / total AS class_share", "n_joined"
-    )
+    """For each label that occurs: its ratings, their share of all, and how many of them survive the joins."""
+
+    def described(label: int) -> Column:
+        in_class = engagement(threshold) == label
+        return record(
+            engagement=label,
+            n_ratings=F.count_if(in_class),
+            class_share=F.try_divide(F.count_if(in_class), F.count("*")),
+            n_joined=F.count_if(in_class & is_matched()),
+        )
 
+    classes = with_match_status(ratings, movies, users).agg(F.array(described(0), described(1)).alias("classes"))
+    return classes.select(F.inline("classes")).where("n_ratings > 0")
 
-def stage_row_counts(ratings: DataFrame, movies: DataFrame, users: DataFrame, test_size: float = TEST_SIZE) -> DataFrame:
+
+def stage_row_counts(
+    ratings: DataFrame, movies: DataFrame, users: DataFrame, test_size: float = TEST_SIZE
+) -> DataFrame:
     """The rows left at each stage from loading to the split, from one pass over the ratings."""
-    joined = "movie_status = 'ok' AND user_status = 'ok'"
-    funnel = {
-        "ratings": "count(*)",
-        "with_movie": "count_if(movie_status = 'ok')",
-        "with_user": f"count_if({joined})",
-        "year_known": f"count_if({joined} AND release_year IS NOT NULL)",
-    }
-    counts = aggregate(with_match_status(ratings, movies, users), [], **funnel)
-    part, whole = exact_share(test_size).as_integer_ratio()
-    n_features = "if(year_known > 0, with_user, 0)"
-    n_test = f"((cast({n_features} AS decimal(19, 0)) * {part} + {whole - 1}) div {whole})"
-    stages = {name: name for name in funnel} | {"train": f"{n_features} - {n_test}", "test": n_test}
-    listed = ", ".join(f"struct('{name}' AS stage, {size} AS n_rows)" for name, size in stages.items())
+    funnel = with_match_status(ratings, movies, users).agg(
+        F.count("*").alias("ratings"),
+        F.count_if(F.col("movie_status") == "ok").alias("with_movie"),
+        F.count_if(is_matched()).alias("with_user"),
+        F.count_if(is_matched() & F.isnotnull("release_year")).alias("year_known"),
+    )
+    share = exact_share(test_size)
+    n_feature_rows = F.when(F.col("year_known") > 0, F.col("with_user")).otherwise(0)
+    n_test = -floor_div(-n_feature_rows.cast("decimal(19, 0)") * share.numerator, share.denominator)
+    stages = {name: F.col(name) for name in funnel.columns} | {"train": n_feature_rows - n_test, "test": n_test}
     return (
-        counts.selectExpr(f"inline(array({listed}))")
-        .union(movies.selectExpr("'movies'", "count(*)"))
-        .union(users.selectExpr("'users'", "count(*)"))
+        funnel.select(unfold(record(stage=name, n_rows=n_rows) for name, n_rows in stages.items()))
+        .union(movies.select(F.lit("movies"), F.count("*")))
+        .union(users.select(F.lit("users"), F.count("*")))
     )
 
 
 def dataset_profile(ratings: DataFrame) -> DataFrame:
     """Exact totals in one scan. The ratings are reduced to pairs, and the pairs to users and to movies."""
-    pairs = aggregate(
-        ratings,
-        ["user_id", "movie_id"],
-        n_ratings="count(*)",
-        n_pairs="bigint(user_id IS NOT NULL AND movie_id IS NOT NULL)",
-        n_null_ratings="count_if(rating IS NULL)",
-        n_out_of_range="count_if(rating NOT BETWEEN 1 AND 5)",
-        first_rated_at="min(rated_at)",
-        last_rated_at="max(rated_at)",
+    pairs = ratings.groupBy("user_id", "movie_id").agg(
+        F.count("*").alias("n_ratings"),
+        _has_both_ids().cast("bigint").alias("n_pairs"),
+        F.count_if(F.isnull("rating")).alias("n_null_ratings"),
+        F.count_if(~_is_on_scale()).alias("n_out_of_range"),
+        F.min("rated_at").alias("first_rated_at"),
+        F.max("rated_at").alias("last_rated_at"),
     )
-    sides = "inline(array(struct(true AS is_user, user_id AS id), struct(false AS is_user, movie_id AS id)))"
-    counts = ("n_ratings", "n_pairs", "n_null_ratings", "n_out_of_range")
-    times = {"first_rated_at": "min(first_rated_at)", "last_rated_at": "max(last_rated_at)"}
-    ids = aggregate(pairs.selectExpr("*", sides), ["is_user", "id"], **{n: f"sum({n})" for n in counts}, **times)
-
-    def total(name: str) -> str:
-        return f"coalesce(sum(if(is_user, {name}, 0)), 0)"
-
-    per_user = "if(is_user AND id IS NOT NULL, n_ratings, NULL)"
-    return aggregate(
-        ids,
-        [],
-        n_ratings=total("n_ratings"),
-        n_users=f"count({per_user})",
-        n_movies="count(if(is_user, NULL, id))",
-        n_pairs=total("n_pairs"),
-        min_per_user=f"min({per_user})",
-        max_per_user=f"max({per_user})",
-        n_users_under_20=f"count_if({per_user} < 20)",
-        n_null_ratings=total("n_null_ratings"),
-        n_out_of_range=total("n_out_of_range"),
-        **times,
+    sums = [F.sum(name).alias(name) for name in ("n_ratings", "n_pairs", "n_null_ratings", "n_out_of_range")]
+    times = [F.min("first_rated_at").alias("first_rated_at"), F.max("last_rated_at").alias("last_rated_at")]
+    by_id = pairs.groupingSets([["user_id"], ["movie_id"]], "user_id", "movie_id")
+    ids = by_id.agg((F.grouping("user_id") == 0).alias("is_user"), *sums, *times)
+
+    def over_users(name: str) -> Column:
+        return total(F.when(F.col("is_user"), F.col(name))).alias(name)
+
+    per_user = F.when(F.isnotnull("user_id"), F.col("n_ratings"))
+    return ids.agg(
+        over_users("n_ratings"),
+        F.count("user_id").alias("n_users"),
+        F.count("movie_id").alias("n_movies"),
+        over_users("n_pairs"),
+        F.min(per_user).alias("min_per_user"),
+        F.max(per_user).alias("max_per_user"),
+        F.count_if(per_user < 20).alias("n_users_under_20"),
+        over_users("n_null_ratings"),
+        over_users("n_out_of_range"),
+        *times,
     )
 
 
 def approx_profile(ratings: DataFrame) -> DataFrame:
     """Estimated distinct users, movies and pairs per rating value. Merging the groups' sketches gives ``all``."""
-    keyed = ratings.selectExpr(
-        "if(rating BETWEEN 1 AND 5, rating, NULL) AS rating",
-        "user_id AS users",
-        "movie_id AS movies",
-        "if(user_id IS NULL OR movie_id IS NULL, NULL, xxhash64(user_id, movie_id)) AS pairs",
-    )
-    ids = ("users", "movies", "pairs")
-    sketches = aggregate(keyed, ["rating"], n="count(*)", **{id_: f"hll_sketch_agg({id_}, {SKETCH_BITS})" for id_ in ids})
-    return aggregate(
-        with_columns(sketches, rating_group="explode(array(coalesce(string(rating), 'other'), 'all'))"),
-        ["rating_group"],
-        n_ratings="sum(n)",
-        **{f"approx_{id_}": f"hll_sketch_estimate(hll_union_agg({id_}))" for id_ in ids},
+    counted = {
+        "approx_users": F.col("user_id"),
+        "approx_movies": F.col("movie_id"),
+        "approx_pairs": F.when(_has_both_ids(), F.xxhash64("user_id", "movie_id")),
+    }
+    sketches = (F.hll_sketch_agg(ids, SKETCH_BITS).alias(name) for name, ids in counted.items())
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
+    own_group = F.coalesce(F.col("rating").cast("string"), F.lit("other"))
+    return (
+        ratings.groupBy(F.when(_is_on_scale(), F.col("rating")).alias("rating"))
+        .agg(F.count("*").alias("n_ratings"), *sketches)
+        .withColumn("rating_group", F.explode(F.array(own_group, F.lit("all"))))
+        .groupBy("rating_group")
+        .agg(F.sum("n_ratings").alias("n_ratings"), *estimates)
     )
 
 
 def approx_year_median(dated: DataFrame) -> DataFrame:
     """The median year from a mergeable sketch, whose rank is off by at most 1 / MEDIAN_ACCURACY of the rows."""
-    return aggregate(
-        dated,
-        [],
-        n_known="count(release_year)",
-        n_missing="count_if(release_year IS NULL)",
-        approx_median=f"approx_percentile(release_year, 0.5D, {MEDIAN_ACCURACY})",
+    return dated.agg(
+        F.count("release_year").alias("n_known"),
+        F.count_if(F.isnull("release_year")).alias("n_missing"),
+        F.approx_percentile("release_year", 0.5, MEDIAN_ACCURACY).alias("approx_median"),
     )
 
 
 def user_activity(ratings: DataFrame, users: DataFrame, min_ratings: int = MIN_RATINGS_PER_USER) -> DataFrame:
     """Add to every user ``n_ratings``, whether the profile ``is_complete``, and whether the user ``is_kept``."""
-    counted = users.join(aggregate(ratings, ["user_id"], n="count(*)"), "user_id", "left")
-    is_complete = "coalesce(age IS NOT NULL AND gender != '' AND occupation != '' AND zip_code != '', false)"
-    return counted.selectExpr(
-        *users.columns,
-        "coalesce(n, 0) AS n_ratings",
-        f"{is_complete} AS is_complete",
-        f"{is_complete} AND coalesce(n, 0) >= {min_ratings:d} AS is_kept",
-    )
+    counts = ratings.groupBy("user_id").agg(F.count("*").alias("n_ratings"))
+    has_texts = (F.col("gender") != "") & (F.col("occupation") != "") & (F.col("zip_code") != "")
+    n_ratings, is_complete = F.zeroifnull("n_ratings"), F.coalesce(F.isnotnull("age") & has_texts, F.lit(False))
+    activity = {"n_ratings": n_ratings, "is_complete": is_complete, "is_kept": is_complete & (n_ratings >= min_ratings)}
+    return users.join(counts, "user_id", "left").withColumns(activity)
+
+
+def consecutive_ids(details: DataFrame, used_ids: DataFrame, key: str) -> DataFrame:
+    """The rows of ``details`` whose ``key`` is among ``used_ids``, with ``new_<key>`` counting from 1 in its order."""
+    return number_rows(details.join(used_ids.select(key), key, "semi"), [key], f"new_{key}")
 
 
-def consecutive_ids(details: DataFrame, ratings: DataFrame, key: str) -> DataFrame:
-    """The rows of ``details`` that ``ratings`` refers to, with ``new_<key>`` counting from 1 in the order of ``key``."""
-    used = stage(details.join(ratings.select(key).distinct(), key, "semi"))
-    return stage(number_rows(used, [key], f"new_{key}"))
+def distinct_ids(ratings: DataFrame) -> DataFrame:
+    """In one pass, a row for each ``user_id`` and a row for each ``movie_id``, the other id being null."""
+    return ratings.groupingSets([["user_id"], ["movie_id"]], "user_id", "movie_id").count().drop("count")

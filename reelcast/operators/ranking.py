@@ -1,19 +1,20 @@
 """Ordering rows without ever sorting a whole table, or a whole hot group, in one task."""
 
-import json
 import math
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
 
-from reelcast.functions.sql import aggregate, constant_array, with_columns
+from reelcast.frames import small_table
+from reelcast.functions.columns import record, unfold
+from reelcast.operators.joins import lookup, measured
+from reelcast.sources.scratch import stage
 
-MAX_RANGES = 16_384
-RANGES_PER_PARTITION = 4
-SAMPLES_PER_RANGE = 20
 MAX_HISTOGRAM_BITS = 14
+MAX_VALUES_LISTED = 2048
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -22,120 +23,105 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str
     This is an aggregate rather than a window, so a hot key is reduced before the shuffle.
     """
     others = [column for column in rows.columns if column not in (*key, *order_by)]
-    winners = aggregate(rows, key, winner=f"max(struct({', '.join([*order_by, *others])}))")
-    return winners.select(*key, "winner.*")
+    return rows.groupBy(*key).agg(F.max(F.struct(*order_by, *others)).alias("winner")).select(*key, "winner.*")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], n: int, name: str) -> DataFrame:
-    """Each key's first ``n`` rows, numbered from 1 in ``name``.
+    """Each key's first few rows, numbered from 1 to ``n`` in ``name``.
 
-    Spark applies a small limit on a row number before the shuffle as well, so a hot key sends at most ``n``
-    rows per task. Beyond the size where it does, the rows are numbered in ranges instead.
+    Spark applies a limit below 1,000 before the shuffle as well, so a hot key sends at most ``n`` rows per task.
     """
-    if n < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        number = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order_by)})"
-        return with_columns(rows, **{name: number}).where(f"{name} <= {n}")
-    numbered = number_rows(rows, order_by, name, within=key).where(f"{name} <= {n}")
-    return with_columns(numbered, **{name: f"int({name})"})
+    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*key).orderBy(*order_by)))
+    return numbered.where(F.col(name) <= n)
 
 
-def _struct(expressions: Sequence[str]) -> str:
-    return f"struct({', '.join(f'{expression} AS k{place}' for place, expression in enumerate(expressions))})"
+def number_in_blocks(rows: DataFrame, block: Column, name: str) -> DataFrame:
+    """Add ``name``, counting from 1, to rows that are in order already: by ``block``, and within each block.
 
+    A block must lie within one partition. Its rows are numbered there, and only one count per block is collected
+    to work out where each block starts. The rows are staged, so no retry can number them differently.
+    """
+    marked = stage(rows.withColumns({"block": block, name: F.monotonically_increasing_id()}))
+    blocks = sorted(marked.groupBy("block").agg(F.min(name).alias("first_id"), F.count("*").alias("size")).collect())
+    starts = accumulate((found.size for found in blocks), initial=1)
+    shifts = ({"block": found.block, "shift": start - found.first_id} for found, start in zip(blocks, starts))
+    shifted = lookup(marked, small_table(rows.sparkSession, shifts, "block bigint, shift bigint"), ["block"])
+    return shifted.select(*rows.columns, (F.col(name) + F.col("shift")).alias(name))
 
-def _range_starts(keys: DataFrame) -> list[dict]:
-    """Sorted sample values of ``sort_key`` that cut the rows into ranges of about equal size."""
-    n_partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = min(RANGES_PER_PARTITION * n_partitions, MAX_RANGES)
-    sample = keys.sample(min(1.0, SAMPLES_PER_RANGE * n_ranges / max(keys.count(), 1)), seed=0)
-    ordered = sample.selectExpr("to_json(sort_array(collect_list(sort_key)))").first()[0]
-    return json.loads(ordered)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
 
+def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+    """Add ``name``: the row's place from 1 by ``order_by``, after a sort that is spread over all tasks."""
+    return number_in_blocks(rows.orderBy(*order_by), F.spark_partition_id(), name)
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``name``: the row's place from 1 by ``order_by`` (ascending, nulls first), in all or per ``within``.
 
-    The rows are cut into ranges at sampled keys and each range is numbered on its own. Only the group that a
-    range starts in can have rows in earlier ranges, so one count per range is all that has to be carried over.
-    The cuts are constants of the plan, which makes a retried task number its rows the same way.
+def number_within(rows: DataFrame, key: str, order_by: Sequence[Column | str], name: str) -> DataFrame:
+    """Add ``name``: the row's place from 1 among the rows of its ``key``, or null where the key is null.
 
-    ``order_by`` must tell the rows of a group apart. ``rows`` is read four times: stage it if that is costly.
+    A window would send all the rows of a hot key to one task. Here all rows are numbered in key order, which
+    spreads a hot key over many tasks, and each key's first number is subtracted.
     """
-    group = _struct(within or ["0"])
-    keyed = with_columns(rows, sort_key=f"struct({group} AS grouped, {_struct(order_by)} AS ordered)")
-    starts = _range_starts(keyed.select("sort_key"))
-    cuts = constant_array(starts, keyed.schema["sort_key"].dataType.simpleString())
-
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(len(starts).bit_length(), 1))))
-    search = f"(passed, step) -> if(get({cuts}, passed + step - 1) <= sort_key, passed + step, passed)"
-    ranged = with_columns(keyed, range_no=f"aggregate(array({steps}), 0, {search})")
-
-    runs_on = ranged.selectExpr("range_no", f"sort_key.grouped = get({cuts}, range_no).grouped AS runs_on")
-    n_running_on = dict(aggregate(runs_on, ["range_no"], n="count_if(runs_on)").collect())
-    so_far = Counter()
-    carried = [0]
-    for range_no, start in enumerate(starts):
-        start_group = json.dumps(start["grouped"])
-        so_far[start_group] += n_running_on.get(range_no, 0)
-        carried.append(so_far[start_group])
-
-    continues = f"sort_key.grouped = get({cuts}, range_no - 1).grouped"
-    offset = f"if({continues}, get({constant_array(carried, 'bigint')}, range_no), 0L)"
-    place = f"row_number() OVER (PARTITION BY {', '.join(['range_no', *within])} ORDER BY {', '.join(order_by)})"
-    with_offsets = with_columns(ranged, rows_before=offset).drop("sort_key")
-    return with_offsets.selectExpr(*rows.columns, f"rows_before + {place} AS {name}")
+    numbered = number_rows(rows, [key, *order_by], name)
+    starts = measured(numbered.groupBy(key).agg(F.min(name).alias("first_of_key")))
+    place = F.col(name) - F.col("first_of_key") + 1
+    return lookup(numbered, starts, [key], "left").select(*rows.columns, place.alias(name))
 
 
 @dataclass
 class _Search:
     """The value sought is the one of 0-based ``rank`` among the group's ``n_rows`` values from ``low`` to ``high``."""
 
-    group: int
+    group_no: int
     rank: int
     n_rows: int
     low: int
     high: int
 
-    def bucket(self, search_no: int) -> str:
-        """The histogram bucket of a row: its value itself once few rows are left, else a slice of the interval."""
+    def is_candidate(self) -> Column:
+        return (F.col("group_no") == self.group_no) & F.col("value").between(self.low, self.high)
+
+    def bucket(self) -> Column:
+        """A candidate's histogram bucket: a slice of the interval, or its value itself once few are left."""
+        if self.n_rows <= MAX_VALUES_LISTED:
+            return F.col("value")
         bits = min(math.isqrt(self.n_rows).bit_length(), MAX_HISTOGRAM_BITS)
-        shift = max((self.high - self.low).bit_length() - bits, 0) if self.n_rows > 1 << 11 else 0
-        in_play = f"group_no = {self.group} AND value BETWEEN {self.low}L AND {self.high}L"
-        return f"if({in_play}, struct({search_no} AS search_no, shiftright(value, {shift}) AS bucket), NULL)"
-
-    def narrow(self, buckets: list[dict]) -> None:
-        for bucket in sorted(buckets, key=lambda bucket: bucket["low"]):
-            if self.rank < bucket["n_rows"]:
-                self.n_rows, self.low, self.high = bucket["n_rows"], bucket["low"], bucket["high"]
+        return F.shiftright("value", max((self.high - self.low).bit_length() - bits, 0))
+
+    def narrow(self, buckets: list[Row]) -> None:
+        for bucket in sorted(buckets, key=lambda bucket: bucket.low):
+            if self.rank < bucket.n_rows:
+                self.n_rows, self.low, self.high = bucket.n_rows, bucket.low, bucket.high
                 return
-            self.rank -= bucket["n_rows"]
+            self.rank -= bucket.n_rows
         raise RuntimeError("the input changed while it was being ranked")
 
 
 def values_at_ranks(
     rows: DataFrame,
-    value: str,
+    value: Column,
     choose_ranks: Callable[[dict[int, int]], Sequence[tuple[int, int]]],
-    group: str = "0",
+    group: Column | int = 0,
 ) -> list[int | None]:
-    """Exact order statistics of the integer expression ``value``, found without sorting or shuffling the rows.
+    """Exact order statistics of the integer ``value``, found without sorting or shuffling the rows.
 
     ``choose_ranks`` gets the size of each of the few integer ``group`` values and returns (group, rank) pairs,
     ranks counting from 0. The result has the value at each, or None where the group is too small. Each pass
     takes a histogram of bounded size and narrows every search to one bucket; 10^12 even values take three.
     """
-    values = rows.selectExpr(f"{group} AS group_no", f"bigint({value}) AS value")
-    extent = {"n_rows": "count(*)", "low": "min(value)", "high": "max(value)"}
-    extents = {row.group_no: row[1:] for row in aggregate(values, ["group_no"], **extent).collect()}
-    sizes = {group_no: found[0] for group_no, found in extents.items()}
+    values = rows.select(F.lit(group).alias("group_no"), value.cast("bigint").alias("value"))
+    extent = F.count("*").alias("n_rows"), F.min("value").alias("low"), F.max("value").alias("high")
+    extents = {group_no: found for group_no, *found in values.groupBy("group_no").agg(*extent).collect()}
+    sizes = {group_no: n_rows for group_no, (n_rows, _, _) in extents.items()}
     searches = [
         _Search(group_no, rank, *extents[group_no]) if 0 <= rank < sizes.get(group_no, 0) else None
         for group_no, rank in choose_ranks(sizes)
     ]
     while open_searches := [search for search in searches if search and search.low < search.high]:
-        buckets = ", ".join(search.bucket(search_no) for search_no, search in enumerate(open_searches))
-        bucketed = values.selectExpr("value", f"inline(array({buckets}))").where("search_no IS NOT NULL")
-        histogram = aggregate(bucketed, ["search_no", "bucket"], **extent).toArrow().to_pylist()
+        buckets = (
+            F.when(search.is_candidate(), record(search_no=search_no, bucket=search.bucket()))
+            for search_no, search in enumerate(open_searches)
+        )
+        candidates = values.select("value", unfold(buckets)).where("search_no IS NOT NULL")
+        histogram = candidates.groupBy("search_no", "bucket").agg(*extent).collect()
         for search_no, search in enumerate(open_searches):
-            search.narrow([bucket for bucket in histogram if bucket["search_no"] == search_no])
+            search.narrow([bucket for bucket in histogram if bucket.search_no == search_no])
     return [search.low if search else None for search in searches]

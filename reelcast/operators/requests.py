@@ -1,78 +1,59 @@
 """Scoring requests: strict validation of their JSON bodies, and the ratings that follow them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from reelcast.functions import strict_json
+from reelcast.functions.columns import literal_array, record, unfold
 from reelcast.functions.ratings import engagement
-from reelcast.functions.sql import aggregate, constant_array, with_column_once, with_columns
-from reelcast.functions.time import unix_seconds
+from reelcast.functions.time import SECONDS_PER_DAY, unix_seconds
 from reelcast.models.encoder import Encoder
 from reelcast.operators.joins import next_event
 
-OUTCOME_HORIZON_SECONDS = 7 * 24 * 60 * 60
+OUTCOME_HORIZON_SECONDS = 7 * SECONDS_PER_DAY
 
-# The members of a request with their types, in the order in which faults are reported.
+# The members of a request with how each is read, in the order in which faults are reported.
 MEMBERS = {
-    "user_id": "bigint",
-    "movie_id": "bigint",
-    "age": "bigint",
-    "gender": "string",
-    "occupation": "string",
-    "genres": "array<string>",
-    "release_year": "bigint",
+    "user_id": strict_json.as_integer,
+    "movie_id": strict_json.as_integer,
+    "age": strict_json.as_integer,
+    "gender": strict_json.as_string,
+    "occupation": strict_json.as_string,
+    "genres": strict_json.as_strings,
+    "release_year": strict_json.as_integer,
 }
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+def _computed_once(**columns: Column) -> Column:
+    """Costly columns that later filters read rather than compute again.
 
-def _parsed_body() -> str:
-    """The body's members as variants, which keep their JSON types, followed by a seal.
-
-    Spark's parser stops at the end of the first value and ignores the rest. So the body is parsed inside an
-    array that ends with its own digest, which is reached as the second element only if nothing trails the body.
+    Spark copies a plain column's expression into every filter that it pushes down, but leaves a generator alone.
     """
-    fields = ", ".join(f"{name}: variant" for name in MEMBERS)
-    sealed = """concat('[', body, ',{"seal":"', md5(body), '"}]')"""
-    return f"from_json({sealed}, 'array<struct<{fields}, seal: string>>', {_STRICT_JSON})"
-
-
-def _typed_member(name: str) -> str:
-    """The member's value if it has the right type, else null. Its canonical JSON text shows the type."""
-    value = f"sent.{name}"
-    json_string = r'"(?:[^"\\]++|\\.)*+"'
-    if MEMBERS[name] == "string":
-        return f"if(schema_of_variant({value}) = 'STRING', try_cast({value} AS string), NULL)"
-    if MEMBERS[name] == "array<string>":
-        only_strings = rf"to_json({value}) RLIKE r'\A\[(?:{json_string},?)*+\]\z'"
-        no_number = f"schema_of_variant({value}) IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
-        return f"if({only_strings} AND {no_number}, try_cast({value} AS array<string>), NULL)"
-    number = f"try_cast({value} AS double)"
-    return (
-        rf"""CASE WHEN to_json({value}) RLIKE r'\A"?-?[0-9]++"?\z' THEN try_cast(try_cast({value} AS string) AS bigint) """
-        f"WHEN schema_of_variant({value}) = 'DOUBLE' AND {number} = rint({number}) AND {number} < pow(2, 63) "
-        f"THEN try_cast({number} AS bigint) END"
-    )
+    return unfold([record(**columns)])
 
 
 def validate(requests: DataFrame) -> DataFrame:
-    """Add the typed members of ``body``, a ``status``, and the first faulty member as ``bad_field``.
+    """Add the typed members of ``body``, ``is_valid``, a ``status``, and the first faulty member as ``bad_field``.
 
     The status is ``valid``, ``not_an_object`` (anything but strict JSON holding one object), ``missing`` or
-    ``wrong_type``. An integer may be sent as ``25``, ``25.0`` or ``"25"``; nothing else is converted. Of a
-    repeated member the last counts. Every body is parsed once, in the JVM.
+    ``wrong_type``. An integer may be sent as ``25``, ``25.0`` or ``"25"``; nothing else is converted.
     """
-    is_object = "array_size(parsed) = 2 AND get(parsed, 1).seal = md5(body)"
-    sent = with_columns(with_column_once(requests, "parsed", _parsed_body()), sent="get(parsed, 0)")
-    members = ", ".join(f"{_typed_member(name)} AS {name}" for name in MEMBERS)
-    checked = f"struct(coalesce({is_object} AND sent IS NOT NULL, false) AS is_object, {members})"
-    typed = sent.selectExpr(*requests.columns, f"inline(array({checked}))")
-    first_fault = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in MEMBERS)
-    faulted = with_columns(typed, bad_field=f"CASE WHEN NOT is_object THEN NULL {first_fault} END")
+    body, is_object, bad_field = F.col("body"), F.col("is_object"), F.col("bad_field")
+    first_fault = F.coalesce(*(F.when(F.isnull(name), name) for name in MEMBERS))
     status = (
-        "CASE WHEN NOT is_object THEN 'not_an_object' WHEN bad_field IS NULL THEN 'valid' "
-        "WHEN array_contains(json_object_keys(body), bad_field) THEN 'wrong_type' ELSE 'missing' END"
+        F.when(~is_object, "not_an_object")
+        .when(bad_field.isNull(), "valid")
+        .when(F.array_contains(F.json_object_keys(body), bad_field), "wrong_type")
+        .otherwise("missing")
     )
-    return faulted.selectExpr(
-        *requests.columns, *MEMBERS, "is_object AND bad_field IS NULL AS is_valid", f"{status} AS status", "bad_field"
+    parsed = _computed_once(is_object=strict_json.is_object(body), sent=strict_json.members(body, MEMBERS))
+    typed = _computed_once(**{name: read(F.col(f"sent.{name}")) for name, read in MEMBERS.items()})
+    return (
+        requests.select("*", parsed)
+        .select("*", typed)
+        .withColumn("bad_field", F.when(is_object, first_fault))
+        .withColumns({"is_valid": is_object & bad_field.isNull(), "status": status})
+        .drop("is_object", "sent")
     )
 
 
@@ -93,20 +74,14 @@ def rejected(validated: DataFrame) -> DataFrame:
 
 def unseen_values(valid: DataFrame, encoder: Encoder) -> DataFrame:
     """The values in valid requests that set no feature, with how often and when they came."""
-    sent = {"gender": "array(gender)", "age": "array(string(age))", "occupation": "array(occupation)", "genres": "genres"}
-    known = {**encoder.categories, "genres": encoder.genres}
-
-    def unseen(field: str) -> str:
-        listed = constant_array([str(value) for value in known[field] if value is not None], "string")
-        entry = f"value -> struct('{field}' AS field_name, value AS field_value)"
-        return f"transform(array_except({sent[field]}, {listed}), {entry})"
-
-    return aggregate(
-        valid.selectExpr("received_at", f"inline(concat({', '.join(map(unseen, sent))}))"),
-        ["field_name", "field_value"],
-        n_requests="count(*)",
-        first_seen="min(received_at)",
-        last_seen="max(received_at)",
+    sent = {name: F.array(F.col(name).cast("string")) for name in encoder.categories} | {"genres": F.col("genres")}
+    known = encoder.categories | {"genres": encoder.genres}
+    fields = (record(field_name=name, unseen=F.array_except(sent[name], literal_array(known[name]))) for name in sent)
+    values = valid.select("received_at", unfold(fields)).withColumn("field_value", F.explode("unseen"))
+    return values.groupBy("field_name", "field_value").agg(
+        F.count("*").alias("n_requests"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
     )
 
 
@@ -114,13 +89,14 @@ def with_outcomes(valid: DataFrame, ratings: DataFrame, horizon: int = OUTCOME_H
     """Add the first rating of the request's user and movie that follows it within ``horizon`` seconds.
 
     The new columns ``line_no``, ``delay_seconds`` and ``engagement`` are null if there is no such rating.
-    ``valid`` is read twice: stage it if that is costly.
+    ``valid`` is read several times, so it should be a stored table.
     """
-    moments = with_columns(valid, second=unix_seconds("received_at"))
-    matched = next_event(moments, ratings, ["user_id", "movie_id"], "second", ["rated_at", "line_no", "rating"], horizon)
-    return matched.select(*moments.columns, "event.*").selectExpr(
+    moments = valid.withColumn("second", unix_seconds(F.col("received_at")))
+    rating_order = ["rated_at", "line_no", "rating"]
+    matched = next_event(moments, ratings, ["user_id", "movie_id"], "second", rating_order, horizon)
+    return matched.select("*", "event.*").select(
         *valid.columns,
         "line_no",
-        "rated_at - second AS delay_seconds",
-        f"if(line_no IS NULL, NULL, {engagement()}) AS engagement",
+        (F.col("rated_at") - F.col("second")).alias("delay_seconds"),
+        F.when(F.isnotnull("event"), engagement()).alias("engagement"),
     )

@@ -1,192 +1,155 @@
-"""Reading the run log's files as tables, comparing runs, and keeping the model registry."""
+"""Reading the run log's files as tables, and comparing runs."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reelcast.config import ARTIFACTS, FOREST, MODEL_TYPES
-from reelcast.functions.metrics import LOGGED_SCORES
-from reelcast.functions.sql import aggregate, text, texts, with_columns
+from reelcast.functions.columns import literal_array, matches, record, switch, unfold
+from reelcast.functions.metrics import LOGGED_SCORES, SCORES
 from reelcast.functions.time import utc_date
-from reelcast.operators.joins import lookup
-from reelcast.operators.ranking import greatest_per_key, number_rows
+from reelcast.operators.ranking import greatest_per_key
 from reelcast.sources.schemas import RUN_STATUS
-from reelcast.sources.scratch import stage
-
-IS_USABLE = f"status = {RUN_STATUS['finished']} AND lifecycle_stage = 'active'"
-IS_READY = "status = 'READY'"
 
 # A line of a metric file: time, value and step.
-_POINT = r"\A[0-9]{1,18} [+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? [0-9]{1,18}\z"
+_POINT = r"[0-9]{1,18} [+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? [0-9]{1,18}"
+
+# The model type's parameter, and the one that older runs wrote instead.
+_TYPE_PARAM = "model_type"
+_OLD_TYPE_PARAM = "model_choice"
+
+
+def is_active() -> Column:
+    return F.col("lifecycle_stage") == "active"
+
 
-# The model type's file, and the one that older runs wrote instead.
-_TYPE_FILE = "params/model_type"
-_OLD_TYPE_FILE = "params/model_choice"
+def is_usable() -> Column:
+    return is_active() & (F.col("status") == RUN_STATUS["finished"])
+
+
+def _files_under(run_files: DataFrame, folder: str, name: str, only: Iterable[str] | None = None) -> DataFrame:
+    """``run_id``, the rest of the path as ``name``, and ``file_text`` of all files in a folder, or of ``only`` some."""
+    path, prefix = F.col("file_path"), f"{folder}/"
+    wanted = path.startswith(prefix) if only is None else path.isin([prefix + file_name for file_name in only])
+    return run_files.where(wanted).select("run_id", F.substr(path, F.lit(len(prefix) + 1)).alias(name), "file_text")
 
 
 def metric_points(run_files: DataFrame, metrics: Iterable[str] | None = None) -> DataFrame:
     """Every well-formed, finite point of the named metrics, or of all. A line written twice is still there twice."""
-    wanted = "startswith(file_path, 'metrics/')"
-    if metrics is not None:
-        wanted = f"file_path IN ({texts(f'metrics/{metric}' for metric in metrics)})"
-    lines = run_files.where(wanted).selectExpr(
-        "run_id", "substr(file_path, length('metrics/') + 1) AS metric", "explode(split(file_text, '\\n')) AS line"
-    )
-    points = lines.where(f"line RLIKE r'{_POINT}'").selectExpr(
-        "run_id",
-        "metric",
-        "try_cast(split_part(line, ' ', 2) AS double) + 0D AS metric_value",
-        "try_cast(split_part(line, ' ', 3) AS bigint) AS step",
-        "try_cast(split_part(line, ' ', 1) AS bigint) AS logged_at",
+    fields = F.split("line", " ")
+    # Adding zero turns -0.0 into 0.0, so that equal points look the same.
+    value = F.get(fields, 1).try_cast("double") + 0.0
+    point = {
+        "metric_value": value,
+        "step": F.get(fields, 2).try_cast("bigint"),
+        "logged_at": F.get(fields, 0).try_cast("bigint"),
+    }
+    return (
+        _files_under(run_files, "metrics", "metric", metrics)
+        .select("run_id", "metric", F.explode(F.split("file_text", "\n")).alias("line"))
+        .where(matches(F.col("line"), _POINT) & (F.abs(value) < float("inf")))
+        .withColumns(point)
+        .drop("line")
     )
-    return points.where("abs(metric_value) < double('inf')")
+
+
+def _point_order() -> Column:
+    """The greatest point of a metric is its current one: the highest step, then the latest time, then the value."""
+    return F.struct("step", "logged_at", "metric_value")
 
 
 def current_values(points: DataFrame) -> DataFrame:
-    """Each metric's point with the highest step, then the latest time, then the highest value, and ``n_points``."""
-    latest = aggregate(
-        points.distinct(), ["run_id", "metric"], point="max(struct(step, logged_at, metric_value))", n_points="count(*)"
-    )
+    """Each metric's current point, and ``n_points``, the number of its distinct points."""
+    by_metric = points.distinct().groupBy("run_id", "metric")
+    latest = by_metric.agg(F.max(_point_order()).alias("point"), F.count("*").alias("n_points"))
     return latest.select("run_id", "metric", "point.metric_value", "point.step", "point.logged_at", "n_points")
 
 
 def run_params(run_files: DataFrame) -> DataFrame:
     """The parameters as a long table, with the older model-type key reported under the current one."""
-    is_type = f"file_path IN ({texts([_TYPE_FILE, _OLD_TYPE_FILE])})"
-    others = run_files.where(f"startswith(file_path, 'params/') AND NOT {is_type}").selectExpr(
-        "run_id", "substr(file_path, length('params/') + 1) AS param", "file_text AS param_value", "false AS was_renamed"
-    )
-    types = run_files.where(is_type).selectExpr("run_id", f"file_path = {text(_TYPE_FILE)} AS is_current", "file_text")
-    preferred = greatest_per_key(types, ["run_id"], ["is_current"])
-    return others.union(preferred.selectExpr("run_id", "'model_type'", "file_text", "NOT is_current"))
+    params = _files_under(run_files, "params", "param").withColumnRenamed("file_text", "param_value")
+    param = F.col("param")
+    is_type = param.isin(_TYPE_PARAM, _OLD_TYPE_PARAM)
+    types = params.where(is_type).withColumn("is_current", param == _TYPE_PARAM)
+    preferred = greatest_per_key(types, ["run_id"], ["is_current"]).drop("is_current")
+    unified = {"param": F.when(is_type, _TYPE_PARAM).otherwise(param), "was_renamed": param == _OLD_TYPE_PARAM}
+    return params.where(~is_type).unionByName(preferred).withColumns(unified)
 
 
-def run_summaries(run_files: DataFrame, params: Iterable[str] = (), scores: Iterable[str] = ()) -> DataFrame:
+def run_summaries(run_files: DataFrame, params: Sequence[str] = (), scores: Sequence[str] = ()) -> DataFrame:
     """Per run, its ``model_type``, the named parameters and the current value of the named scores, in one shuffle."""
-    param_files = {name: f"params/{name}" for name in params}
-    metrics = {score: LOGGED_SCORES[score] for score in scores}
-    facts = run_files.where(f"file_path IN ({texts([_TYPE_FILE, _OLD_TYPE_FILE, *param_files.values()])})")
-    if metrics:
-        facts = facts.unionByName(metric_points(run_files, metrics.values()), allowMissingColumns=True)
-
-    def content(path: str) -> str:
-        return f"max(if(file_path = {text(path)}, file_text, NULL))"
-
-    return aggregate(
-        facts,
-        ["run_id"],
-        model_type=f"coalesce({content(_TYPE_FILE)}, {content(_OLD_TYPE_FILE)})",
-        **{name: content(path) for name, path in param_files.items()},
-        **{
-            score: f"max(if(metric = {text(metric)}, struct(step, logged_at, metric_value), NULL)).metric_value"
-            for score, metric in metrics.items()
-        },
+
+    def content(param: str) -> Column:
+        return F.max(F.when(F.col("param") == param, F.col("file_text")))
+
+    def current_value(metric: str) -> Column:
+        return F.max(F.when(F.col("metric") == metric, _point_order()))["metric_value"]
+
+    settings = _files_under(run_files, "params", "param", [_TYPE_PARAM, _OLD_TYPE_PARAM, *params])
+    points = metric_points(run_files, [LOGGED_SCORES[score] for score in scores])
+    by_run = settings.unionByName(points, allowMissingColumns=True).groupBy("run_id")
+    return by_run.agg(
+        F.coalesce(content(_TYPE_PARAM), content(_OLD_TYPE_PARAM)).alias("model_type"),
+        *(content(param).alias(param) for param in params),
+        *(current_value(LOGGED_SCORES[score]).alias(score) for score in scores),
     )
 
 
 def run_table(runs: DataFrame, run_files: DataFrame) -> DataFrame:
     """One comparable record per active run, whether or not it logged anything."""
-    names = " ".join(f"WHEN {code} THEN {text(name)}" for name, code in RUN_STATUS.items())
-    active = runs.where("lifecycle_stage = 'active'").selectExpr(
+    status_name = switch(F.col("status"), {code: name for name, code in RUN_STATUS.items()})
+    active = runs.where(is_active()).select(
         "run_id",
         "experiment_id",
-        f"CASE status {names} ELSE 'other' END AS status_name",
-        "try_subtract(end_time, start_time) AS duration_ms",
+        F.coalesce(status_name, F.lit("other")).alias("status_name"),
+        F.try_subtract("end_time", "start_time").alias("duration_ms"),
     )
-    return active.join(run_summaries(run_files, ["test_size"], LOGGED_SCORES), "run_id", "left")
+    return active.join(run_summaries(run_files, ["test_size"], SCORES), "run_id", "left")
+
+
+def _with_run_date(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("run_date", utc_date(F.col("start_time")))
 
 
-def _usable_model_runs(runs: DataFrame, run_files: DataFrame, scores: Iterable[str] = ()) -> DataFrame:
-    typed = run_summaries(run_files, scores=scores).where(f"model_type IN ({texts(MODEL_TYPES)})")
-    return with_columns(runs.where(IS_USABLE), run_date=utc_date("start_time")).join(typed, "run_id")
+def _usable_model_runs(runs: DataFrame, run_files: DataFrame, scores: Sequence[str] = ()) -> DataFrame:
+    typed = run_summaries(run_files, scores=scores).where(F.col("model_type").isin(*MODEL_TYPES))
+    return _with_run_date(runs.where(is_usable())).join(typed, "run_id")
 
 
 def best_runs_per_day(runs: DataFrame, run_files: DataFrame) -> DataFrame:
     """Each experiment's best run of a day: the highest F1, then a forest before a regression, then the smallest id."""
     candidates = _usable_model_runs(runs, run_files, ["f1_score"]).where("f1_score IS NOT NULL")
-    standing = f"struct(-f1_score AS loss, model_type != {text(FOREST)} AS is_regression, run_id, model_type, f1_score)"
-    days = aggregate(candidates, ["experiment_id", "run_date"], best=f"min({standing})", n_candidates="count(*)")
-    return days.selectExpr(
-        "experiment_id",
-        "run_date",
-        "best.model_type AS best_model",
-        "best.run_id AS best_run_id",
-        "best.f1_score AS best_f1_score",
-        "n_candidates",
+    standing = F.struct(-F.col("f1_score"), F.col("model_type") != FOREST, "run_id")
+    return candidates.groupBy("experiment_id", "run_date").agg(
+        F.min_by("model_type", standing).alias("best_model"),
+        F.min_by("run_id", standing).alias("best_run_id"),
+        F.max("f1_score").alias("best_f1_score"),
+        F.count("*").alias("n_candidates"),
     )
 
 
 def daily_artifacts(runs: DataFrame, run_files: DataFrame) -> DataFrame:
     """The four artifacts of the last usable run per model name, type and day; ``content`` is null if it lacks one."""
-    day = "lpad(string(year(run_date) * 10000L + month(run_date) * 100 + day(run_date)), 8, '0')"
-    dated = _usable_model_runs(runs, run_files).selectExpr(
-        f"concat_ws('/', 'models', model_name, lower(model_type), {day}) AS target_folder", "start_time", "run_id"
-    )
-    expected = greatest_per_key(dated, ["target_folder"], ["start_time", "run_id"]).selectExpr(
-        "target_folder", "run_id", f"explode(array({texts(ARTIFACTS)})) AS artifact"
-    )
-    found = run_files.where(f"file_path IN ({texts(f'artifacts/{name}' for name in ARTIFACTS)})").selectExpr(
-        "run_id", "substring_index(file_path, '/', -1) AS artifact", "binary(file_text) AS content"
+    day = F.translate(F.col("run_date").cast("string"), "-", "")
+    folder = F.concat_ws("/", F.lit("models"), "model_name", F.lower("model_type"), day)
+    dated = _usable_model_runs(runs, run_files).select(folder.alias("target_folder"), "start_time", "run_id")
+    return (
+        greatest_per_key(dated, ["target_folder"], ["start_time", "run_id"])
+        .withColumn("artifact", F.explode(literal_array(ARTIFACTS)))
+        .join(_files_under(run_files, "artifacts", "artifact", ARTIFACTS), ["run_id", "artifact"], "left")
+        .select("target_folder", "artifact", "run_id", F.col("file_text").cast("binary").alias("content"))
     )
-    return expected.join(found, ["run_id", "artifact"], "left")
 
 
 def evaluation_records(scores: DataFrame, runs: DataFrame, points: DataFrame) -> DataFrame:
     """Four metric records per evaluated run, each one step above that metric's ``points``."""
-    metrics = ", ".join(
-        f"struct({text(metric)} AS metric, {score} AS metric_value)" for score, metric in LOGGED_SCORES.items()
-    )
-    dates = runs.selectExpr("run_id", f"{utc_date('start_time')} AS run_date")
-    records = scores.join(dates, "run_id").selectExpr("run_id", "run_date", f"inline(array({metrics}))")
-    last_steps = aggregate(points, ["run_id", "metric"], last_step="max(step)")
-    return records.join(last_steps, ["run_id", "metric"], "left").selectExpr(
-        "run_id", "metric", "metric_value", "coalesce(last_step + 1, 0) AS step", "run_date"
-    )
-
-
-def new_versions(runs: DataFrame, registry: DataFrame) -> DataFrame:
-    """The next versions of each model, for the usable runs that ``registry`` lacks, in the order they ended."""
-    pending = runs.where(IS_USABLE).join(registry.select("run_id").distinct(), "run_id", "anti")
-    highest = aggregate(registry, ["model_name"], highest="max(version_no)")
-    pending = stage(lookup(pending.select("model_name", "end_time", "run_id"), highest, ["model_name"], "left", runs))
-    return number_rows(pending, ["isnull(end_time)", "end_time", "run_id"], "place", within=["model_name"]).selectExpr(
-        "model_name",
-        "coalesce(highest, 0) + place AS version_no",
-        "run_id",
-        "unix_millis(current_timestamp()) AS creation_time",
-        "'READY' AS status",
-        "cast(NULL AS array<string>) AS input_columns",
-    )
-
-
-def latest_versions(registry: DataFrame, run_files: DataFrame) -> DataFrame:
-    """The highest ready version of each model, with its feature count and what its run logged."""
-    version = "struct(version_no, run_id, creation_time, array_size(input_columns) AS feature_count)"
-    latest = aggregate(registry.where(IS_READY), ["model_name"], latest=f"max({version})", n_versions="count(*)")
-    summaries = run_summaries(run_files, scores=["f1_score"])
-    return (
-        latest.select("model_name", "n_versions", "latest.*")
-        .join(summaries, "run_id", "left")
-        .select(
-            "model_name", "version_no", "n_versions", "run_id", "creation_time", "feature_count", "model_type", "f1_score"
-        )
-    )
-
-
-def signature_changes(registry: DataFrame) -> DataFrame:
-    """The feature names that each ready version adds to, or removes from, the ready version before it."""
-    signed = registry.where(f"{IS_READY} AND input_columns IS NOT NULL").selectExpr(
-        "model_name", "version_no", "array_compact(input_columns) AS names"
-    )
-    numbered = number_rows(signed, ["version_no"], "place", within=["model_name"])
-    previous = numbered.selectExpr("model_name", "place + 1 AS place", "version_no AS previous_version", "names AS old")
-
-    def changes(names: str, change_type: str) -> str:
-        return f"transform({names}, name -> struct(name AS feature_name, '{change_type}' AS change_type))"
-
-    both = f"{changes('array_except(names, old)', 'added')} || {changes('array_except(old, names)', 'removed')}"
+    key = ["run_id", "metric"]
+    metrics = (record(metric=metric, metric_value=F.col(score)) for score, metric in LOGGED_SCORES.items())
+    next_steps = points.groupBy(key).agg((F.max("step") + 1).alias("step"))
     return (
-        numbered.join(previous, ["model_name", "place"])
-        .selectExpr("model_name", "version_no", "previous_version", f"inline({both})")
-        .select("model_name", "version_no", "feature_name", "previous_version", "change_type")
+        scores.join(_with_run_date(runs), "run_id")
+        .select("run_id", "run_date", unfold(metrics))
+        .join(next_steps, key, "left")
+        .select(*key, "metric_value", F.zeroifnull("step").alias("step"), "run_date")
     )

@@ -1,130 +1,104 @@
-"""Putting stored models to work: answering requests, comparing models, and ranking the catalogue."""
+"""Putting stored models to work: answering requests, and comparing models on requests and on ratings."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reelcast.config import FOREST
+from reelcast.functions.columns import record, unfold
 from reelcast.functions.movies import genre_list, genre_string, release_year
 from reelcast.functions.ratings import engagement, prediction
-from reelcast.functions.sql import aggregate, double, text, with_columns
-from reelcast.models.encoder import USER_ATTRIBUTES
-from reelcast.models.model import LogisticModel, Model, sigmoid, with_probability
+from reelcast.functions.users import USER_ATTRIBUTES
+from reelcast.models.model import Model, with_probability
 from reelcast.operators.evaluation import evaluate
-from reelcast.operators.features import dated_ratings, fill_years, join_details, year_statistics
-from reelcast.operators.joins import lookup
-from reelcast.operators.ranking import first_per_key, number_rows
+from reelcast.operators.features import join_details
+from reelcast.operators.years import fill_years, year_statistics
 from reelcast.sources.scratch import stage
 
-_BLOCK = 64
 
-
-def _with_prediction(scored: DataFrame) -> DataFrame:
-    return with_columns(scored, engagement_prediction=prediction("engagement_probability"))
+def _with_answer(requests: DataFrame, probability: Column) -> DataFrame:
+    answer_columns = {"engagement_probability": probability, "engagement_prediction": prediction(probability)}
+    return requests.withColumns(answer_columns)
 
 
 def answer(valid: DataFrame, model_version: int | None, model: Model) -> DataFrame:
     """Add ``engagement_probability``, ``engagement_prediction`` and ``model_version`` to valid requests."""
-    versioned = with_columns(valid, model_version=f"bigint({'NULL' if model_version is None else model_version})")
-    return _with_prediction(with_probability(versioned, model, "engagement_probability"))
+    versioned = valid.withColumn("model_version", F.lit(model_version).cast("bigint"))
+    return _with_answer(with_probability(versioned, model, "probability"), F.col("probability")).drop("probability")
 
 
 def answer_by_version(valid: DataFrame, models: Mapping[int, Model]) -> DataFrame:
     """Answer each request with the model that its ``model_version`` names, in one pass; null if that is null."""
-    scored = valid
-    for place, (version, model) in enumerate(models.items()):
-        scored = with_probability(scored, model, f"probability_{place}", where=f"model_version = {version}L")
-    candidates = ", ".join([*(f"probability_{place}" for place in range(len(models))), "double(NULL)"])
-    return _with_prediction(scored.selectExpr(*valid.columns, f"coalesce({candidates}) AS engagement_probability"))
+    scored, names = valid, {version: f"probability_{version}" for version in models}
+    for version, model in models.items():
+        scored = with_probability(scored, model, names[version], where=F.col("model_version") == version)
+    return _with_answer(scored, F.coalesce(*names.values(), F.lit(None).cast("double"))).drop(*names.values())
 
 
 def responses(answered: DataFrame) -> DataFrame:
     """What is sent back for answered requests, stamped with the time of scoring."""
-    return answered.selectExpr(
+    return answered.select(
         *("request_id", "received_at", "user_id", "movie_id"),
-        *("engagement_probability", "engagement_prediction", "model_version", "current_timestamp() AS scored_at"),
+        *("engagement_probability", "engagement_prediction", "model_version"),
+        F.current_timestamp().alias("scored_at"),
     )
 
 
 def daily_disagreement(valid: DataFrame, logistic: Model, forest: Model) -> DataFrame:
     """Per day, how far two models' answers to the same requests differ."""
-    dated = with_columns(valid, request_date="date(received_at)")
-    return aggregate(
-        with_probability(with_probability(dated, logistic, "logistic"), forest, "forest"),
-        ["request_date"],
-        n_requests="count(*)",
-        n_disagree=f"count_if({prediction('logistic')} != {prediction('forest')})",
-        mean_logistic="avg(logistic)",
-        mean_forest="avg(forest)",
-        mean_gap="avg(abs(logistic - forest))",
+    scored = with_probability(with_probability(valid, logistic, "logistic"), forest, "forest")
+    by_logistic, by_forest = F.col("logistic"), F.col("forest")
+    return scored.groupBy(F.to_date("received_at").alias("request_date")).agg(
+        F.count("*").alias("n_requests"),
+        F.count_if(prediction(by_logistic) != prediction(by_forest)).alias("n_disagree"),
+        F.avg(by_logistic).alias("mean_logistic"),
+        F.avg(by_forest).alias("mean_forest"),
+        F.avg(F.abs(by_logistic - by_forest)).alias("mean_gap"),
     )
 
 
+def _rating_patterns(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
+    """The distinct model inputs and labels of the matched ratings with their ``count``, missing years filled."""
+    year = release_year().cast("double").alias("release_year")
+    details = movies.select("movie_id", year, genre_string().alias("genres"))
+    joined = join_details(ratings, details, users.select("user_id", *USER_ATTRIBUTES))
+    inputs = ("release_year", "genres", *USER_ATTRIBUTES)
+    patterns = stage(joined.groupBy(*inputs, engagement().alias("engagement")).count())
+    median_year = year_statistics(patterns, weight=F.col("count")).first().median_year
+    return fill_years(patterns, median_year).withColumn("genres", genre_list("genres"))
+
+
 def evaluate_models(ratings: DataFrame, movies: DataFrame, users: DataFrame, models: Mapping[int, Model]) -> DataFrame:
     """Scores of every model on the matched ratings. ``is_best`` is by F1, then a forest, then the higher version.
 
     Ratings with the same inputs and label are counted first, so each model scores each such pattern once.
     """
-    details = movies.selectExpr("movie_id", f"double({release_year()}) AS release_year", f"{genre_string()} AS genres")
-    joined = join_details(with_columns(ratings, engagement=engagement()), details, users.drop("zip_code"))
-    patterns = stage(aggregate(joined, ["release_year", "genres", *USER_ATTRIBUTES, "engagement"], size="count(*)"))
-    median_year = year_statistics(patterns, weight="size").first().median_year
-    scored = with_columns(fill_years(patterns, median_year), genres=genre_list("genres"))
-    answers = []
-    for place, (version, model) in enumerate(models.items()):
-        scored = with_probability(scored, model, f"probability_{place}")
-        answers.append(
-            f"struct({version}L AS model_version, {text(model.model_type)} AS model_type, "
-            f"{prediction(f'probability_{place}')} AS prediction)"
-        )
-    predictions = scored.selectExpr("engagement", "size", f"inline(array({', '.join(answers)}))")
-    standings = aggregate(
-        evaluate(predictions, ["model_version", "model_type"], weight="size"),
-        [],
-        best=f"max(struct(f1_score, model_type = {text(FOREST)}, model_version)).model_version",
-        models="collect_list(struct(*))",
+    scored, answers = _rating_patterns(ratings, movies, users), []
+    for version, model in models.items():
+        scored = with_probability(scored, model, f"probability_{version}")
+        predicted = prediction(F.col(f"probability_{version}"))
+        model_version = F.lit(version).cast("bigint")
+        answers.append(record(model_version=model_version, model_type=model.model_type, prediction=predicted))
+    predictions = scored.select("engagement", "count", unfold(answers))
+    scores = evaluate(predictions, ["model_version", "model_type"], F.col("count"))
+
+    standing = F.struct("f1_score", F.col("model_type") == FOREST, "model_version")
+    best = F.max_by("model_version", standing).alias("best")
+    ranked = scores.agg(best, F.collect_list(F.struct("*")).alias("models")).select("best", F.inline("models"))
+    return ranked.withColumn("is_best", F.col("model_version") == F.col("best")).drop("best")
+
+
+def served_accuracy(outcomes: DataFrame, stored_models: DataFrame) -> DataFrame:
+    """For every stored model: the requests that it answered, those that have an outcome, and those it got right."""
+    judged = outcomes.groupBy("model_version").agg(
+        F.count("*").alias("n_requests"),
+        F.count("engagement").alias("n_outcomes"),
+        F.count_if(F.col("engagement") == F.col("engagement_prediction")).alias("n_correct"),
     )
-    return with_columns(standings.selectExpr("best", "inline(models)"), is_best="model_version = best").drop("best")
-
-
-def _first_free_places(taken: DataFrame, users: DataFrame, n: int) -> DataFrame:
-    """For every row of ``users``, the ``n`` lowest numbers from 0 that aren't a ``place`` of that user in ``taken``.
-
-    Taken places are packed into bitmaps of 64 places, which also absorbs repeats and hot users. A block can
-    hold an answer only if it is the first, or if the block before it has fewer than ``n`` free places.
-    """
-    placed = taken.selectExpr("user_id", f"place div {_BLOCK} AS block", f"shiftleft(1L, int(place % {_BLOCK})) AS bit")
-    blocks = aggregate(placed, ["user_id", "block"], bits="bit_or(bit)")
-    this_block = "struct(block, bits, block = 0 AS is_needed)"
-    next_block = "struct(block + 1 AS block, 0L AS bits, true AS is_needed)"
-    is_crowded = f"bit_count(bits) > {_BLOCK - n}"
-    marks = blocks.selectExpr(
-        "user_id", f"inline(if({is_crowded}, array({this_block}, {next_block}), array({this_block})))"
-    ).union(users.selectExpr("user_id", "0L", "0L", "true"))
-    needed = aggregate(marks, ["user_id", "block"], bits="bit_or(bits)", is_needed="bool_or(is_needed)").where("is_needed")
-    searched = f"sequence(0, least(bit_count(bits) + {n}, {_BLOCK}) - 1)"
-    free = with_columns(needed, bit_no=f"explode({searched})").where("getbit(bits, bit_no) = 0")
-    places = free.selectExpr("user_id", f"block * {_BLOCK} + bit_no AS place")
-    return first_per_key(places, ["user_id"], ["place"], n, "rank_no").join(users, "user_id")
-
-
-def top_unrated_movies(
-    ratings: DataFrame, movies: DataFrame, users: DataFrame, model: LogisticModel, n: int = 10
-) -> DataFrame:
-    """Each user's ``n`` unrated movies of highest probability, exactly, without pairing users with movies.
-
-    A regression's log-odds are a user's term plus a movie's term, so all users rank the catalogue alike. It is
-    ranked once, and a user's answer is the first places in that ranking that the user hasn't rated.
-    """
-    if not 1 <= n <= _BLOCK:
-        raise ValueError(f"n must be from 1 to {_BLOCK}, not {n}")
-    median_year = year_statistics(dated_ratings(ratings, movies, users)).first().median_year
-    dated = with_columns(model.encoder.encode_movies(movies), release_year=f"coalesce(release_year, {double(median_year)})")
-    margins = stage(dated.where("release_year IS NOT NULL").selectExpr("movie_id", f"{model.movie_margin()} AS margin"))
-    ranked = stage(with_columns(number_rows(margins, ["0D - margin", "movie_id"], "place"), place="place - 1"))
-    taken = lookup(ratings.select("user_id", "movie_id").where("user_id IS NOT NULL"), ranked, ["movie_id"])
-    user_margins = model.encoder.encode_users(users).selectExpr("user_id", f"{model.user_margin()} AS user_margin")
-    likely_places = users.selectExpr(f"explode(sequence(0L, {_BLOCK - 1}L)) AS place")
-    return lookup(_first_free_places(taken, user_margins, n), ranked, ["place"], keys_from=likely_places).selectExpr(
-        "user_id", "rank_no", "movie_id", f"{sigmoid('margin + user_margin')} AS engagement_probability"
+    return (
+        stored_models.select("model_version")
+        .join(judged, "model_version", "left")
+        .fillna({"n_requests": 0, "n_outcomes": 0, "n_correct": 0})
+        .withColumn("accuracy", F.try_divide("n_correct", "n_outcomes"))
     )

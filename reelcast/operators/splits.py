@@ -1,28 +1,19 @@
 """Dividing rows into test and base sets: at random, by position in the file, and per user."""
 
 import math
-from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reelcast.config import N_FOLDS, SEED, TEST_SIZE
-from reelcast.functions.ratings import engagement
-from reelcast.functions.sql import aggregate, text, texts, with_columns
+from reelcast.functions.columns import floor_div, literal_array, switch
 from reelcast.operators.joins import lookup
-from reelcast.operators.ranking import first_per_key, number_rows, values_at_ranks
-from reelcast.session import run_together
-from reelcast.sources.layouts import FOLD_SPLITS, SPLITS, USER_SPLITS
+from reelcast.operators.ranking import first_per_key, number_rows, number_within, values_at_ranks
+from reelcast.sources.layouts import USER_SPLITS
 from reelcast.sources.scratch import stage
 
 USER_SET_SIZE = 10
-FILE_SORT_ORDER = ("user_id", "movie_id", "rating", "rated_at", "line_no")
-
-# When a row of ``with_standard_splits`` is in each split's test set.
-IN_TEST_SET = {
-    **{split: f"fold = {number}" for number, split in enumerate(FOLD_SPLITS, 1)},
-    **{split: f"user_set = {number}" for number, split in enumerate(USER_SPLITS, 1)},
-}
 
 
 def exact_share(test_size: float) -> Fraction:
@@ -32,10 +23,10 @@ def exact_share(test_size: float) -> Fraction:
     return Fraction(str(test_size))
 
 
-def class_quotas(class_sizes: dict[int, int], test_size: float) -> dict[int, int]:
-    """Test rows per class: ceil(test_size x n) in all, shared by largest remainder, ties to the lower label."""
+def class_quotas(class_sizes: dict[int, int], share: Fraction) -> dict[int, int]:
+    """Test rows per class: ceil(share x n) in all, divided by largest remainder, ties to the lower label."""
     n_rows = sum(class_sizes.values())
-    n_test = math.ceil(exact_share(test_size) * n_rows)
+    n_test = math.ceil(share * n_rows)
     quotas = {label: n_test * size // n_rows for label, size in class_sizes.items()}
     by_remainder = sorted(class_sizes, key=lambda label: (-(n_test * class_sizes[label] % n_rows), label))
     for label in by_remainder[: n_test - sum(quotas.values())]:
@@ -43,35 +34,29 @@ def class_quotas(class_sizes: dict[int, int], test_size: float) -> dict[int, int
     return quotas
 
 
-def _draw(seed: int) -> str:
+def _draw(seed: int) -> Column:
     """A pseudo-random 64-bit number for each row. The hash maps distinct line numbers to distinct draws."""
-    return f"xxhash64({seed:d}L, line_no)"
+    return F.xxhash64(F.lit(seed).cast("bigint"), "line_no")
 
 
-def stratified_split(rows: DataFrame, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
-    """Add ``is_test``, true for an exact quota of each ``engagement`` class: the rows with its lowest draws.
+def stratified_test_rows(rows: DataFrame, test_size: float = TEST_SIZE, seed: int = SEED) -> Column:
+    """A condition that holds for an exact quota of each ``engagement`` class of ``rows``: its lowest draws.
 
     Only each class's last test draw is looked up, so the split itself is a comparison and shuffles nothing.
     """
-    exact_share(test_size)
-    labels = (0, 1)
+    share, labels = exact_share(test_size), (0, 1)
 
     def last_test_ranks(class_sizes: dict[int, int]) -> list[tuple[int, int]]:
-        quotas = class_quotas(class_sizes, test_size)
+        quotas = class_quotas(class_sizes, share)
         return [(label, quotas.get(label, 0) - 1) for label in labels]
 
-    last_draws = values_at_ranks(rows, _draw(seed), last_test_ranks, group="engagement")
-    chosen = [
-        f"(engagement = {label} AND {_draw(seed)} <= {last}L)"
-        for label, last in zip(labels, last_draws)
-        if last is not None
-    ]
-    return with_columns(rows, is_test=" OR ".join(chosen) or "false")
+    last_draws = values_at_ranks(rows, _draw(seed), last_test_ranks, group=F.col("engagement"))
+    return F.coalesce(_draw(seed) <= switch(F.col("engagement"), dict(zip(labels, last_draws))), F.lit(False))
 
 
-def stable_holdout(rows: DataFrame, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
-    """Add ``is_test``, true with chance ``test_size``. It depends on ``line_no`` and the seed, never on other rows."""
-    return with_columns(rows, is_test=f"shiftrightunsigned({_draw(seed)}, 2) < {int(exact_share(test_size) * 2**62)}L")
+def stable_test_rows(test_size: float = TEST_SIZE, seed: int = SEED) -> Column:
+    """A condition that holds with chance ``test_size``. It depends on ``line_no`` and the seed, never on other rows."""
+    return F.shiftrightunsigned(_draw(seed), 2) < int(exact_share(test_size) * 2**62)
 
 
 def _check_folds(k: int) -> None:
@@ -79,42 +64,47 @@ def _check_folds(k: int) -> None:
         raise ValueError(f"the number of folds must be positive, not {k}")
 
 
-def fold_expression(ratings: DataFrame, k: int = N_FOLDS) -> str:
-    """An expression for a row's fold from 1 to ``k``: equal, contiguous blocks of ``ratings`` by ``line_no``.
+def fold_by_line(ratings: DataFrame, k: int = N_FOLDS) -> Column:
+    """A row's fold from 1 to ``k``, the folds being equal, contiguous blocks of ``ratings`` by ``line_no``.
 
     Only the first line of each block is looked up; the rows are neither numbered nor shuffled.
     """
     _check_folds(k)
+    line_no = F.col("line_no")
 
     def first_ranks(sizes: dict[int, int]) -> list[tuple[int, int]]:
         return [(0, math.ceil(Fraction(block * sizes.get(0, 0), k))) for block in range(1, k)]
 
-    first_lines = values_at_ranks(ratings, "line_no", first_ranks)
-    return " + ".join(["1", *(f"int(line_no >= {line}L)" for line in first_lines if line is not None)])
+    first_lines = values_at_ranks(ratings, line_no, first_ranks)
+    return sum(((line_no >= line).cast("int") for line in first_lines if line is not None), F.lit(1))
 
 
 def positional_folds(ratings: DataFrame, k: int = N_FOLDS) -> DataFrame:
     """Add ``row_index``, the place from 0 by ``line_no``, and the ``fold`` that it falls in."""
     _check_folds(k)
-    n_rows = max(ratings.count(), 1)
-    numbered = number_rows(ratings, ["line_no"], "row_index")
-    return with_columns(numbered, row_index="row_index - 1", fold=f"int({k} * (row_index - 1) div {n_rows}L) + 1")
+    index = F.col("row_index") - 1
+    fold = floor_div(index * k, max(ratings.count(), 1)).cast("int") + 1
+    return number_rows(ratings, ["line_no"], "row_index").withColumns({"row_index": index, "fold": fold})
 
 
 def first_ratings_per_user(ratings: DataFrame) -> DataFrame:
     """The test rows of the per-user splits, with their ``user_index`` and ``split_name``."""
-    known = ratings.where("user_id IS NOT NULL")
-    first = first_per_key(known, ["user_id"], ["line_no"], USER_SET_SIZE * len(USER_SPLITS), "user_index")
-    return with_columns(first, split_name=f"get(array({texts(USER_SPLITS)}), int((user_index - 1) div {USER_SET_SIZE}))")
+    splits = [split for split in USER_SPLITS for _ in range(USER_SET_SIZE)]
+    first = first_per_key(ratings.where("user_id IS NOT NULL"), ["user_id"], ["line_no"], len(splits), "user_index")
+    return first.withColumn("split_name", F.try_element_at(literal_array(splits), "user_index"))
+
 
+def with_user_sets(ratings: DataFrame) -> DataFrame:
+    """Add ``user_set``: 1 for a user's first ten ratings by ``line_no``, 2 for the next ten, and 0 for all others.
 
-def with_user_sets(ratings: DataFrame, name: str = "user_set") -> DataFrame:
-    """Add ``name``: 1 for a user's first ten ratings by ``line_no``, 2 for the next ten, and 0 for all others."""
-    last_lines = {f"last_{split}": f"max(if(split_name = {text(split)}, line_no, NULL))" for split in USER_SPLITS}
-    first = first_ratings_per_user(ratings.select("user_id", "line_no"))
-    joined = lookup(ratings, stage(aggregate(first, ["user_id"], **last_lines)), ["user_id"], "left")
-    branches = " ".join(f"WHEN line_no <= {last} THEN {number}" for number, last in enumerate(last_lines, 1))
-    return joined.selectExpr(*ratings.columns, f"CASE {branches} ELSE 0 END AS {name}")
+    Only the line at which each set ends is worked out per user, so a hot user's rows are never brought together.
+    """
+    line_no = F.col("line_no")
+    last_lines = (F.max(F.when(F.col("split_name") == split, line_no)).alias(split) for split in USER_SPLITS)
+    ends = first_ratings_per_user(ratings.select("user_id", "line_no")).groupBy("user_id").agg(*last_lines)
+    sets = (F.when(line_no <= F.col(split), number) for number, split in enumerate(USER_SPLITS, 1))
+    joined = lookup(ratings, stage(ends), ["user_id"], "left")
+    return joined.select(*ratings.columns, F.coalesce(*sets, F.lit(0)).alias("user_set"))
 
 
 def leave_n_out(ratings: DataFrame, start: int, stop: int, max_test: int = 0) -> DataFrame:
@@ -122,89 +112,10 @@ def leave_n_out(ratings: DataFrame, start: int, stop: int, max_test: int = 0) ->
 
     If ``max_test`` is positive, only that many candidates are test rows: the first in the file.
     """
-    numbered = number_rows(ratings, ["line_no"], "user_index", within=["user_id"])
-    numbered = stage(with_columns(numbered, user_index="if(user_id IS NULL, NULL, user_index)"))
-    is_test = f"user_index BETWEEN {start:d} AND {stop:d}"
+    numbered = stage(number_within(ratings, "user_id", ["line_no"], "user_index"))
+    line_no, is_test = F.col("line_no"), F.col("user_index").between(start, stop)
     if max_test > 0:
-        (first_over_limit,) = values_at_ranks(numbered.where(is_test), "line_no", lambda _: [(0, max_test)])
+        (first_over_limit,) = values_at_ranks(numbered.where(is_test), line_no, lambda _: [(0, max_test)])
         if first_over_limit is not None:
-            is_test += f" AND line_no < {first_over_limit}L"
-    return with_columns(numbered, subset=f"if({is_test}, 'test', 'base')")
-
-
-def with_standard_splits(ratings: DataFrame) -> DataFrame:
-    """Add ``fold`` and ``user_set``, which between them place a row in all seven standard splits."""
-    rows, fold = run_together(
-        ratings.sparkSession, lambda: with_user_sets(ratings), lambda: fold_expression(ratings, len(FOLD_SPLITS))
-    )
-    return with_columns(rows, fold=fold)
-
-
-def in_every_split(rows: DataFrame) -> DataFrame:
-    """Seven rows per row of ``with_standard_splits``, with each ``split_name`` and the row's ``subset`` there."""
-    places = ", ".join(
-        f"struct({text(split)} AS split_name, if({is_test}, 'test', 'base') AS subset)"
-        for split, is_test in IN_TEST_SET.items()
-    )
-    return rows.selectExpr("*", f"inline(array({places}))")
-
-
-def _counts_by_key(rows: DataFrame, keys: dict[str, Sequence[str]]) -> DataFrame:
-    """In one pass, every non-null key of each ``kind`` with its ``n_rows`` and its test rows in each split."""
-    choices = ", ".join(
-        f"if({' AND '.join(['true', *(f'{column} IS NOT NULL' for column in columns)])}, struct({text(kind)} AS kind, "
-        + ", ".join(f"{column if column in columns else '0L'} AS {column}" for column in ("user_id", "movie_id"))
-        + "), NULL)"
-        for kind, columns in keys.items()
-    )
-    keyed = rows.selectExpr("line_no", "rating", "fold", "user_set", f"inline(array({choices}))")
-    in_test = {f"n_{split}": f"count_if({is_test})" for split, is_test in IN_TEST_SET.items()}
-    by = ["kind", "user_id", "movie_id"]
-    return aggregate(keyed.where("kind IS NOT NULL"), by, n_rows="count(*)", **in_test)
-
-
-def describe_splits(rows: DataFrame) -> DataFrame:
-    """The size, distinct ids and line range of the 14 standard subsets, without copying a row seven times."""
-    cells = aggregate(
-        rows,
-        ["fold", "user_set"],
-        n_rows="count(*)",
-        n_engaged=f"sum({engagement()})",
-        first_line="min(line_no)",
-        last_line="max(line_no)",
-    )
-    appears = ", ".join(
-        f"struct({text(split)} AS split_name, {text(subset)} AS subset, "
-        f"count_if(kind = 'user' AND {has_rows}) AS n_users, count_if(kind = 'movie' AND {has_rows}) AS n_movies)"
-        for split in SPLITS
-        for subset, has_rows in (("base", f"n_{split} < n_rows"), ("test", f"n_{split} > 0"))
-    )
-    ids = aggregate(_counts_by_key(rows, {"user": ["user_id"], "movie": ["movie_id"]}), [], subsets=f"array({appears})")
-    return aggregate(
-        ids.selectExpr("inline(subsets)").unionByName(in_every_split(cells), allowMissingColumns=True),
-        ["split_name", "subset"],
-        **{name: f"coalesce(sum({name}), 0)" for name in ("n_rows", "n_users", "n_movies", "n_engaged")},
-        first_line="min(first_line)",
-        last_line="max(last_line)",
-    )
-
-
-def split_coverage(rows: DataFrame) -> DataFrame:
-    """Per standard split, the test rows whose user or movie base lacks, and those whose pair base has too.
-
-    An id is unseen in base exactly when all its rows are test rows, so counting replaces any join of the sets.
-    """
-    keys = {"all": [], "user": ["user_id"], "movie": ["movie_id"], "pair": ["user_id", "movie_id"]}
-
-    def measures(split: str) -> str:
-        conditions = {
-            "n_test": "kind = 'all'",
-            "n_new_user": f"kind = 'user' AND n_{split} = n_rows",
-            "n_new_movie": f"kind = 'movie' AND n_{split} = n_rows",
-            "n_seen_pair": f"kind = 'pair' AND n_{split} < n_rows",
-        }
-        sums = (f"coalesce(sum(if({condition}, n_{split}, 0)), 0) AS {name}" for name, condition in conditions.items())
-        return f"struct({text(split)} AS split_name, {', '.join(sums)})"
-
-    totals = aggregate(_counts_by_key(rows, keys), [], splits=f"array({', '.join(map(measures, SPLITS))})")
-    return totals.selectExpr("inline(splits)")
+            is_test &= line_no < first_over_limit
+    return numbered.withColumn("subset", F.when(is_test, "test").otherwise("base"))

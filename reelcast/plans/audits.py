@@ -1,9 +1,9 @@
 """Jobs that check what a sender says about a delivery against what its files hold."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelcast.functions.sql import with_columns
-from reelcast.operators import audits
+from reelcast.operators import audits, delivered_splits
 from reelcast.sources.delimited import rating_line
 from reelcast.sources.file_sink import write_files
 from reelcast.sources.layouts import RATING_LAYOUT
@@ -29,17 +29,17 @@ def genre_dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every delivered test file, taking its split from its name."""
-    return audits.split_file_inventory(read_table(spark, data_dir, "dataset_files"))
+    return delivered_splits.split_file_inventory(read_table(spark, data_dir, "dataset_files"))
 
 
 def audit_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that delivered test sets that should be disjoint share no user and movie."""
-    return audits.split_overlaps(read_table(spark, data_dir, "dataset_files"))
+    return delivered_splits.split_overlaps(read_table(spark, data_dir, "dataset_files"))
 
 
 def audit_fold_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the delivered fold files add up to exactly the rating file beside them."""
-    return audits.fold_cover(read_table(spark, data_dir, "dataset_files"))
+    return delivered_splits.fold_cover(read_table(spark, data_dir, "dataset_files"))
 
 
 def derive_base_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,12 +49,11 @@ def derive_base_sets(spark: SparkSession, data_dir: str, output_dir: str | None
     one file, never larger than the delivered rating file that it comes from.
     """
     files = read_table(spark, data_dir, "dataset_files")
-    base = stage(audits.base_sets(files))
-    lines = with_columns(base, content=f"binary({rating_line()} || '\\n')")
-    even_if_empty = with_columns(audits.derivable_base_sets(files), content="binary('')")
-    parts = with_columns(
-        lines.unionByName(even_if_empty, allowMissingColumns=True),
-        path="concat_ws('/', string(delivery_id), folder, split_name || '.base')",
-    )
+    base = stage(delivered_splits.base_sets(files))
+    lines = base.withColumn("text", F.concat(rating_line(), F.lit("\n")))
+    even_if_empty = delivered_splits.derivable_base_sets(files).withColumn("text", F.lit(""))
+    path = F.concat_ws("/", F.col("delivery_id").cast("string"), "folder", F.concat("split_name", F.lit(".base")))
+    texts = lines.unionByName(even_if_empty, allowMissingColumns=True)
+    parts = texts.withColumns({"path": path, "content": F.col("text").cast("binary")})
     write_files(parts, output_folder(spark, output_dir) / "base_sets", order_by=list(RATING_LAYOUT.fields))
     return base

@@ -6,23 +6,28 @@ import time
 import uuid
 from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcast.config import FOREST, LOGISTIC, MODEL_NAME, MODEL_TYPES, SEED, TEST_SIZE, check_model_type, model_params
-from reelcast.functions.sql import small_table
-from reelcast.models.store import dated_folder, load_encoder, save_encoder
+from reelcast.config import FOREST, LOGISTIC, MODEL_NAME, MODEL_TYPES, SEED, TEST_SIZE, params_by_type
+from reelcast.frames import run_together, small_table
+from reelcast.models.holdout import Holdout, SplitSettings, split_features, train_and_record
+from reelcast.models.store import dated_folder
 from reelcast.models.tracking import Run, Tracker
-from reelcast.operators.features import FeatureTable
-from reelcast.plans.training import Holdout, prepare_holdout, train_and_record
-from reelcast.session import run_together
-from reelcast.sources.sinks import output_folder, publish_target, save_table
+from reelcast.sources.sinks import output_folder, publish_target
 from reelcast.sources.storage import Location
+from reelcast.sources.tables import read_dataset
 
 log = logging.getLogger(__name__)
 
+_DAILY_RUNS = (
+    "model_type string, run_date date, n_rows bigint, n_features int, run_id string, "
+    "accuracy double, f1_score double, is_best boolean"
+)
 
-def _retried_once[Result](stage_name: str, stage: Callable[[], Result], delay_seconds: float) -> Result:
+
+def _retried_once[Result](delay_seconds: float, stage_name: str, stage: Callable[[], Result]) -> Result:
     try:
         return stage()
     except Exception:
@@ -31,19 +36,22 @@ def _retried_once[Result](stage_name: str, stage: Callable[[], Result], delay_se
     return stage()
 
 
-def _days_holdout(data_dir: str, folder: Location, test_size: float, seed: int) -> Holdout:
-    """The day's split feature table. It is stored, so a resumed run trains on the same rows as the first attempt."""
-    spark = folder.spark
-    summary_file = folder / "preprocessed.json"
-    if not summary_file.exists():
-        holdout = prepare_holdout(spark, data_dir, test_size, seed, scale_on="all")
-        save_table(holdout.table.rows, folder / "features")
-        save_encoder(holdout.table.encoder, folder / "encoder")
-        summary = {"n_rows": holdout.table.n_rows, "median_year": holdout.table.median_year, **holdout.settings}
-        summary_file.write_bytes(json.dumps(summary).encode())
-    summary = json.loads(summary_file.read_bytes())
-    rows, encoder = spark.read.parquet(f"{folder}/features"), load_encoder(folder / "encoder")
-    return Holdout(FeatureTable(rows, encoder, summary.pop("n_rows"), summary.pop("median_year")), summary)
+def _preprocess(data_dir: str, split: SplitSettings, folder: Location) -> Holdout:
+    """The day's split data. It is stored, so a resumed run trains on the same rows as the first attempt."""
+    if stored := Holdout.load(folder):
+        return stored
+    holdout = Holdout.of(split_features(*read_dataset(folder.spark, data_dir), split), split)
+    holdout.save(folder)
+    return holdout
+
+
+def _record_winner(runs: Mapping[str, Run], folder: Location) -> str:
+    """Write the type, run and F1 of the better model, and return its type. A tie goes to the forest."""
+    f1_scores = {model_type: run.last_logged("f1_score") for model_type, run in runs.items()}
+    best = LOGISTIC if f1_scores[LOGISTIC] > f1_scores[FOREST] else FOREST
+    winner = {"best_model": best, "best_run_id": runs[best].run_id, "best_f1_score": f1_scores[best]}
+    (folder / "best_model.json").write_bytes(json.dumps(winner).encode())
+    return best
 
 
 def daily_training_run(
@@ -62,14 +70,16 @@ def daily_training_run(
     """Preprocess, train both model types side by side, and record the one with the higher F1; a tie goes to the forest.
 
     ``run_date`` labels the outputs and filters nothing. Artifacts are published to ``<target>/<type>/<yyyyMMdd>``
-    and the winner is written to ``daily/<yyyyMMdd>/best_model.json``. A stage that fails is tried once more. Run
-    ids follow from the date, so running a date again resumes it and never logs or registers a model twice.
+    and the winner is written to ``daily/model-<name>/<yyyyMMdd>/best_model.json``. A stage that fails is tried once
+    more. Run ids follow from the date, so running a date again resumes it and never records a model twice.
     """
-    overrides = {check_model_type(model_type): values for model_type, values in (params or {}).items()}
-    settings = {model_type: model_params(model_type, overrides.get(model_type), seed) for model_type in MODEL_TYPES}
+    settings, split = params_by_type(MODEL_TYPES, params, seed), SplitSettings(test_size, seed)
     output = output_folder(spark, output_dir)
     tracker, destination = Tracker(output, model_name), publish_target(output, target)
-    folder = output / "daily" / f"{run_date:%Y%m%d}"
+    folder = output / "daily" / tracker.safe_name / f"{run_date:%Y%m%d}"
+    retried = partial(_retried_once, retry_delay_seconds)
+
+    holdout = retried("preprocessing", lambda: _preprocess(data_dir, split, folder))
 
     def train(model_type: str) -> Run:
         run_id = uuid.uuid5(uuid.NAMESPACE_OID, f"{model_name}/{run_date}/{model_type}").hex
@@ -78,38 +88,24 @@ def daily_training_run(
         with tracker.run(f"daily {model_type}", run_id) as run:
             run.log_params(run_date=run_date)
             publish_to = destination and dated_folder(destination, model_type, run_date)
-            return train_and_record(holdout, model_type, settings[model_type], tracker, run, publish_to).run
+            train_and_record(holdout, settings[model_type], tracker, run, publish_to)
+        return run
 
-    def training_stage(model_type: str) -> Callable[[], Run]:
-        return lambda: _retried_once(f"training {model_type}", lambda: train(model_type), retry_delay_seconds)
+    trainings = (partial(retried, f"training {model_type}", partial(train, model_type)) for model_type in settings)
+    runs = dict(zip(settings, run_together(spark, *trainings)))
+    best = retried("comparing the models", lambda: _record_winner(runs, folder))
 
-    holdout = _retried_once("preprocessing", lambda: _days_holdout(data_dir, folder, test_size, seed), retry_delay_seconds)
-    runs = dict(zip(MODEL_TYPES, run_together(spark, *map(training_stage, MODEL_TYPES))))
-
-    f1_scores = {model_type: run.last_logged("f1_score") for model_type, run in runs.items()}
-    best = LOGISTIC if f1_scores[LOGISTIC] > f1_scores[FOREST] else FOREST
-    winner = {"best_model": best, "best_run_id": runs[best].run_id, "best_f1_score": f1_scores[best]}
-    _retried_once(
-        "recording the winner",
-        lambda: (folder / "best_model.json").write_bytes(json.dumps(winner).encode()),
-        retry_delay_seconds,
-    )
     results = (
         {
             "model_type": model_type,
             "run_date": run_date,
-            "n_rows": holdout.table.n_rows,
-            "n_features": holdout.table.encoder.n_features,
+            "n_rows": holdout.data.n_rows,
+            "n_features": holdout.data.encoder.n_features,
             "run_id": run.run_id,
             "accuracy": run.last_logged("accuracy"),
-            "f1_score": f1_scores[model_type],
+            "f1_score": run.last_logged("f1_score"),
             "is_best": model_type == best,
         }
         for model_type, run in runs.items()
     )
-    return small_table(
-        spark,
-        results,
-        "model_type string, run_date date, n_rows bigint, n_features int, run_id string, "
-        "accuracy double, f1_score double, is_best boolean",
-    )
+    return small_table(spark, results, _DAILY_RUNS)

@@ -4,21 +4,24 @@ import logging
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelcast.config import ENGAGEMENT_THRESHOLD
 from reelcast.errors import MalformedInputError
+from reelcast.frames import run_together, spread
 from reelcast.functions.movies import genre_list, genre_string
-from reelcast.functions.sql import aggregate, double, with_columns
+from reelcast.models.encoder import Encoder
 from reelcast.models.store import save_encoder
-from reelcast.operators import features
-from reelcast.sources.scratch import stage
-from reelcast.sources.sinks import output_folder, save_table, save_tables
+from reelcast.operators import categories, features, years
+from reelcast.sources.sinks import output_folder, save_table
 from reelcast.sources.tables import read_dataset, read_table
 
 log = logging.getLogger(__name__)
 
-_ROW_KEY = ("line_no", "user_id", "movie_id", "engagement")
+
+def _malformed_dates(movies: DataFrame) -> DataFrame:
+    return years.movie_years(movies).where("date_status = 'malformed'").select("movie_id", "release_date")
 
 
 def build_feature_table(
@@ -37,18 +40,19 @@ def build_feature_table(
     it is an error.
     """
     ratings, movies, users = read_dataset(spark, data_dir)
-    table = features.feature_table(ratings, movies, users, threshold)
     output = output_folder(spark, output_dir)
-    malformed = features.movie_years(movies).where("date_status = 'malformed'").select("movie_id", "release_date")
+    table, _ = run_together(
+        spark,
+        lambda: features.feature_table(spread(ratings, "line_no"), movies, users, threshold),
+        lambda: save_table(_malformed_dates(movies), output / "malformed_dates"),
+    )
     if not table.n_rows:
-        save_table(malformed, output / "malformed_dates")
         log.warning("the feature table is empty and was not written")
         return table.require_rows().rows if require_rows else table.rows
 
+    written = save_table(features.with_feature_vector(table.rows, table.encoder), output / "features")
     save_encoder(table.encoder, output / "encoder")
-    vectors = with_columns(table.rows, features=features.sparse_vector(table.encoder))
-    written = save_tables(output, features=vectors, malformed_dates=malformed)["features"]
-    save_table(aggregate(written, ["engagement"], n_rows="count(*)"), output / "class_counts")
+    save_table(written.groupBy("engagement").agg(F.count("*").alias("n_rows")), output / "class_counts")
     log.info("wrote %d rows of %d features to %s", table.n_rows, table.encoder.n_features, output / "features")
     return written.drop("features")
 
@@ -61,22 +65,23 @@ def read_feature_vectors(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str, *, threshold: int = ENGAGEMENT_THRESHOLD) -> DataFrame:
     """The feature table with one column per feature and the year standardised, for tools that want it wide."""
-    table = features.feature_table(*read_dataset(spark, data_dir), threshold)
-    return table.rows.selectExpr(*_ROW_KEY, *features.feature_columns(table.encoder))
+    ratings, movies, users = read_dataset(spark, data_dir)
+    table = features.feature_table(spread(ratings, "line_no"), movies, users, threshold)
+    return table.rows.select("line_no", "user_id", "movie_id", "engagement", *features.feature_columns(table.encoder))
 
 
 def movie_genre_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each movie's 19 genre flags with one string of genre names."""
-    named = read_table(spark, data_dir, "movies").selectExpr("movie_id", "title", f"{genre_string()} AS genres")
-    return with_columns(named, n_genres=f"size({genre_list('genres')})")
+    named = read_table(spark, data_dir, "movies").select("movie_id", "title", genre_string().alias("genres"))
+    return named.withColumn("n_genres", F.size(genre_list("genres")))
 
 
 def movie_release_years(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Derive each movie's release year, telling missing dates from malformed ones. ``strict`` fails on the latter."""
-    years = features.movie_years(read_table(spark, data_dir, "movies"))
-    if strict and (bad := years.where("date_status = 'malformed'").orderBy("movie_id").first()):
+    movies = read_table(spark, data_dir, "movies")
+    if strict and (bad := _malformed_dates(movies).orderBy("movie_id").first()):
         raise MalformedInputError(f"movie {bad.movie_id} has the malformed release date {bad.release_date!r}")
-    return years.drop("release_date")
+    return years.movie_years(movies).drop("release_date")
 
 
 def merge_ratings(spark: SparkSession, data_dir: str, *, threshold: int = ENGAGEMENT_THRESHOLD) -> DataFrame:
@@ -86,8 +91,7 @@ def merge_ratings(spark: SparkSession, data_dir: str, *, threshold: int = ENGAGE
 
 def unmatched_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ratings that the joins drop, and whether their user or their movie is at fault."""
-    checked = features.with_match_status(*read_dataset(spark, data_dir))
-    dropped = checked.where("user_status != 'ok' OR movie_status != 'ok'")
+    dropped = features.with_match_status(*read_dataset(spark, data_dir)).where(~features.is_matched())
     return dropped.select("line_no", "user_id", "movie_id", "user_status", "movie_status")
 
 
@@ -96,29 +100,23 @@ def category_dictionary(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Writes ``category_dictionary``, from which ``Encoder.from_dictionary`` restores the encoding.
     """
-    dictionary = stage(features.category_dictionary(read_table(spark, data_dir, "users")))
-    firsts = aggregate(dictionary, ["attribute_name"], first_feature="min(feature_no)")
-    numbered = dictionary.join(firsts, "attribute_name").selectExpr(
-        "attribute_name", "feature_no - first_feature AS category_no", "category", "n_users"
-    )
-    return save_table(numbered, output_folder(spark, output_dir) / "category_dictionary")
+    dictionary = categories.category_dictionary(read_table(spark, data_dir, "users"))
+    return save_table(dictionary, output_folder(spark, output_dir) / "category_dictionary")
 
 
 def feature_signature(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record the ordered names and types of the model's inputs in ``signature``, every one marked required."""
-    signature = features.feature_signature(features.category_dictionary(read_table(spark, data_dir, "users")))
-    table = output_folder(spark, output_dir) / "signature"
-    return save_table(with_columns(signature, required="true"), table).drop("required")
+    signature = features.signature_table(spark, Encoder.fit(read_table(spark, data_dir, "users")))
+    return save_table(signature, output_folder(spark, output_dir) / "signature").drop("required")
 
 
 def scale_release_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the year scaler on all training rows and apply it. Writes its median, mean and scale to ``year_scaler``."""
     dated = features.dated_ratings(*read_dataset(spark, data_dir))
-    years = save_table(features.year_statistics(dated), output_folder(spark, output_dir) / "year_scaler").first()
-    rows = features.fill_years(dated, years.median_year).selectExpr(
-        "line_no", "release_year", f"{double(years.year_mean)} AS year_mean", f"{double(years.year_scale)} AS year_scale"
-    )
-    return with_columns(rows, year_scaled="(release_year - year_mean) / year_scale")
+    fitted = save_table(years.year_statistics(dated), output_folder(spark, output_dir) / "year_scaler").first()
+    mean, scale = F.lit(fitted.year_mean).cast("double"), F.lit(fitted.year_scale).cast("double")
+    scaled = {"year_mean": mean, "year_scale": scale, "year_scaled": (F.col("release_year") - mean) / scale}
+    return years.fill_years(dated, fitted.median_year).select("line_no", "release_year").withColumns(scaled)
 
 
 def feature_engagement_rates(spark: SparkSession, data_dir: str, *, threshold: int = ENGAGEMENT_THRESHOLD) -> DataFrame:

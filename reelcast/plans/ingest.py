@@ -1,19 +1,21 @@
 """Jobs that take delivered files in: parse them, load them, and merge them into the rating and user tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelcast.frames import cached, run_together
 from reelcast.functions.movies import genre_string
-from reelcast.functions.sql import cached
-from reelcast.operators import deliveries
+from reelcast.operators import deliveries, merging
 from reelcast.operators.delivery_features import delivery_features
-from reelcast.operators.features import feature_signature
-from reelcast.session import run_together
 from reelcast.sources.commit_table import CommitTable
 from reelcast.sources.delimited import bad_lines, file_lines, typed_rows
 from reelcast.sources.layouts import MOVIE_FILE, RATING_FILE, RATING_LAYOUT, TABLE_FILES, USER_FILE, USER_LAYOUT
 from reelcast.sources.sinks import output_folder, save_table, save_tables
 from reelcast.sources.tables import read_table, read_tables
 
+log = logging.getLogger(__name__)
+
 MERGED_RATINGS = "user_id bigint, movie_id bigint, rating bigint, rated_at bigint, delivery_id bigint, line_no bigint"
 MERGED_USERS = (
     "user_id bigint, age bigint, gender string, occupation string, zip_code string, "
@@ -33,7 +35,7 @@ def read_movie_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every delivered movie file into typed rows, with genre names in place of the 19 flags."""
     movies = deliveries.good_rows(read_table(spark, data_dir, "dataset_files"), MOVIE_FILE)
     details = ("movie_id", "title", "release_date", "video_release_date", "info_url")
-    return movies.selectExpr(*_LINE_KEY, *details, f"{genre_string()} AS genres")
+    return movies.select(*_LINE_KEY, *details, genre_string().alias("genres"))
 
 
 def read_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +46,8 @@ def read_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines of rating, movie and user files that don't fit their layout, so senders can fix them."""
-    files = deliveries.named(read_table(spark, data_dir, "dataset_files"), *TABLE_FILES.values())
-    return bad_lines(file_lines(files.drop("modified_at")), TABLE_FILES.values())
+    files = read_table(spark, data_dir, "dataset_files").drop("modified_at")
+    return bad_lines(deliveries.table_lines(files), TABLE_FILES.values())
 
 
 def list_dataset_files(spark: SparkSession, data_dir: str, *, prefix: str = "dataset") -> DataFrame:
@@ -56,24 +58,28 @@ def list_dataset_files(spark: SparkSession, data_dir: str, *, prefix: str = "dat
 def load_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each delivery's rating, movie and user files into typed tables, and report on every file.
 
-    Writes ``ratings``, ``movies`` and ``users``, marked by delivery, the bad lines to ``quarantine``, and the
-    returned ``report``, which also names the deliveries that can't be loaded. A rerun replaces all five.
+    Only the delivery's data folder is read. Writes ``ratings``, ``movies`` and ``users``, marked by delivery, the
+    bad lines to ``quarantine``, and the returned ``report``, where a file that couldn't be loaded is ``missing``
+    or has ``no_data_folder``. A rerun replaces all five, so no line is loaded twice.
     """
     files = read_table(spark, data_dir, "dataset_files")
-    with cached(file_lines(deliveries.in_data_folder(files, *TABLE_FILES.values()))) as lines:
+    output = output_folder(spark, output_dir)
+    with cached(deliveries.table_lines(deliveries.in_data_folders(files))) as lines:
         tables = deliveries.loaded_tables(lines) | {"report": deliveries.load_report(files, lines)}
-        return save_tables(output_folder(spark, output_dir), **tables)["report"]
+        report = save_tables(output, **tables)["report"]
+    if not report.where("status != 'loaded'").isEmpty():
+        log.warning("some deliveries couldn't be loaded in full; they are listed in %s", output / "report")
+    return report
 
 
 def preprocess_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn each delivery's raw files into a training matrix of its own, and return the shapes.
 
-    Writes ``features`` and ``feature_names`` for the deliveries whose status is ``ok``.
+    Writes ``features`` and ``feature_names`` for the deliveries whose status is ``ok``. A delivery is ``empty``
+    if none of its ratings has a listed user and a listed movie with a year.
     """
     prepared = delivery_features(read_table(spark, data_dir, "dataset_files"))
-    usable = prepared.shapes.where("status = 'ok'").select("delivery_id")
-    names = feature_signature(prepared.dictionary.join(usable, "delivery_id", "semi"), usable)
-    save_tables(output_folder(spark, output_dir), features=prepared.rows, feature_names=names)
+    save_tables(output_folder(spark, output_dir), features=prepared.rows, feature_names=prepared.feature_names())
     return prepared.shapes.drop("year_mean", "year_scale")
 
 
@@ -85,12 +91,11 @@ def merge_delivered_ratings(spark: SparkSession, data_dir: str, output_dir: str
     ratings, files = read_tables(spark, data_dir, "ratings", "dataset_files")
     output = output_folder(spark, output_dir)
     table = CommitTable(output / "merged_ratings", MERGED_RATINGS, key=["user_id", "movie_id"])
-    lines = file_lines(deliveries.in_data_folder(files, RATING_FILE).drop("modified_at"))
-    winners = deliveries.winning_ratings(ratings, typed_rows(lines, RATING_LAYOUT), table.read())
+    lines = file_lines(deliveries.named(deliveries.in_data_folders(files), RATING_FILE))
     run_together(
         spark,
-        lambda: table.commit(winners),
-        lambda: save_table(deliveries.unmergeable_ratings(ratings, lines), output / "quarantine"),
+        lambda: table.commit(merging.winning_ratings(ratings, typed_rows(lines, RATING_LAYOUT), table.read())),
+        lambda: save_table(merging.unmergeable_ratings(ratings, lines), output / "quarantine"),
     )
     return table.read().drop("line_no")
 
@@ -102,5 +107,5 @@ def upsert_delivered_users(spark: SparkSession, data_dir: str, output_dir: str |
     """
     users, files = read_tables(spark, data_dir, "users", "dataset_files")
     table = CommitTable(output_folder(spark, output_dir) / "merged_users", MERGED_USERS, key=["user_id"])
-    profiles = deliveries.winning_profiles(users, deliveries.delivered_rows(files, USER_FILE), table.read())
-    return deliveries.profile_changes(table.upsert(profiles), users)
+    delivered = deliveries.good_rows(deliveries.in_data_folders(files), USER_FILE)
+    return merging.profile_changes(table.upsert(merging.winning_profiles(users, delivered, table.read())), users)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.config import ENGAGEMENT_THRESHOLD, MIN_RATINGS_PER_USER, TEST_SIZE
-from reelcast.functions.sql import with_columns
+from reelcast.frames import run_together
 from reelcast.operators import profiling
 from reelcast.operators.features import dated_ratings, join_details, matched_ratings
 from reelcast.operators.joins import lookup
-from reelcast.session import run_together
 from reelcast.sources.layouts import TOTALS_FILE
 from reelcast.sources.scratch import stage
 from reelcast.sources.sinks import output_folder, save_tables
@@ -58,20 +57,21 @@ def renumber_ids(spark: SparkSession, data_dir: str, output_dir: str | None = No
     declared totals to ``u.info``.
     """
     ratings, movies, users = read_dataset(spark, data_dir)
-    matched = matched_ratings(ratings, movies, users)
-    movies, users = run_together(
+    used_ids = stage(profiling.distinct_ids(matched_ratings(ratings, movies, users)))
+    new_movies, new_users = run_together(
         spark,
-        lambda: profiling.consecutive_ids(movies, matched, "movie_id"),
-        lambda: profiling.consecutive_ids(users, matched, "user_id"),
+        lambda: profiling.consecutive_ids(movies, used_ids, "movie_id"),
+        lambda: profiling.consecutive_ids(users, used_ids, "user_id"),
     )
-    joined = join_details(ratings, movies.select("movie_id", "new_movie_id"), users.select("user_id", "new_user_id"))
+    new_ids = new_movies.select("movie_id", "new_movie_id"), new_users.select("user_id", "new_user_id")
+    renumbered = join_details(ratings, *new_ids).select("line_no", "new_user_id", "new_movie_id", "rating", "rated_at")
     output = output_folder(spark, output_dir)
     written = save_tables(
         output,
-        ratings=with_columns(joined, user_id="new_user_id", movie_id="new_movie_id").select(*ratings.columns),
-        movies=with_columns(movies, movie_id="new_movie_id", original_id="movie_id").drop("new_movie_id"),
-        users=with_columns(users, user_id="new_user_id", original_id="user_id").drop("new_user_id"),
+        users=new_users.withColumnsRenamed({"user_id": "original_id", "new_user_id": "user_id"}),
+        movies=new_movies.withColumnsRenamed({"movie_id": "original_id", "new_movie_id": "movie_id"}),
+        ratings=renumbered.withColumnsRenamed({"new_user_id": "user_id", "new_movie_id": "movie_id"}),
     )
-    n_users, n_movies, n_ratings = run_together(spark, users.count, movies.count, written["ratings"].count)
+    n_users, n_movies, n_ratings = run_together(spark, *(table.count for table in written.values()))
     (output / TOTALS_FILE).write_bytes(f"{n_users} users\n{n_movies} items\n{n_ratings} ratings\n".encode())
-    return written["ratings"].withColumnsRenamed({"user_id": "new_user_id", "movie_id": "new_movie_id"})
+    return written["ratings"].toDF(*renumbered.columns)

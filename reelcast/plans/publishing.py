@@ -3,12 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcast.errors import IncompletePublishError
-from reelcast.functions.sql import aggregate
+from reelcast.frames import run_together
 from reelcast.operators import deliveries
 from reelcast.operators.run_log import daily_artifacts
-from reelcast.session import run_together
 from reelcast.sources.file_sink import verify_files, write_files
 from reelcast.sources.scratch import stage
 from reelcast.sources.sinks import output_folder, publish_target, save_table
@@ -20,10 +20,10 @@ log = logging.getLogger(__name__)
 
 def _warn_of_missing(missing: DataFrame, name: str, table: Location) -> int:
     """Write one warning per missing file to ``table``, log how many there are of each ``name``, and count them."""
-    counts = aggregate(save_table(missing, table), [name], n="count(*)").collect()
-    for file_name, n_missing in sorted(counts):
+    counts = dict(save_table(missing, table).groupBy(name).count().collect())
+    for file_name, n_missing in sorted(counts.items()):
         log.warning("%s was not published in %d cases, which are listed in %s", file_name, n_missing, table)
-    return sum(row.n for row in counts)
+    return sum(counts.values())
 
 
 def publish_dataset(
@@ -58,15 +58,15 @@ def publish_model_artifacts(
     ``target`` the job only reports what it would publish.
     """
     artifacts = stage(daily_artifacts(*read_tables(spark, data_dir, "runs", "run_files")))
-    key = ("target_folder", "artifact", "run_id")
+    key, is_there = ("target_folder", "artifact", "run_id"), F.isnotnull("content")
     output = output_folder(spark, output_dir)
     if destination := publish_target(output, target):
-        found = artifacts.where("content IS NOT NULL").selectExpr("target_folder || '/' || artifact AS path", "content")
+        found = artifacts.where(is_there).withColumn("path", F.concat_ws("/", "target_folder", "artifact"))
         run_together(
             spark,
             lambda: write_files(found, destination),
-            lambda: _warn_of_missing(artifacts.where("content IS NULL").select(*key), "artifact", output / "warnings"),
+            lambda: _warn_of_missing(artifacts.where(~is_there).select(*key), "artifact", output / "warnings"),
         )
     else:
         log.info("no target is configured, so no artifact is written")
-    return artifacts.selectExpr(*key, "content IS NOT NULL AS is_published", "bigint(length(content)) AS size_bytes")
+    return artifacts.select(*key, is_there.alias("is_published"), F.length("content").cast("long").alias("size_bytes"))

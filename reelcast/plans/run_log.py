@@ -1,9 +1,10 @@
 """Jobs over the run log and the model registry."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelcast.functions.sql import with_columns
-from reelcast.operators import run_log
+from reelcast.functions.time import now_millis
+from reelcast.operators import registry, run_log
 from reelcast.operators.evaluation import evaluate, scored_rows
 from reelcast.sources.commit_table import CommitTable
 from reelcast.sources.scratch import stage
@@ -47,8 +48,7 @@ def append_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | Non
     metric_log = CommitTable(output_folder(spark, output_dir) / "metric_log", METRIC_LOG)
     logged = metric_log.read()
     unlogged = records.join(logged, ["run_id", "metric", "metric_value", "step"], "anti").drop("run_date")
-    timed = with_columns(unlogged, logged_at="unix_millis(current_timestamp())")
-    metric_log.commit(points.subtract(logged).unionByName(timed))
+    metric_log.commit(points.subtract(logged).unionByName(unlogged.withColumn("logged_at", now_millis())))
     return records
 
 
@@ -60,20 +60,20 @@ def register_model_versions(spark: SparkSession, data_dir: str, output_dir: str
     """
     runs, given = read_tables(spark, data_dir, "runs", "model_versions")
     key = ["model_name", "version_no"]
-    registry = CommitTable(output_folder(spark, output_dir) / "registry", given.schema, key)
-    stored = registry.read()
+    table = CommitTable(output_folder(spark, output_dir) / "registry", given.schema, key)
+    stored = table.read()
     taken_over = given.join(stored, key, "anti")
     known = stored.unionByName(taken_over)
-    registry.commit(taken_over.unionByName(run_log.new_versions(runs, known)))
-    marked = registry.read().join(known.selectExpr(*key, "true AS was_known"), key, "left")
-    return marked.selectExpr(*key, "run_id", "status", "was_known IS NULL AS is_new")
+    table.commit(taken_over.unionByName(registry.new_versions(runs, known)))
+    marked = table.read().join(known.select(*key, F.lit(False).alias("is_new")), key, "left")
+    return marked.select(*key, "run_id", "status", "is_new").fillna({"is_new": True})
 
 
 def latest_model_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the newest ready version of every registered model."""
-    return run_log.latest_versions(*read_tables(spark, data_dir, "model_versions", "run_files"))
+    return registry.latest_versions(*read_tables(spark, data_dir, "model_versions", "run_files"))
 
 
 def signature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the input features that appear or vanish between successive ready versions of a model."""
-    return run_log.signature_changes(read_table(spark, data_dir, "model_versions"))
+    return registry.signature_changes(read_table(spark, data_dir, "model_versions"))

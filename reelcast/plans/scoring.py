@@ -1,12 +1,13 @@
 """Jobs that validate and answer scoring requests, and that judge the stored models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcast.config import FOREST, LOGISTIC
-from reelcast.functions.sql import aggregate, cached, with_columns
+from reelcast.frames import cached
 from reelcast.models.encoder import INDICATOR_COLUMNS
 from reelcast.models.store import ModelStore, load_model
-from reelcast.operators import requests, scoring
+from reelcast.operators import recommendations, requests, scoring
 from reelcast.sources.scratch import stage
 from reelcast.sources.sinks import output_folder, save_tables
 from reelcast.sources.storage import Location
@@ -61,7 +62,7 @@ def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn valid requests into exactly the features that the newest stored model expects."""
     encoder = _model_store(spark, data_dir).newest_encoder()
     encoded = encoder.encode(_valid_requests(spark, data_dir))
-    return encoded.selectExpr("request_id", f"{encoder.year_scaled()} AS year_scaled", *INDICATOR_COLUMNS)
+    return encoded.select("request_id", encoder.year_scaled().alias("year_scaled"), *INDICATOR_COLUMNS)
 
 
 def unseen_request_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,23 +89,13 @@ def served_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each stored model, on the requests that it served, by the ratings that users gave in the week after."""
     stored_models = read_table(spark, data_dir, "stored_models")
     store = ModelStore(stored_models)
-    served = with_columns(_valid_requests(spark, data_dir), model_version=store.live_version("received_at"))
+    served = _valid_requests(spark, data_dir).withColumn("model_version", store.live_version(F.col("received_at")))
     answers = scoring.answer_by_version(served.where("model_version IS NOT NULL"), store.load(store.catalogue))
     kept = stage(answers.select("received_at", "user_id", "movie_id", "model_version", "engagement_prediction"))
-    counts = {
-        "n_requests": "count(*)",
-        "n_outcomes": "count(engagement)",
-        "n_correct": "count_if(engagement = engagement_prediction)",
-    }
-    judged = aggregate(requests.with_outcomes(kept, read_table(spark, data_dir, "ratings")), ["model_version"], **counts)
-    return stored_models.join(judged, "model_version", "left").selectExpr(
-        "model_version",
-        *(f"coalesce({name}, 0) AS {name}" for name in counts),
-        "try_divide(n_correct, n_outcomes) AS accuracy",
-    )
+    return scoring.served_accuracy(requests.with_outcomes(kept, read_table(spark, data_dir, "ratings")), stored_models)
 
 
 def top_movies_per_user(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
     """For every user, the ``n`` unrated movies of the whole catalogue that the newest regression scores highest."""
     _, model = _model_store(spark, data_dir).newest(LOGISTIC)
-    return scoring.top_unrated_movies(*read_dataset(spark, data_dir), model, n)
+    return recommendations.top_unrated_movies(*read_dataset(spark, data_dir), model, n)

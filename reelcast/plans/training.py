@@ -5,121 +5,40 @@ builds up one run log and one sequence of model versions.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-
-from pyspark.sql import DataFrame, Row, SparkSession
-
-from reelcast.config import (
-    FOREST,
-    LOGISTIC,
-    MODEL_NAME,
-    MODEL_TYPES,
-    SEED,
-    TEST_SIZE,
-    ForestParams,
-    LogisticParams,
-    check_model_type,
-    model_params,
-)
-from reelcast.errors import EmptyFeatureTableError
-from reelcast.functions.metrics import SCORES
-from reelcast.functions.sql import small_table, with_columns
-from reelcast.models.store import publish_model
-from reelcast.models.tracking import Run, Tracker
-from reelcast.models.training import base_encoders, fit_models, predict, score_predictions
-from reelcast.operators.features import FeatureTable, feature_table
-from reelcast.operators.splits import stratified_split
-from reelcast.session import run_together
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelcast.config import FOREST, LOGISTIC, MODEL_NAME, MODEL_TYPES, SEED, TEST_SIZE, model_params, params_by_type
+from reelcast.frames import small_table
+from reelcast.models.holdout import TEST_PART, Holdout, SplitSettings, split_features, train_and_record
+from reelcast.models.tracking import Tracker
+from reelcast.models.training import predict, with_pattern_predictions
+from reelcast.sources.scratch import stage
 from reelcast.sources.sinks import output_folder, publish_target
-from reelcast.sources.storage import Location
 from reelcast.sources.tables import read_dataset
 
-TEST_PART = 1
-
-
-@dataclass(frozen=True)
-class Holdout:
-    """A feature table whose ``part`` is ``TEST_PART`` for the test rows, and the settings that made it."""
-
-    table: FeatureTable
-    settings: Mapping[str, object]
-
-
-@dataclass(frozen=True)
-class TrainedRun:
-    run: Run
-    predictions: DataFrame
-    scores: Row
-
-
-def prepare_holdout(spark: SparkSession, data_dir: str, test_size: float, seed: int, scale_on: str) -> Holdout:
-    """Build and split the feature table. The year is standardised on ``all`` rows or on the ``train`` rows."""
-    if scale_on not in ("all", "train"):
-        raise ValueError(f"scale_on must be 'all' or 'train', not {scale_on!r}")
-    table = feature_table(*read_dataset(spark, data_dir), staged=True).require_rows()
-    table = replace(table, rows=with_columns(stratified_split(table.rows, test_size, seed), part="int(is_test)"))
-    if scale_on == "train":
-        table = replace(table, encoder=base_encoders(table, [TEST_PART])[TEST_PART])
-    return Holdout(table, {"data_dir": str(data_dir), "test_size": test_size, "split_seed": seed, "scale_on": scale_on})
-
-
-def _input_example(table: FeatureTable) -> list[float]:
-    """The features of the first training row, as the model sees them."""
-    row = table.rows.where(f"part != {TEST_PART}").orderBy("line_no").first()
-    if row is None:
-        raise EmptyFeatureTableError("the split leaves no rows to train on")
-    return table.encoder.dense(row)
-
-
-def train_and_record(
-    holdout: Holdout,
-    model_type: str,
-    params: LogisticParams | ForestParams,
-    tracker: Tracker,
-    run: Run,
-    publish_to: Location | None = None,
-    predict_all: bool = False,
-) -> TrainedRun:
-    """Fit one model, score its test rows, log all that under ``run``, and register, save and publish the model."""
-    table = holdout.table
-    run.log_params(model_type=model_type, **holdout.settings, **asdict(params))
-    example, fits = run_together(
-        table.rows.sparkSession,
-        lambda: _input_example(table),
-        lambda: fit_models(table, {TEST_PART: table.encoder}, params),
-    )
-    fit = fits[TEST_PART]
-    is_test = f"part = {TEST_PART}"
-    predictions = predict(table.rows if predict_all else table.rows.where(is_test), {"true": fit.model})
-    scores = score_predictions(predictions.where(is_test)).first()
-    run.log_params(**fit.report)
-    run.log_metrics({name: scores[name] for name in SCORES})
-    tracker.log_model(run, fit.model, example)
-    if publish_to:
-        publish_model(tracker.model_folder(model_type, run.run_id), publish_to)
-    return TrainedRun(run, predictions, scores)
-
-
-def train_model(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    model_type: str,
-    test_size: float,
-    seed: int,
-    params: Mapping | None,
-    model_name: str,
-    target: str | None,
+_TEST_SCORES = (
+    "model_type string, n_features int, n_train bigint, n_test bigint, n_test_engaged bigint, true_positives bigint, "
+    "false_positives bigint, accuracy double, precision_score double, recall_score double, f1_score double"
+)
+
+
+def _train_one_model(
+    data_dir: str, model_type: str, params: Mapping | None, split: SplitSettings, tracker: Tracker, target: str | None
 ) -> DataFrame:
     """Train one model type as a new run, and return its prediction for every row of the feature table."""
-    settings = model_params(model_type, params, seed)
-    output = output_folder(spark, output_dir)
-    tracker = Tracker(output, model_name)
+    settings = model_params(model_type, params, split.seed)
     with tracker.run(model_type) as run:
-        holdout = prepare_holdout(spark, data_dir, test_size, seed, scale_on="all")
-        publish_to = publish_target(output, target)
-        trained = train_and_record(holdout, model_type, settings, tracker, run, publish_to, predict_all=True)
-    return trained.predictions.select("line_no", "engagement", "is_test", "probability", "prediction")
+        table = split_features(*read_dataset(tracker.folder.spark, data_dir), split)
+        holdout = Holdout.of(table, split)
+        model, _ = train_and_record(holdout, settings, tracker, run, publish_target(tracker.folder, target))
+    if model_type == FOREST:
+        rows = with_pattern_predictions(table.rows, stage(predict(holdout.data.patterns, model)))
+    else:
+        rows = predict(table.rows, model)
+    is_test = (F.col("part") == TEST_PART).alias("is_test")
+    return rows.select("line_no", "engagement", is_test, "probability", "prediction")
 
 
 def train_logistic_regression(
@@ -137,7 +56,8 @@ def train_logistic_regression(
 
     ``params`` overrides ``LogisticParams``. With a ``target``, the model's four artifacts are published there.
     """
-    return train_model(spark, data_dir, output_dir, LOGISTIC, test_size, seed, params, model_name, target)
+    tracker = Tracker(output_folder(spark, output_dir), model_name)
+    return _train_one_model(data_dir, LOGISTIC, params, SplitSettings(test_size, seed), tracker, target)
 
 
 def train_random_forest(
@@ -155,7 +75,8 @@ def train_random_forest(
 
     ``params`` overrides ``ForestParams``. With a ``target``, the model's four artifacts are published there.
     """
-    return train_model(spark, data_dir, output_dir, FOREST, test_size, seed, params, model_name, target)
+    tracker = Tracker(output_folder(spark, output_dir), model_name)
+    return _train_one_model(data_dir, FOREST, params, SplitSettings(test_size, seed), tracker, target)
 
 
 def train_both_models(
@@ -175,33 +96,23 @@ def train_both_models(
 
     ``data_dir`` holds the three tables or the dataset's three delimited files. ``params`` maps a model type to
     its overrides. Each type gets a run and the next version of ``model_name``, and with a ``target`` its
-    artifacts are published to ``<target>/<type>``.
+    artifacts are published to ``<target>/<type>``. A run that stops on an error is logged as failed.
     """
-    overrides = {check_model_type(model_type): values for model_type, values in (params or {}).items()}
-    settings = {model_type: model_params(model_type, overrides.get(model_type), seed) for model_type in model_types}
+    split = SplitSettings(test_size, seed, scale_on)
     output = output_folder(spark, output_dir)
     tracker, destination = Tracker(output, model_name), publish_target(output, target)
     holdout = None
     results = []
-    for model_type in settings:
+    for model_type, settings in params_by_type(model_types, params, seed).items():
         with tracker.run(model_type) as run:
-            holdout = holdout or prepare_holdout(spark, data_dir, test_size, seed, scale_on)
+            holdout = holdout or Holdout.of(split_features(*read_dataset(spark, data_dir), split), split)
             publish_to = destination and destination / model_type.lower()
-            scores = train_and_record(holdout, model_type, settings[model_type], tracker, run, publish_to).scores
-        results.append(
-            {
-                **scores.asDict(),
-                "model_type": model_type,
-                "n_features": holdout.table.encoder.n_features,
-                "n_train": holdout.table.n_rows - scores.n_rows,
-                "n_test": scores.n_rows,
-                "n_test_engaged": scores.true_positives + scores.false_negatives,
-            }
-        )
-    return small_table(
-        spark,
-        results,
-        "model_type string, n_features int, n_train bigint, n_test bigint, n_test_engaged bigint, "
-        "true_positives bigint, false_positives bigint, "
-        "accuracy double, precision_score double, recall_score double, f1_score double",
-    )
+            model, scores = train_and_record(holdout, settings, tracker, run, publish_to)
+        sizes = {
+            "n_features": model.encoder.n_features,
+            "n_train": holdout.data.n_rows - scores["n_rows"],
+            "n_test": scores["n_rows"],
+            "n_test_engaged": scores["true_positives"] + scores["false_negatives"],
+        }
+        results.append({"model_type": model_type} | scores | sizes)
+    return small_table(spark, results, _TEST_SCORES)

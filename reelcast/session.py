@@ -1,15 +1,18 @@
-"""Spark session settings for the command line, and a helper to overlap independent actions."""
+"""The Spark session that the command line uses."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only make the jobs cheaper.
+# No result depends on these settings; they only make the jobs cheaper. Streams that remember every request id
+# need a state store that isn't limited by the executors' memory.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -20,13 +23,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session with the recommended settings. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("reelcast").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at the same time and return their results in order.
-
-    The actions keep the caller's job group and tags, so cancelling the caller cancels them too.
-    """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]

@@ -4,9 +4,9 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelcast.functions.sql import with_columns
 from reelcast.operators.ranking import greatest_per_key
 from reelcast.sources.storage import Location
 
@@ -70,7 +70,7 @@ class CommitTable:
             return
         if number is None:
             number = max(commits, default=-1) + 1
-        rows = with_columns(rows.select(*self.schema.names), commit_no=f"{number}L")
+        rows = rows.select(*self.schema.names, F.lit(number).cast("bigint").alias("commit_no"))
         if commits and self._is_snapshot(number):
             rows = greatest_per_key(rows.unionByName(self._scan(self._current_paths(commits))), self.key, ["commit_no"])
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -1,13 +1,14 @@
 """From file contents to numbered lines, and from lines to typed rows or to the reason why not."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from reelcast.functions.sql import text, with_columns
+from reelcast.functions.columns import literal_array, matches, switch
 from reelcast.sources.layouts import INTEGER, LAYOUTS, RATING_LAYOUT, Layout
 
-LONG_FILE_BYTES = 1 << 20
+ENCODING = "ISO-8859-1"
 LINES_PER_PIECE = 10_000
 
 _INTEGER_OR_EMPTY = "(?:-?[0-9]{1,18})?"
@@ -16,58 +17,52 @@ _INTEGER_OR_EMPTY = "(?:-?[0-9]{1,18})?"
 def file_lines(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` with one row per line: ``line_no`` from 1, and ``line`` without its ending.
 
-    Empty lines stay, so even an empty file has a line 1. Ordinary files are split where they are read. Long
-    ones are cut into pieces of whole lines and spread over the cluster first, so no task parses one alone.
+    A file is one row however long it is, and a few files hold much of the data. So files are cut into pieces of
+    whole lines, and the pieces are spread evenly over the tasks that parse them. Empty lines stay, and the end
+    of a piece counts as one, so even an empty file has a line 1.
     """
-    keys = [column for column in files.columns if column != "file_bytes"]
-    content = "decode(file_bytes, 'ISO-8859-1')"
-    is_long = f"length(file_bytes) > {LONG_FILE_BYTES}"
-    cut = rf"regexp_extract_all({content} || '\n', r'(?:[^\n]*+\n){{1,{LINES_PER_PIECE}}}+', 0)"
-
-    whole = files.where(f"NOT {is_long}").selectExpr(*keys, "0 AS piece_no", f"{content} AS piece")
-    pieces = files.where(is_long).selectExpr(*keys, f"posexplode({cut}) AS (piece_no, piece)")
-    pieces = with_columns(pieces.repartition(*keys, "piece_no"), piece="left(piece, length(piece) - 1)")
+    keys = files.drop("file_bytes").columns
+    content = F.concat(F.decode("file_bytes", ENCODING), F.lit("\n"))
+    cut = F.regexp_extract_all(content, F.lit(rf"(?:[^\n]*+\n){{1,{LINES_PER_PIECE}}}+"), 0)
+    pieces = F.when(F.length("file_bytes") < LINES_PER_PIECE, F.array(content)).otherwise(cut)
+    line_no = F.col("piece_no").cast("bigint") * LINES_PER_PIECE + F.col("place") + 1
     return (
-        whole.unionByName(pieces)
-        .selectExpr(*keys, "piece_no", r"posexplode(split(piece, r'\r?\n|\r\z')) AS (place, line)")
-        .selectExpr(*keys, f"piece_no * {LINES_PER_PIECE}L + place + 1 AS line_no", "line")
+        files.select(*keys, F.posexplode(pieces).alias("piece_no", "piece"))
+        .hint("rebalance")
+        .select(*keys, "piece_no", F.posexplode(F.split("piece", r"\r?\n")).alias("place", "line"))
+        .select(*keys, line_no.alias("line_no"), "line")
     )
 
 
-def fits(layout: Layout) -> str:
+def fits(layout: Layout) -> Column:
     """Whether ``line`` is a good line: exactly the layout's fields, each integer field an integer or empty."""
     fields = (_INTEGER_OR_EMPTY if kind == INTEGER else f"[^{layout.delimiter}]*+" for kind in layout.fields.values())
-    return rf"(line != '' AND line RLIKE r'\A{layout.delimiter.join(fields)}\z')"
+    return (F.col("line") != "") & matches(F.col("line"), layout.delimiter.join(fields))
 
 
-def _by_file_name(expressions: dict[str, object]) -> str:
-    branches = " ".join(f"WHEN {text(name)} THEN {expression}" for name, expression in expressions.items())
-    return f"CASE file_name {branches} END"
+def _by_layout(file_names: Iterable[str], expression: Callable[[Layout], Column | int]) -> Column:
+    """The expression for the layout that a row's ``file_name`` calls for."""
+    return switch(F.col("file_name"), {name: expression(LAYOUTS[name]) for name in file_names})
 
 
-def fits_its_file(file_names: Iterable[str]) -> str:
-    """Whether ``line`` is a good line of the layout that its ``file_name`` calls for."""
-    return _by_file_name({name: fits(LAYOUTS[name]) for name in file_names})
+def fits_its_file(file_names: Iterable[str]) -> Column:
+    return _by_layout(file_names, fits)
 
 
 def typed_rows(lines: DataFrame, layout: Layout) -> DataFrame:
     """The good lines, with ``line`` replaced by the layout's fields. An empty field is null."""
-    keys = [column for column in lines.columns if column != "line"]
-    fields = [
-        f"try_cast(if(get(fields, {place}) = '', NULL, get(fields, {place})) AS {kind}) AS {name}"
+    texts, empty = F.col("texts"), F.lit("")
+    fields = {
+        name: F.nullif(F.get(texts, place), empty).try_cast(kind)
         for place, (name, kind) in enumerate(layout.fields.items())
-    ]
-    split = lines.where(fits(layout)).selectExpr(*keys, f"split(line, r'{layout.delimiter}') AS fields")
-    return split.selectExpr(*keys, *fields)
+    }
+    good = lines.where(fits(layout))
+    return good.withColumn("texts", F.split("line", layout.delimiter)).withColumns(fields).drop("line", "texts")
 
 
-def _first_bad_integer(layout: Layout) -> str:
-    branches = (
-        rf"WHEN get(fields, {place}) NOT RLIKE r'\A{_INTEGER_OR_EMPTY}\z' THEN {place + 1}"
-        for place, kind in enumerate(layout.fields.values())
-        if kind == INTEGER
-    )
-    return f"CASE {' '.join(branches)} END"
+def _first_bad_integer(layout: Layout) -> Column:
+    places = literal_array((no for no, kind in enumerate(layout.fields.values(), 1) if kind == INTEGER), "int")
+    return F.get(F.filter(places, lambda place: ~matches(F.try_element_at("texts", place), _INTEGER_OR_EMPTY)), 0)
 
 
 def bad_lines(lines: DataFrame, file_names: Iterable[str]) -> DataFrame:
@@ -75,22 +70,22 @@ def bad_lines(lines: DataFrame, file_names: Iterable[str]) -> DataFrame:
 
     ``reason`` is ``field_count``, or else ``not_integer`` with the place of the first such field in ``bad_field``.
     """
-    layouts = {name: LAYOUTS[name] for name in file_names}
-    keys = [column for column in lines.columns if column != "line"]
-    fields = _by_file_name({name: f"split(line, r'{layout.delimiter}')" for name, layout in layouts.items()})
-    expected = _by_file_name({name: len(layout.fields) for name, layout in layouts.items()})
-    bad_field = _by_file_name({name: _first_bad_integer(layout) for name, layout in layouts.items()})
-    rejected = lines.where(f"line != '' AND NOT {fits_its_file(layouts)}")
-    return with_columns(rejected, fields=fields, expected=expected).selectExpr(
-        *keys,
-        "line AS raw_line",
-        "size(fields) AS n_fields",
-        "if(size(fields) = expected, 'not_integer', 'field_count') AS reason",
-        f"if(size(fields) = expected, {bad_field}, NULL) AS bad_field",
+    file_names = list(file_names)
+    has_all_fields = F.size("texts") == _by_layout(file_names, lambda layout: len(layout.fields))
+    diagnosis = {
+        "n_fields": F.size("texts"),
+        "reason": F.when(has_all_fields, "not_integer").otherwise("field_count"),
+        "bad_field": F.when(has_all_fields, _by_layout(file_names, _first_bad_integer)),
+    }
+    return (
+        lines.where((F.col("line") != "") & ~fits_its_file(file_names))
+        .withColumn("texts", _by_layout(file_names, lambda layout: F.split("line", layout.delimiter)))
+        .withColumns(diagnosis)
+        .withColumnRenamed("line", "raw_line")
+        .drop("texts")
     )
 
 
-def rating_line() -> str:
+def rating_line() -> Column:
     """User, movie, rating and time as one tab-separated line, a null being an empty field."""
-    fields = ", ".join(f"coalesce(string({field}), '')" for field in RATING_LAYOUT.fields)
-    return f"concat_ws('\\t', {fields})"
+    return F.concat_ws("\t", *(F.coalesce(F.col(field).cast("string"), F.lit("")) for field in RATING_LAYOUT.fields))

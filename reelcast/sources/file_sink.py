@@ -4,44 +4,50 @@ Spark's own writers choose their file names, so these go through Arrow's file sy
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reelcast.errors import IncompletePublishError
 from reelcast.sources.scratch import stage
 from reelcast.sources.storage import Location, open_in_task
 
-_BUFFER_BYTES = 1 << 16
 _MANIFEST = "path string, size_bytes bigint"
 
 
+def _stored_segment(segment: str) -> str:
+    encoded = quote(segment, safe=" ") or "%"
+    return f"%2E{encoded[1:]}" if encoded.startswith(".") else encoded
+
+
 def stored_path(path: str) -> str:
     """Where the relative ``path`` is stored under its target.
 
     Paths come from data, so segments such as ``..`` are percent-encoded: none leaves the target and no two collide.
     """
-    segments = (quote(segment, safe=" ") for segment in path.split("/"))
-    return "/".join("%2E" + segment[1:] if segment.startswith(".") else segment or "%" for segment in segments)
+    return "/".join(map(_stored_segment, path.split("/")))
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The path and the joined content of each run of rows that share a path and a batch."""
     for batch in batches:
-        yield from zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+        runs = pc.run_end_encode(batch["path"])
+        for path, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+            yield path, b"".join(batch["content"][start:end].to_numpy(zero_copy_only=False))
 
 
 def _manifest_batch(sizes: dict[str, int]) -> pa.RecordBatch:
-    columns = [pa.array(sizes.keys(), pa.string()), pa.array(sizes.values(), pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, ["path", "size_bytes"])
+    return pa.record_batch({"path": pa.array(sizes.keys(), pa.string()), "size_bytes": pa.array(sizes.values(), "int64")})
 
 
 def write_files(rows: DataFrame, target: Location, order_by: Sequence[str] = ()) -> DataFrame:
     """Write each row's binary ``content`` to its ``path`` under ``target``; return paths and sizes.
 
-    With ``order_by``, a file is made of all the rows with its path, in that order. A file is written under a
+    With ``order_by``, a file is streamed from all the rows with its path, in that order. A file is written under a
     hidden name and then renamed. The hidden name is fixed, so a retry or rerun uses up what a stop left behind.
     """
     uri = target.uri()
@@ -49,12 +55,12 @@ def write_files(rows: DataFrame, target: Location, order_by: Sequence[str] = ())
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_in_task(uri)
         sizes = {}
-        for path, parts in groupby(_pairs(batches), itemgetter(0)):
+        for path, chunks in groupby(_chunks(batches), itemgetter(0)):
             folder, _, name = f"{root}/{stored_path(path)}".rpartition("/")
             draft = f"{folder}/.{name}.partial"
             file_system.create_dir(folder)
-            with file_system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-                sizes[path] = sum(stream.write(content) for _, content in parts)
+            with file_system.open_output_stream(draft, compression=None) as stream:
+                sizes[path] = sum(stream.write(content) for _, content in chunks)
             file_system.move(draft, f"{folder}/{name}")
         yield _manifest_batch(sizes)
 
@@ -70,10 +76,8 @@ def verify_files(manifest: DataFrame, target: Location) -> None:
     def mismatches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_in_task(uri)
         for batch in batches:
-            expected = dict(_pairs([batch]))
-            found = file_system.get_file_info([f"{root}/{stored_path(path)}" for path in expected])
-            pairs = zip(expected.items(), found)
-            yield _manifest_batch({path: size for (path, size), info in pairs if info.size != size})
+            found = file_system.get_file_info([f"{root}/{stored_path(path)}" for path in batch["path"].to_pylist()])
+            yield batch.filter([info.size != size for info, size in zip(found, batch["size_bytes"].to_pylist())])
 
     examples = manifest.select("path", "size_bytes").mapInArrow(mismatches, _MANIFEST).orderBy("path").take(5)
     if examples:

@@ -1,157 +1,117 @@
-"""Input tables from plain files: a delimited dataset, a tree of deliveries, or a tree of run folders."""
+"""Input tables from trees of plain files: the folders of deliveries, of runs and of registered models."""
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame
-
-from reelcast.errors import MalformedInputError, MissingInputError
-from reelcast.functions.sql import aggregate, text
-from reelcast.operators.joins import lookup
-from reelcast.operators.ranking import greatest_per_key
-from reelcast.sources.delimited import fits, typed_rows
-from reelcast.sources.layouts import DATA_FOLDERS, LAYOUTS, RATING_FILE, TABLE_FILES
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from reelcast.errors import MissingInputError
+from reelcast.frames import small_table
 from reelcast.sources.scratch import stage
 from reelcast.sources.storage import Location, open_in_task
 
-_ENTRIES = pa.schema([("path", pa.string()), ("is_file", pa.bool_()), ("modified_at", pa.timestamp("us"))])
-_ENTRIES_DDL = "path string, is_file boolean, modified_at timestamp_ntz"
+_ENTRY = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "modified_at": pa.timestamp("us")})
+_FILE = _ENTRY.append(pa.field("file_bytes", pa.binary()))
 
 
-def find_data_folder(root: Location) -> Location:
-    """The folder with the rating file: ``root`` itself, or one of the places where archives unpack it."""
-    for folder in (root, *(root / name for name in DATA_FOLDERS)):
-        if (folder / RATING_FILE).exists():
-            return folder
-    raise MissingInputError(f"found neither the tables nor a file {RATING_FILE} under {root}")
+def _open_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the folders among the entries with what they hold."""
+    file_system, root = open_in_task(uri)
+    for batch in batches:
+        yield batch.filter(batch["is_file"])
+        for folder in (entry["path"] for entry in batch.to_pylist() if not entry["is_file"]):
+            selector = pyarrow.fs.FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive)
+            entries = [
+                {"path": info.path[len(root) + 1 :], "is_file": info.is_file, "modified_at": info.mtime}
+                for info in file_system.get_file_info(selector)
+            ]
+            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
-def read_lines(file: Location) -> DataFrame:
-    """``line_no`` and ``line`` of one ISO-8859-1 file of any size, which Spark reads in blocks.
+def _read_contents(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = open_in_task(uri)
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        with file_system.open_input_stream(f"{root}/{entry['path']}", compression=None) as stream:
+            yield pa.RecordBatch.from_pylist([entry | {"file_bytes": stream.read()}], _FILE)
 
-    A line's number is its place in its block plus the lines of earlier blocks, so no line is shuffled.
-    """
-    lines = stage(
-        file.spark.read.text(file.path, lineSep="\n").selectExpr(
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS place",
-            r"regexp_replace(decode(binary(value), 'ISO-8859-1'), r'\r\z', '') AS line",
-        )
-    )
-    blocks = aggregate(lines, ["block"], first_place="min(place)", n_lines="count(*)")
-    shifts = blocks.selectExpr("block", "sum(n_lines) OVER (ORDER BY block) - n_lines - first_place + 1 AS shift")
-    return lookup(lines, stage(shifts), ["block"]).selectExpr("place + shift AS line_no", "line")
 
+def read_files(root: Location, pattern: str) -> DataFrame:
+    """``modified_at`` and ``file_bytes`` of the files whose path under ``root`` matches the regular expression.
 
-def read_delimited_table(root: Location, table: str, strict: bool = True) -> DataFrame:
-    """``ratings``, ``movies`` or ``users`` from the dataset's delimited file.
-
-    A bad line is an error, or is skipped without ``strict``. Movies and users need an id, and the last line
-    of a repeated id counts.
-    """
-    file = find_data_folder(root) / TABLE_FILES[table]
-    if not file.exists():
-        raise MissingInputError(f"{file} is missing")
-    layout = LAYOUTS[file.name]
-    lines = read_lines(file)
-    if strict and (first_bad := lines.where(f"line != '' AND NOT {fits(layout)}").orderBy("line_no").first()):
-        raise MalformedInputError(f"line {first_bad.line_no} of {file} doesn't fit its layout: {first_bad.line!r}")
-    rows = typed_rows(lines, layout)
-    if table == "ratings":
-        return rows
-    key = next(iter(layout.fields))
-    return stage(greatest_per_key(rows.where(f"{key} IS NOT NULL"), [key], ["line_no"]).drop("line_no"))
-
-
-def read_folder_tree(root: Location) -> DataFrame:
-    """Every file under ``root`` as ``path`` (relative), ``modified_at`` and ``file_bytes``.
-
-    Spark's file sources skip empty and hidden files, which matter here, so tasks do the listing: two levels
-    are opened one at a time and spread over the cluster, and the rest is listed from there.
+    Each named group of ``pattern`` becomes a column. Spark's file sources skip empty and hidden files, which matter
+    here, so tasks do the listing: two levels are opened one at a time and spread over the cluster, and the rest
+    is listed from there.
     """
     if not root.is_folder():
         raise MissingInputError(f"{root} is not a folder")
-    uri = root.uri()
-
-    def open_folders(recursive: bool):
-        def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, base = open_in_task(uri)
-            for batch in batches:
-                yield batch.filter(batch["is_file"])
-                for folder in (entry["path"] for entry in batch.to_pylist() if not entry["is_file"]):
-                    selector = pyarrow.fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive)
-                    entries = [
-                        {"path": info.path[len(base) + 1 :], "is_file": info.is_file, "modified_at": info.mtime}
-                        for info in file_system.get_file_info(selector)
-                    ]
-                    yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
-
-        return list_entries
-
-    def read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = open_in_task(uri)
-        for batch in batches:
-            for row_no, path in enumerate(batch["path"].to_pylist()):
-                with file_system.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                    yield batch.slice(row_no, 1).append_column("file_bytes", pa.array([stream.read()], pa.binary()))
-
     n_tasks = root.spark.sparkContext.defaultParallelism
-    entries = root.spark.sql("SELECT '' AS path, false AS is_file, cast(NULL AS timestamp_ntz) AS modified_at")
+    entries = small_table(root.spark, [{"path": "", "is_file": False}], from_arrow_schema(_ENTRY, True).toDDL())
     for recursive in (False, False, True):
-        entries = entries.mapInArrow(open_folders(recursive), _ENTRIES_DDL).repartition(n_tasks, "path")
-    return stage(entries.where("is_file").mapInArrow(read_contents, f"{_ENTRIES_DDL}, file_bytes binary").drop("is_file"))
-
+        entries = entries.mapInArrow(partial(_open_folders, root.uri(), recursive), entries.schema)
+        entries = entries.repartition(n_tasks, "path")
 
-def _files_matching(root: Location, pattern: str) -> DataFrame:
-    """The files whose whole path matches, with the groups of ``pattern`` as ``part_1``, ``part_2`` and so on."""
-    regex = text(rf"(?s)\A{pattern}\z")
-    parts = [f"regexp_extract(path, {regex}, {no}) AS part_{no}" for no in range(1, re.compile(pattern).groups + 1)]
-    return read_folder_tree(root).where(f"path RLIKE {regex}").selectExpr("*", *parts)
+    whole_path = rf"(?s)\A{pattern}\z"
+    names = re.findall(r"\(\?<(\w+)>", pattern)
+    parts = {name: F.regexp_extract("path", whole_path, group_no) for group_no, name in enumerate(names, 1)}
+    wanted = entries.where(F.col("is_file") & F.col("path").rlike(whole_path))
+    files = wanted.mapInArrow(partial(_read_contents, root.uri()), from_arrow_schema(_FILE, True))
+    return stage(files.withColumns(parts))
 
 
 def read_delivery_folders(root: Location) -> DataFrame:
     """The table ``dataset_files`` from ``<root>/<delivery id>/<folder>/<file>``."""
-    return _files_matching(root, "([0-9]{1,18})/(?:(.*)/)?([^/]+)").selectExpr(
-        "try_cast(part_1 AS bigint) AS delivery_id", "part_2 AS folder", "part_3 AS file_name", "modified_at", "file_bytes"
+    return read_files(root, "(?<delivery>[0-9]{1,18})/(?:(?<folder>.*)/)?(?<name>[^/]+)").select(
+        F.col("delivery").cast("bigint").alias("delivery_id"),
+        "folder",
+        F.col("name").alias("file_name"),
+        "modified_at",
+        "file_bytes",
     )
 
 
+def _file_text() -> Column:
+    return F.make_valid_utf8(F.col("file_bytes").cast("string"))
+
+
 def read_run_file_folders(root: Location) -> DataFrame:
     """The table ``run_files`` from ``<root>/<experiment id>/<run id>/<params, metrics, artifacts or tags>/``."""
-    return _files_matching(root, "[0-9]+/([^/]+)/((?:params|metrics|artifacts|tags)/.+)").selectExpr(
-        "part_1 AS run_id", "part_2 AS file_path", "make_valid_utf8(string(file_bytes)) AS file_text"
+    return read_files(root, "[0-9]+/(?<run>[^/]+)/(?<file>(?:params|metrics|artifacts|tags)/.+)").select(
+        F.col("run").alias("run_id"), F.col("file").alias("file_path"), _file_text().alias("file_text")
     )
 
 
-def _setting(name: str, kind: str = "string") -> str:
+def _setting(name: str, kind: str = "string") -> Column:
     """The value on the line ``name: value`` of a metadata file, without its quotes; null if absent or ``null``."""
-    line = text(f"(?m)^{name}: (?!null$)'?(.*?)'?$")
-    return f"try_cast(nullif(regexp_extract(string(file_bytes), {line}), '') AS {kind})"
+    value = F.regexp_extract(_file_text(), f"(?m)^{name}: (?!null$)'?(.*?)'?$", 1)
+    return F.nullif(value, F.lit("")).try_cast(kind).alias(name)
 
 
 def read_run_folders(root: Location, model_name: str) -> DataFrame:
     """The table ``runs`` from ``<root>/<experiment id>/<run id>/meta.yaml``, which names no model itself."""
-    return _files_matching(root, r"([0-9]+)/([^/]+)/meta\.yaml").selectExpr(
-        "part_2 AS run_id",
-        "try_cast(part_1 AS bigint) AS experiment_id",
-        f"{_setting('run_name')} AS run_name",
-        f"{text(model_name)} AS model_name",
-        f"{_setting('status', 'int')} AS status",
-        f"{_setting('start_time', 'bigint')} AS start_time",
-        f"{_setting('end_time', 'bigint')} AS end_time",
-        f"{_setting('lifecycle_stage')} AS lifecycle_stage",
+    return read_files(root, r"(?<experiment>[0-9]{1,18})/(?<run>[^/]+)/meta\.yaml").select(
+        F.col("run").alias("run_id"),
+        F.col("experiment").cast("bigint").alias("experiment_id"),
+        _setting("run_name"),
+        F.lit(model_name).alias("model_name"),
+        _setting("status", "int"),
+        _setting("start_time", "bigint"),
+        _setting("end_time", "bigint"),
+        _setting("lifecycle_stage"),
     )
 
 
 def read_registry_folders(root: Location) -> DataFrame:
     """The table ``model_versions`` from ``<root>/<model name>/version-<number>/meta.yaml``."""
-    return _files_matching(root, r"([^/]+)/version-([0-9]{1,18})/meta\.yaml").selectExpr(
-        "part_1 AS model_name",
-        "try_cast(part_2 AS bigint) AS version_no",
-        f"{_setting('run_id')} AS run_id",
-        f"{_setting('creation_timestamp', 'bigint')} AS creation_time",
-        f"{_setting('status')} AS status",
-        "cast(NULL AS array<string>) AS input_columns",
+    return read_files(root, r"(?<model>[^/]+)/version-(?<version>[0-9]{1,18})/meta\.yaml").select(
+        F.col("model").alias("model_name"),
+        F.col("version").cast("bigint").alias("version_no"),
+        _setting("run_id"),
+        _setting("creation_timestamp", "bigint").alias("creation_time"),
+        _setting("status"),
+        F.lit(None).cast("array<string>").alias("input_columns"),
     )

@@ -16,7 +16,7 @@ class Layout:
     fields: dict[str, str]
 
 
-RATING_LAYOUT = Layout(r"\t", {"user_id": INTEGER, "movie_id": INTEGER, "rating": INTEGER, "rated_at": INTEGER})
+RATING_LAYOUT = Layout("\t", {"user_id": INTEGER, "movie_id": INTEGER, "rating": INTEGER, "rated_at": INTEGER})
 MOVIE_LAYOUT = Layout(
     r"\|",
     {
@@ -31,7 +31,7 @@ MOVIE_LAYOUT = Layout(
 USER_LAYOUT = Layout(r"\|", {"user_id": INTEGER, "age": INTEGER, "gender": TEXT, "occupation": TEXT, "zip_code": TEXT})
 TOTALS_LAYOUT = Layout(" ", {"declared": INTEGER, "noun": TEXT})
 GENRE_LAYOUT = Layout(r"\|", {"listed_name": TEXT, "flag_no": INTEGER})
-OCCUPATION_LAYOUT = Layout(r"\n", {"occupation": TEXT})
+OCCUPATION_LAYOUT = Layout("\n", {"occupation": TEXT})
 
 # The standard file names.
 RATING_FILE = "u.data"
@@ -49,7 +49,7 @@ TABLE_FILES = {"ratings": RATING_FILE, "movies": MOVIE_FILE, "users": USER_FILE}
 FOLD_SPLITS = ("u1", "u2", "u3", "u4", "u5")
 USER_SPLITS = ("ua", "ub")
 SPLITS = FOLD_SPLITS + USER_SPLITS
-TEST_FILES = tuple(f"{split}.test" for split in SPLITS)
+TEST_FILES = {split: f"{split}.test" for split in SPLITS}
 
 # Where a delivery keeps its files, in order of preference; archives often nest their top folder.
 DATA_FOLDERS = ("dataset", "dataset/dataset")
@@ -61,5 +61,5 @@ LAYOUTS = {
     TOTALS_FILE: TOTALS_LAYOUT,
     GENRE_FILE: GENRE_LAYOUT,
     OCCUPATION_FILE: OCCUPATION_LAYOUT,
-    **dict.fromkeys(TEST_FILES, RATING_LAYOUT),
+    **dict.fromkeys(TEST_FILES.values(), RATING_LAYOUT),
 }

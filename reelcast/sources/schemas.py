@@ -36,3 +36,6 @@ TABLE_SCHEMAS = {
 
 # The codes in runs.status.
 RUN_STATUS = {"running": 1, "finished": 3, "failed": 4, "killed": 5}
+
+# The status of a usable row of model_versions.
+READY = "READY"

@@ -1,13 +1,13 @@
-"""Where jobs put their results: Parquet tables and tab-separated rating files."""
+"""Where jobs put their results: Parquet tables and text files."""
 
 import logging
 import uuid
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.errors import ForeignOutputError
-from reelcast.session import run_together
+from reelcast.frames import run_together
 from reelcast.sources.scratch import shared_folder
 from reelcast.sources.storage import Location
 
@@ -41,14 +41,13 @@ def save_table(rows: DataFrame, table: Location) -> DataFrame:
 
 def save_tables(folder: Location, **tables: DataFrame) -> dict[str, DataFrame]:
     """Write several tables at the same time, each into the subfolder of its name."""
-    writes = [lambda name=name: save_table(tables[name], folder / name) for name in tables]
+    writes = (partial(save_table, rows, folder / name) for name, rows in tables.items())
     return dict(zip(tables, run_together(folder.spark, *writes)))
 
 
-def save_lines(rows: DataFrame, table: Location, line: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the expression ``line`` as text files. File names and lines follow the order of ``rows``."""
-    writer = rows.selectExpr(*partition_by, f"{line} AS value").write.partitionBy(*partition_by)
-    writer.mode("overwrite").text(_claim(table))
+def save_lines(lines: DataFrame, folder: Location) -> None:
+    """Write one column of text in place of its earlier version. File names and lines follow the order of the rows."""
+    lines.write.mode("overwrite").text(_claim(folder))
 
 
 def publish_target(output: Location, target: str | None) -> Location | None:

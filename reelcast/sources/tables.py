@@ -5,18 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from reelcast.config import MODEL_NAME
 from reelcast.errors import MissingInputError
 from reelcast.sources import folders
+from reelcast.sources.dataset_folder import read_delimited_table
 from reelcast.sources.schemas import TABLE_SCHEMAS
 from reelcast.sources.storage import Location, escape_glob
 
-MAX_BYTES_PER_TRIGGER = 64 << 30
+MAX_BATCH_BYTES = 64 << 30
 
 # The endings that a table's file or folder may have, with its format, in order of preference.
 _FORMATS = {".parquet": "parquet", "": "parquet", ".json": "json"}
 
 _PLAIN_FILE_READERS = {
-    "ratings": lambda root: folders.read_delimited_table(root, "ratings"),
-    "movies": lambda root: folders.read_delimited_table(root, "movies"),
-    "users": lambda root: folders.read_delimited_table(root, "users"),
+    "ratings": lambda root: read_delimited_table(root, "ratings"),
+    "movies": lambda root: read_delimited_table(root, "movies"),
+    "users": lambda root: read_delimited_table(root, "users"),
     "dataset_files": lambda root: folders.read_delivery_folders(root / "deliveries"),
     "runs": lambda root: folders.read_run_folders(root / "experiments", MODEL_NAME),
     "run_files": lambda root: folders.read_run_file_folders(root / "experiments"),
@@ -55,7 +56,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if not found:
         raise MissingInputError(f"there is no table {name} in {data_dir}")
     table, source = found
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_TRIGGER}
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
     # A file stream takes a folder or a pattern, so a table that is one file is given as a pattern.
     path = table.path if table.is_folder() else f"{escape_glob(table.parent.path)}/{{{table.name}}}"
     return spark.readStream.load(path, source, TABLE_SCHEMAS[name], mode="FAILFAST", **limit)

@@ -1,12 +1,11 @@
 """Loading delivered files as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelcast.functions.sql import aggregate, cached, with_columns
-from reelcast.operators.deliveries import line_counts, loaded_tables, named
+from reelcast.frames import cached
+from reelcast.operators.deliveries import line_counts, loaded_tables, table_lines
 from reelcast.sources.commit_table import CommitTable
-from reelcast.sources.delimited import file_lines
-from reelcast.sources.layouts import TABLE_FILES
 from reelcast.sources.sinks import output_folder
 from reelcast.sources.tables import stream_table
 from reelcast.streaming.runner import UNTIL_CAUGHT_UP, Pace, checkpoint_of, commit_together, run_stream
@@ -14,6 +13,12 @@ from reelcast.streaming.runner import UNTIL_CAUGHT_UP, Pace, checkpoint_of, comm
 DAILY_LINES = "file_date date, file_name string, n_files bigint, good_lines bigint, bad_lines bigint"
 
 
+def _added_to(totals: CommitTable, counts: DataFrame) -> DataFrame:
+    """The new totals for the keys of ``counts``."""
+    sums = (F.sum(name).alias(name) for name in counts.drop(*totals.key).columns)
+    return counts.unionByName(totals.read().join(counts, totals.key, "semi")).groupBy(totals.key).agg(*sums)
+
+
 def stream_load_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
@@ -22,22 +27,14 @@ def stream_load_deliveries(
     Appends to ``ratings``, ``movies``, ``users`` and ``quarantine``, and keeps the files and lines of each day in
     ``daily_lines``, which is returned.
     """
-    files = named(stream_table(spark, data_dir, "dataset_files", pace.files_per_batch), *TABLE_FILES.values())
-    stream = file_lines(files)
     output = output_folder(spark, output_dir)
-    tables = {name: CommitTable(output / name, rows.schema) for name, rows in loaded_tables(stream).items()}
     totals = CommitTable(output / "daily_lines", DAILY_LINES, key=["file_date", "file_name"])
-    sums = {name: f"sum({name})" for name in totals.schema.names if name not in totals.key}
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as lines:
-            added = line_counts(with_columns(lines, file_date="date(modified_at)"), totals.key)
-            before = totals.read().join(added, totals.key, "semi")
-            commit_together(
-                batch_id,
-                (totals, aggregate(added.unionByName(before), totals.key, **sums)),
-                *((tables[name], rows) for name, rows in loaded_tables(lines).items()),
-            )
-
-    run_stream(stream, load, checkpoint_of(totals), pace)
+
+    def load(files: DataFrame, batch_id: int) -> None:
+        with cached(table_lines(files)) as lines:
+            appends = {CommitTable(output / name, rows.schema): rows for name, rows in loaded_tables(lines).items()}
+            counts = line_counts(lines.withColumn("file_date", F.to_date("modified_at")), totals.key)
+            commit_together(batch_id, appends | {totals: _added_to(totals, counts)})
+
+    run_stream(stream_table(spark, data_dir, "dataset_files", pace.files_per_batch), load, checkpoint_of(totals), pace)
     return totals.read()

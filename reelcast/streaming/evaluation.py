@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.functions.metrics import SCORES
-from reelcast.functions.sql import with_columns
 from reelcast.operators.evaluation import evaluate, scored_rows
 from reelcast.sources.sinks import output_folder
 from reelcast.sources.tables import stream_table
@@ -19,5 +18,5 @@ def stream_weighted_metrics(
     """
     scored = scored_rows(stream_table(spark, data_dir, "holdout_predictions", pace.files_per_batch))
     key = ["run_id", "fold"]
-    scores = evaluate(with_columns(scored, fold="coalesce(fold, 0)"), key).select(*key, "n_rows", *SCORES)
+    scores = evaluate(scored.fillna({"fold": 0}), key).select(*key, "n_rows", *SCORES)
     return keep_current(scores, key, output_folder(spark, output_dir) / "fold_metrics", pace)

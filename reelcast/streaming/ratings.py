@@ -1,15 +1,15 @@
 """Streams over arriving ratings: feature rows, daily class balance, and the per-user test sets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelcast.frames import run_together
+from reelcast.functions.columns import floor_div
 from reelcast.functions.ratings import engagement
-from reelcast.functions.sql import aggregate, with_columns
-from reelcast.functions.time import floor_div
-from reelcast.models.encoder import INDICATOR_COLUMNS
+from reelcast.functions.time import SECONDS_PER_DAY
 from reelcast.models.store import ModelStore
 from reelcast.operators.features import join_details
 from reelcast.operators.splits import first_ratings_per_user
-from reelcast.session import run_together
 from reelcast.sources.commit_table import CommitTable
 from reelcast.sources.scratch import stage
 from reelcast.sources.sinks import output_folder
@@ -33,12 +33,14 @@ def stream_feature_rows(
     """
     movies, users, stored_models = read_tables(spark, data_dir, "movies", "users", "stored_models")
     encoder = ModelStore(stored_models).newest_encoder()
-    details = run_together(spark, lambda: stage(encoder.encode_movies(movies)), lambda: stage(encoder.encode_users(users)))
-    columns = ("line_no", f"{engagement()} AS engagement", f"{encoder.year_scaled()} AS year_scaled", *INDICATOR_COLUMNS)
+    encoded_movies, encoded_users = run_together(
+        spark, lambda: stage(encoder.encode_movies(movies)), lambda: stage(encoder.encode_users(users))
+    )
     table = CommitTable(output_folder(spark, output_dir) / "feature_rows", FEATURE_ROWS)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        table.commit(join_details(batch, *details).selectExpr(*columns), batch_id)
+    def append(ratings: DataFrame, batch_id: int) -> None:
+        joined = join_details(ratings, encoded_movies, encoded_users)
+        table.commit(joined.withColumns({"engagement": engagement(), "year_scaled": encoder.year_scaled()}), batch_id)
 
     run_stream(stream_table(spark, data_dir, "ratings", pace.files_per_batch), append, checkpoint_of(table), pace)
     return table.read()
@@ -48,15 +50,14 @@ def stream_daily_class_balance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep the ratings and engaged ratings of each UTC day, counted from 1970, current in ``daily_class_balance``."""
-    ratings = stream_table(spark, data_dir, "ratings", pace.files_per_batch).where("rated_at IS NOT NULL")
-    days = aggregate(
-        with_columns(ratings, day_no=floor_div("rated_at", 86_400)),
-        ["day_no"],
-        n_ratings="count(*)",
-        n_engaged=f"sum({engagement()})",
+    days = (
+        stream_table(spark, data_dir, "ratings", pace.files_per_batch)
+        .where("rated_at IS NOT NULL")
+        .groupBy(floor_div(F.col("rated_at"), SECONDS_PER_DAY).alias("day_no"))
+        .agg(F.count("*").alias("n_ratings"), F.sum(engagement()).alias("n_engaged"))
+        .withColumn("engaged_share", F.col("n_engaged") / F.col("n_ratings"))
     )
-    shares = with_columns(days, engaged_share="n_engaged / n_ratings")
-    return keep_current(shares, ["day_no"], output_folder(spark, output_dir) / "daily_class_balance", pace)
+    return keep_current(days, ["day_no"], output_folder(spark, output_dir) / "daily_class_balance", pace)
 
 
 def stream_user_holdout(
@@ -70,9 +71,9 @@ def stream_user_holdout(
     ratings = stream_table(spark, data_dir, "ratings", pace.files_per_batch).drop("rated_at")
     table = CommitTable(output_folder(spark, output_dir) / "user_test_sets", USER_TEST_SETS, ["user_id", "user_index"])
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read().join(batch.select("user_id").distinct(), "user_id", "semi")
-        current = first_ratings_per_user(batch.unionByName(stored.select(*batch.columns)))
+    def update(arrived: DataFrame, batch_id: int) -> None:
+        stored = table.read().join(arrived.select("user_id").distinct(), "user_id", "semi")
+        current = first_ratings_per_user(arrived.unionByName(stored.select(*arrived.columns)))
         table.commit(current.join(stored, [*table.key, "line_no"], "anti"), batch_id)
 
     run_stream(ratings, update, checkpoint_of(table), pace)

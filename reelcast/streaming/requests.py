@@ -1,20 +1,16 @@
-"""Streams over arriving requests: scoring them, counting them, and labelling them with the ratings that follow."""
-
-import json
+"""Watching the request stream: daily counts, and the ratings that follow the requests."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelcast.config import FOREST
-from reelcast.functions.sql import aggregate, cached, with_columns
+from reelcast.frames import cached
+from reelcast.functions.columns import record, unfold
 from reelcast.functions.time import unix_seconds
-from reelcast.models.store import ModelStore
-from reelcast.operators import scoring
 from reelcast.operators.joins import lookup
-from reelcast.operators.requests import OUTCOME_HORIZON_SECONDS, accepted, rejected, validate, with_outcomes
+from reelcast.operators.requests import OUTCOME_HORIZON_SECONDS, accepted, validate, with_outcomes
 from reelcast.sources.commit_table import CommitTable
-from reelcast.sources.scratch import stage
 from reelcast.sources.sinks import output_folder
-from reelcast.sources.tables import read_table, stream_table
+from reelcast.sources.tables import stream_table
 from reelcast.streaming.runner import (
     UNTIL_CAUGHT_UP,
     Pace,
@@ -25,78 +21,9 @@ from reelcast.streaming.runner import (
     run_stream,
 )
 
-RESPONSES = (
-    "request_id bigint, received_at timestamp_ntz, user_id bigint, movie_id bigint, engagement_probability double, "
-    "engagement_prediction int, model_version bigint, scored_at timestamp"
-)
-QUARANTINE = "request_id bigint, received_at timestamp_ntz, body string, status string, bad_field string"
 OUTCOMES = "request_id bigint, user_id bigint, movie_id bigint, line_no bigint, delay_seconds bigint, engagement int"
 
 
-def _new_requests(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    """Each request once, validated. A redelivery may come weeks later, so the state keeps every id."""
-    return validate(first_arrivals(stream_table(spark, data_dir, "requests", pace.files_per_batch), ["request_id"]))
-
-
-def score_requests_stream(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    model_type: str = FOREST,
-    pace: Pace = UNTIL_CAUGHT_UP,
-) -> DataFrame:
-    """Answer arriving requests with the newest stored model of a type, which must exist at the start.
-
-    Appends to ``responses``, with the scoring time, and puts invalid requests in ``quarantine``.
-    """
-    version, model = ModelStore(read_table(spark, data_dir, "stored_models")).newest(model_type)
-    output = output_folder(spark, output_dir)
-    responses, quarantine = CommitTable(output / "responses", RESPONSES), CommitTable(output / "quarantine", QUARANTINE)
-
-    def respond(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as validated:
-            answers = scoring.responses(scoring.answer(accepted(validated), version, model))
-            commit_together(batch_id, (responses, answers), (quarantine, rejected(validated)))
-
-    run_stream(_new_requests(spark, data_dir, pace), respond, checkpoint_of(responses), pace)
-    return responses.read().drop("scored_at")
-
-
-def score_stream_with_reload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = UNTIL_CAUGHT_UP
-) -> DataFrame:
-    """Answer each arriving request with the model that was live when it was received, while models are swapped.
-
-    Every micro-batch looks at ``stored_models`` again and loads only what it needs and doesn't hold yet. Appends
-    to ``responses`` and ``quarantine``, and describes the model that went live last in ``live_model.json``.
-    """
-    output = output_folder(spark, output_dir)
-    responses, quarantine = CommitTable(output / "responses", RESPONSES), CommitTable(output / "quarantine", QUARANTINE)
-    models = {}
-
-    def respond(batch: DataFrame, batch_id: int) -> None:
-        nonlocal models
-        store = ModelStore(read_table(spark, data_dir, "stored_models"))
-        with cached(batch) as validated:
-            served = with_columns(accepted(validated), model_version=store.live_version("received_at"))
-            needed = set(served.selectExpr("collect_set(model_version)").first()[0])
-            models = {version: models[version] for version in needed & models.keys()}
-            models |= store.load(needed - models.keys())
-            answers = scoring.responses(scoring.answer_by_version(served, models))
-            commit_together(batch_id, (responses, answers), (quarantine, rejected(validated)))
-        (output / "live_model.json").write_bytes(json.dumps(store.live_model_info()).encode())
-
-    run_stream(_new_requests(spark, data_dir, pace), respond, checkpoint_of(responses), pace)
-    return responses.read().selectExpr(
-        "request_id",
-        "if(model_version IS NULL, 'no_model', 'ok') AS status",
-        "model_version",
-        "engagement_probability",
-        "engagement_prediction",
-    )
-
-
 def stream_request_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
@@ -104,35 +31,43 @@ def stream_request_counts(
 
     A streaming aggregation can't count distinct values, so it adds up the first arrivals of each instead.
     """
-    rows = stream_table(spark, data_dir, "requests", pace.files_per_batch)
-    day = "date(received_at) AS request_date"
-    checked = validate(rows).selectExpr(day, "request_id", "is_valid", "user_id")
-    sightings = checked.selectExpr(
-        "request_date",
-        "inline(array(struct(if(is_valid, 'valid', 'rejected') AS kind, request_id AS id), "
-        "if(is_valid, struct('user' AS kind, user_id AS id), NULL)))",
-    ).where("kind IS NOT NULL")
-    days = aggregate(
-        first_arrivals(sightings, sightings.columns).drop("id").union(rows.selectExpr(day, "'row'")),
-        ["request_date"],
-        n_rows="count_if(kind = 'row')",
-        n_requests="count_if(kind IN ('valid', 'rejected'))",
-        n_valid="count_if(kind = 'valid')",
-        n_rejected="count_if(kind = 'rejected')",
-        n_users="count_if(kind = 'user')",
+    requests = stream_table(spark, data_dir, "requests", pace.files_per_batch)
+    rows = requests.withColumn("request_date", F.to_date("received_at"))
+    is_valid, kind = F.col("is_valid"), F.col("kind")
+    its_request = record(kind=F.when(is_valid, "valid").otherwise("rejected"), id=F.col("request_id"))
+    its_user = F.when(is_valid, record(kind="user", id=F.col("user_id")))
+    sightings = validate(rows).select("request_date", unfold([its_request, its_user])).dropna()
+    days = (
+        first_arrivals(sightings, sightings.columns)
+        .select("request_date", "kind")
+        .union(rows.select("request_date", F.lit("row")))
+        .groupBy("request_date")
+        .agg(
+            F.count_if(kind == "row").alias("n_rows"),
+            F.count_if(kind.isin("valid", "rejected")).alias("n_requests"),
+            F.count_if(kind == "valid").alias("n_valid"),
+            F.count_if(kind == "rejected").alias("n_rejected"),
+            F.count_if(kind == "user").alias("n_users"),
+        )
     )
     return keep_current(days, ["request_date"], output_folder(spark, output_dir) / "daily_requests", pace)
 
 
 def _followed_by(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     """The requests whose outcome one of ``ratings`` might be, going by each pair's first and last rating time."""
-    pair = ["user_id", "movie_id"]
-    spans = aggregate(ratings, pair, first_rated="min(rated_at)", last_rated="max(rated_at)")
-    second = unix_seconds("received_at")
-    in_reach = f"{second} <= last_rated AND {second} + {OUTCOME_HORIZON_SECONDS} >= first_rated"
+    pair, second = ["user_id", "movie_id"], unix_seconds(F.col("received_at"))
+    spans = ratings.groupBy(pair).agg(F.min("rated_at").alias("first_rated"), F.max("rated_at").alias("last_rated"))
+    in_reach = (second <= F.col("last_rated")) & (second + OUTCOME_HORIZON_SECONDS >= F.col("first_rated"))
     return lookup(requests, spans, pair).where(in_reach).select(*requests.columns)
 
 
+def _within_reach_of(ratings: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ratings from the time that ``requests`` span. Spark skips the files of other times by their statistics."""
+    second = unix_seconds(F.col("received_at"))
+    earliest, latest = requests.agg(F.min(second), F.max(second) + OUTCOME_HORIZON_SECONDS).first()
+    return ratings.where(F.col("rated_at").between(earliest, latest))
+
+
 def stream_request_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
@@ -142,25 +77,25 @@ def stream_request_outcomes(
     hold both streams in its state for ever and emit every match. So both are appended to tables, ``seen_requests``
     and ``seen_ratings``, and each micro-batch works out again just the requests that it can have changed.
     """
-    valid = accepted(validate(stream_table(spark, data_dir, "requests", pace.files_per_batch)))
-    requests = valid.select("request_id", "received_at", "user_id", "movie_id")
-    ratings = stream_table(spark, data_dir, "ratings", pace.files_per_batch).dropna(subset=["user_id", "movie_id", "rated_at"])
+    requests = stream_table(spark, data_dir, "requests", pace.files_per_batch)
+    ratings = stream_table(spark, data_dir, "ratings", pace.files_per_batch)
+    valid = accepted(validate(requests)).select("request_id", "received_at", "user_id", "movie_id")
+    events = valid.unionByName(ratings.dropna(subset=["user_id", "movie_id", "rated_at"]), allowMissingColumns=True)
     output = output_folder(spark, output_dir)
-    seen_requests = CommitTable(output / "seen_requests", requests.schema)
+    seen_requests = CommitTable(output / "seen_requests", valid.schema)
     seen_ratings = CommitTable(output / "seen_ratings", ratings.schema)
     outcomes = CommitTable(output / "request_outcomes", OUTCOMES, key=["request_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as events:
-            is_request = "request_id IS NOT NULL"
-            commit_together(
-                batch_id, (seen_requests, events.where(is_request)), (seen_ratings, events.where(f"NOT {is_request}"))
-            )
+        is_request = F.isnotnull("request_id")
+        with cached(batch) as both:
+            commit_together(batch_id, {seen_requests: both.where(is_request), seen_ratings: both.where(~is_request)})
         affected = seen_requests.read_commit(batch_id)
         if not outcomes.is_new():
-            affected = affected.union(stage(_followed_by(seen_requests.read(), seen_ratings.read_commit(batch_id))))
-        labelled = with_outcomes(affected, seen_ratings.read()).where("line_no IS NOT NULL")
-        outcomes.commit(labelled.distinct(), batch_id)
+            affected = affected.union(_followed_by(seen_requests.read(), seen_ratings.read_commit(batch_id)))
+        with cached(affected.distinct()) as unsettled:
+            labelled = with_outcomes(unsettled, _within_reach_of(seen_ratings.read(), unsettled))
+            outcomes.commit(labelled.where("line_no IS NOT NULL"), batch_id)
 
-    run_stream(requests.unionByName(ratings, allowMissingColumns=True), update, checkpoint_of(outcomes), pace)
+    run_stream(events, update, checkpoint_of(outcomes), pace)
     return outcomes.read()

@@ -1,12 +1,13 @@
 """Running a stream into commit tables."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelcast.session import run_together
+from reelcast.frames import run_together
 from reelcast.sources.commit_table import CommitTable
 from reelcast.sources.storage import Location
 
@@ -29,6 +30,7 @@ def run_stream(
     pace: Pace,
     output_mode: str = "append",
 ) -> None:
+    """Hand each micro-batch and its id to ``handle_batch``, and wait for the stream to end."""
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(**trigger)
     query = writer.start(checkpointLocation=checkpoint.path)
@@ -50,10 +52,10 @@ def keep_current(aggregates: DataFrame, key: Sequence[str], folder: Location, pa
     return table.read()
 
 
-def commit_together(batch_id: int, *commits: tuple[CommitTable, DataFrame]) -> None:
+def commit_together(batch_id: int, commits: Mapping[CommitTable, DataFrame]) -> None:
     """Commit a micro-batch to several tables. After a stop, only those that still lack it get it."""
-    writes = [lambda table=table, rows=rows: table.commit(rows, batch_id) for table, rows in commits]
-    run_together(commits[0][1].sparkSession, *writes)
+    spark = next(iter(commits.values())).sparkSession
+    run_together(spark, *(partial(table.commit, rows, batch_id) for table, rows in commits.items()))
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelcast.jobs import JOBS
-from reelcast.operators import audits, joins
+from reelcast.operators import delivered_splits, joins
 from reelcast.sources import delimited
 from tests.support import ARROW_COLUMNS, JOB_SQL, assert_matches_sql, write_tables
 
@@ -20,9 +20,8 @@ def as_if_large(no_broadcast, monkeypatch):
     """Send small data down the paths that large data takes: salted joins, and files cut into pieces and blocks."""
     monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 0.2)
     monkeypatch.setattr(joins, "HOT_KEY_SHARE", 0.2)
-    monkeypatch.setattr(delimited, "LONG_FILE_BYTES", 60)
     monkeypatch.setattr(delimited, "LINES_PER_PIECE", 4)
-    monkeypatch.setattr(audits, "LINES_PER_BLOCK", 2)
+    monkeypatch.setattr(delivered_splits, "LINES_PER_BLOCK", 2)
 
 
 @pytest.mark.parametrize("name", JOB_SQL)
