@@ -1,51 +1,89 @@
-"""Strict JSON parsing with built-in functions, for input that is to be rejected rather than repaired."""
+"""Strict JSON parsing with built-in functions, for input that is to be rejected rather than repaired.
 
-from collections.abc import Iterable
+``from_json`` alone is too forgiving: it ignores whatever follows the object and reads any value as a string.
+"""
+
+import re
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, VariantType
 
-from reelcast.functions.columns import matches
+from reelcast.functions.columns import matches, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 
 
-def is_object(text: Column) -> Column:
-    """Whether ``text`` is strict JSON that holds exactly one object.
+class JsonType(NamedTuple):
+    """``plain`` is a regular expression for the usual spelling. ``read`` takes any variant, giving null if wrong."""
 
-    Spark's parser stops at the end of the first value and ignores the rest. So the text is parsed inside an array
-    that ends with a seal made of its own hash. The seal is the second element only if nothing trails the object.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"__seal":"'), seal, F.lit('"}]'))
-    second = F.get(F.from_json(sealed, "array<struct<__seal: string>>", _STRICT), 1)
-    return text.rlike(r"\A\s*\{") & second["__seal"].eqNullSafe(seal)
+    spark_type: DataType
+    plain: str
+    read: Callable[[Column], Column]
 
 
-def members(text: Column, names: Iterable[str]) -> Column:
-    """A struct of an object's named members as variants, which keep their JSON types. Of a repeat the last counts."""
-    return F.from_json(text, StructType([StructField(name, VariantType()) for name in names]), _STRICT)
+def _read_integer(value: Column) -> Column:
+    kind, text, number = F.schema_of_variant(value), value.try_cast("string"), value.try_cast("double")
+    is_whole = (number == F.rint(number)) & (number < 2.0**63)
+    return (
+        F.when(kind == "BIGINT", value.try_cast("bigint"))
+        .when(kind == "DOUBLE", F.when(is_whole, number.try_cast("bigint")))
+        .when(matches(text, "-?[0-9]++"), text.try_cast("bigint"))
+    )
 
 
-def as_string(value: Column) -> Column:
-    """The variant's text if it is a JSON string, else null."""
+def _read_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def as_strings(value: Column) -> Column:
-    """The variant's elements if it is a JSON array of strings and nothing else, perhaps empty; else null."""
+def _read_strings(value: Column) -> Column:
     elements = value.try_cast("array<string>")
     has_only_strings_and_nulls = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
     return F.when(has_only_strings_and_nulls & F.forall(elements, F.isnotnull), elements)
 
 
-def as_integer(value: Column) -> Column:
-    """The variant's value if it fits 64 bits and is a whole number (``25``, ``25.0``) or digits (``"25"``)."""
-    kind, text, number = F.schema_of_variant(value), value.try_cast("string"), value.try_cast("double")
-    is_whole = (number == F.rint(number)) & (number < 2.0**63)
-    return (
-        F.when(kind == "BIGINT", value.try_cast("bigint"))
-        .when(kind == "DOUBLE", F.when(is_whole, number.try_cast("bigint")))
-        .when(matches(text, "-?[0-9]++"), text.try_cast("bigint"))
-    )
+# An integer fits 64 bits and is a number of whole value (25, 25.0) or a string of digits ("25").
+INTEGER = JsonType(LongType(), "-?(?:0|[1-9][0-9]{0,17})", _read_integer)
+STRING = JsonType(StringType(), _PLAIN_STRING, _read_string)
+STRINGS = JsonType(ArrayType(StringType()), rf"\[(?:{_PLAIN_STRING}(?:, ?{_PLAIN_STRING})*+)?\]", _read_strings)
+
+
+def _is_plain(text: Column, members: Mapping[str, JsonType]) -> Column:
+    """Whether ``text`` is a one-line object of known members only, each spelled in the usual way for its type."""
+    member = "|".join(f'"{re.escape(name)}": ?{kind.plain}' for name, kind in members.items())
+    return matches(text, rf"\{{(?:{member})(?:, ?(?:{member}))*+\}}")
+
+
+def _is_object(text: Column) -> Column:
+    """Whether ``text`` is strict JSON that holds exactly one object.
+
+    The text is parsed inside an array that ends with a seal made of its own hash. The seal comes out as the
+    second element only if the object is well-formed and nothing trails it.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"__seal":"'), seal, F.lit('"}]'))
+    second = F.get(F.from_json(sealed, "array<struct<__seal: string>>", _STRICT), 1)
+    return text.rlike(r"\A\s*\{") & (second["__seal"] == seal)
+
+
+def _checked_members(text: Column, members: Mapping[str, JsonType]) -> Column:
+    """The members read through variants, which keep their JSON types. The lambda lets all share one parse."""
+
+    def read(sent: Column) -> Column:
+        return record(**{name: kind.read(sent[name]) for name, kind in members.items()})
+
+    variants = F.from_json(text, StructType([StructField(name, VariantType()) for name in members]), _STRICT)
+    return F.get(F.transform(F.array(variants), read), 0)
+
+
+def parse_object(text: Column, members: Mapping[str, JsonType]) -> Column:
+    """A struct of the typed ``members`` if ``text`` is strict JSON holding exactly one object, else null.
+
+    A member that is absent or has another type is null. Other members are ignored, and of a repeated one the
+    last counts. Nearly all text is plain, and takes a path that is several times cheaper than checking each type.
+    """
+    typed = F.from_json(text, StructType([StructField(name, kind.spark_type) for name, kind in members.items()]))
+    return F.when(_is_plain(text, members), typed).when(_is_object(text), _checked_members(text, members))

@@ -3,6 +3,7 @@
 from reelcast.plans import (
     audits,
     daily,
+    deployment,
     evaluation,
     experiments,
     features,
@@ -70,6 +71,7 @@ JOBS = {
         training.train_random_forest,
         training.train_both_models,
         daily.daily_training_run,
+        deployment.promote_new_model,
         experiments.cross_validate_logistic,
         experiments.cross_validate_forest,
         experiments.evaluate_on_user_holdout,

@@ -4,7 +4,9 @@ An encoded row is sparse: a year, one character per genre in ``genre_flags``, an
 features that are 1. It stays that small however many features there are.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from reelcast.functions.movies import GENRES, genre_flags, release_year
 from reelcast.functions.users import NULL_CATEGORY, USER_ATTRIBUTES, user_categories
 
 MAX_USER_FEATURES = 4096
+FLAGS_PER_NUMBER = 60
 
 YEAR_FEATURE = "ReleaseYear"
 USER_FEATURES = tuple(f"{column}_feature" for column in USER_ATTRIBUTES)
@@ -55,6 +58,25 @@ class Encoder:
 
         return cls(GENRES, ordered("gender", str), ordered("age", int), ordered("occupation", str))
 
+    @classmethod
+    def covering(cls, encoders: Iterable["Encoder"]) -> "Encoder":
+        """Encodings that know every value of any of these, so that rows are encoded once for several models."""
+        blocks = [{}, {}, {}, {}]
+        for encoder in encoders:
+            for block_no, value in encoder._indicators():
+                blocks[block_no].setdefault(value)
+        return cls(*map(tuple, blocks))
+
+    def _indicators(self) -> list[tuple[int, object]]:
+        """The block and the value of each 0/1 feature, in order."""
+        blocks = (self.genres, self.genders, self.ages, self.occupations)
+        return [(block_no, value) for block_no, values in enumerate(blocks) for value in values]
+
+    def numbers_of(self, other: "Encoder") -> list[int]:
+        """For each feature of ``other``, the number that it has here, or 0 if it has none."""
+        numbers = {indicator: number for number, indicator in enumerate(self._indicators(), 1)}
+        return [0, *(numbers.get(indicator, 0) for indicator in other._indicators())]
+
     def with_scaler(self, year_mean: float, year_scale: float) -> "Encoder":
         return replace(self, year_mean=year_mean, year_scale=year_scale)
 
@@ -99,7 +121,7 @@ class Encoder:
             place = F.array_position(literal_array(values, "bigint" if column == "age" else "string"), F.col(column))
             if None in values:
                 place = F.coalesce(place, F.lit(values.index(None) + 1))
-            features[name] = F.get(literal_array([None, *numbers], "int"), place.cast("int"))
+            features[name] = (F.nullifzero(place) + (numbers.start - 1)).cast("int")
         return features
 
     def encode_users(self, users: DataFrame) -> DataFrame:
@@ -112,31 +134,38 @@ class Encoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the indicator columns to rows that hold ``genres`` (an array), ``gender``, ``age`` and ``occupation``."""
-        flags = F.transform(literal_array(self.genres), lambda genre: F.array_contains("genres", genre).cast("int"))
-        return rows.withColumns({"genre_flags": F.array_join(flags, ""), **self._user_features()})
+        flags = (F.when(F.array_contains("genres", genre), "1").otherwise("0") for genre in self.genres)
+        return rows.withColumns({"genre_flags": F.concat_ws("", *flags), **self._user_features()})
+
+    def scale[Years](self, years: Years) -> Years:
+        """Standardise one year, an array of them or a column."""
+        return (years - self.year_mean) / self.year_scale
 
     def year_scaled(self) -> Column:
-        return (F.col("release_year") - self.year_mean) / self.year_scale
+        return self.scale(F.col("release_year"))
 
     def genre_features(self) -> dict[int, Column]:
-        """By feature number, whether an encoded row has each genre."""
-        return {number: F.substring("genre_flags", number, 1) == "1" for number in range(1, 1 + len(self.genres))}
+        """By feature number, 1 or 0 for each genre of an encoded row. Flags are cheapest to read as binary digits."""
+        features = {}
+        for numbers in batched(range(1, 1 + len(self.genres)), FLAGS_PER_NUMBER):
+            bits = F.conv(F.substring("genre_flags", numbers[0], len(numbers)), 2, 10).cast("bigint")
+            features |= {number: F.getbit(bits, F.lit(numbers[-1] - number)) for number in numbers}
+        return features
 
     def set_features(self) -> Column:
         """The ascending numbers of the 0/1 features that are 1 in an encoded row."""
-        genres = (F.when(is_set, number).otherwise(0) for number, is_set in self.genre_features().items())
+        genres = (flag * number for number, flag in self.genre_features().items())
         return F.array_remove(F.array(*genres, *map(F.zeroifnull, USER_FEATURES)), 0)
 
     def feature_values(self) -> list[Column]:
         """Every feature of an encoded row, in order and with the type that the signature gives it."""
-        values = [self.year_scaled(), *(is_set.cast("long") for is_set in self.genre_features().values())]
+        values = [self.year_scaled(), *(flag.cast("long") for flag in self.genre_features().values())]
         for name, numbers in self.user_feature_numbers.items():
             values += [F.equal_null(name, F.lit(number)).cast("double") for number in numbers]
         return values
 
     def dense(self, row: Row) -> list[float]:
         """``feature_values`` for one collected row."""
-        year = (row.release_year - self.year_mean) / self.year_scale
         ones = {row[name] for name in USER_FEATURES}
         user_features = (float(number in ones) for number in range(1 + len(self.genres), self.n_features))
-        return [year, *map(float, row.genre_flags), *user_features]
+        return [self.scale(row.release_year), *map(float, row.genre_flags), *user_features]

@@ -13,7 +13,7 @@ from reelcast.functions.metrics import SCORES
 from reelcast.models.model import Model
 from reelcast.models.store import load_encoder, publish_model, save_encoder
 from reelcast.models.tracking import Run, Tracker
-from reelcast.models.training import TrainingData, fit_model, predict_held_out, scores_by_part
+from reelcast.models.training import TrainingData, fit_model, predict, scores_by_part
 from reelcast.operators.features import FeatureTable, feature_table
 from reelcast.operators.splits import stratified_test_rows
 from reelcast.sources.sinks import save_table
@@ -90,11 +90,11 @@ def train_and_record(
 ) -> tuple[Model, dict]:
     """Fit one model and score its test rows, log all that under ``run``, and register, save and publish the model."""
     run.log_params(model_type=params.model_type, **asdict(holdout.split), **asdict(params))
-    fit = fit_model(holdout.data, params, TEST_PART)
-    scores = scores_by_part(predict_held_out(holdout.data.patterns, {TEST_PART: fit}))[TEST_PART]
-    run.log_params(**fit.report)
+    model = fit_model(holdout.data, params, TEST_PART)
+    scores = scores_by_part(predict(holdout.data.patterns.where(F.col("part") == TEST_PART), model))[TEST_PART]
+    run.log_params(**model.fit_report)
     run.log_metrics({name: scores[name] for name in SCORES})
-    tracker.log_model(run, fit.model, holdout.input_example)
+    tracker.log_model(run, model, holdout.input_example)
     if publish_to:
         publish_model(tracker.model_folder(params.model_type, run.run_id), publish_to)
-    return fit.model, scores
+    return model, scores

@@ -1,75 +1,96 @@
 """Fitted models, each complete with its scaler and encodings, and how they score rows."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelcast.config import FOREST, LOGISTIC
 from reelcast.functions.columns import literal_array
 from reelcast.functions.ratings import sigmoid
-from reelcast.models.encoder import FEATURE_COLUMNS, INDICATOR_COLUMNS, USER_FEATURES, Encoder
-from reelcast.models.trees import Forest, Tree, check_size, mean_leaf_share, value_matrix
+from reelcast.models.encoder import FEATURE_COLUMNS, USER_FEATURES, Encoder
+from reelcast.models.patterns import indicator_matrix
+from reelcast.models.trees import Forest, check_size, mean_leaf_share, value_matrix
 
 
 @dataclass(frozen=True, eq=False)
 class LogisticModel:
+    """One weight per feature. For a newly fitted model, ``fit_report`` says whether and when the fit converged."""
+
     model_type: ClassVar[str] = LOGISTIC
 
     encoder: Encoder
     intercept: float
     weights: list[float]
+    fit_report: Mapping[str, object] = field(default_factory=dict)
 
     def movie_log_odds(self) -> Column:
         """What the year and the genres of an encoded row add to the log-odds."""
-        genres = self.encoder.genre_features().items()
-        terms = (F.when(is_set, self.weights[number]).otherwise(0.0) for number, is_set in genres)
-        return sum(terms, self.encoder.year_scaled() * self.weights[0])
+        genres = (flag * self.weights[number] for number, flag in self.encoder.genre_features().items())
+        return sum(genres, self.encoder.year_scaled() * self.weights[0])
 
     def user_log_odds(self) -> Column:
         """The rest of the log-odds: the intercept and the user's three features."""
         weights = literal_array(self.weights, "double")
         return sum((F.zeroifnull(F.get(weights, name)) for name in USER_FEATURES), F.lit(self.intercept))
 
-    def probability(self, spark: SparkSession, where: Column | bool = True) -> Column:
-        """The probability of engagement for encoded rows; null outside ``where``."""
-        return F.when(F.lit(where), sigmoid(self.movie_log_odds() + self.user_log_odds()))
+    def probability(self) -> Column:
+        """The probability of engagement for rows in the model's own encoding."""
+        return sigmoid(self.movie_log_odds() + self.user_log_odds())
+
+    def score_batch(self, years_scaled: np.ndarray, indicators: np.ndarray) -> np.ndarray:
+        log_odds = self.intercept + self.weights[0] * years_scaled + self.weights[1:] @ indicators[1:]
+        return np.exp(-np.logaddexp(0, -log_odds))
 
 
 @dataclass(frozen=True, eq=False)
 class ForestModel:
+    """Its probability is the mean, over the trees, of the engaged share of the leaf that a row reaches."""
+
     model_type: ClassVar[str] = FOREST
 
     encoder: Encoder
     forest: Forest
 
-    def probability(self, spark: SparkSession, where: Column | bool = True) -> Column:
-        """The probability of engagement for encoded rows; null outside ``where``, which saves the work too."""
-        check_size(self.forest.trees)
-        shared = spark.sparkContext.broadcast([tuple(tree) for tree in self.forest.trees])
-        year_cuts, n_genres, n_features = self.forest.year_cuts, len(self.encoder.genres), self.encoder.n_features
+    @property
+    def fit_report(self) -> Mapping[str, object]:
+        return {"n_nodes": sum(len(tree.feature) for tree in self.forest.trees)}
 
-        @F.arrow_udf("double")
-        def forest_probability(year: pa.Array, *indicators: pa.Array) -> pa.Array:
-            wanted = year.is_valid().to_numpy(zero_copy_only=False)
-            rows = pa.record_batch([year, *indicators], FEATURE_COLUMNS).filter(wanted)
-            trees = [Tree(*fields) for fields in shared.value]
-            probability = np.zeros(len(year))
-            probability[wanted] = mean_leaf_share(trees, value_matrix(rows, year_cuts, n_genres, n_features))
-            return pa.array(probability, mask=~wanted)
+    def probability(self) -> Column:
+        """The probability of engagement for rows in the model's own encoding."""
+        return probability_by(F.lit(0), {0: self}, self.encoder)
 
-        return forest_probability(F.when(F.lit(where), self.encoder.year_scaled()), *INDICATOR_COLUMNS)
+    def score_batch(self, years_scaled: np.ndarray, indicators: np.ndarray) -> np.ndarray:
+        return mean_leaf_share(self.forest.trees, value_matrix(years_scaled, indicators, self.forest.year_cuts))
 
 
 Model = LogisticModel | ForestModel
 
 
-def with_probability(rows: DataFrame, model: Model, name: str, where: Column | bool = True) -> DataFrame:
-    """Score rows that hold ``release_year``, ``genres``, ``gender``, ``age`` and ``occupation`` as they are.
+def probability_by(choice: Column, models: Mapping[int, Model], encoder: Encoder) -> Column:
+    """Each row's probability from the model that ``choice`` names, or null if it names none, in one pass.
 
-    They pass through the model's own scaler and encodings, so one frame can be scored by several models in turn.
+    The rows are encoded by ``encoder``, which must know each of their values that a model knows. Each model picks
+    its own features out of those and applies its own scaler. The models' size is checked, as every task gets them.
     """
-    return model.encoder.encode(rows).select(*rows.columns, model.probability(rows.sparkSession, where).alias(name))
+    check_size([tree for model in models.values() if model.model_type == FOREST for tree in model.forest.trees])
+    scorers = [(key, model, encoder.numbers_of(model.encoder)) for key, model in models.items()]
+
+    @F.arrow_udf("double")
+    def model_probability(keys: pa.Array, *features: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(features), FEATURE_COLUMNS)
+        probabilities = np.full(len(batch), np.nan)
+        for key, model, own_features in scorers:
+            is_chosen = pc.equal(keys, key).fill_null(False).to_numpy(zero_copy_only=False)
+            if rows := batch.filter(is_chosen):
+                years_scaled = model.encoder.scale(rows["release_year"].to_numpy())
+                indicators = indicator_matrix(rows, len(encoder.genres), encoder.n_features)
+                probabilities[is_chosen] = model.score_batch(years_scaled, indicators[own_features])
+        return pa.array(probabilities, mask=np.isnan(probabilities))
+
+    return model_probability(choice, *FEATURE_COLUMNS)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.models.encoder import FEATURE_COLUMNS
+from reelcast.models.encoder import FEATURE_COLUMNS, USER_FEATURES
 from reelcast.sources.scratch import stage
 
 PATTERN_KEY = ("part", "engagement", *FEATURE_COLUMNS)
@@ -46,7 +46,17 @@ def genre_matrix(genre_flags: pa.Array, n_genres: int) -> np.ndarray:
     return characters.reshape(n_rows, n_genres).T == ord("1")
 
 
-def blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def indicator_matrix(rows: pa.RecordBatch, n_genres: int, n_features: int) -> np.ndarray:
+    """The 0/1 features of a batch of encoded rows, one matrix row per feature number. Row 0 is all zeros."""
+    indicators = np.zeros((n_features, len(rows)), np.int8)
+    indicators[1 : 1 + n_genres] = genre_matrix(rows["genre_flags"], n_genres)
+    for name in USER_FEATURES:
+        indicators[rows[name].fill_null(0).to_numpy(), np.arange(len(rows))] = 1
+    indicators[0] = 0
+    return indicators
+
+
+def _blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Arrow batches joined into blocks that are large enough for numpy to be efficient."""
     pending = []
     for batch in filter(len, batches):
@@ -86,7 +96,7 @@ def partial_sums(patterns: DataFrame, summarise: Summary) -> DataFrame:
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
-        for block in blocks_of(batches):
+        for block in _blocks_of(batches):
             for key, vector in summarise(block):
                 totals[key] = totals.get(key, 0.0) + vector
         yield _pack_sums(totals)

@@ -20,7 +20,7 @@ from reelcast.models.patterns import PATTERNS_PER_BLOCK
 from reelcast.operators.joins import lookup
 from reelcast.sources.scratch import stage
 
-MAX_ROWS_PER_SLICE = 2_000_000
+MAX_ROWS_PER_SLICE = 250_000
 
 _SOLUTION = pa.schema(
     {

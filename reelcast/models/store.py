@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -92,9 +92,7 @@ class ModelStore:
         if not versions:
             return {}
         if sum(self.catalogue[version].n_nodes for version in versions) > MAX_FOREST_NODES:
-            if len(versions) == 1:
-                raise TooLargeError(f"stored model {versions[0]} has over {MAX_FOREST_NODES} nodes")
-            return {version: self.load([version])[version] for version in versions}
+            raise TooLargeError(f"stored models {versions} have over {MAX_FOREST_NODES} nodes between them")
         table = self._table.where(F.col("model_version").isin(versions)).toArrow()
         encodings = table.select(_ENCODER_FIELDS).to_pylist()
         return {
@@ -116,11 +114,15 @@ class ModelStore:
         row = self._table.where(F.col("model_version") == self.newest_version()).select(*_ENCODER_FIELDS).first()
         return _encoder(row.asDict())
 
+    def live_entry(self) -> Row | None:
+        """The catalogue entry of the model that went live last, if there is any."""
+        return max(self.catalogue.values(), key=lambda entry: (entry.loaded_at, entry.model_version), default=None)
+
     def live_model_info(self) -> dict:
-        """Version, type, feature count and load time of the model that went live last."""
-        if not self.catalogue:
+        """Version, type, feature count and load time of the live model."""
+        entry = self.live_entry()
+        if entry is None:
             return {"status": "not_loaded"}
-        entry = max(self.catalogue.values(), key=lambda entry: (entry.loaded_at, entry.model_version))
         described = {name: entry[name] for name in ("model_version", "model_type", "feature_count")}
         return {"status": "loaded", **described, "loaded_at": entry.loaded_at.isoformat()}
 

@@ -7,11 +7,9 @@ import numpy as np
 import pyarrow as pa
 
 from reelcast.errors import MalformedInputError, TooLargeError
-from reelcast.models.encoder import USER_FEATURES
-from reelcast.models.patterns import genre_matrix
 
-# A little more than 200 complete trees of depth 15.
-MAX_FOREST_NODES = 1 << 24
+# A little more than five forests of 200 complete trees of depth 15. Real trees are far from complete.
+MAX_FOREST_NODES = 1 << 26
 
 # The feature number of the year, and the one that marks a leaf.
 YEAR = 0
@@ -51,17 +49,13 @@ class Forest(NamedTuple):
 def check_size(trees: Sequence[Tree]) -> None:
     """Refuse trees that are too large to broadcast."""
     if sum(len(tree.feature) for tree in trees) > MAX_FOREST_NODES:
-        raise TooLargeError(f"the forest has over {MAX_FOREST_NODES} nodes, too many to send to every task")
+        raise TooLargeError(f"the trees have over {MAX_FOREST_NODES} nodes, too many to send to every task")
 
 
-def value_matrix(rows: pa.RecordBatch, year_cuts: np.ndarray, n_genres: int, n_features: int) -> np.ndarray:
-    """The feature values of encoded rows as the trees see them, one matrix row per feature."""
-    values = np.zeros((n_features, len(rows)), np.min_scalar_type(-len(year_cuts) - 2))
-    values[1 : 1 + n_genres] = genre_matrix(rows["genre_flags"], n_genres)
-    # A user value that sets no feature marks the year's row, which is filled afterwards.
-    for name in USER_FEATURES:
-        values[rows[name].fill_null(YEAR).to_numpy(), np.arange(len(rows))] = 1
-    values[YEAR] = np.searchsorted(year_cuts, rows["release_year"].to_numpy())
+def value_matrix(years: np.ndarray, indicators: np.ndarray, year_cuts: np.ndarray) -> np.ndarray:
+    """An ``indicator_matrix`` with the years filled in, which gives the feature values as the trees see them."""
+    values = indicators.astype(np.min_scalar_type(-len(year_cuts) - 2))
+    values[YEAR] = np.searchsorted(year_cuts, years)
     return values
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelcast.config import ENGAGEMENT_THRESHOLD
 from reelcast.errors import EmptyFeatureTableError
-from reelcast.frames import small_table
+from reelcast.frames import small_table, spread
 from reelcast.functions.columns import record, total
 from reelcast.functions.movies import genre_string, release_year
 from reelcast.functions.ratings import engagement
@@ -107,7 +107,7 @@ def feature_table(
 ) -> FeatureTable:
     """Fit the preprocessing and apply it. ``staged`` runs the joins once for callers that read the rows often."""
     encoder = Encoder.fit(users)
-    rows = encoded_ratings(ratings, movies, users, encoder, threshold)
+    rows = encoded_ratings(spread(ratings, "line_no"), movies, users, encoder, threshold)
     if staged:
         rows = stage(rows)
     years = year_statistics(rows).first()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelcast.functions.columns import floor_div, record, unfold
 from reelcast.sources.scratch import stage
 
-HOT_KEY_SHARE = 0.001
 HOT_KEY_SAMPLE = 0.01
 MAX_SALTS = 1024
 
@@ -24,11 +23,11 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else stage(rows)
 
 
-def _is_hot(rows: DataFrame, on: Sequence[str]) -> Column:
-    """A condition that holds for the frequent keys of ``rows``, of which there are at most 1 / HOT_KEY_SHARE."""
+def _is_hot(rows: DataFrame, on: Sequence[str], n_keys: int) -> Column:
+    """A condition that holds for at most ``n_keys`` keys, among them all that have over 1 / ``n_keys`` of the rows."""
     key_hash = F.xxhash64(*on)
     sample = rows.select(key_hash.alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
-    (hot_hashes,) = sample.stat.freqItems(["key_hash"], HOT_KEY_SHARE).first()
+    (hot_hashes,) = sample.stat.freqItems(["key_hash"], 1 / n_keys).first()
     return key_hash.isin(hot_hashes) if hot_hashes else F.lit(False)
 
 
@@ -43,8 +42,8 @@ def lookup(
     """
     if fits_broadcast(details):
         return rows.join(F.broadcast(details), list(on), how)
-    is_hot = _is_hot(rows if keys_from is None else keys_from, on)
     n_salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    is_hot = _is_hot(rows if keys_from is None else keys_from, on, n_keys=n_salts)
     salted = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
     copied = details.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
     return salted.join(copied, [*on, "salt"], how).drop("salt")

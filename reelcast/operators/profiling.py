@@ -1,5 +1,7 @@
 """Describing and cleaning a dataset: totals, class balance, active users and consecutive ids."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from reelcast.functions.ratings import engagement
 from reelcast.operators.features import is_matched, with_match_status
 from reelcast.operators.ranking import number_rows
 from reelcast.operators.splits import exact_share
+from reelcast.sources.scratch import stage
 
 # 2^14 registers give a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -41,6 +44,12 @@ def class_balance(
     return classes.select(F.inline("classes")).where("n_ratings > 0")
 
 
+def row_counts(**tables: DataFrame) -> DataFrame:
+    """The ``name`` and ``n_rows`` of each table."""
+    sizes = (table.agg(F.lit(name).alias("name"), F.count("*").alias("n_rows")) for name, table in tables.items())
+    return reduce(DataFrame.union, sizes)
+
+
 def stage_row_counts(
     ratings: DataFrame, movies: DataFrame, users: DataFrame, test_size: float = TEST_SIZE
 ) -> DataFrame:
@@ -55,11 +64,8 @@ def stage_row_counts(
     n_feature_rows = F.when(F.col("year_known") > 0, F.col("with_user")).otherwise(0)
     n_test = -floor_div(-n_feature_rows.cast("decimal(19, 0)") * share.numerator, share.denominator)
     stages = {name: F.col(name) for name in funnel.columns} | {"train": n_feature_rows - n_test, "test": n_test}
-    return (
-        funnel.select(unfold(record(stage=name, n_rows=n_rows) for name, n_rows in stages.items()))
-        .union(movies.select(F.lit("movies"), F.count("*")))
-        .union(users.select(F.lit("users"), F.count("*")))
-    )
+    listed = funnel.select(unfold(record(stage=name, n_rows=n_rows) for name, n_rows in stages.items()))
+    return listed.union(row_counts(movies=movies, users=users))
 
 
 def dataset_profile(ratings: DataFrame) -> DataFrame:
@@ -134,7 +140,7 @@ def user_activity(ratings: DataFrame, users: DataFrame, min_ratings: int = MIN_R
 
 def consecutive_ids(details: DataFrame, used_ids: DataFrame, key: str) -> DataFrame:
     """The rows of ``details`` whose ``key`` is among ``used_ids``, with ``new_<key>`` counting from 1 in its order."""
-    return number_rows(details.join(used_ids.select(key), key, "semi"), [key], f"new_{key}")
+    return stage(number_rows(details.join(used_ids.select(key), key, "semi"), [key], f"new_{key}"))
 
 
 def distinct_ids(ratings: DataFrame) -> DataFrame:

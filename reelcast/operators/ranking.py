@@ -38,14 +38,14 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str],
 def number_in_blocks(rows: DataFrame, block: Column, name: str) -> DataFrame:
     """Add ``name``, counting from 1, to rows that are in order already: by ``block``, and within each block.
 
-    A block must lie within one partition. Its rows are numbered there, and only one count per block is collected
-    to work out where each block starts. The rows are staged, so no retry can number them differently.
+    A block must lie within one partition. Its rows are numbered there, and only one row per block is collected
+    and broadcast, to shift it to where it starts. The rows are staged, so no retry can number them differently.
     """
     marked = stage(rows.withColumns({"block": block, name: F.monotonically_increasing_id()}))
     blocks = sorted(marked.groupBy("block").agg(F.min(name).alias("first_id"), F.count("*").alias("size")).collect())
     starts = accumulate((found.size for found in blocks), initial=1)
     shifts = ({"block": found.block, "shift": start - found.first_id} for found, start in zip(blocks, starts))
-    shifted = lookup(marked, small_table(rows.sparkSession, shifts, "block bigint, shift bigint"), ["block"])
+    shifted = marked.join(F.broadcast(small_table(rows.sparkSession, shifts, "block bigint, shift bigint")), "block")
     return shifted.select(*rows.columns, (F.col(name) + F.col("shift")).alias(name))
 
 

@@ -14,6 +14,7 @@ from reelcast.operators.features import median_year
 from reelcast.operators.joins import lookup
 from reelcast.operators.ranking import first_per_key, number_rows
 from reelcast.operators.years import filled_year
+from reelcast.sources.scratch import stage
 
 # The places that one 64-bit number has a bit for.
 BLOCK_SIZE = 64
@@ -22,8 +23,9 @@ BLOCK_SIZE = 64
 def _ranked_catalogue(movies: DataFrame, model: LogisticModel, fill_year: float | None) -> DataFrame:
     """The movies that have a year, with their ``movie_term`` and their ``place`` from 0; ties go to the smaller id."""
     dated = model.encoder.encode_movies(movies).withColumn("release_year", filled_year(fill_year))
-    terms = dated.where("release_year IS NOT NULL").select("movie_id", model.movie_log_odds().alias("movie_term"))
-    return number_rows(terms, [F.desc("movie_term"), "movie_id"], "place").withColumn("place", F.col("place") - 1)
+    terms = stage(dated.select("movie_id", model.movie_log_odds().alias("movie_term"))).dropna()
+    ranked = number_rows(terms, [F.desc("movie_term"), "movie_id"], "place")
+    return stage(ranked.withColumn("place", F.col("place") - 1))
 
 
 def _first_free_places(taken: DataFrame, users: DataFrame, n: int) -> DataFrame:
@@ -34,7 +36,9 @@ def _first_free_places(taken: DataFrame, users: DataFrame, n: int) -> DataFrame:
     """
     place, block, bits = F.col("place"), F.col("block"), F.zeroifnull("bits")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % BLOCK_SIZE).cast("int"))
-    blocks = taken.groupBy("user_id", floor_div(place, BLOCK_SIZE).alias("block")).agg(F.bit_or(bit).alias("bits"))
+    # The join below would add this filter to one use of the blocks; with it on both, they share one shuffle.
+    keyed = taken.withColumn("block", floor_div(place, BLOCK_SIZE)).where("user_id IS NOT NULL AND block IS NOT NULL")
+    blocks = keyed.groupBy("user_id", "block").agg(F.bit_or(bit).alias("bits"))
     after_crowded = blocks.where(F.bit_count(bits) > BLOCK_SIZE - n).select("user_id", (block + 1).alias("block"))
     searched = after_crowded.union(users.select("user_id", F.lit(0))).join(blocks, ["user_id", "block"], "left")
 
@@ -51,8 +55,7 @@ def top_unrated_movies(
     if not 1 <= n <= BLOCK_SIZE:
         raise ValueError(f"n must be from 1 to {BLOCK_SIZE}, not {n}")
     ranked = _ranked_catalogue(movies, model, median_year(ratings, movies, users))
-    rated = ratings.select("user_id", "movie_id").where("user_id IS NOT NULL")
-    taken = lookup(rated, ranked.select("movie_id", "place"), ["movie_id"])
+    taken = lookup(ratings.select("user_id", "movie_id"), ranked.select("movie_id", "place"), ["movie_id"])
     user_terms = model.encoder.encode_users(users).select("user_id", model.user_log_odds().alias("user_term"))
     chosen = _first_free_places(taken, users, n).join(user_terms, "user_id")
 

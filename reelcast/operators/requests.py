@@ -1,6 +1,6 @@
 """Scoring requests: strict validation of their JSON bodies, and the ratings that follow them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.functions import strict_json
@@ -12,33 +12,25 @@ from reelcast.operators.joins import next_event
 
 OUTCOME_HORIZON_SECONDS = 7 * SECONDS_PER_DAY
 
-# The members of a request with how each is read, in the order in which faults are reported.
+# The members of a request with their types, in the order in which faults are reported.
 MEMBERS = {
-    "user_id": strict_json.as_integer,
-    "movie_id": strict_json.as_integer,
-    "age": strict_json.as_integer,
-    "gender": strict_json.as_string,
-    "occupation": strict_json.as_string,
-    "genres": strict_json.as_strings,
-    "release_year": strict_json.as_integer,
+    "user_id": strict_json.INTEGER,
+    "movie_id": strict_json.INTEGER,
+    "age": strict_json.INTEGER,
+    "gender": strict_json.STRING,
+    "occupation": strict_json.STRING,
+    "genres": strict_json.STRINGS,
+    "release_year": strict_json.INTEGER,
 }
 
 
-def _computed_once(**columns: Column) -> Column:
-    """Costly columns that later filters read rather than compute again.
-
-    Spark copies a plain column's expression into every filter that it pushes down, but leaves a generator alone.
-    """
-    return unfold([record(**columns)])
-
-
 def validate(requests: DataFrame) -> DataFrame:
     """Add the typed members of ``body``, ``is_valid``, a ``status``, and the first faulty member as ``bad_field``.
 
     The status is ``valid``, ``not_an_object`` (anything but strict JSON holding one object), ``missing`` or
     ``wrong_type``. An integer may be sent as ``25``, ``25.0`` or ``"25"``; nothing else is converted.
     """
-    body, is_object, bad_field = F.col("body"), F.col("is_object"), F.col("bad_field")
+    body, is_object, bad_field = F.col("body"), F.isnotnull("sent"), F.col("bad_field")
     first_fault = F.coalesce(*(F.when(F.isnull(name), name) for name in MEMBERS))
     status = (
         F.when(~is_object, "not_an_object")
@@ -46,14 +38,15 @@ def validate(requests: DataFrame) -> DataFrame:
         .when(F.array_contains(F.json_object_keys(body), bad_field), "wrong_type")
         .otherwise("missing")
     )
-    parsed = _computed_once(is_object=strict_json.is_object(body), sent=strict_json.members(body, MEMBERS))
-    typed = _computed_once(**{name: read(F.col(f"sent.{name}")) for name, read in MEMBERS.items()})
+    # Spark copies a plain column's expression into every filter that it pushes down, which would parse each body
+    # several times. It leaves the output of a generator alone.
+    parsed_once = F.explode(F.array(strict_json.parse_object(body, MEMBERS)))
     return (
-        requests.select("*", parsed)
-        .select("*", typed)
+        requests.withColumn("sent", parsed_once)
+        .select("*", "sent.*")
         .withColumn("bad_field", F.when(is_object, first_fault))
         .withColumns({"is_valid": is_object & bad_field.isNull(), "status": status})
-        .drop("is_object", "sent")
+        .drop("sent")
     )
 
 

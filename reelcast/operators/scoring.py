@@ -6,34 +6,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.config import FOREST
-from reelcast.functions.columns import record, unfold
-from reelcast.functions.movies import genre_list, genre_string, release_year
-from reelcast.functions.ratings import engagement, prediction
-from reelcast.functions.users import USER_ATTRIBUTES
-from reelcast.models.model import Model, with_probability
+from reelcast.functions.columns import literal_array, switch
+from reelcast.functions.ratings import prediction
+from reelcast.models.encoder import FEATURE_COLUMNS, Encoder
+from reelcast.models.model import Model, probability_by
 from reelcast.operators.evaluation import evaluate
-from reelcast.operators.features import join_details
+from reelcast.operators.features import encoded_ratings
 from reelcast.operators.years import fill_years, year_statistics
 from reelcast.sources.scratch import stage
 
 
-def _with_answer(requests: DataFrame, probability: Column) -> DataFrame:
-    answer_columns = {"engagement_probability": probability, "engagement_prediction": prediction(probability)}
-    return requests.withColumns(answer_columns)
+def _shared_encoder(models: Mapping[int, Model]) -> Encoder:
+    return Encoder.covering(model.encoder for model in models.values())
+
+
+def _answered(inputs: DataFrame, encoder: Encoder, probability: Column) -> DataFrame:
+    scored = encoder.encode(inputs).select(*inputs.columns, probability.alias("engagement_probability"))
+    return scored.withColumn("engagement_prediction", prediction(F.col("engagement_probability")))
 
 
 def answer(valid: DataFrame, model_version: int | None, model: Model) -> DataFrame:
-    """Add ``engagement_probability``, ``engagement_prediction`` and ``model_version`` to valid requests."""
+    """Add ``model_version``, ``engagement_probability`` and ``engagement_prediction`` to valid requests."""
     versioned = valid.withColumn("model_version", F.lit(model_version).cast("bigint"))
-    return _with_answer(with_probability(versioned, model, "probability"), F.col("probability")).drop("probability")
+    return _answered(versioned, model.encoder, model.probability())
 
 
-def answer_by_version(valid: DataFrame, models: Mapping[int, Model]) -> DataFrame:
-    """Answer each request with the model that its ``model_version`` names, in one pass; null if that is null."""
-    scored, names = valid, {version: f"probability_{version}" for version in models}
-    for version, model in models.items():
-        scored = with_probability(scored, model, names[version], where=F.col("model_version") == version)
-    return _with_answer(scored, F.coalesce(*names.values(), F.lit(None).cast("double"))).drop(*names.values())
+def answer_by_version(inputs: DataFrame, models: Mapping[int, Model]) -> DataFrame:
+    """Answer each row with the model that its ``model_version`` names, in one pass; null if that is null.
+
+    The rows hold what a request does: ``release_year``, ``genres``, ``gender``, ``age`` and ``occupation``.
+    """
+    encoder = _shared_encoder(models)
+    return _answered(inputs, encoder, probability_by(F.col("model_version"), models, encoder))
 
 
 def responses(answered: DataFrame) -> DataFrame:
@@ -47,7 +51,10 @@ def responses(answered: DataFrame) -> DataFrame:
 
 def daily_disagreement(valid: DataFrame, logistic: Model, forest: Model) -> DataFrame:
     """Per day, how far two models' answers to the same requests differ."""
-    scored = with_probability(with_probability(valid, logistic, "logistic"), forest, "forest")
+    models = {0: logistic, 1: forest}
+    encoder = _shared_encoder(models)
+    answers = [probability_by(F.lit(key), {key: model}, encoder) for key, model in models.items()]
+    scored = encoder.encode(valid).withColumns(dict(zip(("logistic", "forest"), answers)))
     by_logistic, by_forest = F.col("logistic"), F.col("forest")
     return scored.groupBy(F.to_date("received_at").alias("request_date")).agg(
         F.count("*").alias("n_requests"),
@@ -58,15 +65,11 @@ def daily_disagreement(valid: DataFrame, logistic: Model, forest: Model) -> Data
     )
 
 
-def _rating_patterns(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
-    """The distinct model inputs and labels of the matched ratings with their ``count``, missing years filled."""
-    year = release_year().cast("double").alias("release_year")
-    details = movies.select("movie_id", year, genre_string().alias("genres"))
-    joined = join_details(ratings, details, users.select("user_id", *USER_ATTRIBUTES))
-    inputs = ("release_year", "genres", *USER_ATTRIBUTES)
-    patterns = stage(joined.groupBy(*inputs, engagement().alias("engagement")).count())
-    median_year = year_statistics(patterns, weight=F.col("count")).first().median_year
-    return fill_years(patterns, median_year).withColumn("genres", genre_list("genres"))
+def _rating_patterns(ratings: DataFrame, movies: DataFrame, users: DataFrame, encoder: Encoder) -> DataFrame:
+    """The distinct features and labels of the matched ratings with their ``count``, missing years filled."""
+    rows = encoded_ratings(ratings, movies, users, encoder)
+    patterns = stage(rows.groupBy("engagement", *FEATURE_COLUMNS).count())
+    return fill_years(patterns, year_statistics(patterns, weight=F.col("count")).first().median_year)
 
 
 def evaluate_models(ratings: DataFrame, movies: DataFrame, users: DataFrame, models: Mapping[int, Model]) -> DataFrame:
@@ -74,14 +77,14 @@ def evaluate_models(ratings: DataFrame, movies: DataFrame, users: DataFrame, mod
 
     Ratings with the same inputs and label are counted first, so each model scores each such pattern once.
     """
-    scored, answers = _rating_patterns(ratings, movies, users), []
-    for version, model in models.items():
-        scored = with_probability(scored, model, f"probability_{version}")
-        predicted = prediction(F.col(f"probability_{version}"))
-        model_version = F.lit(version).cast("bigint")
-        answers.append(record(model_version=model_version, model_type=model.model_type, prediction=predicted))
-    predictions = scored.select("engagement", "count", unfold(answers))
-    scores = evaluate(predictions, ["model_version", "model_type"], F.col("count"))
+    encoder = _shared_encoder(models)
+    predictions = (
+        _rating_patterns(ratings, movies, users, encoder)
+        .withColumn("model_version", F.explode(literal_array(models, "bigint")))
+        .withColumn("prediction", prediction(probability_by(F.col("model_version"), models, encoder)))
+    )
+    model_type = switch(F.col("model_version"), {version: model.model_type for version, model in models.items()})
+    scores = evaluate(predictions, ["model_version"], F.col("count")).withColumn("model_type", model_type)
 
     standing = F.struct("f1_score", F.col("model_type") == FOREST, "model_version")
     best = F.max_by("model_version", standing).alias("best")

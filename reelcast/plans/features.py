@@ -9,11 +9,12 @@ from pyspark.sql.types import StructType
 
 from reelcast.config import ENGAGEMENT_THRESHOLD
 from reelcast.errors import MalformedInputError
-from reelcast.frames import run_together, spread
+from reelcast.frames import run_together
 from reelcast.functions.movies import genre_list, genre_string
 from reelcast.models.encoder import Encoder
 from reelcast.models.store import save_encoder
 from reelcast.operators import categories, features, years
+from reelcast.operators.profiling import row_counts
 from reelcast.sources.sinks import output_folder, save_table
 from reelcast.sources.tables import read_dataset, read_table
 
@@ -36,14 +37,14 @@ def build_feature_table(
 
     Writes ``features``, whose column ``features`` holds all features in order (see ``read_feature_vectors``);
     the feature names, scaler and both encodings to ``encoder``; and the reports ``malformed_dates`` and
-    ``class_counts``. An empty table is never written: it is returned with a warning, or with ``require_rows``
-    it is an error.
+    ``counts``, the sizes of the tables and classes. An empty table is never written: it is returned with a
+    warning, or with ``require_rows`` it is an error.
     """
     ratings, movies, users = read_dataset(spark, data_dir)
     output = output_folder(spark, output_dir)
     table, _ = run_together(
         spark,
-        lambda: features.feature_table(spread(ratings, "line_no"), movies, users, threshold),
+        lambda: features.feature_table(ratings, movies, users, threshold),
         lambda: save_table(_malformed_dates(movies), output / "malformed_dates"),
     )
     if not table.n_rows:
@@ -52,7 +53,8 @@ def build_feature_table(
 
     written = save_table(features.with_feature_vector(table.rows, table.encoder), output / "features")
     save_encoder(table.encoder, output / "encoder")
-    save_table(written.groupBy("engagement").agg(F.count("*").alias("n_rows")), output / "class_counts")
+    classes = {"engaged": written.where("engagement = 1"), "not_engaged": written.where("engagement = 0")}
+    save_table(row_counts(ratings=ratings, movies=movies, users=users, features=written, **classes), output / "counts")
     log.info("wrote %d rows of %d features to %s", table.n_rows, table.encoder.n_features, output / "features")
     return written.drop("features")
 
@@ -65,8 +67,7 @@ def read_feature_vectors(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str, *, threshold: int = ENGAGEMENT_THRESHOLD) -> DataFrame:
     """The feature table with one column per feature and the year standardised, for tools that want it wide."""
-    ratings, movies, users = read_dataset(spark, data_dir)
-    table = features.feature_table(spread(ratings, "line_no"), movies, users, threshold)
+    table = features.feature_table(*read_dataset(spark, data_dir), threshold)
     return table.rows.select("line_no", "user_id", "movie_id", "engagement", *features.feature_columns(table.encoder))
 
 

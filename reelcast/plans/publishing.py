@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.errors import IncompletePublishError
-from reelcast.frames import run_together
+from reelcast.frames import run_together, spread
 from reelcast.operators import deliveries
 from reelcast.operators.run_log import daily_artifacts
 from reelcast.sources.file_sink import verify_files, write_files
@@ -36,7 +36,7 @@ def publish_dataset(
     """
     files = read_table(spark, data_dir, "dataset_files")
     output = output_folder(spark, output_dir)
-    written = write_files(deliveries.publishable_files(files), output)
+    written = write_files(deliveries.publishable_files(spread(files, "delivery_id")), output)
     report = deliveries.publication_report(files, written)
     unpublished = report.where("status != 'published'").select("delivery_id", "file_name", "status")
     n_missing, _ = run_together(
@@ -64,7 +64,7 @@ def publish_model_artifacts(
         found = artifacts.where(is_there).withColumn("path", F.concat_ws("/", "target_folder", "artifact"))
         run_together(
             spark,
-            lambda: write_files(found, destination),
+            lambda: write_files(spread(found, "path"), destination),
             lambda: _warn_of_missing(artifacts.where(~is_there).select(*key), "artifact", output / "warnings"),
         )
     else:

@@ -41,7 +41,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
 
 
 def _manifest_batch(sizes: dict[str, int]) -> pa.RecordBatch:
-    return pa.record_batch({"path": pa.array(sizes.keys(), pa.string()), "size_bytes": pa.array(sizes.values(), "int64")})
+    return pa.record_batch({"path": pa.array(sizes.keys(), "string"), "size_bytes": pa.array(sizes.values(), "int64")})
 
 
 def write_files(rows: DataFrame, target: Location, order_by: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +65,7 @@ def write_files(rows: DataFrame, target: Location, order_by: Sequence[str] = ())
         yield _manifest_batch(sizes)
 
     if order_by:
-        rows = rows.repartition("path").sortWithinPartitions("path", *order_by)
+        rows = rows.repartitionByRange("path").sortWithinPartitions("path", *order_by)
     return stage(rows.select("path", "content").mapInArrow(write, _MANIFEST))
 
 

@@ -7,7 +7,6 @@ what decides whether it may be broadcast.
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,9 +39,9 @@ def _staging_folder(spark: SparkSession) -> str:
         return _staging_folders[key]
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table that lasts until the application ends."""
     spark = rows.sparkSession
     path = f"{_staging_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -11,15 +11,7 @@ from reelcast.operators.requests import OUTCOME_HORIZON_SECONDS, accepted, valid
 from reelcast.sources.commit_table import CommitTable
 from reelcast.sources.sinks import output_folder
 from reelcast.sources.tables import stream_table
-from reelcast.streaming.runner import (
-    UNTIL_CAUGHT_UP,
-    Pace,
-    checkpoint_of,
-    commit_together,
-    first_arrivals,
-    keep_current,
-    run_stream,
-)
+from reelcast.streaming.runner import UNTIL_CAUGHT_UP, Pace, checkpoint_of, first_arrivals, keep_current, run_stream
 
 OUTCOMES = "request_id bigint, user_id bigint, movie_id bigint, line_no bigint, delay_seconds bigint, engagement int"
 
@@ -74,27 +66,31 @@ def stream_request_outcomes(
     """Keep ``request_outcomes`` current: each valid request with the first rating of its pair in the week after it.
 
     Either side may come first or late, and a late rating can replace an outcome. A stream-to-stream join would
-    hold both streams in its state for ever and emit every match. So both are appended to tables, ``seen_requests``
-    and ``seen_ratings``, and each micro-batch works out again just the requests that it can have changed.
+    hold both streams in its state for ever and emit every match. So both are appended to the table ``seen_events``,
+    and each micro-batch works out again just the requests that it can have changed.
     """
     requests = stream_table(spark, data_dir, "requests", pace.files_per_batch)
     ratings = stream_table(spark, data_dir, "ratings", pace.files_per_batch)
     valid = accepted(validate(requests)).select("request_id", "received_at", "user_id", "movie_id")
     events = valid.unionByName(ratings.dropna(subset=["user_id", "movie_id", "rated_at"]), allowMissingColumns=True)
     output = output_folder(spark, output_dir)
-    seen_requests = CommitTable(output / "seen_requests", valid.schema)
-    seen_ratings = CommitTable(output / "seen_ratings", ratings.schema)
+    seen = CommitTable(output / "seen_events", events.schema)
     outcomes = CommitTable(output / "request_outcomes", OUTCOMES, key=["request_id"])
 
+    def requests_among(rows: DataFrame) -> DataFrame:
+        return rows.where("request_id IS NOT NULL").select(*valid.columns)
+
+    def ratings_among(rows: DataFrame) -> DataFrame:
+        return rows.where("rated_at IS NOT NULL").select(*ratings.columns)
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        is_request = F.isnotnull("request_id")
-        with cached(batch) as both:
-            commit_together(batch_id, {seen_requests: both.where(is_request), seen_ratings: both.where(~is_request)})
-        affected = seen_requests.read_commit(batch_id)
+        seen.commit(batch, batch_id)
+        arrived, so_far = seen.read_commit(batch_id), seen.read()
+        affected = requests_among(arrived)
         if not outcomes.is_new():
-            affected = affected.union(_followed_by(seen_requests.read(), seen_ratings.read_commit(batch_id)))
+            affected = affected.union(_followed_by(requests_among(so_far), ratings_among(arrived)))
         with cached(affected.distinct()) as unsettled:
-            labelled = with_outcomes(unsettled, _within_reach_of(seen_ratings.read(), unsettled))
+            labelled = with_outcomes(unsettled, _within_reach_of(ratings_among(so_far), unsettled))
             outcomes.commit(labelled.where("line_no IS NOT NULL"), batch_id)
 
     run_stream(events, update, checkpoint_of(outcomes), pace)

@@ -5,6 +5,7 @@ import pytest
 
 from reelcast.session import build_session
 from tests import awkward_data
+from tests.support import movie, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +43,35 @@ def awkward(tmp_path_factory) -> str:
     return awkward_data.write_all(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def tiny(tmp_path_factory) -> str:
+    """A dataset small enough to work out by hand. The last two ratings lack their user and their movie."""
+    return write_tables(
+        tmp_path_factory.mktemp("tiny"),
+        ratings=[
+            (1, 1, 10, 5, 1000),
+            (2, 1, 11, 3, 1001),
+            (3, 2, 10, 4, 1002),
+            (4, 2, 12, 1, 1003),
+            (5, 3, 13, None, 1004),
+            (6, 9, 10, 5, 1005),
+            (7, 1, 99, 5, 1006),
+        ],
+        movies=[
+            movie(10, "01-Jan-1995", "Comedy", "Drama", title="Café"),
+            movie(11, "1-feb-1990", "Action"),
+            movie(12, "31-Feb-1990"),
+            movie(13, "05-Mar-1980", "unknown"),
+        ],
+        users=[
+            (1, 7, "M", "student", "00123"),
+            (2, 10, "F", "other", "T8H1N"),
+            (3, 11, "M", "writer", "55105"),
+            (4, 65, "F", None, "94043"),
+        ],
+    )
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every table count as too large to broadcast, as it would be on a cluster."""

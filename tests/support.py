@@ -1,6 +1,7 @@
-"""Writing small input tables, and comparing results with DuckDB."""
+"""Writing small input tables, reading outputs back, and comparing results with DuckDB."""
 
 import importlib
+import json
 import math
 import pkgutil
 from pathlib import Path
@@ -51,7 +52,12 @@ ARROW_COLUMNS = {
     ),
     "run_files": dict(run_id=_TEXT, file_path=_TEXT, file_text=_TEXT),
     "model_versions": dict(
-        model_name=_TEXT, version_no=_LONG, run_id=_TEXT, creation_time=_LONG, status=_TEXT, input_columns=pa.list_(_TEXT)
+        model_name=_TEXT,
+        version_no=_LONG,
+        run_id=_TEXT,
+        creation_time=_LONG,
+        status=_TEXT,
+        input_columns=pa.list_(_TEXT),
     ),
     "holdout_predictions": dict(
         run_id=_TEXT, fold=_INT, user_id=_LONG, movie_id=_LONG, rating=_INT, probability=_DOUBLE, prediction=_INT
@@ -63,7 +69,9 @@ _SQL_MODULES = [results_sql] + [
     for module in pkgutil.iter_modules(reelcast.plans.__path__)
     if module.name.endswith("_sql")
 ]
-JOB_SQL = {name: getattr(module, name.upper()) for name in JOBS for module in _SQL_MODULES if hasattr(module, name.upper())}
+JOB_SQL = {
+    name: getattr(module, name.upper()) for name in JOBS for module in _SQL_MODULES if hasattr(module, name.upper())
+}
 
 
 def arrow_table(name: str, rows: list) -> pa.Table:
@@ -126,3 +134,43 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 def text_lines(folder: Path) -> list[str]:
     """The lines of a text output, its files taken in the order of their names."""
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+
+
+def read_rows(table: Path) -> list[dict]:
+    """The rows of a Parquet output, read without Spark."""
+    return pq.read_table(table).to_pylist()
+
+
+def read_json_rows(table: Path) -> list[dict]:
+    return [json.loads(line) for part in sorted(table.glob("*.json")) for line in part.read_text().splitlines()]
+
+
+def logged_runs(tracking_folder: Path) -> list[dict]:
+    """The runs of a tracking folder in the order they began, each with the content of its files by path."""
+    files = read_json_rows(tracking_folder / "run_files.json")
+    runs = sorted(read_json_rows(tracking_folder / "runs.json"), key=lambda run: run["start_time"])
+    return [run | {f["file_path"]: f["file_text"] for f in files if f["run_id"] == run["run_id"]} for run in runs]
+
+
+def logged_values(run: dict, metric: str) -> list[float]:
+    return [float(line.split()[1]) for line in run[f"metrics/{metric}"].splitlines()]
+
+
+def files_under(folder: Path) -> dict[str, bytes]:
+    """Every file by its relative path, leaving out the checksums that Hadoop's local file system adds."""
+    files = (path for path in folder.rglob("*") if path.is_file() and path.suffix != ".crc")
+    return {path.relative_to(folder).as_posix(): path.read_bytes() for path in files}
+
+
+def tab_line(*fields: object) -> str:
+    return "\t".join("" if field is None else str(field) for field in fields)
+
+
+def nulls_first(row: tuple) -> list:
+    return [(value is not None, value) for value in row]
+
+
+def request_body(**changes: object) -> str:
+    """A valid request, made up for the tests, with any members changed."""
+    members = {"user_id": 1, "movie_id": 10, "age": 25, "gender": "F", "occupation": "nurse"}
+    return json.dumps(members | {"genres": ["Drama"], "release_year": 1995} | changes)

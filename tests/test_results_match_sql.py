@@ -12,14 +12,14 @@ from tests.support import ARROW_COLUMNS, JOB_SQL, assert_matches_sql, write_tabl
 @pytest.fixture(scope="module")
 def empty_data(tmp_path_factory, small_data):
     models = pq.read_table(f"{small_data}/stored_models.parquet").to_pylist()
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(ARROW_COLUMNS, []) | {"stored_models": models})
+    tables = dict.fromkeys(ARROW_COLUMNS, []) | {"stored_models": models}
+    return write_tables(tmp_path_factory.mktemp("empty"), **tables)
 
 
 @pytest.fixture
 def as_if_large(no_broadcast, monkeypatch):
     """Send small data down the paths that large data takes: salted joins, and files cut into pieces and blocks."""
     monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 0.2)
-    monkeypatch.setattr(joins, "HOT_KEY_SHARE", 0.2)
     monkeypatch.setattr(delimited, "LINES_PER_PIECE", 4)
     monkeypatch.setattr(delivered_splits, "LINES_PER_BLOCK", 2)
 
