@@ -1,6 +1,8 @@
 """Strict JSON parsing with built-in functions, for input that is to be rejected rather than repaired.
 
-``from_json`` alone is too forgiving: it ignores whatever follows the object and reads any value as a string.
+``from_json`` alone is too forgiving: it ignores whatever follows the object, and it reads any value as a string.
+To tell the types apart, every string ``"x"`` is first rewritten as ``":x"`` and every number ``25`` as ``"25:"``.
+Such a *marked* value shows its type when it is read as text, and a number keeps all its digits.
 """
 
 import re
@@ -9,43 +11,47 @@ from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from reelcast.functions.columns import matches, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|([-0-9][-+.0-9eE]*+)'
+_MARKED_NUMBER = r"-?([0-9]++)\.?([0-9]*+)[eE]?([-+0-9]*+):"
 
 
 class JsonType(NamedTuple):
-    """``plain`` is a regular expression for the usual spelling. ``read`` takes any variant, giving null if wrong."""
+    """``plain`` is a regular expression for the usual spelling. ``read`` takes a marked value, or gives null."""
 
     spark_type: DataType
     plain: str
     read: Callable[[Column], Column]
 
 
-def _read_integer(value: Column) -> Column:
-    kind, text, number = F.schema_of_variant(value), value.try_cast("string"), value.try_cast("double")
-    is_whole = (number == F.rint(number)) & (number < 2.0**63)
-    return (
-        F.when(kind == "BIGINT", value.try_cast("bigint"))
-        .when(kind == "DOUBLE", F.when(is_whole, number.try_cast("bigint")))
-        .when(matches(text, "-?[0-9]++"), text.try_cast("bigint"))
-    )
+def _read_string(marked: Column) -> Column:
+    return F.when(marked.startswith(":"), F.substr(marked, F.lit(2)))
 
 
-def _read_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def _read_strings(marked: Column) -> Column:
+    elements = F.transform(F.from_json(marked, "array<string>"), _read_string)
+    return F.when(marked.startswith("[") & F.forall(elements, F.isnotnull), elements)
 
 
-def _read_strings(value: Column) -> Column:
-    elements = value.try_cast("array<string>")
-    has_only_strings_and_nulls = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return F.when(has_only_strings_and_nulls & F.forall(elements, F.isnotnull), elements)
+def _read_integer(marked: Column) -> Column:
+    whole, fraction, exponent = (F.regexp_extract(marked, _MARKED_NUMBER, group) for group in (1, 2, 3))
+    n_significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    ends_before_point = n_significant - F.length(whole) <= F.zeroifnull(exponent.try_cast("double"))
+    number = F.rtrim(marked, F.lit(":")).try_cast("decimal(19, 0)")
+    return (
+        F.when(matches(marked, ":-?[0-9]++|-?[0-9]++:"), F.trim(marked, F.lit(":")).try_cast("bigint"))
+        .when(~matches(marked, _MARKED_NUMBER), None)
+        .when(n_significant == 0, 0)
+        .when(ends_before_point, number.try_cast("bigint"))
+    )
 
 
-# An integer fits 64 bits and is a number of whole value (25, 25.0) or a string of digits ("25").
+# An integer fits 64 bits and is a number of whole value (25, 25.0, 2.5e1) or a string of digits ("25").
 INTEGER = JsonType(LongType(), "-?(?:0|[1-9][0-9]{0,17})", _read_integer)
 STRING = JsonType(StringType(), _PLAIN_STRING, _read_string)
 STRINGS = JsonType(ArrayType(StringType()), rf"\[(?:{_PLAIN_STRING}(?:, ?{_PLAIN_STRING})*+)?\]", _read_strings)
@@ -70,13 +76,14 @@ def _is_object(text: Column) -> Column:
 
 
 def _checked_members(text: Column, members: Mapping[str, JsonType]) -> Column:
-    """The members read through variants, which keep their JSON types. The lambda lets all share one parse."""
+    """The members of a well-formed object, read from their marked values. The lambda lets all share one parse."""
 
-    def read(sent: Column) -> Column:
-        return record(**{name: kind.read(sent[name]) for name, kind in members.items()})
+    def read(marked: Column) -> Column:
+        return record(**{name: kind.read(marked[f":{name}"]) for name, kind in members.items()})
 
-    variants = F.from_json(text, StructType([StructField(name, VariantType()) for name in members]), _STRICT)
-    return F.get(F.transform(F.array(variants), read), 0)
+    schema = StructType([StructField(f":{name}", StringType()) for name in members])
+    parsed = F.from_json(F.regexp_replace(text, _STRING_OR_NUMBER, '"$2:$1"'), schema)
+    return F.get(F.transform(F.array(parsed), read), 0)
 
 
 def parse_object(text: Column, members: Mapping[str, JsonType]) -> Column:

@@ -4,6 +4,7 @@ import importlib
 import json
 import math
 import pkgutil
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -174,3 +175,10 @@ def request_body(**changes: object) -> str:
     """A valid request, made up for the tests, with any members changed."""
     members = {"user_id": 1, "movie_id": 10, "age": 25, "gender": "F", "occupation": "nurse"}
     return json.dumps(members | {"genres": ["Drama"], "release_year": 1995} | changes)
+
+
+def stored_model(version: int, loaded_at: datetime = datetime(2024, 1, 1), intercept: float = 0.0) -> dict:
+    """A stored regression that answers every request from its intercept alone."""
+    encodings = {"genres": ["Drama"], "genders": ["F"], "ages": [25], "occupations": ["nurse"]}
+    fitted = {"year_mean": 2000.0, "year_scale": 10.0, "intercept": intercept, "weights": [0.0] * 5, "trees": []}
+    return {"model_version": version, "model_type": "LogisticRegression", "loaded_at": loaded_at} | encodings | fitted
