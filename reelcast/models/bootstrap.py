@@ -26,20 +26,20 @@ def poisson_quantiles(means: np.ndarray) -> np.ndarray:
 
 
 def sample_keys(seed: int, n_samples: int) -> np.ndarray:
-    """One odd 64-bit multiplier per sample, which turns a pattern's hash into that sample's random number."""
-    return np.random.default_rng(seed).bit_generator.random_raw(n_samples) | np.uint64(1)
+    """One odd multiplier per sample, which turns a pattern's hash into that sample's random number."""
+    return np.random.default_rng(seed).integers(1 << 32, size=n_samples, dtype=np.uint32) | 1
 
 
 class Bootstrap:
-    """The samples of a block of patterns, given each pattern's 64-bit hash and its number of rows."""
+    """The samples of a block of patterns, given each pattern's hash and its number of rows."""
 
     def __init__(self, hashes: np.ndarray, sizes: np.ndarray):
         distinct_sizes, size_no = np.unique(sizes, return_inverse=True)
-        self._hashes = hashes.view(np.uint64)
+        self._hashes = hashes.astype(np.uint32)
         self._quantiles = poisson_quantiles(distinct_sizes)
-        self._first_quantile = size_no << QUANTILE_BITS
+        self._first_quantile = size_no.astype(np.uint32) << QUANTILE_BITS
 
-    def draws(self, sample_key: np.uint64, patterns: np.ndarray) -> np.ndarray:
+    def draws(self, sample_key: np.uint32, patterns: np.ndarray) -> np.ndarray:
         """How often the sample draws a row of each of these patterns."""
-        level = self._hashes.take(patterns) * sample_key >> np.uint64(64 - QUANTILE_BITS)
-        return self._quantiles.take(self._first_quantile.take(patterns) + level.view(np.int64))
+        level = self._hashes.take(patterns) * sample_key >> (32 - QUANTILE_BITS)
+        return self._quantiles.take(self._first_quantile.take(patterns) + level)

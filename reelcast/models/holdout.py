@@ -41,7 +41,7 @@ class SplitSettings:
 
 def split_features(ratings: DataFrame, movies: DataFrame, users: DataFrame, split: SplitSettings) -> FeatureTable:
     """The feature table, with ``TEST_PART`` as the ``part`` of its test rows. An empty table is refused."""
-    table = feature_table(ratings, movies, users, staged=True).require_rows()
+    table = feature_table(ratings, movies, users).require_rows()
     return table.with_parts(stratified_test_rows(table.rows, split.test_size, split.seed))
 
 

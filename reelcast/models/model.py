@@ -59,14 +59,14 @@ class ForestModel:
 
     @property
     def fit_report(self) -> Mapping[str, object]:
-        return {"n_nodes": sum(len(tree.feature) for tree in self.forest.trees)}
+        return {"n_nodes": self.forest.n_nodes}
 
     def probability(self) -> Column:
         """The probability of engagement for rows in the model's own encoding."""
         return probability_by(F.lit(0), {0: self}, self.encoder)
 
     def score_batch(self, years_scaled: np.ndarray, indicators: np.ndarray) -> np.ndarray:
-        return mean_leaf_share(self.forest.trees, value_matrix(years_scaled, indicators, self.forest.year_cuts))
+        return mean_leaf_share(self.forest, value_matrix(years_scaled, indicators, self.forest.year_cuts))
 
 
 Model = LogisticModel | ForestModel
@@ -78,7 +78,7 @@ def probability_by(choice: Column, models: Mapping[int, Model], encoder: Encoder
     The rows are encoded by ``encoder``, which must know each of their values that a model knows. Each model picks
     its own features out of those and applies its own scaler. The models' size is checked, as every task gets them.
     """
-    check_size([tree for model in models.values() if model.model_type == FOREST for tree in model.forest.trees])
+    check_size(sum(model.forest.n_nodes for model in models.values() if model.model_type == FOREST))
     scorers = [(key, model, encoder.numbers_of(model.encoder)) for key, model in models.items()]
 
     @F.arrow_udf("double")

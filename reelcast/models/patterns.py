@@ -19,6 +19,7 @@ from reelcast.sources.scratch import stage
 PATTERN_KEY = ("part", "engagement", *FEATURE_COLUMNS)
 
 MIN_ROWS_PER_TASK = 5_000
+MAX_ROWS_PER_TASK = 100_000_000
 PATTERNS_PER_BLOCK = 60_000
 MAX_COLLECTED_SUMS = 1 << 23
 
@@ -32,8 +33,9 @@ def count_patterns(rows: DataFrame, n_rows: int) -> DataFrame:
 
     ``part`` tells apart the sets of rows that a model may hold out.
     """
-    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    return stage(rows.groupBy(*PATTERN_KEY).agg(F.count("*").alias("n")).repartition(max(n_tasks, 1), *PATTERN_KEY))
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = math.ceil(np.clip(n_cores, n_rows / MAX_ROWS_PER_TASK, n_rows / MIN_ROWS_PER_TASK))
+    return stage(rows.groupBy(*PATTERN_KEY).agg(F.count("*").alias("n")).repartition(n_tasks, *FEATURE_COLUMNS))
 
 
 def genre_matrix(genre_flags: pa.Array, n_genres: int) -> np.ndarray:

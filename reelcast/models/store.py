@@ -17,7 +17,7 @@ from reelcast.config import ARTIFACTS, LOGISTIC, check_model_type
 from reelcast.errors import MalformedInputError, NoModelError, TooLargeError
 from reelcast.models.encoder import Encoder
 from reelcast.models.model import ForestModel, LogisticModel, Model
-from reelcast.models.trees import MAX_FOREST_NODES, NODE_TYPE, forest_from_arrow, forest_to_arrow
+from reelcast.models.trees import NODE_TYPE, check_size, forest_from_arrow, forest_to_arrow
 from reelcast.sources.schemas import TABLE_SCHEMAS
 from reelcast.sources.storage import Location
 
@@ -91,8 +91,7 @@ class ModelStore:
         versions = sorted(versions)
         if not versions:
             return {}
-        if sum(self.catalogue[version].n_nodes for version in versions) > MAX_FOREST_NODES:
-            raise TooLargeError(f"stored models {versions} have over {MAX_FOREST_NODES} nodes between them")
+        check_size(sum(self.catalogue[version].n_nodes for version in versions))
         table = self._table.where(F.col("model_version").isin(versions)).toArrow()
         encodings = table.select(_ENCODER_FIELDS).to_pylist()
         return {

@@ -1,6 +1,5 @@
 """Decision forests as arrays: sending a batch of rows down the trees, and the stored form of the trees."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -27,28 +26,36 @@ NODE_TYPE = pa.struct(
 
 
 class Tree(NamedTuple):
-    """Nodes in breadth-first order. A row goes to ``left`` if its ``feature`` is at most ``cut``, else to ``left + 1``.
+    """Nodes in breadth-first order. A row goes to the left child if its ``feature`` is at most ``cut``.
 
     Feature values are small integers: 0 or 1, or for the year the number of the forest's year cuts below it.
     """
 
     feature: np.ndarray
     cut: np.ndarray
-    left: np.ndarray
-    share: np.ndarray
     depth: int
 
+    @property
+    def left(self) -> np.ndarray:
+        """Each split's left child, which the right one follows. Children come in the order of their parents."""
+        return 2 * np.cumsum(self.feature != LEAF) - 1
+
 
 class Forest(NamedTuple):
-    """``year_cuts`` are the ascending thresholds on the standardised year that the trees refer to by place."""
+    """The trees, each node's engaged share, and the ascending thresholds on the standardised year that cuts name."""
 
     trees: list[Tree]
+    shares: list[np.ndarray]
     year_cuts: np.ndarray
 
+    @property
+    def n_nodes(self) -> int:
+        return sum(map(len, self.shares))
+
 
-def check_size(trees: Sequence[Tree]) -> None:
+def check_size(n_nodes: int) -> None:
     """Refuse trees that are too large to broadcast."""
-    if sum(len(tree.feature) for tree in trees) > MAX_FOREST_NODES:
+    if n_nodes > MAX_FOREST_NODES:
         raise TooLargeError(f"the trees have over {MAX_FOREST_NODES} nodes, too many to send to every task")
 
 
@@ -75,16 +82,18 @@ def descend(tree: Tree, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return node
 
 
-def mean_leaf_share(trees: Sequence[Tree], values: np.ndarray) -> np.ndarray:
+def mean_leaf_share(forest: Forest, values: np.ndarray) -> np.ndarray:
     rows = np.arange(values.shape[1])
-    return sum(tree.share.take(descend(tree, values, rows)) for tree in trees) / len(trees)
+    reached = (shares.take(descend(tree, values, rows)) for tree, shares in zip(forest.trees, forest.shares))
+    return sum(reached) / len(forest.trees)
 
 
 def _field(nodes: pa.StructArray, name: str, if_null: float) -> np.ndarray:
     return nodes.field(name).fill_null(if_null).to_numpy()
 
 
-def _tree_from_nodes(nodes: pa.StructArray, year_cuts: np.ndarray) -> Tree:
+def _tree_from_nodes(nodes: pa.StructArray, year_cuts: np.ndarray) -> tuple[Tree, np.ndarray]:
+    """A stored tree in breadth-first order, and the shares of its nodes."""
     feature, threshold = _field(nodes, "feature", LEAF), _field(nodes, "threshold", 0)
     children = np.column_stack([_field(nodes, "left_node", 0), _field(nodes, "right_node", 0)])
     levels = [np.zeros(1, np.intp)]
@@ -94,28 +103,21 @@ def _tree_from_nodes(nodes: pa.StructArray, year_cuts: np.ndarray) -> Tree:
             raise MalformedInputError("the nodes of a stored tree don't form a tree")
     order = np.concatenate(levels)
     cut = np.where(feature == YEAR, np.searchsorted(year_cuts, threshold), np.floor(threshold.clip(-1, 1)))
-    return Tree(
-        feature=feature[order],
-        cut=cut[order].astype(np.int32),
-        left=2 * np.cumsum(feature[order] != LEAF, dtype=np.int32) - 1,
-        share=_field(nodes, "leaf_share", 0)[order],
-        depth=len(levels) - 1,
-    )
+    return Tree(feature[order], cut[order].astype(np.int32), len(levels) - 1), _field(nodes, "leaf_share", 0)[order]
 
 
 def forest_from_arrow(trees: pa.ListArray) -> Forest:
     """Read stored trees: lists of ``NODE_TYPE`` with the root first and the other nodes in any order."""
     nodes = trees.flatten()
     year_cuts = np.unique(_field(nodes, "threshold", 0)[_field(nodes, "feature", LEAF) == YEAR])
-    return Forest([_tree_from_nodes(tree.values, year_cuts) for tree in trees], year_cuts)
+    read = [_tree_from_nodes(tree.values, year_cuts) for tree in trees]
+    return Forest([tree for tree, _ in read], [shares for _, shares in read], year_cuts)
 
 
 def forest_to_arrow(forest: Forest) -> pa.ListArray:
     """The stored form of the trees. A leaf has only its share, and a split has everything else."""
-    feature, cut, left, share = (
-        np.concatenate([getattr(tree, name) for tree in forest.trees]) for name in ("feature", "cut", "left", "share")
-    )
-    is_leaf = feature == LEAF
+    feature, cut, left = np.hstack([(tree.feature, tree.cut, tree.left) for tree in forest.trees]).astype(np.int32)
+    share, is_leaf = np.concatenate(forest.shares), feature == LEAF
     threshold = cut + 0.5
     threshold[feature == YEAR] = forest.year_cuts[cut[feature == YEAR]]
     split_fields = [pa.array(values, mask=is_leaf) for values in (feature, threshold, left, left + 1)]

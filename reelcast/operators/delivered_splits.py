@@ -49,39 +49,46 @@ def _folders_with_test_files(files: DataFrame) -> DataFrame:
     return by_folder.agg(_splits_seen(), F.bool_or(_is_rating_file()).alias("has_ratings")).where("splits > 0")
 
 
-def _sortedness(rows: DataFrame) -> DataFrame:
-    """Whether each file ascends by user and movie. Blocks of lines are checked apart, then against each other."""
+def _users_and_blocks(rows: DataFrame) -> DataFrame:
+    """In one pass, a summary of each user's lines in each file, and one of each ``block`` of consecutive lines.
+
+    A block has the lowest and the highest (user, movie) as its ``ends``, and counts where that pair falls.
+    """
     pair = F.struct("user_id", "movie_id")
-    lines_of_block = Window.partitionBy(*FILE_KEY, "block").orderBy("line_no")
-    blocks_of_file = Window.partitionBy(*FILE_KEY).orderBy("block")
     return (
         rows.withColumn("block", floor_div(F.col("line_no"), LINES_PER_BLOCK))
-        .withColumn("falls", pair < F.lag(pair).over(lines_of_block))
-        .groupBy(*FILE_KEY, "block")
-        .agg(F.bool_or("falls").alias("falls"), F.min(pair).alias("lowest"), F.max(pair).alias("highest"))
-        .withColumn("falls", F.col("falls") | (F.col("lowest") < F.lag("highest").over(blocks_of_file)))
-        .groupBy(FILE_KEY)
-        .agg((F.count_if("falls") == 0).alias("is_sorted"))
+        .withColumn("pair", pair)
+        .withColumn("falls", pair < F.lag(pair).over(Window.partitionBy(*FILE_KEY, "block").orderBy("line_no")))
+        .groupingSets([[*FILE_KEY, "user_id"], [*FILE_KEY, "block"]], *FILE_KEY, "user_id", "block")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum(engagement()).alias("n_engaged"),
+            F.count_if("falls").alias("n_falls"),
+            F.array(F.min("pair"), F.max("pair")).alias("ends"),
+        )
     )
 
 
 def split_file_inventory(files: DataFrame) -> DataFrame:
-    """Every delivered test file with its size, its users' activity and whether it is sorted."""
-    rows = good_rows(files, *TEST_FILES.values())
-    users = rows.groupBy(*FILE_KEY, "user_id").agg(F.count("*").alias("n_rows"), F.sum(engagement()).alias("n_engaged"))
-    per_user = F.when(F.isnotnull("user_id"), F.col("n_rows"))
-    sizes = users.groupBy(FILE_KEY).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_engaged").alias("n_engaged"),
+    """Every delivered test file with its size, its users' activity and whether it is sorted.
+
+    A file is sorted if each block of its lines is, and the blocks' ends are too. No task needs a whole file.
+    """
+    is_block, per_user = F.isnotnull("block"), F.when(F.isnotnull("user_id"), F.col("n_rows"))
+    ends = F.flatten(F.sort_array(F.collect_list(F.when(is_block, F.struct("block", "ends"))))["ends"])
+    by_file = _users_and_blocks(good_rows(files, *TEST_FILES.values())).groupBy(FILE_KEY)
+    described = by_file.agg(
+        F.sum(F.when(is_block, F.col("n_rows"))).alias("n_rows"),
+        F.sum(F.when(is_block, F.col("n_engaged"))).alias("n_engaged"),
         F.count("user_id").alias("n_users"),
         F.min(per_user).alias("min_per_user"),
         F.max(per_user).alias("max_per_user"),
+        ((F.sum("n_falls") == 0) & (ends == F.sort_array(ends))).alias("is_sorted"),
     )
     return (
         named(files, *TEST_FILES.values())
-        .join(sizes, FILE_KEY, "left")
-        .join(_sortedness(rows), FILE_KEY, "left")
-        .select(*FOLDER_KEY, _split_name(), *sizes.drop(*FILE_KEY).columns, "is_sorted")
+        .join(described, FILE_KEY, "left")
+        .select(*FOLDER_KEY, _split_name(), *described.drop(*FILE_KEY).columns)
         .fillna({"n_rows": 0, "n_engaged": 0, "n_users": 0, "is_sorted": True})
     )
 

@@ -99,17 +99,11 @@ class FeatureTable:
 
 
 def feature_table(
-    ratings: DataFrame,
-    movies: DataFrame,
-    users: DataFrame,
-    threshold: int = ENGAGEMENT_THRESHOLD,
-    staged: bool = False,
+    ratings: DataFrame, movies: DataFrame, users: DataFrame, threshold: int = ENGAGEMENT_THRESHOLD
 ) -> FeatureTable:
-    """Fit the preprocessing and apply it. ``staged`` runs the joins once for callers that read the rows often."""
+    """Fit the preprocessing and apply it. The joined rows are staged, since they are read at least twice."""
     encoder = Encoder.fit(users)
-    rows = encoded_ratings(spread(ratings, "line_no"), movies, users, encoder, threshold)
-    if staged:
-        rows = stage(rows)
+    rows = stage(encoded_ratings(spread(ratings, "line_no"), movies, users, encoder, threshold))
     years = year_statistics(rows).first()
     rows = fill_years(rows, years.median_year)
     if years.median_year is None:
@@ -157,10 +151,10 @@ def feature_engagement_rates(
         .agg(F.count("*").alias("n_rows"), F.sum("engagement").alias("n_engaged"))
         .select(F.explode(encoder.set_features()).alias("feature_no"), "n_rows", "n_engaged")
     )
-    every_feature = signature_table(ratings.sparkSession, encoder).where("feature_no > 0")
     sizes = [total(name).alias(name) for name in ("n_rows", "n_engaged")]
     return (
-        counts.unionByName(every_feature, allowMissingColumns=True)
+        counts.unionByName(signature_table(ratings.sparkSession, encoder), allowMissingColumns=True)
+        .where("feature_no > 0")
         .groupBy("feature_no")
         .agg(F.max("feature_name").alias("feature_name"), *sizes)
         .withColumn("engaged_share", F.try_divide("n_engaged", "n_rows"))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcast.frames import run_together
 from reelcast.operators import audits, delivered_splits
 from reelcast.sources.delimited import rating_line
 from reelcast.sources.file_sink import write_files
-from reelcast.sources.layouts import RATING_LAYOUT
 from reelcast.sources.scratch import stage
-from reelcast.sources.sinks import output_folder
+from reelcast.sources.sinks import output_folder, save_lines
 from reelcast.sources.tables import read_table
 
 
@@ -45,15 +45,20 @@ def audit_fold_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_base_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the base set of every delivered test file: the ratings that aren't in it.
 
-    Writes ``base_sets/<delivery>/<folder>/<split>.base``, tab-separated and sorted by user and movie. Each is
-    one file, never larger than the delivered rating file that it comes from.
+    Writes ``base_sets/<delivery>/<folder>/<split>.base``, each tab-separated and sorted by user and movie across
+    its files, and the list of them at the top of ``base_sets``. A rerun replaces all of it.
     """
     files = read_table(spark, data_dir, "dataset_files")
-    base = stage(delivered_splits.base_sets(files))
-    lines = base.withColumn("text", F.concat(rating_line(), F.lit("\n")))
-    even_if_empty = delivered_splits.derivable_base_sets(files).withColumn("text", F.lit(""))
-    path = F.concat_ws("/", F.col("delivery_id").cast("string"), "folder", F.concat("split_name", F.lit(".base")))
-    texts = lines.unionByName(even_if_empty, allowMissingColumns=True)
-    parts = texts.withColumns({"path": path, "content": F.col("text").cast("binary")})
-    write_files(parts, output_folder(spark, output_dir) / "base_sets", order_by=list(RATING_LAYOUT.fields))
+    folder = output_folder(spark, output_dir) / "base_sets"
+    sets = delivered_splits.derivable_base_sets(files)
+    set_path = F.concat_ws("/", F.col("delivery_id").cast("string"), "folder", F.concat("split_name", F.lit(".base")))
+    base, _ = run_together(
+        spark, lambda: stage(delivered_splits.base_sets(files)), lambda: save_lines(sets.select(set_path), folder)
+    )
+
+    # Every set has a row without a line, so that an empty one gets a file too. A large one spans several tasks.
+    rows = base.withColumn("is_line", F.lit(True)).unionByName(sets, allowMissingColumns=True).orderBy(*base.columns)
+    path = F.concat(set_path, F.lit("/part-"), F.lpad(F.spark_partition_id().cast("string"), 7, "0"))
+    content = F.when(F.col("is_line"), F.concat(rating_line(), F.lit("\n"))).otherwise("").cast("binary")
+    write_files(rows.withColumns({"path": path, "content": content}), folder)
     return base

@@ -20,7 +20,8 @@ SELECT run_id, n_rows, accuracy, precision_score, recall_score, f1_score FROM sc
 FOLD_AVERAGE_METRICS = f"""
 WITH {scores(SCORED_ROWS, "run_id, fold")}
 SELECT run_id, count(*) AS n_folds, avg(s.accuracy) AS accuracy, avg(s.precision_score) AS precision_score,
-       avg(s.recall_score) AS recall_score, avg(s.f1_score) AS f1_score, min(s.f1_score) AS min_f1, max(s.f1_score) AS max_f1
+       avg(s.recall_score) AS recall_score, avg(s.f1_score) AS f1_score,
+       min(s.f1_score) AS min_f1, max(s.f1_score) AS max_f1
 FROM scores s WHERE fold IS NOT NULL GROUP BY run_id"""
 
 SEGMENT_METRICS = f"""
@@ -35,7 +36,8 @@ SELECT run_id, attribute_name, segment, n_rows, accuracy, f1_score FROM scores""
 
 THRESHOLD_SWEEP = f"""
 WITH swept AS (
-    SELECT run_id, pct::INT AS threshold_pct, {ENGAGEMENT} AS engagement, (probability > pct::DOUBLE / 100)::INT AS prediction
+    SELECT run_id, pct::INT AS threshold_pct, {ENGAGEMENT} AS engagement,
+           (probability > pct::DOUBLE / 100)::INT AS prediction
     FROM holdout_predictions CROSS JOIN range(5, 100, 5) cuts(pct) WHERE probability BETWEEN 0 AND 1),
 {scores("FROM swept", "run_id, threshold_pct")}
 SELECT run_id, threshold_pct, n_predicted, true_positives, accuracy, f1_score FROM scores"""

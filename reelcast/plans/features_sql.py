@@ -2,14 +2,16 @@
 
 from reelcast.plans.shared_sql import GENRE_NAMES, JOINED_RATINGS, MOVIE_DETAILS, USER_VALUES
 
-_GENRE_FEATURES = f"SELECT place::INT AS feature_no, {GENRE_NAMES}[place] AS feature_name FROM range(1, 20) places(place)"
+_GENRE_FEATURES = f"""
+    SELECT place::INT AS feature_no, {GENRE_NAMES}[place] AS feature_name FROM range(1, 20) places(place)"""
 
 BUILD_FEATURE_TABLE = f"""
 WITH {JOINED_RATINGS}, {USER_VALUES}
 SELECT line_no, user_id, movie_id, engagement, release_year,
        array_to_string(list_transform({GENRE_NAMES}, lambda name: list_contains(genres, name)::INT), '') AS genre_flags,
        numbers[1] AS gender_feature, numbers[2] AS age_feature, numbers[3] AS occupation_feature
-FROM joined JOIN (SELECT user_id, list(feature_no ORDER BY feature_no) AS numbers FROM user_features GROUP BY ALL) USING (user_id)
+FROM joined JOIN (SELECT user_id, list(feature_no ORDER BY feature_no) AS numbers FROM user_features GROUP BY ALL)
+    USING (user_id)
 WHERE release_year IS NOT NULL"""
 
 MOVIE_GENRE_STRINGS = f"""
@@ -61,5 +63,6 @@ set_features AS (
     UNION ALL SELECT feature_no, engagement FROM joined JOIN user_features USING (user_id))
 SELECT feature_no, feature_name, count(engagement) AS n_rows, count(*) FILTER (engagement = 1) AS n_engaged,
        avg(engagement) AS engaged_share
-FROM ({_GENRE_FEATURES} UNION ALL SELECT feature_no, feature_name FROM dictionary) LEFT JOIN set_features USING (feature_no)
+FROM ({_GENRE_FEATURES} UNION ALL SELECT feature_no, feature_name FROM dictionary)
+LEFT JOIN set_features USING (feature_no)
 GROUP BY ALL"""

@@ -9,7 +9,8 @@ SELECT * EXCLUDE (file_name) FROM rating_lines WHERE file_name = 'u.data'"""
 READ_MOVIE_FILES = f"""
 WITH {DELIVERED_LINES}
 SELECT * EXCLUDE (flags),
-       coalesce(array_to_string(list_filter({GENRE_NAMES}, lambda name, place: flags[place % 19 + 1] = 1), '|'), '') AS genres
+       coalesce(array_to_string(list_filter({GENRE_NAMES}, lambda name, place: flags[place % 19 + 1] = 1), '|'), '')
+           AS genres
 FROM movie_lines"""
 
 READ_USER_FILES = f"""
@@ -25,14 +26,16 @@ FROM lines WHERE NOT is_good AND file_name IN ('u.data', 'u.item', 'u.user')"""
 
 LIST_DATASET_FILES = """
 SELECT delivery_id, folder, file_name, modified_at, octet_length(file_bytes) AS size_bytes,
-       size_bytes / 1048576 AS size_mb, count(*) OVER delivery AS delivery_files, sum(size_mb) OVER delivery AS delivery_mb
+       size_bytes / 1048576 AS size_mb, count(*) OVER delivery AS delivery_files,
+       sum(size_mb) OVER delivery AS delivery_mb
 FROM dataset_files WHERE starts_with(folder, 'dataset')
 WINDOW delivery AS (PARTITION BY delivery_id)"""
 
 LOAD_DATASET = f"""
 WITH {DELIVERED_LINES}
 SELECT delivery_id, file_name, folder AS data_folder,
-       CASE WHEN folder IS NULL THEN 'no_data_folder' WHEN file_bytes IS NULL THEN 'missing' ELSE 'loaded' END AS status,
+       CASE WHEN folder IS NULL THEN 'no_data_folder' WHEN file_bytes IS NULL THEN 'missing'
+            ELSE 'loaded' END AS status,
        count(*) FILTER (is_good) AS good_lines, count(*) FILTER (NOT is_good) AS bad_lines
 FROM (SELECT DISTINCT delivery_id, unnest(['u.data', 'u.item', 'u.user']) AS file_name FROM dataset_files)
 LEFT JOIN data_folders USING (delivery_id)
@@ -46,7 +49,8 @@ own_movies AS (
     SELECT delivery_id, movie_id, {RELEASE_YEAR} AS known_year FROM movie_lines NATURAL JOIN data_folders
     QUALIFY line_no = max(line_no) OVER (PARTITION BY delivery_id, movie_id)),
 own_users AS (
-    SELECT delivery_id, user_id, gender, age, occupation FROM user_lines NATURAL JOIN data_folders WHERE user_id IS NOT NULL
+    SELECT delivery_id, user_id, gender, age, occupation FROM user_lines NATURAL JOIN data_folders
+    WHERE user_id IS NOT NULL
     QUALIFY line_no = max(line_no) OVER (PARTITION BY delivery_id, user_id)),
 own_ratings AS (
     SELECT * FROM rating_lines NATURAL JOIN data_folders
@@ -71,7 +75,8 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id
 UPSERT_DELIVERED_USERS = f"""
 WITH {DELIVERED_LINES},
 updates AS (
-    SELECT user_id, age, gender, occupation, zip_code FROM user_lines NATURAL JOIN data_folders WHERE user_id IS NOT NULL
+    SELECT user_id, age, gender, occupation, zip_code FROM user_lines NATURAL JOIN data_folders
+    WHERE user_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY modified_at DESC, delivery_id DESC, line_no DESC) = 1),
 changes AS (SELECT * FROM updates EXCEPT SELECT * FROM users)
 SELECT *, if(user_id IN (SELECT user_id FROM users), 'updated', 'inserted') AS change_type FROM changes

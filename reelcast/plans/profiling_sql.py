@@ -4,7 +4,8 @@ from reelcast.plans.shared_sql import ENGAGEMENT, JOINED_RATINGS
 
 CLASS_BALANCE = f"""
 SELECT {ENGAGEMENT} AS engagement, count(*) AS n_ratings, count(*) / (SELECT count(*) FROM ratings) AS class_share,
-       count(*) FILTER (user_id IN (SELECT user_id FROM users) AND movie_id IN (SELECT movie_id FROM movies)) AS n_joined
+       count(*) FILTER (user_id IN (SELECT user_id FROM users)
+                        AND movie_id IN (SELECT movie_id FROM movies)) AS n_joined
 FROM ratings GROUP BY 1"""
 
 STAGE_ROW_COUNTS = f"""
@@ -30,11 +31,13 @@ FROM ratings"""
 
 FILTER_ACTIVE_USERS = """
 SELECT user_id, coalesce(n, 0) AS n_ratings,
-       age IS NOT NULL AND '' NOT IN (coalesce(gender, ''), coalesce(occupation, ''), coalesce(zip_code, '')) AS is_complete,
+       age IS NOT NULL AND '' NOT IN (coalesce(gender, ''), coalesce(occupation, ''), coalesce(zip_code, ''))
+           AS is_complete,
        is_complete AND n_ratings >= 20 AS is_kept
 FROM users LEFT JOIN (SELECT user_id, count(*) AS n FROM ratings GROUP BY user_id) USING (user_id)"""
 
 RENUMBER_IDS = """
-SELECT line_no, dense_rank() OVER (ORDER BY user_id) AS new_user_id, dense_rank() OVER (ORDER BY movie_id) AS new_movie_id,
+SELECT line_no, dense_rank() OVER (ORDER BY user_id) AS new_user_id,
+       dense_rank() OVER (ORDER BY movie_id) AS new_movie_id,
        rating, rated_at
 FROM ratings JOIN users USING (user_id) JOIN movies USING (movie_id)"""

@@ -21,7 +21,8 @@ QUALIFY row_number() OVER (PARTITION BY run_id, param ORDER BY was_renamed) = 1"
 BUILD_RUN_TABLE = f"""
 WITH {RUN_LOG}
 SELECT run_id, experiment_id,
-       CASE status WHEN 1 THEN 'running' WHEN 3 THEN 'finished' WHEN 4 THEN 'failed' WHEN 5 THEN 'killed' ELSE 'other' END
+       CASE status WHEN 1 THEN 'running' WHEN 3 THEN 'finished' WHEN 4 THEN 'failed' WHEN 5 THEN 'killed'
+                   ELSE 'other' END
            AS status_name,
        end_time - start_time AS duration_ms, model_type,
        (SELECT file_text FROM run_files f WHERE f.run_id = r.run_id AND file_path = 'params/test_size') AS test_size,

@@ -41,7 +41,8 @@ unseen AS (
     UNION SELECT request_id, received_at, 'occupation', occupation
     FROM valid, model WHERE NOT list_contains(occupations, occupation)
     UNION SELECT request_id, received_at, 'genres', genre
-    FROM (SELECT request_id, received_at, unnest(genres) AS genre FROM valid), model WHERE NOT list_contains(genres, genre))
+    FROM (SELECT request_id, received_at, unnest(genres) AS genre FROM valid), model
+    WHERE NOT list_contains(genres, genre))
 SELECT field_name, field_value, count(*) AS n_requests, min(received_at) AS first_seen, max(received_at) AS last_seen
 FROM unseen GROUP BY ALL"""
 
@@ -63,7 +64,8 @@ WITH RECURSIVE {JOINED_RATINGS},
 asked AS (SELECT j.*, line_no AS id, model_version FROM joined j, stored_models WHERE release_year IS NOT NULL),
 {probabilities("FROM asked")},
 predicted AS (
-    SELECT model_version, engagement, (probability > 0.5)::INT AS prediction FROM joined JOIN probabilities ON id = line_no),
+    SELECT model_version, engagement, (probability > 0.5)::INT AS prediction
+    FROM joined JOIN probabilities ON id = line_no),
 {scores("FROM predicted", "model_version")}
 SELECT model_version, model_type, n_rows, true_positives, n_predicted - true_positives AS false_positives, accuracy,
        f1_score, row_number() OVER (ORDER BY f1_score DESC, model_type DESC, model_version DESC) = 1 AS is_best
@@ -84,7 +86,8 @@ model AS (FROM stored_models WHERE model_version = {_NEWEST_LOGISTIC}),
 movie_terms AS MATERIALIZED (
     SELECT movie_id,
            weights[1] * (coalesce(known_year, (SELECT median(known_year) FROM joined)) - year_mean) / year_scale
-           + list_sum([0] || list_transform(m.genres, lambda genre, no: weights[no + 1] * list_contains(d.genres, genre)::INT))
+           + list_sum([0] || list_transform(
+               m.genres, lambda genre, no: weights[no + 1] * list_contains(d.genres, genre)::INT))
                AS movie_term
     FROM movie_details d, model m),
 user_terms AS MATERIALIZED (
@@ -93,7 +96,8 @@ user_terms AS MATERIALIZED (
            + coalesce(weights[1 + len(genres) + len(genders) + len(ages) + list_position(occupations, occupation)], 0)
                AS user_term
     FROM users, model)
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY engagement_probability DESC, movie_id))::INT AS rank_no,
+SELECT user_id,
+       (row_number() OVER (PARTITION BY user_id ORDER BY engagement_probability DESC, movie_id))::INT AS rank_no,
        movie_id, engagement_probability
 FROM (SELECT user_id, movie_id, 1 / (1 + exp(-user_term - movie_term)) AS engagement_probability
       FROM user_terms, movie_terms WHERE movie_term IS NOT NULL)

@@ -66,7 +66,8 @@ PLACED_RATINGS = """
 placed AS (
     SELECT *, row_number() OVER (ORDER BY line_no) - 1 AS row_index,
            (5 * (row_number() OVER (ORDER BY line_no) - 1) // count(*) OVER () + 1)::INT AS fold,
-           CASE WHEN user_id IS NOT NULL THEN row_number() OVER (PARTITION BY user_id ORDER BY line_no) END AS user_index
+           CASE WHEN user_id IS NOT NULL THEN row_number() OVER (PARTITION BY user_id ORDER BY line_no) END
+               AS user_index
     FROM ratings)"""
 
 DELIVERED_LINES = f"""
@@ -90,12 +91,14 @@ numbered_lines AS (
     FROM file_texts),
 lines AS MATERIALIZED (
     SELECT *, len(f) = n_expected AND first_bad IS NULL AS is_good
-    FROM (SELECT *, list_filter(integer_places, lambda p: NOT regexp_full_match(f[p], '-?[0-9]{{1,18}}'))[1] AS first_bad
+    FROM (SELECT *, list_filter(integer_places, lambda p: NOT regexp_full_match(f[p], '-?[0-9]{{1,18}}'))[1]
+                     AS first_bad
           FROM (SELECT *, list_transform(string_split(raw_line, separator), lambda field: nullif(field, '')) AS f
                 FROM numbered_lines WHERE raw_line != ''))),
 rating_lines AS (
     SELECT delivery_id, folder, file_name, line_no, try_cast(f[1] AS BIGINT) AS user_id,
-           try_cast(f[2] AS BIGINT) AS movie_id, try_cast(f[3] AS BIGINT) AS rating, try_cast(f[4] AS BIGINT) AS rated_at
+           try_cast(f[2] AS BIGINT) AS movie_id, try_cast(f[3] AS BIGINT) AS rating,
+           try_cast(f[4] AS BIGINT) AS rated_at
     FROM lines WHERE is_good AND separator = chr(9)),
 movie_lines AS (
     SELECT delivery_id, folder, line_no, try_cast(f[1] AS BIGINT) AS movie_id, f[2] AS title, f[3] AS release_date,
@@ -132,7 +135,8 @@ checked AS (
     SELECT request_id, received_at, if(object IS NULL, 'not_an_object', coalesce(fault, 'valid')) AS status, bad_field
     FROM bodies LEFT JOIN faults USING (request_id)),
 valid AS MATERIALIZED (
-    SELECT request_id, received_at, (m['user_id'] ->> '$')::BIGINT AS user_id, (m['movie_id'] ->> '$')::BIGINT AS movie_id,
+    SELECT request_id, received_at, (m['user_id'] ->> '$')::BIGINT AS user_id,
+           (m['movie_id'] ->> '$')::BIGINT AS movie_id,
            (m['age'] ->> '$')::BIGINT AS age, m['gender'] ->> '$' AS gender, m['occupation'] ->> '$' AS occupation,
            m['genres'] ->> '$[*]' AS genres, (m['release_year'] ->> '$')::BIGINT AS release_year
     FROM (SELECT request_id, received_at, map_from_entries(list((name, value))) AS m
@@ -159,12 +163,14 @@ ENCODED_BY_MODEL = """
         AS genre_flags,
     (len(m.genres) + list_position(m.genders, i.gender))::INT AS gender_feature,
     (len(m.genres) + len(m.genders) + list_position(m.ages::BIGINT[], i.age))::INT AS age_feature,
-    (len(m.genres) + len(m.genders) + len(m.ages) + list_position(m.occupations, i.occupation))::INT AS occupation_feature"""
+    (len(m.genres) + len(m.genders) + len(m.ages) + list_position(m.occupations, i.occupation))::INT
+        AS occupation_feature"""
 
 RUN_LOG = """
 points AS (
     SELECT DISTINCT run_id, file_path[9:] AS metric, try_cast(split_part(line, ' ', 1) AS BIGINT) AS logged_at,
-           try_cast(split_part(line, ' ', 2) AS DOUBLE) AS metric_value, try_cast(split_part(line, ' ', 3) AS BIGINT) AS step
+           try_cast(split_part(line, ' ', 2) AS DOUBLE) AS metric_value,
+           try_cast(split_part(line, ' ', 3) AS BIGINT) AS step
     FROM (SELECT run_id, file_path, unnest(string_split(file_text, chr(10))) AS line
           FROM run_files WHERE starts_with(file_path, 'metrics/'))
     WHERE regexp_full_match(line, '[0-9]{1,18} [+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? [0-9]{1,18}')
@@ -208,7 +214,8 @@ probabilities AS (
     SELECT id, model_version, avg(leaf_share) AS probability
     FROM walk JOIN nodes USING (model_version, tree_no, node_no) WHERE feature IS NULL GROUP BY ALL
     UNION ALL
-    SELECT id, model_version, 1 / (1 + exp(-intercept - list_sum(list_transform(x, lambda v, place: v * weights[place]))))
+    SELECT id, model_version,
+           1 / (1 + exp(-intercept - list_sum(list_transform(x, lambda v, place: v * weights[place]))))
     FROM vectors WHERE model_type = 'LogisticRegression')"""
 
 
@@ -216,7 +223,8 @@ def scores(rows: str, keys: str) -> str:
     """The table ``scores``, per value of ``keys``, from a query with ``engagement`` and ``prediction``."""
     return f"""
 classes AS (
-    SELECT {keys}, class, count(*) FILTER (engagement = class) AS actual, count(*) FILTER (prediction = class) AS predicted,
+    SELECT {keys}, class, count(*) FILTER (engagement = class) AS actual,
+           count(*) FILTER (prediction = class) AS predicted,
            count(*) FILTER (engagement = class AND prediction = class) AS correct
     FROM ({rows}) CROSS JOIN (VALUES (0), (1)) both_classes(class) GROUP BY ALL),
 scores AS (
@@ -224,5 +232,6 @@ scores AS (
            sum(class * correct)::BIGINT AS true_positives, sum(correct) / sum(actual) AS accuracy,
            sum(actual * p) / sum(actual) AS precision_score, sum(actual * r) / sum(actual) AS recall_score,
            sum(actual * if(p + r = 0, 0, 2 * p * r / (p + r))) / sum(actual) AS f1_score
-    FROM (SELECT *, if(predicted = 0, 0, correct / predicted) AS p, if(actual = 0, 0, correct / actual) AS r FROM classes)
+    FROM (SELECT *, if(predicted = 0, 0, correct / predicted) AS p, if(actual = 0, 0, correct / actual) AS r
+          FROM classes)
     GROUP BY {keys})"""

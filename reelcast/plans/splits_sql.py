@@ -41,7 +41,8 @@ tested AS (
     SELECT split_name, line_no,
            user_id IS NOT NULL AND NOT EXISTS (FROM base b WHERE b.split_name = t.split_name AND b.user_id = t.user_id)
                AS new_user,
-           movie_id IS NOT NULL AND NOT EXISTS (FROM base b WHERE b.split_name = t.split_name AND b.movie_id = t.movie_id)
+           movie_id IS NOT NULL
+           AND NOT EXISTS (FROM base b WHERE b.split_name = t.split_name AND b.movie_id = t.movie_id)
                AS new_movie,
            EXISTS (FROM base b WHERE b.split_name = t.split_name AND b.user_id = t.user_id AND b.movie_id = t.movie_id)
                AS seen_pair
@@ -58,5 +59,6 @@ base AS (
     LEFT JOIN (SELECT line_no, known_year, fold FROM joined JOIN placed USING (line_no)) ON fold != held_out)
 SELECT held_out::INT AS fold, count(line_no) AS n_base, count(line_no) - count(known_year) AS n_filled, median_year,
        avg(coalesce(known_year, median_year)) AS year_mean,
-       if(median_year IS NULL, NULL, coalesce(nullif(stddev_pop(coalesce(known_year, median_year)), 0), 1)) AS year_scale
+       if(median_year IS NULL, NULL, coalesce(nullif(stddev_pop(coalesce(known_year, median_year)), 0), 1))
+           AS year_scale
 FROM base GROUP BY held_out, median_year"""

@@ -1,9 +1,10 @@
 """Writing named files from the executors, for outputs whose names and bytes are prescribed.
 
-Spark's own writers choose their file names, so these go through Arrow's file systems instead.
+Spark's own writers choose their file names and are slow to commit many small folders, so these files go through
+Arrow's file systems instead.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
@@ -44,10 +45,10 @@ def _manifest_batch(sizes: dict[str, int]) -> pa.RecordBatch:
     return pa.record_batch({"path": pa.array(sizes.keys(), "string"), "size_bytes": pa.array(sizes.values(), "int64")})
 
 
-def write_files(rows: DataFrame, target: Location, order_by: Sequence[str] = ()) -> DataFrame:
+def write_files(rows: DataFrame, target: Location) -> DataFrame:
     """Write each row's binary ``content`` to its ``path`` under ``target``; return paths and sizes.
 
-    With ``order_by``, a file is streamed from all the rows with its path, in that order. A file is written under a
+    Rows with the same path must follow each other in one partition, and make one file. A file is written under a
     hidden name and then renamed. The hidden name is fixed, so a retry or rerun uses up what a stop left behind.
     """
     uri = target.uri()
@@ -64,8 +65,6 @@ def write_files(rows: DataFrame, target: Location, order_by: Sequence[str] = ())
             file_system.move(draft, f"{folder}/{name}")
         yield _manifest_batch(sizes)
 
-    if order_by:
-        rows = rows.repartitionByRange("path").sortWithinPartitions("path", *order_by)
     return stage(rows.select("path", "content").mapInArrow(write, _MANIFEST))
 
 

@@ -73,18 +73,19 @@ def _delivered_lines(pick: random.Random, file_name: str) -> list[str]:
     def some_id() -> str:
         return pick.choice(["7", "007", "-3", "0", "-0", "1", "2", "100", "9" * 18, ""])
 
-    latin_dates = [date for date in DATES if date and date.isascii() and "\n" not in date]
+    dates = [date for date in DATES if date and date.isascii() and "\n" not in date]
     occupations = [*OCCUPATIONS[:6], ""]
+    flags, nouns = ["0", "0", "1", "01", "2", ""], ["users", "items", "ratings", "Users", ""]
+    genders, genres = ["F", "M", ""], [*list(GENRE_COLUMNS)[:4], ""]
     makers = {
-        "u.item": lambda: "|".join(
-            [some_id(), '"Caf\xe9\\', pick.choice(latin_dates), "", "x", *pick.choices(["0", "0", "1", "01", "2", ""], k=19)]
-        ),
-        "u.user": lambda: "|".join([some_id(), some_id(), pick.choice(["F", "M", ""]), pick.choice(occupations), "00123"]),
-        "u.info": lambda: f"{pick.choice(['', '5', '6', '7'])} {pick.choice(['users', 'items', 'ratings', 'Users', ''])}",
-        "u.genre": lambda: f"{pick.choice([*list(GENRE_COLUMNS)[:4], ''])}|{pick.choice(['0', '1', '2', '03', '19', ''])}",
+        "u.data": lambda: "\t".join([some_id(), some_id(), pick.choice(["3", "4", ""]), pick.choice("05")]),
+        "u.item": lambda: "|".join([some_id(), '"Café\\', pick.choice(dates), "", "x", *pick.choices(flags, k=19)]),
+        "u.user": lambda: "|".join([some_id(), some_id(), pick.choice(genders), pick.choice(occupations), "00123"]),
+        "u.info": lambda: f"{pick.choice(['', '5', '6', '7'])} {pick.choice(nouns)}",
+        "u.genre": lambda: f"{pick.choice(genres)}|{pick.choice(['0', '1', '2', '03', '19', ''])}",
         "u.occupation": lambda: pick.choice(occupations),
     }
-    make = makers.get(file_name, lambda: "\t".join([some_id(), some_id(), pick.choice(["3", "4", ""]), pick.choice("05")]))
+    make = makers.get(file_name, makers["u.data"])
     lines = [make() for _ in range(pick.choice([0, 1, 2, 12, 40, 40]))]
     return lines + lines[:3]
 
@@ -116,18 +117,22 @@ def _body(pick: random.Random) -> str | None:
     if fault == 0:
         del members[pick.choice(list(members))]
     if fault in (1, 2, 3):
-        members[pick.choice(list(members))] = pick.choice([None, True, 1.5, 2**63, "", " 7", "7.0", [], [1], [None], {}])
+        wrong = pick.choice([None, True, 1.5, 2**63, "", " 7", "7.0", [], [1], [None], {}])
+        members[pick.choice(list(members))] = wrong
     body = json.dumps(members, ensure_ascii=fault % 2 == 0, indent=1 if fault == 4 else None)
     if fault == 5:
-        return pick.choice([None, "", "null", "7", f"[{body}]", body[:-1], body + "x", body + body, body.replace('"', "'")])
+        single_quoted = body.replace('"', "'")
+        return pick.choice([None, "", "null", "7", f"[{body}]", body[:-1], body + "x", body + body, single_quoted])
     if fault == 6:
-        return pick.choice(['{"age": "old", ' + body[1:], body[:-1] + ', "age": null}', body[:-1] + ', "Age": {"a": 1}}'])
+        endings = [', "age": null}', ', "Age": {"a": 1}}']
+        return pick.choice(['{"age": "old", ' + body[1:], *(body[:-1] + ending for ending in endings)])
     return body
 
 
 def _requests(pick: random.Random) -> list[tuple]:
     times = [START + timedelta(seconds=delay + fraction) for delay in DELAYS for fraction in (0, 0.999)]
-    rows = [(no * 3 - 20, pick.choice([*times, datetime(1969, 12, 31, 23, 59, 59, 5)]), _body(pick)) for no in range(500)]
+    times.append(datetime(1969, 12, 31, 23, 59, 59, 5))
+    rows = [(no * 3 - 20, pick.choice(times), _body(pick)) for no in range(500)]
     return pick.sample(rows + rows[:40] + rows[40:41] * 250, 790)
 
 
@@ -149,7 +154,8 @@ def _tree(pick: random.Random, n_features: int) -> list[dict]:
 
 def _stored_models(pick: random.Random) -> list[tuple]:
     rows = []
-    for version, is_forest, delay in [(2**40, False, 1), (9, True, WEEK), (3, False, WEEK), (-2, True, 0), (5, True, 9**8)]:
+    models = [(2**40, False, 1), (9, True, WEEK), (3, False, WEEK), (-2, True, 0), (5, True, 9**8)]
+    for version, is_forest, delay in models:
         lists = [
             pick.sample([*GENRES, "Anime"], 0 if version == -2 else 12),
             pick.sample(GENDERS[:-1], 4),
@@ -176,15 +182,19 @@ def _run_tables(pick: random.Random) -> dict[str, list]:
     points = ["5 0.61 0", "05 6.1e-01 00", "6 0.5 0", "4 -3 1", "4 +2. 1", "7 0 2", "7 -0.0 2", "7 .5E1 10"]
     torn = ["9 nan 9", "9 1e999 9", "9 0.7", "9  0.7 9", "9 0.7 9\r", "9 0.7 9 run", "9 1d 9", "-9 1 9", ""]
     types = ["LogisticRegression", "RandomForestClassifier"] * 3 + ["randomforestclassifier", ""]
+    type_files = ["params/model_type", "params/model_choice", "params/Model_Choice"]
+    other_files = ["params/test_size", "params/a/b", "params/", "tags/x"]
+    artifacts = ["artifacts/model", "artifacts/scaler", "artifacts/ohe_user"]
     contents = {
-        **dict.fromkeys(["params/model_type", "params/model_choice", "params/Model_Choice"], lambda: pick.choice(types)),
-        **dict.fromkeys(["params/test_size", "params/a/b", "params/", "tags/x"], lambda: pick.choice(["0.2", " 0.2\n"])),
-        **dict.fromkeys(["artifacts/model", "artifacts/scaler", "artifacts/ohe_user"], lambda: pick.choice(["é\r\n", ""])),
+        **dict.fromkeys(type_files, lambda: pick.choice(types)),
+        **dict.fromkeys(other_files, lambda: pick.choice(["0.2", " 0.2\n"])),
+        **dict.fromkeys(artifacts, lambda: pick.choice(["é\r\n", ""])),
         **dict.fromkeys(
             ["metrics/accuracy", "metrics/precision", "metrics/recall_score", "metrics/f1_score", "metrics/a/b"],
             lambda: "\n".join(pick.choices(points + torn, k=pick.randrange(6))),
         ),
     }
+    probabilities = [0.0, 0.05, 0.15, 0.35, 0.7, 0.1 + 0.2, 1.0, 1.5, float("nan"), None]
     columns = [None, [], ["a", "b"], ["b", "a", "a", None], ["A", "b", "c"], [None]]
     versions = {(pick.choice(names[:-1]), pick.randrange(-3, 400)) for _ in range(150)}
     return {
@@ -198,7 +208,7 @@ def _run_tables(pick: random.Random) -> dict[str, list]:
         "holdout_predictions": [
             (pick.choice([run_ids[0], pick.choice(run_ids[-40:])]), pick.choice([None, 0, 1, 2, 5]))
             + (pick.choice([HOT_USER, pick.choice([*USER_IDS, None])]), pick.choice([*MOVIE_IDS, None, 999]))
-            + (pick.choice([1, 4, 5, None]), pick.choice([0.0, 0.05, 0.15, 0.35, 0.7, 0.1 + 0.2, 1.0, 1.5, float("nan"), None]))
+            + (pick.choice([1, 4, 5, None]), pick.choice(probabilities))
             + (pick.choice([0, 1, 1, 1, 2, None]),)
             for _ in range(500)
         ],

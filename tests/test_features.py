@@ -107,5 +107,5 @@ def test_a_renumbered_dataset_is_complete_and_declares_its_totals(spark, tiny, o
     profiling.renumber_ids(spark, tiny, str(output))
     assert (output / "u.info").read_text() == "3 users\n4 items\n5 ratings\n"
     assert {row["original_id"]: row["movie_id"] for row in read_rows(output / "movies")} == {10: 1, 11: 2, 12: 3, 13: 4}
-    before, after = (features.merge_ratings(spark, folder).drop("user_id", "movie_id") for folder in (tiny, str(output)))
-    assert rows_of(after) == rows_of(before)
+    before, after = (features.merge_ratings(spark, folder) for folder in (tiny, str(output)))
+    assert rows_of(after.drop("user_id", "movie_id")) == rows_of(before.drop("user_id", "movie_id"))

@@ -83,11 +83,18 @@ def test_a_folds_own_labels_never_shape_its_predictions(spark, awkward, tmp_path
 def test_the_forest_is_the_same_however_the_work_is_divided(spark, awkward, monkeypatch, request):
     in_one_task = train_random_forest(spark, awkward, params=FEW_TREES).toArrow()
     monkeypatch.setattr(patterns, "MIN_ROWS_PER_TASK", 50)
-    monkeypatch.setattr(forest, "MAX_COUNTS_PER_JOB", 200)
+    monkeypatch.setattr(forest, "MAX_CELLS_PER_JOB", 200)
     request.getfixturevalue("no_broadcast")
     assert_same_rows(train_random_forest(spark, awkward, params=FEW_TREES), in_one_task)
 
 
+def test_even_a_small_table_of_patterns_is_shared_among_the_cores(spark, medium_data):
+    rows = build_feature_table(spark, medium_data).withColumn("part", F.lit(0))
+    counted = patterns.count_patterns(rows, rows.count())
+    assert counted.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism, 8)
+    assert counted.agg(F.sum("n")).first()[0] == rows.count()
+
+
 def test_a_split_on_the_year_falls_where_the_label_changes(spark, tmp_path):
     years = range(1980, 2000)
     data_dir = write_tables(

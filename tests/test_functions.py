@@ -48,7 +48,8 @@ def test_only_a_real_day_in_the_exact_format_has_a_year(spark):
 @pytest.mark.parametrize("counts", [(2, 3, 0, 0), (5, 1, 2, 7), (0, 0, 4, 0), (0, 3, 4, 0)])
 def test_weighted_scores_agree_with_mllib(spark, counts):
     cells = [(1.0, 1.0), (0.0, 1.0), (1.0, 0.0), (0.0, 0.0)]
-    rows = spark.createDataFrame([cell for cell, n in zip(cells, counts) for _ in range(n)], ["engagement", "prediction"])
+    pairs = [cell for cell, n in zip(cells, counts) for _ in range(n)]
+    rows = spark.createDataFrame(pairs, ["engagement", "prediction"])
     scores = evaluate(rows, []).first()
     names = {"accuracy": "accuracy", "precision_score": "weightedPrecision", "recall_score": "weightedRecall"}
     for ours, theirs in (names | {"f1_score": "f1"}).items():
@@ -88,7 +89,8 @@ def awkward_bodies() -> list[str | None]:
         *("9223372036854775807.0", "9.007199254740993e15", "25." + "0" * 50, "25." + "0" * 50 + "1", "9" * 60),
         *('"25"', '"-007"', '"25.0"', '" 25"', '"25\\n"', '"+25"', '"٢٥"', '"\\u0032"', '""', '"' + "9" * 19 + '"'),
         *("true", "null", "NaN", "Infinity", '"NaN"', "'x'", '"a\tb"', '"a\\xb"', '"a\\"b\\\\"', '"\U0001f3ac"'),
-        *("[]", "[ ]", '["a"]', '["a",]', '["a",,"b"]', '["a",null]', "[null]", '["a",1]', '[1,"a"]', '[["a"]]', "[{}]"),
+        *("[]", "[ ]", '["a"]', '["a",]', '["a",,"b"]', '["a",null]', "[null]", '["a",1]', '[1,"a"]'),
+        *('[["a"]]', "[{}]", '[":a"]', '"25:"', '":25"', '"[]"'),
         *('["a",true]', "{}", '{"age":1}', '{"a":1,"a":2}', '{"b":{"a":1,"a":2}}', '{"a"}', '"' + "x" * 70_000 + '"'),
     ]
     body = request_body()

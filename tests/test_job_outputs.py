@@ -14,7 +14,7 @@ from reelcast.sources.commit_table import CommitTable
 from reelcast.sources.file_sink import stored_path
 from reelcast.sources.layouts import STANDARD_FILES, TABLE_FILES
 from reelcast.sources.storage import Location
-from tests.support import files_under, nulls_first, read_rows, rows_of, tab_line, write_tables
+from tests.support import files_under, nulls_first, read_rows, rows_of, tab_line, text_lines, write_tables
 
 
 def delivered(delivery_id: int, file_name: str, text: str, day: int = 1) -> tuple:
@@ -55,13 +55,17 @@ def test_deliveries_merge_in_any_order_and_more_than_once(spark, tmp_path, outpu
     assert newest_commit(output / "merged_ratings") == newest_commit(output / "merged_users") == []
 
 
-def test_each_base_set_is_one_sorted_file(spark, awkward, output):
-    expected = defaultdict(bytes)
-    for delivery_id, folder, split, *line in sorted(rows_of(audits.derive_base_sets(spark, awkward, str(output))), key=nulls_first):
-        expected[stored_path(f"{delivery_id}/{folder}/{split}.base")] += f"{tab_line(*line)}\n".encode()
-    written = files_under(output / "base_sets")
-    assert {path: content for path, content in written.items() if content} == expected
-    assert b"" in written.values()
+@pytest.mark.usefixtures("fixed_partitions")
+def test_each_base_set_is_sorted_across_its_files_and_replaces_earlier_ones(spark, small_data, awkward, output):
+    audits.derive_base_sets(spark, small_data, str(output))
+    base = rows_of(audits.derive_base_sets(spark, awkward, str(output)))
+    expected = defaultdict(list)
+    for delivery_id, folder, split, *line in sorted(base, key=nulls_first):
+        expected[output / "base_sets" / stored_path(f"{delivery_id}/{folder}/{split}.base")].append(tab_line(*line))
+    written = {folder: text_lines(folder) for folder in output.rglob("*.base")}
+    assert {folder: lines for folder, lines in written.items() if lines} == expected
+    assert [] in written.values()
+    assert any(len(list(folder.iterdir())) > 1 for folder in written)
 
 
 def test_a_dataset_is_published_byte_for_byte_over_what_a_stop_left(spark, awkward, output):

@@ -26,14 +26,6 @@ def rows(spark, records):
     return stage(small_table(spark, records, "id bigint, key bigint").repartition(8))
 
 
-@pytest.fixture
-def fixed_partitions(spark):
-    """Keep Spark from merging small partitions, so that the rows are divided as a large table's would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, rows, no_broadcast, how):
     details = spark.range(1, 150, 2).selectExpr("id AS key", "-id AS detail")

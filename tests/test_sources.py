@@ -36,7 +36,8 @@ def write_tree(root: Path, files: dict[str, str]) -> str:
 
 def as_delimited_files(data_dir: str, folder: str) -> dict[str, str]:
     def lines(table: str, skip: int = 0) -> str:
-        return "".join(tab_line(*list(row.values())[skip:]) + "\r\n" for row in read_rows(f"{data_dir}/{table}.parquet"))
+        rows = read_rows(f"{data_dir}/{table}.parquet")
+        return "".join(tab_line(*list(row.values())[skip:]) + "\r\n" for row in rows)
 
     return {
         f"{folder}/u.data": lines("ratings", skip=1),
