@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import get_args, get_origin
 
+from reelcast.config import MODEL_TYPES
 from reelcast.errors import ReelcastError
 from reelcast.jobs import JOBS
 from reelcast.session import build_session
@@ -17,6 +18,21 @@ log = logging.getLogger(__name__)
 
 _READERS = {date: date.fromisoformat, Mapping: json.loads}
 
+# What the options mean that several jobs share. A job's own options are explained in its description.
+_HELP = {
+    "output_dir": "the folder to write to; without one, a new folder in the shared checkpoint folder",
+    "threshold": "the lowest rating that counts as engagement",
+    "test_size": "the share of the rows to hold out",
+    "seed": "the seed of every random choice",
+    "k": "the number of folds",
+    "params": "model settings that differ from the defaults, as JSON",
+    "model_type": " or ".join(MODEL_TYPES),
+    "model_name": "the name to register models under",
+    "target": "where to publish: an absolute path, a subfolder of the output folder, or '' for nowhere",
+    "files_per_batch": "the most input files that one micro-batch takes",
+    "poll_seconds": "keep running, and look for new files this often",
+}
+
 
 def _unattended_defaults() -> dict[str, object]:
     """Where a scheduled run should behave differently from a call in a notebook."""
@@ -24,20 +40,24 @@ def _unattended_defaults() -> dict[str, object]:
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """Add the option for a job parameter, reading its value as the parameter's annotation says."""
     flag = f"--{parameter.name.replace('_', '-')}"
-    common = {"default": _unattended_defaults().get(parameter.name, parameter.default), "help": "default: %(default)s"}
+    default = _unattended_defaults().get(parameter.name, parameter.default)
+    explanation = _HELP.get(parameter.name, "") + ("" if default is None else " (default: %(default)s)")
+    # Of ``str | None`` and ``Sequence[str]`` alike, this is ``str``.
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     if kind is Pace:
         for setting in inspect.signature(Pace).parameters.values():
             _add_option(parser, setting)
     elif kind is bool:
-        parser.add_argument(flag, action=argparse.BooleanOptionalAction, **common)
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=explanation)
     else:
         many = "+" if get_origin(parameter.annotation) is Sequence else None
-        parser.add_argument(flag, type=_READERS.get(kind, kind), nargs=many, **common)
+        parser.add_argument(flag, type=_READERS.get(kind, kind), nargs=many, default=default, help=explanation)
 
 
 def _options(job: Callable) -> list[inspect.Parameter]:
+    """A job's parameters after the session and the data folder."""
     return list(inspect.signature(job).parameters.values())[2:]
 
 

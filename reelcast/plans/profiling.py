@@ -10,9 +10,18 @@ from reelcast.operators.joins import lookup
 from reelcast.sources.layouts import TOTALS_FILE
 from reelcast.sources.scratch import stage
 from reelcast.sources.sinks import output_folder, save_tables
+from reelcast.sources.storage import Location
 from reelcast.sources.tables import read_dataset, read_table, read_tables
 
 
+def _new_dataset_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> Location:
+    """The output folder of a job whose outputs are named like its inputs, and so must lie elsewhere."""
+    output = output_folder(spark, output_dir)
+    if output.uri() == Location(spark, data_dir).uri():
+        raise ValueError("the output folder must differ from the data folder, whose tables it would replace")
+    return output
+
+
 def class_balance(spark: SparkSession, data_dir: str, *, threshold: int = ENGAGEMENT_THRESHOLD) -> DataFrame:
     """Count engaged and other ratings, before and after the joins."""
     return profiling.class_balance(*read_dataset(spark, data_dir), threshold)
@@ -42,11 +51,12 @@ def filter_active_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_ratings: int = MIN_RATINGS_PER_USER
 ) -> DataFrame:
     """Keep the users with a complete profile and enough ratings. Writes them to ``users`` and theirs to ``ratings``."""
+    output = _new_dataset_folder(spark, data_dir, output_dir)
     ratings, users = read_tables(spark, data_dir, "ratings", "users")
     activity = stage(profiling.user_activity(ratings, users, min_ratings))
     kept = activity.where("is_kept").select(*users.columns)
     their_ratings = lookup(ratings, kept.select("user_id"), ["user_id"], "semi").select(*ratings.columns)
-    save_tables(output_folder(spark, output_dir), users=kept, ratings=their_ratings)
+    save_tables(output, users=kept, ratings=their_ratings)
     return activity.select("user_id", "n_ratings", "is_complete", "is_kept")
 
 
@@ -56,6 +66,7 @@ def renumber_ids(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Writes ``ratings``, ``movies`` and ``users`` under the new ids, the last two with ``original_id``, and the
     declared totals to ``u.info``.
     """
+    output = _new_dataset_folder(spark, data_dir, output_dir)
     ratings, movies, users = read_dataset(spark, data_dir)
     used_ids = stage(profiling.distinct_ids(matched_ratings(ratings, movies, users)))
     new_movies, new_users = run_together(
@@ -65,7 +76,6 @@ def renumber_ids(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
     new_ids = new_movies.select("movie_id", "new_movie_id"), new_users.select("user_id", "new_user_id")
     renumbered = join_details(ratings, *new_ids).select("line_no", "new_user_id", "new_movie_id", "rating", "rated_at")
-    output = output_folder(spark, output_dir)
     written = save_tables(
         output,
         users=new_users.withColumnsRenamed({"user_id": "original_id", "new_user_id": "user_id"}),

@@ -1,17 +1,21 @@
 """Parquet tables that grow by numbered commits, for appends and upserts that are safe to repeat."""
 
+import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelcast.errors import MissingInputError
 from reelcast.operators.ranking import greatest_per_key
 from reelcast.sources.storage import Location
 
 SNAPSHOT_INTERVAL = 32
 
+_DESCRIPTION = "_table.json"
+
 
 class CommitTable:
     """A table whose every commit is a new folder, which counts once Spark has marked it complete.
@@ -27,14 +31,26 @@ class CommitTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
 
-    def _commits(self) -> dict[int, str]:
-        folders = (marker.parent for marker in self.folder.glob("commit-*/_SUCCESS"))
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "CommitTable":
+        """A table that a job has written, with the schema and key that it was given then."""
+        folder = Location(spark, path)
+        if not (folder / _DESCRIPTION).exists():
+            raise MissingInputError(f"nothing has been committed to {folder}")
+        described = json.loads((folder / _DESCRIPTION).read_bytes())
+        return cls(folder, StructType.fromJson(described["schema"]), described["key"])
+
+    def _commits(self, number: int | None = None) -> dict[int, str]:
+        """The folder of every complete commit, or only of that of one number."""
+        pattern = "*" if number is None else f"{number:010d}-*"
+        folders = (marker.parent for marker in self.folder.glob(f"commit-{pattern}/_SUCCESS"))
         return {int(folder.name.split("-")[1]): folder.path for folder in folders}
 
     def _is_snapshot(self, number: int) -> bool:
         return bool(self.key) and number % SNAPSHOT_INTERVAL == 0
 
-    def _current_paths(self, commits: dict[int, str]) -> list[str]:
+    def _current_paths(self) -> list[str]:
+        commits = self._commits()
         first = max(filter(self._is_snapshot, commits), default=0)
         return [path for number, path in commits.items() if number >= first]
 
@@ -44,40 +60,40 @@ class CommitTable:
             return self.folder.spark.createDataFrame([], schema).limit(0)
         return self.folder.spark.read.schema(schema).parquet(*paths)
 
-    def is_new(self) -> bool:
-        return not self._commits()
-
     def read(self) -> DataFrame:
         """The table as of its last complete commit. Later commits don't change the returned rows."""
-        paths = self._current_paths(self._commits())
+        paths = self._current_paths()
         rows = self._scan(paths)
         if self.key and len(paths) > 1:
             rows = greatest_per_key(rows, self.key, ["commit_no"])
         return rows.select(*self.schema.names)
 
     def read_commit(self, number: int) -> DataFrame:
-        return self._scan([self._commits()[number]]).drop("commit_no")
+        """The rows that one commit appended."""
+        return self._scan([self._commits(number)[number]]).drop("commit_no")
 
     def commit(self, rows: DataFrame, number: int | None = None) -> None:
         """Append ``rows`` or, with a key, upsert them; they must hold each key once.
 
-        A stream passes its batch id as ``number``. A batch that was committed before a stop is only run again,
-        which Spark needs to bring its state up to date, and not stored again.
+        Commits count from 0, and a stream passes its batch id as ``number``. A batch that was committed before a
+        stop is only run again, which Spark needs to bring its state up to date, and not stored again.
         """
-        commits = self._commits()
-        if number in commits:
+        if number is None:
+            number = max(self._commits(), default=-1) + 1
+        elif self._commits(number):
             rows.write.format("noop").mode("append").save()
             return
-        if number is None:
-            number = max(commits, default=-1) + 1
         rows = rows.select(*self.schema.names, F.lit(number).cast("bigint").alias("commit_no"))
-        if commits and self._is_snapshot(number):
-            rows = greatest_per_key(rows.unionByName(self._scan(self._current_paths(commits))), self.key, ["commit_no"])
+        if number == 0:
+            described = {"schema": self.schema.jsonValue(), "key": self.key}
+            (self.folder / _DESCRIPTION).write_bytes(json.dumps(described).encode())
+        elif self._is_snapshot(number):
+            rows = greatest_per_key(rows.unionByName(self._scan(self._current_paths())), self.key, ["commit_no"])
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.folder}/commit-{number:010d}-{uuid.uuid4().hex}")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Commit those of ``rows`` that differ from the stored ones, and return the table."""
         rows = rows.select(*self.schema.names)
-        self.commit(rows if self.is_new() else rows.subtract(self.read()))
+        self.commit(rows.subtract(self.read()) if self._commits(0) else rows)
         return self.read()

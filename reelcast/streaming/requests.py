@@ -87,7 +87,7 @@ def stream_request_outcomes(
         seen.commit(batch, batch_id)
         arrived, so_far = seen.read_commit(batch_id), seen.read()
         affected = requests_among(arrived)
-        if not outcomes.is_new():
+        if batch_id > 0:
             affected = affected.union(_followed_by(requests_among(so_far), ratings_among(arrived)))
         with cached(affected.distinct()) as unsettled:
             labelled = with_outcomes(unsettled, _within_reach_of(ratings_among(so_far), unsettled))

@@ -98,6 +98,8 @@ def test_too_many_categories_are_refused_rather_than_cut_off(spark, tiny, monkey
 def test_cleaning_the_cleaned_dataset_removes_nothing(spark, small_data, output):
     kept = profiling.filter_active_users(spark, small_data, str(output)).where("is_kept")
     assert rows_of(profiling.filter_active_users(spark, str(output))) == rows_of(kept)
+    with pytest.raises(ValueError, match="must differ"):
+        profiling.filter_active_users(spark, str(output), f"file:{output}/")
     ids = {row.user_id for row in kept.collect()}
     expected = [row for row in read_rows(f"{small_data}/ratings.parquet") if row["user_id"] in ids]
     assert sorted(read_rows(output / "ratings"), key=str) == sorted(expected, key=str)

@@ -13,7 +13,6 @@ from reelcast.plans import audits, ingest, publishing, run_log
 from reelcast.sources.commit_table import CommitTable
 from reelcast.sources.file_sink import stored_path
 from reelcast.sources.layouts import STANDARD_FILES, TABLE_FILES
-from reelcast.sources.storage import Location
 from tests.support import files_under, nulls_first, read_rows, rows_of, tab_line, text_lines, write_tables
 
 
@@ -123,7 +122,7 @@ def test_a_rerun_stores_nothing_twice(spark, awkward, output, job, table):
 
 def test_appended_scores_become_the_current_values_of_the_log(spark, awkward, output):
     appended = run_log.append_run_metrics(spark, awkward, str(output)).collect()
-    log = CommitTable(Location(spark, output / "metric_log"), run_log.METRIC_LOG).read().orderBy("step").collect()
+    log = CommitTable.open(spark, str(output / "metric_log")).read().orderBy("step").collect()
     current = {(point.run_id, point.metric): point.metric_value for point in log}
     assert appended and all(current[row.run_id, row.metric] == row.metric_value for row in appended)
     assert len(log) == len(appended) + sum(row.n_points for row in run_log.read_run_metrics(spark, awkward).collect())

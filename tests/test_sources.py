@@ -121,7 +121,7 @@ def test_a_keyed_table_keeps_the_newest_row_across_snapshots(spark, output, monk
     for change in ({"a": 5, "b": 5}, {"a": 4}, {}, {"c": 3}, {"b": None}):
         table.commit(pairs(spark, **change))
         expected |= change
-        assert dict(rows_of(table.read())) == expected
+        assert dict(rows_of(CommitTable.open(spark, str(output)).read())) == expected
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
