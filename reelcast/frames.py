@@ -11,10 +11,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def arrow_table(records: Iterable[Mapping], schema: str) -> pa.Table:
+    """Records with the columns of a Spark schema. Entries that it lacks are ignored, and missing ones are null."""
+    return pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(schema)))
+
+
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
-    """A few records, such as one per fitted model, as a DataFrame. Entries that ``schema`` lacks are ignored."""
-    columns = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(columns)), columns)
+    """A few records, such as one per fitted model, as a DataFrame whose size Spark knows."""
+    return spark.createDataFrame(arrow_table(records, schema), schema)
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:
@@ -28,9 +32,13 @@ def spread(table: DataFrame, key: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in memory or on disk for the length of a block. What an executor loses is computed again."""
+    """Keep ``rows`` in memory or on disk for the length of a block. What an executor loses is computed again.
+
+    The rows are computed at once, so that jobs that start together in the block don't each compute them.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -4,8 +4,8 @@ An encoded row is sparse: a year, one character per genre in ``genre_flags``, an
 features that are 1. It stays that small however many features there are.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, fields, replace
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row
@@ -58,6 +58,12 @@ class Encoder:
 
         return cls(GENRES, ordered("gender", str), ordered("age", int), ordered("occupation", str))
 
+    @classmethod
+    def from_fields(cls, saved: Mapping) -> "Encoder":
+        """Restore an encoder from a saved record that has its fields, and perhaps others."""
+        values = (saved[field.name] for field in fields(cls))
+        return cls(*(tuple(value) if isinstance(value, list) else value for value in values))
+
     @classmethod
     def covering(cls, encoders: Iterable["Encoder"]) -> "Encoder":
         """Encodings that know every value of any of these, so that rows are encoded once for several models."""

@@ -10,8 +10,9 @@ from reelcast.config import SEED, TEST_SIZE, ForestParams, LogisticParams
 from reelcast.errors import EmptyFeatureTableError
 from reelcast.frames import run_together
 from reelcast.functions.metrics import SCORES
+from reelcast.models.artifacts import load_encoder, publish_model, save_encoder
+from reelcast.models.encoder import FEATURE_COLUMNS
 from reelcast.models.model import Model
-from reelcast.models.store import load_encoder, publish_model, save_encoder
 from reelcast.models.tracking import Run, Tracker
 from reelcast.models.training import TrainingData, fit_model, predict, scores_by_part
 from reelcast.operators.features import FeatureTable, feature_table
@@ -55,8 +56,8 @@ class Holdout:
 
     @classmethod
     def of(cls, table: FeatureTable, split: SplitSettings) -> "Holdout":
-        training_rows = table.rows.where(F.col("part") != TEST_PART).orderBy("line_no")
-        data, first_row = run_together(table.rows.sparkSession, lambda: TrainingData.of(table), training_rows.first)
+        earliest = table.rows.where(F.col("part") != TEST_PART).agg(F.min_by(F.struct(*FEATURE_COLUMNS), "line_no"))
+        data, (first_row,) = run_together(table.rows.sparkSession, lambda: TrainingData.of(table), earliest.first)
         if first_row is None:
             raise EmptyFeatureTableError("the split leaves no rows to train on")
         if split.scale_on == "train":

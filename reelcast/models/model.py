@@ -63,7 +63,7 @@ class ForestModel:
 
     def probability(self) -> Column:
         """The probability of engagement for rows in the model's own encoding."""
-        return probability_by(F.lit(0), {0: self}, self.encoder)
+        return probability_of(self, self.encoder)
 
     def score_batch(self, years_scaled: np.ndarray, indicators: np.ndarray) -> np.ndarray:
         return mean_leaf_share(self.forest, value_matrix(years_scaled, indicators, self.forest.year_cuts))
@@ -94,3 +94,8 @@ def probability_by(choice: Column, models: Mapping[int, Model], encoder: Encoder
         return pa.array(probabilities, mask=np.isnan(probabilities))
 
     return model_probability(choice, *FEATURE_COLUMNS)
+
+
+def probability_of(model: Model, encoder: Encoder) -> Column:
+    """``probability_by`` with one model for all rows."""
+    return probability_by(F.lit(0), {0: model}, encoder)

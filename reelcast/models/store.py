@@ -1,66 +1,41 @@
-"""Loading and saving models: rows of the ``stored_models`` table, and folders of four artifacts."""
+"""The ``stored_models`` table, from which scoring loads its models."""
 
-import io
-import json
-import logging
-from collections.abc import Iterable
-from datetime import date, datetime
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict
+from datetime import datetime
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from reelcast.config import ARTIFACTS, LOGISTIC, check_model_type
+from reelcast.config import LOGISTIC, check_model_type
 from reelcast.errors import MalformedInputError, NoModelError, TooLargeError
+from reelcast.frames import arrow_table
 from reelcast.models.encoder import Encoder
 from reelcast.models.model import ForestModel, LogisticModel, Model
 from reelcast.models.trees import NODE_TYPE, check_size, forest_from_arrow, forest_to_arrow
 from reelcast.sources.schemas import TABLE_SCHEMAS
-from reelcast.sources.storage import Location
-
-log = logging.getLogger(__name__)
 
 MAX_STORED_MODELS = 1000
 
-# The encoder's fields, by the artifact that holds them.
-_ENCODER_ARTIFACTS = {
-    "scaler": ("year_mean", "year_scale"),
-    "multilabel_binarizer": ("genres",),
-    "ohe_user": ("genders", "ages", "occupations"),
-}
-_ENCODER_FIELDS = [field for fields in _ENCODER_ARTIFACTS.values() for field in fields]
-
 
-def _to_record(model: Model) -> pa.Table:
-    """The model without its encoder, as one row with the columns that ``stored_models`` has for it."""
+def stored_form(model: Model) -> dict:
+    """The model without its encoder, as the table's columns hold it. ``trees`` is an Arrow array."""
     if isinstance(model, LogisticModel):
         intercept, weights, trees = model.intercept, model.weights, pa.array([], pa.list_(NODE_TYPE))
     else:
         intercept, weights, trees = 0.0, [], forest_to_arrow(model.forest)
-    return pa.table(
-        {
-            "model_type": [model.model_type],
-            "intercept": [intercept],
-            "weights": pa.array([weights], pa.list_(pa.float64())),
-            "trees": pa.ListArray.from_arrays([0, len(trees)], trees),
-        }
-    )
-
-
-def _encoder(fields: dict) -> Encoder:
-    return Encoder(**{name: tuple(value) if isinstance(value, list) else value for name, value in fields.items()})
+    return {"model_type": model.model_type, "intercept": intercept, "weights": weights, "trees": trees}
 
 
-def _from_record(record: pa.Table, encoder: Encoder) -> Model:
-    if check_model_type(record["model_type"][0].as_py()) == LOGISTIC:
-        weights = record["weights"][0].as_py()
+def from_stored_form(stored: Mapping, encoder: Encoder) -> Model:
+    """The model, after a check that it fits its encoder."""
+    if check_model_type(stored["model_type"]) == LOGISTIC:
+        weights = stored["weights"]
         if len(weights) != encoder.n_features:
             raise MalformedInputError(f"the model has {len(weights)} weights for {encoder.n_features} features")
-        return LogisticModel(encoder, record["intercept"][0].as_py(), weights)
-    forest = forest_from_arrow(record["trees"][0].values)
+        return LogisticModel(encoder, stored["intercept"], weights)
+    forest = forest_from_arrow(stored["trees"])
     if not forest.trees or max(tree.feature.max() for tree in forest.trees) >= encoder.n_features:
         raise MalformedInputError("the forest has no trees, or splits on a feature that its encodings lack")
     return ForestModel(encoder, forest)
@@ -93,11 +68,10 @@ class ModelStore:
             return {}
         check_size(sum(self.catalogue[version].n_nodes for version in versions))
         table = self._table.where(F.col("model_version").isin(versions)).toArrow()
-        encodings = table.select(_ENCODER_FIELDS).to_pylist()
-        return {
-            version: _from_record(table.slice(row_no, 1), _encoder(encodings[row_no]))
-            for row_no, version in enumerate(table["model_version"].to_pylist())
-        }
+        models = {}
+        for row, trees in zip(table.drop_columns("trees").to_pylist(), table["trees"]):
+            models[row["model_version"]] = from_stored_form(row | {"trees": trees.values}, Encoder.from_fields(row))
+        return models
 
     def load_all(self) -> dict[int, Model]:
         if not self.catalogue:
@@ -110,8 +84,8 @@ class ModelStore:
 
     def newest_encoder(self) -> Encoder:
         """The scaler and encodings of the highest version, without reading its trees."""
-        row = self._table.where(F.col("model_version") == self.newest_version()).select(*_ENCODER_FIELDS).first()
-        return _encoder(row.asDict())
+        row = self._table.where(F.col("model_version") == self.newest_version()).drop("trees").first()
+        return Encoder.from_fields(row.asDict())
 
     def live_entry(self) -> Row | None:
         """The catalogue entry of the model that went live last, if there is any."""
@@ -135,49 +109,7 @@ class ModelStore:
 
 def stored_model_row(spark: SparkSession, model: Model, model_version: int, loaded_at: datetime) -> DataFrame:
     """The row that makes ``model`` available for scoring when appended to ``stored_models``. The time is UTC."""
-    schema = StructType.fromDDL(TABLE_SCHEMAS["stored_models"])
-    arrow_schema = to_arrow_schema(schema)
-    record = _to_record(model)
-    values = {"model_version": model_version, "loaded_at": loaded_at}
-    for name, value in (values | {field: getattr(model.encoder, field) for field in _ENCODER_FIELDS}).items():
-        record = record.append_column(name, pa.array([value], arrow_schema.field(name).type))
-    return spark.createDataFrame(record.select(schema.names), schema)
-
-
-def save_encoder(encoder: Encoder, folder: Location) -> None:
-    """Write the scaler and both encodings, and the ``signature`` that follows from them, as JSON."""
-    for artifact, fields in _ENCODER_ARTIFACTS.items():
-        (folder / artifact).write_bytes(json.dumps({field: getattr(encoder, field) for field in fields}).encode())
-    (folder / "signature").write_bytes(json.dumps(encoder.signature).encode())
-
-
-def load_encoder(folder: Location) -> Encoder:
-    parts = (json.loads((folder / artifact).read_bytes()) for artifact in _ENCODER_ARTIFACTS)
-    return _encoder({field: value for part in parts for field, value in part.items()})
-
-
-def save_model(model: Model, folder: Location) -> None:
-    """Write the model as Parquet, beside its encoder."""
-    content = io.BytesIO()
-    pq.write_table(_to_record(model), content)
-    (folder / "model").write_bytes(content.getvalue())
-    save_encoder(model.encoder, folder)
-
-
-def load_model(folder: Location) -> Model:
-    if missing := [artifact for artifact in ARTIFACTS if not (folder / artifact).exists()]:
-        raise NoModelError(f"{folder} lacks {', '.join(missing)}")
-    return _from_record(pq.read_table(pa.BufferReader((folder / "model").read_bytes())), load_encoder(folder))
-
-
-def dated_folder(target: Location, model_type: str, day: date) -> Location:
-    return target / model_type.lower() / f"{day:%Y%m%d}"
-
-
-def publish_model(folder: Location, target: Location) -> None:
-    """Copy a saved model's artifacts to ``target``, warning of any that is missing."""
-    for artifact in ARTIFACTS:
-        if (folder / artifact).exists():
-            (target / artifact).write_bytes((folder / artifact).read_bytes())
-        else:
-            log.warning("%s is missing and wasn't published", folder / artifact)
+    values = {"model_version": model_version, "loaded_at": loaded_at} | asdict(model.encoder) | stored_form(model)
+    trees = values.pop("trees")
+    row = arrow_table([values], TABLE_SCHEMAS["stored_models"]).drop_columns("trees")
+    return spark.createDataFrame(row.append_column("trees", pa.ListArray.from_arrays([0, len(trees)], trees)))

@@ -27,7 +27,8 @@ def _is_hot(rows: DataFrame, on: Sequence[str], n_keys: int) -> Column:
     """A condition that holds for at most ``n_keys`` keys, among them all that have over 1 / ``n_keys`` of the rows."""
     key_hash = F.xxhash64(*on)
     sample = rows.select(key_hash.alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
-    (hot_hashes,) = sample.stat.freqItems(["key_hash"], 1 / n_keys).first()
+    one_summary_per_core = sample.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    (hot_hashes,) = one_summary_per_core.stat.freqItems(["key_hash"], 1 / n_keys).first()
     return key_hash.isin(hot_hashes) if hot_hashes else F.lit(False)
 
 

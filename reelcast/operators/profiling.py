@@ -11,11 +11,12 @@ from reelcast.functions.ratings import engagement
 from reelcast.operators.features import is_matched, with_match_status
 from reelcast.operators.ranking import number_rows
 from reelcast.operators.splits import exact_share
+from reelcast.operators.years import year_statistics
 from reelcast.sources.scratch import stage
 
 # 2^14 registers give a standard error of 0.8 percent.
 SKETCH_BITS = 14
-MEDIAN_ACCURACY = 10_000
+SKETCH_LANES = 256
 
 
 def _has_both_ids() -> Column:
@@ -102,7 +103,11 @@ def dataset_profile(ratings: DataFrame) -> DataFrame:
 
 
 def approx_profile(ratings: DataFrame) -> DataFrame:
-    """Estimated distinct users, movies and pairs per rating value. Merging the groups' sketches gives ``all``."""
+    """Estimated distinct users, movies and pairs per rating value. Merging the groups' sketches gives ``all``.
+
+    The tasks' sketches are first merged in lanes, so that no task has to merge those of all the others.
+    """
+    lane = (F.spark_partition_id() % SKETCH_LANES).alias("lane")
     counted = {
         "approx_users": F.col("user_id"),
         "approx_movies": F.col("movie_id"),
@@ -112,7 +117,7 @@ def approx_profile(ratings: DataFrame) -> DataFrame:
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
     own_group = F.coalesce(F.col("rating").cast("string"), F.lit("other"))
     return (
-        ratings.groupBy(F.when(_is_on_scale(), F.col("rating")).alias("rating"))
+        ratings.groupBy(F.when(_is_on_scale(), F.col("rating")).alias("rating"), lane)
         .agg(F.count("*").alias("n_ratings"), *sketches)
         .withColumn("rating_group", F.explode(F.array(own_group, F.lit("all"))))
         .groupBy("rating_group")
@@ -120,13 +125,11 @@ def approx_profile(ratings: DataFrame) -> DataFrame:
     )
 
 
-def approx_year_median(dated: DataFrame) -> DataFrame:
-    """The median year from a mergeable sketch, whose rank is off by at most 1 / MEDIAN_ACCURACY of the rows."""
-    return dated.agg(
-        F.count("release_year").alias("n_known"),
-        F.count_if(F.isnull("release_year")).alias("n_missing"),
-        F.approx_percentile("release_year", 0.5, MEDIAN_ACCURACY).alias("approx_median"),
-    )
+def year_median(dated: DataFrame) -> DataFrame:
+    """The median year from a histogram. Years are so few that it is smaller than a quantile sketch, and exact."""
+    n_known = F.col("n_rows") - F.col("n_filled")
+    summary = year_statistics(dated).select(n_known, "n_filled", "median_year")
+    return summary.toDF("n_known", "n_missing", "approx_median")
 
 
 def user_activity(ratings: DataFrame, users: DataFrame, min_ratings: int = MIN_RATINGS_PER_USER) -> DataFrame:

@@ -9,7 +9,7 @@ from reelcast.config import FOREST
 from reelcast.functions.columns import literal_array, switch
 from reelcast.functions.ratings import prediction
 from reelcast.models.encoder import FEATURE_COLUMNS, Encoder
-from reelcast.models.model import Model, probability_by
+from reelcast.models.model import Model, probability_by, probability_of
 from reelcast.operators.evaluation import evaluate
 from reelcast.operators.features import encoded_ratings
 from reelcast.operators.years import fill_years, year_statistics
@@ -51,10 +51,9 @@ def responses(answered: DataFrame) -> DataFrame:
 
 def daily_disagreement(valid: DataFrame, logistic: Model, forest: Model) -> DataFrame:
     """Per day, how far two models' answers to the same requests differ."""
-    models = {0: logistic, 1: forest}
-    encoder = _shared_encoder(models)
-    answers = [probability_by(F.lit(key), {key: model}, encoder) for key, model in models.items()]
-    scored = encoder.encode(valid).withColumns(dict(zip(("logistic", "forest"), answers)))
+    encoder = Encoder.covering([logistic.encoder, forest.encoder])
+    answers = {"logistic": probability_of(logistic, encoder), "forest": probability_of(forest, encoder)}
+    scored = encoder.encode(valid).withColumns(answers)
     by_logistic, by_forest = F.col("logistic"), F.col("forest")
     return scored.groupBy(F.to_date("received_at").alias("request_date")).agg(
         F.count("*").alias("n_requests"),

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.config import FOREST, LOGISTIC, MODEL_NAME, MODEL_TYPES, SEED, TEST_SIZE, params_by_type
 from reelcast.frames import run_together, small_table
+from reelcast.models.artifacts import dated_folder
 from reelcast.models.holdout import Holdout, SplitSettings, split_features, train_and_record
-from reelcast.models.store import dated_folder
 from reelcast.models.tracking import Run, Tracker
 from reelcast.sources.sinks import output_folder, publish_target
 from reelcast.sources.storage import Location
@@ -21,6 +21,9 @@ from reelcast.sources.tables import read_dataset
 
 log = logging.getLogger(__name__)
 
+# A fixed date keeps a call from code reproducible. The command line passes today's unless it is told otherwise.
+DEFAULT_RUN_DATE = date(2024, 10, 1)
+
 _DAILY_RUNS = (
     "model_type string, run_date date, n_rows bigint, n_features int, run_id string, "
     "accuracy double, f1_score double, is_best boolean"
@@ -59,7 +62,7 @@ def daily_training_run(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    run_date: date = date(2024, 10, 1),
+    run_date: date = DEFAULT_RUN_DATE,
     test_size: float = TEST_SIZE,
     seed: int = SEED,
     params: Mapping | None = None,

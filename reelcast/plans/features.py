@@ -11,8 +11,8 @@ from reelcast.config import ENGAGEMENT_THRESHOLD
 from reelcast.errors import MalformedInputError
 from reelcast.frames import run_together
 from reelcast.functions.movies import genre_list, genre_string
+from reelcast.models.artifacts import save_encoder
 from reelcast.models.encoder import Encoder
-from reelcast.models.store import save_encoder
 from reelcast.operators import categories, features, years
 from reelcast.operators.profiling import row_counts
 from reelcast.sources.sinks import output_folder, save_table

@@ -17,7 +17,7 @@ from reelcast.sources.tables import read_dataset, read_table, read_tables
 def _new_dataset_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> Location:
     """The output folder of a job whose outputs are named like its inputs, and so must lie elsewhere."""
     output = output_folder(spark, output_dir)
-    if output.uri() == Location(spark, data_dir).uri():
+    if output.is_same_as(Location(spark, data_dir)):
         raise ValueError("the output folder must differ from the data folder, whose tables it would replace")
     return output
 
@@ -43,8 +43,8 @@ def approx_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_year_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median release year that fills missing years, without ranking the rows."""
-    return profiling.approx_year_median(dated_ratings(*read_dataset(spark, data_dir)))
+    """Find the median release year that fills missing years from a small summary, without ranking the rows."""
+    return profiling.year_median(dated_ratings(*read_dataset(spark, data_dir)))
 
 
 def filter_active_users(

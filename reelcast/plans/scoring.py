@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reelcast.config import FOREST, LOGISTIC
 from reelcast.frames import cached
+from reelcast.models.artifacts import load_model
 from reelcast.models.encoder import INDICATOR_COLUMNS
-from reelcast.models.store import ModelStore, load_model
+from reelcast.models.store import ModelStore
 from reelcast.operators import recommendations, requests, scoring
 from reelcast.sources.scratch import stage
 from reelcast.sources.sinks import output_folder, save_tables

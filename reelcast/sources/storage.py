@@ -4,7 +4,9 @@ import re
 import uuid
 from functools import cached_property
 
+import pyarrow as pa
 import pyarrow.fs
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,16 @@ def open_in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else uri)
 
 
+def to_parquet_bytes(table: pa.Table, row_group_size: int | None = None) -> bytes:
+    content = pa.BufferOutputStream()
+    pq.write_table(table, content, row_group_size)
+    return content.getvalue().to_pybytes()
+
+
+def from_parquet_bytes(content: bytes) -> pa.Table:
+    return pq.read_table(pa.BufferReader(content))
+
+
 class Location:
     """A path, resolved and accessed with the session's Hadoop settings and credentials."""
 
@@ -55,9 +67,17 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self._hadoop_settings)
 
+    @cached_property
+    def _qualified_path(self):
+        return self._file_system.makeQualified(self._hadoop_path)
+
+    def is_same_as(self, other: "Location") -> bool:
+        """Whether both name the same place, however each is spelled."""
+        return self._qualified_path.equals(other._qualified_path)
+
     def uri(self) -> str:
         """The absolute form, with its scheme, which means the same on every machine."""
-        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+        return self._qualified_path.toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)

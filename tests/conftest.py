@@ -11,8 +11,8 @@ from tests.support import movie, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session far from UTC, so that any result that depends on the session time zone fails its test."""
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--driver-memory 8g pyspark-shell")
     settings = {
+        "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

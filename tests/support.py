@@ -148,7 +148,7 @@ def read_json_rows(table: Path) -> list[dict]:
 
 def logged_runs(tracking_folder: Path) -> list[dict]:
     """The runs of a tracking folder in the order they began, each with the content of its files by path."""
-    files = read_json_rows(tracking_folder / "run_files.json")
+    files = read_rows(tracking_folder / "run_files.parquet")
     runs = sorted(read_json_rows(tracking_folder / "runs.json"), key=lambda run: run["start_time"])
     return [run | {f["file_path"]: f["file_text"] for f in files if f["run_id"] == run["run_id"]} for run in runs]
 

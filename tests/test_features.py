@@ -6,8 +6,8 @@ import pytest
 from reelcast.errors import EmptyFeatureTableError, MalformedInputError, TooLargeError
 from reelcast.functions.movies import GENRES
 from reelcast.models import encoder as encoding
+from reelcast.models.artifacts import load_encoder
 from reelcast.models.encoder import Encoder
-from reelcast.models.store import load_encoder
 from reelcast.plans import features, profiling
 from reelcast.sources.storage import Location
 from tests import textbook

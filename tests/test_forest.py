@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from reelcast.errors import TooLargeError
 from reelcast.models import forest, patterns, trees
+from reelcast.models.artifacts import load_model
 from reelcast.models.bootstrap import Bootstrap, sample_keys
-from reelcast.models.store import load_model
 from reelcast.plans.experiments import cross_validate_forest, export_forest_trees
 from reelcast.plans.features import build_feature_table, read_feature_vectors
 from reelcast.plans.training import train_random_forest

@@ -95,7 +95,8 @@ def awkward_bodies() -> list[str | None]:
     ]
     body = request_body()
     bodies = [None, "", " ", "null", "{}", "[]", f"[{body}]", f"[{body}", f"{body},{body}", f"{body}]", f"\n{body}\t"]
-    bodies += ["﻿" + body, body + "\0", body + "//", body.replace("age", "\\u0061ge"), body.replace("age", "Age")]
+    bodies += ["\ufeff" + body, body + "\0", body + "//", body.replace("age", "\\u0061ge"), body.replace("age", "Age")]
+    bodies += [request_body(genres=["Drama"] * 50_000), request_body(occupation='é"' * 50_000)]
     for name in ("age", "gender", "genres", "other"):
         for spelling in spellings:
             member = f'"{name}": {spelling}'

@@ -33,7 +33,7 @@ def test_a_salted_lookup_equals_a_plain_join(spark, rows, no_broadcast, how):
 
 
 def test_a_salted_lookup_spreads_the_hot_key(spark, rows, no_broadcast, fixed_partitions):
-    joined = joins.lookup(rows, spark.range(200).selectExpr("id AS key"), ["key"])
+    joined = joins.lookup(rows.repartition(8, "id"), spark.range(200).selectExpr("id AS key"), ["key"])
     tasks = Counter(task for key, task in rows_of(joined.select("key", F.spark_partition_id())) if key == HOT)
     assert max(tasks.values()) < 0.6 * tasks.total()
 

@@ -11,10 +11,11 @@ from reelcast.config import ARTIFACTS, FOREST, LOGISTIC
 from reelcast.errors import EmptyFeatureTableError
 from reelcast.frames import run_together
 from reelcast.models import holdout
-from reelcast.models.store import load_model
+from reelcast.models.artifacts import load_model
 from reelcast.models.tracking import Tracker
 from reelcast.plans import daily, run_log
 from reelcast.plans.features import build_feature_table
+from reelcast.plans.publishing import publish_model_artifacts
 from reelcast.plans.splits import stratified_split
 from reelcast.plans.training import train_both_models, train_logistic_regression, train_random_forest
 from reelcast.sources.schemas import RUN_STATUS
@@ -37,6 +38,9 @@ def test_a_published_model_predicts_as_the_trained_one(spark, awkward, output, j
     again = build_feature_table(spark, awkward).select("line_no", reloaded.probability())
     assert_same_rows(again, trained.select("line_no", "probability"))
 
+    from_the_log = publish_model_artifacts(spark, str(output), str(output), target="dated").first().target_folder
+    assert files_under(output / "dated" / from_the_log) == files_under(output / "published")
+
 
 def test_both_models_are_logged_and_registered_from_one_split(spark, small_data, output):
     found = train_both_models(spark, small_data, str(output), test_size=0.3, seed=7, params=QUICK).collect()
