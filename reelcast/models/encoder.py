@@ -4,7 +4,7 @@ An encoded row is sparse: a year, one character per genre in ``genre_flags``, an
 features that are 1. It stays that small however many features there are.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from itertools import batched
 
@@ -65,13 +65,13 @@ class Encoder:
         return cls(*(tuple(value) if isinstance(value, list) else value for value in values))
 
     @classmethod
-    def covering(cls, encoders: Iterable["Encoder"]) -> "Encoder":
+    def covering(cls, encoders: Sequence["Encoder"]) -> "Encoder":
         """Encodings that know every value of any of these, so that rows are encoded once for several models."""
-        blocks = [{}, {}, {}, {}]
-        for encoder in encoders:
-            for block_no, value in encoder._indicators():
-                blocks[block_no].setdefault(value)
-        return cls(*map(tuple, blocks))
+
+        def merged(block: str) -> tuple:
+            return tuple(dict.fromkeys(value for encoder in encoders for value in getattr(encoder, block)))
+
+        return cls(merged("genres"), merged("genders"), merged("ages"), merged("occupations"))
 
     def _indicators(self) -> list[tuple[int, object]]:
         """The block and the value of each 0/1 feature, in order."""
@@ -131,6 +131,7 @@ class Encoder:
         return features
 
     def encode_users(self, users: DataFrame) -> DataFrame:
+        """Each user's three feature numbers; null where the value isn't listed."""
         return users.withColumns(self._user_features()).select("user_id", *USER_FEATURES)
 
     def encode_movies(self, movies: DataFrame) -> DataFrame:

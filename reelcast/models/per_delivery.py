@@ -5,8 +5,6 @@ more rows than a task should hold is cut into slices. All such deliveries then t
 tasks sum the slices, and a second stage adds up each delivery's sums and moves its weights.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelcast.config import LogisticParams
-from reelcast.models.encoder import FEATURE_COLUMNS
+from reelcast.errors import TooLargeError
+from reelcast.functions.movies import GENRES
+from reelcast.models.encoder import FEATURE_COLUMNS, MAX_USER_FEATURES
 from reelcast.models.logistic import Problem, Solution, loss_sums
 from reelcast.models.patterns import PATTERNS_PER_BLOCK
 from reelcast.operators.joins import lookup
@@ -32,6 +32,7 @@ _SOLUTION = pa.schema(
         "converged": pa.bool_(),
     }
 )
+_SLICE_SUMS = pa.schema({"delivery_id": pa.int64(), "sums": pa.list_(pa.float64())})
 
 
 def _solution_row(delivery_id: int, solution: Solution) -> pa.Table:
@@ -56,38 +57,40 @@ def _fit_whole(patterns: DataFrame, params: LogisticParams) -> DataFrame:
     return deliveries.applyInArrow(fit, from_arrow_schema(_SOLUTION))
 
 
-def _newton_step(patterns: DataFrame, slices: DataFrame, params: LogisticParams, solutions: DataFrame) -> DataFrame:
+def _newton_step(patterns: DataFrame, slices: DataFrame, solutions: DataFrame, params: LogisticParams) -> DataFrame:
+    """Advance each of ``solutions`` by one step. Patterns of deliveries that have finished meet no solution."""
+
     def sum_slice(patterns_of_slice: pa.Table, current: pa.Table) -> pa.Table:
-        rows = current.to_pylist() if len(patterns_of_slice) else []
-        sums = [row | {"sums": _sums(patterns_of_slice, np.array(row["weights"]), params)} for row in rows]
-        return pa.Table.from_pylist(sums, pa.schema({"delivery_id": pa.int64(), "sums": pa.list_(pa.float64())}))
+        sums = [
+            {"delivery_id": row["delivery_id"], "sums": _sums(patterns_of_slice, np.array(row["weights"]), params)}
+            for row in current.to_pylist()
+        ]
+        return pa.Table.from_pylist(sums, _SLICE_SUMS)
 
-    def advance(sums: pa.Table, current: pa.Table) -> pa.Table:
+    def advance(sums_of_slices: pa.Table, current: pa.Table) -> pa.Table:
         (row,) = current.to_pylist()
-        delivery_id = row.pop("delivery_id")
-        solution = Solution(np.array(row.pop("weights")), np.array(row.pop("last_step")), **row)
-        solution.advance(sums["sums"].to_numpy().sum(), params)
-        return _solution_row(delivery_id, solution)
+        solution = Solution(np.array(row["weights"]), np.array(row["last_step"]), row["objective"], row["n_iterations"])
+        solution.advance(sum(sums.values.to_numpy() for sums in sums_of_slices["sums"]), params)
+        return _solution_row(row["delivery_id"], solution)
 
     key = ["delivery_id", "slice_no"]
     weights = slices.join(solutions.select("delivery_id", "weights"), "delivery_id")
-    by_slice = patterns.groupBy(*key).cogroup(weights.groupBy(*key))
-    sums = by_slice.applyInArrow(sum_slice, "delivery_id bigint, sums array<double>")
+    sums = patterns.groupBy(key).cogroup(weights.groupBy(key)).applyInArrow(sum_slice, from_arrow_schema(_SLICE_SUMS))
     by_delivery = sums.groupBy("delivery_id").cogroup(solutions.groupBy("delivery_id"))
     return stage(by_delivery.applyInArrow(advance, from_arrow_schema(_SOLUTION)))
 
 
 def _fit_in_slices(patterns: DataFrame, deliveries: DataFrame, params: LogisticParams) -> DataFrame:
-    patterns = stage(patterns.withColumn("slice_no", F.pmod(F.xxhash64(*FEATURE_COLUMNS), "n_slices")))
-    step = partial(_newton_step, patterns, stage(patterns.select("delivery_id", "slice_no").distinct()), params)
+    sliced = stage(patterns.withColumn("slice_no", F.pmod(F.xxhash64(*FEATURE_COLUMNS), "n_slices")))
+    slices = stage(sliced.select("delivery_id", "slice_no").distinct())
     zeros = F.array_repeat(F.lit(0.0), F.col("n_features") + 1)
     start = {"weights": zeros, "last_step": zeros, "objective": np.inf, "n_iterations": 0, "converged": False}
-    solutions = deliveries.select("delivery_id", *(F.lit(value).alias(name) for name, value in start.items()))
+    unfinished = deliveries.select("delivery_id", *(F.lit(value).alias(name) for name, value in start.items()))
+    finished = unfinished.limit(0)
     is_done = F.col("converged") | (F.col("n_iterations") >= params.max_iter)
-    finished = solutions.limit(0)
-    while not solutions.isEmpty():
-        advanced = step(solutions)
-        finished, solutions = finished.union(advanced.where(is_done)), advanced.where(~is_done)
+    while not unfinished.isEmpty():
+        advanced = _newton_step(sliced, slices, unfinished, params)
+        finished, unfinished = finished.union(advanced.where(is_done)), advanced.where(~is_done)
     return finished
 
 
@@ -99,13 +102,16 @@ def fit_per_delivery(rows: DataFrame, deliveries: DataFrame, params: LogisticPar
     """
     sized = deliveries.withColumn("n_slices", F.ceil(F.col("n_rows") / MAX_ROWS_PER_SLICE))
     settings = sized.select("delivery_id", "n_features", "year_mean", "year_scale", "n_slices")
+    most_features, most_slices = settings.agg(F.max("n_features"), F.max("n_slices")).fillna(0).first()
+    if most_features > 1 + len(GENRES) + MAX_USER_FEATURES:
+        raise TooLargeError(f"a delivery has over {MAX_USER_FEATURES} genders, ages and occupations to encode")
     counted = rows.groupBy("delivery_id", "engagement", *FEATURE_COLUMNS).agg(F.count("*").alias("n"))
     patterns = lookup(counted, settings, ["delivery_id"], keys_from=rows)
 
     solutions = _fit_whole(patterns.where("n_slices = 1"), params)
-    large = settings.where("n_slices > 1")
-    if not large.isEmpty():
-        solutions = solutions.union(_fit_in_slices(patterns.where("n_slices > 1"), large, params))
+    if most_slices > 1:
+        is_large = F.col("n_slices") > 1
+        solutions = solutions.union(_fit_in_slices(patterns.where(is_large), settings.where(is_large), params))
 
     penalty = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight * weight / 2)
     model = {

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from reelcast.functions.columns import floor_div, record, switch, unfold
 from reelcast.functions.ratings import engagement
-from reelcast.operators.deliveries import FILE_KEY, FOLDER_KEY, good_rows, in_folders, named
+from reelcast.operators.deliveries import FILE_KEY, FOLDER_KEY, good_rows, in_folders
 from reelcast.operators.joins import lookup, measured
+from reelcast.sources.delimited import named
 from reelcast.sources.layouts import FOLD_SPLITS, RATING_FILE, RATING_LAYOUT, SPLITS, TEST_FILES, USER_SPLITS
 
 LINES_PER_BLOCK = 10_000

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelcast.functions.columns import literal_array
 from reelcast.operators.joins import lookup, measured
-from reelcast.sources.delimited import bad_lines, file_lines, fits_its_file, typed_rows
+from reelcast.sources.delimited import bad_lines, file_lines, is_bad, named, typed_rows
 from reelcast.sources.layouts import DATA_FOLDERS, LAYOUTS, RATING_FILE, STANDARD_FILES, TABLE_FILES
 
 BYTES_PER_MB = 1 << 20
@@ -15,10 +15,6 @@ FOLDER_KEY = ["delivery_id", "folder"]
 FILE_KEY = [*FOLDER_KEY, "file_name"]
 
 
-def named(files: DataFrame, *file_names: str) -> DataFrame:
-    return files.where(F.col("file_name").isin(*file_names))
-
-
 def all_deliveries(files: DataFrame) -> DataFrame:
     """Every delivery with its ``data_folder``: the first standard place that holds the rating file, or null.
 
@@ -46,12 +42,12 @@ def in_data_folders(files: DataFrame) -> DataFrame:
 
 def good_rows(files: DataFrame, *file_names: str) -> DataFrame:
     """The typed good lines of the files of these names, which share one layout."""
-    return typed_rows(file_lines(named(files, *file_names)), LAYOUTS[file_names[0]])
+    return typed_rows(file_lines(files, *file_names), LAYOUTS[file_names[0]])
 
 
 def table_lines(files: DataFrame) -> DataFrame:
     """The lines of the rating, movie and user files."""
-    return file_lines(named(files, *TABLE_FILES.values()))
+    return file_lines(files, *TABLE_FILES.values())
 
 
 def loaded_tables(lines: DataFrame) -> dict[str, DataFrame]:
@@ -60,17 +56,15 @@ def loaded_tables(lines: DataFrame) -> dict[str, DataFrame]:
         table: typed_rows(named(lines, file_name).drop("file_name"), LAYOUTS[file_name])
         for table, file_name in TABLE_FILES.items()
     }
-    return tables | {"quarantine": bad_lines(lines, TABLE_FILES.values())}
+    return tables | {"quarantine": bad_lines(lines, *TABLE_FILES.values())}
 
 
 def line_counts(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """``n_files``, ``good_lines`` and ``bad_lines`` among ``table_lines``."""
-    is_good = F.col("is_good")
-    checked = lines.withColumn("is_good", fits_its_file(TABLE_FILES.values()))
-    return checked.groupBy(*by).agg(
+    return lines.groupBy(*by).agg(
         F.count_if(F.col("line_no") == 1).alias("n_files"),
-        F.count_if(is_good).alias("good_lines"),
-        F.count_if(~is_good & (F.col("line") != "")).alias("bad_lines"),
+        F.count_if("is_good").alias("good_lines"),
+        F.count_if(is_bad()).alias("bad_lines"),
     )
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.operators.ranking import greatest_per_key
-from reelcast.sources.delimited import bad_lines, fits, rating_line
-from reelcast.sources.layouts import RATING_FILE, RATING_LAYOUT
+from reelcast.sources.delimited import bad_lines, rating_line
+from reelcast.sources.layouts import RATING_FILE
 
 PROFILE_COLUMNS = ("age", "gender", "occupation", "zip_code")
 
@@ -29,10 +29,10 @@ def winning_ratings(ratings: DataFrame, delivered: DataFrame, stored: DataFrame)
 def unmergeable_ratings(ratings: DataFrame, lines: DataFrame) -> DataFrame:
     """The bad ones among delivered rating ``lines``, and the lines and ``ratings`` rows that lack an id."""
     one_of_first_two_is_empty = F.col("line").rlike(r"\A(?:[^\t]*\t)?\t")
-    lines_without_id = lines.where(one_of_first_two_is_empty & fits(RATING_LAYOUT))
+    lines_without_id = lines.where(one_of_first_two_is_empty & F.col("is_good"))
     rows_without_id = ratings.where("user_id IS NULL OR movie_id IS NULL")
     return (
-        bad_lines(lines, [RATING_FILE])
+        bad_lines(lines, RATING_FILE)
         .select("delivery_id", "line_no", "raw_line", "reason")
         .union(lines_without_id.select("delivery_id", "line_no", "line", F.lit("missing_id")))
         .union(rows_without_id.select(F.lit(None), "line_no", rating_line(), F.lit("missing_id")))

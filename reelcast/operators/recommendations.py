@@ -57,10 +57,7 @@ def top_unrated_movies(
     ranked = _ranked_catalogue(movies, model, median_year(ratings, movies, users))
     taken = lookup(ratings.select("user_id", "movie_id"), ranked.select("movie_id", "place"), ["movie_id"])
     user_terms = model.encoder.encode_users(users).select("user_id", model.user_log_odds().alias("user_term"))
-    chosen = _first_free_places(taken, users, n).join(user_terms, "user_id")
-
-    # Nearly every user gets some of the very first places, which makes those the hot keys.
-    likely_places = users.select(F.pmod(F.xxhash64("user_id"), F.lit(BLOCK_SIZE)).alias("place"))
+    # Nearly every user gets some of the very first places, so the last join has hot keys and samples its input.
+    chosen = stage(_first_free_places(taken, users, n).join(user_terms, "user_id"))
     probability = sigmoid(F.col("movie_term") + F.col("user_term")).alias("engagement_probability")
-    answers = lookup(chosen, ranked, ["place"], keys_from=likely_places)
-    return answers.select("user_id", "rank_no", "movie_id", probability)
+    return lookup(chosen, ranked, ["place"]).select("user_id", "rank_no", "movie_id", probability)

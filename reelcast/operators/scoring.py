@@ -17,7 +17,7 @@ from reelcast.sources.scratch import stage
 
 
 def _shared_encoder(models: Mapping[int, Model]) -> Encoder:
-    return Encoder.covering(model.encoder for model in models.values())
+    return Encoder.covering([model.encoder for model in models.values()])
 
 
 def _answered(inputs: DataFrame, encoder: Encoder, probability: Column) -> DataFrame:

@@ -13,32 +13,53 @@ from reelcast.sources.tables import read_table
 
 
 def check_declared_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each delivery's declared numbers of users, items and ratings with its rating file."""
+    """Catch cut-off or padded deliveries by recounting the users, items and ratings that ``u.info`` states.
+
+    There is a row per delivery and noun, whose ``status`` is ``match``, ``mismatch`` or ``undeclared``.
+    """
     return audits.declared_totals(read_table(spark, data_dir, "dataset_files"))
 
 
 def occupation_dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the occupations that each delivery lists with those that its users have."""
+    """Find occupations that a delivery uses without listing them, or lists without using them.
+
+    Every spelling becomes a feature of its own, so a stray capital or space shows up here as an unlisted name.
+    """
     return audits.occupation_coverage(read_table(spark, data_dir, "dataset_files"))
 
 
 def genre_dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each delivery's genre dictionary against the standard flags, since flags are read by position."""
+    """Make sure that a sender means the standard genre by each flag, since flags are read by position.
+
+    There are 19 rows per delivery, with the sender's name for the flag, whether that ``is_same`` as the standard
+    one, and the number of movies that have it.
+    """
     return audits.genre_coverage(read_table(spark, data_dir, "dataset_files"))
 
 
 def fold_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every delivered test file, taking its split from its name."""
+    """Summarise the test sets that senders made themselves, one row per file from ``u1.test`` to ``ub.test``.
+
+    The counts show whether folds are of equal size and balance, whether a per-user set has ten lines for everybody,
+    and whether the lines are in user and movie order.
+    """
     return delivered_splits.split_file_inventory(read_table(spark, data_dir, "dataset_files"))
 
 
 def audit_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that delivered test sets that should be disjoint share no user and movie."""
+    """Count the (user, movie) pairs that two delivered test sets share, which would be tested twice.
+
+    The five folds are compared with each other, and ``ua`` with ``ub``, wherever both files lie in one folder.
+    """
     return delivered_splits.split_overlaps(read_table(spark, data_dir, "dataset_files"))
 
 
 def audit_fold_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the delivered fold files add up to exactly the rating file beside them."""
+    """Find out whether delivered folds test every rating exactly once.
+
+    ``n_missing`` counts the lines of the rating file that no fold has, and ``n_extra`` the fold lines that it
+    lacks. A repeated line counts as often as it occurs.
+    """
     return delivered_splits.fold_cover(read_table(spark, data_dir, "dataset_files"))
 
 

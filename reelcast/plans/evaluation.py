@@ -12,27 +12,42 @@ def _scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each run's test rows by true label and prediction, and those without a usable prediction."""
+    """Tally each run's right and wrong answers: true and false positives and negatives.
+
+    Rows whose prediction is neither 0 nor 1 are counted as ``n_unscored``, so the five add up to the run's rows.
+    """
     return evaluation.confusion_counts(read_table(spark, data_dir, "holdout_predictions"))
 
 
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate each run by accuracy and by precision, recall and F1 weighted by class size."""
+    """Give each run the four scores that trainings log: accuracy, precision, recall and F1.
+
+    The last three are averaged over the two classes by their actual sizes, which makes recall equal to accuracy.
+    """
     return evaluation.evaluate(_scored_rows(spark, data_dir), ["run_id"]).select("run_id", "n_rows", *SCORES)
 
 
 def fold_average_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average each cross-validated run's scores over its folds."""
+    """Sum up each cross-validated run by the plain mean of its folds' scores.
+
+    ``min_f1`` and ``max_f1`` show how much the result depends on the fold. A missing fold is left out of the mean.
+    """
     return evaluation.fold_averages(_scored_rows(spark, data_dir))
 
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each run's accuracy and F1 down by gender, occupation and genre, to show whom it serves badly."""
+    """Show whom each run serves badly: its accuracy and F1 for every gender, occupation and genre.
+
+    A row counts under each genre of its movie, and a missing user value is the segment ``nan``.
+    """
     scores = evaluation.segment_scores(_scored_rows(spark, data_dir), *read_tables(spark, data_dir, "movies", "users"))
     return scores.select("run_id", "attribute_name", "segment", "n_rows", "accuracy", "f1_score")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each run's accuracy and F1 change as the probability cut-off goes from 5 to 95 percent."""
+    """Help choose a cut-off other than one half, by scoring each run at every one from 5 to 95 percent.
+
+    A row is predicted engaged if its probability is above the cut-off; the prediction that was kept is ignored.
+    """
     scores = evaluation.threshold_sweep(read_table(spark, data_dir, "holdout_predictions"))
     return scores.select("run_id", "threshold_pct", "n_predicted", "true_positives", "accuracy", "f1_score")

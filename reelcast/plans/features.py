@@ -72,13 +72,19 @@ def feature_matrix(spark: SparkSession, data_dir: str, *, threshold: int = ENGAG
 
 
 def movie_genre_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace each movie's 19 genre flags with one string of genre names."""
+    """Make the catalogue readable: each movie's genres as one string such as ``Comedy|Drama``.
+
+    Only a flag that equals 1 counts, and a movie without any gets the empty string.
+    """
     named = read_table(spark, data_dir, "movies").select("movie_id", "title", genre_string().alias("genres"))
     return named.withColumn("n_genres", F.size(genre_list("genres")))
 
 
 def movie_release_years(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Derive each movie's release year, telling missing dates from malformed ones. ``strict`` fails on the latter."""
+    """Read the year out of each movie's release date, with a ``date_status`` of ok, missing or malformed.
+
+    Training treats the last two alike. With ``strict``, a malformed date stops the job instead.
+    """
     movies = read_table(spark, data_dir, "movies")
     if strict and (bad := _malformed_dates(movies).orderBy("movie_id").first()):
         raise MalformedInputError(f"movie {bad.movie_id} has the malformed release date {bad.release_date!r}")
@@ -86,12 +92,19 @@ def movie_release_years(spark: SparkSession, data_dir: str, *, strict: bool = Fa
 
 
 def merge_ratings(spark: SparkSession, data_dir: str, *, threshold: int = ENGAGEMENT_THRESHOLD) -> DataFrame:
-    """Join ratings with movie and user details into one labelled table, filling missing years with the median."""
+    """Put every rating beside its label, its movie's title, genres and year, and its user's profile.
+
+    These are the training rows before encoding, for reading and ad-hoc analysis. ``year_filled`` marks those that
+    got the median year.
+    """
     return features.merged_ratings(*read_dataset(spark, data_dir), threshold)
 
 
 def unmatched_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ratings that the joins drop, and whether their user or their movie is at fault."""
+    """Explain the ratings that never reach training because their user or their movie can't be found.
+
+    ``user_status`` and ``movie_status`` are each ``ok``, ``unknown`` or ``null_id``.
+    """
     dropped = features.with_match_status(*read_dataset(spark, data_dir)).where(~features.is_matched())
     return dropped.select("line_no", "user_id", "movie_id", "user_status", "movie_status")
 
@@ -106,13 +119,20 @@ def category_dictionary(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def feature_signature(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Record the ordered names and types of the model's inputs in ``signature``, every one marked required."""
+    """Write down what a model trained today would take as input: each feature's number, name and type.
+
+    The list follows from the values that users have, so it changes as they do. It is saved to ``signature`` with
+    every feature marked required.
+    """
     signature = features.signature_table(spark, Encoder.fit(read_table(spark, data_dir, "users")))
     return save_table(signature, output_folder(spark, output_dir) / "signature").drop("required")
 
 
 def scale_release_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the year scaler on all training rows and apply it. Writes its median, mean and scale to ``year_scaler``."""
+    """Standardise the release year of the training rows, so that it is on a scale with the 0/1 features.
+
+    Missing years are filled with the median first. The median, mean and scale are saved to ``year_scaler``.
+    """
     dated = features.dated_ratings(*read_dataset(spark, data_dir))
     fitted = save_table(years.year_statistics(dated), output_folder(spark, output_dir) / "year_scaler").first()
     mean, scale = F.lit(fitted.year_mean).cast("double"), F.lit(fitted.year_scale).cast("double")
@@ -121,5 +141,8 @@ def scale_release_year(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def feature_engagement_rates(spark: SparkSession, data_dir: str, *, threshold: int = ENGAGEMENT_THRESHOLD) -> DataFrame:
-    """Show for every genre and user feature how many training rows have it and how often they are engaged."""
+    """See which genres and user groups lean towards engagement before fitting anything.
+
+    Each 0/1 feature has its training rows, the engaged ones and their share, which is null if no row has it.
+    """
     return features.feature_engagement_rates(*read_dataset(spark, data_dir), threshold)

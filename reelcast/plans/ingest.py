@@ -26,32 +26,49 @@ _LINE_KEY = ("delivery_id", "folder", "line_no")
 
 
 def read_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every delivered rating file, in any folder, into typed rows."""
+    """Return the good lines of all delivered rating files as numbers, whichever folder they are in.
+
+    Each row keeps its delivery, folder and line number, so it can be traced to its source. Values aren't checked
+    for range, and repeats stay. ``list_bad_lines`` has the other lines.
+    """
     files = read_table(spark, data_dir, "dataset_files")
     return deliveries.good_rows(files, RATING_FILE).select(*_LINE_KEY, *RATING_LAYOUT.fields)
 
 
 def read_movie_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every delivered movie file into typed rows, with genre names in place of the 19 flags."""
+    """Return the good lines of all delivered movie files, with a string of genre names for the 19 flags.
+
+    Text is decoded from Latin-1 and otherwise left as sent; dates stay text, and an empty field is null.
+    """
     movies = deliveries.good_rows(read_table(spark, data_dir, "dataset_files"), MOVIE_FILE)
     details = ("movie_id", "title", "release_date", "video_release_date", "info_url")
     return movies.select(*_LINE_KEY, *details, genre_string().alias("genres"))
 
 
 def read_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every delivered user file into typed rows. Postal codes stay text, with their leading zeros."""
+    """Return the good lines of all delivered user files as profiles.
+
+    Postal codes stay text, with their leading zeros and letters. A user who is listed twice has two rows.
+    """
     files = read_table(spark, data_dir, "dataset_files")
     return deliveries.good_rows(files, USER_FILE).select(*_LINE_KEY, *USER_LAYOUT.fields)
 
 
 def list_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the lines of rating, movie and user files that don't fit their layout, so senders can fix them."""
+    """Show senders which lines of their rating, movie and user files can't be loaded.
+
+    ``reason`` is ``field_count`` if a line has too many or too few fields. Otherwise it is ``not_integer``, and
+    ``bad_field`` is the place of the first field at fault.
+    """
     files = read_table(spark, data_dir, "dataset_files").drop("modified_at")
-    return bad_lines(deliveries.table_lines(files), TABLE_FILES.values())
+    return bad_lines(deliveries.table_lines(files), *TABLE_FILES.values())
 
 
 def list_dataset_files(spark: SparkSession, data_dir: str, *, prefix: str = "dataset") -> DataFrame:
-    """List the stored files under a folder prefix, with their sizes and each delivery's totals."""
+    """Show what deliveries take up in storage: each file whose folder starts with ``prefix``, with its size.
+
+    Every row also has the number and the megabytes of its delivery's listed files.
+    """
     return deliveries.file_listing(read_table(spark, data_dir, "dataset_files"), prefix)
 
 
@@ -91,7 +108,7 @@ def merge_delivered_ratings(spark: SparkSession, data_dir: str, output_dir: str
     ratings, files = read_tables(spark, data_dir, "ratings", "dataset_files")
     output = output_folder(spark, output_dir)
     table = CommitTable(output / "merged_ratings", MERGED_RATINGS, key=["user_id", "movie_id"])
-    lines = file_lines(deliveries.named(deliveries.in_data_folders(files), RATING_FILE))
+    lines = file_lines(deliveries.in_data_folders(files), RATING_FILE)
     run_together(
         spark,
         lambda: table.commit(merging.winning_ratings(ratings, typed_rows(lines, RATING_LAYOUT), table.read())),

@@ -23,27 +23,44 @@ def _new_dataset_folder(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def class_balance(spark: SparkSession, data_dir: str, *, threshold: int = ENGAGEMENT_THRESHOLD) -> DataFrame:
-    """Count engaged and other ratings, before and after the joins."""
+    """Show how the ratings divide into engaged and not, which is the accuracy that a model has to beat.
+
+    ``n_joined`` is what is left of each class once ratings without a known user and movie are dropped.
+    """
     return profiling.class_balance(*read_dataset(spark, data_dir), threshold)
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str, *, test_size: float = TEST_SIZE) -> DataFrame:
-    """Report how many rows are left at each stage from loading to the split."""
+    """Show where rows are lost on the way to training, as one count per stage.
+
+    The stages are the three tables, ``with_movie``, ``with_user`` and ``year_known``, and the sizes that ``train``
+    and ``test`` would have.
+    """
     return profiling.stage_row_counts(*read_dataset(spark, data_dir), test_size)
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the ratings exactly: totals, distinct ids, the range of user activity, and faulty values."""
+    """Sum up the rating table in one exact row, as a first look at new data.
+
+    It has the distinct users, movies and pairs, the least and most ratings of a user, the users with under 20, the
+    missing and out-of-range ratings, and the span of the rating times.
+    """
     return profiling.dataset_profile(read_table(spark, data_dir, "ratings"))
 
 
 def approx_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct users, movies and pairs per rating value and overall, shuffling only sketches."""
+    """Count distinct users, movies and pairs to within a few percent, for tables too large to profile often.
+
+    There is a row for each rating from 1 to 5, for ``other`` values and for ``all``. Only sketches are shuffled.
+    """
     return profiling.approx_profile(read_table(spark, data_dir, "ratings"))
 
 
 def approx_year_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the median release year that fills missing years from a small summary, without ranking the rows."""
+    """Find the year that missing release years are filled with, from a small summary and without ranking rows.
+
+    ``n_known`` and ``n_missing`` say how many of the joined ratings have a year of their own and how many don't.
+    """
     return profiling.year_median(dated_ratings(*read_dataset(spark, data_dir)))
 
 

@@ -15,23 +15,35 @@ METRIC_LOG = "run_id string, metric string, metric_value double, step bigint, lo
 
 
 def read_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the metric files into one row per run and metric, with its current value."""
+    """Return the current value of every logged metric, and how many distinct points it has.
+
+    The current point has the highest step, then the latest time. Torn lines and values such as ``nan`` are ignored.
+    """
     return run_log.current_values(run_log.metric_points(read_table(spark, data_dir, "run_files")))
 
 
 def read_run_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the parameter files into a long table, with the old and the new model-type key unified."""
+    """Return every logged parameter as a row of text.
+
+    Older runs call the model type ``model_choice``. It is reported as ``model_type`` and marked ``was_renamed``.
+    """
     return run_log.run_params(read_table(spark, data_dir, "run_files"))
 
 
 def build_run_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Assemble one comparable record per active run, and upsert them into ``run_table``."""
+    """Lay the active runs side by side, with their status, duration, model type, test size and four scores.
+
+    The rows are upserted into ``run_table``. What a run hasn't logged is null.
+    """
     records = run_log.run_table(*read_tables(spark, data_dir, "runs", "run_files"))
     return CommitTable(output_folder(spark, output_dir) / "run_table", records.schema, ["run_id"]).upsert(records)
 
 
 def best_model_per_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Name each experiment's best run of every day by logged F1, replacing that day's winner in ``best_models``."""
+    """Pick the finished run with the highest logged F1 for each experiment and UTC day.
+
+    On equal F1 a forest wins. The winners are upserted into ``best_models``, so a later and better run takes over.
+    """
     winners = run_log.best_runs_per_day(*read_tables(spark, data_dir, "runs", "run_files"))
     key = ["experiment_id", "run_date"]
     return CommitTable(output_folder(spark, output_dir) / "best_models", winners.schema, key).upsert(winners)
@@ -70,10 +82,16 @@ def register_model_versions(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def latest_model_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the newest ready version of every registered model."""
+    """Say what each model name stands for now: its highest ready version, with its type, feature count and F1.
+
+    What that version's run didn't log is null, and is never taken from an older version.
+    """
     return registry.latest_versions(*read_tables(spark, data_dir, "model_versions", "run_files"))
 
 
 def signature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the input features that appear or vanish between successive ready versions of a model."""
+    """Warn callers of changing model inputs: each feature that a ready version has ``added`` or ``removed``.
+
+    A version is compared with the last ready one before it that recorded its inputs.
+    """
     return registry.signature_changes(read_table(spark, data_dir, "model_versions"))

@@ -28,7 +28,11 @@ def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check every logged request. Writes typed rows to ``valid_requests`` and the others to ``quarantine``."""
+    """Give every logged request a ``status``: valid, not_an_object, missing or wrong_type.
+
+    ``bad_field`` names the first member at fault. Writes the valid requests as typed rows to ``valid_requests``,
+    and the others with their bodies to ``quarantine``.
+    """
     validated = stage(_validated_requests(spark, data_dir))
     output = output_folder(spark, output_dir)
     save_tables(output, valid_requests=requests.accepted(validated), quarantine=requests.rejected(validated))
@@ -60,26 +64,38 @@ def score_requests(
 
 
 def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn valid requests into exactly the features that the newest stored model expects."""
+    """Show each valid request as the newest stored model sees it, for tracing a surprising answer.
+
+    A gender, age or occupation that the model doesn't know has a null feature number.
+    """
     encoder = _model_store(spark, data_dir).newest_encoder()
     encoded = encoder.encode(_valid_requests(spark, data_dir))
     return encoded.select("request_id", encoder.year_scaled().alias("year_scaled"), *INDICATOR_COLUMNS)
 
 
 def unseen_request_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the request values that the newest stored model has never seen and so silently ignores."""
+    """Count the genres, genders, ages and occupations in requests that the newest stored model doesn't know.
+
+    Scoring ignores such values without complaint, so a frequent one means a faulty client or time to retrain.
+    """
     return requests.unseen_values(_valid_requests(spark, data_dir), _model_store(spark, data_dir).newest_encoder())
 
 
 def compare_models_on_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the same traffic with the newest regression and the newest forest, and show daily how far they disagree."""
+    """Show what switching between the newest regression and the newest forest would change for callers.
+
+    Each day has its valid requests, those with different predictions, both mean probabilities and the mean gap.
+    """
     store = _model_store(spark, data_dir)
     (_, logistic), (_, forest) = store.newest(LOGISTIC), store.newest(FOREST)
     return scoring.daily_disagreement(_valid_requests(spark, data_dir), logistic, forest)
 
 
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test every stored model against today's ratings, and name the best by F1."""
+    """Check how well each stored model still predicts the ratings as they are now.
+
+    Each model uses its own scaler and encodings. ``is_best`` marks the highest F1.
+    """
     scores = scoring.evaluate_models(*read_dataset(spark, data_dir), _model_store(spark, data_dir).load_all())
     return scores.select(
         "model_version", "model_type", "n_rows", "true_positives", "false_positives", "accuracy", "f1_score", "is_best"
@@ -87,7 +103,11 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def served_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each stored model, on the requests that it served, by the ratings that users gave in the week after."""
+    """Measure the accuracy that users really got from each stored model while it was live.
+
+    A request's outcome is the user's first rating of the movie in the week after it. Requests without one count in
+    ``n_requests`` only.
+    """
     stored_models = read_table(spark, data_dir, "stored_models")
     store = ModelStore(stored_models)
     served = _valid_requests(spark, data_dir).withColumn("model_version", store.live_version(F.col("received_at")))
@@ -97,6 +117,9 @@ def served_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_movies_per_user(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
-    """For every user, the ``n`` unrated movies of the whole catalogue that the newest regression scores highest."""
+    """Recommend to every user the ``n`` unrated movies that the newest regression scores highest.
+
+    The whole catalogue is considered, for users without ratings too. Ties go to the smaller movie id.
+    """
     _, model = _model_store(spark, data_dir).newest(LOGISTIC)
     return recommendations.top_unrated_movies(*read_dataset(spark, data_dir), model, n)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelcast.errors import MalformedInputError, MissingInputError
 from reelcast.operators.ranking import greatest_per_key, number_in_blocks
-from reelcast.sources.delimited import ENCODING, fits, typed_rows
+from reelcast.sources.delimited import ENCODING, fits, is_bad, typed_rows
 from reelcast.sources.layouts import DATA_FOLDERS, LAYOUTS, RATING_FILE, TABLE_FILES
 from reelcast.sources.scratch import stage
 from reelcast.sources.storage import Location
@@ -36,8 +36,8 @@ def read_delimited_table(root: Location, table: str) -> DataFrame:
     if not file.exists():
         raise MissingInputError(f"{file} is missing")
     layout = LAYOUTS[file.name]
-    lines = read_lines(file).where("line != ''")
-    if first_bad := lines.where(~fits(layout)).orderBy("line_no").first():
+    lines = read_lines(file).withColumn("is_good", fits(layout))
+    if first_bad := lines.where(is_bad()).orderBy("line_no").first():
         raise MalformedInputError(f"line {first_bad.line_no} of {file} doesn't fit its layout: {first_bad.line!r}")
     rows = typed_rows(lines, layout)
     if table == "ratings":

@@ -1,6 +1,6 @@
 """From file contents to numbered lines, and from lines to typed rows or to the reason why not."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,26 @@ LINES_PER_PIECE = 10_000
 _INTEGER_OR_EMPTY = "(?:-?[0-9]{1,18})?"
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` with one row per line: ``line_no`` from 1, and ``line`` without its ending.
+def named(files: DataFrame, *file_names: str) -> DataFrame:
+    return files.where(F.col("file_name").isin(*file_names))
+
+
+def fits(layout: Layout) -> Column:
+    """Whether ``line`` is a good line: exactly the layout's fields, each integer field an integer or empty."""
+    fields = (_INTEGER_OR_EMPTY if kind == INTEGER else f"[^{layout.delimiter}]*+" for kind in layout.fields.values())
+    return (F.col("line") != "") & matches(F.col("line"), layout.delimiter.join(fields))
+
+
+def _by_layout(file_names: Sequence[str], expression: Callable[[Layout], Column | int]) -> Column | int:
+    """The expression for the layout that a row's ``file_name`` calls for."""
+    first, *others = (LAYOUTS[name] for name in file_names)
+    if all(layout is first for layout in others):
+        return expression(first)
+    return switch(F.col("file_name"), {name: expression(LAYOUTS[name]) for name in file_names})
+
+
+def file_lines(files: DataFrame, *file_names: str) -> DataFrame:
+    """The files of these names, one row per line: ``line_no`` from 1, ``line`` without its ending, and ``is_good``.
 
     A file is one row however long it is, and a few files hold much of the data. So files are cut into pieces of
     whole lines, and the pieces are spread evenly over the tasks that parse them. Empty lines stay, and the end
@@ -27,26 +45,17 @@ def file_lines(files: DataFrame) -> DataFrame:
     pieces = F.when(F.length("file_bytes") < LINES_PER_PIECE, F.array(content)).otherwise(cut)
     line_no = F.col("piece_no").cast("bigint") * LINES_PER_PIECE + F.col("place") + 1
     return (
-        files.select(*keys, F.posexplode(pieces).alias("piece_no", "piece"))
+        named(files, *file_names)
+        .select(*keys, F.posexplode(pieces).alias("piece_no", "piece"))
         .hint("rebalance")
         .select(*keys, "piece_no", F.posexplode(F.split("piece", r"\r?\n")).alias("place", "line"))
-        .select(*keys, line_no.alias("line_no"), "line")
+        .select(*keys, line_no.alias("line_no"), "line", _by_layout(file_names, fits).alias("is_good"))
     )
 
 
-def fits(layout: Layout) -> Column:
-    """Whether ``line`` is a good line: exactly the layout's fields, each integer field an integer or empty."""
-    fields = (_INTEGER_OR_EMPTY if kind == INTEGER else f"[^{layout.delimiter}]*+" for kind in layout.fields.values())
-    return (F.col("line") != "") & matches(F.col("line"), layout.delimiter.join(fields))
-
-
-def _by_layout(file_names: Iterable[str], expression: Callable[[Layout], Column | int]) -> Column:
-    """The expression for the layout that a row's ``file_name`` calls for."""
-    return switch(F.col("file_name"), {name: expression(LAYOUTS[name]) for name in file_names})
-
-
-def fits_its_file(file_names: Iterable[str]) -> Column:
-    return _by_layout(file_names, fits)
+def is_bad() -> Column:
+    """Whether a row of ``file_lines`` is a bad line. An empty line is neither good nor bad."""
+    return ~F.col("is_good") & (F.col("line") != "")
 
 
 def typed_rows(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -56,7 +65,7 @@ def typed_rows(lines: DataFrame, layout: Layout) -> DataFrame:
         name: F.nullif(F.get(texts, place), empty).try_cast(kind)
         for place, (name, kind) in enumerate(layout.fields.items())
     }
-    good = lines.where(fits(layout))
+    good = lines.where("is_good").drop("is_good")
     return good.withColumn("texts", F.split("line", layout.delimiter)).withColumns(fields).drop("line", "texts")
 
 
@@ -65,12 +74,11 @@ def _first_bad_integer(layout: Layout) -> Column:
     return F.get(F.filter(places, lambda place: ~matches(F.try_element_at("texts", place), _INTEGER_OR_EMPTY)), 0)
 
 
-def bad_lines(lines: DataFrame, file_names: Iterable[str]) -> DataFrame:
+def bad_lines(lines: DataFrame, *file_names: str) -> DataFrame:
     """The non-empty lines that don't fit their file's layout.
 
     ``reason`` is ``field_count``, or else ``not_integer`` with the place of the first such field in ``bad_field``.
     """
-    file_names = list(file_names)
     has_all_fields = F.size("texts") == _by_layout(file_names, lambda layout: len(layout.fields))
     diagnosis = {
         "n_fields": F.size("texts"),
@@ -78,11 +86,11 @@ def bad_lines(lines: DataFrame, file_names: Iterable[str]) -> DataFrame:
         "bad_field": F.when(has_all_fields, _by_layout(file_names, _first_bad_integer)),
     }
     return (
-        lines.where((F.col("line") != "") & ~fits_its_file(file_names))
+        lines.where(is_bad())
         .withColumn("texts", _by_layout(file_names, lambda layout: F.split("line", layout.delimiter)))
         .withColumns(diagnosis)
         .withColumnRenamed("line", "raw_line")
-        .drop("texts")
+        .drop("texts", "is_good")
     )
 
 

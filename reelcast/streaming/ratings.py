@@ -49,7 +49,10 @@ def stream_feature_rows(
 def stream_daily_class_balance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep the ratings and engaged ratings of each UTC day, counted from 1970, current in ``daily_class_balance``."""
+    """Follow the engaged share of the ratings day by day as they arrive, in ``daily_class_balance``.
+
+    ``day_no`` counts UTC days from 1970. A late rating updates its own day, and one without a time is left out.
+    """
     days = (
         stream_table(spark, data_dir, "ratings", pace.files_per_batch)
         .where("rated_at IS NOT NULL")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from reelcast.config import LogisticParams
+from reelcast.errors import TooLargeError
 from reelcast.models import patterns, per_delivery
 from reelcast.models.logistic import Solution
 from reelcast.plans import experiments
@@ -15,7 +16,7 @@ from reelcast.plans.ingest_sql import PREPROCESS_DELIVERIES
 from reelcast.plans.shared_sql import DELIVERED_LINES, ENGAGEMENT, RELEASE_YEAR
 from reelcast.plans.training import train_logistic_regression
 from tests import textbook
-from tests.support import logged_runs, logged_values, read_rows, rows_of, run_sql
+from tests.support import logged_runs, logged_values, read_rows, rows_of, run_sql, write_tables
 
 DELIVERED_ROWS = f"""
 WITH {DELIVERED_LINES},
@@ -169,6 +170,16 @@ def test_every_delivery_gets_its_own_minimiser(spark, data_dir, output, monkeypa
     assert {row["delivery_id"] for row in read_rows(output / "skipped")} == every_delivery - found.keys()
 
 
+def test_without_deliveries_there_are_no_models(spark, tmp_path):
+    assert experiments.train_per_delivery(spark, write_tables(tmp_path, dataset_files=[])).isEmpty()
+
+
+def test_a_delivery_with_too_many_features_is_refused(spark, small_data, monkeypatch):
+    monkeypatch.setattr(per_delivery, "MAX_USER_FEATURES", 3)
+    with pytest.raises(TooLargeError):
+        experiments.train_per_delivery(spark, small_data)
+
+
 def test_saved_delivery_models_fit_the_saved_delivery_features(spark, awkward, output):
     experiments.train_per_delivery(spark, awkward, str(output))
     preprocess_deliveries(spark, awkward, str(output))

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from reelcast.jobs import JOBS
+from reelcast.operators import recommendations
+from reelcast.sources.scratch import stage
 
 
 @pytest.fixture
@@ -27,7 +29,7 @@ def columns_read(plan: str, table: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
 
 
-@pytest.mark.parametrize("name", ["merge_ratings", "segment_metrics", "top_movies_per_user", "audit_test_overlap"])
+@pytest.mark.parametrize("name", ["merge_ratings", "segment_metrics", "audit_test_overlap"])
 def test_large_tables_are_neither_broadcast_nor_paired_nor_gathered(plan_of, no_broadcast, name):
     assert not re.search("Broadcast|CartesianProduct|SinglePartition", plan_of(name))
 
@@ -51,6 +53,14 @@ def test_each_body_is_parsed_in_one_place_and_without_python(plan_of):
     assert sum("from_json" in line for line in plan.splitlines()) == 1
 
 
-@pytest.mark.parametrize("name", ["dataset_profile", "stage_row_counts", "split_coverage", "top_movies_per_user"])
+@pytest.mark.parametrize("name", ["dataset_profile", "stage_row_counts", "split_coverage"])
 def test_the_ratings_are_scanned_once(plan_of, name):
     assert len(columns_read(plan_of(name), "ratings")) == 1
+
+
+def test_recommendations_scan_the_ratings_once_and_never_pair_users_with_movies(plan_of, no_broadcast, monkeypatch):
+    """The chosen places are left unstaged here, so that the work behind them shows in the plan."""
+    monkeypatch.setattr(recommendations, "stage", lambda rows: rows if "rank_no" in rows.columns else stage(rows))
+    plan = plan_of("top_movies_per_user")
+    assert len(columns_read(plan, "ratings")) == 1
+    assert not re.search("Broadcast|CartesianProduct|SinglePartition", plan)
