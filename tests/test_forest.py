@@ -95,8 +95,8 @@ def test_even_a_small_table_of_patterns_is_shared_among_the_cores(spark, medium_
     assert counted.agg(F.sum("n")).first()[0] == rows.count()
 
 
-def test_a_split_on_the_year_falls_where_the_label_changes(spark, tmp_path):
-    years = range(1980, 2000)
+@pytest.mark.parametrize("years", [range(1980, 2000), range(1600, 2020)])
+def test_a_split_on_the_year_falls_where_the_label_changes(spark, tmp_path, years):
     data_dir = write_tables(
         tmp_path,
         movies=[movie(year, f"1-Jan-{year}") for year in years],
