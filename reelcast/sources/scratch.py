@@ -7,6 +7,10 @@ what decides whether it may be broadcast.
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +19,9 @@ from reelcast.sources.storage import Location
 
 _lock = threading.RLock()
 _staging_folders: dict[tuple[str, str], str] = {}
+_open_workspace: ContextVar[str | None] = ContextVar("open_workspace", default=None)
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -31,6 +38,8 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def _staging_folder(spark: SparkSession) -> str:
+    if folder := _open_workspace.get():
+        return folder
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared.path)
     with _lock:
@@ -39,9 +48,30 @@ def _staging_folder(spark: SparkSession) -> str:
         return _staging_folders[key]
 
 
+def _stage_in(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a Parquet table that lasts until the application ends."""
-    spark = rows.sparkSession
-    path = f"{_staging_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once, into a Parquet table that lasts until the workspace, or else the application, ends."""
+    return _stage_in(_staging_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block whose staged tables are freed at its end, and whose shuffle files are freed after each action.
+
+    It yields ``keep``, which stages a table that outlasts the block.
+    """
+    outer = _staging_folder(spark)
+    earlier_setting = spark.conf.get(_FREE_SHUFFLE_FILES)
+    with Location(spark, outer).folder_for_block() as folder:
+        token = _open_workspace.set(folder.path)
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+        try:
+            yield partial(_stage_in, outer)
+        finally:
+            spark.conf.set(_FREE_SHUFFLE_FILES, earlier_setting)
+            _open_workspace.reset(token)

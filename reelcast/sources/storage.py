@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 import pyarrow as pa
@@ -96,6 +98,16 @@ class Location:
         folder._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
+    @contextmanager
+    def folder_for_block(self) -> Iterator["Location"]:
+        """Make a new subfolder that is removed at the end of a ``with`` block."""
+        folder = self.make_temporary_folder()
+        try:
+            yield folder
+        finally:
+            folder._file_system.delete(folder._hadoop_path, True)
+            folder._file_system.cancelDeleteOnExit(folder._hadoop_path)
+
     def read_bytes(self) -> bytes:
         stream = self._file_system.open(self._hadoop_path)
         try:
