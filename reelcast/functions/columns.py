@@ -1,5 +1,6 @@
 """General-purpose additions to ``pyspark.sql.functions``."""
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 
 def literal_array(values: Iterable, element_type: str = "string") -> Column:
-    """A constant array that has its type even if it is empty or holds only nulls."""
-    return F.lit(list(values)).cast(f"array<{element_type}>")
+    """A constant array of JSON values. It reaches Spark as one value, and has its type even if it is empty."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def record(**fields: object) -> Column:

@@ -1,45 +1,58 @@
 """Bootstrap samples of counted patterns, drawn without any state.
 
-A sample of a large table draws each row a Poisson(1) number of times, and so a pattern of ``n`` rows Poisson(n)
-times. The draw comes from a hash of the pattern. It is the same in every pass, however the patterns are
-partitioned and whichever tasks are retried, and nothing has to be stored per tree.
+A sample of a large table draws each row a Poisson(1) number of times. The draws come from a hash of the pattern, so
+they are the same in every pass, however the patterns are partitioned and whichever tasks are retried.
 """
 
-import numpy as np
+import math
 
-QUANTILE_BITS = 8
-MAX_EXACT_MEAN = 32
+import numpy as np
 
+from reelcast.arrays import ragged, scramble
 
-def poisson_quantiles(means: np.ndarray) -> np.ndarray:
-    """Evenly spaced quantiles of a Poisson distribution, one row per whole-numbered mean.
+# The rows of a larger pattern are drawn together, as one multinomial. That is quicker, and has the same distribution.
+MAX_ROWS_DRAWN_SINGLY = 64
 
-    Beyond ``MAX_EXACT_MEAN`` the distribution hardly changes shape, and is stretched to its mean and variance.
-    """
-    levels = (np.arange(1 << QUANTILE_BITS) + 0.5) / (1 << QUANTILE_BITS)
-    draws = np.arange(1, 4 * MAX_EXACT_MEAN)
-    chances = (np.cumprod([np.exp(-mean), *(mean / draws)]) for mean in range(MAX_EXACT_MEAN + 1))
-    exact = np.array([np.searchsorted(chance.cumsum(), levels) for chance in chances])
-    nearest = np.minimum(means, MAX_EXACT_MEAN)
-    stretch = np.sqrt(means / np.maximum(nearest, 1))
-    return np.rint(means[:, None] + (exact[nearest] - nearest[:, None]) * stretch[:, None])
+# The chances of 0, 1, 2, ... draws of a row, as far as double precision can tell their sum from 1.
+_CHANCES = np.array([math.exp(-1) / math.factorial(n_draws) for n_draws in range(18)])
+_STEPS = (np.cumsum(_CHANCES[:-1]) * 2.0**64).astype(np.uint64)
+_N_COMMON_STEPS = 4
 
 
 def sample_keys(seed: int, n_samples: int) -> np.ndarray:
-    """One odd multiplier per sample, which turns a pattern's hash into that sample's random number."""
-    return np.random.default_rng(seed).integers(1 << 32, size=n_samples, dtype=np.uint32) | 1
+    """One odd multiplier per sample, which turns a row's hash into that sample's random number."""
+    return np.random.default_rng(seed).integers(1 << 64, size=n_samples, dtype=np.uint64) | 1
+
+
+def _poisson(uniform: np.ndarray) -> np.ndarray:
+    """Poisson(1) counts from evenly spread 64-bit numbers."""
+    draws = sum((uniform >= step).view(np.uint8) for step in _STEPS[:_N_COMMON_STEPS])
+    rare = np.flatnonzero(draws == _N_COMMON_STEPS)
+    draws[rare] = np.searchsorted(_STEPS, uniform[rare], "right")
+    return draws
 
 
 class Bootstrap:
-    """The samples of a block of patterns, given each pattern's hash and its number of rows."""
-
-    def __init__(self, hashes: np.ndarray, sizes: np.ndarray):
-        distinct_sizes, size_no = np.unique(sizes, return_inverse=True)
-        self._hashes = hashes.astype(np.uint32)
-        self._quantiles = poisson_quantiles(distinct_sizes)
-        self._first_quantile = size_no.astype(np.uint32) << QUANTILE_BITS
-
-    def draws(self, sample_key: np.uint32, patterns: np.ndarray) -> np.ndarray:
-        """How often the sample draws a row of each of these patterns."""
-        level = self._hashes.take(patterns) * sample_key >> (32 - QUANTILE_BITS)
-        return self._quantiles.take(self._first_quantile.take(patterns) + level)
+    """The samples of a block of patterns, given each pattern's hash and number of rows, and the samples' keys."""
+
+    def __init__(self, hashes: np.ndarray, sizes: np.ndarray, keys: np.ndarray):
+        hashes = hashes.astype(np.uint64)
+        self._keys, self._n_patterns = keys, len(sizes)
+        self._large = np.flatnonzero(sizes > MAX_ROWS_DRAWN_SINGLY)
+        self._large_draws = np.empty((len(keys), 2, len(self._large)))
+        for place, (seed, size) in enumerate(zip(hashes[self._large], sizes[self._large])):
+            rows_by_draws = np.random.default_rng([seed, keys[0]]).multinomial(size, _CHANCES, len(keys))
+            self._large_draws[:, 0, place] = rows_by_draws @ np.arange(len(_CHANCES))
+            self._large_draws[:, 1, place] = size - rows_by_draws[:, 0]
+
+        small_sizes = np.where(sizes > MAX_ROWS_DRAWN_SINGLY, 0, sizes)
+        self._pattern_of_row, row_nos = ragged(small_sizes)
+        self._row_hashes = scramble(hashes[self._pattern_of_row] + row_nos.astype(np.uint64))
+
+    def draws(self, sample_no: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each pattern, how many draws of the sample hit it, and how many different rows they hit."""
+        per_row = _poisson(self._row_hashes * self._keys[sample_no])
+        copies = np.bincount(self._pattern_of_row, per_row, self._n_patterns).astype(float, copy=False)
+        distinct = np.bincount(self._pattern_of_row, per_row > 0, self._n_patterns).astype(float, copy=False)
+        copies[self._large], distinct[self._large] = self._large_draws[sample_no]
+        return copies, distinct

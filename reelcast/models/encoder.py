@@ -12,11 +12,16 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelcast.errors import TooLargeError
-from reelcast.functions.columns import literal_array
+from reelcast.frames import small_table
+from reelcast.functions.columns import literal_array, total
 from reelcast.functions.movies import GENRES, genre_flags, release_year
 from reelcast.functions.users import NULL_CATEGORY, USER_ATTRIBUTES, user_categories
 
-MAX_USER_FEATURES = 4096
+# Encodings are part of a model, which every task holds. This many bytes are some millions of values.
+MAX_ENCODING_BYTES = 1 << 28
+BYTES_PER_VALUE = 32
+# Longer lists of values are joined rather than searched row by row.
+MAX_VALUES_SEARCHED = 512
 FLAGS_PER_NUMBER = 60
 
 YEAR_FEATURE = "ReleaseYear"
@@ -47,9 +52,12 @@ class Encoder:
     @classmethod
     def from_dictionary(cls, dictionary: DataFrame) -> "Encoder":
         """The encodings for a table of ``attribute_name`` and ``category``, each ascending with None last."""
-        found = dictionary.select("attribute_name", "category").take(MAX_USER_FEATURES + 1)
-        if len(found) > MAX_USER_FEATURES:
-            raise TooLargeError(f"there are over {MAX_USER_FEATURES} genders, ages and occupations to encode")
+        listed = dictionary.select("attribute_name", "category")
+        if len(found := listed.take(MAX_VALUES_SEARCHED + 1)) > MAX_VALUES_SEARCHED:
+            (n_bytes,) = listed.agg(total(F.octet_length("category") + BYTES_PER_VALUE)).first()
+            if n_bytes > MAX_ENCODING_BYTES:
+                raise TooLargeError(f"the encodings need over {MAX_ENCODING_BYTES} bytes, too many for one model")
+            found = listed.collect()
 
         def ordered(column: str, parse: type) -> tuple:
             texts = [category for attribute, category in found if attribute == USER_ATTRIBUTES[column]]
@@ -86,6 +94,14 @@ class Encoder:
     def with_scaler(self, year_mean: float, year_scale: float) -> "Encoder":
         return replace(self, year_mean=year_mean, year_scale=year_scale)
 
+    def with_scaler_of(self, other: "Encoder") -> "Encoder":
+        return self.with_scaler(other.year_mean, other.year_scale)
+
+    def without_missing(self) -> "Encoder":
+        """The encodings in which a missing value is no category, and so sets nothing."""
+        known = (tuple(value for value in values if value is not None) for values in self.categories.values())
+        return Encoder(self.genres, *known).with_scaler_of(self)
+
     @property
     def categories(self) -> dict[str, tuple]:
         return dict(zip(USER_ATTRIBUTES, (self.genders, self.ages, self.occupations)))
@@ -121,18 +137,23 @@ class Encoder:
             for number, name in enumerate(self.feature_names)
         ]
 
-    def _user_features(self) -> dict[str, Column]:
-        features = {}
+    def _with_user_features(self, rows: DataFrame) -> DataFrame:
         for (column, values), (name, numbers) in zip(self.categories.items(), self.user_feature_numbers.items()):
-            place = F.array_position(literal_array(values, "bigint" if column == "age" else "string"), F.col(column))
+            kind = "bigint" if column == "age" else "string"
+            if len(values) > MAX_VALUES_SEARCHED:
+                entries = ({"known": value, name: number} for value, number in zip(values, numbers))
+                dictionary = F.broadcast(small_table(rows.sparkSession, entries, f"known {kind}, {name} int"))
+                rows = rows.join(dictionary, F.equal_null(column, "known"), "left").drop("known")
+                continue
+            place = F.array_position(literal_array(values, kind), F.col(column))
             if None in values:
                 place = F.coalesce(place, F.lit(values.index(None) + 1))
-            features[name] = (F.nullifzero(place) + (numbers.start - 1)).cast("int")
-        return features
+            rows = rows.withColumn(name, (F.nullifzero(place) + (numbers.start - 1)).cast("int"))
+        return rows
 
     def encode_users(self, users: DataFrame) -> DataFrame:
         """Each user's three feature numbers; null where the value isn't listed."""
-        return users.withColumns(self._user_features()).select("user_id", *USER_FEATURES)
+        return self._with_user_features(users).select("user_id", *USER_FEATURES)
 
     def encode_movies(self, movies: DataFrame) -> DataFrame:
         """``release_year`` is null for a movie without a well-formed date."""
@@ -142,7 +163,7 @@ class Encoder:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the indicator columns to rows that hold ``genres`` (an array), ``gender``, ``age`` and ``occupation``."""
         flags = (F.when(F.array_contains("genres", genre), "1").otherwise("0") for genre in self.genres)
-        return rows.withColumns({"genre_flags": F.concat_ws("", *flags), **self._user_features()})
+        return self._with_user_features(rows.withColumn("genre_flags", F.concat_ws("", *flags)))
 
     def scale[Years](self, years: Years) -> Years:
         """Standardise one year, an array of them or a column."""

@@ -1,7 +1,7 @@
 """Fitted models, each complete with its scaler and encodings, and how they score rows."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from typing import ClassVar
 
 import numpy as np
@@ -11,11 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelcast.config import FOREST, LOGISTIC
-from reelcast.functions.columns import literal_array
+from reelcast.functions.columns import literal_array, switch
 from reelcast.functions.ratings import sigmoid
 from reelcast.models.encoder import FEATURE_COLUMNS, USER_FEATURES, Encoder
-from reelcast.models.patterns import indicator_matrix
-from reelcast.models.trees import Forest, check_size, mean_leaf_share, value_matrix
+from reelcast.models.patterns import set_features
+from reelcast.models.trees import Forest, check_size, fits_in_task, mean_leaf_share, renumbered
+
+# Each regression adds an expression to the plan, so many of them are scored in Arrow batches like forests.
+MAX_NATIVE_MODELS = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -23,6 +26,7 @@ class LogisticModel:
     """One weight per feature. For a newly fitted model, ``fit_report`` says whether and when the fit converged."""
 
     model_type: ClassVar[str] = LOGISTIC
+    n_nodes: ClassVar[int] = 0
 
     encoder: Encoder
     intercept: float
@@ -43,10 +47,16 @@ class LogisticModel:
         """The probability of engagement for rows in the model's own encoding."""
         return sigmoid(self.movie_log_odds() + self.user_log_odds())
 
-    def score_batch(self, years_scaled: np.ndarray, indicators: np.ndarray) -> np.ndarray:
-        log_odds = self.intercept + self.weights[0] * years_scaled + self.weights[1:] @ indicators[1:]
+    def score_batch(self, years_scaled: np.ndarray, ones: np.ndarray) -> np.ndarray:
+        log_odds = self.intercept + self.weights[0] * years_scaled + np.append(0, self.weights[1:])[ones].sum(axis=0)
         return np.exp(-np.logaddexp(0, -log_odds))
 
+    def recoded(self, encoder: Encoder) -> "LogisticModel":
+        """The model, with its own scaler, for rows in another encoding. Only the values that both know count."""
+        numbers = self.encoder.numbers_of(encoder)
+        weights = [self.weights[0], *(self.weights[number] if number else 0.0 for number in numbers[1:])]
+        return replace(self, encoder=encoder.with_scaler_of(self.encoder), weights=weights)
+
 
 @dataclass(frozen=True, eq=False)
 class ForestModel:
@@ -57,40 +67,64 @@ class ForestModel:
     encoder: Encoder
     forest: Forest
 
+    @property
+    def n_nodes(self) -> int:
+        return self.forest.n_nodes
+
     @property
     def fit_report(self) -> Mapping[str, object]:
-        return {"n_nodes": self.forest.n_nodes}
+        return {"n_nodes": self.n_nodes}
 
     def probability(self) -> Column:
         """The probability of engagement for rows in the model's own encoding."""
         return probability_of(self, self.encoder)
 
-    def score_batch(self, years_scaled: np.ndarray, indicators: np.ndarray) -> np.ndarray:
-        return mean_leaf_share(self.forest, value_matrix(years_scaled, indicators, self.forest.year_cuts))
+    def score_batch(self, years_scaled: np.ndarray, ones: np.ndarray) -> np.ndarray:
+        return mean_leaf_share(self.forest, years_scaled, ones, self.encoder.n_features)
+
+    def recoded(self, encoder: Encoder) -> "ForestModel":
+        """The model, with its own scaler, for rows in another encoding. Only the values that both know count."""
+        numbers = np.array(encoder.numbers_of(self.encoder))
+        return ForestModel(encoder.with_scaler_of(self.encoder), renumbered(self.forest, numbers))
 
 
 Model = LogisticModel | ForestModel
 
 
+def groups_that_fit(n_nodes: Mapping[int, int]) -> Iterator[list[int]]:
+    """Divide models, given by key with their numbers of nodes, into runs that a task can hold at once."""
+    group, held = [], 0
+    for key, size in n_nodes.items():
+        check_size(size)
+        if not fits_in_task(held + size):
+            yield group
+            group, held = [], 0
+        group.append(key)
+        held += size
+    yield group
+
+
 def probability_by(choice: Column, models: Mapping[int, Model], encoder: Encoder) -> Column:
     """Each row's probability from the model that ``choice`` names, or null if it names none, in one pass.
 
     The rows are encoded by ``encoder``, which must know each of their values that a model knows. Each model picks
     its own features out of those and applies its own scaler. The models' size is checked, as every task gets them.
     """
-    check_size(sum(model.forest.n_nodes for model in models.values() if model.model_type == FOREST))
-    scorers = [(key, model, encoder.numbers_of(model.encoder)) for key, model in models.items()]
+    if {model.model_type for model in models.values()} == {LOGISTIC} and len(models) <= MAX_NATIVE_MODELS:
+        return switch(choice, {key: model.recoded(encoder).probability() for key, model in models.items()})
+    check_size(sum(model.n_nodes for model in models.values()))
+    scorers = [(key, model, np.array(model.encoder.numbers_of(encoder), np.int32)) for key, model in models.items()]
 
     @F.arrow_udf("double")
     def model_probability(keys: pa.Array, *features: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(features), FEATURE_COLUMNS)
         probabilities = np.full(len(batch), np.nan)
-        for key, model, own_features in scorers:
+        for key, model, own_numbers in scorers:
             is_chosen = pc.equal(keys, key).fill_null(False).to_numpy(zero_copy_only=False)
             if rows := batch.filter(is_chosen):
                 years_scaled = model.encoder.scale(rows["release_year"].to_numpy())
-                indicators = indicator_matrix(rows, len(encoder.genres), encoder.n_features)
-                probabilities[is_chosen] = model.score_batch(years_scaled, indicators[own_features])
+                ones = own_numbers[set_features(rows, len(encoder.genres))]
+                probabilities[is_chosen] = model.score_batch(years_scaled, ones)
         return pa.array(probabilities, mask=np.isnan(probabilities))
 
     return model_probability(choice, *FEATURE_COLUMNS)

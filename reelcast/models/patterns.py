@@ -23,7 +23,7 @@ MAX_ROWS_PER_TASK = 100_000_000
 PATTERNS_PER_BLOCK = 60_000
 MAX_COLLECTED_SUMS = 1 << 23
 
-_SUMS_SCHEMA = "key int, size bigint, cells binary, sums binary"
+SUMS_SCHEMA = "key int, size bigint, cells binary, sums binary"
 
 type Summary = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
 
@@ -48,29 +48,26 @@ def genre_matrix(genre_flags: pa.Array, n_genres: int) -> np.ndarray:
     return characters.reshape(n_rows, n_genres).T == ord("1")
 
 
-def indicator_matrix(rows: pa.RecordBatch, n_genres: int, n_features: int) -> np.ndarray:
-    """The 0/1 features of a batch of encoded rows, one matrix row per feature number. Row 0 is all zeros."""
-    indicators = np.zeros((n_features, len(rows)), np.int8)
-    indicators[1 : 1 + n_genres] = genre_matrix(rows["genre_flags"], n_genres)
-    for name in USER_FEATURES:
-        indicators[rows[name].fill_null(0).to_numpy(), np.arange(len(rows))] = 1
-    indicators[0] = 0
-    return indicators
+def set_features(rows: pa.RecordBatch, n_genres: int) -> np.ndarray:
+    """For a batch of encoded rows, one column each: the numbers of the 0/1 features that are 1, and zeros."""
+    genres = genre_matrix(rows["genre_flags"], n_genres) * np.arange(1, 1 + n_genres, dtype=np.int32)[:, None]
+    return np.vstack([genres, *(rows[name].fill_null(0).to_numpy() for name in USER_FEATURES)])
 
 
-def _blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow batches joined into blocks that are large enough for numpy to be efficient."""
+def blocks_of(batches: Iterable[pa.RecordBatch], size: int = PATTERNS_PER_BLOCK) -> Iterator[pa.RecordBatch]:
+    """Arrow batches joined or cut into blocks of ``size`` rows, and one with the rest."""
     pending = []
-    for batch in filter(len, batches):
+    for batch in batches:
         pending.append(batch)
-        if sum(map(len, pending)) >= PATTERNS_PER_BLOCK:
-            yield pa.concat_batches(pending)
-            pending = []
-    if pending:
+        while sum(map(len, pending)) >= size:
+            joined = pa.concat_batches(pending)
+            yield joined[:size]
+            pending = [joined[size:]]
+    if any(map(len, pending)):
         yield pa.concat_batches(pending)
 
 
-def _pack_sums(sums: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+def pack_sums(sums: Mapping[int, np.ndarray]) -> pa.RecordBatch:
     """One row per vector, holding only its non-zero cells."""
     cells = {key: np.flatnonzero(vector != 0) for key, vector in sums.items()}
     columns = {
@@ -98,22 +95,22 @@ def partial_sums(patterns: DataFrame, summarise: Summary) -> DataFrame:
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
-        for block in _blocks_of(batches):
+        for block in blocks_of(batches):
             for key, vector in summarise(block):
                 totals[key] = totals.get(key, 0.0) + vector
-        yield _pack_sums(totals)
+        yield pack_sums(totals)
 
-    return patterns.mapInArrow(sum_partition, _SUMS_SCHEMA)
+    return patterns.mapInArrow(sum_partition, SUMS_SCHEMA)
 
 
 def total_sums(patterns: DataFrame, summarise: Summary, n_sums: int) -> dict[int, np.ndarray]:
     """``partial_sums`` added up. Each task sends ``n_sums`` numbers; if that makes too many, tasks merge them first."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _pack_sums(add_sums(batches))
+        yield pack_sums(add_sums(batches))
 
     partial = partial_sums(patterns, summarise)
     max_tasks = max(MAX_COLLECTED_SUMS // n_sums, 1)
     if patterns.rdd.getNumPartitions() > max_tasks:
-        partial = partial.repartition(max_tasks).mapInArrow(merge, _SUMS_SCHEMA)
+        partial = partial.repartition(max_tasks).mapInArrow(merge, SUMS_SCHEMA)
     return add_sums(partial.toArrow().to_batches())

@@ -7,14 +7,13 @@ tasks sum the slices, and a second stage adds up each delivery's sums and moves
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelcast.config import LogisticParams
-from reelcast.errors import TooLargeError
-from reelcast.functions.movies import GENRES
-from reelcast.models.encoder import FEATURE_COLUMNS, MAX_USER_FEATURES
+from reelcast.models.encoder import FEATURE_COLUMNS
 from reelcast.models.logistic import Problem, Solution, loss_sums
 from reelcast.models.patterns import PATTERNS_PER_BLOCK
 from reelcast.operators.joins import lookup
@@ -22,6 +21,7 @@ from reelcast.sources.scratch import stage
 
 MAX_ROWS_PER_SLICE = 250_000
 
+_SEARCH_VECTORS = ("gradient", "curvature", "residual", "direction")
 _SOLUTION = pa.schema(
     {
         "delivery_id": pa.int64(),
@@ -30,6 +30,7 @@ _SOLUTION = pa.schema(
         "objective": pa.float64(),
         "n_iterations": pa.int32(),
         "converged": pa.bool_(),
+        **dict.fromkeys(_SEARCH_VECTORS, pa.list_(pa.float64())),
     }
 )
 _SLICE_SUMS = pa.schema({"delivery_id": pa.int64(), "sums": pa.list_(pa.float64())})
@@ -39,16 +40,17 @@ def _solution_row(delivery_id: int, solution: Solution) -> pa.Table:
     return pa.Table.from_pylist([{"delivery_id": delivery_id, **vars(solution)}], _SOLUTION)
 
 
-def _sums(patterns: pa.Table, weights: np.ndarray, params: LogisticParams) -> np.ndarray:
+def _sums(patterns: pa.Table, weights: ArrayLike, direction: ArrayLike, params: LogisticParams) -> np.ndarray:
     problem = Problem(None, patterns["year_mean"][0].as_py(), patterns["year_scale"][0].as_py(), params)
-    return sum(loss_sums(block, problem, weights) for block in patterns.to_batches(PATTERNS_PER_BLOCK))
+    point = problem, np.asarray(weights), np.asarray(direction)
+    return sum(loss_sums(block, *point) for block in patterns.to_batches(PATTERNS_PER_BLOCK))
 
 
 def _fit_whole(patterns: DataFrame, params: LogisticParams) -> DataFrame:
     def fit(delivery: pa.Table) -> pa.Table:
         solution = Solution.start(delivery["n_features"][0].as_py())
         while not solution.is_done(params):
-            solution.advance(_sums(delivery, solution.weights, params), params)
+            solution.advance(_sums(delivery, solution.weights, solution.direction, params), params)
         return _solution_row(delivery["delivery_id"][0].as_py(), solution)
 
     # A fit is much work for few bytes, so the number of tasks is fixed rather than left to follow the bytes.
@@ -57,24 +59,24 @@ def _fit_whole(patterns: DataFrame, params: LogisticParams) -> DataFrame:
     return deliveries.applyInArrow(fit, from_arrow_schema(_SOLUTION))
 
 
-def _newton_step(patterns: DataFrame, slices: DataFrame, solutions: DataFrame, params: LogisticParams) -> DataFrame:
-    """Advance each of ``solutions`` by one step. Patterns of deliveries that have finished meet no solution."""
+def _one_pass(patterns: DataFrame, slices: DataFrame, solutions: DataFrame, params: LogisticParams) -> DataFrame:
+    """Advance each of ``solutions`` by one pass. Patterns of deliveries that have finished meet no solution."""
 
-    def sum_slice(patterns_of_slice: pa.Table, current: pa.Table) -> pa.Table:
+    def sum_slice(its_patterns: pa.Table, current: pa.Table) -> pa.Table:
         sums = [
-            {"delivery_id": row["delivery_id"], "sums": _sums(patterns_of_slice, np.array(row["weights"]), params)}
+            {"delivery_id": row["delivery_id"], "sums": _sums(its_patterns, row["weights"], row["direction"], params)}
             for row in current.to_pylist()
         ]
         return pa.Table.from_pylist(sums, _SLICE_SUMS)
 
     def advance(sums_of_slices: pa.Table, current: pa.Table) -> pa.Table:
-        (row,) = current.to_pylist()
-        solution = Solution(np.array(row["weights"]), np.array(row["last_step"]), row["objective"], row["n_iterations"])
+        (row,) = current.drop_columns("delivery_id").to_pylist()
+        solution = Solution(*(np.array(value) if isinstance(value, list) else value for value in row.values()))
         solution.advance(sum(sums.values.to_numpy() for sums in sums_of_slices["sums"]), params)
-        return _solution_row(row["delivery_id"], solution)
+        return _solution_row(current["delivery_id"][0].as_py(), solution)
 
     key = ["delivery_id", "slice_no"]
-    weights = slices.join(solutions.select("delivery_id", "weights"), "delivery_id")
+    weights = slices.join(solutions.select("delivery_id", "weights", "direction"), "delivery_id")
     sums = patterns.groupBy(key).cogroup(weights.groupBy(key)).applyInArrow(sum_slice, from_arrow_schema(_SLICE_SUMS))
     by_delivery = sums.groupBy("delivery_id").cogroup(solutions.groupBy("delivery_id"))
     return stage(by_delivery.applyInArrow(advance, from_arrow_schema(_SOLUTION)))
@@ -85,11 +87,12 @@ def _fit_in_slices(patterns: DataFrame, deliveries: DataFrame, params: LogisticP
     slices = stage(sliced.select("delivery_id", "slice_no").distinct())
     zeros = F.array_repeat(F.lit(0.0), F.col("n_features") + 1)
     start = {"weights": zeros, "last_step": zeros, "objective": np.inf, "n_iterations": 0, "converged": False}
+    start |= dict.fromkeys(_SEARCH_VECTORS, F.array().cast("array<double>"))
     unfinished = deliveries.select("delivery_id", *(F.lit(value).alias(name) for name, value in start.items()))
     finished = unfinished.limit(0)
     is_done = F.col("converged") | (F.col("n_iterations") >= params.max_iter)
     while not unfinished.isEmpty():
-        advanced = _newton_step(sliced, slices, unfinished, params)
+        advanced = _one_pass(sliced, slices, unfinished, params)
         finished, unfinished = finished.union(advanced.where(is_done)), advanced.where(~is_done)
     return finished
 
@@ -102,15 +105,12 @@ def fit_per_delivery(rows: DataFrame, deliveries: DataFrame, params: LogisticPar
     """
     sized = deliveries.withColumn("n_slices", F.ceil(F.col("n_rows") / MAX_ROWS_PER_SLICE))
     settings = sized.select("delivery_id", "n_features", "year_mean", "year_scale", "n_slices")
-    most_features, most_slices = settings.agg(F.max("n_features"), F.max("n_slices")).fillna(0).first()
-    if most_features > 1 + len(GENRES) + MAX_USER_FEATURES:
-        raise TooLargeError(f"a delivery has over {MAX_USER_FEATURES} genders, ages and occupations to encode")
     counted = rows.groupBy("delivery_id", "engagement", *FEATURE_COLUMNS).agg(F.count("*").alias("n"))
     patterns = lookup(counted, settings, ["delivery_id"], keys_from=rows)
 
     solutions = _fit_whole(patterns.where("n_slices = 1"), params)
-    if most_slices > 1:
-        is_large = F.col("n_slices") > 1
+    is_large = F.col("n_slices") > 1
+    if not settings.where(is_large).isEmpty():
         solutions = solutions.union(_fit_in_slices(patterns.where(is_large), settings.where(is_large), params))
 
     penalty = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight * weight / 2)
@@ -119,4 +119,4 @@ def fit_per_delivery(rows: DataFrame, deliveries: DataFrame, params: LogisticPar
         "weights": F.slice("weights", 2, F.col("n_features")),
         "log_loss": (F.col("objective") - penalty) / params.C / F.col("n_rows"),
     }
-    return deliveries.join(solutions, "delivery_id").withColumns(model).drop("last_step")
+    return deliveries.join(solutions, "delivery_id").withColumns(model).drop("last_step", *_SEARCH_VECTORS)

@@ -10,6 +10,10 @@ from reelcast.errors import MalformedInputError, TooLargeError
 # A little more than five forests of 200 complete trees of depth 15. Real trees are far from complete.
 MAX_FOREST_NODES = 1 << 26
 
+MAX_OUTCOMES_PER_BLOCK = 1 << 25
+MIN_ROWS_PER_BLOCK = 2048
+MAX_ROWS_PER_BLOCK = 60_000
+
 # The feature number of the year, and the one that marks a leaf.
 YEAR = 0
 LEAF = -1
@@ -53,39 +57,77 @@ class Forest(NamedTuple):
         return sum(map(len, self.shares))
 
 
+def fits_in_task(n_nodes: int) -> bool:
+    return n_nodes <= MAX_FOREST_NODES
+
+
 def check_size(n_nodes: int) -> None:
     """Refuse trees that are too large to broadcast."""
-    if n_nodes > MAX_FOREST_NODES:
+    if not fits_in_task(n_nodes):
         raise TooLargeError(f"the trees have over {MAX_FOREST_NODES} nodes, too many to send to every task")
 
 
-def value_matrix(years: np.ndarray, indicators: np.ndarray, year_cuts: np.ndarray) -> np.ndarray:
-    """An ``indicator_matrix`` with the years filled in, which gives the feature values as the trees see them."""
-    values = indicators.astype(np.min_scalar_type(-len(year_cuts) - 2))
-    values[YEAR] = np.searchsorted(year_cuts, years)
-    return values
-
-
-def descend(tree: Tree, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The leaf that each of these ``rows`` of a ``value_matrix`` reaches. A leaf leads back to itself."""
-    is_leaf = tree.feature == LEAF
-    start = np.where(is_leaf, 0, tree.feature).astype(np.intp) * values.shape[1]
-    cut = np.where(is_leaf, np.iinfo(values.dtype).max, tree.cut).astype(values.dtype)
-    left = np.where(is_leaf, np.arange(len(is_leaf)), tree.left)
-    node = np.zeros(len(rows), np.intp)
-    for _ in range(tree.depth):
-        place = start.take(node)
-        place += rows
-        goes_right = values.take(place) > cut.take(node)
-        node = left.take(node)
-        node += goes_right
-    return node
-
-
-def mean_leaf_share(forest: Forest, values: np.ndarray) -> np.ndarray:
-    rows = np.arange(values.shape[1])
-    reached = (shares.take(descend(tree, values, rows)) for tree, shares in zip(forest.trees, forest.shares))
-    return sum(reached) / len(forest.trees)
+def rows_per_block(n_features: int, year_cuts: np.ndarray) -> int:
+    """How many rows keep ``SplitOutcomes`` small. Few rows have few features, however many there are in all."""
+    return int(np.clip(MAX_OUTCOMES_PER_BLOCK // (n_features + len(year_cuts)), MIN_ROWS_PER_BLOCK, MAX_ROWS_PER_BLOCK))
+
+
+class SplitOutcomes:
+    """Which way each row of a block goes at every possible split.
+
+    Only the features and years that occur in the block take up room. ``local_numbers`` gives each of those features
+    a number from 1, and all others 0.
+    """
+
+    def __init__(self, year_ranks: np.ndarray, ones: np.ndarray, n_features: int):
+        """``year_ranks`` counts the year cuts below each row's year, and ``ones`` is the rows' ``set_features``."""
+        self.n_rows = len(year_ranks)
+        occurs = np.zeros(n_features, bool)
+        occurs[ones] = True
+        occurs[YEAR] = False
+        self.local_numbers = np.cumsum(occurs) * occurs
+        self.n_local_features = np.count_nonzero(occurs) + 1
+        self._ranks, local_ranks = np.unique(year_ranks, return_inverse=True)
+        has_feature = np.zeros((self.n_local_features, self.n_rows), bool)
+        has_feature[self.local_numbers[ones], np.arange(self.n_rows)] = ones > 0
+        self._goes_right = np.vstack([has_feature, local_ranks >= np.arange(len(self._ranks) + 1)[:, None]]).ravel()
+
+    def descend(self, tree: Tree, rows: np.ndarray) -> np.ndarray:
+        """The leaf that each of these ``rows`` reaches. A leaf leads back to itself."""
+        is_leaf, never, always = tree.feature == LEAF, 0, self.n_local_features
+        by_feature = np.where(tree.cut == 0, self.local_numbers[tree.feature], np.where(tree.cut < 0, always, never))
+        outcome = np.where(tree.feature == YEAR, always + np.searchsorted(self._ranks, tree.cut, "right"), by_feature)
+        start = np.where(is_leaf, never, outcome) * self.n_rows
+        left = np.where(is_leaf, np.arange(len(is_leaf)), tree.left)
+        node = np.zeros(len(rows), np.intp)
+        for _ in range(tree.depth):
+            place = start.take(node)
+            place += rows
+            node = left.take(node)
+            node += self._goes_right.take(place)
+        return node
+
+
+def mean_leaf_share(forest: Forest, years_scaled: np.ndarray, ones: np.ndarray, n_features: int) -> np.ndarray:
+    """The forest's probability for rows with these years and ``set_features``."""
+    size, year_ranks = rows_per_block(n_features, forest.year_cuts), np.searchsorted(forest.year_cuts, years_scaled)
+    sums = []
+    for first in range(0, len(year_ranks), size):
+        block = SplitOutcomes(year_ranks[first : first + size], ones[:, first : first + size], n_features)
+        rows = np.arange(block.n_rows)
+        sums.append(sum(shares.take(block.descend(tree, rows)) for tree, shares in zip(forest.trees, forest.shares)))
+    return np.concatenate(sums) / len(forest.trees)
+
+
+def renumbered(forest: Forest, numbers: np.ndarray) -> Forest:
+    """The forest with each feature under its entry of ``numbers``. A 0/1 feature whose entry is 0 is never set."""
+    trees = []
+    for tree in forest.trees:
+        feature = np.where(tree.feature == LEAF, LEAF, numbers[tree.feature])
+        is_gone = (tree.feature > YEAR) & (feature == YEAR)
+        # Any 0/1 feature is at most 1, which sends every row left.
+        trees.append(Tree(np.where(is_gone, YEAR + 1, feature), np.where(is_gone, 1, tree.cut), tree.depth))
+    return forest._replace(trees=trees)
 
 
 def _field(nodes: pa.StructArray, name: str, if_null: float) -> np.ndarray:

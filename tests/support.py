@@ -94,6 +94,10 @@ def movie(movie_id: int, release_date: str | None, *genres: str, title: str = "U
     return {"movie_id": movie_id, "title": title, "release_date": release_date, **flags}
 
 
+def delivered(delivery_id: int, file_name: str, text: str, day: int = 1, folder: str = "dataset") -> tuple:
+    return delivery_id, folder, file_name, datetime(2024, 5, day), text.encode("latin-1")
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):

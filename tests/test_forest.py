@@ -1,5 +1,7 @@
 """The distributed forest: its held-out error beside independent forests, its limits, and its stored form."""
 
+import math
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -7,8 +9,9 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from reelcast.config import ForestParams
 from reelcast.errors import TooLargeError
-from reelcast.models import forest, patterns, trees
+from reelcast.models import forest, patterns, splitting, trees
 from reelcast.models.artifacts import load_model
 from reelcast.models.bootstrap import Bootstrap, sample_keys
 from reelcast.plans.experiments import cross_validate_forest, export_forest_trees
@@ -111,15 +114,16 @@ def test_a_split_on_the_year_falls_where_the_label_changes(spark, tmp_path, year
     assert set(nodes.leaf_share[nodes.node_no == 1]) == {0} and set(nodes.leaf_share[nodes.node_no == 2]) == {1}
 
 
-def test_the_exported_nodes_keep_the_limits_and_predict_as_the_saved_model(spark, awkward, output):
-    params = {"n_estimators": 5, "max_depth": 6, "min_samples_leaf": 40}
+@pytest.mark.parametrize("min_leaf", [5, 40])
+def test_the_exported_nodes_keep_the_limits_and_predict_as_the_saved_model(spark, awkward, output, min_leaf):
+    params = {"n_estimators": 5, "max_depth": 6, "min_samples_leaf": min_leaf}
     exported = export_forest_trees(spark, awkward, str(output), params=params).collect()
     nodes = {(node.tree_no, node.node_no): node for node in exported}
     matrix = textbook.load_matrix(awkward)
     walked = np.zeros(len(matrix.label))
 
     def walk(node, rows: np.ndarray, depth: int) -> None:
-        assert depth <= 6 and len(rows) >= 20
+        assert depth <= 6 and len(rows) >= min_leaf
         if node.is_leaf:
             walked[rows] += node.leaf_share / 5
             return
@@ -147,11 +151,35 @@ def test_trees_that_are_too_large_to_broadcast_are_refused(spark, awkward, monke
         export_forest_trees(spark, awkward, params=FEW_TREES)
 
 
-@pytest.mark.parametrize("size", [0, 1, 7, 32, 1000, 10**9])
+def test_folds_whose_forests_are_too_large_together_are_scored_in_groups(spark, awkward, monkeypatch):
+    together = cross_validate_forest(spark, awkward, k=7, params=FEW_TREES).toArrow()
+    monkeypatch.setattr(trees, "MAX_FOREST_NODES", 6 * 31)
+    assert_same_rows(cross_validate_forest(spark, awkward, k=7, params=FEW_TREES), together)
+
+
+def test_every_node_draws_its_own_candidates():
+    growth = splitting.Growth(ForestParams(), [None], 19, 104, np.array([1990.5]), sample_keys(42, 1))
+    tree = splitting.stump()._replace(feature=np.zeros(20_000))
+    candidates = splitting.open_level(0, tree, np.full((10_000, 3), 50.0), growth).candidates
+    assert candidates.shape == (10_000, 10) and (np.diff(candidates) > 0).all()
+    assert len(np.unique(candidates, axis=0)) == 10_000
+    np.testing.assert_allclose(np.bincount(candidates.ravel()), 100_000 / 104, rtol=0.15)
+
+
+@pytest.mark.parametrize("size", [0, 1, 7, 64, 65, 1000, 10**9])
 def test_bootstrap_draws_have_the_mean_and_variance_of_a_poisson_count(size):
-    everyone = np.arange(50_000)
-    bootstrap = Bootstrap(np.random.default_rng(1).integers(-(2**63), 2**63, 50_000), np.full(50_000, size))
-    first, second = (bootstrap.draws(key, everyone) for key in sample_keys(42, 2))
+    hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 50_000)
+    bootstrap = Bootstrap(hashes, np.full(50_000, size), sample_keys(42, 2))
+    (first, distinct), (second, _) = bootstrap.draws(0), bootstrap.draws(1)
 
     assert first.mean() == pytest.approx(size, rel=0.02) and first.var() == pytest.approx(size, rel=0.05)
     assert abs(np.mean((first - size) * (second - size))) <= 0.03 * size
+    assert distinct.mean() == pytest.approx(size * (1 - 1 / math.e), rel=0.02) and (distinct <= first).all()
+    assert len(np.unique(first)) > min(6 * math.sqrt(size), 30_000)
+
+
+def test_a_single_row_is_drawn_with_the_poisson_chances_into_the_tail():
+    hashes = np.arange(2_000_000)
+    copies, _ = Bootstrap(hashes, np.ones_like(hashes), sample_keys(42, 1)).draws(0)
+    expected = np.array([len(hashes) / math.e / math.factorial(n_draws) for n_draws in range(9)])
+    assert (np.abs(np.bincount(copies.astype(int))[:9] - expected) < 4 * np.sqrt(expected)).all()

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from reelcast.config import LogisticParams
-from reelcast.errors import TooLargeError
 from reelcast.models import patterns, per_delivery
 from reelcast.models.logistic import Solution
 from reelcast.plans import experiments
@@ -16,7 +15,7 @@ from reelcast.plans.ingest_sql import PREPROCESS_DELIVERIES
 from reelcast.plans.shared_sql import DELIVERED_LINES, ENGAGEMENT, RELEASE_YEAR
 from reelcast.plans.training import train_logistic_regression
 from tests import textbook
-from tests.support import logged_runs, logged_values, read_rows, rows_of, run_sql, write_tables
+from tests.support import delivered, logged_runs, logged_values, read_rows, rows_of, run_sql, write_tables
 
 DELIVERED_ROWS = f"""
 WITH {DELIVERED_LINES},
@@ -174,10 +173,30 @@ def test_without_deliveries_there_are_no_models(spark, tmp_path):
     assert experiments.train_per_delivery(spark, write_tables(tmp_path, dataset_files=[])).isEmpty()
 
 
-def test_a_delivery_with_too_many_features_is_refused(spark, small_data, monkeypatch):
-    monkeypatch.setattr(per_delivery, "MAX_USER_FEATURES", 3)
-    with pytest.raises(TooLargeError):
-        experiments.train_per_delivery(spark, small_data)
+def delivery(delivery_id: int, n_users: int) -> list[tuple]:
+    """A made-up delivery in which every user has an occupation of their own and rates the one movie."""
+    texts = {
+        "u.item": "1|Title|1-Jan-1990||" + "|0" * 19,
+        "u.user": "\n".join(f"{user}|30|F|job {user}|1" for user in range(n_users)),
+        "u.data": "\n".join(f"{user}\t1\t{5 if user % 4 else 1}\t0" for user in range(n_users)),
+    }
+    return [delivered(delivery_id, name, text) for name, text in texts.items()]
+
+
+@pytest.mark.parametrize("max_rows_per_slice", [per_delivery.MAX_ROWS_PER_SLICE, 3000])
+def test_a_delivery_with_thousands_of_features_is_fitted_beside_small_ones(
+    spark, tmp_path, output, monkeypatch, max_rows_per_slice
+):
+    monkeypatch.setattr(per_delivery, "MAX_ROWS_PER_SLICE", max_rows_per_slice)
+    data_dir = write_tables(tmp_path / "data", dataset_files=delivery(1, 8) + delivery(2, 5000))
+    small, large = rows_of(experiments.train_per_delivery(spark, data_dir, str(output)))
+    assert (small[:3], large[:3]) == ((1, 8, 30), (2, 5000, 5022))
+    for model in read_rows(output / "delivery_models"):
+        # At the minimum each occupation's weight is its one row's residual, and the shared weights are their sum.
+        shared, own = [model["intercept"], *model["weights"][20:22]], np.array(model["weights"][22:])
+        assert (own > 0).mean() == 0.75
+        np.testing.assert_allclose(own, (own > 0) - 1 / (1 + np.exp(-sum(shared) - own)), atol=1e-7)
+        np.testing.assert_allclose(shared, own.sum(), atol=1e-5)
 
 
 def test_saved_delivery_models_fit_the_saved_delivery_features(spark, awkward, output):
