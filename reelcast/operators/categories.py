@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.functions.movies import GENRES
 from reelcast.functions.users import category_label, category_order, user_categories
+from reelcast.operators.ranking import number_rows, number_within
+from reelcast.sources.scratch import stage
 
 
 def _category_counts(users: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -16,16 +18,19 @@ def _category_counts(users: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def category_dictionary(users: DataFrame) -> DataFrame:
     """Every value with its ``n_users``, numbered from 0 within its attribute. Only distinct values are sorted."""
-    in_order = Window.partitionBy("attribute_name").orderBy(*category_order())
-    category_no = (F.row_number().over(in_order) - 1).alias("category_no")
-    return _category_counts(users, []).select("attribute_name", category_no, "category", "n_users")
+    numbered = number_within(_category_counts(users, []), "attribute_name", category_order(), "place")
+    category_no = (F.col("place") - 1).cast("int").alias("category_no")
+    return numbered.select("attribute_name", category_no, "category", "n_users")
 
 
-def feature_dictionaries(users: DataFrame, dataset: str) -> DataFrame:
-    """Every value with its ``feature_no`` and ``feature_name``, for many datasets that are each encoded alone."""
-    in_order = Window.partitionBy(dataset).orderBy(*category_order())
+def feature_dictionaries(users: DataFrame, dataset: str | None = None) -> DataFrame:
+    """Every value with its ``feature_no`` and ``feature_name``, for one dataset or for many, each encoded alone."""
+    if dataset:
+        numbered = number_within(_category_counts(users, [dataset]), dataset, category_order(), "feature_no")
+    else:
+        numbered = number_rows(_category_counts(users, []), category_order(), "feature_no")
     feature = {
-        "feature_no": F.row_number().over(in_order) + len(GENRES),
+        "feature_no": (F.col("feature_no") + len(GENRES)).cast("int"),
         "feature_name": F.concat_ws("_", "attribute_name", category_label()),
     }
-    return _category_counts(users, [dataset]).withColumns(feature)
+    return stage(numbered.withColumns(feature))

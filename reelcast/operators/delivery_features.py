@@ -60,7 +60,7 @@ def _encode_movies(files: DataFrame) -> DataFrame:
 def _encode_users(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The users with their three feature numbers, and the dictionaries that the numbers come from."""
     users = _last_line_per_id(good_rows(files, USER_FILE), "user_id", *USER_ATTRIBUTES)
-    dictionary = stage(feature_dictionaries(users, "delivery_id"))
+    dictionary = feature_dictionaries(users, "delivery_id")
     # A missing value is a category too. No delivered field is the empty string, so that stands for it in the join.
     key, missing = ["delivery_id", "attribute_name", "category"], {"category": ""}
     values = users.select("delivery_id", "user_id", user_categories()).fillna(missing)

@@ -3,16 +3,16 @@
 import re
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.config import ENGAGEMENT_THRESHOLD
 from reelcast.errors import EmptyFeatureTableError
-from reelcast.frames import small_table, spread
-from reelcast.functions.columns import record, total
+from reelcast.frames import spread
+from reelcast.functions.columns import record
 from reelcast.functions.movies import genre_string, release_year
 from reelcast.functions.ratings import engagement
-from reelcast.models.encoder import FEATURE_COLUMNS, INDICATOR_COLUMNS, USER_FEATURES, Encoder
+from reelcast.models.encoder import FEATURE_COLUMNS, Encoder
 from reelcast.operators.joins import lookup
 from reelcast.operators.years import fill_years, filled_year, year_statistics
 from reelcast.sources.scratch import stage
@@ -130,32 +130,3 @@ def feature_columns(encoder: Encoder) -> list[Column]:
     """
     names = (re.sub("[^a-z0-9]+", "_", name.lower())[:40].rstrip("_") for name in encoder.feature_names)
     return [value.alias(f"f{no:03d}_{name}") for no, (value, name) in enumerate(zip(encoder.feature_values(), names))]
-
-
-def signature_table(spark: SparkSession, encoder: Encoder) -> DataFrame:
-    schema = "feature_no int, feature_name string, feature_type string, required boolean"
-    return small_table(spark, encoder.signature, schema).coalesce(1)
-
-
-def feature_engagement_rates(
-    ratings: DataFrame, movies: DataFrame, users: DataFrame, threshold: int = ENGAGEMENT_THRESHOLD
-) -> DataFrame:
-    """For each 0/1 feature, the matched ratings that have it and how many of them are engaged.
-
-    The ratings are reduced to genre combinations and to user profiles in one pass; only those are unfolded.
-    """
-    encoder = Encoder.fit(users)
-    counts = (
-        encoded_ratings(ratings, movies, users, encoder, threshold)
-        .groupingSets([["genre_flags"], USER_FEATURES], *INDICATOR_COLUMNS)
-        .agg(F.count("*").alias("n_rows"), F.sum("engagement").alias("n_engaged"))
-        .select(F.explode(encoder.set_features()).alias("feature_no"), "n_rows", "n_engaged")
-    )
-    sizes = [total(name).alias(name) for name in ("n_rows", "n_engaged")]
-    return (
-        counts.unionByName(signature_table(ratings.sparkSession, encoder), allowMissingColumns=True)
-        .where("feature_no > 0")
-        .groupBy("feature_no")
-        .agg(F.max("feature_name").alias("feature_name"), *sizes)
-        .withColumn("engaged_share", F.try_divide("n_engaged", "n_rows"))
-    )

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from reelcast.sources.scratch import stage
 HOT_KEY_SAMPLE = 0.01
 MAX_SALTS = 1024
 
+# For each table that has been sampled, the hashes of its frequent values by key, for as long as the table is in use.
+_hot_hashes: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate, taken from the files read, is within the session's broadcast threshold."""
@@ -24,27 +28,40 @@ def measured(rows: DataFrame) -> DataFrame:
 
 
 def _is_hot(rows: DataFrame, on: Sequence[str], n_keys: int) -> Column:
-    """A condition that holds for at most ``n_keys`` keys, among them all that have over 1 / ``n_keys`` of the rows."""
-    key_hash = F.xxhash64(*on)
-    sample = rows.select(key_hash.alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
-    one_summary_per_core = sample.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    (hot_hashes,) = one_summary_per_core.stat.freqItems(["key_hash"], 1 / n_keys).first()
-    return key_hash.isin(hot_hashes) if hot_hashes else F.lit(False)
+    """A condition that holds for at most ``n_keys`` keys, among them all that have over 1 / ``n_keys`` of the rows.
+
+    The same pass summarises the table's other id columns, so a job samples its ratings once for all its joins.
+    """
+    known = _hot_hashes.setdefault(rows, {})
+    if tuple(on) not in known:
+        keys = list({tuple(on), *((name,) for name in rows.columns if name.endswith("_id"))} - known.keys())
+        hashes = rows.select(*(F.xxhash64(*key).alias(f"key_{key_no}") for key_no, key in enumerate(keys)))
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        one_summary_per_core = hashes.sample(HOT_KEY_SAMPLE, seed=0).coalesce(n_cores)
+        known.update(zip(keys, one_summary_per_core.stat.freqItems(hashes.columns, 1 / n_keys).first()))
+    return F.xxhash64(*on).isin(known[tuple(on)]) if known[tuple(on)] else F.lit(False)
 
 
 def lookup(
-    rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+    rows: DataFrame,
+    details: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+    is_hot: Column | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``details``, which holds each key once. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
 
     ``details`` is broadcast only if its size allows. Otherwise the frequent keys are found in a sample and
     salted: their rows spread over many tasks and their few details are copied to each. The sample decides only
-    where rows meet, never the result. ``keys_from`` names a cheaper table to sample in place of ``rows``.
+    where rows meet, never the result. ``keys_from`` names a cheaper table to sample in place of ``rows``, and
+    ``is_hot``, a condition on the key, saves the sample where the frequent keys are known beforehand.
     """
     if fits_broadcast(details):
         return rows.join(F.broadcast(details), list(on), how)
     n_salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    is_hot = _is_hot(rows if keys_from is None else keys_from, on, n_keys=n_salts)
+    if is_hot is None:
+        is_hot = _is_hot(rows if keys_from is None else keys_from, on, n_keys=n_salts)
     salted = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
     copied = details.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
     return salted.join(copied, [*on, "salt"], how).drop("salt")

@@ -4,7 +4,7 @@ A regression's log-odds are a user's term plus a movie's term, so all users rank
 once, and a user's answer is the first places in that ranking that the user hasn't rated.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcast.functions.columns import floor_div
@@ -12,12 +12,13 @@ from reelcast.functions.ratings import sigmoid
 from reelcast.models.model import LogisticModel
 from reelcast.operators.features import median_year
 from reelcast.operators.joins import lookup
-from reelcast.operators.ranking import first_per_key, number_rows
+from reelcast.operators.ranking import number_rows
 from reelcast.operators.years import filled_year
 from reelcast.sources.scratch import stage
 
 # The places that one 64-bit number has a bit for.
 BLOCK_SIZE = 64
+HOT_PLACES = 1024
 
 
 def _ranked_catalogue(movies: DataFrame, model: LogisticModel, fill_year: float | None) -> DataFrame:
@@ -31,33 +32,40 @@ def _ranked_catalogue(movies: DataFrame, model: LogisticModel, fill_year: float
 def _first_free_places(taken: DataFrame, users: DataFrame, n: int) -> DataFrame:
     """For every user, the ``n`` lowest numbers from 0 that aren't a ``place`` of that user in ``taken``.
 
-    Taken places are packed into bitmaps, which also absorbs repeats and hot users before the shuffle. A block can
-    hold an answer only if it is the first, or if the block before it has fewer than ``n`` free places.
+    Taken places are packed into bitmaps, which also absorbs repeats and hot users before the shuffle. A running
+    count over a user's blocks says how many free places lie before each, and so which ranks fall into the block or
+    into the untouched stretch after it.
     """
-    place, block, bits = F.col("place"), F.col("block"), F.zeroifnull("bits")
+    place, block, bits, rank_no = F.col("place"), F.col("block"), F.col("bits"), F.col("rank_no")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % BLOCK_SIZE).cast("int"))
-    # The join below would add this filter to one use of the blocks; with it on both, they share one shuffle.
-    keyed = taken.withColumn("block", floor_div(place, BLOCK_SIZE)).where("user_id IS NOT NULL AND block IS NOT NULL")
-    blocks = keyed.groupBy("user_id", "block").agg(F.bit_or(bit).alias("bits"))
-    after_crowded = blocks.where(F.bit_count(bits) > BLOCK_SIZE - n).select("user_id", (block + 1).alias("block"))
-    searched = after_crowded.union(users.select("user_id", F.lit(0))).join(blocks, ["user_id", "block"], "left")
+    marks = taken.where("user_id IS NOT NULL").select("user_id", floor_div(place, BLOCK_SIZE), bit)
+    first_blocks = users.select("user_id", F.lit(0).alias("block"), F.lit(0).alias("bits"))
+    blocks = first_blocks.union(marks).groupBy("user_id", "block").agg(F.bit_or(bits).alias("bits"))
 
-    worth_trying = F.sequence(F.lit(0), F.least(F.bit_count(bits) + n, F.lit(BLOCK_SIZE)) - 1)
-    free = searched.withColumn("bit_no", F.explode(worth_trying)).where(F.getbit(bits, "bit_no") == 0)
-    places = free.select("user_id", (block * BLOCK_SIZE + F.col("bit_no")).alias("place"))
-    return first_per_key(places, ["user_id"], ["place"], n, "rank_no")
+    in_order = Window.partitionBy("user_id").orderBy(block)
+    n_taken = F.sum(F.bit_count(bits)).over(in_order)
+    counted = blocks.withColumns({"n_taken": n_taken, "next": F.lead(block).over(in_order)})
+    free_before = block * BLOCK_SIZE - F.col("n_taken") + F.bit_count(bits)
+    last_rank = F.least(F.col("next") * BLOCK_SIZE - F.col("n_taken"), F.lit(n))
+    free_bits = F.filter(F.sequence(F.lit(0), F.lit(BLOCK_SIZE - 1)), lambda bit_no: F.getbit(bits, bit_no) == 0)
+    answering = counted.where(free_before < last_rank).withColumn("free_bits", free_bits)
+    ranks = answering.withColumn("rank_no", F.explode(F.sequence(free_before + 1, last_rank)))
+    in_block = block * BLOCK_SIZE + F.get("free_bits", (rank_no - free_before - 1).cast("int"))
+    free_place = F.coalesce(in_block, rank_no - 1 + F.col("n_taken"))
+    return ranks.select("user_id", rank_no.cast("int"), free_place.alias("place"))
 
 
 def top_unrated_movies(
     ratings: DataFrame, movies: DataFrame, users: DataFrame, model: LogisticModel, n: int = 10
 ) -> DataFrame:
     """Each user's ``n`` unrated movies of highest probability, with their ``rank_no`` from 1."""
-    if not 1 <= n <= BLOCK_SIZE:
-        raise ValueError(f"n must be from 1 to {BLOCK_SIZE}, not {n}")
+    if n < 1:
+        raise ValueError(f"n must be at least 1, not {n}")
     ranked = _ranked_catalogue(movies, model, median_year(ratings, movies, users))
-    taken = lookup(ratings.select("user_id", "movie_id"), ranked.select("movie_id", "place"), ["movie_id"])
+    taken = lookup(ratings, ranked.select("movie_id", "place"), ["movie_id"])
     user_terms = model.encoder.encode_users(users).select("user_id", model.user_log_odds().alias("user_term"))
-    # Nearly every user gets some of the very first places, so the last join has hot keys and samples its input.
-    chosen = stage(_first_free_places(taken, users, n).join(user_terms, "user_id"))
+    chosen = _first_free_places(taken, users, n).join(user_terms, "user_id")
+    # Nearly every user gets some of the very first places, which makes those the hot keys.
+    named = lookup(chosen, ranked, ["place"], is_hot=F.col("place") < n + HOT_PLACES)
     probability = sigmoid(F.col("movie_term") + F.col("user_term")).alias("engagement_probability")
-    return lookup(chosen, ranked, ["place"]).select("user_id", "rank_no", "movie_id", probability)
+    return named.select("user_id", "rank_no", "movie_id", probability)

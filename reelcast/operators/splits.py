@@ -112,10 +112,11 @@ def leave_n_out(ratings: DataFrame, start: int, stop: int, max_test: int = 0) ->
 
     If ``max_test`` is positive, only that many candidates are test rows: the first in the file.
     """
-    numbered = stage(number_within(ratings, "user_id", ["line_no"], "user_index"))
+    numbered = number_within(ratings, "user_id", ["line_no"], "user_index")
     line_no, is_test = F.col("line_no"), F.col("user_index").between(start, stop)
     if max_test > 0:
-        (first_over_limit,) = values_at_ranks(numbered.where(is_test), line_no, lambda _: [(0, max_test)])
+        candidates = stage(numbered.where(is_test).select(line_no))
+        (first_over_limit,) = values_at_ranks(candidates, line_no, lambda _: [(0, max_test)])
         if first_over_limit is not None:
             is_test &= line_no < first_over_limit
     return numbered.withColumn("subset", F.when(is_test, "test").otherwise("base"))

@@ -12,8 +12,7 @@ from reelcast.errors import MalformedInputError
 from reelcast.frames import run_together
 from reelcast.functions.movies import genre_list, genre_string
 from reelcast.models.artifacts import save_encoder
-from reelcast.models.encoder import Encoder
-from reelcast.operators import categories, features, years
+from reelcast.operators import categories, feature_statistics, features, years
 from reelcast.operators.profiling import row_counts
 from reelcast.sources.sinks import output_folder, save_table
 from reelcast.sources.tables import read_dataset, read_table
@@ -124,7 +123,8 @@ def feature_signature(spark: SparkSession, data_dir: str, output_dir: str | None
     The list follows from the values that users have, so it changes as they do. It is saved to ``signature`` with
     every feature marked required.
     """
-    signature = features.signature_table(spark, Encoder.fit(read_table(spark, data_dir, "users")))
+    listed = feature_statistics.feature_list(read_table(spark, data_dir, "users"))
+    signature = listed.drop("value").withColumn("required", F.lit(True)).orderBy("feature_no")
     return save_table(signature, output_folder(spark, output_dir) / "signature").drop("required")
 
 
@@ -145,4 +145,4 @@ def feature_engagement_rates(spark: SparkSession, data_dir: str, *, threshold: i
 
     Each 0/1 feature has its training rows, the engaged ones and their share, which is null if no row has it.
     """
-    return features.feature_engagement_rates(*read_dataset(spark, data_dir), threshold)
+    return feature_statistics.engagement_rates(*read_dataset(spark, data_dir), threshold)

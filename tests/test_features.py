@@ -8,10 +8,10 @@ from reelcast.functions.movies import GENRES
 from reelcast.models import encoder as encoding
 from reelcast.models.artifacts import load_encoder
 from reelcast.models.encoder import Encoder
-from reelcast.plans import features, profiling
+from reelcast.plans import experiments, features, profiling, training
 from reelcast.sources.storage import Location
 from tests import textbook
-from tests.support import movie, read_rows, rows_of, write_tables
+from tests.support import JOB_SQL, assert_matches_sql, movie, read_rows, rows_of, write_tables
 
 YEARS = np.array([1995, 1990, 1995, 1992.5, 1980])
 ENCODER = Encoder(GENRES, ("F", "M"), (7, 10, 11, 65), ("other", "student", "writer", None))
@@ -73,7 +73,7 @@ def test_scoring_can_reload_the_saved_dictionary_and_scaler(spark, tiny, output)
     assert Encoder.from_dictionary(spark.read.parquet(str(output / "category_dictionary"))) == ENCODER
     (scaler,) = read_rows(output / "year_scaler")
     assert (scaler["year_mean"], scaler["year_scale"]) == pytest.approx((YEARS.mean(), YEARS.std()))
-    assert read_rows(output / "signature") == ENCODER.signature
+    assert sorted(read_rows(output / "signature"), key=lambda row: row["feature_no"]) == ENCODER.signature
 
 
 def test_equal_years_are_scaled_by_one(spark, tmp_path):
@@ -89,10 +89,33 @@ def test_more_genres_than_a_number_has_bits_are_encoded(spark):
     assert encoded.select(encoder.set_features()).first()[0] == [1, 60, 61, 130, 131]
 
 
-def test_too_many_categories_are_refused_rather_than_cut_off(spark, tiny, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_USER_FEATURES", 9)
+@pytest.fixture(scope="module")
+def many_occupations(tmp_path_factory) -> str:
+    users = [(user, 20 + user % 7, "FM"[user % 2], f"job {user}" if user else None, "1") for user in range(5000)]
+    ratings = [(line, line * 37 % 5000, line % 3, 1 + line * line % 7 % 5, 0) for line in range(6000)]
+    movies = [movie(number, f"1-Jan-199{number}", GENRES[number]) for number in range(3)]
+    return write_tables(tmp_path_factory.mktemp("occupations"), ratings=ratings, movies=movies, users=users)
+
+
+@pytest.mark.parametrize("name", ["feature_signature", "build_feature_table", "feature_engagement_rates"])
+def test_thousands_of_occupations_each_get_a_feature(spark, many_occupations, name):
+    assert_matches_sql(getattr(features, name)(spark, many_occupations), many_occupations, JOB_SQL[name])
+
+
+def test_both_models_train_on_thousands_of_occupations(spark, many_occupations):
+    matrix = textbook.load_matrix(many_occupations)
+    weights = np.array([row[2] for row in rows_of(experiments.logistic_weights(spark, many_occupations))])
+    residuals = textbook.probabilities(weights, scaled := matrix.scaled_on()) - matrix.label
+    np.testing.assert_allclose(np.append(residuals.sum(), residuals @ scaled) + weights, 0, atol=1e-5)
+    found = training.train_random_forest(spark, many_occupations, params={"n_estimators": 20, "max_depth": 3})
+    assert np.mean(found.toArrow()["probability"]) == pytest.approx(matrix.label.mean(), abs=0.02)
+
+
+def test_only_a_model_needs_its_encodings_to_fit_in_a_task(spark, many_occupations, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_ENCODING_BYTES", 1000)
+    assert features.feature_engagement_rates(spark, many_occupations).count() == 19 + 2 + 7 + 5000
     with pytest.raises(TooLargeError):
-        features.feature_matrix(spark, tiny)
+        experiments.logistic_weights(spark, many_occupations)
 
 
 def test_cleaning_the_cleaned_dataset_removes_nothing(spark, small_data, output):
