@@ -11,6 +11,10 @@ N_FOLDS = 5
 MIN_RATINGS_PER_USER = 20
 MODEL_NAME = "engagement"
 
+# Runs are compared within their experiment. Studies such as cross-validation test on other rows than trainings do.
+EXPERIMENT = "training"
+STUDY_EXPERIMENT = "studies"
+
 # Model types and artifact names, as the run log and the model store spell them.
 LOGISTIC = "LogisticRegression"
 FOREST = "RandomForestClassifier"

@@ -1,8 +1,11 @@
-"""A model as four text artifacts: the model itself, its scaler, its genre encoding and its user encoding."""
+"""A model as four text artifacts: the model itself, its scaler, its genre encoding and its user encoding.
+
+A folder's manifest, written last, says which run and version its artifacts come from. Whatever else lies there,
+such as an artifact of an earlier run, is never loaded.
+"""
 
 import base64
 import json
-import logging
 from collections.abc import Mapping
 from datetime import date
 
@@ -13,10 +16,9 @@ from reelcast.errors import NoModelError
 from reelcast.models.encoder import Encoder
 from reelcast.models.model import Model
 from reelcast.models.store import from_stored_form, stored_form
+from reelcast.sources.manifests import checksum, read_manifest, write_manifest
 from reelcast.sources.storage import Location, from_parquet_bytes, to_parquet_bytes
 
-log = logging.getLogger(__name__)
-
 # The encoder's fields, by the artifact that holds them.
 _ENCODER_ARTIFACTS = {
     "scaler": ("year_mean", "year_scale"),
@@ -38,9 +40,14 @@ def model_artifacts(model: Model) -> dict[str, str]:
     return {"model": json.dumps(fitted | {"trees": trees})} | _encoder_artifacts(model.encoder)
 
 
-def save_artifacts(artifacts: Mapping[str, str], folder: Location) -> None:
+def save_artifacts(
+    artifacts: Mapping[str, str], folder: Location, run_id: str | None = None, model_version: int | None = None
+) -> None:
+    """Write the artifacts as one set, in place of any that the folder had."""
     for name, text in artifacts.items():
         (folder / name).write_bytes(text.encode())
+    listed = {name: artifacts[name].encode() for name in ARTIFACTS if name in artifacts}
+    write_manifest(folder, listed, run_id=run_id, model_version=model_version)
 
 
 def save_encoder(encoder: Encoder, folder: Location) -> None:
@@ -51,17 +58,36 @@ def save_model(model: Model, folder: Location) -> None:
     save_artifacts(model_artifacts(model), folder)
 
 
-def load_encoder(folder: Location) -> Encoder:
-    parts = (json.loads((folder / name).read_bytes()) for name in _ENCODER_ARTIFACTS)
+def _parse_encoder(contents: Mapping[str, bytes]) -> Encoder:
+    parts = (json.loads(contents[name]) for name in _ENCODER_ARTIFACTS)
     return Encoder.from_fields({field: value for part in parts for field, value in part.items()})
 
 
-def load_model(folder: Location) -> Model:
-    if missing := [name for name in ARTIFACTS if not (folder / name).exists()]:
-        raise NoModelError(f"{folder} lacks {', '.join(missing)}")
-    fitted = json.loads((folder / "model").read_bytes())
+def load_encoder(folder: Location) -> Encoder:
+    return _parse_encoder({name: (folder / name).read_bytes() for name in _ENCODER_ARTIFACTS})
+
+
+def _read_set(folder: Location) -> tuple[dict, dict[str, bytes]]:
+    """The folder's manifest and four artifacts. A missing, incomplete or mixed set is refused."""
+    manifest = read_manifest(folder) or {"sha256": {}}
+    if missing := [name for name in ARTIFACTS if name not in manifest["sha256"] or not (folder / name).exists()]:
+        raise NoModelError(f"the set of artifacts in {folder} lacks {', '.join(missing)}")
+    contents = {name: (folder / name).read_bytes() for name in ARTIFACTS}
+    if foreign := [name for name, content in contents.items() if checksum(content) != manifest["sha256"][name]]:
+        raise NoModelError(f"{folder} mixes artifacts: {', '.join(foreign)} came from another run than its manifest")
+    return manifest, contents
+
+
+def load_versioned_model(folder: Location) -> tuple[int | None, Model]:
+    """The model of a folder, after its registered version if it has one."""
+    manifest, contents = _read_set(folder)
+    fitted = json.loads(contents["model"])
     trees = from_parquet_bytes(base64.b64decode(fitted["trees"]))["nodes"].combine_chunks()
-    return from_stored_form(fitted | {"trees": trees}, load_encoder(folder))
+    return manifest["model_version"], from_stored_form(fitted | {"trees": trees}, _parse_encoder(contents))
+
+
+def load_model(folder: Location) -> Model:
+    return load_versioned_model(folder)[1]
 
 
 def dated_folder(target: Location, model_type: str, day: date) -> Location:
@@ -69,9 +95,7 @@ def dated_folder(target: Location, model_type: str, day: date) -> Location:
 
 
 def publish_model(folder: Location, target: Location) -> None:
-    """Copy a saved model's four artifacts to ``target``, warning of any that is missing."""
-    for name in ARTIFACTS:
-        if (folder / name).exists():
-            (target / name).write_bytes((folder / name).read_bytes())
-        else:
-            log.warning("%s is missing and wasn't published", folder / name)
+    """Copy a saved model's four artifacts to ``target``, as one set that names their run and version."""
+    manifest, contents = _read_set(folder)
+    artifacts = {name: content.decode() for name, content in contents.items()}
+    save_artifacts(artifacts, target, manifest["run_id"], manifest["model_version"])

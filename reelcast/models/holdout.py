@@ -1,12 +1,13 @@
 """The standard training run: one stratified split, and a model fitted, tested and recorded on it."""
 
 import json
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.config import SEED, TEST_SIZE, ForestParams, LogisticParams
+from reelcast.config import ENGAGEMENT_THRESHOLD, FOREST, LOGISTIC, SEED, TEST_SIZE, ForestParams, LogisticParams
 from reelcast.errors import EmptyFeatureTableError
 from reelcast.frames import run_together
 from reelcast.functions.metrics import SCORES
@@ -27,11 +28,15 @@ _SUMMARY_FILE = "holdout.json"
 
 @dataclass(frozen=True)
 class SplitSettings:
-    """``scale_on`` says whether the year is standardised on ``all`` rows or on the ``train`` rows alone."""
+    """``scale_on`` says whether the year is standardised on ``all`` rows or on the ``train`` rows alone.
+
+    ``threshold`` is the lowest rating that counts as engagement, which decides the classes that are split.
+    """
 
     test_size: float = TEST_SIZE
     seed: int = SEED
     scale_on: str = "all"
+    threshold: int = ENGAGEMENT_THRESHOLD
 
     def __post_init__(self):
         if not 0 < self.test_size < 1:
@@ -42,7 +47,7 @@ class SplitSettings:
 
 def split_features(ratings: DataFrame, movies: DataFrame, users: DataFrame, split: SplitSettings) -> FeatureTable:
     """The feature table, with ``TEST_PART`` as the ``part`` of its test rows. An empty table is refused."""
-    table = feature_table(ratings, movies, users).require_rows()
+    table = feature_table(ratings, movies, users, split.threshold).require_rows()
     return table.with_parts(stratified_test_rows(table.rows, split.test_size, split.seed))
 
 
@@ -95,7 +100,12 @@ def train_and_record(
     scores = scores_by_part(predict(holdout.data.patterns.where(F.col("part") == TEST_PART), model))[TEST_PART]
     run.log_params(**model.fit_report)
     run.log_metrics({name: scores[name] for name in SCORES})
-    tracker.log_model(run, model, holdout.input_example)
-    if publish_to:
-        publish_model(tracker.model_folder(params.model_type, run.run_id), publish_to)
+    with tracker.logging_model(run, model, holdout.input_example) as folder:
+        if publish_to:
+            publish_model(folder, publish_to)
     return model, scores
+
+
+def better_type(f1_scores: Mapping[str, float]) -> str:
+    """The model type with the higher F1. A tie goes to the forest."""
+    return LOGISTIC if f1_scores[LOGISTIC] > f1_scores[FOREST] else FOREST

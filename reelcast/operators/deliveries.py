@@ -123,5 +123,6 @@ def publication_report(files: DataFrame, written: DataFrame) -> DataFrame:
             "size_bytes",
             "n_published",
             (n_published == len(STANDARD_FILES)).alias("is_complete"),
+            "sha256",
         )
     )

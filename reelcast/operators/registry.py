@@ -7,7 +7,7 @@ from reelcast.functions.columns import record, unfold
 from reelcast.functions.time import now_millis
 from reelcast.operators.joins import lookup
 from reelcast.operators.ranking import number_rows, number_within
-from reelcast.operators.run_log import is_usable, run_summaries
+from reelcast.operators.run_log import is_usable, logged_signatures, run_summaries
 from reelcast.sources.schemas import READY
 
 
@@ -15,19 +15,23 @@ def _is_ready() -> Column:
     return F.col("status") == READY
 
 
-def new_versions(runs: DataFrame, registry: DataFrame) -> DataFrame:
-    """The next versions of each model, for the usable runs that ``registry`` lacks, in the order they ended."""
+def new_versions(runs: DataFrame, registry: DataFrame, run_files: DataFrame) -> DataFrame:
+    """The next versions of each model, for the usable runs that ``registry`` lacks, in the order they ended.
+
+    A version has the signature that its run logged, if any.
+    """
     usable = runs.where(is_usable()).select("run_id", "model_name", "end_time")
     pending = usable.join(registry.select("run_id").distinct(), "run_id", "anti")
     queued = number_within(pending, "model_name", [F.asc_nulls_last("end_time"), "run_id"], "place")
     highest = registry.groupBy("model_name").agg(F.max("version_no").alias("highest"))
-    return lookup(queued, highest, ["model_name"], "left").select(
+    signed = lookup(queued, highest, ["model_name"], "left").join(logged_signatures(run_files), "run_id", "left")
+    return signed.select(
         "model_name",
         (F.zeroifnull("highest") + F.col("place")).alias("version_no"),
         "run_id",
         now_millis().alias("creation_time"),
         F.lit(READY).alias("status"),
-        F.lit(None).cast("array<string>").alias("input_columns"),
+        "input_columns",
     )
 
 

@@ -10,7 +10,7 @@ from reelcast.functions.columns import literal_array, matches, record, switch, u
 from reelcast.functions.metrics import LOGGED_SCORES, SCORES
 from reelcast.functions.time import utc_date
 from reelcast.operators.ranking import greatest_per_key
-from reelcast.sources.schemas import RUN_STATUS
+from reelcast.sources.schemas import RUN_STATUS, VERSION_PARAM
 
 # A line of a metric file: time, value and step.
 _POINT = r"[0-9]{1,18} [+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? [0-9]{1,18}"
@@ -112,14 +112,14 @@ def _with_run_date(runs: DataFrame) -> DataFrame:
     return runs.withColumn("run_date", utc_date(F.col("start_time")))
 
 
-def _usable_model_runs(runs: DataFrame, run_files: DataFrame, scores: Sequence[str] = ()) -> DataFrame:
-    typed = run_summaries(run_files, scores=scores).where(F.col("model_type").isin(*MODEL_TYPES))
+def _usable_model_runs(runs: DataFrame, run_files: DataFrame, **wanted: Sequence[str]) -> DataFrame:
+    typed = run_summaries(run_files, **wanted).where(F.col("model_type").isin(*MODEL_TYPES))
     return _with_run_date(runs.where(is_usable())).join(typed, "run_id")
 
 
 def best_runs_per_day(runs: DataFrame, run_files: DataFrame) -> DataFrame:
     """Each experiment's best run of a day: the highest F1, then a forest before a regression, then the smallest id."""
-    candidates = _usable_model_runs(runs, run_files, ["f1_score"]).where("f1_score IS NOT NULL")
+    candidates = _usable_model_runs(runs, run_files, scores=["f1_score"]).where("f1_score IS NOT NULL")
     standing = F.struct(-F.col("f1_score"), F.col("model_type") != FOREST, "run_id")
     return candidates.groupBy("experiment_id", "run_date").agg(
         F.min_by("model_type", standing).alias("best_model"),
@@ -133,15 +133,24 @@ def daily_artifacts(runs: DataFrame, run_files: DataFrame) -> DataFrame:
     """The four artifacts of the last usable run per model name, type and day; ``content`` is null if it lacks one."""
     day = F.translate(F.col("run_date").cast("string"), "-", "")
     folder = F.concat_ws("/", F.lit("models"), "model_name", F.lower("model_type"), day)
-    dated = _usable_model_runs(runs, run_files).select(folder.alias("target_folder"), "start_time", "run_id")
+    dated = _usable_model_runs(runs, run_files, params=[VERSION_PARAM]).select(
+        folder.alias("target_folder"), "start_time", "run_id", F.col(VERSION_PARAM).try_cast("bigint")
+    )
     return (
         greatest_per_key(dated, ["target_folder"], ["start_time", "run_id"])
         .withColumn("artifact", F.explode(literal_array(ARTIFACTS)))
         .join(_files_under(run_files, "artifacts", "artifact", ARTIFACTS), ["run_id", "artifact"], "left")
-        .select("target_folder", "artifact", "run_id", F.col("file_text").cast("binary").alias("content"))
+        .withColumn("content", F.col("file_text").cast("binary"))
+        .select("target_folder", "artifact", "run_id", F.col(VERSION_PARAM).alias("model_version"), "content")
     )
 
 
+def logged_signatures(run_files: DataFrame) -> DataFrame:
+    """The ``input_columns`` of each run that logged its model's signature."""
+    inputs = F.from_json("file_text", "inputs array<struct<feature_name: string>>")["inputs"]["feature_name"]
+    return _files_under(run_files, "artifacts", "name", ["signature"]).select("run_id", inputs.alias("input_columns"))
+
+
 def evaluation_records(scores: DataFrame, runs: DataFrame, points: DataFrame) -> DataFrame:
     """Four metric records per evaluated run, each one step above that metric's ``points``."""
     key = ["run_id", "metric"]

@@ -10,10 +10,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcast.config import FOREST, LOGISTIC, MODEL_NAME, MODEL_TYPES, SEED, TEST_SIZE, params_by_type
+from reelcast.config import ENGAGEMENT_THRESHOLD, EXPERIMENT, MODEL_NAME, MODEL_TYPES, SEED, TEST_SIZE, params_by_type
 from reelcast.frames import run_together, small_table
 from reelcast.models.artifacts import dated_folder
-from reelcast.models.holdout import Holdout, SplitSettings, split_features, train_and_record
+from reelcast.models.holdout import Holdout, SplitSettings, better_type, split_features, train_and_record
 from reelcast.models.tracking import Run, Tracker
 from reelcast.sources.sinks import output_folder, publish_target
 from reelcast.sources.storage import Location
@@ -51,7 +51,7 @@ def _preprocess(data_dir: str, split: SplitSettings, folder: Location) -> Holdou
 def _record_winner(runs: Mapping[str, Run], folder: Location) -> str:
     """Write the type, run and F1 of the better model, and return its type. A tie goes to the forest."""
     f1_scores = {model_type: run.last_logged("f1_score") for model_type, run in runs.items()}
-    best = LOGISTIC if f1_scores[LOGISTIC] > f1_scores[FOREST] else FOREST
+    best = better_type(f1_scores)
     winner = {"best_model": best, "best_run_id": runs[best].run_id, "best_f1_score": f1_scores[best]}
     (folder / "best_model.json").write_bytes(json.dumps(winner).encode())
     return best
@@ -67,6 +67,8 @@ def daily_training_run(
     seed: int = SEED,
     params: Mapping | None = None,
     model_name: str = MODEL_NAME,
+    experiment: str = EXPERIMENT,
+    threshold: int = ENGAGEMENT_THRESHOLD,
     target: str | None = "published",
     retry_delay_seconds: float = 5.0,
 ) -> DataFrame:
@@ -76,9 +78,9 @@ def daily_training_run(
     and the winner is written to ``daily/model-<name>/<yyyyMMdd>/best_model.json``. A stage that fails is tried once
     more. Run ids follow from the date, so running a date again resumes it and never records a model twice.
     """
-    settings, split = params_by_type(MODEL_TYPES, params, seed), SplitSettings(test_size, seed)
+    settings, split = params_by_type(MODEL_TYPES, params, seed), SplitSettings(test_size, seed, threshold=threshold)
     output = output_folder(spark, output_dir)
-    tracker, destination = Tracker(output, model_name), publish_target(output, target)
+    tracker, destination = Tracker(output, model_name, experiment), publish_target(output, target)
     folder = output / "daily" / tracker.safe_name / f"{run_date:%Y%m%d}"
     retried = partial(_retried_once, retry_delay_seconds)
 

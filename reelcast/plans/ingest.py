@@ -11,12 +11,13 @@ from reelcast.operators.delivery_features import delivery_features
 from reelcast.sources.commit_table import CommitTable
 from reelcast.sources.delimited import bad_lines, file_lines, typed_rows
 from reelcast.sources.layouts import MOVIE_FILE, RATING_FILE, RATING_LAYOUT, TABLE_FILES, USER_FILE, USER_LAYOUT
-from reelcast.sources.sinks import output_folder, save_table, save_tables
+from reelcast.sources.sinks import output_folder, save_tables
 from reelcast.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
 MERGED_RATINGS = "user_id bigint, movie_id bigint, rating bigint, rated_at bigint, delivery_id bigint, line_no bigint"
+UNMERGED_RATINGS = "delivery_id bigint, line_no bigint, raw_line string, reason string"
 MERGED_USERS = (
     "user_id bigint, age bigint, gender string, occupation string, zip_code string, "
     "modified_at timestamp_ntz, delivery_id bigint, line_no bigint"
@@ -103,16 +104,19 @@ def preprocess_deliveries(spark: SparkSession, data_dir: str, output_dir: str |
 def merge_delivered_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the rating table and all delivered ratings into ``merged_ratings``, keeping each pair's latest.
 
-    Only rows that change are written. Bad lines, and rows without both ids, go to ``quarantine``.
+    Only rows that change are written. Bad lines, and rows without both ids, go to ``quarantine``, which keeps
+    those of earlier deliveries until they are sent again.
     """
     ratings, files = read_tables(spark, data_dir, "ratings", "dataset_files")
     output = output_folder(spark, output_dir)
     table = CommitTable(output / "merged_ratings", MERGED_RATINGS, key=["user_id", "movie_id"])
+    quarantine = CommitTable(output / "quarantine", UNMERGED_RATINGS, key=["delivery_id", "line_no"])
+    earlier_faults = quarantine.read().where("delivery_id IS NOT NULL").join(files, "delivery_id", "anti")
     lines = file_lines(deliveries.in_data_folders(files), RATING_FILE)
     run_together(
         spark,
         lambda: table.commit(merging.winning_ratings(ratings, typed_rows(lines, RATING_LAYOUT), table.read())),
-        lambda: save_table(merging.unmergeable_ratings(ratings, lines), output / "quarantine"),
+        lambda: quarantine.replace(earlier_faults.union(merging.unmergeable_ratings(ratings, lines))),
     )
     return table.read().drop("line_no")
 

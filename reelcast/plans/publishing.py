@@ -10,6 +10,7 @@ from reelcast.frames import run_together, spread
 from reelcast.operators import deliveries
 from reelcast.operators.run_log import daily_artifacts
 from reelcast.sources.file_sink import verify_files, write_files
+from reelcast.sources.manifests import MANIFEST, manifest_of
 from reelcast.sources.scratch import stage
 from reelcast.sources.sinks import output_folder, publish_target, save_table
 from reelcast.sources.storage import Location
@@ -32,21 +33,27 @@ def publish_dataset(
     """Copy each loadable delivery's six standard files to ``data/<delivery>/``, verify them and report.
 
     Every file that wasn't published gets a row in ``warnings``. With ``require_complete``, any such file makes
-    the job fail, after all the others have been copied.
+    the job fail, after all the others have been copied. Each folder's manifest lists the current files, so what a
+    delivery had only when it was sent before is no longer read.
     """
     files = read_table(spark, data_dir, "dataset_files")
     output = output_folder(spark, output_dir)
     written = write_files(deliveries.publishable_files(spread(files, "delivery_id")), output)
-    report = deliveries.publication_report(files, written)
+    report = stage(deliveries.publication_report(files, written))
+    path = F.concat_ws("/", F.lit("data"), "delivery_id", F.lit(MANIFEST)).alias("path")
+    by_folder = spread(report, "delivery_id").groupBy("delivery_id", "n_published")
+    manifests = by_folder.agg(path, manifest_of("file_name", F.col("sha256")).alias("content"))
     unpublished = report.where("status != 'published'").select("delivery_id", "file_name", "status")
-    n_missing, _ = run_together(
+    n_missing, *_ = run_together(
         spark,
         lambda: _warn_of_missing(unpublished, "file_name", output / "warnings"),
         lambda: verify_files(written, output),
+        lambda: write_files(manifests.where("n_published > 0"), output),
+        lambda: write_files(manifests.where("n_published = 0"), output, into_new_folders=False),
     )
     if require_complete and n_missing:
         raise IncompletePublishError(f"{n_missing} expected files were not published; see {output / 'warnings'}")
-    return report
+    return report.drop("sha256")
 
 
 def publish_model_artifacts(
@@ -54,8 +61,9 @@ def publish_model_artifacts(
 ) -> DataFrame:
     """Publish the artifacts of each day's last model to ``<target>/models/<name>/<type>/<yyyyMMdd>/``.
 
-    An artifact that the run lacks gets a row in ``warnings`` and is never taken from another run. Without a
-    ``target`` the job only reports what it would publish.
+    An artifact that the run lacks gets a row in ``warnings`` and is never taken from another run: the folder's
+    manifest names the run and its own artifacts, and no others are loaded. Without a ``target`` the job only reports
+    what it would publish.
     """
     artifacts = stage(daily_artifacts(*read_tables(spark, data_dir, "runs", "run_files")))
     key, is_there = ("target_folder", "artifact", "run_id"), F.isnotnull("content")
@@ -67,6 +75,10 @@ def publish_model_artifacts(
             lambda: write_files(spread(found, "path"), destination),
             lambda: _warn_of_missing(artifacts.where(~is_there).select(*key), "artifact", output / "warnings"),
         )
+        origin = {name: F.col(name) for name in ("run_id", "model_version")}
+        manifest = manifest_of("artifact", F.sha2("content", 256), **origin).alias("content")
+        path = F.concat_ws("/", "target_folder", F.lit(MANIFEST)).alias("path")
+        write_files(artifacts.groupBy("target_folder", *origin).agg(path, manifest), destination)
     else:
         log.info("no target is configured, so no artifact is written")
     return artifacts.select(*key, is_there.alias("is_published"), F.length("content").cast("long").alias("size_bytes"))

@@ -9,7 +9,7 @@ from reelcast.operators.evaluation import evaluate, scored_rows
 from reelcast.sources.commit_table import CommitTable
 from reelcast.sources.scratch import stage
 from reelcast.sources.sinks import output_folder
-from reelcast.sources.tables import read_table, read_tables
+from reelcast.sources.tables import read_optional_table, read_table, read_tables
 
 METRIC_LOG = "run_id string, metric string, metric_value double, step bigint, logged_at bigint"
 
@@ -33,20 +33,21 @@ def read_run_params(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_run_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay the active runs side by side, with their status, duration, model type, test size and four scores.
 
-    The rows are upserted into ``run_table``. What a run hasn't logged is null.
+    ``run_table`` is brought up to date, and loses the runs that have been deleted. What a run hasn't logged is null.
     """
     records = run_log.run_table(*read_tables(spark, data_dir, "runs", "run_files"))
-    return CommitTable(output_folder(spark, output_dir) / "run_table", records.schema, ["run_id"]).upsert(records)
+    return CommitTable(output_folder(spark, output_dir) / "run_table", records.schema, ["run_id"]).replace(records)
 
 
 def best_model_per_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pick the finished run with the highest logged F1 for each experiment and UTC day.
 
-    On equal F1 a forest wins. The winners are upserted into ``best_models``, so a later and better run takes over.
+    On equal F1 a forest wins. ``best_models`` is brought up to date, so a later and better run takes over, and
+    a deleted one steps down.
     """
     winners = run_log.best_runs_per_day(*read_tables(spark, data_dir, "runs", "run_files"))
     key = ["experiment_id", "run_date"]
-    return CommitTable(output_folder(spark, output_dir) / "best_models", winners.schema, key).upsert(winners)
+    return CommitTable(output_folder(spark, output_dir) / "best_models", winners.schema, key).replace(winners)
 
 
 def append_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,15 +69,17 @@ def register_model_versions(spark: SparkSession, data_dir: str, output_dir: str
     """Give every finished, unregistered run the next version of its model, and return the registry afterwards.
 
     The stored ``registry`` takes over ``model_versions`` and the new versions in one commit, so a stop leaves all
-    of them or none, and a rerun adds nothing. Where both have a version, the stored one stands.
+    of them or none, and a rerun adds nothing. Where both have a version, the stored one stands. A new version gets the
+    signature that its run logged in ``run_files``, if any.
     """
     runs, given = read_tables(spark, data_dir, "runs", "model_versions")
+    run_files = read_optional_table(spark, data_dir, "run_files")
     key = ["model_name", "version_no"]
     table = CommitTable(output_folder(spark, output_dir) / "registry", given.schema, key)
     stored = table.read()
     taken_over = given.join(stored, key, "anti")
     known = stored.unionByName(taken_over)
-    table.commit(taken_over.unionByName(registry.new_versions(runs, known)))
+    table.commit(taken_over.unionByName(registry.new_versions(runs, known, run_files)))
     marked = table.read().join(known.select(*key, F.lit(False).alias("is_new")), key, "left")
     return marked.select(*key, "run_id", "status", "is_new").fillna({"is_new": True})
 

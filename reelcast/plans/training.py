@@ -9,19 +9,38 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.config import FOREST, LOGISTIC, MODEL_NAME, MODEL_TYPES, SEED, TEST_SIZE, model_params, params_by_type
+from reelcast.config import (
+    ENGAGEMENT_THRESHOLD,
+    EXPERIMENT,
+    FOREST,
+    LOGISTIC,
+    MODEL_NAME,
+    MODEL_TYPES,
+    SEED,
+    TEST_SIZE,
+    model_params,
+    params_by_type,
+)
 from reelcast.frames import small_table
-from reelcast.models.holdout import TEST_PART, Holdout, SplitSettings, split_features, train_and_record
+from reelcast.models.holdout import TEST_PART, Holdout, SplitSettings, better_type, split_features, train_and_record
 from reelcast.models.tracking import Tracker
 from reelcast.models.training import predict, with_pattern_predictions
-from reelcast.sources.scratch import stage
+from reelcast.sources.scratch import stage, workspace
 from reelcast.sources.sinks import output_folder, publish_target
+from reelcast.sources.storage import Location
 from reelcast.sources.tables import read_dataset
 
 _TEST_SCORES = (
     "model_type string, n_features int, n_train bigint, n_test bigint, n_test_engaged bigint, true_positives bigint, "
     "false_positives bigint, accuracy double, precision_score double, recall_score double, f1_score double"
 )
+_EXPERIMENT_RESULTS = (
+    "experiment_name string, model_type string, threshold int, run_id string, version_no bigint, input_columns string, "
+    "n_train bigint, n_test bigint, n_test_engaged bigint, true_positives bigint, false_positives bigint, "
+    "accuracy double, f1_score double, is_best boolean"
+)
+
+STANDARD_EXPERIMENTS = {"liked": {"threshold": 4}, "loved": {"threshold": 5}}
 
 
 def _train_one_model(
@@ -50,14 +69,17 @@ def train_logistic_regression(
     seed: int = SEED,
     params: Mapping | None = None,
     model_name: str = MODEL_NAME,
+    experiment: str = EXPERIMENT,
+    threshold: int = ENGAGEMENT_THRESHOLD,
     target: str | None = None,
 ) -> DataFrame:
     """Train, evaluate, log, register and save the logistic model, and return its prediction for every row.
 
     ``params`` overrides ``LogisticParams``. With a ``target``, the model's four artifacts are published there.
     """
-    tracker = Tracker(output_folder(spark, output_dir), model_name)
-    return _train_one_model(data_dir, LOGISTIC, params, SplitSettings(test_size, seed), tracker, target)
+    tracker = Tracker(output_folder(spark, output_dir), model_name, experiment)
+    split = SplitSettings(test_size, seed, threshold=threshold)
+    return _train_one_model(data_dir, LOGISTIC, params, split, tracker, target)
 
 
 def train_random_forest(
@@ -69,14 +91,37 @@ def train_random_forest(
     seed: int = SEED,
     params: Mapping | None = None,
     model_name: str = MODEL_NAME,
+    experiment: str = EXPERIMENT,
+    threshold: int = ENGAGEMENT_THRESHOLD,
     target: str | None = None,
 ) -> DataFrame:
     """Train, evaluate, log, register and save the random forest, and return its prediction for every row.
 
     ``params`` overrides ``ForestParams``. With a ``target``, the model's four artifacts are published there.
     """
-    tracker = Tracker(output_folder(spark, output_dir), model_name)
-    return _train_one_model(data_dir, FOREST, params, SplitSettings(test_size, seed), tracker, target)
+    tracker = Tracker(output_folder(spark, output_dir), model_name, experiment)
+    split = SplitSettings(test_size, seed, threshold=threshold)
+    return _train_one_model(data_dir, FOREST, params, split, tracker, target)
+
+
+def _train_each_type(
+    data_dir: str, settings: Mapping, split: SplitSettings, tracker: Tracker, destination: Location | None = None
+) -> list[dict]:
+    """Train and record each model type of ``settings`` on one split, and return each one's run, sizes and scores."""
+    holdout, results = None, []
+    for model_type, params in settings.items():
+        with tracker.run(model_type) as run:
+            holdout = holdout or Holdout.of(split_features(*read_dataset(tracker.folder.spark, data_dir), split), split)
+            publish_to = destination and destination / model_type.lower()
+            model, scores = train_and_record(holdout, params, tracker, run, publish_to)
+        sizes = {
+            "n_features": model.encoder.n_features,
+            "n_train": holdout.data.n_rows - scores["n_rows"],
+            "n_test": scores["n_rows"],
+            "n_test_engaged": scores["true_positives"] + scores["false_negatives"],
+        }
+        results.append({"model_type": model_type, "run_id": run.run_id} | scores | sizes)
+    return results
 
 
 def train_both_models(
@@ -90,6 +135,8 @@ def train_both_models(
     params: Mapping | None = None,
     scale_on: str = "train",
     model_name: str = MODEL_NAME,
+    experiment: str = EXPERIMENT,
+    threshold: int = ENGAGEMENT_THRESHOLD,
     target: str | None = None,
 ) -> DataFrame:
     """Prepare and split the data once, then train and record each model type on it, and return their test scores.
@@ -98,21 +145,39 @@ def train_both_models(
     its overrides. Each type gets a run and the next version of ``model_name``, and with a ``target`` its
     artifacts are published to ``<target>/<type>``. A run that stops on an error is logged as failed.
     """
-    split = SplitSettings(test_size, seed, scale_on)
+    settings, split = params_by_type(model_types, params, seed), SplitSettings(test_size, seed, scale_on, threshold)
     output = output_folder(spark, output_dir)
-    tracker, destination = Tracker(output, model_name), publish_target(output, target)
-    holdout = None
-    results = []
-    for model_type, settings in params_by_type(model_types, params, seed).items():
-        with tracker.run(model_type) as run:
-            holdout = holdout or Holdout.of(split_features(*read_dataset(spark, data_dir), split), split)
-            publish_to = destination and destination / model_type.lower()
-            model, scores = train_and_record(holdout, settings, tracker, run, publish_to)
-        sizes = {
-            "n_features": model.encoder.n_features,
-            "n_train": holdout.data.n_rows - scores["n_rows"],
-            "n_test": scores["n_rows"],
-            "n_test_engaged": scores["true_positives"] + scores["false_negatives"],
-        }
-        results.append({"model_type": model_type} | scores | sizes)
-    return small_table(spark, results, _TEST_SCORES)
+    tracker, destination = Tracker(output, model_name, experiment), publish_target(output, target)
+    return small_table(spark, _train_each_type(data_dir, settings, split, tracker, destination), _TEST_SCORES)
+
+
+def run_named_experiments(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    experiments: Mapping = STANDARD_EXPERIMENTS,
+    test_size: float = TEST_SIZE,
+    seed: int = SEED,
+    params: Mapping | None = None,
+) -> DataFrame:
+    """Train and register both model types for each named experiment, and mark the better one of each by F1.
+
+    ``experiments`` maps a name to its engagement ``threshold`` and the ``model_name`` to register under, by default
+    the experiment's own. Runs are logged under their experiment, so models of different labels are never compared.
+    """
+    if unknown := {name for chosen in experiments.values() for name in chosen} - {"threshold", "model_name"}:
+        raise ValueError(f"an experiment has a threshold and a model_name, but no {min(unknown)!r}")
+    settings, output, results = params_by_type(MODEL_TYPES, params, seed), output_folder(spark, output_dir), []
+    for name, chosen in experiments.items():
+        split = SplitSettings(test_size, seed, "train", chosen.get("threshold", ENGAGEMENT_THRESHOLD))
+        tracker = Tracker(output, chosen.get("model_name", name), name)
+        with workspace(spark):
+            trained = _train_each_type(data_dir, settings, split, tracker)
+        best = better_type({row["model_type"]: row["f1_score"] for row in trained})
+        for row in trained:
+            version = tracker.version_of(row["run_id"])
+            registered = {"version_no": version["version_no"], "input_columns": "|".join(version["input_columns"])}
+            outcome = {"experiment_name": name, "threshold": split.threshold, "is_best": row["model_type"] == best}
+            results.append(row | registered | outcome)
+    return small_table(spark, results, _EXPERIMENT_RESULTS)

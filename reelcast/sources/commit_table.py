@@ -2,9 +2,9 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,14 +22,18 @@ class CommitTable:
 
     Nothing is rewritten or removed, so a stop at any moment leaves the last commit readable. With a ``key``,
     a commit holds only the rows that changed and the newest row of each key wins. Every ``SNAPSHOT_INTERVAL``
-    commits the whole table is written out, so a read never merges more commits than that. There may be one
-    writer at a time.
+    commits the whole table is written out, so a read never merges more commits than that. With a ``bucket``, an
+    integer that follows from the key, commits are partitioned so that a read can skip buckets. There may be one writer
+    at a time.
     """
 
-    def __init__(self, folder: Location, schema: StructType | str, key: Sequence[str] = ()):
+    def __init__(
+        self, folder: Location, schema: StructType | str, key: Sequence[str] = (), bucket: Column | None = None
+    ):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        self.bucket = bucket
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "CommitTable":
@@ -55,25 +59,27 @@ class CommitTable:
         return [path for number, path in commits.items() if number >= first]
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        schema = StructType(list(self.schema.fields)).add("commit_no", "long")
+        schema = StructType(list(self.schema.fields)).add("commit_no", "long").add("is_deleted", "boolean")
         if not paths:
             return self.folder.spark.createDataFrame([], schema).limit(0)
-        return self.folder.spark.read.schema(schema).parquet(*paths)
-
-    def read(self) -> DataFrame:
-        """The table as of its last complete commit. Later commits don't change the returned rows."""
-        paths = self._current_paths()
+        return self.folder.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The table, or some buckets of it, as of its last complete commit. Later commits don't change these rows."""
+        paths = commits = self._current_paths()
+        if buckets is not None:
+            pattern = f"bucket={{{','.join(map(str, buckets))}}}"
+            paths = [found.path for path in commits for found in Location(self.folder.spark, path).glob(pattern)]
         rows = self._scan(paths)
-        if self.key and len(paths) > 1:
-            rows = greatest_per_key(rows, self.key, ["commit_no"])
+        if self.key and len(commits) > 1:
+            rows = self._newest(rows)
         return rows.select(*self.schema.names)
 
-    def read_commit(self, number: int) -> DataFrame:
-        """The rows that one commit appended."""
-        return self._scan([self._commits(number)[number]]).drop("commit_no")
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, self.key, ["commit_no"]).where(~F.equal_null("is_deleted", F.lit(True)))
 
     def commit(self, rows: DataFrame, number: int | None = None) -> None:
-        """Append ``rows`` or, with a key, upsert them; they must hold each key once.
+        """Append ``rows`` or, with a key, upsert them; they must hold each key once, and ``is_deleted`` drops one.
 
         Commits count from 0, and a stream passes its batch id as ``number``. A batch that was committed before a
         stop is only run again, which Spark needs to bring its state up to date, and not stored again.
@@ -83,13 +89,17 @@ class CommitTable:
         elif self._commits(number):
             rows.write.format("noop").mode("append").save()
             return
-        rows = rows.select(*self.schema.names, F.lit(number).cast("bigint").alias("commit_no"))
+        is_deleted = F.col("is_deleted") if "is_deleted" in rows.columns else F.lit(False).alias("is_deleted")
+        rows = rows.select(*self.schema.names, F.lit(number).cast("bigint").alias("commit_no"), is_deleted)
         if number == 0:
             described = {"schema": self.schema.jsonValue(), "key": self.key}
             (self.folder / _DESCRIPTION).write_bytes(json.dumps(described).encode())
         elif self._is_snapshot(number):
-            rows = greatest_per_key(rows.unionByName(self._scan(self._current_paths())), self.key, ["commit_no"])
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            rows = self._newest(rows.unionByName(self._scan(self._current_paths())))
+        writer = rows.write
+        if self.bucket is not None:
+            writer = rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.folder}/commit-{number:010d}-{uuid.uuid4().hex}")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
@@ -97,3 +107,10 @@ class CommitTable:
         rows = rows.select(*self.schema.names)
         self.commit(rows.subtract(self.read()) if self._commits(0) else rows)
         return self.read()
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make the table hold exactly ``rows``, by committing what differs and deleting other keys, and return it."""
+        rows, stored = rows.select(*self.schema.names), self.read()
+        vanished = stored.select(self.key).subtract(rows.select(self.key)).withColumn("is_deleted", F.lit(True))
+        self.commit(rows.subtract(stored).unionByName(vanished, allowMissingColumns=True) if self._commits(0) else rows)
+        return self.read()

@@ -7,6 +7,7 @@ from reelcast.errors import MalformedInputError, MissingInputError
 from reelcast.operators.ranking import greatest_per_key, number_in_blocks
 from reelcast.sources.delimited import ENCODING, fits, is_bad, typed_rows
 from reelcast.sources.layouts import DATA_FOLDERS, LAYOUTS, RATING_FILE, TABLE_FILES
+from reelcast.sources.manifests import read_manifest
 from reelcast.sources.scratch import stage
 from reelcast.sources.storage import Location
 
@@ -30,10 +31,12 @@ def read_lines(file: Location) -> DataFrame:
 def read_delimited_table(root: Location, table: str) -> DataFrame:
     """``ratings``, ``movies`` or ``users`` from the dataset's delimited file. A bad line is an error.
 
-    Movies and users need an id, and the last line of a repeated id counts.
+    Movies and users need an id, and the last line of a repeated id counts. In a published folder, a file that the
+    manifest no longer lists counts as missing.
     """
     file = find_data_folder(root) / TABLE_FILES[table]
-    if not file.exists():
+    manifest = read_manifest(file.parent)
+    if not file.exists() or (manifest and file.name not in manifest["sha256"]):
         raise MissingInputError(f"{file} is missing")
     layout = LAYOUTS[file.name]
     lines = read_lines(file).withColumn("is_good", fits(layout))

@@ -4,20 +4,26 @@ Spark's own writers choose their file names and are slow to commit many small fo
 Arrow's file systems instead.
 """
 
+import hashlib
+import posixpath
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem, FileType
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelcast.errors import IncompletePublishError
 from reelcast.sources.scratch import stage
 from reelcast.sources.storage import Location, open_in_task
 
-_MANIFEST = "path string, size_bytes bigint"
+_WRITTEN = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "sha256": pa.string(), "draft": pa.string()})
 
 
 def _stored_segment(segment: str) -> str:
@@ -41,31 +47,49 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
             yield path, b"".join(batch["content"][start:end].to_numpy(zero_copy_only=False))
 
 
-def _manifest_batch(sizes: dict[str, int]) -> pa.RecordBatch:
-    return pa.record_batch({"path": pa.array(sizes.keys(), "string"), "size_bytes": pa.array(sizes.values(), "int64")})
+def _exists(file_system: FileSystem, path: str) -> bool:
+    return file_system.get_file_info(path).type != FileType.NotFound
 
 
-def write_files(rows: DataFrame, target: Location) -> DataFrame:
-    """Write each row's binary ``content`` to its ``path`` under ``target``; return paths and sizes.
+def write_files(rows: DataFrame, target: Location, into_new_folders: bool = True) -> DataFrame:
+    """Write each row's binary ``content`` to its ``path`` under ``target``; return paths, sizes and checksums.
 
-    Rows with the same path must follow each other in one partition, and make one file. A file is written under a
-    hidden name and then renamed. The hidden name is fixed, so a retry or rerun uses up what a stop left behind.
+    Rows with the same path must follow each other in one partition, and make one file. Each attempt at a task writes
+    drafts of its own, and a second job renames those of the attempts that succeeded, so neither a failure nor a
+    straggler leaves half a file. The drafts' hidden folder goes at the end. Without ``into_new_folders``, files
+    whose folder doesn't exist yet are skipped.
     """
     uri = target.uri()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_drafts(drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_in_task(uri)
-        sizes = {}
+        own_drafts, written = f"{root}/{drafts}/{TaskContext.get().taskAttemptId()}", []
+        file_system.create_dir(own_drafts)
         for path, chunks in groupby(_chunks(batches), itemgetter(0)):
-            folder, _, name = f"{root}/{stored_path(path)}".rpartition("/")
-            draft = f"{folder}/.{name}.partial"
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(draft, compression=None) as stream:
-                sizes[path] = sum(stream.write(content) for _, content in chunks)
-            file_system.move(draft, f"{folder}/{name}")
-        yield _manifest_batch(sizes)
+            if into_new_folders or _exists(file_system, posixpath.dirname(f"{root}/{stored_path(path)}")):
+                draft, size, digest = f"{own_drafts}/{len(written)}", 0, hashlib.sha256()
+                with file_system.open_output_stream(draft, compression=None) as stream:
+                    for _, content in chunks:
+                        size += stream.write(content)
+                        digest.update(content)
+                written.append({"path": path, "size_bytes": size, "sha256": digest.hexdigest(), "draft": draft})
+        yield pa.RecordBatch.from_pylist(written, _WRITTEN)
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = open_in_task(uri)
+        for batch in batches:
+            for path, draft in zip(batch["path"].to_pylist(), batch["draft"].to_pylist()):
+                final = f"{root}/{stored_path(path)}"
+                # A draft that is gone was renamed by an earlier attempt at this task.
+                if _exists(file_system, draft) or not _exists(file_system, final):
+                    file_system.create_dir(posixpath.dirname(final))
+                    file_system.move(draft, final)
+            yield batch
 
-    return stage(rows.select("path", "content").mapInArrow(write, _MANIFEST))
+    files, schema = rows.select("path", "content"), from_arrow_schema(_WRITTEN)
+    with target.folder_for_block("_drafts") as drafts:
+        drafted = stage(files.mapInArrow(partial(write_drafts, drafts.name), schema))
+        return stage(drafted.mapInArrow(rename, schema).drop("draft"))
 
 
 def verify_files(manifest: DataFrame, target: Location) -> None:
@@ -78,7 +102,7 @@ def verify_files(manifest: DataFrame, target: Location) -> None:
             found = file_system.get_file_info([f"{root}/{stored_path(path)}" for path in batch["path"].to_pylist()])
             yield batch.filter([info.size != size for info, size in zip(found, batch["size_bytes"].to_pylist())])
 
-    examples = manifest.select("path", "size_bytes").mapInArrow(mismatches, _MANIFEST).orderBy("path").take(5)
-    if examples:
+    expected = manifest.select("path", "size_bytes")
+    if examples := expected.mapInArrow(mismatches, expected.schema).orderBy("path").take(5):
         paths = ", ".join(row.path for row in examples)
         raise IncompletePublishError(f"files under {target} are missing or have the wrong size, such as {paths}")

@@ -105,13 +105,27 @@ def read_run_folders(root: Location, model_name: str) -> DataFrame:
     )
 
 
+def _logged_inputs() -> Column:
+    """The input names in a logged model's description, which holds them as JSON in a quoted, folded YAML value."""
+    quoted = F.regexp_extract(_file_text(), r"(?m)^  inputs: '((?:[^']++|'')*+)'", 1)
+    unfolded = F.replace(F.regexp_replace(quoted, r"\n +", " "), F.lit("''"), F.lit("'"))
+    return F.from_json(unfolded, "array<struct<name: string>>")["name"]
+
+
 def read_registry_folders(root: Location) -> DataFrame:
-    """The table ``model_versions`` from ``<root>/<model name>/version-<number>/meta.yaml``."""
-    return read_files(root, r"(?<model>[^/]+)/version-(?<version>[0-9]{1,18})/meta\.yaml").select(
+    """The table ``model_versions`` from ``<root>/models/<model name>/version-<number>/meta.yaml``.
+
+    A version's signature is that of the model logged under its model id, or without one under its run.
+    """
+    origin = F.coalesce(_setting("model_id"), _setting("run_id")).alias("origin")
+    versions = read_files(root / "models", r"(?<model>[^/]+)/version-(?<version>[0-9]{1,18})/meta\.yaml").select(
+        origin,
         F.col("model").alias("model_name"),
         F.col("version").cast("bigint").alias("version_no"),
         _setting("run_id"),
         _setting("creation_timestamp", "bigint").alias("creation_time"),
         _setting("status"),
-        F.lit(None).cast("array<string>").alias("input_columns"),
     )
+    logged = read_files(root, "[0-9]+/.+/MLmodel").select(origin, _logged_inputs().alias("input_columns"))
+    signatures = logged.groupBy("origin").agg(F.max("input_columns").alias("input_columns"))
+    return versions.join(signatures, "origin", "left").drop("origin")

@@ -37,5 +37,10 @@ TABLE_SCHEMAS = {
 # The codes in runs.status.
 RUN_STATUS = {"running": 1, "finished": 3, "failed": 4, "killed": 5}
 
-# The status of a usable row of model_versions.
+# The statuses in model_versions. Only a ready version may be used.
+PENDING = "PENDING_REGISTRATION"
 READY = "READY"
+FAILED = "FAILED_REGISTRATION"
+
+# The parameter under which a run logs the version that it was given.
+VERSION_PARAM = "registered_version"

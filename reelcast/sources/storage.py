@@ -91,17 +91,17 @@ class Location:
         found = self._file_system.globStatus(self._hadoop_class("Path")(f"{escape_glob(self.path)}/{pattern}"))
         return [Location(self.spark, path) for path in sorted(entry.getPath().toString() for entry in found or ())]
 
-    def make_temporary_folder(self) -> "Location":
+    def make_temporary_folder(self, prefix: str = "reelcast") -> "Location":
         """Make a new subfolder that is removed when the application ends."""
-        folder = self / f"reelcast-{uuid.uuid4().hex}"
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
         folder._file_system.mkdirs(folder._hadoop_path)
         folder._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
     @contextmanager
-    def folder_for_block(self) -> Iterator["Location"]:
+    def folder_for_block(self, prefix: str = "reelcast") -> Iterator["Location"]:
         """Make a new subfolder that is removed at the end of a ``with`` block."""
-        folder = self.make_temporary_folder()
+        folder = self.make_temporary_folder(prefix)
         try:
             yield folder
         finally:

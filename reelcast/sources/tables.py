@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.config import MODEL_NAME
 from reelcast.errors import MissingInputError
+from reelcast.frames import small_table
 from reelcast.sources import folders
 from reelcast.sources.dataset_folder import read_delimited_table
 from reelcast.sources.schemas import TABLE_SCHEMAS
@@ -21,7 +22,7 @@ _PLAIN_FILE_READERS = {
     "dataset_files": lambda root: folders.read_delivery_folders(root / "deliveries"),
     "runs": lambda root: folders.read_run_folders(root / "experiments", MODEL_NAME),
     "run_files": lambda root: folders.read_run_file_folders(root / "experiments"),
-    "model_versions": lambda root: folders.read_registry_folders(root / "experiments" / "models"),
+    "model_versions": lambda root: folders.read_registry_folders(root / "experiments"),
 }
 
 
@@ -41,6 +42,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise MissingInputError(f"there is no table {name} in {root}")
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, or an empty one if the folder lacks it."""
+    try:
+        return read_table(spark, data_dir, name)
+    except MissingInputError:
+        return small_table(spark, [], TABLE_SCHEMAS[name])
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 

@@ -22,6 +22,9 @@ FEATURE_ROWS = (
 )
 USER_TEST_SETS = "user_id bigint, user_index int, split_name string, line_no bigint, movie_id bigint, rating int"
 
+# Part of the layout of the stored test sets: a table can't be continued with another number.
+USER_BUCKETS = 64
+
 
 def stream_feature_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = UNTIL_CAUGHT_UP
@@ -69,13 +72,16 @@ def stream_user_holdout(
     """Keep each user's two ten-rating test sets current in ``user_test_sets``, in whatever order ratings arrive.
 
     The table itself is the state: a user's first 20 ratings are among the stored 20 and the new ones. Only the
-    places that change are written, so a user whose sets are full costs nothing more.
+    buckets of a batch's users are read and only the places that change are written, so a user whose sets are full
+    costs nothing more.
     """
     ratings = stream_table(spark, data_dir, "ratings", pace.files_per_batch).drop("rated_at")
-    table = CommitTable(output_folder(spark, output_dir) / "user_test_sets", USER_TEST_SETS, ["user_id", "user_index"])
+    folder, bucket = output_folder(spark, output_dir) / "user_test_sets", F.pmod(F.hash("user_id"), F.lit(USER_BUCKETS))
+    table = CommitTable(folder, USER_TEST_SETS, ["user_id", "user_index"], bucket)
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        stored = table.read().join(arrived.select("user_id").distinct(), "user_id", "semi")
+        (touched,) = arrived.agg(F.collect_set(bucket)).first()
+        stored = table.read(touched).join(arrived.select("user_id").distinct(), "user_id", "semi")
         current = first_ratings_per_user(arrived.unionByName(stored.select(*arrived.columns)))
         table.commit(current.join(stored, [*table.key, "line_no"], "anti"), batch_id)
 

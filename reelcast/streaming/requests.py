@@ -1,20 +1,27 @@
 """Watching the request stream: daily counts, and the ratings that follow the requests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.frames import cached
-from reelcast.functions.columns import record, unfold
+from reelcast.frames import run_together
+from reelcast.functions.columns import floor_div, record, unfold
 from reelcast.functions.time import unix_seconds
 from reelcast.operators.joins import lookup
 from reelcast.operators.requests import OUTCOME_HORIZON_SECONDS, accepted, validate, with_outcomes
 from reelcast.sources.commit_table import CommitTable
+from reelcast.sources.scratch import stage
 from reelcast.sources.sinks import output_folder
+from reelcast.sources.storage import Location
 from reelcast.sources.tables import stream_table
 from reelcast.streaming.runner import UNTIL_CAUGHT_UP, Pace, checkpoint_of, first_arrivals, keep_current, run_stream
 
 OUTCOMES = "request_id bigint, user_id bigint, movie_id bigint, line_no bigint, delay_seconds bigint, engagement int"
 
+# The week in which the year 9999 ends. Times beyond it or before 1970 are faulty, and share the outermost weeks.
+_LAST_WEEK = 253_402_300_800 // OUTCOME_HORIZON_SECONDS
+
 
 def stream_request_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = UNTIL_CAUGHT_UP
@@ -53,11 +60,29 @@ def _followed_by(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     return lookup(requests, spans, pair).where(in_reach).select(*requests.columns)
 
 
-def _within_reach_of(ratings: DataFrame, requests: DataFrame) -> DataFrame:
-    """The ratings from the time that ``requests`` span. Spark skips the files of other times by their statistics."""
-    second = unix_seconds(F.col("received_at"))
-    earliest, latest = requests.agg(F.min(second), F.max(second) + OUTCOME_HORIZON_SECONDS).first()
-    return ratings.where(F.col("rated_at").between(earliest, latest))
+class _WeeklyLog:
+    """The rows seen so far, as a Parquet table that is partitioned by the week of ``second``.
+
+    A batch that is run again after a stop is appended twice, which changes no outcome.
+    """
+
+    def __init__(self, folder: Location, second: Column):
+        self._folder = folder
+        self._week = F.greatest(F.lit(0), F.least(floor_div(second, OUTCOME_HORIZON_SECONDS), F.lit(_LAST_WEEK)))
+
+    def append(self, rows: DataFrame) -> None:
+        by_week = rows.withColumn("week", self._week).hint("rebalance", "week")
+        by_week.write.partitionBy("week").parquet(self._folder.path, mode="append")
+
+    def weeks_of(self, rows: DataFrame, offsets: Iterable[int]) -> set[int]:
+        """The weeks that lie at these offsets from any week of ``rows``."""
+        (weeks,) = rows.agg(F.collect_set(self._week)).first()
+        return {week + offset for offset in offsets for week in weeks}
+
+    def read(self, weeks: Iterable[int], like: DataFrame) -> DataFrame:
+        """The rows of these weeks. No other week is even listed."""
+        paths = [folder.path for week in weeks if (folder := self._folder / f"week={week}").exists()]
+        return like.sparkSession.read.schema(like.schema).parquet(*paths) if paths else like.limit(0)
 
 
 def stream_request_outcomes(
@@ -66,32 +91,32 @@ def stream_request_outcomes(
     """Keep ``request_outcomes`` current: each valid request with the first rating of its pair in the week after it.
 
     Either side may come first or late, and a late rating can replace an outcome. A stream-to-stream join would
-    hold both streams in its state for ever and emit every match. So both are appended to the table ``seen_events``,
-    and each micro-batch works out again just the requests that it can have changed.
+    hold both streams in its state for ever and emit every match. So they are kept by week in ``seen_requests`` and
+    ``seen_ratings``, and each micro-batch reads just the weeks next to its own to redo the requests it can change.
     """
     requests = stream_table(spark, data_dir, "requests", pace.files_per_batch)
     ratings = stream_table(spark, data_dir, "ratings", pace.files_per_batch)
     valid = accepted(validate(requests)).select("request_id", "received_at", "user_id", "movie_id")
     events = valid.unionByName(ratings.dropna(subset=["user_id", "movie_id", "rated_at"]), allowMissingColumns=True)
     output = output_folder(spark, output_dir)
-    seen = CommitTable(output / "seen_events", events.schema)
+    seen_requests = _WeeklyLog(output / "seen_requests", unix_seconds(F.col("received_at")))
+    seen_ratings = _WeeklyLog(output / "seen_ratings", F.col("rated_at"))
     outcomes = CommitTable(output / "request_outcomes", OUTCOMES, key=["request_id"])
 
-    def requests_among(rows: DataFrame) -> DataFrame:
-        return rows.where("request_id IS NOT NULL").select(*valid.columns)
-
-    def ratings_among(rows: DataFrame) -> DataFrame:
-        return rows.where("rated_at IS NOT NULL").select(*ratings.columns)
-
     def update(batch: DataFrame, batch_id: int) -> None:
-        seen.commit(batch, batch_id)
-        arrived, so_far = seen.read_commit(batch_id), seen.read()
-        affected = requests_among(arrived)
-        if batch_id > 0:
-            affected = affected.union(_followed_by(requests_among(so_far), ratings_among(arrived)))
-        with cached(affected.distinct()) as unsettled:
-            labelled = with_outcomes(unsettled, _within_reach_of(ratings_among(so_far), unsettled))
-            outcomes.commit(labelled.where("line_no IS NOT NULL"), batch_id)
+        arrived = stage(batch)
+        asked = arrived.where("request_id IS NOT NULL").select(*valid.columns)
+        rated = arrived.where("rated_at IS NOT NULL").select(*ratings.columns)
+        earlier = seen_requests.read(seen_ratings.weeks_of(rated, (-1, 0)), like=asked)
+        unsettled = stage(asked.union(_followed_by(earlier, rated)).distinct())
+        in_reach = seen_ratings.read(seen_requests.weeks_of(unsettled, (0, 1)), like=rated)
+        labelled = with_outcomes(unsettled, rated.union(in_reach))
+        run_together(
+            spark,
+            lambda: outcomes.commit(labelled.where("line_no IS NOT NULL"), batch_id),
+            lambda: seen_requests.append(asked),
+            lambda: seen_ratings.append(rated),
+        )
 
     run_stream(events, update, checkpoint_of(outcomes), pace)
     return outcomes.read()

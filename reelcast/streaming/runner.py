@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from reelcast.frames import run_together
 from reelcast.sources.commit_table import CommitTable
+from reelcast.sources.scratch import workspace
 from reelcast.sources.storage import Location
 
 
@@ -30,9 +31,17 @@ def run_stream(
     pace: Pace,
     output_mode: str = "append",
 ) -> None:
-    """Hand each micro-batch and its id to ``handle_batch``, and wait for the stream to end."""
+    """Hand each micro-batch and its id to ``handle_batch``, and wait for the stream to end.
+
+    What a batch stages is freed after it, so a stream can run for any length of time.
+    """
+
+    def handle_in_workspace(batch: DataFrame, batch_id: int) -> None:
+        with workspace(batch.sparkSession):
+            handle_batch(batch, batch_id)
+
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle_in_workspace).outputMode(output_mode).trigger(**trigger)
     query = writer.start(checkpointLocation=checkpoint.path)
     try:
         query.awaitTermination()

@@ -3,21 +3,23 @@
 The delivered files are made up for the tests.
 """
 
+import json
 from collections import Counter, defaultdict
-from datetime import datetime
 
 import pytest
 
-from reelcast.errors import IncompletePublishError
+from reelcast.errors import IncompletePublishError, MissingInputError, NoModelError
+from reelcast.models.artifacts import load_model, model_artifacts
+from reelcast.models.encoder import Encoder
+from reelcast.models.model import LogisticModel
 from reelcast.plans import audits, ingest, publishing, run_log
 from reelcast.sources.commit_table import CommitTable
 from reelcast.sources.file_sink import stored_path
 from reelcast.sources.layouts import STANDARD_FILES, TABLE_FILES
-from tests.support import files_under, nulls_first, read_rows, rows_of, tab_line, text_lines, write_tables
-
-
-def delivered(delivery_id: int, file_name: str, text: str, day: int = 1) -> tuple:
-    return delivery_id, "dataset", file_name, datetime(2024, 5, day), text.encode("latin-1")
+from reelcast.sources.manifests import MANIFEST
+from reelcast.sources.storage import Location
+from reelcast.sources.tables import read_table
+from tests.support import delivered, files_under, nulls_first, read_rows, rows_of, tab_line, text_lines, write_tables
 
 
 def newest_commit(table) -> list[dict]:
@@ -41,13 +43,13 @@ def test_deliveries_merge_in_any_order_and_more_than_once(spark, tmp_path, outpu
         [delivered(6, "u.data", "1\t1\t3\t200\n2\t2\t\t"), delivered(6, "u.user", "1|99|M||\n2|40|M|cook|1", 2)],
     ]
     tables = {"ratings": [(1, 1, 1, 5, 100), (2, 1, 2, 5, 100), (3, 1, None, 4, 7)], "users": [(1, 30, "F", "x", "1")]}
-    for number in order:
+    for run_no, number in enumerate(order):
         data_dir = write_tables(tmp_path / f"data-{number}", dataset_files=deliveries[number], **tables)
         ratings = ingest.merge_delivered_ratings(spark, data_dir, str(output))
         users = ingest.upsert_delivered_users(spark, data_dir, str(output))
-        reasons = {row["raw_line"]: row["reason"] for row in read_rows(output / "quarantine")}
-        delivered_faults = {} if number else {"\t3\t1\t1": "missing_id", "broken": "field_count"}
-        assert reasons == {"1\t\t4\t7": "missing_id"} | delivered_faults
+        reasons = rows_of(CommitTable.open(spark, str(output / "quarantine")).read().select("raw_line", "reason"))
+        delivered_faults = [("\t3\t1\t1", "missing_id"), ("broken", "field_count")] * (0 in order[: run_no + 1])
+        assert reasons == sorted([("1\t\t4\t7", "missing_id"), *delivered_faults])
 
     assert rows_of(ratings) == [(1, 1, 2, 300, 5), (1, 2, 5, 100, None), (2, 2, None, None, 6)]
     assert rows_of(users) == [(1, 31, "F", None, None, "updated"), (2, 40, "M", "cook", "1", "inserted")]
@@ -69,17 +71,16 @@ def test_each_base_set_is_sorted_across_its_files_and_replaces_earlier_ones(spar
 
 def test_a_dataset_is_published_byte_for_byte_over_what_a_stop_left(spark, awkward, output):
     published = publishing.publish_dataset(spark, awkward, str(output)).where("status = 'published'").collect()
-    copies = files_under(output / "data")
+    written = files_under(output / "data")
+    copies = {path: content for path, content in written.items() if not path.endswith(MANIFEST)}
     sources = {(row["delivery_id"], row["file_bytes"]) for row in read_rows(f"{awkward}/dataset_files.parquet")}
     assert {f"data/{path}" for path in copies} == {row.target_path for row in published}
     assert all((int(path.split("/")[0]), content) in sources for path, content in copies.items())
 
-    interrupted = output / published[0].target_path
-    interrupted.write_bytes(b"stale")
-    interrupted.with_name(f".{interrupted.name}.partial").write_bytes(b"half")
+    (output / published[0].target_path).write_bytes(b"stale")
     with pytest.raises(IncompletePublishError):
         publishing.publish_dataset(spark, awkward, str(output), require_complete=True)
-    assert files_under(output / "data") == copies
+    assert files_under(output / "data") == written and not list(output.glob("_drafts*"))
     assert {row["status"] for row in read_rows(output / "warnings")} == {"missing", "not_loadable"}
 
 
@@ -101,7 +102,8 @@ def test_artifacts_are_published_unchanged_and_missing_ones_are_warned_of(spark,
     }
     for _ in range(2):
         assert rows_of(publishing.publish_model_artifacts(spark, awkward, str(output))) == reported
-        assert files_under(output / "published") == expected
+        written = files_under(output / "published")
+        assert {path: content for path, content in written.items() if not path.endswith(MANIFEST)} == expected
     assert len(read_rows(output / "warnings")) == len(reported) - len(expected)
     assert "multilabel_binarizer was not published" in caplog.text
 
@@ -152,3 +154,61 @@ def test_versions_once_given_stand_when_an_earlier_run_turns_up(spark, tmp_path,
     assert register("monday", finished("old", 1), finished("b", 20)) == [(4, "old", False), (5, "b", True)]
     assert register("again", finished("old", 1), finished("b", 20)) == [(4, "old", False), (5, "b", False)]
     assert register("tuesday", finished("a", 10), finished("b", 20))[1:] == [(5, "b", False), (6, "a", True)]
+
+
+def test_a_new_version_gets_the_signature_that_its_run_logged(spark, tmp_path, output):
+    files = [("a", "artifacts/signature", '{"inputs": [{"feature_name": "x"}, {"feature_name": "y"}]}')]
+    files += [("b", "artifacts/signature", "not JSON")]
+    runs = [finished("a", 1), finished("b", 2)]
+    data_dir = write_tables(tmp_path / "data", runs=runs, run_files=files, model_versions=[])
+    run_log.register_model_versions(spark, data_dir, str(output))
+    registry = CommitTable.open(spark, str(output / "registry")).read()
+    assert rows_of(registry.select("version_no", "input_columns")) == [(1, ["x", "y"]), (2, None)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(run_log.build_run_table, "run_table"), (run_log.best_model_per_day, "best_models")]
+)
+def test_a_deleted_run_leaves_the_stored_table_until_it_is_restored(spark, tmp_path, output, job, table):
+    logged = ("params/model_type", "LogisticRegression"), ("metrics/f1_score", "1 0.5 0")
+    files = [(run_id, *file) for run_id in "ab" for file in logged]
+    for number, (stage, n_rows) in enumerate([("active", 2), ("deleted", 1), ("active", 2)]):
+        runs = [finished("a", 1), ("b", 2, None, "engagement", 3, 0, 1, stage)]
+        data_dir = write_tables(tmp_path / str(number), runs=runs, run_files=files)
+        fresh = rows_of(job(spark, data_dir))
+        assert len(fresh) == n_rows and rows_of(job(spark, data_dir, str(output))) == fresh
+        assert rows_of(CommitTable.open(spark, str(output / table)).read()) == fresh
+
+
+def test_nothing_of_an_earlier_run_is_served_with_an_incomplete_later_one(spark, tmp_path, output):
+    artifacts = model_artifacts(LogisticModel(Encoder((), (), (), ()), 0.5, [0.0]))
+    folder = output / "published/models/engagement/logisticregression/19700101"
+
+    def publish(run_id: str, names: list[str]) -> None:
+        files = [(run_id, f"artifacts/{name}", artifacts[name]) for name in names]
+        files += [(run_id, "params/model_type", "LogisticRegression")]
+        data_dir = write_tables(tmp_path / run_id, runs=[finished(run_id, 1)], run_files=files)
+        publishing.publish_model_artifacts(spark, data_dir, str(output))
+
+    publish("a", list(artifacts))
+    assert load_model(Location(spark, folder)).intercept == 0.5
+    (folder / "scaler").write_text('{"year_mean": 1, "year_scale": 2}')
+    with pytest.raises(NoModelError, match="mixes artifacts: scaler"):
+        load_model(Location(spark, folder))
+    publish("b", ["model"])
+    with pytest.raises(NoModelError, match="lacks scaler, multilabel_binarizer, ohe_user"):
+        load_model(Location(spark, folder))
+
+
+def test_files_that_a_delivery_no_longer_has_are_no_longer_read(spark, tmp_path, output):
+    def publish(*names: str) -> list[str]:
+        data_dir = write_tables(tmp_path / str(len(names)), dataset_files=[delivered(1, name, "") for name in names])
+        publishing.publish_dataset(spark, data_dir, str(output))
+        return list(json.loads((output / "data/1" / MANIFEST).read_text())["sha256"])
+
+    assert publish(*STANDARD_FILES) == sorted(STANDARD_FILES)
+    assert publish(*TABLE_FILES.values()) == ["u.data", "u.item", "u.user"]
+    assert read_table(spark, str(output / "data/1"), "users").isEmpty()
+    assert publish("u.data") == []
+    with pytest.raises(MissingInputError):
+        read_table(spark, str(output / "data/1"), "users")

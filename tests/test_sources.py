@@ -20,7 +20,7 @@ from reelcast.plans.training import train_both_models
 from reelcast.sources import commit_table
 from reelcast.sources.commit_table import CommitTable
 from reelcast.sources.file_sink import stored_path, verify_files, write_files
-from reelcast.sources.scratch import shared_folder, stage
+from reelcast.sources.scratch import shared_folder, stage, workspace
 from reelcast.sources.sinks import save_table
 from reelcast.sources.storage import Location
 from reelcast.sources.tables import read_table
@@ -100,6 +100,9 @@ def test_a_tree_of_run_folders_is_read_as_the_run_log(spark, tmp_path):
         "5/a/params/model_choice": LOGISTIC,
         "5/a/metrics/f1_score": "1500 0.61 0\n1500 0.61 0\n",
         "5/b/meta.yaml": "end_time: null\nlifecycle_stage: active\nstart_time: 2000\nstatus: 4\n",
+        "5/a/artifacts/model/MLmodel": (
+            "run_id: a\nsignature:\n  inputs: '[{\"name\": \"Children''s\"}, {\"name\":\n    \"War\"}]'\n"
+        ),
         "models/engagement/version-2/meta.yaml": "creation_timestamp: 1800\nrun_id: a\nstatus: READY\n",
     }
     write_tree(tmp_path / "experiments", files)
@@ -107,8 +110,9 @@ def test_a_tree_of_run_folders_is_read_as_the_run_log(spark, tmp_path):
         ("a", 5, "finished", 900, LOGISTIC, None, None, None, None, 0.61),
         ("b", 5, "failed", *[None] * 7),
     ]
-    latest = ("engagement", 2, 1, "a", 1800, None, LOGISTIC, 0.61)
+    latest = ("engagement", 2, 1, "a", 1800, 2, LOGISTIC, 0.61)
     assert rows_of(run_log.latest_model_info(spark, str(tmp_path))) == [latest]
+    assert read_table(spark, str(tmp_path), "model_versions").first().input_columns == ["Children's", "War"]
 
 
 def pairs(spark, **values: int):
@@ -161,6 +165,21 @@ def test_tables_are_staged_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stage(spark.range(3)).inputFiles())
 
 
+def test_a_workspace_frees_its_tables_but_not_those_that_are_kept(spark):
+    with workspace(spark) as keep:
+        passing = stage(spark.range(3))
+        kept = keep(passing.where("id > 0"))
+    assert not any(Location(spark, file).exists() for file in passing.inputFiles())
+    assert rows_of(kept) == [(1,), (2,)]
+
+
+def test_a_write_that_stops_leaves_no_partial_file(spark, output):
+    content = "cast(if(id < 25000, 'x', raise_error('half-way')) AS binary) AS content"
+    with pytest.raises(Exception, match="half-way"):
+        write_files(spark.range(0, 30_000, 1, 1).selectExpr("'a/file' AS path", content), Location(spark, output))
+    assert files_under(output) == {}
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default=None: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
