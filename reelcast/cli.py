@@ -28,6 +28,9 @@ _HELP = {
     "params": "model settings that differ from the defaults, as JSON",
     "model_type": " or ".join(MODEL_TYPES),
     "model_name": "the name to register models under",
+    "experiment": "the experiment to log runs under; a new name creates it",
+    "experiments": "each experiment's name with its threshold and model_name, as JSON",
+    "model_dir": "a published folder to take the model from",
     "target": "where to publish: an absolute path, a subfolder of the output folder, or '' for nowhere",
     "files_per_batch": "the most input files that one micro-batch takes",
     "poll_seconds": "keep running, and look for new files this often",

@@ -8,6 +8,7 @@ from reelcast.plans import (
     experiments,
     features,
     ingest,
+    monitoring,
     profiling,
     publishing,
     run_log,
@@ -70,8 +71,10 @@ JOBS = {
         training.train_logistic_regression,
         training.train_random_forest,
         training.train_both_models,
+        training.run_named_experiments,
         daily.daily_training_run,
         deployment.promote_new_model,
+        deployment.train_publish_and_serve,
         experiments.cross_validate_logistic,
         experiments.cross_validate_forest,
         experiments.evaluate_on_user_holdout,
@@ -92,6 +95,10 @@ JOBS = {
         scoring.evaluate_stored_models,
         scoring.served_prediction_accuracy,
         scoring.top_movies_per_user,
+        monitoring.live_model_info,
+        monitoring.live_model_now,
+        monitoring.request_feature_drift,
+        monitoring.training_serving_skew,
         run_log.read_run_metrics,
         run_log.read_run_params,
         run_log.build_run_table,

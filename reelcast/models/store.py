@@ -1,22 +1,24 @@
 """The ``stored_models`` table, from which scoring loads its models."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcast.config import LOGISTIC, check_model_type
-from reelcast.errors import MalformedInputError, NoModelError, TooLargeError
+from reelcast.errors import MalformedInputError, NoModelError
 from reelcast.frames import arrow_table
 from reelcast.models.encoder import Encoder
-from reelcast.models.model import ForestModel, LogisticModel, Model
-from reelcast.models.trees import NODE_TYPE, check_size, forest_from_arrow, forest_to_arrow
+from reelcast.models.model import ForestModel, LogisticModel, Model, groups_that_fit
+from reelcast.models.trees import NODE_TYPE, forest_from_arrow, forest_to_arrow
+from reelcast.operators.joins import lookup
 from reelcast.sources.schemas import TABLE_SCHEMAS
+from reelcast.sources.scratch import stage
 
-MAX_STORED_MODELS = 1000
+MAX_MODELS_AT_ONCE = 512
 
 
 def stored_form(model: Model) -> dict:
@@ -42,45 +44,62 @@ def from_stored_form(stored: Mapping, encoder: Encoder) -> Model:
 
 
 class ModelStore:
-    """The ``stored_models`` table as it is now. Only its small catalogue is read until a model is asked for."""
+    """The ``stored_models`` table as it is now. Versions are picked in Spark, so it may hold any number."""
 
     def __init__(self, stored_models: DataFrame):
         self._table = stored_models
+
+    @property
+    def catalogue(self) -> DataFrame:
+        """Every model's version, type, feature count and load time."""
         feature_count = 1 + F.size("genres") + F.size("genders") + F.size("ages") + F.size("occupations")
-        sizes = feature_count.alias("feature_count"), F.size(F.flatten("trees")).alias("n_nodes")
-        entries = stored_models.select("model_version", "model_type", "loaded_at", *sizes).take(MAX_STORED_MODELS + 1)
-        if len(entries) > MAX_STORED_MODELS:
-            raise TooLargeError(f"there are over {MAX_STORED_MODELS} stored models; retire some")
-        self.catalogue = {entry.model_version: entry for entry in sorted(entries)}
+        return self._table.select("model_version", "model_type", feature_count.alias("feature_count"), "loaded_at")
 
     def newest_version(self, model_type: str | None = None) -> int:
         """The highest version of a model type, or of all models."""
-        wanted = model_type and check_model_type(model_type)
-        versions = [version for version, entry in self.catalogue.items() if wanted in (None, entry.model_type)]
-        if not versions:
+        is_wanted = F.col("model_type") == check_model_type(model_type) if model_type else F.lit(True)
+        newest = self._table.where(is_wanted).select("model_version").orderBy(F.desc("model_version")).first()
+        if not newest:
             raise NoModelError(f"there is no stored {model_type or 'model'} to score with")
-        return max(versions)
-
-    def load(self, versions: Iterable[int]) -> dict[int, Model]:
-        """The models of these versions, whose size is checked before they are read."""
-        versions = sorted(versions)
-        if not versions:
-            return {}
-        check_size(sum(self.catalogue[version].n_nodes for version in versions))
+        return newest.model_version
+
+    def _read(self, versions: list[int]) -> dict[int, Model]:
         table = self._table.where(F.col("model_version").isin(versions)).toArrow()
         models = {}
         for row, trees in zip(table.drop_columns("trees").to_pylist(), table["trees"]):
             models[row["model_version"]] = from_stored_form(row | {"trees": trees.values}, Encoder.from_fields(row))
         return models
 
-    def load_all(self) -> dict[int, Model]:
-        if not self.catalogue:
-            raise NoModelError("there is no stored model")
-        return self.load(self.catalogue)
+    def _load_groups(self, versions: list[int]) -> Iterator[dict[int, Model]]:
+        """These models, whose sizes are checked before they are read."""
+        wanted = self._table.where(F.col("model_version").isin(versions))
+        n_nodes = dict(sorted(wanted.select("model_version", F.size(F.flatten("trees"))).collect()))
+        return map(self._read, groups_that_fit(n_nodes))
+
+    def load(self, version: int) -> Model:
+        return next(self._load_groups([version]))[version]
+
+    def load_in_groups(
+        self, named_in: DataFrame | None = None, held: Mapping[int, Model] | None = None
+    ) -> Iterator[dict[int, Model]]:
+        """All models, or those whose ``model_version`` is ``named_in`` a table, as many at a time as a task can hold.
+
+        A group that is ``held`` already isn't read again.
+        """
+        versions = (self._table if named_in is None else named_in).select("model_version").dropna().distinct()
+        remaining = versions
+        while page := [row.model_version for row in remaining.orderBy("model_version").take(MAX_MODELS_AT_ONCE)]:
+            if held and held.keys() >= set(page):
+                yield {version: held[version] for version in page}
+            else:
+                yield from self._load_groups(page)
+            if len(page) < MAX_MODELS_AT_ONCE:
+                return
+            remaining = versions.where(F.col("model_version") > page[-1])
 
     def newest(self, model_type: str | None = None) -> tuple[int, Model]:
         version = self.newest_version(model_type)
-        return version, self.load([version])[version]
+        return version, self.load(version)
 
     def newest_encoder(self) -> Encoder:
         """The scaler and encodings of the highest version, without reading its trees."""
@@ -88,28 +107,50 @@ class ModelStore:
         return Encoder.from_fields(row.asDict())
 
     def live_entry(self) -> Row | None:
-        """The catalogue entry of the model that went live last, if there is any."""
-        return max(self.catalogue.values(), key=lambda entry: (entry.loaded_at, entry.model_version), default=None)
+        """The catalogue entry of the model that is live now, if there is any."""
+        now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+        loaded = self.catalogue.where(F.col("loaded_at") <= now)
+        return loaded.orderBy(F.desc("loaded_at"), F.desc("model_version")).first()
 
     def live_model_info(self) -> dict:
         """Version, type, feature count and load time of the live model."""
         entry = self.live_entry()
         if entry is None:
             return {"status": "not_loaded"}
-        described = {name: entry[name] for name in ("model_version", "model_type", "feature_count")}
-        return {"status": "loaded", **described, "loaded_at": entry.loaded_at.isoformat()}
-
-    def live_version(self, time: Column) -> Column:
-        """The version that was live at ``time``; null before the first went live."""
-        latest_first = sorted(((entry.loaded_at, version) for version, entry in self.catalogue.items()), reverse=True)
-        # As text, a time reaches Spark without passing through this machine's time zone.
-        choices = (F.when(time >= F.lit(str(since)).cast("timestamp_ntz"), version) for since, version in latest_first)
-        return F.coalesce(*choices, F.lit(None)).cast("bigint")
+        return {"status": "loaded", **entry.asDict(), "loaded_at": entry.loaded_at.isoformat()}
+
+    def _calendar(self) -> DataFrame:
+        """For every ``load_day`` from the first load to the last, the ``loads`` of that day and the last before it."""
+        day, by_day = F.col("load_day"), Window.partitionBy(F.lit(0)).orderBy("load_day")
+        loads = F.collect_list(F.struct("loaded_at", "model_version")).alias("loads")
+        days = self._table.groupBy(F.to_date("loaded_at").alias("load_day")).agg(loads)
+        n_days = F.coalesce(F.datediff(F.lead(day).over(by_day), day), F.lit(1))
+        spans = days.withColumns({"n_days": n_days, "before": F.lag(F.array_max("loads")).over(by_day)})
+        later = F.when(F.col("days_on") > 0, F.array(F.array_max("loads")))
+        return spans.withColumn("days_on", F.explode(F.sequence(F.lit(0), F.col("n_days") - 1))).select(
+            F.date_add(day, "days_on").alias("load_day"),
+            later.otherwise(F.array_append("loads", F.col("before"))).alias("loads"),
+        )
+
+    def with_live_version(self, rows: DataFrame, time: Column) -> DataFrame:
+        """Add the ``model_version`` that was live at ``time``; null before the first went live."""
+        calendar = stage(self._calendar())
+        (last_day,) = calendar.agg(F.max("load_day")).first()
+        dated = rows.withColumn("load_day", F.least(F.to_date(time), F.lit(last_day)))
+        live = F.array_max(F.filter("loads", lambda load: load["loaded_at"] <= time))["model_version"]
+        return lookup(dated, calendar, ["load_day"], "left").select(*rows.columns, live.alias("model_version"))
+
+
+def as_stored(model: Model) -> Model:
+    """The model as the table can hold it. Its lists have no nulls, so a missing value sets no feature."""
+    return model.recoded(model.encoder.without_missing())
 
 
 def stored_model_row(spark: SparkSession, model: Model, model_version: int, loaded_at: datetime) -> DataFrame:
     """The row that makes ``model`` available for scoring when appended to ``stored_models``. The time is UTC."""
+    model = as_stored(model)
     values = {"model_version": model_version, "loaded_at": loaded_at} | asdict(model.encoder) | stored_form(model)
     trees = values.pop("trees")
     row = arrow_table([values], TABLE_SCHEMAS["stored_models"]).drop_columns("trees")
-    return spark.createDataFrame(row.append_column("trees", pa.ListArray.from_arrays([0, len(trees)], trees)))
+    row = row.append_column("trees", pa.ListArray.from_arrays([0, len(trees)], trees))
+    return spark.createDataFrame(row, TABLE_SCHEMAS["stored_models"])

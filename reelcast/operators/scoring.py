@@ -1,20 +1,26 @@
 """Putting stored models to work: answering requests, and comparing models on requests and on ratings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.config import FOREST
-from reelcast.functions.columns import literal_array, switch
+from reelcast.functions.columns import literal_array
+from reelcast.functions.movies import genre_list, genre_string, release_year
 from reelcast.functions.ratings import prediction
 from reelcast.models.encoder import FEATURE_COLUMNS, Encoder
 from reelcast.models.model import Model, probability_by, probability_of
 from reelcast.operators.evaluation import evaluate
-from reelcast.operators.features import encoded_ratings
+from reelcast.operators.features import encoded_ratings, join_details
 from reelcast.operators.years import fill_years, year_statistics
 from reelcast.sources.scratch import stage
 
+# What a model is given about a user and a movie, in the order in which differences are reported.
+_PROFILE = ("age", "gender", "occupation")
+_MODEL_INPUTS = (*_PROFILE, "genres", "release_year")
+
 
 def _shared_encoder(models: Mapping[int, Model]) -> Encoder:
     return Encoder.covering([model.encoder for model in models.values()])
@@ -71,24 +77,54 @@ def _rating_patterns(ratings: DataFrame, movies: DataFrame, users: DataFrame, en
     return fill_years(patterns, year_statistics(patterns, weight=F.col("count")).first().median_year)
 
 
-def evaluate_models(ratings: DataFrame, movies: DataFrame, users: DataFrame, models: Mapping[int, Model]) -> DataFrame:
-    """Scores of every model on the matched ratings. ``is_best`` is by F1, then a forest, then the higher version.
-
-    Ratings with the same inputs and label are counted first, so each model scores each such pattern once.
-    """
+def _scores_of(ratings: DataFrame, movies: DataFrame, users: DataFrame, models: Mapping[int, Model]) -> DataFrame:
+    """Ratings with the same inputs and label are counted first, so each model scores each such pattern once."""
     encoder = _shared_encoder(models)
     predictions = (
         _rating_patterns(ratings, movies, users, encoder)
         .withColumn("model_version", F.explode(literal_array(models, "bigint")))
         .withColumn("prediction", prediction(probability_by(F.col("model_version"), models, encoder)))
     )
-    model_type = switch(F.col("model_version"), {version: model.model_type for version, model in models.items()})
-    scores = evaluate(predictions, ["model_version"], F.col("count")).withColumn("model_type", model_type)
+    return stage(evaluate(predictions, ["model_version"], F.col("count")))
+
+
+def evaluate_models(
+    ratings: DataFrame, movies: DataFrame, users: DataFrame, groups: Iterable[Mapping[int, Model]], types: DataFrame
+) -> DataFrame:
+    """Scores of every model on the matched ratings. ``is_best`` is by F1, then a forest, then the higher version.
 
+    The models come in ``groups`` that are scored one after the other, and ``types`` has each one's ``model_type``.
+    """
+    scores = reduce(DataFrame.union, (_scores_of(ratings, movies, users, models) for models in groups))
+    scores = scores.join(types.select("model_version", "model_type"), "model_version")
     standing = F.struct("f1_score", F.col("model_type") == FOREST, "model_version")
-    best = F.max_by("model_version", standing).alias("best")
-    ranked = scores.agg(best, F.collect_list(F.struct("*")).alias("models")).select("best", F.inline("models"))
-    return ranked.withColumn("is_best", F.col("model_version") == F.col("best")).drop("best")
+    (best,) = scores.agg(F.max_by("model_version", standing)).first()
+    return scores.withColumn("is_best", F.col("model_version") == best)
+
+
+def input_skew(
+    valid: DataFrame, movies: DataFrame, users: DataFrame, fill_year: float | None, model: Model
+) -> DataFrame:
+    """For requests about a known user and movie: the inputs that differ from the tables', and the answer to each.
+
+    A movie without a year gets ``fill_year``, or failing that the year that was sent.
+    """
+    known_movies = movies.select(
+        "movie_id", genre_list(genre_string()).alias("table_genres"), release_year().alias("table_release_year")
+    )
+    known_users = users.select("user_id", *(F.col(name).alias(f"table_{name}") for name in _PROFILE))
+    comparable = {
+        "genres": F.array_sort(F.array_distinct("genres")),
+        "table_release_year": F.coalesce("table_release_year", F.lit(fill_year), "release_year"),
+    }
+    from_tables = {name: F.col(f"table_{name}") for name in _MODEL_INPUTS}
+    differing = F.concat_ws("|", *(F.when(~F.equal_null(name, known), name) for name, known in from_tables.items()))
+    compared = join_details(valid, known_movies, known_users).withColumns(comparable).withColumn("differing", differing)
+    as_sent = model.encoder.encode(compared).select(*compared.columns, model.probability().alias("sent_probability"))
+    both = model.encoder.encode(as_sent.withColumns(from_tables)).withColumn("table_probability", model.probability())
+    is_flipped = prediction(F.col("sent_probability")) != prediction(F.col("table_probability"))
+    answers = both.select("request_id", "differing", "sent_probability", "table_probability")
+    return answers.withColumn("is_flipped", is_flipped)
 
 
 def served_accuracy(outcomes: DataFrame, stored_models: DataFrame) -> DataFrame:

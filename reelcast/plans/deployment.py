@@ -1,18 +1,34 @@
 """The step from training to serving: putting a new model live."""
 
+import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcast.config import LOGISTIC, MODEL_NAME, SEED, TEST_SIZE, model_params
+from reelcast.config import (
+    ENGAGEMENT_THRESHOLD,
+    EXPERIMENT,
+    FOREST,
+    LOGISTIC,
+    MODEL_NAME,
+    SEED,
+    TEST_SIZE,
+    model_params,
+)
 from reelcast.frames import small_table
 from reelcast.models.holdout import TEST_PART, Holdout, SplitSettings, split_features, train_and_record
-from reelcast.models.store import ModelStore, stored_model_row
+from reelcast.models.model import Model
+from reelcast.models.store import ModelStore, as_stored, stored_model_row
 from reelcast.models.tracking import Tracker
 from reelcast.models.training import predict_by_part, scores_by_part
+from reelcast.sources.schemas import TABLE_SCHEMAS
+from reelcast.sources.scratch import workspace
 from reelcast.sources.sinks import output_folder, publish_target
+from reelcast.sources.storage import Location
 from reelcast.sources.tables import read_dataset, read_table
+from reelcast.streaming.runner import UNTIL_CAUGHT_UP, Pace
+from reelcast.streaming.scoring import score_requests_stream
 
 _CONTEST = (
     "role string, model_version bigint, model_type string, n_rows bigint, accuracy double, f1_score double, "
@@ -20,6 +36,15 @@ _CONTEST = (
 )
 
 
+def _all_models(spark: SparkSession, data_dir: str, promoted: Location | None) -> ModelStore:
+    """The data folder's stored models together with those promoted so far, which may be the same table."""
+    given = read_table(spark, data_dir, "stored_models")
+    if not promoted or not promoted.exists():
+        return ModelStore(given)
+    added = spark.read.schema(TABLE_SCHEMAS["stored_models"]).parquet(promoted.path)
+    return ModelStore(given.union(added.join(given, "model_version", "anti")))
+
+
 def promote_new_model(
     spark: SparkSession,
     data_dir: str,
@@ -30,33 +55,71 @@ def promote_new_model(
     seed: int = SEED,
     params: Mapping | None = None,
     model_name: str = MODEL_NAME,
+    experiment: str = EXPERIMENT,
+    threshold: int = ENGAGEMENT_THRESHOLD,
     target: str | None = "stored_models",
 ) -> DataFrame:
     """Train a model, test it beside the live one on the same held-out ratings, and store it if its F1 is higher.
 
     A winning ``challenger`` is appended, under the next version, to the Parquet folder ``target``. If that is the
-    ``stored_models`` table that ``score_stream_with_reload`` reads, the running stream switches to it. Without a
-    ``target`` the job only reports. Returns a row for the challenger and, if there is one, for the ``live`` model.
+    ``stored_models`` table that ``score_stream_with_reload`` reads, the running stream switches to it. Models in
+    ``target`` count as stored, so a rerun stores nothing twice. The challenger is judged as it would be stored, with
+    no feature for a missing value. Without a ``target`` the job only reports. Returns a row for the challenger and,
+    if there is one, for the ``live`` model.
     """
-    settings, split = model_params(model_type, params, seed), SplitSettings(test_size, seed)
-    store = ModelStore(read_table(spark, data_dir, "stored_models"))
+    settings, split = model_params(model_type, params, seed), SplitSettings(test_size, seed, threshold=threshold)
     output = output_folder(spark, output_dir)
-    tracker = Tracker(output, model_name)
+    tracker, table = Tracker(output, model_name, experiment), publish_target(output, target)
+    store = _all_models(spark, data_dir, table)
     with tracker.run(f"challenger {model_type}") as run:
         holdout = Holdout.of(split_features(*read_dataset(spark, data_dir), split), split)
-        challenger, scores = train_and_record(holdout, settings, tracker, run)
+        challenger = as_stored(train_and_record(holdout, settings, tracker, run)[0])
 
-    results, wins = [], True
+    def test_scores(model: Model) -> dict:
+        predicted = predict_by_part(holdout.data.patterns, holdout.data.encoder, {TEST_PART: model})
+        return scores_by_part(predicted)[TEST_PART]
+
+    scores, results, wins = test_scores(challenger), [], True
     if live := store.live_entry():
-        live_model = store.load([live.model_version])[live.model_version]
-        predicted = predict_by_part(holdout.data.patterns, holdout.data.encoder, {TEST_PART: live_model})
-        live_scores = scores_by_part(predicted)[TEST_PART]
+        live_scores = test_scores(store.load(live.model_version))
         wins = scores["f1_score"] > live_scores["f1_score"]
         results.append({"role": "live", "is_winner": not wins} | live.asDict() | live_scores)
 
-    version = max(store.catalogue, default=0) + 1
-    if wins and (table := publish_target(output, target)):
+    version = 1 if store.catalogue.isEmpty() else store.newest_version() + 1
+    if wins and table:
         now = datetime.now(UTC).replace(tzinfo=None)
         stored_model_row(spark, challenger, version, now).write.parquet(table.path, mode="append")
     entry = {"role": "challenger", "model_version": version, "model_type": model_type, "is_winner": wins}
     return small_table(spark, [*results, entry | scores], _CONTEST)
+
+
+def train_publish_and_serve(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    test_size: float = TEST_SIZE,
+    seed: int = SEED,
+    params: Mapping | None = None,
+    model_name: str = MODEL_NAME,
+    experiment: str = EXPERIMENT,
+    threshold: int = ENGAGEMENT_THRESHOLD,
+    target: str = "published",
+    pace: Pace = UNTIL_CAUGHT_UP,
+) -> DataFrame:
+    """Train and register a forest, publish it to ``target``, and answer the request stream from that folder alone.
+
+    The run's id follows from the settings, so after a stop the same call goes on serving without training again.
+    Whatever is published to the folder later takes over. Appends to ``responses`` and ``quarantine``.
+    """
+    if not target:
+        raise ValueError("a model can only be served from a target that it is published to")
+    settings, split = model_params(FOREST, params, seed), SplitSettings(test_size, seed, threshold=threshold)
+    output = output_folder(spark, output_dir)
+    tracker, published = Tracker(output, model_name, experiment), publish_target(output, target)
+    run_id = uuid.uuid5(uuid.NAMESPACE_OID, repr((model_name, experiment, target, settings, split))).hex
+    if not tracker.finished_run(run_id):
+        with workspace(spark), tracker.run(f"served {FOREST}", run_id) as run:
+            holdout = Holdout.of(split_features(*read_dataset(spark, data_dir), split), split)
+            train_and_record(holdout, settings, tracker, run, published)
+    return score_requests_stream(spark, data_dir, output.path, model_dir=published.path, pace=pace).drop("received_at")

@@ -1,12 +1,15 @@
 """Jobs that validate and answer scoring requests, and that judge the stored models."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.config import FOREST, LOGISTIC
 from reelcast.frames import cached
-from reelcast.models.artifacts import load_model
+from reelcast.models.artifacts import load_versioned_model
 from reelcast.models.encoder import INDICATOR_COLUMNS
+from reelcast.models.model import Model
 from reelcast.models.store import ModelStore
 from reelcast.operators import recommendations, requests, scoring
 from reelcast.sources.scratch import stage
@@ -55,7 +58,7 @@ def score_requests(
     if model_dir is None:
         version, model = _model_store(spark, data_dir).newest(model_type)
     else:
-        version, model = None, load_model(Location(spark, model_dir))
+        version, model = load_versioned_model(Location(spark, model_dir))
     with cached(_validated_requests(spark, data_dir)) as validated:
         responses = scoring.responses(scoring.answer(requests.accepted(validated), version, model))
         output = output_folder(spark, output_dir)
@@ -94,9 +97,11 @@ def compare_models_on_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how well each stored model still predicts the ratings as they are now.
 
-    Each model uses its own scaler and encodings. ``is_best`` marks the highest F1.
+    Each model uses its own scaler and encodings. ``is_best`` marks the highest F1. Fails if there is no model.
     """
-    scores = scoring.evaluate_models(*read_dataset(spark, data_dir), _model_store(spark, data_dir).load_all())
+    store = _model_store(spark, data_dir)
+    store.newest_version()
+    scores = scoring.evaluate_models(*read_dataset(spark, data_dir), store.load_in_groups(), store.catalogue)
     return scores.select(
         "model_version", "model_type", "n_rows", "true_positives", "false_positives", "accuracy", "f1_score", "is_best"
     )
@@ -110,9 +115,13 @@ def served_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored_models = read_table(spark, data_dir, "stored_models")
     store = ModelStore(stored_models)
-    served = _valid_requests(spark, data_dir).withColumn("model_version", store.live_version(F.col("received_at")))
-    answers = scoring.answer_by_version(served.where("model_version IS NOT NULL"), store.load(store.catalogue))
-    kept = stage(answers.select("received_at", "user_id", "movie_id", "model_version", "engagement_prediction"))
+    served = stage(store.with_live_version(_valid_requests(spark, data_dir), F.col("received_at")))
+
+    def answers(models: dict[int, Model]) -> DataFrame:
+        answered = scoring.answer_by_version(served.where(F.col("model_version").isin(*models)), models)
+        return answered.select("received_at", "user_id", "movie_id", "model_version", "engagement_prediction")
+
+    kept = reduce(DataFrame.union, (stage(answers(models)) for models in store.load_in_groups(served)), answers({}))
     return scoring.served_accuracy(requests.with_outcomes(kept, read_table(spark, data_dir, "ratings")), stored_models)
 
 

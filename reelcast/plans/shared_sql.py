@@ -196,9 +196,9 @@ vectors AS MATERIALIZED (
     SELECT id, model_version, model_type, intercept, weights,
            [(i.release_year - year_mean) / year_scale]
            || list_transform(m.genres, lambda value: list_contains(i.genres, value)::DOUBLE)
-           || list_transform(m.genders, lambda value: (value IS NOT DISTINCT FROM i.gender)::DOUBLE)
-           || list_transform(m.ages, lambda value: (value IS NOT DISTINCT FROM i.age)::DOUBLE)
-           || list_transform(m.occupations, lambda value: (value IS NOT DISTINCT FROM i.occupation)::DOUBLE) AS x
+           || list_transform(m.genders, lambda value: coalesce(value = i.gender, false)::DOUBLE)
+           || list_transform(m.ages, lambda value: coalesce(value = i.age, false)::DOUBLE)
+           || list_transform(m.occupations, lambda value: coalesce(value = i.occupation, false)::DOUBLE) AS x
     FROM ({inputs}) i JOIN stored_models m USING (model_version)),
 nodes AS MATERIALIZED (
     SELECT model_version, tree_no, generate_subscripts(tree, 1) - 1 AS node_no, unnest(tree, recursive := true)

@@ -1,23 +1,31 @@
 """Answering requests as they arrive."""
 
 import json
+import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.config import FOREST
+from reelcast.errors import NoModelError
 from reelcast.frames import cached
+from reelcast.models.artifacts import load_versioned_model
 from reelcast.models.model import Model
 from reelcast.models.store import ModelStore
 from reelcast.operators import scoring
 from reelcast.operators.requests import accepted, rejected, validate
 from reelcast.sources.commit_table import CommitTable
+from reelcast.sources.manifests import read_manifest
+from reelcast.sources.scratch import stage
 from reelcast.sources.sinks import output_folder
 from reelcast.sources.storage import Location
 from reelcast.sources.tables import read_table, stream_table
 from reelcast.streaming.runner import UNTIL_CAUGHT_UP, Pace, checkpoint_of, commit_together, first_arrivals, run_stream
 
+log = logging.getLogger(__name__)
+
 RESPONSES = (
     "request_id bigint, received_at timestamp_ntz, user_id bigint, movie_id bigint, engagement_probability double, "
     "engagement_prediction int, model_version bigint, scored_at timestamp"
@@ -42,21 +50,43 @@ def _serve(data_dir: str, answer: Callable[[DataFrame], DataFrame], output: Loca
     return responses.read()
 
 
+class _PublishedModel:
+    """The model in a published folder, which is taken up anew whenever a complete new set lies there."""
+
+    def __init__(self, folder: Location):
+        self._folder, self._manifest = folder, read_manifest(folder)
+        self._version, self._model = load_versioned_model(folder)
+
+    def answer(self, valid: DataFrame) -> DataFrame:
+        if (manifest := read_manifest(self._folder)) != self._manifest:
+            try:
+                self._version, self._model = load_versioned_model(self._folder)
+                self._manifest = manifest
+            except NoModelError as error:
+                log.warning("version %s stays in service: %s", self._version, error)
+        return scoring.answer(valid, self._version, self._model)
+
+
 def score_requests_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     model_type: str = FOREST,
+    model_dir: str | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
-    """Answer arriving requests with the newest stored model of a type, which must exist at the start.
+    """Answer arriving requests with the newest stored model of a type, or from the published folder ``model_dir``.
 
-    Appends to ``responses``, with the scoring time, and puts invalid requests in ``quarantine``.
+    The model must exist at the start. A set that is published to ``model_dir`` later takes over, as a whole, with the
+    next micro-batch. Appends to ``responses``, with the scoring time, and puts invalid requests in ``quarantine``.
     """
-    version, model = ModelStore(read_table(spark, data_dir, "stored_models")).newest(model_type)
-    output = output_folder(spark, output_dir)
-    return _serve(data_dir, lambda valid: scoring.answer(valid, version, model), output, pace).drop("scored_at")
+    if model_dir is None:
+        version, model = ModelStore(read_table(spark, data_dir, "stored_models")).newest(model_type)
+        answer = partial(scoring.answer, model_version=version, model=model)
+    else:
+        answer = _PublishedModel(Location(spark, model_dir)).answer
+    return _serve(data_dir, answer, output_folder(spark, output_dir), pace).drop("scored_at")
 
 
 def score_stream_with_reload(
@@ -64,21 +94,21 @@ def score_stream_with_reload(
 ) -> DataFrame:
     """Answer each arriving request with the model that was live when it was received, while models are swapped.
 
-    Every micro-batch looks at ``stored_models`` again and loads only what it needs and doesn't hold yet. Appends
+    Every micro-batch looks at ``stored_models`` again and loads only if it lacks a model that it needs. Appends
     to ``responses`` and ``quarantine``, and describes the model that went live last in ``live_model.json``.
     """
     output = output_folder(spark, output_dir)
-    models: dict[int, Model] = {}
+    held: dict[int, Model] = {}
 
     def answer(valid: DataFrame) -> DataFrame:
+        nonlocal held
         store = ModelStore(read_table(spark, data_dir, "stored_models"))
         (output / "live_model.json").write_bytes(json.dumps(store.live_model_info()).encode())
-        served = valid.withColumn("model_version", store.live_version(F.col("received_at")))
-        needed = set(served.agg(F.collect_set("model_version")).first()[0])
-        for version in models.keys() - needed:
-            del models[version]
-        models.update(store.load(needed - models.keys()))
-        return scoring.answer_by_version(served, models)
+        served, version = store.with_live_version(valid, F.col("received_at")), F.col("model_version")
+        answers = scoring.answer_by_version(served.where(version.isNull()), {})
+        for held in store.load_in_groups(served, held):
+            answers = answers.union(stage(scoring.answer_by_version(served.where(version.isin(*held)), held)))
+        return answers
 
     status = F.when(F.isnull("model_version"), "no_model").otherwise("ok").alias("status")
     responses = _serve(data_dir, answer, output, pace)

@@ -5,8 +5,8 @@ import re
 import pytest
 
 from reelcast.jobs import JOBS
-from reelcast.operators import recommendations
-from reelcast.sources.scratch import stage
+from reelcast.models.store import ModelStore
+from reelcast.sources.tables import read_table
 
 
 @pytest.fixture
@@ -58,9 +58,42 @@ def test_the_ratings_are_scanned_once(plan_of, name):
     assert len(columns_read(plan_of(name), "ratings")) == 1
 
 
-def test_recommendations_scan_the_ratings_once_and_never_pair_users_with_movies(plan_of, no_broadcast, monkeypatch):
-    """The chosen places are left unstaged here, so that the work behind them shows in the plan."""
-    monkeypatch.setattr(recommendations, "stage", lambda rows: rows if "rank_no" in rows.columns else stage(rows))
+def test_recommendations_scan_the_ratings_once_and_never_pair_users_with_movies(plan_of, no_broadcast):
     plan = plan_of("top_movies_per_user")
     assert len(columns_read(plan, "ratings")) == 1
     assert not re.search("Broadcast|CartesianProduct|SinglePartition", plan)
+
+
+def count_calls(monkeypatch, owner: type, method: str) -> list:
+    calls, original = [], getattr(owner, method)
+
+    def counted(*arguments):
+        calls.append(arguments)
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, method, counted)
+    return calls
+
+
+@pytest.mark.parametrize("name", ["merge_ratings", "renumber_ids", "top_movies_per_user"])
+def test_a_job_looks_for_hot_keys_once(spark, small_data, no_broadcast, monkeypatch, name):
+    samples = count_calls(monkeypatch, type(spark.range(0)), "freqItems")
+    JOBS[name](spark, small_data)
+    assert len(samples) == 1
+
+
+def test_sorted_ratings_are_numbered_and_written_from_one_sort(spark, tiny, monkeypatch):
+    sorts = count_calls(monkeypatch, type(spark.range(0)), "orderBy")
+    JOBS["sort_ratings"](spark, tiny)
+    assert len(sorts) == 1
+
+
+def test_regressions_are_scored_without_python(plan_of):
+    assert "Python" not in plan_of("evaluate_on_user_holdout")
+    assert plan_of("compare_models_on_requests").count("model_probability(") == 1
+
+
+def test_the_model_catalogue_leaves_the_trees_unread(spark, small_data, plan_of, capsys):
+    ModelStore(read_table(spark, small_data, "stored_models")).catalogue.explain()
+    (columns,) = columns_read(capsys.readouterr().out, "stored_models")
+    assert "loaded_at" in columns and not columns & {"trees", "weights"}

@@ -1,22 +1,25 @@
 """Batch scoring: what it writes, how it fails without a usable model, and how a trained model goes live."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from reelcast.config import FOREST, LOGISTIC
 from reelcast.errors import MalformedInputError, NoModelError
+from reelcast.models import trees
 from reelcast.plans import scoring
 from reelcast.plans.deployment import promote_new_model
 from reelcast.plans.scoring_sql import EVALUATE_STORED_MODELS, TOP_MOVIES_PER_USER
 from reelcast.plans.splits import stratified_split
-from reelcast.streaming.scoring import score_requests_stream
+from reelcast.streaming.ratings import stream_feature_rows
+from reelcast.streaming.scoring import score_requests_stream, score_stream_with_reload
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
     logged_runs,
+    movie,
     read_rows,
     request_body,
     rows_of,
@@ -76,12 +79,27 @@ def test_a_damaged_model_is_refused(spark, tmp_path, damage):
         scoring.score_requests(spark, data_dir, model_type=model["model_type"])
 
 
-@pytest.mark.parametrize("n", [1, 64])
+@pytest.mark.parametrize("n", [1, 64, 100])
 def test_any_number_of_top_movies_is_exact(spark, awkward, n):
     statement = TOP_MOVIES_PER_USER.replace("rank_no <= 10", f"rank_no <= {n}")
     assert_matches_sql(scoring.top_movies_per_user(spark, awkward, n=n), awkward, statement)
 
 
+def test_top_movies_skip_whole_blocks_of_rated_ones(spark, tmp_path):
+    rated = {1: [], 2: range(130), 3: [*range(0, 64, 2), *range(192, 260)], 4: range(3, 400)}
+    pairs = [(user, movie_id) for user, movie_ids in rated.items() for movie_id in movie_ids]
+    data_dir = write_tables(
+        tmp_path,
+        ratings=[(line_no, *pair, 5, 0) for line_no, pair in enumerate(pairs * 2)],
+        movies=[movie(movie_id, "1-Jan-1990") for movie_id in range(400)],
+        users=[(user,) for user in rated],
+        stored_models=[stored_model(1)],
+    )
+    unrated = {user: sorted(set(range(400)) - set(movie_ids))[:200] for user, movie_ids in rated.items()}
+    expected = [(user, rank, movie_id, 0.5) for user in rated for rank, movie_id in enumerate(unrated[user], 1)]
+    assert rows_of(scoring.top_movies_per_user(spark, data_dir, n=200)) == expected
+
+
 def copy_of(data_dir: str, *names: str) -> dict[str, list]:
     return {name: read_rows(f"{data_dir}/{name}.parquet") for name in names}
 
@@ -114,3 +132,45 @@ def test_a_better_model_goes_live_once(spark, small_data, tmp_path, output, mode
 
     assert contest() == [("challenger", 8, False), ("live", 7, True)]
     assert len(read_rows(table)) == 2
+
+
+def test_a_rerun_with_the_default_target_stores_one_model_without_nulls(spark, tmp_path, output):
+    tables = {
+        "ratings": [(line_no, line_no % 2, 1, 5 if line_no % 2 else 1, 0) for line_no in range(40)],
+        "movies": [movie(1, "1-Jan-1990")],
+        "users": [(0,), (1, 30, "F", "nurse", "1")],
+    }
+    data_dir = write_tables(tmp_path / "data", stored_models=[stored_model(5, intercept=-9)], **tables)
+    for winner in ("challenger", "live"):
+        contest = promote_new_model(spark, data_dir, str(output)).where("is_winner")
+        assert rows_of(contest.select("role", "model_version", "f1_score")) == [(winner, 6, 1.0)]
+    (stored,) = read_rows(output / "stored_models")
+    assert (stored["genders"], stored["ages"], stored["occupations"]) == (["F"], [30], ["nurse"])
+    encoded = stream_feature_rows(spark, write_tables(tmp_path / "promoted", stored_models=[stored], **tables))
+    assert rows_of(encoded.select("gender_feature").distinct()) == [(None,), (20,)]
+
+
+def test_any_number_of_stored_models_is_scored_in_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_FOREST_NODES", 400)
+    start = datetime(2024, 1, 1)
+
+    def forest(version: int) -> dict:
+        only_leaf = {"leaf_share": float(version == 700)}
+        return stored_model(version, start + timedelta(hours=version)) | {"model_type": FOREST, "trees": [[only_leaf]]}
+
+    asked = start + timedelta(hours=700)
+    data_dir = write_tables(
+        tmp_path,
+        stored_models=list(map(forest, range(1001))),
+        requests=[(hour, start + timedelta(hours=hour), request_body()) for hour in range(1001)],
+        ratings=[(1, 1, 10, 5, int((asked - datetime(1970, 1, 1)).total_seconds()))],
+        movies=[movie(10, "1-Jan-1990")],
+        users=[(1,)],
+    )
+    assert rows_of(scoring.score_requests(spark, data_dir).select("model_version").distinct()) == [(1000,)]
+    scores = scoring.evaluate_stored_models(spark, data_dir).select("model_version", "accuracy", "is_best")
+    assert rows_of(scores) == [(version, version == 700, version == 700) for version in range(1001)]
+    served = scoring.served_prediction_accuracy(spark, data_dir).select("model_version", "n_requests", "n_correct")
+    assert rows_of(served) == [(version, 1, version == 700) for version in range(1001)]
+    answers = score_stream_with_reload(spark, data_dir).select("request_id", "model_version", "engagement_prediction")
+    assert rows_of(answers) == [(version, version, version == 700) for version in range(1001)]

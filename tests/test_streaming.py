@@ -4,8 +4,8 @@ import json
 import random
 import shutil
 import time
-from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,12 +14,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelcast.jobs import JOBS
+from reelcast.models.artifacts import model_artifacts, save_artifacts
+from reelcast.models.encoder import Encoder
+from reelcast.models.model import LogisticModel
 from reelcast.plans.ingest_sql import LIST_BAD_LINES, READ_MOVIE_FILES, READ_RATING_FILES, READ_USER_FILES
 from reelcast.plans.scoring_sql import VALIDATE_REQUESTS
 from reelcast.sources import commit_table
 from reelcast.sources.commit_table import CommitTable
+from reelcast.sources.storage import Location
+from reelcast.streaming.ratings import stream_user_holdout
+from reelcast.streaming.requests import stream_request_outcomes
 from reelcast.streaming.runner import Pace
-from reelcast.streaming.scoring import score_stream_with_reload
+from reelcast.streaming.scoring import score_requests_stream, score_stream_with_reload
 from tests.support import (
     JOB_SQL,
     arrow_table,
@@ -111,6 +117,13 @@ def test_the_result_survives_shuffled_batches_and_a_crash(spark, awkward, tmp_pa
         assert len(committed_rows(output / table)) == len(run_sql(awkward, statement))
 
 
+def wait_for_responses(stream: Future, output: Path, n: int) -> None:
+    deadline = time.monotonic() + 120
+    while len(committed_rows(output / "responses")) < n:
+        assert time.monotonic() < deadline and not stream.done()
+        time.sleep(0.2)
+
+
 def test_a_running_stream_picks_up_a_new_model(spark, tmp_path, output):
     def store(version: int, day: int, intercept: float) -> None:
         model = stored_model(version, datetime(2024, 5, day), intercept)
@@ -120,21 +133,15 @@ def test_a_running_stream_picks_up_a_new_model(spark, tmp_path, output):
         requests = [(day, datetime(2024, 5, day), request_body()) for day in days]
         land(arrow_table("requests", requests), tmp_path / "requests")
 
-    def wait_for_responses(n: int) -> None:
-        deadline = time.monotonic() + 120
-        while len(committed_rows(output / "responses")) < n:
-            assert time.monotonic() < deadline and not stream.done()
-            time.sleep(0.2)
-
     store(1, day=2, intercept=-1)
     send(1, 3)
     with ThreadPoolExecutor(1) as pool:
         stream = pool.submit(score_stream_with_reload, spark, str(tmp_path), str(output), pace=Pace(poll_seconds=0.2))
         try:
-            wait_for_responses(2)
+            wait_for_responses(stream, output, 2)
             store(2, day=10, intercept=1)
             send(10, 9, 3)
-            wait_for_responses(4)
+            wait_for_responses(stream, output, 4)
             spark.streams.active[0].processAllAvailable()
         finally:
             for query in spark.streams.active:
@@ -149,3 +156,59 @@ def test_a_running_stream_picks_up_a_new_model(spark, tmp_path, output):
         "feature_count": 5,
         "loaded_at": "2024-05-10T00:00:00",
     }
+
+
+def test_a_running_stream_takes_up_a_published_set_only_when_it_is_whole(spark, tmp_path, output):
+    folder = Location(spark, tmp_path / "published")
+    low, high = (model_artifacts(LogisticModel(Encoder((), (), (), ()), intercept, [0.0])) for intercept in (-1, 1))
+
+    def send(request_id: int) -> None:
+        land(arrow_table("requests", [(request_id, datetime(2024, 5, 1), request_body())]), tmp_path / "requests")
+
+    save_artifacts(low, folder, "first", 1)
+    send(1)
+    with ThreadPoolExecutor(1) as pool:
+        options = {"model_dir": folder.path, "pace": Pace(poll_seconds=0.2)}
+        stream = pool.submit(score_requests_stream, spark, str(tmp_path), str(output), **options)
+        try:
+            for number, artifacts in enumerate(({"model": high["model"]}, high), 2):
+                wait_for_responses(stream, output, number - 1)
+                save_artifacts(artifacts, folder, "later", number)
+                send(number)
+            wait_for_responses(stream, output, 3)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    answers = stream.result().select("request_id", "model_version", "engagement_prediction")
+    assert rows_of(answers) == [(1, 1, 0), (2, 1, 0), (3, 3, 1)]
+
+
+def damage(files: list[Path]) -> None:
+    """Make stored files unreadable, so that a batch that touches one fails."""
+    assert files
+    for file in files:
+        file.write_bytes(b"damaged for the test")
+
+
+def test_a_batch_of_outcomes_reads_only_the_weeks_next_to_its_own(spark, tmp_path, output):
+    def send(requested: list[int], rated: list[int]) -> list[tuple]:
+        requests = [(week, datetime(1970, 1, 2) + timedelta(weeks=week), request_body()) for week in requested]
+        land(arrow_table("requests", requests), tmp_path / "requests")
+        land(arrow_table("ratings", [(week, 1, 10, 5, week * 604_800) for week in rated]), tmp_path / "ratings")
+        return rows_of(stream_request_outcomes(spark, str(tmp_path), str(output)).select("request_id", "line_no"))
+
+    assert send(requested=list(range(0, 40, 4)), rated=list(range(3, 40, 4))) == []
+    near = {f"week={week}" for week in (2, 3, 36, 37)}
+    damage([file for file in output.glob("seen_*/*/*.parquet") if file.parent.name not in near])
+    assert send(requested=[2], rated=[37]) == [(2, 3), (36, 37)]
+
+
+def test_a_batch_of_ratings_reads_only_the_buckets_of_its_users(spark, tmp_path, output):
+    land(arrow_table("ratings", [(100 + user, user, 1, 5, 0) for user in range(20)]), tmp_path / "ratings")
+    stream_user_holdout(spark, str(tmp_path), str(output))
+    damage([file for file in output.rglob("*.parquet") if all(row["user_id"] != 7 for row in read_rows(file))])
+    land(arrow_table("ratings", [(1, 7, 2, 5, 0)]), tmp_path / "ratings")
+    stream_user_holdout(spark, str(tmp_path), str(output))
+    changes = read_rows(max(output.glob("user_test_sets/commit-*")))
+    assert sorted((row["user_index"], row["line_no"]) for row in changes) == [(1, 1), (2, 107)]

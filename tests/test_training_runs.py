@@ -1,7 +1,7 @@
 """What training leaves behind: the run log, the registry, saved and published models, and the daily job's state."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 import numpy as np
@@ -14,14 +14,30 @@ from reelcast.models import holdout
 from reelcast.models.artifacts import load_model
 from reelcast.models.tracking import Tracker
 from reelcast.plans import daily, run_log
+from reelcast.plans.deployment import train_publish_and_serve
 from reelcast.plans.features import build_feature_table
 from reelcast.plans.publishing import publish_model_artifacts
 from reelcast.plans.splits import stratified_split
-from reelcast.plans.training import train_both_models, train_logistic_regression, train_random_forest
-from reelcast.sources.schemas import RUN_STATUS
+from reelcast.plans.training import (
+    run_named_experiments,
+    train_both_models,
+    train_logistic_regression,
+    train_random_forest,
+)
+from reelcast.sources.manifests import MANIFEST
+from reelcast.sources.schemas import FAILED, READY, RUN_STATUS
 from reelcast.sources.storage import Location
 from tests import textbook
-from tests.support import assert_same_rows, files_under, logged_runs, movie, read_json_rows, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    files_under,
+    logged_runs,
+    movie,
+    read_json_rows,
+    request_body,
+    rows_of,
+    write_tables,
+)
 
 QUICK = {FOREST: {"n_estimators": 4, "max_depth": 3}}
 
@@ -30,10 +46,14 @@ def registered(output) -> list[tuple]:
     return sorted((row["version_no"], row["run_id"]) for row in read_json_rows(output / "model_versions.json"))
 
 
+def statuses(output) -> dict[str, str]:
+    return {row["run_id"]: row["status"] for row in read_json_rows(output / "model_versions.json")}
+
+
 @pytest.mark.parametrize(("job", "params"), [(train_logistic_regression, None), (train_random_forest, QUICK[FOREST])])
 def test_a_published_model_predicts_as_the_trained_one(spark, awkward, output, job, params):
     trained = job(spark, awkward, str(output), params=params, target="published")
-    assert set(files_under(output / "published")) == set(ARTIFACTS)
+    assert set(files_under(output / "published")) == {*ARTIFACTS, MANIFEST}
     reloaded = load_model(Location(spark, output / "published"))
     again = build_feature_table(spark, awkward).select("line_no", reloaded.probability())
     assert_same_rows(again, trained.select("line_no", "probability"))
@@ -130,7 +150,7 @@ def test_the_daily_run_records_its_winner_and_is_safe_to_repeat(run_day, output)
     assert winner == max(first, key=lambda row: (row.f1_score, row.model_type == FOREST))
     recorded = json.loads((output / "daily/model-engagement/20241001/best_model.json").read_text())
     assert recorded == {"best_model": winner.model_type, "best_run_id": winner.run_id, "best_f1_score": winner.f1_score}
-    expected = {f"{kind.lower()}/20241001/{artifact}" for kind in (LOGISTIC, FOREST) for artifact in ARTIFACTS}
+    expected = {f"{kind.lower()}/20241001/{name}" for kind in (LOGISTIC, FOREST) for name in (*ARTIFACTS, MANIFEST)}
     assert set(files_under(output / "published")) == expected
 
     before = files_under(output)
@@ -154,14 +174,61 @@ def test_a_stopped_day_compares_nothing_and_resumes_without_repeats(run_day, out
     runs, versions = {run["params/model_type"]: run for run in logged_runs(output)}, registered(output)
     assert runs[FOREST]["status"] == RUN_STATUS["failed"]
     assert not list(output.rglob("best_model.json"))
+    assert statuses(output) == {runs[LOGISTIC]["run_id"]: READY, runs[FOREST]["run_id"]: FAILED}
 
     run_day()
     assert runs[LOGISTIC] in logged_runs(output)
     assert [run["status"] for run in logged_runs(output)] == [RUN_STATUS["finished"]] * 2
-    assert registered(output) == versions
+    assert registered(output) == versions and set(statuses(output).values()) == {READY}
 
 
 def test_equal_scores_go_to_the_forest(run_day, tmp_path):
     ratings = [(line_no, 1, 1, 5, 0) for line_no in range(50)]
     found = run_day(write_tables(tmp_path / "data", ratings=ratings, movies=[movie(1, "1-Jan-1999")], users=[(1,)]))
     assert rows_of(found.select("model_type", "f1_score", "is_best")) == [(LOGISTIC, 1.0, False), (FOREST, 1.0, True)]
+
+
+def two_tastes(folder) -> str:
+    """One user gives the movie a 5 and the other a 4, fifty times each, and both ask about it."""
+    users = [(1, 25, "F", "nurse", "1"), (2, 40, "M", "cook", "1")]
+    bodies = [request_body(), request_body(user_id=2, age=40, gender="M", occupation="cook"), "not JSON"]
+    return write_tables(
+        folder,
+        ratings=[(line_no, 1 + line_no % 2, 10, 5 - line_no % 2, 0) for line_no in range(100)],
+        movies=[movie(10, "1-Jan-1995", "Drama")],
+        users=users,
+        requests=[(number, datetime(2024, 5, 1), body) for number, body in enumerate(bodies)],
+    )
+
+
+def test_named_experiments_have_their_own_labels_versions_and_winners(spark, tmp_path, output):
+    data_dir = two_tastes(tmp_path / "data")
+    found = run_named_experiments(spark, data_dir, str(output), params=QUICK)
+    assert rows_of(found.select("experiment_name", "version_no", "threshold", "n_test", "n_test_engaged")) == [
+        ("liked", 1, 4, 20, 20),
+        ("liked", 2, 4, 20, 20),
+        ("loved", 1, 5, 20, 10),
+        ("loved", 2, 5, 20, 10),
+    ]
+    assert found.first().input_columns.endswith("Gender_M|Age_25|Age_40|Occupation_cook|Occupation_nurse")
+    winners = run_log.best_model_per_day(spark, str(output)).select("best_run_id")
+    assert set(rows_of(found.where("is_best").select("run_id"))) <= set(rows_of(winners))
+
+    again = {"loved": {"threshold": 5, "model_name": "liked"}}
+    run_named_experiments(spark, data_dir, str(output), experiments=again, params=QUICK)
+    assert len({run["experiment_id"] for run in logged_runs(output)}) == 2
+    latest = run_log.latest_model_info(spark, str(output)).select("model_name", "version_no", "feature_count")
+    assert rows_of(latest) == [("liked", 4, 26), ("loved", 2, 26)]
+
+
+def test_a_trained_forest_is_served_from_its_folder_and_a_restart_does_not_train_again(spark, tmp_path, output):
+    data_dir, options = two_tastes(tmp_path / "data"), {"params": QUICK[FOREST], "experiment": "loved", "threshold": 5}
+    trained = rows_of(train_random_forest(spark, data_dir, **options).select("line_no", "probability", "prediction"))
+    for _ in range(2):
+        answers = rows_of(train_publish_and_serve(spark, data_dir, str(output), **options))
+        assert answers == [(number, 1 + number, 10, *trained[number][1:], 1) for number in range(2)]
+    assert [answer[4] for answer in answers] == [1, 0]
+    (run,) = logged_runs(output)
+    assert run["params/threshold"] == "5" and statuses(output) == {run["run_id"]: READY}
+    (experiment,) = read_json_rows(output / "experiment_names.json")
+    assert experiment == {"experiment_id": run["experiment_id"], "name": "loved"}
