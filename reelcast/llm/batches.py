@@ -53,12 +53,6 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_first)
 
 
-def ragged(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For rows of ``counts`` elements laid end to end: each element's row, and its place in that row."""
-    rows = np.repeat(np.arange(len(counts)), counts)
-    return rows, np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-
-
 def pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     """Cut numbers into binaries that begin at ``starts``, so that Spark moves many of them as one value."""
     offsets = np.append(starts, values.size).astype(np.int64) * values.itemsize

@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
+from reelcast.arrays import scramble
 from reelcast.llm.batches import column_function, pack, run_starts, struct_array
-from reelcast.llm.words import Words, scramble, sequence_hashes
+from reelcast.llm.words import Words, sequence_hashes
 
 _CELLS_PER_PRODUCT = 1 << 22
 

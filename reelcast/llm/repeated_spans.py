@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcast.arrays import ragged
 from reelcast.functions.columns import floor_div, total
-from reelcast.llm.batches import as_bytes, column_function, pack, ragged, run_starts, slices, struct_array, unpack
+from reelcast.llm.batches import as_bytes, column_function, pack, run_starts, slices, struct_array, unpack
 from reelcast.llm.documents import beside_texts
 from reelcast.llm.suffix_automaton import SuffixAutomaton, place_of
 from reelcast.llm.words import Words, sequence_hashes, shard_of, word_bounds

@@ -7,12 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelcast.llm.batches import as_bytes, ragged
+from reelcast.arrays import ragged, scramble
+from reelcast.llm.batches import as_bytes
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+# 2^64 over the golden ratio.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_count(text: Column | str) -> Column:
@@ -25,13 +26,6 @@ def single_spaced(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Spread unsigned 64-bit values evenly, one to one."""
-    values = (values ^ (values >> 30)) * _MIX_1
-    values = (values ^ (values >> 27)) * _MIX_2
-    return values ^ (values >> 31)
-
-
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     """Which of ``n_shards`` equal ranges holds each hash. Sorted hashes have sorted shards."""
     return ((hashes >> 32) * np.uint64(n_shards) >> 32).astype(np.int32)
