@@ -3,12 +3,10 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from reelcast.frames import small_table
 from reelcast.functions.columns import record, unfold
 from reelcast.operators.joins import lookup, measured
 from reelcast.sources.scratch import stage
@@ -38,14 +36,14 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str],
 def number_in_blocks(rows: DataFrame, block: Column, name: str) -> DataFrame:
     """Add ``name``, counting from 1, to rows that are in order already: by ``block``, and within each block.
 
-    A block must lie within one partition. Its rows are numbered there, and only one row per block is collected
-    and broadcast, to shift it to where it starts. The rows are staged, so no retry can number them differently.
+    A block must lie within one partition. Its rows are numbered there, and a running sum over one row per block
+    shifts it to where it starts. The rows are staged, so no retry can number them differently.
     """
     marked = stage(rows.withColumns({"block": block, name: F.monotonically_increasing_id()}))
-    blocks = sorted(marked.groupBy("block").agg(F.min(name).alias("first_id"), F.count("*").alias("size")).collect())
-    starts = accumulate((found.size for found in blocks), initial=1)
-    shifts = ({"block": found.block, "shift": start - found.first_id} for found, start in zip(blocks, starts))
-    shifted = marked.join(F.broadcast(small_table(rows.sparkSession, shifts, "block bigint, shift bigint")), "block")
+    blocks = marked.groupBy("block").agg(F.max(name).alias("last_id"), F.count("*").alias("size"))
+    last_place = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy("block"))
+    shifts = stage(blocks.select("block", (last_place - F.col("last_id")).alias("shift")))
+    shifted = lookup(marked, shifts, ["block"], is_hot=F.lit(False))
     return shifted.select(*rows.columns, (F.col(name) + F.col("shift")).alias(name))
 
 

@@ -15,6 +15,7 @@ from reelcast.frames import run_together, small_table
 from reelcast.models.artifacts import dated_folder
 from reelcast.models.holdout import Holdout, SplitSettings, better_type, split_features, train_and_record
 from reelcast.models.tracking import Run, Tracker
+from reelcast.sources.scratch import in_workspace
 from reelcast.sources.sinks import output_folder, publish_target
 from reelcast.sources.storage import Location
 from reelcast.sources.tables import read_dataset
@@ -57,6 +58,7 @@ def _record_winner(runs: Mapping[str, Run], folder: Location) -> str:
     return best
 
 
+@in_workspace
 def daily_training_run(
     spark: SparkSession,
     data_dir: str,

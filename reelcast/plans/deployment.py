@@ -23,7 +23,7 @@ from reelcast.models.store import ModelStore, as_stored, stored_model_row
 from reelcast.models.tracking import Tracker
 from reelcast.models.training import predict_by_part, scores_by_part
 from reelcast.sources.schemas import TABLE_SCHEMAS
-from reelcast.sources.scratch import workspace
+from reelcast.sources.scratch import in_workspace, workspace
 from reelcast.sources.sinks import output_folder, publish_target
 from reelcast.sources.storage import Location
 from reelcast.sources.tables import read_dataset, read_table
@@ -45,6 +45,7 @@ def _all_models(spark: SparkSession, data_dir: str, promoted: Location | None) -
     return ModelStore(given.union(added.join(given, "model_version", "anti")))
 
 
+@in_workspace
 def promote_new_model(
     spark: SparkSession,
     data_dir: str,

@@ -8,7 +8,7 @@ from reelcast.operators import profiling
 from reelcast.operators.features import dated_ratings, join_details, matched_ratings
 from reelcast.operators.joins import lookup
 from reelcast.sources.layouts import TOTALS_FILE
-from reelcast.sources.scratch import stage
+from reelcast.sources.scratch import in_workspace, stage
 from reelcast.sources.sinks import output_folder, save_tables
 from reelcast.sources.storage import Location
 from reelcast.sources.tables import read_dataset, read_table, read_tables
@@ -77,6 +77,7 @@ def filter_active_users(
     return activity.select("user_id", "n_ratings", "is_complete", "is_kept")
 
 
+@in_workspace
 def renumber_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number the rated users and movies consecutively from 1, as a released dataset has them.
 

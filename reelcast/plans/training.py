@@ -25,7 +25,7 @@ from reelcast.frames import small_table
 from reelcast.models.holdout import TEST_PART, Holdout, SplitSettings, better_type, split_features, train_and_record
 from reelcast.models.tracking import Tracker
 from reelcast.models.training import predict, with_pattern_predictions
-from reelcast.sources.scratch import stage, workspace
+from reelcast.sources.scratch import in_workspace, stage, workspace
 from reelcast.sources.sinks import output_folder, publish_target
 from reelcast.sources.storage import Location
 from reelcast.sources.tables import read_dataset
@@ -124,6 +124,7 @@ def _train_each_type(
     return results
 
 
+@in_workspace
 def train_both_models(
     spark: SparkSession,
     data_dir: str,

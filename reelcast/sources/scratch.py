@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,3 +75,14 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         finally:
             spark.conf.set(_FREE_SHUFFLE_FILES, earlier_setting)
             _open_workspace.reset(token)
+
+
+def in_workspace[Job: Callable](job: Job) -> Job:
+    """Run a job in a workspace of its own. Its result must be small, or read from its outputs."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with workspace(spark):
+            return job(spark, *arguments, **options)
+
+    return run
