@@ -49,7 +49,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     The null source comes last, and a null text has no words.
     """
-    return mix_sources(spread(docs, "doc_id"), word_count("text"), repeating_weights(docs, SOURCE_WEIGHTS))
+    return mix_sources(docs, word_count("text"), repeating_weights(docs, SOURCE_WEIGHTS))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -70,7 +70,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix as large as the corpus, with sources weighted 5, 2, 1 in turn and no document taken over 3 times."""
-    sizes = stage(read_documents(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sizes = stage(docs.select("doc_id", "source", word_count("text").alias("size")))
     mix = plan_mix(sizes, F.col("size"), repeating_weights(sizes, SOURCE_WEIGHTS), share=1.0, max_repeats=3)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mix.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
