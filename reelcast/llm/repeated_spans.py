@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from reelcast.arrays import ragged
 from reelcast.functions.columns import floor_div, total
 from reelcast.llm.batches import as_bytes, column_function, pack, run_starts, slices, struct_array, unpack
-from reelcast.llm.documents import beside_texts
 from reelcast.llm.suffix_automaton import SuffixAutomaton, place_of
 from reelcast.llm.words import Words, sequence_hashes, shard_of, word_bounds
 from reelcast.operators.joins import lookup
@@ -55,16 +54,14 @@ class Sharding:
 
 
 def _link_to_earliest(fingerprints: np.ndarray, doc_ids: np.ndarray, segments: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Which sightings aren't the earliest of their fingerprint, and the distinct links from those to the earliest."""
+    """Which sightings aren't the earliest of their fingerprint, and a link from each of those to the earliest."""
     order = fingerprints.argsort()
     sizes = np.diff(run_starts(fingerprints[order]), append=len(order))
     repeated = order[np.repeat(sizes > 1, sizes)]
     repeated = repeated[np.lexsort((segments[repeated], doc_ids[repeated], fingerprints[repeated]))]
     _, place = ragged(sizes[sizes > 1])
     later, earliest = repeated[place > 0], repeated[(np.arange(len(place)) - place)[place > 0]]
-    ends = pa.table([doc_ids[later], segments[later], doc_ids[earliest], segments[earliest]], names=list(_LINK_TYPES))
-    distinct = ends.group_by(list(_LINK_TYPES), use_threads=False).aggregate([])
-    return later, np.rec.fromarrays([distinct[name].to_numpy() for name in _LINK_TYPES], _LINK)
+    return later, np.rec.fromarrays([doc_ids[later], segments[later], doc_ids[earliest], segments[earliest]], _LINK)
 
 
 def _sightings(
@@ -81,6 +78,8 @@ def _sightings(
             segments = (starts // sharding.windows_per_segment).astype(np.int32)
             columns = fingerprints, docs["doc_id"].to_numpy()[rows], segments
             later, links = _link_to_earliest(*columns)
+            links = links[later.argsort()]
+            links = links[run_starts(links)]
             sent = np.delete(np.arange(len(rows)), later)
             by_bucket = np.sort(shard_of(fingerprints[sent], n_buckets).astype(np.int64) << 32 | sent)
             buckets, sent = (by_bucket >> 32).astype(np.int32), by_bucket & 0xFFFFFFFF
@@ -199,6 +198,11 @@ def _match(segments: DataFrame, min_words: int, sharding: Sharding) -> DataFrame
         automata.destroy()
 
 
+def _hashed(lists: DataFrame) -> DataFrame:
+    """Join per-document lists to the texts without sorting those. Lists compress too well to broadcast by file size."""
+    return lists.hint("shuffle_hash")
+
+
 def _find_spans(docs: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:
     """The ``spans``, perhaps overlapping, of each ``doc_id`` and ``text_hash`` that has any."""
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
@@ -206,7 +210,7 @@ def _find_spans(docs: DataFrame, min_words: int, sharding: Sharding) -> DataFram
         links = stage(_find_links(texts, min_words, sharding))
         route = F.struct("segment", "shard", "salt", "is_reference")
         routes = stage(_routes(links, sharding).groupBy("doc_id").agg(F.collect_set(route).alias("routes")))
-        needed = texts.join(beside_texts(routes), "doc_id").withColumn("text_hash", F.xxhash64("text"))
+        needed = texts.join(_hashed(routes), "doc_id").withColumn("text_hash", F.xxhash64("text"))
         segments = stage(needed.mapInArrow(partial(_cut_segments, min_words, sharding.windows_per_segment), _SEGMENTS))
         spans = _match(segments, min_words, sharding).groupBy("doc_id", "text_hash")
         return keep(spans.agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")))
@@ -248,7 +252,7 @@ def _cleaned(docs: DataFrame, min_words: int, sharding: Sharding) -> tuple[DataF
     """The rows, each whole in the column ``row``, and the expression for what becomes of their texts."""
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    spans = beside_texts(_find_spans(docs, min_words, sharding))
+    spans = _hashed(_find_spans(docs, min_words, sharding))
     text_hash = F.xxhash64("text").alias("text_hash")
     keyed = docs.select(F.col("doc_id").cast("bigint"), text_hash, F.struct("*").alias("row"))
     outcome = column_function(lambda: _clean, _CLEANED)("row.text", "spans")
