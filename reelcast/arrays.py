@@ -17,3 +17,8 @@ def ragged(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For rows of ``counts`` elements laid end to end: each element's row, and its place in that row."""
     rows = np.repeat(np.arange(len(counts)), counts)
     return rows, np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The flattened ``values`` at places that are known to be valid. Not checking them halves the time."""
+    return values.take(places, mode="wrap")

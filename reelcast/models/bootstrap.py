@@ -15,17 +15,17 @@ MAX_ROWS_DRAWN_SINGLY = 64
 
 # The chances of 0, 1, 2, ... draws of a row, as far as double precision can tell their sum from 1.
 _CHANCES = np.array([math.exp(-1) / math.factorial(n_draws) for n_draws in range(18)])
-_STEPS = (np.cumsum(_CHANCES[:-1]) * 2.0**64).astype(np.uint64)
+_STEPS = np.unique((np.cumsum(_CHANCES[:-1]) * 2.0**32).astype(np.uint32))
 _N_COMMON_STEPS = 4
 
 
 def sample_keys(seed: int, n_samples: int) -> np.ndarray:
     """One odd multiplier per sample, which turns a row's hash into that sample's random number."""
-    return np.random.default_rng(seed).integers(1 << 64, size=n_samples, dtype=np.uint64) | 1
+    return np.random.default_rng(seed).integers(1 << 32, size=n_samples, dtype=np.uint32) | 1
 
 
 def _poisson(uniform: np.ndarray) -> np.ndarray:
-    """Poisson(1) counts from evenly spread 64-bit numbers."""
+    """Poisson(1) counts from evenly spread 32-bit numbers."""
     draws = sum((uniform >= step).view(np.uint8) for step in _STEPS[:_N_COMMON_STEPS])
     rare = np.flatnonzero(draws == _N_COMMON_STEPS)
     draws[rare] = np.searchsorted(_STEPS, uniform[rare], "right")
@@ -45,14 +45,18 @@ class Bootstrap:
             self._large_draws[:, 0, place] = rows_by_draws @ np.arange(len(_CHANCES))
             self._large_draws[:, 1, place] = size - rows_by_draws[:, 0]
 
-        small_sizes = np.where(sizes > MAX_ROWS_DRAWN_SINGLY, 0, sizes)
-        self._pattern_of_row, row_nos = ragged(small_sizes)
-        self._row_hashes = scramble(hashes[self._pattern_of_row] + row_nos.astype(np.uint64))
+        # Most patterns have one row, so each one's first row comes first, and all further rows after those.
+        self._has_rows = sizes > 0
+        self._pattern_of_further, row_nos = ragged(np.where(sizes > MAX_ROWS_DRAWN_SINGLY, 0, sizes - self._has_rows))
+        further_hashes = hashes[self._pattern_of_further] + (row_nos + 1).astype(np.uint64)
+        self._row_hashes = (scramble(np.append(hashes, further_hashes)) >> 32).astype(np.uint32)
 
     def draws(self, sample_no: int) -> tuple[np.ndarray, np.ndarray]:
         """For each pattern, how many draws of the sample hit it, and how many different rows they hit."""
-        per_row = _poisson(self._row_hashes * self._keys[sample_no])
-        copies = np.bincount(self._pattern_of_row, per_row, self._n_patterns).astype(float, copy=False)
-        distinct = np.bincount(self._pattern_of_row, per_row > 0, self._n_patterns).astype(float, copy=False)
+        first, further = np.split(_poisson(self._row_hashes * self._keys[sample_no]), [self._n_patterns])
+        first *= self._has_rows
+        copies, distinct = first.astype(float), (first > 0).astype(float)
+        np.add.at(copies, self._pattern_of_further, further.astype(float))
+        np.add.at(distinct, self._pattern_of_further, (further > 0).astype(float))
         copies[self._large], distinct[self._large] = self._large_draws[sample_no]
         return copies, distinct

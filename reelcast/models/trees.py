@@ -5,6 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from reelcast.arrays import gather
 from reelcast.errors import MalformedInputError, TooLargeError
 
 # A little more than five forests of 200 complete trees of depth 15. Real trees are far from complete.
@@ -99,12 +100,12 @@ class SplitOutcomes:
         outcome = np.where(tree.feature == YEAR, always + np.searchsorted(self._ranks, tree.cut, "right"), by_feature)
         start = np.where(is_leaf, never, outcome) * self.n_rows
         left = np.where(is_leaf, np.arange(len(is_leaf)), tree.left)
-        node = np.zeros(len(rows), np.intp)
-        for _ in range(tree.depth):
-            place = start.take(node)
+        node = left[0] + gather(self._goes_right[start[0] :], rows)
+        for _ in range(1, tree.depth):
+            place = gather(start, node)
             place += rows
-            node = left.take(node)
-            node += self._goes_right.take(place)
+            node = gather(left, node)
+            node += gather(self._goes_right, place)
         return node
 
 
@@ -115,7 +116,7 @@ def mean_leaf_share(forest: Forest, years_scaled: np.ndarray, ones: np.ndarray,
     for first in range(0, len(year_ranks), size):
         block = SplitOutcomes(year_ranks[first : first + size], ones[:, first : first + size], n_features)
         rows = np.arange(block.n_rows)
-        sums.append(sum(shares.take(block.descend(tree, rows)) for tree, shares in zip(forest.trees, forest.shares)))
+        sums.append(sum(map(gather, forest.shares, (block.descend(tree, rows) for tree in forest.trees))))
     return np.concatenate(sums) / len(forest.trees)
 
 
