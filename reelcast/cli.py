@@ -64,10 +64,10 @@ def _options(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelcast", description="Engagement prediction for movie ratings, on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -79,14 +79,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job. The exit status is 0 if it succeeded, 1 if it refused its data, and 2 for a bad setting."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelcast").setLevel(logging.INFO)
     if "files_per_batch" in arguments:
         arguments.pace = Pace(arguments.files_per_batch, arguments.poll_seconds)
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     options = {parameter.name: getattr(arguments, parameter.name) for parameter in _options(job)}
     spark = build_session(arguments.master)
     try:
