@@ -54,7 +54,7 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
     """Each ``node`` that has an edge (``left``, ``right``) to another, with ``component``, the lowest it can reach.
 
-    Each round of contraction shrinks the graph by a constant factor, long chains included. Once it has at most
+    Each contraction shrinks the graph by a constant factor, long chains included. Once it has at most
     ``max_edges_in_task`` edges, one task finishes it. That number changes the plan, never the result.
     """
     with workspace(edges.sparkSession) as keep:

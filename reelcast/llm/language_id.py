@@ -28,7 +28,7 @@ N_FEATURES = 1 << FEATURE_BITS
 MAX_CENTROIDS = 2048
 
 _HASH_FACTOR = np.uint32(0x9E3779B1)
-_CLUSTERING_ROUNDS = 10
+_CLUSTERING_STEPS = 10
 _PREDICTION = "lang_pred string, score double, rejected boolean"
 
 
@@ -96,7 +96,7 @@ def _cluster(vectors: _Vectors, n_clusters: int) -> tuple[np.ndarray, float]:
     The breadth is measured with each text taken out of its own centroid, as a new text would meet it.
     """
     clusters = np.arange(len(vectors.sizes)) % n_clusters
-    for _ in range(_CLUSTERING_ROUNDS):
+    for _ in range(_CLUSTERING_STEPS):
         nearest = vectors.products(_unit(vectors.cluster_sums(clusters))).argmax(axis=1)
         clusters = np.unique(nearest, return_inverse=True)[1]
     sums = vectors.cluster_sums(clusters)
