@@ -145,7 +145,7 @@ def derivable_base_sets(files: DataFrame) -> DataFrame:
 def base_sets(files: DataFrame) -> DataFrame:
     """For each delivered test file, the lines of the rating file beside it less one equal line per test line.
 
-    A line with very many copies is written out in blocks, so no huge array is built.
+    A line with very many copies is written out in blocks that are spread over the tasks.
     """
     folders = measured(_folders_with_test_files(files).where("has_ratings").drop("has_ratings"))
     rows = good_rows(lookup(files, folders, FOLDER_KEY), RATING_FILE, *TEST_FILES.values())
@@ -155,12 +155,17 @@ def base_sets(files: DataFrame) -> DataFrame:
         for split in SPLITS
     )
     one, block_size = F.lit(1), F.lit(LINES_PER_BLOCK)
-    return (
+    blocks = (
         rows.groupBy(*_LINE_KEY, "splits")
         .agg(F.count_if(_is_rating_file()).alias("in_data"), *in_test)
         .select(*_LINE_KEY, unfold(left_over))
         .where("copies > 0")
         .withColumn("remaining", F.explode(F.sequence("copies", one, -block_size)))
+    )
+    is_hot, n_tasks = F.col("copies") > block_size, int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        blocks.where(~is_hot)
+        .union(blocks.where(is_hot).repartition(n_tasks, "split_name", "remaining"))
         .withColumn("copy_no", F.explode(F.sequence(one, F.least("remaining", block_size))))
         .select(*FOLDER_KEY, "split_name", *RATING_LAYOUT.fields)
     )
