@@ -15,7 +15,8 @@ MAX_ROWS_DRAWN_SINGLY = 64
 
 # The chances of 0, 1, 2, ... draws of a row, as far as double precision can tell their sum from 1.
 _CHANCES = np.array([math.exp(-1) / math.factorial(n_draws) for n_draws in range(18)])
-_STEPS = np.unique((np.cumsum(_CHANCES[:-1]) * 2.0**32).astype(np.uint32))
+# Where a 32-bit random number passes from one count to the next. It can't resolve the chance of over 13 draws.
+_STEPS = (np.cumsum(_CHANCES[:13]) * 2.0**32).astype(np.uint32)
 _N_COMMON_STEPS = 4
 
 
