@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reelcast.arrays import ragged
 from reelcast.functions.columns import floor_div, total
-from reelcast.llm.batches import as_bytes, column_function, pack, run_starts, slices, struct_array, unpack
+from reelcast.llm.batches import SLICE_BYTES, as_bytes, column_function, pack, run_starts, slices, struct_array, unpack
 from reelcast.llm.suffix_automaton import SuffixAutomaton, place_of
 from reelcast.llm.words import Words, sequence_hashes, shard_of, word_bounds
 from reelcast.operators.joins import lookup
@@ -46,7 +46,7 @@ class Sharding:
     """How the work is divided. These sizes bound each task's memory and never change the result."""
 
     windows_per_segment: int = 128
-    references_per_shard: int = 1024
+    references_per_shard: int = 512
     readers_per_task: int = 8192
     broadcast_shards: int = 2
     slice_bytes: int = 1 << 22
@@ -64,29 +64,29 @@ def _link_to_earliest(fingerprints: np.ndarray, doc_ids: np.ndarray, segments: n
     return later, np.rec.fromarrays([doc_ids[later], segments[later], doc_ids[earliest], segments[earliest]], _LINK)
 
 
-def _sightings(
-    min_words: int, sharding: Sharding, n_buckets: int, batches: Iterator[pa.RecordBatch]
+def _slice_by_slice(
+    compute: Callable[[pa.RecordBatch], pa.RecordBatch], n_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each slice's fingerprints by bucket. One that repeats within the slice is linked there and sent only once."""
-    for batch in batches:
-        for docs in map(batch.__getitem__, slices(batch["text"], sharding.slice_bytes)):
-            words = Words.of(docs["text"])
-            rows, starts = ragged(np.maximum(words.counts - min_words + 1, 0))
-            if not len(rows):
-                continue
-            fingerprints = sequence_hashes(words.hashes, min_words)[words.firsts[rows] + starts]
-            segments = (starts // sharding.windows_per_segment).astype(np.int32)
-            columns = fingerprints, docs["doc_id"].to_numpy()[rows], segments
-            later, links = _link_to_earliest(*columns)
-            links = links[later.argsort()]
-            links = links[run_starts(links)]
-            sent = np.delete(np.arange(len(rows)), later)
-            by_bucket = np.sort(shard_of(fingerprints[sent], n_buckets).astype(np.int64) << 32 | sent)
-            buckets, sent = (by_bucket >> 32).astype(np.int32), by_bucket & 0xFFFFFFFF
-            firsts = run_starts(buckets)
-            packed = {name: pack(column[sent], firsts) for name, column in zip(_SIGHTING_TYPES, columns)}
-            shares = np.arange(len(firsts)) * len(links) // len(firsts)
-            yield pa.record_batch({"bucket": buckets[firsts], **packed, "links": pack(links, shares)})
+    return (compute(batch[part]) for batch in batches for part in slices(batch["text"], n_bytes))
+
+
+def _sightings(min_words: int, stride: int, n_buckets: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+    """A slice's fingerprints by bucket. One that repeats within the slice is linked there and sent only once."""
+    words = Words.of(docs["text"])
+    rows, starts = ragged(np.maximum(words.counts - min_words + 1, 0))
+    fingerprints = sequence_hashes(words.hashes, min_words)[words.firsts[rows] + starts]
+    columns = fingerprints, docs["doc_id"].to_numpy()[rows], (starts // stride).astype(np.int32)
+    later, links = _link_to_earliest(*columns)
+    links = links[later.argsort()]
+    links = links[run_starts(links)]
+
+    sent = np.delete(np.arange(len(rows)), later)
+    by_bucket = np.sort(shard_of(fingerprints[sent], n_buckets).astype(np.int64) << 32 | sent)
+    buckets, sent = (by_bucket >> 32).astype(np.int32), by_bucket & 0xFFFFFFFF
+    firsts = run_starts(buckets)
+    packed = {name: pack(column[sent], firsts) for name, column in zip(_SIGHTING_TYPES, columns)}
+    shares = np.linspace(0, len(links), len(firsts), endpoint=False, dtype=np.int64)
+    return pa.record_batch({"bucket": buckets[firsts], **packed, "links": pack(links, shares)})
 
 
 def _links_of_bucket(bucket: pa.Table) -> pa.Table:
@@ -99,7 +99,8 @@ def _find_links(texts: DataFrame, min_words: int, sharding: Sharding) -> DataFra
     """For every window whose fingerprint was seen before, a link from its segment to one where it was seen."""
     (n_bytes,) = texts.agg(total(F.octet_length("text"))).first()
     n_buckets = n_bytes // sharding.text_bytes_per_bucket + 1
-    sightings = texts.mapInArrow(partial(_sightings, min_words, sharding, n_buckets), _SIGHTINGS)
+    sight = partial(_sightings, min_words, sharding.windows_per_segment, n_buckets)
+    sightings = texts.mapInArrow(partial(_slice_by_slice, sight, sharding.slice_bytes), _SIGHTINGS)
     return sightings.groupBy("bucket").applyInArrow(_links_of_bucket, _LINKS).distinct()
 
 
@@ -130,19 +131,17 @@ def _routes(links: DataFrame, sharding: Sharding) -> DataFrame:
     return readers.withColumn("is_reference", F.lit(False)).union(read)
 
 
-def _cut_segments(min_words: int, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_segments(min_words: int, stride: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     """One row for each of a document's ``routes``, with the hashes of that segment's words."""
-    for batch in batches:
-        for docs in map(batch.__getitem__, slices(batch["text"])):
-            words, routes = Words.of(docs["text"]), docs["routes"].flatten()
-            rows, _ = ragged(pc.list_value_length(docs["routes"]).to_numpy())
-            starts = routes.field("segment").to_numpy().astype(np.int64) * stride
-            sizes = np.clip(words.counts[rows] - starts, 0, stride + min_words - 1)
-            route_no, offset = ragged(sizes)
-            hashes = words.hashes[(words.firsts[rows] + starts)[route_no] + offset]
-            owners = {name: docs[name].take(rows) for name in ("doc_id", "text_hash")}
-            fields = dict(zip(routes.type.names, routes.flatten()))
-            yield pa.record_batch({**owners, **fields, "words": pack(hashes, np.cumsum(sizes) - sizes)})
+    words, routes = Words.of(docs["text"]), docs["routes"].flatten()
+    rows, _ = ragged(pc.list_value_length(docs["routes"]).to_numpy())
+    starts = routes.field("segment").to_numpy().astype(np.int64) * stride
+    sizes = np.clip(words.counts[rows] - starts, 0, stride + min_words - 1)
+    route_no, offset = ragged(sizes)
+    hashes = words.hashes[(words.firsts[rows] + starts)[route_no] + offset]
+    owners = {name: docs[name].take(rows) for name in ("doc_id", "text_hash")}
+    fields = dict(zip(routes.type.names, routes.flatten()))
+    return pa.record_batch({**owners, **fields, "words": pack(hashes, np.cumsum(sizes) - sizes)})
 
 
 def _passages(segments: pa.Table | pa.RecordBatch, stride: int) -> Iterator[tuple[int, list[int]]]:
@@ -211,7 +210,8 @@ def _find_spans(docs: DataFrame, min_words: int, sharding: Sharding) -> DataFram
         route = F.struct("segment", "shard", "salt", "is_reference")
         routes = stage(_routes(links, sharding).groupBy("doc_id").agg(F.collect_set(route).alias("routes")))
         needed = texts.join(_hashed(routes), "doc_id").withColumn("text_hash", F.xxhash64("text"))
-        segments = stage(needed.mapInArrow(partial(_cut_segments, min_words, sharding.windows_per_segment), _SEGMENTS))
+        cut = partial(_cut_segments, min_words, sharding.windows_per_segment)
+        segments = stage(needed.mapInArrow(partial(_slice_by_slice, cut, SLICE_BYTES), _SEGMENTS))
         spans = _match(segments, min_words, sharding).groupBy("doc_id", "text_hash")
         return keep(spans.agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")))
 

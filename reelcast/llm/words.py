@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelcast.arrays import ragged, scramble
-from reelcast.llm.batches import as_bytes
+from reelcast.llm.batches import as_bytes, slices
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -48,8 +48,12 @@ class Words(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> "Words":
-        """Hash every word, eight bytes at a time. ``fold_case`` lower-cases A to Z and nothing else."""
-        values = as_bytes(texts)
+        """Hash every word of one or more texts. ``fold_case`` lower-cases A to Z and nothing else."""
+        parts = (cls._of_slice(as_bytes(texts[part]), fold_case) for part in slices(texts))
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    @classmethod
+    def _of_slice(cls, values: list[bytes], fold_case: bool) -> "Words":
         joined = b" ".join(values) + b" " * 8
         joined = joined.lower() if fold_case else joined
         starts, ends = word_bounds(joined)
