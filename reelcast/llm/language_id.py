@@ -29,6 +29,7 @@ MAX_CENTROIDS = 2048
 
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _CLUSTERING_STEPS = 10
+_SAMPLE_SALTS = 64
 _PREDICTION = "lang_pred string, score double, rejected boolean"
 
 
@@ -127,11 +128,13 @@ class LanguageCentroids:
 
 
 def _sample(docs: DataFrame, texts_per_language: int) -> DataFrame:
-    """The distinct texts with the lowest hashes in each language. Only the hashes are ranked."""
+    """The distinct texts with the lowest hashes in each language. Only the hashes are ranked, under salts first."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = labelled.select("lang", F.xxhash64("text").alias("draw"), "text")
-    lowest = first_per_key(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], texts_per_language, "place")
-    return drawn.join(beside_texts(stage(lowest.drop("place"))), ["lang", "draw"], "semi").distinct()
+    lowest = drawn.select("lang", "draw").distinct()
+    for key in (["lang", F.pmod("draw", F.lit(_SAMPLE_SALTS))], ["lang"]):
+        lowest = first_per_key(lowest, key, ["draw"], texts_per_language, "place").drop("place")
+    return drawn.join(beside_texts(stage(lowest)), ["lang", "draw"], "semi").distinct()
 
 
 def _gram_lists() -> Callable[[pa.Array], pa.Array]:
