@@ -7,7 +7,7 @@ text. It tries the longest piece first, falls back to shorter ones, and steps ba
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import pairwise
 
 import ahocorasick
@@ -52,6 +52,23 @@ def _text_of(content: bytes) -> str:
         return re.sub("[\udc80-\udcff]", "�", content.decode(errors="surrogateescape"))
 
 
+def _word_pattern(pieces: Iterable[str]) -> str:
+    """A pattern that cuts a text only where no piece can lie across, so that its words are encoded and cached singly.
+
+    Characters form an alphabet if pieces connect them. A word is any spaces and then a run from one alphabet.
+    """
+    alphabets = []
+    for piece in pieces:
+        characters = set(piece.lstrip(" "))
+        if " " in characters:
+            return "(?s).+"
+        if len(piece.lstrip(" ")) > 1 and not any(characters <= alphabet for alphabet in alphabets):
+            joined = characters.union(*(alphabet for alphabet in alphabets if alphabet & characters))
+            alphabets = [joined, *(alphabet for alphabet in alphabets if not alphabet & characters)]
+    runs = (f"[{re.escape(''.join(sorted(alphabet)))}]+|" for alphabet in sorted(alphabets, key=len, reverse=True))
+    return f" *+(?:{''.join(runs)}[^ ])| +"
+
+
 class PieceEncoder:
     """Encodes texts to ids, packed as little-endian unsigned 32-bit integers."""
 
@@ -70,9 +87,7 @@ class PieceEncoder:
                 prefixes = (piece[:end] for end in range(len(piece) - 1, 1, -1))
                 self._shorter[piece] = next((prefix for prefix in prefixes if prefix in ids), piece[0])
         self._matcher.make_automaton()
-        # Unless a piece reaches from one word into the spaces after it, words can be encoded, and cached, singly.
-        spans_words = any(" " in piece.lstrip(" ") for piece in ids)
-        self._split = re.compile("(?s).+" if spans_words else " +[^ ]*|[^ ]+").findall
+        self._split = re.compile(_word_pattern(self._shorter)).findall
         self._compatible = _Cache(self._is_compatible)
         self._words = _Cache(self._encode_word)
 
