@@ -58,11 +58,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The ids are little-endian unsigned 32-bit integers. ``round_trips`` says whether they decode to the text again,
     a null counting as empty.
     """
-    model = PieceModel.load(spark)
-    encoded = spread(docs, "doc_id").withColumn("token_ids", tokenization.encode("text", model))
-    n_tokens = tokenization.id_count("token_ids").alias("n_tokens")
-    round_trips = tokenization.decode("token_ids", model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", "token_ids", n_tokens, round_trips.alias("round_trips"))
+    trip = tokenization.round_trip("text", PieceModel.load(spark))
+    return spread(docs, "doc_id").select(
+        *("doc_id", "lang", "source"),
+        trip["ids"].alias("token_ids"),
+        tokenization.id_count(trip["ids"]).alias("n_tokens"),
+        (trip["decoded"] == F.coalesce("text", F.lit(""))).alias("round_trips"),
+    )
 
 
 STAGES = [

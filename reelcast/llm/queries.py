@@ -34,13 +34,12 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and report digests by which a tokenized copy can be checked."""
-    model = PieceModel.load(spark, model_path)
-    encoded = read_documents(spark, data_dir).select("doc_id", tokenization.encode("text", model).alias("ids"))
-    return encoded.select(
+    trip = tokenization.round_trip("text", PieceModel.load(spark, model_path))
+    return read_documents(spark, data_dir).select(
         "doc_id",
-        tokenization.id_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenization.decode("ids", model), 256).alias("decoded_sha256"),
+        tokenization.id_count(trip["ids"]).alias("n_tokens"),
+        F.sha2(trip["ids"], 256).alias("ids_sha256"),
+        F.sha2(trip["decoded"], 256).alias("decoded_sha256"),
     )
 
 

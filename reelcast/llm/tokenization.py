@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelcast.llm.batches import as_bytes, column_function, unpack
+from reelcast.llm.batches import as_bytes, column_function, struct_array, unpack
 from reelcast.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
 CACHE_ENTRIES = 1 << 18
@@ -178,19 +178,18 @@ class PieceDecoder:
         return pa.array([text[skip:] for text, skip in zip(texts, skips)], pa.string())
 
 
+def _batch_encoder(model: PieceModel, add_begin: bool = True, add_end: bool = True) -> Callable[[pa.Array], pa.Array]:
+    encoder, begin, end = PieceEncoder(model), _packed(model.begin_id) * add_begin, _packed(model.end_id) * add_end
+    return lambda texts: pa.array([begin + encoder.encode(_text_of(text)) + end for text in as_bytes(texts)])
+
+
 def encode(text: Column | str, model: PieceModel, add_begin: bool = True, add_end: bool = True) -> Column:
     """The ids that the SentencePiece library gives a text, packed as little-endian unsigned 32-bit integers.
 
     A null counts as the empty text, which has only the begin and end ids. A text of any length is encoded whole,
     in time that is linear in it. Each row is encoded by itself, so repeated rows get the same ids.
     """
-    begin, end = _packed(model.begin_id) * add_begin, _packed(model.end_id) * add_end
-
-    def set_up() -> Callable[[pa.Array], pa.Array]:
-        encoder = PieceEncoder(model)
-        return lambda texts: pa.array([begin + encoder.encode(_text_of(text)) + end for text in as_bytes(texts)])
-
-    return column_function(set_up, "binary")(text)
+    return column_function(lambda: _batch_encoder(model, add_begin, add_end), "binary")(text)
 
 
 def decode(packed_ids: Column | str, model: PieceModel) -> Column:
@@ -201,6 +200,19 @@ def decode(packed_ids: Column | str, model: PieceModel) -> Column:
     return column_function(lambda: PieceDecoder(model).decode, "string")(packed_ids)
 
 
+def round_trip(text: Column | str, model: PieceModel) -> Column:
+    """A struct of what ``encode`` gives, ``ids``, and of what ``decode`` makes of those, ``decoded``.
+
+    Calling the two one after the other would take two Python processes for each task.
+    """
+
+    def set_up() -> Callable[[pa.Array], pa.Array]:
+        encode_batch, decoder = _batch_encoder(model), PieceDecoder(model)
+        return lambda texts: struct_array(ids=(ids := encode_batch(texts)), decoded=decoder.decode(ids))
+
+    return column_function(set_up, "ids binary, decoded string")(text)
+
+
 def id_count(packed_ids: Column | str) -> Column:
     return (F.octet_length(packed_ids) / _ID.itemsize).cast("bigint")
 
