@@ -25,9 +25,10 @@ from reelcast.sources.scratch import stage, workspace
 BLOCK_BYTES = 1 << 22
 TOKENS_PER_SHARD = 1 << 21
 
+_LARGE_COUNT = 255
 _BLOCKS = "doc_ids array<bigint>, is_training binary, n_tokens bigint, vocabulary binary, tokens binary"
-_REQUESTS = "shard int, block bigint, keys binary, counts binary"
-_REPLIES = "block bigint, shard int, counts binary, n_sightings bigint, n_distinct bigint"
+_REQUESTS = "shard int, block bigint, keys binary, counts binary, large_counts binary"
+_REPLIES = "block bigint, shard int, counts binary, large_counts binary, n_sightings bigint, n_distinct bigint"
 _SCORES = "doc_id bigint, is_training boolean, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
@@ -67,6 +68,21 @@ class _Block:
         return keys
 
 
+def _pack_counts(counts: np.ndarray, starts: np.ndarray) -> dict[str, pa.Array]:
+    """Nearly all counts fit a byte. The others are marked there, and listed in full beside them."""
+    is_large = counts >= _LARGE_COUNT
+    return {
+        "counts": pack(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), starts),
+        "large_counts": pack(counts[is_large].astype(np.int64), np.searchsorted(np.flatnonzero(is_large), starts)),
+    }
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    counts = unpack(rows["counts"], np.uint8).astype(np.int64)
+    counts[counts == _LARGE_COUNT] = unpack(rows["large_counts"], np.int64)
+    return counts
+
+
 def _requests(length: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's distinct keys in rising order, with their counts in its training texts, one row per shard."""
     for batch in batches:
@@ -83,12 +99,12 @@ def _requests(length: int, n_shards: int, batches: Iterator[pa.RecordBatch]) ->
                     "shard": shards[starts],
                     "block": np.full(len(starts), block_id),
                     "keys": pack(keys, starts),
-                    "counts": pack(counts.astype(np.uint32), starts),
+                    **_pack_counts(counts, starts),
                 }
             )
 
 
-def _corpus_counts(blocks: DataFrame, length: int, n_shards: int, count_type: np.dtype) -> DataFrame:
+def _corpus_counts(blocks: DataFrame, length: int, n_shards: int) -> DataFrame:
     """For each block and shard, the training counts of the block's n-grams in the whole corpus, in key order.
 
     Over all rows, ``n_sightings`` and ``n_distinct`` add up to the numbers of all and of distinct training n-grams.
@@ -96,14 +112,14 @@ def _corpus_counts(blocks: DataFrame, length: int, n_shards: int, count_type: np
 
     def add_up(requests: pa.Table) -> pa.Table:
         _, gram_nos = np.unique(unpack(requests["keys"], np.uint64), return_inverse=True)
-        totals = np.bincount(gram_nos, unpack(requests["counts"], np.uint32)).astype(count_type)
+        totals = np.bincount(gram_nos, _unpack_counts(requests)).astype(np.int64)
         sizes = pc.binary_length(requests["keys"]).to_numpy() // 8
         is_first = (np.arange(len(requests)) == 0).astype(np.int64)
         return pa.table(
             {
                 "block": requests["block"],
                 "shard": requests["shard"],
-                "counts": pack(totals[gram_nos], np.cumsum(sizes) - sizes),
+                **_pack_counts(totals[gram_nos], np.cumsum(sizes) - sizes),
                 "n_sightings": is_first * int(totals.sum()),
                 "n_distinct": is_first * int(np.count_nonzero(totals)),
             }
@@ -136,17 +152,17 @@ def score_documents(
         cut = texts.mapInArrow(partial(_cut_into_blocks, block_bytes), _BLOCKS)
         blocks = stage(cut.withColumn("block", F.monotonically_increasing_id()))
         (n_tokens,) = blocks.agg(total("n_tokens")).first()
-        n_shards, count_type = max(math.ceil(n_tokens / tokens_per_shard), 1), np.min_scalar_type(n_tokens)
+        n_shards = max(math.ceil(n_tokens / tokens_per_shard), 1)
         lengths = range(1, smoothing.order + 1)
-        replies = [stage(_corpus_counts(blocks, length, n_shards, count_type)) for length in lengths]
+        replies = [stage(_corpus_counts(blocks, length, n_shards)) for length in lengths]
         train_tokens, n_words = replies[0].agg(total("n_sightings"), total("n_distinct")).first()
 
         def score(row: pa.Table, answers: pa.Table) -> pa.Table:
             block = _Block(row)
 
             def grams(length: int) -> Grams:
-                counts = answers.filter(pc.equal(answers["length"], length)).sort_by("shard")["counts"]
-                return Grams(np.unique(block.keys(length), return_inverse=True)[1], unpack(counts, count_type))
+                counts = answers.filter(pc.equal(answers["length"], length)).sort_by("shard")
+                return Grams(np.unique(block.keys(length), return_inverse=True)[1], _unpack_counts(counts))
 
             singles = grams(1)
             counts = np.zeros_like(singles.counts, shape=block.tokens.max() + 1)
@@ -165,6 +181,6 @@ def score_documents(
                 }
             )
 
-        answers = reduce(DataFrame.union, replies).select("block", "length", "shard", "counts")
+        answers = reduce(DataFrame.union, replies).drop("n_sightings", "n_distinct")
         scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
         return keep(scores.withColumn("train_tokens", F.lit(train_tokens).cast("bigint")))
