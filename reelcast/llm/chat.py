@@ -38,15 +38,19 @@ class ChatTemplate:
         return F.concat(self._defused(message["content"]), F.lit(self.end))
 
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+def _in_parts(turns: DataFrame, max_turns: int, system_roles: Sequence[str]) -> DataFrame:
     """Add ``part``. Only dialogues over ``max_turns`` are numbered, by a sort that spreads each over many tasks."""
     long_ones = stage(turns.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id"))
     if long_ones.isEmpty():
         return turns.withColumn("part", F.lit(0).cast("bigint"))
     short, long = (lookup(turns, long_ones, ["conv_id"], how) for how in ("anti", "semi"))
+    n_before = F.col("place") - 1
     numbered = number_within(long.distinct(), "conv_id", ["turn"], "place")
-    parts = numbered.select("conv_id", "turn", floor_div(F.col("place") - 1, max_turns).alias("part"))
-    return parts.unionByName(short.withColumn("part", F.lit(0)))
+    parts = stage(numbered.withColumn("part", floor_div(n_before, max_turns)))
+    prompts = parts.where((n_before == 0) & F.col("turn.role").isin(*system_roles)).select("conv_id", "turn")
+    later_parts = parts.where((n_before > 0) & (n_before % max_turns == 0)).select("conv_id", "part")
+    reminders = lookup(later_parts, prompts, ["conv_id"])
+    return parts.select(reminders.columns).union(reminders).unionByName(short.withColumn("part", F.lit(0)))
 
 
 def _loss_spans(pieces: Column) -> Column:
@@ -74,7 +78,8 @@ def rotate_perspectives(
     ``conv_id``, ``part``, ``speaker``, ``messages`` (role, name, content, trained), their rendering ``text``, and its
     mask ``loss_spans``: where the speaker's contents and end markers lie, in characters from 0, ends excluded.
     A dialogue of over ``max_turns`` turns is rendered in consecutive parts, numbered from 0, each rotated over those
-    who speak in it. So no turn is left out, and no task holds an unbounded dialogue.
+    who speak in it. So no turn is left out, and no task holds an unbounded dialogue. A system message that opens the
+    dialogue opens each later part too, beside that part's own turns.
 
     Turns are ordered by number, nulls last, then by role and text. Repeated rows count once, a null text is empty,
     and no text is cut. A turn without a role is an unnamed user's in every perspective. Rows without a ``conv_id``,
@@ -86,7 +91,7 @@ def rotate_perspectives(
         is_unnumbered=F.isnull("turn"), number=F.col("turn"), role=F.col("role"), text=F.coalesce("text", F.lit(""))
     )
     turns = conversations.where(F.col("conv_id").isNotNull()).select("conv_id", turn.alias("turn"))
-    parts = _in_parts(turns, max_turns).groupBy("conv_id", "part")
+    parts = _in_parts(turns, max_turns, system_roles).groupBy("conv_id", "part")
     dialogues = parts.agg(F.sort_array(F.collect_set("turn")).alias("turns"))
     participants = F.filter(F.array_distinct("turns.role"), lambda role: role.isNotNull() & ~role.isin(*system_roles))
 

@@ -64,6 +64,20 @@ def test_a_long_dialogue_is_rendered_in_parts_and_loses_no_turn(spark, no_broadc
     assert [message["content"] for part in range(13) for message in parts[part]] == [row[3] for row in sorted(long)]
 
 
+def test_every_part_opens_with_the_system_prompt(spark):
+    rows = [(1, 0, "system", "Be kind."), *((1, turn, "al", f"t{turn}") for turn in range(1, 5))]
+    rows += [(2, 0, "bo", "hi"), (2, 1, "system", "aside"), (2, 2, "bo", "bye")]
+    examples = rotate_perspectives(turns_of(spark, rows), TEMPLATE, max_turns=2).toArrow().to_pylist()
+    assert {(row["conv_id"], row["part"]): [said["content"] for said in row["messages"]] for row in examples} == {
+        (1, 0): ["Be kind.", "t1"],
+        (1, 1): ["Be kind.", "t2", "t3"],
+        (1, 2): ["Be kind.", "t4"],
+        (2, 0): ["hi", "aside"],
+        (2, 1): ["bye"],
+    }
+    assert "Be kind.<e>" not in sum(map(trained, examples), [])
+
+
 def test_every_sample_turn_is_trained_on_exactly_once(spark, medium_data):
     examples = queries.chat_perspectives(spark, medium_data).toArrow().to_pylist()
     found = Counter((example["conv_id"], example["speaker"], text) for example in examples for text in trained(example))
