@@ -4,9 +4,11 @@
 2. The LSH forest names candidates. A *family* is a connected component of candidates.
 3. Links are confirmed on the full sets, between any two members of a family and not just between neighbours in a
    tree: a thousand edits of one text may each be linked to it and to none of the others. Tasks compare blocks of
-   bounded size and report one edge per document, never the pairs.
+   bounded size and report one edge per document, never the pairs. A large family of near copies is settled by
+   its most central member, and one of near misses, such as filled-in forms, by what each member holds alone.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -15,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelcast.functions.columns import floor_div
 from reelcast.llm.components import connected_components, lowest_reachable
 from reelcast.llm.documents import beside_texts
 from reelcast.llm.lsh_forest import Forest, candidate_pairs
@@ -38,22 +41,27 @@ class Nearness:
     block_bytes: int = 1 << 22
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.similarity <= 1:
+        if self.shingle_words < 1 or not 0 < self.limit <= 1:
             raise ValueError("shingle_words must be at least 1, and similarity above 0 and at most 1")
 
+    @property
+    def limit(self) -> Fraction:
+        """The similarity as a fraction, so that links are decided in whole numbers."""
+        return Fraction(self.similarity).limit_denominator(10**6)
+
 
 def _compare(tiles: DataFrame, nearness: Nearness) -> DataFrame:
     """Within each ``family`` and ``tile``, compare the rows marked ``is_probe`` with all rows.
 
     Each document gets the lowest id that it reaches there as ``root``, and its mean similarity as ``centrality``.
     """
-    least = Fraction(nearness.similarity).limit_denominator(10**6)
+    least = nearness.limit
 
     def compare(tile: pa.Table) -> pa.Table:
         shingles, sizes = shingle_sets(tile["text"], nearness.shingle_words)
         probes = np.flatnonzero(tile["is_probe"].to_numpy())
         shared = intersection_sizes(shingles, sizes, probes)
-        either = sizes[probes, None] + sizes - shared
+        either = np.maximum(sizes[probes, None] + sizes - shared, 1)
         ids, firsts, nodes = np.unique(tile["doc_id"].to_numpy(), return_index=True, return_inverse=True)
         probe_nos, others = np.nonzero(shared * least.denominator >= either * least.numerator)
         roots = lowest_reachable(len(ids), nodes[probes[probe_nos]], nodes[others])
@@ -80,32 +88,94 @@ def _every_block(n_blocks: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n_blocks) - 1))
 
 
+def _meet(probes: DataFrame, others: DataFrame, nearness: Nearness) -> DataFrame:
+    """Compare each block of a family's ``probes`` with each block of its ``others``."""
+    n_down, n_across = _block_counts(probes, nearness, "n_down"), _block_counts(others, nearness, "n_across")
+    grids = stage(n_down.join(n_across, "family"))
+
+    def dealt(side: DataFrame, down: Callable[[str], Column], across: Callable[[str], Column]) -> DataFrame:
+        placed = lookup(side, grids, ["family"]).withColumn("down", down("n_down"))
+        tile = F.col("down") * F.col("n_across") + F.col("across")
+        return placed.withColumn("across", across("n_across")).select("family", tile.alias("tile"), "doc_id", "text")
+
+    asking = dealt(probes, _own_block, _every_block).withColumn("is_probe", F.lit(True))
+    asked = dealt(others, _every_block, _own_block).withColumn("is_probe", F.lit(False))
+    return _compare(asking.union(asked), nearness)
+
+
+def _with_reach(members: DataFrame, nearness: Nearness) -> DataFrame:
+    """Add each member's ``size`` in shingles, and its ``reach``: the largest size that a set linked to it can have.
+
+    A link at similarity t needs t / (1 + t) of the two sizes in common, and a shingle that no other member of the
+    family holds can't be among those. A block sends each of its shingles once, however many members hold it.
+    """
+    key, least = ["doc_id", "text_hash"], nearness.limit
+
+    def count_holders(block: pa.Table) -> pa.Table:
+        shingles, sizes = shingle_sets(block["text"], nearness.shingle_words)
+        distinct, firsts, n_holders = np.unique(shingles.view(np.int64), return_index=True, return_counts=True)
+        holders = block.select(["family", *key]).take(np.repeat(np.arange(len(sizes)), sizes)[firsts])
+        return holders.append_column("shingle", [distinct]).append_column("n_holders", [n_holders])
+
+    members = members.withColumn("text_hash", F.xxhash64("text"))
+    schema = "family bigint, doc_id bigint, text_hash bigint, shingle bigint, n_holders bigint"
+    held = members.groupBy("family", "tile").applyInArrow(count_holders, schema).groupBy("family", "shingle")
+    shingles = held.agg(F.sum("n_holders").alias("n_holders"), *(F.min(name).alias(name) for name in key))
+    alone = stage(shingles.where(F.col("n_holders") == 1).groupBy(key).agg(F.count("*").alias("n_alone")))
+    sized = members.withColumn("size", sketch("text", nearness.shingle_words, n_hashes=1)["n_shingles"])
+    in_common = F.col("size") - F.zeroifnull("n_alone")
+    reach = floor_div(in_common * (least.numerator + least.denominator), least.numerator) - F.col("size")
+    return stage(sized.join(beside_texts(alone), key, "left").withColumn("reach", reach))
+
+
+def _within_reach(members: DataFrame, partners: DataFrame) -> DataFrame:
+    """The ``members`` whose size and reach don't rule out a link to all the ``partners`` in their family."""
+    extremes = stage(partners.groupBy("family").agg(F.min("size").alias("smallest"), F.max("reach").alias("farthest")))
+    is_possible = (F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("farthest"))
+    return lookup(members, extremes, ["family"]).where(is_possible).select(members.columns)
+
+
+def _links_of_strays(members: DataFrame, nearness: Nearness) -> DataFrame:
+    """The links of the members marked ``is_stray``. If they fill several blocks, most meetings are ruled out first.
+
+    The smaller end of a link always reaches its own size. So members that don't, as is usual for near misses, can't
+    be linked to each other, and meet only those that do.
+    """
+    is_stray, reaches_own_size = F.col("is_stray"), F.col("size") <= F.col("reach")
+    if _block_counts(members.where(is_stray), nearness, "n_blocks").where(F.col("n_blocks") > 1).isEmpty():
+        return _meet(members.where(is_stray), members, nearness)
+    members = _with_reach(members, nearness)
+
+    def meet(probes: DataFrame, others: DataFrame) -> DataFrame:
+        probes = _within_reach(probes, others)
+        return _meet(probes, _within_reach(others, probes), nearness)
+
+    of_plain_strays = meet(members.where(is_stray & reaches_own_size), members)
+    of_near_misses = meet(members.where(is_stray & ~reaches_own_size), members.where(~is_stray & reaches_own_size))
+    return of_plain_strays.union(of_near_misses)
+
+
 def _links_across_blocks(members: DataFrame, within: DataFrame, nearness: Nearness) -> DataFrame:
     """Finish the families that fill several blocks.
 
     Each one's most central member, its hub, joins all its blocks. Members that reach the hub are connected and
-    need not meet each other, which settles a large group of copies in linear time. The others meet every block.
+    need not meet each other, which settles a large group of copies in linear time. The others are strays.
     """
     central = within.groupBy("family").agg(F.max_by("doc_id", "centrality").alias("doc_id"))
     hubs = members.join(beside_texts(central), ["family", "doc_id"]).withColumn("tile", _every_block("n_blocks"))
     with_hubs = _compare(members.unionByName(hubs), nearness)
     hub_roots = with_hubs.join(central, ["family", "doc_id"]).select("family", "tile", "root")
-    apart = with_hubs.join(hub_roots, ["family", "tile", "root"], "anti").select("doc_id")
-    strays = stage(members.join(beside_texts(apart), "doc_id", "semi"))
+    apart = with_hubs.join(hub_roots, ["family", "tile", "root"], "anti")
+    strays = stage(apart.select("doc_id", F.lit(True).alias("is_stray")))
     if strays.isEmpty():
         return with_hubs
-
-    n_stray_blocks = stage(_block_counts(strays, nearness, "n_stray_blocks"))
-    probes = lookup(strays, n_stray_blocks, ["family"]).withColumn("stray_block", _own_block("n_stray_blocks"))
-    others = lookup(members, n_stray_blocks, ["family"]).withColumn("stray_block", _every_block("n_stray_blocks"))
-    tiles = probes.withColumn("tile", _every_block("n_blocks")).unionByName(others.withColumn("is_probe", F.lit(False)))
-    tile = F.col("stray_block") * F.col("n_blocks") + F.col("tile")
-    return with_hubs.union(_compare(tiles.withColumn("tile", tile), nearness))
+    marked = stage(members.join(beside_texts(strays), "doc_id", "left").fillna({"is_stray": False}))
+    return with_hubs.union(_links_of_strays(marked, nearness))
 
 
 def _confirmed_links(texts: DataFrame, families: DataFrame, nearness: Nearness) -> DataFrame:
     """Edges (``doc_id``, ``root``) that connect exactly the members that a chain of links connects."""
-    members = stage(texts.join(beside_texts(families), "doc_id")).withColumn("is_probe", F.lit(True))
+    members = stage(texts.join(beside_texts(families), "doc_id").distinct()).withColumn("is_probe", F.lit(True))
     large = stage(_block_counts(members, nearness, "n_blocks").where(F.col("n_blocks") > 1))
     members = lookup(members, large, ["family"], "left").withColumn("tile", F.zeroifnull(_own_block("n_blocks")))
     links = _compare(members, nearness)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelcast.llm import queries, queries_sql
+from reelcast.llm import near_duplicates, queries, queries_sql
 from reelcast.llm.components import connected_components
 from reelcast.llm.lsh_forest import Forest, candidate_pairs
 from reelcast.llm.minhash import sketch
@@ -91,6 +91,41 @@ def test_copies_stars_chains_and_near_misses(spark, nearness, no_broadcast):
     assert rows_of(found) == plain_groups(texts, nearness)
 
 
+@pytest.fixture
+def rows_compared(monkeypatch) -> list[int]:
+    """How many rows each pass of comparisons sends to its tasks."""
+    counts, compare = [], near_duplicates._compare
+
+    def counting(tiles, nearness):
+        counts.append(tiles.count())
+        return compare(tiles, nearness)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    return counts
+
+
+def test_many_filled_in_forms_take_linear_work_and_lose_no_link(spark, rows_compared):
+    rng, nearness = random.Random(5), Nearness(3, 0.85, block_bytes=100_000)
+    form = prose(rng, 172, 10**9)
+    # The blank form is linked to those with up to 30 more words, which is right on the limit.
+    texts = [f"{form} {prose(rng, n_words, 10**9)}" for n_words in [30] * 5 + [31] * 600]
+    texts += [form, *(edited(rng, text, 5) for text in texts[-4:])]
+    texts = dict(zip(rng.sample(range(10**12), len(texts)), texts))
+    found = group_near_duplicates(documents(spark, list(texts.items())), nearness)
+    assert rows_of(found) == plain_groups(texts, nearness)
+    assert sum(not kept for *_, kept in rows_of(found)) == 9
+    assert sum(rows_compared) < 4 * len(texts)
+
+
+def test_repeated_rows_are_compared_once_and_their_empty_texts_link_nothing(spark, rows_compared):
+    rng = random.Random(6)
+    text = prose(rng, 200)
+    rows = [(1, text)] * 500 + [(2, edited(rng, text, 7)), (1, ""), (2, None)]
+    found = group_near_duplicates(documents(spark, rows), Nearness(3, 0.85))
+    assert rows_of(found.groupBy("doc_id", "component_id").count()) == [(1, 1, 501), (2, 2, 2)]
+    assert rows_compared == [4]
+
+
 def test_a_similarity_right_on_the_limit_links_and_long_texts_count_whole(spark):
     words, long = [f"w{number}" for number in range(100)], prose(random.Random(4), 60_000, 10**9)
     texts = [words[:22], words[:19], words[30:71], words[30:65]]
