@@ -74,7 +74,7 @@ def rows_per_block(n_features: int, year_cuts: np.ndarray) -> int:
 
 
 class SplitOutcomes:
-    """Which way each row of a block goes at every possible split.
+    """Which way each row of a block goes at every possible split, as one bit, so that the table stays in cache.
 
     Only the features and years that occur in the block take up room. ``local_numbers`` gives each of those features
     a number from 1, and all others 0.
@@ -83,29 +83,33 @@ class SplitOutcomes:
     def __init__(self, year_ranks: np.ndarray, ones: np.ndarray, n_features: int):
         """``year_ranks`` counts the year cuts below each row's year, and ``ones`` is the rows' ``set_features``."""
         self.n_rows = len(year_ranks)
-        occurs = np.zeros(n_features, bool)
-        occurs[ones] = True
-        occurs[YEAR] = False
+        places = np.flatnonzero(ones > 0)
+        features = gather(ones, places)
+        occurs = np.bincount(features, minlength=n_features) > 0
         self.local_numbers = np.cumsum(occurs) * occurs
         self.n_local_features = np.count_nonzero(occurs) + 1
         self._ranks, local_ranks = np.unique(year_ranks, return_inverse=True)
         has_feature = np.zeros((self.n_local_features, self.n_rows), bool)
-        has_feature[self.local_numbers[ones], np.arange(self.n_rows)] = ones > 0
-        self._goes_right = np.vstack([has_feature, local_ranks >= np.arange(len(self._ranks) + 1)[:, None]]).ravel()
+        has_feature[self.local_numbers[features], places % self.n_rows] = True
+        is_later = local_ranks.astype(np.int32) >= np.arange(len(self._ranks) + 1, dtype=np.int32)[:, None]
+        self._goes_right = np.vstack([np.packbits(bits, axis=1, bitorder="little") for bits in (has_feature, is_later)])
 
     def descend(self, tree: Tree, rows: np.ndarray) -> np.ndarray:
         """The leaf that each of these ``rows`` reaches. A leaf leads back to itself."""
         is_leaf, never, always = tree.feature == LEAF, 0, self.n_local_features
         by_feature = np.where(tree.cut == 0, self.local_numbers[tree.feature], np.where(tree.cut < 0, always, never))
         outcome = np.where(tree.feature == YEAR, always + np.searchsorted(self._ranks, tree.cut, "right"), by_feature)
-        start = np.where(is_leaf, never, outcome) * self.n_rows
+        start = np.where(is_leaf, never, outcome) * self._goes_right.shape[1]
         left = np.where(is_leaf, np.arange(len(is_leaf)), tree.left)
-        node = left[0] + gather(self._goes_right[start[0] :], rows)
+        # Looking up costs more than arithmetic, so one number holds a node's left child and where its outcomes start.
+        steps, byte, bit = left << 32 | start, rows >> 3, 1 << (rows & 7).astype(np.uint8)
+        node = left[0] + (gather(self._goes_right, start[0] + byte) & bit != 0)
         for _ in range(1, tree.depth):
-            place = gather(start, node)
-            place += rows
-            node = gather(left, node)
-            node += gather(self._goes_right, place)
+            step = gather(steps, node)
+            np.right_shift(step, 32, out=node)
+            step &= 0xFFFFFFFF
+            step += byte
+            node += gather(self._goes_right, step) & bit != 0
         return node
 
 

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -14,6 +15,7 @@ from reelcast.errors import TooLargeError
 from reelcast.models import forest, patterns, splitting, trees
 from reelcast.models.artifacts import load_model
 from reelcast.models.bootstrap import Bootstrap, sample_keys
+from reelcast.models.encoder import USER_FEATURES
 from reelcast.plans.experiments import cross_validate_forest, export_forest_trees
 from reelcast.plans.features import build_feature_table, read_feature_vectors
 from reelcast.plans.training import train_random_forest
@@ -157,6 +159,42 @@ def test_folds_whose_forests_are_too_large_together_are_scored_in_groups(spark,
     assert_same_rows(cross_validate_forest(spark, awkward, k=7, params=FEW_TREES), together)
 
 
+@pytest.mark.parametrize("n_features", [12, 65, 400])
+def test_a_block_counts_what_a_walk_of_its_rows_counts(n_features):
+    random, n_rows, n_genres = np.random.default_rng(n_features), 1001, 3
+    params, cuts = ForestParams(max_depth=6, min_samples_leaf=1), np.arange(1990.5, 1996)
+    growth = splitting.Growth(params, [2], n_genres, n_features, cuts, sample_keys(42, 1))
+    values = np.zeros((n_rows, n_features), int)
+    values[:, : 1 + n_genres] = random.integers([len(cuts) + 1, 2, 2, 2], size=(n_rows, 1 + n_genres))
+    sizes = {"part": 3, "engagement": 2, "n": 80, "hash": 2**63}
+    columns = {name: random.integers(size, size=n_rows) for name, size in sizes.items()}
+    for name, numbers in zip(USER_FEATURES, np.array_split(np.arange(1 + n_genres, n_features), len(USER_FEATURES))):
+        columns[name] = random.choice(numbers, n_rows)
+        values[np.arange(n_rows), columns[name]] = 1
+    columns["genre_flags"] = ["".join(map(str, flags)) for flags in values[:, 1 : 1 + n_genres]]
+    block = splitting.PatternBlock(pa.record_batch(columns | {"release_year": 1990 + values[:, 0]}), growth)
+    copies, distinct = Bootstrap(columns["hash"], columns["n"], growth.sample_keys).draws(0)
+    label, is_used = columns["engagement"], columns["part"] != 2
+    row_tallies = np.column_stack([copies * (1 - label), copies * label, distinct]) * is_used[:, None]
+
+    tree, tallies, node_of = splitting.stump(), block.count_root(0)[None], np.zeros(n_rows, int)
+    while (frontier := splitting.open_level(0, tree, tallies, growth)).n_cells:
+        cells = np.zeros(frontier.n_cells)
+        block.count_into(cells, 0, tree, frontier)
+        expected = [
+            row_tallies[(node_of == node) & (values[:, feature] == value + 1)].sum(axis=0)
+            for node, candidates in zip(frontier.nodes, frontier.candidates)
+            for feature in candidates
+            for value in range(len(cuts) if feature == trees.YEAR else 1)
+        ]
+        np.testing.assert_array_equal(cells, np.concatenate(expected))
+        splits, tallies = splitting.split_level(frontier, cells, growth)
+        tree = splitting.grown(tree, splits)
+        for parent, feature, cut in zip(*splits):
+            node_of = np.where(node_of == parent, tree.left[parent] + (values[:, feature] > cut), node_of)
+    assert tree.depth == 6
+
+
 def test_every_node_draws_its_own_candidates():
     growth = splitting.Growth(ForestParams(), [None], 19, 104, np.array([1990.5]), sample_keys(42, 1))
     tree = splitting.stump()._replace(feature=np.zeros(20_000))
