@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.functions.columns import floor_div, record
+from reelcast.llm.piece_model import PieceModel
+from reelcast.llm.tokenization import encode_with_mask
 from reelcast.operators.joins import lookup
 from reelcast.operators.ranking import number_within
 from reelcast.sources.scratch import stage
@@ -111,3 +113,14 @@ def rotate_perspectives(
         .withColumns({"text": F.array_join(rendered, ""), "loss_spans": _loss_spans(F.col("pieces"))})
         .drop("pieces")
     )
+
+
+def tokenize_examples(examples: DataFrame, model: PieceModel) -> DataFrame:
+    """Add what a trainer reads to the result of ``rotate_perspectives``: ``token_ids`` and ``loss_mask``.
+
+    The ids are little-endian unsigned 32-bit integers, and the mask has a byte for each, 1 where the speaker talks.
+    A null text is empty, and null spans train nothing. Each row is encoded whole and by itself, an empty table gives
+    no rows, and columns that already have one of the two names are replaced.
+    """
+    encoded = encode_with_mask("text", "loss_spans", model)
+    return examples.withColumns({"token_ids": encoded["ids"], "loss_mask": encoded["mask"]})

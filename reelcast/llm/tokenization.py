@@ -213,6 +213,37 @@ def round_trip(text: Column | str, model: PieceModel) -> Column:
     return column_function(set_up, "ids binary, decoded string")(text)
 
 
+def encode_with_mask(text: Column | str, spans: Column | str, model: PieceModel) -> Column:
+    """A struct of what ``encode`` gives, ``ids``, and their ``mask``: a byte for each, 1 if it starts within a span.
+
+    ``spans`` is an array of ``start`` and ``end``, in characters from 0, ends excluded. They may overlap or run past
+    the text, and null ones mark nothing. The text is encoded whole, so the spans never change its ids. The begin and
+    end ids are never marked.
+    """
+
+    def set_up() -> Callable[[pa.Array, pa.Array], pa.Array]:
+        encode_batch, surfaces = _batch_encoder(model), list(map(model.surface, range(len(model.pieces))))
+        # A byte piece from inside a character starts none, and belongs to the one before it.
+        n_started = np.array([sum(byte & 0xC0 != 0x80 for byte in surface) for surface in surfaces])
+
+        def mask(packed: bytes, marked: list[dict | None] | None) -> bytes:
+            sizes = n_started[np.frombuffer(packed, _ID)[1:-1]]
+            places = np.maximum(np.cumsum(sizes) - np.maximum(sizes, 1) - model.adds_space, 0)
+            is_marked = np.zeros(len(places), bool)
+            for span in marked or ():
+                if span and None not in (bounds := [span["start"], span["end"]]):
+                    is_marked[slice(*np.searchsorted(places, bounds))] = True
+            return b"\0" + is_marked.tobytes() + b"\0"
+
+        def encode_and_mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
+            ids = encode_batch(texts)
+            return struct_array(ids=ids, mask=list(map(mask, as_bytes(ids), spans.to_pylist())))
+
+        return encode_and_mask
+
+    return column_function(set_up, "ids binary, mask binary")(text, spans)
+
+
 def id_count(packed_ids: Column | str) -> Column:
     return (F.octet_length(packed_ids) / _ID.itemsize).cast("bigint")
 

@@ -1,14 +1,25 @@
 """Rendering dialogues from each participant's side. All the turns here are made up."""
 
+import os
 from collections import Counter
 
+import numpy as np
+import pytest
+import sentencepiece
+
 from reelcast.llm import queries
-from reelcast.llm.chat import ChatTemplate, rotate_perspectives
+from reelcast.llm.chat import ChatTemplate, rotate_perspectives, tokenize_examples
+from reelcast.llm.piece_model import DEFAULT_MODEL_FILE, PieceModel
 from tests.llm.corpus import by_id, stored, table_of, with_clashing_columns
 
 TEMPLATE = ChatTemplate(begin="<b>", end="<e>", name_prefix=":")
 
 
+@pytest.fixture(scope="module")
+def library():
+    return sentencepiece.SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL_FILE}")
+
+
 def turns_of(spark, rows):
     return table_of(spark, rows, "conv_id bigint, turn bigint, role string, text string")
 
@@ -78,6 +89,27 @@ def test_every_part_opens_with_the_system_prompt(spark):
     assert "Be kind.<e>" not in sum(map(trained, examples), [])
 
 
+def test_the_token_mask_covers_exactly_what_the_speaker_says(spark, library):
+    said = [("system", "Süß 🦩"), ("al", "🦩 Tea?\n"), ("bo", "No  ▁thanks"), ("cy", None), ("al", "猫 " * 20_000)]
+    examples = rotate_perspectives(turns_of(spark, [(1, turn, *message) for turn, message in enumerate(said)]))
+    found = tokenize_examples(examples, PieceModel.load(spark)).toArrow().to_pylist()
+    assert len(found) == 3
+    for example in found:
+        ids, mask = np.frombuffer(example["token_ids"], "<u4"), np.frombuffer(example["loss_mask"], bool)
+        assert ids.tolist() == library.encode(example["text"], add_bos=True, add_eos=True)
+        assert library.decode(ids[mask].tolist()) == "".join(trained(example)).replace("▁", " ")
+
+
+def test_odd_examples_get_a_mask_as_long_as_their_ids(spark):
+    overlapping = [{"start": 1, "end": 3}, None, {"start": None, "end": 1}, {"start": 2, "end": 99}]
+    rows = [(1, None, overlapping, 0), (2, "a b c", None, 0), (3, "a b c", overlapping, 0)]
+    schema = "conv_id bigint, text string, loss_spans array<struct<start: int, end: int>>, loss_mask int"
+    model = PieceModel.load(spark)
+    found = by_id(tokenize_examples(table_of(spark, rows, schema), model), "conv_id")
+    assert [list(found[conv_id]["loss_mask"]) for conv_id in (1, 2, 3)] == [[0, 0], [0] * 5, [0, 0, 1, 1, 0]]
+    assert tokenize_examples(table_of(spark, [], schema), model).collect() == []
+
+
 def test_every_sample_turn_is_trained_on_exactly_once(spark, medium_data):
     examples = queries.chat_perspectives(spark, medium_data).toArrow().to_pylist()
     found = Counter((example["conv_id"], example["speaker"], text) for example in examples for text in trained(example))
