@@ -73,7 +73,7 @@ def land(rows: pa.Table, table: Path) -> None:
 
 
 def committed_rows(table: Path) -> list[dict]:
-    return [row for marker in table.glob("commit-*/_SUCCESS") for row in read_rows(marker.parent)]
+    return [row for marker in table.glob("commit-*/*/_SUCCESS") for row in read_rows(marker.parent)]
 
 
 def crash_after_commits(patch: pytest.MonkeyPatch, n_commits: int) -> None:
