@@ -23,9 +23,9 @@ class CommitTable:
 
     Nothing is rewritten or removed, so a stop at any moment leaves the last commit readable. With a ``key``,
     a commit holds only the rows that changed and the newest row of each key wins. Every ``SNAPSHOT_INTERVAL``
-    commits the whole table is written out, so a read never merges more commits than that. Without a key, that many
-    commits are compacted into one, that many of those again, and so on. With a ``bucket``, an integer that follows
-    from the key, commits are partitioned so that a read can skip buckets. There may be one writer at a time.
+    commits the whole table is written out, so a read never merges more commits than that. With a ``bucket``, an
+    integer that follows from the key, commits are partitioned so that a read can skip buckets. There may be one writer
+    at a time.
     """
 
     def __init__(
@@ -45,27 +45,23 @@ class CommitTable:
         described = json.loads((folder / _DESCRIPTION).read_bytes())
         return cls(folder, StructType.fromJson(described["schema"]), described["key"])
 
-    def _path(self, number: int) -> str | None:
-        """The folder of the attempt that completed this commit, if any did."""
-        return next((marker.parent.path for marker in self.folder.glob(f"commit-{number:010d}/*/_SUCCESS")), None)
+    def _paths(self, number: int | None = None) -> list[str]:
+        """The folder of every complete commit, or only of that of one number, for which no other is listed."""
+        markers = self.folder.glob(f"commit-{'*' if number is None else f'{number:010d}'}/*/_SUCCESS")
+        return list({marker.parent.parent.name: marker.parent.path for marker in markers}.values())
 
     def _n_commits(self) -> int:
-        """Commits have no gaps, so their number is found by doubling and halving, without listing them."""
+        """The first free number, found by doubling and halving."""
         bound = 1
-        while self._path(bound - 1):
+        while self._paths(bound - 1):
             bound *= 2
-        return bisect_left(range(bound - 1), True, bound // 2, key=lambda number: not self._path(number))
+        return bisect_left(range(bound - 1), True, bound // 2, key=lambda number: not self._paths(number))
 
-    def _first_held_by(self, number: int) -> int:
-        """The earliest commit whose rows this one takes over, or its own number."""
-        span = 1
-        while number and number % (span * SNAPSHOT_INTERVAL) == 0:
-            span *= SNAPSHOT_INTERVAL
-        return 0 if self.key and span > 1 else number + 1 - span
-
-    def _paths(self, first: int, end: int) -> list[str]:
-        """The fewest folders that hold the commits from ``first`` to just before ``end``."""
-        return [*self._paths(first, self._first_held_by(end - 1)), self._path(end - 1)] if first < end else []
+    def _current_paths(self) -> list[str]:
+        if not self.key:
+            return self._paths()
+        last = max(self._n_commits() - 1, 0)
+        return [path for number in range(last - last % SNAPSHOT_INTERVAL, last + 1) for path in self._paths(number)]
 
     def _scan(self, paths: list[str]) -> DataFrame:
         schema = StructType(list(self.schema.fields)).add("commit_no", "long").add("is_deleted", "boolean")
@@ -75,7 +71,7 @@ class CommitTable:
 
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
         """The table, or some buckets of it, as of its last complete commit. Later commits don't change these rows."""
-        paths = commits = self._paths(0, self._n_commits())
+        paths = commits = self._current_paths()
         if buckets is not None:
             pattern = f"bucket={{{','.join(map(str, buckets))}}}"
             paths = [found.path for path in commits for found in Location(self.folder.spark, path).glob(pattern)]
@@ -93,21 +89,20 @@ class CommitTable:
         Commits count from 0, and a stream passes its batch id as ``number``. A batch that was committed before a
         stop is only run again, which Spark needs to bring its state up to date, and not stored again.
         """
-        n_commits = self._n_commits()
-        number = n_commits if number is None else number
-        if number > n_commits:
-            raise MissingInputError(f"{self.folder} lacks commit {n_commits}, so it can't take commit {number}")
-        if number < n_commits:
+        if number is None:
+            number = self._n_commits()
+        elif self._paths(number):
             rows.write.format("noop").mode("append").save()
             return
+        elif self.key and number and not self._paths(number - 1):
+            raise MissingInputError(f"{self.folder} lacks commit {number - 1}, which commit {number} builds on")
         is_deleted = F.col("is_deleted") if "is_deleted" in rows.columns else F.lit(False).alias("is_deleted")
         rows = rows.select(*self.schema.names, F.lit(number).cast("bigint").alias("commit_no"), is_deleted)
         if number == 0:
             described = {"schema": self.schema.jsonValue(), "key": self.key}
             (self.folder / _DESCRIPTION).write_bytes(json.dumps(described).encode())
-        elif taken_over := self._paths(self._first_held_by(number), number):
-            rows = rows.unionByName(self._scan(taken_over))
-            rows = self._newest(rows) if self.key else rows
+        elif self.key and number % SNAPSHOT_INTERVAL == 0:
+            rows = self._newest(rows.unionByName(self._scan(self._current_paths())))
         writer = rows.write
         if self.bucket is not None:
             writer = rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket").write.partitionBy("bucket")
@@ -117,12 +112,12 @@ class CommitTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Commit those of ``rows`` that differ from the stored ones, and return the table."""
         rows = rows.select(*self.schema.names)
-        self.commit(rows.subtract(self.read()) if self._path(0) else rows)
+        self.commit(rows.subtract(self.read()) if self._paths(0) else rows)
         return self.read()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the table hold exactly ``rows``, by committing what differs and deleting other keys, and return it."""
         rows, stored = rows.select(*self.schema.names), self.read()
         vanished = stored.select(self.key).subtract(rows.select(self.key)).withColumn("is_deleted", F.lit(True))
-        self.commit(rows.subtract(stored).unionByName(vanished, allowMissingColumns=True) if self._path(0) else rows)
+        self.commit(rows.subtract(stored).unionByName(vanished, allowMissingColumns=True) if self._paths(0) else rows)
         return self.read()

@@ -129,20 +129,9 @@ def test_a_keyed_table_keeps_the_newest_row_across_snapshots(spark, output, monk
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
-def test_appended_commits_are_compacted_in_tiers_and_keep_every_copy(spark, output, monkeypatch):
-    monkeypatch.setattr(commit_table, "SNAPSHOT_INTERVAL", 2)
-    table, n_folders = CommitTable(Location(spark, output), "key string, value int"), []
-    for number in range(9):
-        table.commit(pairs(spark, a=number // 2))
-        assert sorted(rows_of(table.read())) == [("a", earlier // 2) for earlier in range(number + 1)]
-        n_folders.append(len({Path(file).parent for file in table.read().inputFiles()}))
-    assert n_folders == [1, 2, 2, 3, 2, 3, 3, 4, 2]
-
-
-@pytest.mark.parametrize("key", [[], ["key"]])
-def test_a_read_looks_at_few_of_many_commits(spark, output, monkeypatch, key):
+def test_a_keyed_table_looks_at_few_of_many_commits(spark, output, monkeypatch):
     write_tree(output, {f"commit-{number:010d}/empty/_SUCCESS": "" for number in range(2050)})
-    table = CommitTable(Location(spark, output), "key string, value int", key)
+    table = CommitTable(Location(spark, output), "key string, value int", ["key"])
     table.commit(pairs(spark, a=1), 2050)
     glob, patterns = Location.glob, []
     monkeypatch.setattr(Location, "glob", lambda folder, pattern: patterns.append(pattern) or glob(folder, pattern))
@@ -150,9 +139,9 @@ def test_a_read_looks_at_few_of_many_commits(spark, output, monkeypatch, key):
     assert len(patterns) < 40 and not any("*" in pattern.partition("/")[0] for pattern in patterns)
 
 
-def test_a_commit_that_would_leave_a_gap_is_refused(spark, output):
+def test_an_upsert_that_would_leave_a_gap_is_refused(spark, output):
     with pytest.raises(MissingInputError, match="lacks commit 0"):
-        CommitTable(Location(spark, output), "key string, value int").commit(pairs(spark, a=1), 1)
+        CommitTable(Location(spark, output), "key string, value int", ["key"]).commit(pairs(spark, a=1), 1)
 
 
 def test_a_commit_counts_once_and_only_if_it_finished(spark, output):
