@@ -5,7 +5,7 @@ a common prefix is a subtree. All trees are one range sort, which spreads even a
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from reelcast.llm.batches import column_function, unpack
 from reelcast.sources.scratch import stage
 
-_FINDINGS = "left bigint, right bigint, seam int, label binary, doc_id bigint"
+_FINDINGS = "left bigint, right bigint, crowded bigint, doc_id bigint, seam int, label binary"
 _ARROW_FINDINGS = pa.schema(
-    {"left": pa.int64(), "right": pa.int64(), "seam": pa.int32(), "label": pa.binary(), "doc_id": pa.int64()}
+    dict.fromkeys(["left", "right", "crowded", "doc_id"], pa.int64()) | {"seam": pa.int32(), "label": pa.binary()}
 )
 
 
@@ -31,6 +31,9 @@ class Forest:
 
     A row's region is its shallowest subtree, from ``min_depth`` down, that has at most ``region_size`` rows. With
     the defaults, two sets of similarity 0.8 fail to share a prefix of ``min_depth`` three times in a million.
+
+    A row is *crowded* if its subtree at ``min_depth`` is too large to be a region. The forest names only some of such
+    a row's partners, and those that it leaves out are crowded too.
     """
 
     n_trees: int = 32
@@ -52,8 +55,8 @@ class Forest:
         """How many hashes sets of this similarity agree in, less five standard deviations."""
         return self.n_hashes * similarity - 5 * math.sqrt(self.n_hashes * similarity * (1 - similarity))
 
-    def neighbours(self, rows: pa.Table) -> pa.Table:
-        """Pair sorted ``rows`` with the others of their region, and with the next row if it shares ``min_depth``."""
+    def _depths(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The depth that each of the sorted ``rows`` shares with the next, and the depth of each one's region."""
         labels = rows["label"].combine_chunks().cast(pa.binary(self.max_depth + 1))
         labels = np.frombuffer(labels.buffers()[1], np.uint8, len(rows) * labels.type.byte_width).reshape(len(rows), -1)
         differs = labels[1:] != labels[:-1]
@@ -62,7 +65,16 @@ class Forest:
         padded = np.pad(to_next, self.region_size, constant_values=-1)
         overfull = sliding_window_view(padded, self.region_size).T.min(axis=0)
         depths = np.maximum(sliding_window_view(overfull, self.region_size + 1).T.max(axis=0) + 1, self.min_depth)
+        return to_next, depths
+
+    def crowded(self, rows: pa.Table) -> pa.Table:
+        """The ids of those of the sorted ``rows`` that share ``min_depth`` with ``region_size`` others or more."""
+        _, depths = self._depths(rows)
+        return pa.table({"crowded": np.unique(rows["doc_id"].to_numpy()[depths > self.min_depth])})
 
+    def neighbours(self, rows: pa.Table) -> pa.Table:
+        """Pair sorted ``rows`` with the others of their region, and with the next row if it shares ``min_depth``."""
+        to_next, depths = self._depths(rows)
         ids = rows["doc_id"].to_numpy()
         left, right, common = [], [], to_next
         for distance in range(1, self.region_size):
@@ -79,14 +91,21 @@ def _findings(part: pa.Table) -> list[pa.RecordBatch]:
 
 
 def _scan_range(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs within one range of the sorted rows, and the rows at its two ends, marked with their seams."""
+    """The pairs and crowded rows within one range of the sorted rows, and its two ends, marked with their seams.
+
+    A region can span several short ranges, so the head goes to as many earlier seams as a region has rows.
+    """
     head = tail = None
     for batch in batches:
         rows = pa.Table.from_batches([*(tail.to_batches() if tail else []), batch])
-        yield from _findings(forest.neighbours(rows))
-        head, tail = head or rows[: forest.region_size + 1], rows[-forest.region_size - 1 :]
+        yield from _findings(forest.neighbours(rows)) + _findings(forest.crowded(rows))
+        if not head or len(head) <= forest.region_size:
+            head = rows[: forest.region_size + 1]
+        tail = rows[-forest.region_size - 1 :]
     if head:
-        for seam, rows in enumerate((head, tail), TaskContext.get().partitionId()):
+        range_no = TaskContext.get().partitionId()
+        for seam in range(max(range_no - forest.region_size, 0) + 1, range_no + 2):
+            rows = head if seam <= range_no else tail
             yield from _findings(rows.append_column("seam", pa.array([seam] * len(rows), pa.int32())))
 
 
@@ -94,10 +113,16 @@ def _agreement(ours: pa.Array, theirs: pa.Array) -> pa.Array:
     return pa.array((unpack(ours, np.uint8) == unpack(theirs, np.uint8)).reshape(len(ours), -1).sum(axis=1))
 
 
-def candidate_pairs(signatures: DataFrame, similarity: float, forest: Forest) -> DataFrame:
+def candidate_pairs(
+    signatures: DataFrame,
+    similarity: float,
+    forest: Forest,
+    pair_crowded: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The neighbours (``left``, ``right``) in any tree whose whole signatures don't rule out ``similarity``.
 
-    ``signatures`` has ``doc_id`` and ``signature``, and is read several times.
+    ``signatures`` has ``doc_id`` and ``signature``, and is read several times. ``pair_crowded`` is given the
+    ``doc_id`` of the rows that are crowded in any tree, if there are some, and its pairs are added as they are.
     """
     twice = F.concat("signature", "signature")
     labels = (
@@ -108,12 +133,18 @@ def candidate_pairs(signatures: DataFrame, similarity: float, forest: Forest) ->
     findings = stage(rows.orderBy("label", "doc_id").mapInArrow(partial(_scan_range, forest), _FINDINGS))
 
     def across_seam(rows: pa.Table) -> pa.Table:
-        return forest.neighbours(rows.sort_by([("label", "ascending"), ("doc_id", "ascending")]))
+        rows = rows.sort_by([("label", "ascending"), ("doc_id", "ascending")])[: 2 * (forest.region_size + 1)]
+        found = _findings(forest.neighbours(rows)) + _findings(forest.crowded(rows))
+        return pa.Table.from_batches(found, _ARROW_FINDINGS)
 
     seams = findings.where(F.col("seam").isNotNull()).groupBy("seam")
-    within = findings.where(F.col("seam").isNull()).select("left", "right")
-    pairs = within.union(seams.applyInArrow(across_seam, "left bigint, right bigint")).distinct()
+    findings = findings.union(seams.applyInArrow(across_seam, _FINDINGS))
+    pairs = findings.where(F.col("left").isNotNull()).select("left", "right").distinct()
     for end in ("left", "right"):
         pairs = pairs.join(signatures.select(F.col("doc_id").alias(end), F.col("signature").alias(f"of_{end}")), end)
     agreement = column_function(lambda: _agreement, "bigint")("of_left", "of_right")
-    return pairs.where(agreement >= forest.min_agreement(similarity)).select("left", "right")
+    pairs = pairs.where(agreement >= forest.min_agreement(similarity)).select("left", "right")
+    if pair_crowded is None:
+        return pairs
+    crowded = stage(findings.select(F.col("crowded").alias("doc_id")).dropna().distinct())
+    return pairs if crowded.isEmpty() else pairs.union(pair_crowded(crowded))

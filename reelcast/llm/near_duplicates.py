@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents, by the Jaccard similarity of their word shingles.
 
 1. Documents with the same set are reduced to one, so exact copies cost no more than an aggregation.
-2. The LSH forest names candidates. A *family* is a connected component of candidates.
+2. The LSH forest names candidates. Where a subtree is too crowded to pair all its rows, as under a common passage,
+   their rarest shingles name them, which loses no link. A *family* is a connected component of candidates.
 3. Links are confirmed on the full sets, between any two members of a family and not just between neighbours in a
    tree: a thousand edits of one text may each be linked to it and to none of the others. Tasks compare blocks of
    bounded size and report one edge per document, never the pairs. A large family of near copies is settled by
@@ -11,10 +12,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcast.functions.columns import floor_div
@@ -184,12 +187,64 @@ def _confirmed_links(texts: DataFrame, families: DataFrame, nearness: Nearness)
     return links.select("doc_id", "root")
 
 
+def _rarest_shingles(crowd: DataFrame, nearness: Nearness) -> DataFrame:
+    """Each ``shingle`` of a text that can be the rarest it shares with a linked text of the ``crowd``.
+
+    All texts order their shingles alike, by number of holders and then by hash. A link at similarity t needs t of a
+    text's ``size`` from the first shared shingle on, and what is left from there bounds the other's size: ``reach``.
+    """
+    least = nearness.limit
+
+    def count_holders(block: pa.Table) -> pa.Table:
+        shingles, _ = shingle_sets(block["text"], nearness.shingle_words)
+        distinct, n_holders = np.unique(shingles.view(np.int64), return_counts=True)
+        block_nos = pa.repeat(block["block"][0], len(distinct))
+        return pa.table({"block": block_nos, "shingle": distinct, "n_holders": n_holders})
+
+    def pick(block: pa.Table, shared: pa.Table) -> pa.Table:
+        shingles, sizes = shingle_sets(block["text"], nearness.shingle_words)
+        shingles, rows = shingles.view(np.int64), np.repeat(np.arange(len(sizes)), sizes)
+        n_holders = shared["n_holders"].take(pc.index_in(shingles, shared["shingle"])).fill_null(1).to_numpy()
+        # The sort is stable, and each text's shingles are in order of their hashes already.
+        order = np.lexsort((n_holders, rows))
+        size, n_left = sizes[rows], np.cumsum(sizes)[rows] - np.arange(len(rows))
+        reach = n_left * (least.numerator + least.denominator) // least.numerator - size
+        ids = block["doc_id"].to_numpy()[rows]
+        found = pa.table({"doc_id": ids, "shingle": shingles[order], "size": size, "reach": reach})
+        return found.filter((n_holders[order] > 1) & (n_left * least.denominator >= size * least.numerator))
+
+    n_blocks = _block_counts(crowd.withColumn("family", F.lit(0)), nearness, "n_blocks").first()["n_blocks"]
+    n_tasks = int(crowd.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = crowd.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
+    blocks = placed.repartition(n_tasks, "block").groupBy("block")
+    held = blocks.applyInArrow(count_holders, "block bigint, shingle bigint, n_holders bigint")
+    # A block sends each of its shingles once, so the window of the most common one has a row per block.
+    counted = held.withColumn("n_holders", F.sum("n_holders").over(Window.partitionBy("shingle")))
+    shared = counted.where(F.col("n_holders") > 1).repartition(n_tasks, "block").groupBy("block")
+    return stage(blocks.cogroup(shared).applyInArrow(pick, "doc_id bigint, shingle bigint, size bigint, reach bigint"))
+
+
+def _crowd_candidates(texts: DataFrame, nearness: Nearness, crowded: DataFrame) -> DataFrame:
+    """Edges (``left``, ``right``) that put any two linked documents among the ``crowded`` into one family.
+
+    Both ends of a link reach each other's size at the rarest shingle they share, so the smaller reaches its own. The
+    holders within reach of such texts are all tied to one of them: an edge per holder, never one per pair.
+    """
+    with workspace(texts.sparkSession) as keep:
+        holders = _rarest_shingles(stage(texts.join(beside_texts(crowded), "doc_id").distinct()), nearness)
+        summary = F.min("doc_id").alias("left"), F.min("size").alias("smallest"), F.max("reach").alias("farthest")
+        anchors = stage(holders.where(F.col("size") <= F.col("reach")).groupBy("shingle").agg(*summary))
+        is_possible = (F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("farthest"))
+        tied = lookup(holders, anchors, ["shingle"]).where(is_possible)
+        return keep(tied.select("left", F.col("doc_id").alias("right")).distinct())
+
+
 def group_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that links lead to) and ``kept``.
 
     Shingles are taken from the whole ``text``, with A to Z lower-cased; a text shorter than a shingle is one. A
-    similarity right on the limit is a link. No link is ever assumed, and one is missed only if the forest puts its
-    two ends into different families.
+    similarity right on the limit is a link. No link is ever assumed, and one is missed only if the signatures of
+    its two ends happen to share no tree's prefix or to agree far too little, whatever other documents there are.
 
     A null or wordless text has no shingles and no links. A row without an id has no links and no component, and is
     kept. Rows that repeat an id are one document with the links of them all. An empty table gives no rows, and
@@ -205,7 +260,8 @@ def group_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> D
         copied = stage(sets.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("root")))
         same_sets = lookup(linkable.select("doc_id", "digest"), copied, ["digest"]).select("doc_id", "root")
 
-        families = connected_components(candidate_pairs(sets, nearness.similarity, nearness.forest))
+        pair_crowded = partial(_crowd_candidates, texts, nearness)
+        families = connected_components(candidate_pairs(sets, nearness.similarity, nearness.forest, pair_crowded))
         links = _confirmed_links(texts, families.toDF("doc_id", "family"), nearness)
         components = connected_components(links.union(same_sets).toDF("left", "right")).toDF("doc_id", "component")
         grouped = sketches.select("doc_id", "n_shingles").join(components, "doc_id", "left")

@@ -117,6 +117,29 @@ def test_many_filled_in_forms_take_linear_work_and_lose_no_link(spark, rows_comp
     assert sum(rows_compared) < 4 * len(texts)
 
 
+def test_a_near_pair_is_found_in_a_crowd_that_shares_only_a_passage(spark, rows_compared, no_broadcast):
+    # Shallow trees are as overfull with a thousand texts as deep ones are with hundreds of thousands.
+    rng, nearness = random.Random(7), Nearness(forest=Forest(80, 2, 2), block_bytes=100_000)
+    passage = prose(rng, 60, 10**9)
+    crowd = [f"{passage} {prose(rng, 37, 10**9)}" for _ in range(900)]
+    # These two have 56 of 70 shingles in common, which is right on the limit.
+    first, last = (f"{passage} {prose(rng, n_words, 10**9)}" for n_words in (5, 9))
+    texts = dict(enumerate([first, *crowd, *(f"{text} more" for text in crowd[:100]), last]))
+    found = rows_of(group_near_duplicates(documents(spark, list(texts.items())), nearness))
+    assert found[-1] == (1001, 65, 0, False)
+    assert found == plain_groups(texts, nearness)
+    assert sum(rows_compared) < len(texts)
+
+
+def test_regions_and_crowds_are_whole_across_short_ranges(spark, fixed_partitions):
+    rows = [(doc_id, b"full" if doc_id < 8 else b"over") for doc_id in range(17)]
+    signatures = table_of(spark, rows, "doc_id bigint, signature binary")
+    found = candidate_pairs(signatures, 0.8, Forest(1, 4, 4), lambda crowded: crowded.selectExpr("-1L", "doc_id"))
+    found = rows_of(found)
+    assert [right for left, right in found if left == -1] == list(range(8, 17))
+    assert [pair for pair in found if pair[1] < 8] == list(combinations(range(8), 2))
+
+
 def test_repeated_rows_are_compared_once_and_their_empty_texts_link_nothing(spark, rows_compared):
     rng = random.Random(6)
     text = prose(rng, 200)
