@@ -40,8 +40,11 @@ class ChatTemplate:
         return F.concat(self._defused(message["content"]), F.lit(self.end))
 
 
-def _in_parts(turns: DataFrame, max_turns: int, system_roles: Sequence[str]) -> DataFrame:
-    """Add ``part``. Only dialogues over ``max_turns`` are numbered, by a sort that spreads each over many tasks."""
+def _in_parts(turns: DataFrame, max_turns: int, overlap_turns: int, system_roles: Sequence[str]) -> DataFrame:
+    """Add ``part``, and repeat turns, marked ``is_context``, in the later parts that open with them.
+
+    Only dialogues over ``max_turns`` are numbered, by a sort that spreads each over many tasks.
+    """
     long_ones = stage(turns.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id"))
     if long_ones.isEmpty():
         return turns.withColumn("part", F.lit(0).cast("bigint"))
@@ -49,10 +52,13 @@ def _in_parts(turns: DataFrame, max_turns: int, system_roles: Sequence[str]) ->
     n_before = F.col("place") - 1
     numbered = number_within(long.distinct(), "conv_id", ["turn"], "place")
     parts = stage(numbered.withColumn("part", floor_div(n_before, max_turns)))
-    prompts = parts.where((n_before == 0) & F.col("turn.role").isin(*system_roles)).select("conv_id", "turn")
-    later_parts = parts.where((n_before > 0) & (n_before % max_turns == 0)).select("conv_id", "part")
-    reminders = lookup(later_parts, prompts, ["conv_id"])
-    return parts.select(reminders.columns).union(reminders).unionByName(short.withColumn("part", F.lit(0)))
+    last_parts = stage(parts.groupBy("conv_id").agg(F.max("part").alias("last_part")))
+    is_system, is_recent = F.col("turn.role").isin(*system_roles), n_before % max_turns >= max_turns - overlap_turns
+    next_part, last_part = F.col("part") + 1, F.col("last_part")
+    carried = lookup(parts.where(is_system | is_recent), last_parts, ["conv_id"]).where(next_part <= last_part)
+    opened = F.explode(F.sequence(next_part, F.when(is_system, last_part).otherwise(next_part))).alias("part")
+    context = carried.select("conv_id", opened, F.col("turn").withField("is_context", F.lit(True)).alias("turn"))
+    return parts.select(context.columns).union(context).unionByName(short.withColumn("part", F.lit(0)))
 
 
 def _loss_spans(pieces: Column) -> Column:
@@ -73,6 +79,7 @@ def rotate_perspectives(
     template: ChatTemplate = ChatTemplate(),
     system_roles: Sequence[str] = ("system",),
     max_turns: int = 512,
+    overlap_turns: int = 64,
 ) -> DataFrame:
     """One example for each participant of each dialogue, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -80,27 +87,30 @@ def rotate_perspectives(
     ``conv_id``, ``part``, ``speaker``, ``messages`` (role, name, content, trained), their rendering ``text``, and its
     mask ``loss_spans``: where the speaker's contents and end markers lie, in characters from 0, ends excluded.
     A dialogue of over ``max_turns`` turns is rendered in consecutive parts, numbered from 0, each rotated over those
-    who speak in it. So no turn is left out, and no task holds an unbounded dialogue. A system message that opens the
-    dialogue opens each later part too, beside that part's own turns.
+    who speak in its own turns, since the others have nothing to learn there. Before these, each later part has every
+    earlier system message and the last ``overlap_turns`` turns of the part before it, in order and untrained. So every
+    turn is trained once, and only system messages can take a part beyond ``max_turns + overlap_turns`` turns.
 
     Turns are ordered by number, nulls last, then by role and text. Repeated rows count once, a null text is empty,
     and no text is cut. A turn without a role is an unnamed user's in every perspective. Rows without a ``conv_id``,
     dialogues without a participant and an empty table give no examples. Other columns are ignored.
     """
-    if max_turns < 1:
-        raise ValueError("max_turns must be at least 1")
+    if max_turns < 1 or overlap_turns < 0:
+        raise ValueError("max_turns must be at least 1, and overlap_turns at least 0")
     turn = record(
         is_unnumbered=F.isnull("turn"), number=F.col("turn"), role=F.col("role"), text=F.coalesce("text", F.lit(""))
-    )
+    ).withField("is_context", F.lit(False))
     turns = conversations.where(F.col("conv_id").isNotNull()).select("conv_id", turn.alias("turn"))
-    parts = _in_parts(turns, max_turns, system_roles).groupBy("conv_id", "part")
+    parts = _in_parts(turns, max_turns, overlap_turns, system_roles).groupBy("conv_id", "part")
     dialogues = parts.agg(F.sort_array(F.collect_set("turn")).alias("turns"))
-    participants = F.filter(F.array_distinct("turns.role"), lambda role: role.isNotNull() & ~role.isin(*system_roles))
+    own_roles = F.array_distinct(F.filter("turns", lambda turn: ~turn["is_context"])["role"])
+    participants = F.filter(own_roles, lambda role: role.isNotNull() & ~role.isin(*system_roles))
 
     def message(turn: Column) -> Column:
         is_own, is_system = turn["role"].eqNullSafe(F.col("speaker")), turn["role"].isin(*system_roles)
         role = F.when(is_own, "assistant").when(is_system, "system").otherwise("user")
-        return record(role=role, name=F.when(role == "user", turn["role"]), content=turn["text"], trained=is_own)
+        trained = is_own & ~turn["is_context"]
+        return record(role=role, name=F.when(role == "user", turn["role"]), content=turn["text"], trained=trained)
 
     def piece(message: Column) -> Column:
         return record(header=template.header(message), body=template.body(message), trained=message["trained"])

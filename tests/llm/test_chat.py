@@ -69,10 +69,12 @@ def test_a_long_dialogue_is_rendered_in_parts_and_loses_no_turn(spark, no_broadc
     long = [(1, turn // 5, f"s{turn % 3}", f"t{turn}") for turn in range(100)]
     examples = rotate_perspectives(turns_of(spark, long * 2 + [(2, 0, "s0", "short")]), TEMPLATE, max_turns=8)
     examples = examples.toArrow().to_pylist()
-    assert max(len(example["messages"]) for example in examples) == 8
+    assert max(len(example["messages"]) for example in examples) == 8 + 8
     assert sorted(sum(map(trained, examples), [])) == sorted(["short<e>", *(f"{row[3]}<e>" for row in long)])
     parts = {example["part"]: example["messages"] for example in examples if example["conv_id"] == 1}
-    assert [message["content"] for part in range(13) for message in parts[part]] == [row[3] for row in sorted(long)]
+    said = [row[3] for row in sorted(long)]
+    for part in range(13):
+        assert [message["content"] for message in parts[part]] == said[max(8 * part - 8, 0) : 8 * part + 8]
 
 
 def test_every_part_opens_with_the_system_prompt(spark):
@@ -81,14 +83,36 @@ def test_every_part_opens_with_the_system_prompt(spark):
     examples = rotate_perspectives(turns_of(spark, rows), TEMPLATE, max_turns=2).toArrow().to_pylist()
     assert {(row["conv_id"], row["part"]): [said["content"] for said in row["messages"]] for row in examples} == {
         (1, 0): ["Be kind.", "t1"],
-        (1, 1): ["Be kind.", "t2", "t3"],
-        (1, 2): ["Be kind.", "t4"],
+        (1, 1): ["Be kind.", "t1", "t2", "t3"],
+        (1, 2): ["Be kind.", "t2", "t3", "t4"],
         (2, 0): ["hi", "aside"],
-        (2, 1): ["bye"],
+        (2, 1): ["hi", "aside", "bye"],
     }
     assert "Be kind.<e>" not in sum(map(trained, examples), [])
 
 
+def test_later_parts_open_with_all_system_messages_and_an_untrained_overlap(spark):
+    # This dialogue is made up for the test.
+    said = [("system", "Be kind."), ("system", "Be brief."), ("al", "Tea?"), ("bo", "No"), ("system", "Shout.")]
+    said += [("cy", "CAKE?"), ("bo", "YES"), ("al", "ME TOO"), ("al", "PLEASE"), ("al", "THANKS")]
+    turns = turns_of(spark, [(1, turn, *message) for turn, message in enumerate(said)])
+    examples = rotate_perspectives(turns, TEMPLATE, max_turns=3, overlap_turns=1).toArrow().to_pylist()
+    assert {row["part"]: [message["content"] for message in row["messages"]] for row in examples} == {
+        0: ["Be kind.", "Be brief.", "Tea?"],
+        1: ["Be kind.", "Be brief.", "Tea?", "No", "Shout.", "CAKE?"],
+        2: ["Be kind.", "Be brief.", "Shout.", "CAKE?", "YES", "ME TOO", "PLEASE"],
+        3: ["Be kind.", "Be brief.", "Shout.", "PLEASE", "THANKS"],
+    }
+    assert {(row["part"], row["speaker"]): trained(row) for row in examples} == {
+        (0, "al"): ["Tea?<e>"],
+        (1, "bo"): ["No<e>"],
+        (1, "cy"): ["CAKE?<e>"],
+        (2, "bo"): ["YES<e>"],
+        (2, "al"): ["ME TOO<e>", "PLEASE<e>"],
+        (3, "al"): ["THANKS<e>"],
+    }
+
+
 def test_the_token_mask_covers_exactly_what_the_speaker_says(spark, library):
     said = [("system", "Süß 🦩"), ("al", "🦩 Tea?\n"), ("bo", "No  ▁thanks"), ("cy", None), ("al", "猫 " * 20_000)]
     examples = rotate_perspectives(turns_of(spark, [(1, turn, *message) for turn, message in enumerate(said)]))
