@@ -4,6 +4,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +46,19 @@ class CommitTable:
         described = json.loads((folder / _DESCRIPTION).read_bytes())
         return cls(folder, StructType.fromJson(described["schema"]), described["key"])
 
+    @cached_property
+    def _flat_commits(self) -> dict[int, str]:
+        """The commits of a table that was begun in the layout ``commit-N-attempt``, which is read but not written."""
+        if self.folder.glob(f"commit-{0:010d}/*/_SUCCESS"):
+            return {}
+        folders = (marker.parent for marker in self.folder.glob("commit-*-*/_SUCCESS"))
+        return {int(folder.name.split("-")[1]): folder.path for folder in folders}
+
     def _paths(self, number: int | None = None) -> list[str]:
         """The folder of every complete commit, or only of that of one number, for which no other is listed."""
         markers = self.folder.glob(f"commit-{'*' if number is None else f'{number:010d}'}/*/_SUCCESS")
-        return list({marker.parent.parent.name: marker.parent.path for marker in markers}.values())
+        nested = {int(marker.parent.parent.name.split("-")[1]): marker.parent.path for marker in markers}
+        return [path for found, path in (self._flat_commits | nested).items() if number in (None, found)]
 
     def _n_commits(self) -> int:
         """The first free number, found by doubling and halving."""
@@ -73,9 +83,17 @@ class CommitTable:
         """The table, or some buckets of it, as of its last complete commit. Later commits don't change these rows."""
         paths = commits = self._current_paths()
         if buckets is not None:
+            buckets = list(buckets)
             pattern = f"bucket={{{','.join(map(str, buckets))}}}"
-            paths = [found.path for path in commits for found in Location(self.folder.spark, path).glob(pattern)]
+            # A flat commit may have no bucket folders, so it is read whole and filtered.
+            flat = set(commits) & set(self._flat_commits.values())
+            nested = (Location(self.folder.spark, path) for path in commits if path not in flat)
+            paths = [*flat, *(found.path for commit in nested for found in commit.glob(pattern))]
         rows = self._scan(paths)
+        if buckets is not None and self._flat_commits:
+            if self.bucket is None:
+                raise ValueError(f"reading buckets of {self.folder} needs its bucket column")
+            rows = rows.where(self.bucket.isin(buckets))
         if self.key and len(commits) > 1:
             rows = self._newest(rows)
         return rows.select(*self.schema.names)

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelcast.config import LOGISTIC
 from reelcast.errors import (
@@ -139,6 +140,21 @@ def test_a_keyed_table_looks_at_few_of_many_commits(spark, output, monkeypatch):
     assert len(patterns) < 40 and not any("*" in pattern.partition("/")[0] for pattern in patterns)
 
 
+@pytest.mark.parametrize("key", [["key"], []], ids=["upserts", "appends"])
+def test_a_table_begun_in_flat_commit_folders_is_read_and_continued(spark, output, key):
+    for number, change in enumerate([{"a": 1, "bb": 1}, {"a": 2}]):
+        rows = pairs(spark, **change).selectExpr("*", f"{number}L AS commit_no")
+        rows.write.parquet(str(output / f"commit-{number:010d}-attempt"))
+    table = CommitTable(Location(spark, output), "key string, value int", key, F.length("key"))
+    of_a = [("a", 2)] if key else [("a", 1), ("a", 2)]
+    assert rows_of(table.read()) == [*of_a, ("bb", 1)]
+    table.commit(pairs(spark, a=2), 1)
+    table.commit(pairs(spark, c=3))
+    reopened = CommitTable(table.folder, table.schema, key, table.bucket)
+    assert rows_of(reopened.read()) == [*of_a, ("bb", 1), ("c", 3)]
+    assert rows_of(reopened.read([1])) == [*of_a, ("c", 3)]
+
+
 def test_an_upsert_that_would_leave_a_gap_is_refused(spark, output):
     with pytest.raises(MissingInputError, match="lacks commit 0"):
         CommitTable(Location(spark, output), "key string, value int", ["key"]).commit(pairs(spark, a=1), 1)
