@@ -8,7 +8,9 @@ from fractions import Fraction
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from reelcast.operators import standard_splits
 from reelcast.operators.splits import class_quotas
 from reelcast.plans import splits
 from tests.support import files_under, nulls_first, read_rows, rows_of, run_sql, tab_line, text_lines, write_tables
@@ -114,3 +116,21 @@ def test_sorted_ratings_are_written_in_their_order(spark, awkward, output):
     splits.sort_ratings(spark, awkward, str(output))
     expected = sorted(in_file_order(awkward), key=nulls_first)
     assert text_lines(output / "sorted_ratings") == [tab_line(*row) for row in expected]
+
+
+def test_the_standard_splits_are_placed_and_sorted_in_one_even_shuffle(spark, no_broadcast):
+    ratings = spark.range(40_000, numPartitions=3).selectExpr(
+        "nullif(id - id % 2, 600) AS line_no",
+        "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 11 > 0 THEN id div 2 % 900 END AS user_id",
+        "nullif(id * 31 % 47, 0) AS movie_id",
+        "int(id % 5) AS rating",
+        "id AS rated_at",
+    )
+    ordered = standard_splits.sorted_with_standard_splits(ratings)
+    plan = ordered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
+
+    expected = standard_splits.with_standard_splits(ratings).orderBy(*standard_splits.FILE_SORT_ORDER)
+    assert ordered.collect() == expected.collect()
+    sizes = [row["count"] for row in ordered.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 2 * sum(sizes) / len(sizes)
