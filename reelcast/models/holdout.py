@@ -11,6 +11,7 @@ from reelcast.config import ENGAGEMENT_THRESHOLD, FOREST, LOGISTIC, SEED, TEST_S
 from reelcast.errors import EmptyFeatureTableError
 from reelcast.frames import run_together
 from reelcast.functions.metrics import SCORES
+from reelcast.functions.ratings import engagement
 from reelcast.models.artifacts import load_encoder, publish_model, save_encoder
 from reelcast.models.encoder import FEATURE_COLUMNS
 from reelcast.models.model import Model
@@ -45,10 +46,22 @@ class SplitSettings:
             raise ValueError(f"scale_on must be 'all' or 'train', not {self.scale_on!r}")
 
 
+def rated_features(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> FeatureTable:
+    """The feature table without ids, and with the ``rating`` in place of a label. An empty table is refused."""
+    ratings = ratings.withColumn("stars", F.col("rating"))
+    table = feature_table(ratings, movies, users, without=("user_id", "movie_id", "engagement")).require_rows()
+    return replace(table, rows=table.rows.withColumnRenamed("stars", "rating"))
+
+
+def label_and_split(rated: FeatureTable, split: SplitSettings) -> FeatureTable:
+    """The rows of ``rated_features`` with their label, and with ``TEST_PART`` as the ``part`` of the test rows."""
+    table = replace(rated, rows=rated.rows.withColumn("engagement", engagement(split.threshold)).drop("rating"))
+    return table.with_parts(stratified_test_rows(table.rows, split.test_size, split.seed))
+
+
 def split_features(ratings: DataFrame, movies: DataFrame, users: DataFrame, split: SplitSettings) -> FeatureTable:
     """The feature table, with ``TEST_PART`` as the ``part`` of its test rows. An empty table is refused."""
-    table = feature_table(ratings, movies, users, split.threshold).require_rows()
-    return table.with_parts(stratified_test_rows(table.rows, split.test_size, split.seed))
+    return label_and_split(rated_features(ratings, movies, users), split)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """From ratings, movies and users to labelled, encoded feature rows."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +19,12 @@ from reelcast.operators.years import fill_years, filled_year, year_statistics
 from reelcast.sources.scratch import stage
 
 
-def join_details(ratings: DataFrame, movies: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
+def join_details(
+    ratings: DataFrame, movies: DataFrame, users: DataFrame, how: str = "inner", by_hash: bool = False
+) -> DataFrame:
     """Each rating with the columns of its movie and its user. Null ids match nothing, and repeats stay."""
-    return lookup(lookup(ratings, movies, ["movie_id"], how), users, ["user_id"], how, keys_from=ratings)
+    with_movies = lookup(ratings, movies, ["movie_id"], how, by_hash=by_hash)
+    return lookup(with_movies, users, ["user_id"], how, keys_from=ratings, by_hash=by_hash)
 
 
 def matched_ratings(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
@@ -75,7 +79,7 @@ def encoded_ratings(
 ) -> DataFrame:
     """The matched ratings, labelled and encoded. Each movie and user is encoded once, before the joins."""
     kept = ratings.drop("rating", "rated_at").columns
-    joined = join_details(ratings, encoder.encode_movies(movies), encoder.encode_users(users))
+    joined = join_details(ratings, encoder.encode_movies(movies), encoder.encode_users(users), by_hash=True)
     return joined.select(*kept, engagement(threshold).alias("engagement"), *FEATURE_COLUMNS)
 
 
@@ -99,11 +103,18 @@ class FeatureTable:
 
 
 def feature_table(
-    ratings: DataFrame, movies: DataFrame, users: DataFrame, threshold: int = ENGAGEMENT_THRESHOLD
+    ratings: DataFrame,
+    movies: DataFrame,
+    users: DataFrame,
+    threshold: int = ENGAGEMENT_THRESHOLD,
+    without: Sequence[str] = (),
 ) -> FeatureTable:
-    """Fit the preprocessing and apply it. The joined rows are staged, since they are read at least twice."""
+    """Fit the preprocessing and apply it.
+
+    The joined rows are read at least twice, so they are staged, ``without`` the columns that the caller has no use for.
+    """
     encoder = Encoder.fit(users)
-    rows = stage(encoded_ratings(spread(ratings, "line_no"), movies, users, encoder, threshold))
+    rows = stage(encoded_ratings(spread(ratings, "line_no"), movies, users, encoder, threshold).drop(*without))
     years = year_statistics(rows).first()
     rows = fill_years(rows, years.median_year)
     if years.median_year is None:

@@ -49,6 +49,7 @@ def lookup(
     how: str = "inner",
     keys_from: DataFrame | None = None,
     is_hot: Column | None = None,
+    by_hash: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``details``, which holds each key once. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
 
@@ -56,6 +57,9 @@ def lookup(
     salted: their rows spread over many tasks and their few details are copied to each. The sample decides only
     where rows meet, never the result. ``keys_from`` names a cheaper table to sample in place of ``rows``, and
     ``is_hot``, a condition on the key, saves the sample where the frequent keys are known beforehand.
+
+    With ``by_hash`` the rows aren't sorted: each task keeps its share of ``details`` in a hash table. That suits
+    details that are narrow and far fewer than the rows.
     """
     if fits_broadcast(details):
         return rows.join(F.broadcast(details), list(on), how)
@@ -64,7 +68,7 @@ def lookup(
         is_hot = is_hot_key(rows if keys_from is None else keys_from, on, n_keys=n_salts)
     salted = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
     copied = details.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
-    return salted.join(copied, [*on, "salt"], how).drop("salt")
+    return salted.join(copied.hint("shuffle_hash") if by_hash else copied, [*on, "salt"], how).drop("salt")
 
 
 def next_event(

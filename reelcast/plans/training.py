@@ -4,7 +4,9 @@ The output folder is a tracking folder (see ``reelcast.models.tracking``). Givin
 builds up one run log and one sequence of model versions.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextvars import copy_context
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +24,19 @@ from reelcast.config import (
     params_by_type,
 )
 from reelcast.frames import small_table
-from reelcast.models.holdout import TEST_PART, Holdout, SplitSettings, better_type, split_features, train_and_record
+from reelcast.models.holdout import (
+    TEST_PART,
+    Holdout,
+    SplitSettings,
+    better_type,
+    label_and_split,
+    rated_features,
+    split_features,
+    train_and_record,
+)
 from reelcast.models.tracking import Tracker
 from reelcast.models.training import predict, with_pattern_predictions
+from reelcast.operators.features import FeatureTable
 from reelcast.sources.scratch import in_workspace, stage, workspace
 from reelcast.sources.sinks import output_folder, publish_target
 from reelcast.sources.storage import Location
@@ -104,14 +116,26 @@ def train_random_forest(
     return _train_one_model(data_dir, FOREST, params, split, tracker, target)
 
 
+def _features_on_demand(spark: SparkSession, data_dir: str) -> Callable[[], FeatureTable]:
+    """The ``rated_features`` for any number of trainings, staged in the workspace that is open now.
+
+    They are built by the first run that needs them, so that bad input is logged as that run's failure.
+    """
+    return cache(partial(copy_context().run, lambda: rated_features(*read_dataset(spark, data_dir))))
+
+
 def _train_each_type(
-    data_dir: str, settings: Mapping, split: SplitSettings, tracker: Tracker, destination: Location | None = None
+    features: Callable[[], FeatureTable],
+    settings: Mapping,
+    split: SplitSettings,
+    tracker: Tracker,
+    destination: Location | None = None,
 ) -> list[dict]:
     """Train and record each model type of ``settings`` on one split, and return each one's run, sizes and scores."""
     holdout, results = None, []
     for model_type, params in settings.items():
         with tracker.run(model_type) as run:
-            holdout = holdout or Holdout.of(split_features(*read_dataset(tracker.folder.spark, data_dir), split), split)
+            holdout = holdout or Holdout.of(label_and_split(features(), split), split)
             publish_to = destination and destination / model_type.lower()
             model, scores = train_and_record(holdout, params, tracker, run, publish_to)
         sizes = {
@@ -149,9 +173,11 @@ def train_both_models(
     settings, split = params_by_type(model_types, params, seed), SplitSettings(test_size, seed, scale_on, threshold)
     output = output_folder(spark, output_dir)
     tracker, destination = Tracker(output, model_name, experiment), publish_target(output, target)
-    return small_table(spark, _train_each_type(data_dir, settings, split, tracker, destination), _TEST_SCORES)
+    results = _train_each_type(_features_on_demand(spark, data_dir), settings, split, tracker, destination)
+    return small_table(spark, results, _TEST_SCORES)
 
 
+@in_workspace
 def run_named_experiments(
     spark: SparkSession,
     data_dir: str,
@@ -166,15 +192,17 @@ def run_named_experiments(
 
     ``experiments`` maps a name to its engagement ``threshold`` and the ``model_name`` to register under, by default
     the experiment's own. Runs are logged under their experiment, so models of different labels are never compared.
+    The tables are joined and encoded once, and each experiment labels and splits those rows for itself.
     """
     if unknown := {name for chosen in experiments.values() for name in chosen} - {"threshold", "model_name"}:
         raise ValueError(f"an experiment has a threshold and a model_name, but no {min(unknown)!r}")
     settings, output, results = params_by_type(MODEL_TYPES, params, seed), output_folder(spark, output_dir), []
+    features = _features_on_demand(spark, data_dir)
     for name, chosen in experiments.items():
         split = SplitSettings(test_size, seed, "train", chosen.get("threshold", ENGAGEMENT_THRESHOLD))
         tracker = Tracker(output, chosen.get("model_name", name), name)
         with workspace(spark):
-            trained = _train_each_type(data_dir, settings, split, tracker)
+            trained = _train_each_type(features, settings, split, tracker)
         best = better_type({row["model_type"]: row["f1_score"] for row in trained})
         for row in trained:
             version = tracker.version_of(row["run_id"])
