@@ -1,6 +1,8 @@
 """What a task holds while it counts a level of many wide trees."""
 
+import pickle
 import tracemalloc
+from operator import length_hint
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,8 @@ import pyarrow as pa
 from reelcast.config import ForestParams
 from reelcast.models import forest, splitting
 from reelcast.models.bootstrap import sample_keys
-from reelcast.models.patterns import add_sums
+from reelcast.models.bundles import joined_bytes
+from reelcast.models.patterns import add_sums, total_sums
 
 
 def test_a_task_lays_out_the_cells_of_one_tree_at_a_time(monkeypatch):
@@ -39,3 +42,40 @@ def test_a_task_lays_out_the_cells_of_one_tree_at_a_time(monkeypatch):
         whole.count_into(expected, tree_no, tree, frontier)
         assert expected.any()
         np.testing.assert_array_equal(totals[tree_no], expected)
+
+
+def test_counts_that_a_task_has_no_room_for_are_sent_on_early(monkeypatch):
+    random, n_rows, n_trees = np.random.default_rng(0), 3000, 10
+    growth = splitting.Growth(ForestParams(), [None], 1, 14, np.arange(1990.5, 2000), sample_keys(42, n_trees))
+    ranges = {"gender_feature": (2, 4), "age_feature": (4, 9), "occupation_feature": (9, 14), "engagement": (0, 2)}
+    ranges |= {"release_year": (1990, 2001), "part": (0, 1), "n": (1, 3), "hash": (0, 2**63)}
+    columns = {name: random.integers(*ends, size=n_rows) for name, ends in ranges.items()}
+    bundles, tree = growth.bundle(pa.record_batch(columns | {"genre_flags": ["1"] * n_rows})), splitting.stump()
+    states = {no: (tree, splitting.open_level(no, tree, np.full((1, 3), 50.0), growth)) for no in range(n_trees)}
+    monkeypatch.setattr(splitting, "MAX_BUNDLES_PER_BLOCK", len(bundles))
+    at_the_end = list(forest._count_level([bundles] * 3, states, growth))
+
+    monkeypatch.setattr(forest, "MAX_PACKED_BYTES", sum(batch.nbytes for batch in at_the_end) // 2)
+    unread = iter([bundles] * 3)
+    counted = forest._count_level(unread, states, growth)
+    first = next(counted)
+    assert length_hint(unread) == 2
+    np.testing.assert_equal(add_sums([first, *counted]), add_sums(at_the_end))
+
+
+def test_sums_are_taken_over_blocks_of_the_size_asked_for(spark):
+    blocks = total_sums(spark.range(25_000, numPartitions=1), lambda block: [(len(block), np.ones(1))], 1, 4000)
+    assert blocks == {4000: [6], 1000: [1]}
+
+
+def test_a_frontier_takes_few_bytes_per_node():
+    growth = splitting.Growth(ForestParams(), [None], 19, 126, np.arange(1920.5, 2020), sample_keys(42, 1))
+    tree = splitting.stump()._replace(feature=np.zeros(2000))
+    assert len(pickle.dumps(tuple(splitting.open_level(0, tree, np.full((1000, 3), 50.0), growth)))) < 50 * 1000
+
+
+def test_stored_draws_are_read_in_place():
+    column = pa.array([np.arange(size, dtype=float).tobytes() for size in (1, 2, 0, 3, 4)])[1:4]
+    numbers = joined_bytes(column, np.float64)
+    assert numbers.tolist() == [0, 1, 0, 1, 2]
+    assert np.shares_memory(numbers, np.frombuffer(column.buffers()[2], np.uint8))
