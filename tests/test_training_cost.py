@@ -1,7 +1,14 @@
 """Work that training must not repeat, since on a large table it decides how long a run takes."""
 
+from itertools import groupby
+
+import numpy as np
+import pytest
+
 from reelcast.config import FOREST
+from reelcast.models import splitting, trees
 from reelcast.models.encoder import Encoder
+from reelcast.models.patterns import count_patterns
 from reelcast.operators import features
 from reelcast.plans.training import run_named_experiments, train_both_models
 from reelcast.sources.tables import read_dataset
@@ -36,3 +43,41 @@ def test_ratings_are_not_sorted_to_meet_their_encodings(spark, tiny, no_broadcas
     features.encoded_ratings(ratings, movies, users, Encoder.fit(users)).explain()
     plan = capsys.readouterr().out
     assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan
+
+
+def test_similar_patterns_are_stored_side_by_side(spark):
+    rows = spark.range(20_000).selectExpr(
+        "0 AS part",
+        "0 AS engagement",
+        "if(id % 2 = 0, '01', '10') AS genre_flags",
+        "3 AS gender_feature",
+        "int(id div 2 % 10 + 4) AS age_feature",
+        "int(id div 20 % 10 + 14) AS occupation_feature",
+        "double(id div 200 + 1920) AS release_year",
+    )
+    stored = count_patterns(rows, 20_000).drop("release_year").collect()
+    assert len(stored) == 20_000 and len(list(groupby(stored))) < 210
+
+
+@pytest.mark.parametrize("n_rows", [1, 6400, 6437])
+def test_similar_rows_are_scored_together_and_as_a_walk_scores_them(monkeypatch, n_rows):
+    random, cuts, rows = np.random.default_rng(0), np.arange(0.5, 9), np.arange(n_rows)
+    years, ones = rows % 640 // 64 + rows % 2, np.array([rows // 1000 % 2, 2 + rows // 700])
+    values = np.zeros((12, n_rows), int)
+    values[ones, rows], values[trees.YEAR] = 1, np.searchsorted(cuts, years)
+    forest, walked = trees.Forest([], [], cuts), np.zeros(n_rows)
+    for tree_no in range(20):
+        tree, nodes = splitting.stump(), np.zeros(n_rows, int)
+        for depth in range(tree_no % 9):
+            parents = np.arange(2**depth - 1, 2 ** (depth + 1) - 1)
+            feature = random.integers(12, size=len(parents))
+            cut = np.where(feature == trees.YEAR, parents % 9, random.choice([-1, 0, 0, 0, 1], len(parents)))
+            tree = splitting.grown(tree, splitting.Splits(parents, feature, cut))
+            nodes = tree.left[nodes] + (values[tree.feature[nodes], rows] > tree.cut[nodes])
+        forest.trees.append(tree)
+        forest.shares.append(random.random(len(tree.feature)))
+        walked += forest.shares[-1][nodes]
+
+    lookups = record_calls(monkeypatch, trees, "gather")
+    np.testing.assert_array_equal(trees.mean_leaf_share(forest, years, ones, 12), walked / 20)
+    assert sum(found.size for *_, found in lookups) < 2 * 20 * n_rows + 5000
