@@ -3,10 +3,12 @@
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reelcast.config import FOREST
+from reelcast.config import FOREST, ForestParams
 from reelcast.models import splitting, trees
+from reelcast.models.bootstrap import Bootstrap, sample_keys
 from reelcast.models.encoder import Encoder
 from reelcast.models.patterns import count_patterns
 from reelcast.operators import features
@@ -81,3 +83,23 @@ def test_similar_rows_are_scored_together_and_as_a_walk_scores_them(monkeypatch,
     lookups = record_calls(monkeypatch, trees, "gather")
     np.testing.assert_array_equal(trees.mean_leaf_share(forest, years, ones, 12), walked / 20)
     assert sum(found.size for *_, found in lookups) < 2 * 20 * n_rows + 5000
+
+
+def test_only_the_bundles_that_count_for_a_split_are_drawn(monkeypatch):
+    rows = np.arange(100 * 64)
+    growth = splitting.Growth(ForestParams(), [1, 2], 1, 104, np.empty(0), sample_keys(42, 1))
+    columns = {"age_feature": 4 + rows // 64, "engagement": rows % 2, "hash": rows, "part": rows % 3}
+    same = {"genre_flags": "0", "gender_feature": 2, "occupation_feature": 3, "release_year": 2000.0, "n": 1}
+    columns |= {name: [value] * len(rows) for name, value in same.items()}
+    block, tree = splitting.PatternBlock(pa.record_batch(columns), growth), splitting.stump()
+    copies, distinct = Bootstrap(rows, np.ones_like(rows), growth.sample_keys).draws(0)
+    tallies = np.column_stack([copies * (1 - rows % 2), copies * (rows % 2), distinct])
+
+    draws = record_calls(monkeypatch, splitting, "draw_masks")
+    for tree_no, ages in enumerate([np.arange(10, 20), np.arange(15, 25)]):
+        frontier = splitting.open_level(tree_no, tree, np.full((1, 3), 50.0), growth)._replace(candidates=ages[None])
+        cells, is_used = np.zeros(30), columns["part"] != growth.held_out[tree_no]
+        block.count_into(cells, tree_no, tree, frontier)
+        expected = [tallies[is_used & (columns["age_feature"] == age)].sum(axis=0) for age in ages]
+        np.testing.assert_array_equal(cells, np.concatenate(expected))
+    assert [masks.shape[1] for *_, masks in draws] == [10, 5]
