@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelcast.config import FOREST, ForestParams
-from reelcast.models import splitting, trees
+from reelcast.config import FOREST, ForestParams, LogisticParams
+from reelcast.models import logistic, splitting, trees
 from reelcast.models.bootstrap import Bootstrap, sample_keys
 from reelcast.models.encoder import Encoder
 from reelcast.models.patterns import count_patterns
@@ -103,3 +103,24 @@ def test_only_the_bundles_that_count_for_a_split_are_drawn(monkeypatch):
         expected = [tallies[is_used & (columns["age_feature"] == age)].sum(axis=0) for age in ages]
         np.testing.assert_array_equal(cells, np.concatenate(expected))
     assert [masks.shape[1] for *_, masks in draws] == [10, 5]
+
+
+def test_a_regression_lays_out_neighbours_that_differ_only_in_year_once(monkeypatch):
+    random, rows = np.random.default_rng(0), np.arange(600)
+    users = {"gender_feature": 20 + rows // 150 % 2, "age_feature": 22 + rows // 50 % 3}
+    users["occupation_feature"] = 25 + rows // 25 % 2
+    has_genres, years, label, count = rows // 300, 1990.0 + rows % 25, rows % 2, 1 + rows % 7
+    movies = {"genre_flags": [str(flag) * 19 for flag in has_genres], "release_year": years}
+    patterns = pa.record_batch(users | movies | {"engagement": label, "n": count})
+    matrix = np.column_stack([np.ones(600), (years - 2000) / 10, *[has_genres] * 19, np.zeros((600, 7))])
+    matrix[rows, np.array(list(users.values())) + 1] = 1
+    weights, problem = random.normal(0, 0.1, 28), logistic.Problem(None, 2000, 10, LogisticParams())
+    chance = 1 / (1 + np.exp(-matrix @ weights))
+    loss, gradient = -count @ np.log(np.where(label, chance, 1 - chance)), count * (chance - label) @ matrix
+    hessian = matrix.T * (count * chance * (1 - chance)) @ matrix
+
+    layouts = record_calls(monkeypatch, logistic, "genre_matrix")
+    sums = logistic.loss_sums(patterns, problem, weights, np.empty(0))
+    np.testing.assert_allclose(sums, [loss, *gradient, *hessian.ravel()])
+    np.testing.assert_allclose(logistic.loss_sums(patterns, problem, weights, gradient), hessian @ gradient)
+    assert [len(flags) for flags, *_ in layouts] == [24, 24]
