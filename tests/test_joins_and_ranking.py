@@ -60,6 +60,12 @@ def test_a_hot_key_is_numbered_across_partitions(rows, records, fixed_partitions
     assert rows_of(ranking.number_within(rows, "key", ["id"], "place")) == expected
 
 
+def test_a_hot_key_stays_spread_while_it_is_numbered(rows, fixed_partitions, no_broadcast):
+    numbered = ranking.number_within(rows, "key", ["id"], "place").select("key", "place", F.spark_partition_id())
+    tasks = Counter(task for key, _, task in rows_of(numbered) if key == HOT)
+    assert max(tasks.values()) < 0.8 * tasks.total()
+
+
 def test_order_statistics_are_exact_for_clustered_and_extreme_values(rows, records):
     ordered = sorted(record["id"] for record in records)
     ranks = [0, 1, 4321, 6001, 9000, 9001]

@@ -6,6 +6,7 @@ import pytest
 
 from reelcast.jobs import JOBS
 from reelcast.models.store import ModelStore
+from reelcast.operators import splits
 from reelcast.sources.tables import read_table
 
 
@@ -88,6 +89,26 @@ def test_sorted_ratings_are_numbered_and_written_from_one_sort(spark, tiny, monk
     assert len(sorts) == 1
 
 
+def test_leave_n_out_numbers_the_ratings_once(spark, small_data, plan_of, no_broadcast, monkeypatch):
+    samples = count_calls(monkeypatch, type(spark.range(0)), "freqItems")
+    n_numbered, number_within = spark.sparkContext.accumulator(0), splits.number_within
+
+    def counted(batches):
+        for batch in batches:
+            n_numbered.add(len(batch))
+            yield batch
+
+    def counted_numbering(*arguments):
+        numbered = number_within(*arguments)
+        # A sort samples its input first; behind a shuffle, that doesn't count the rows again.
+        return numbered.mapInArrow(counted, numbered.schema).repartition(2, "line_no")
+
+    monkeypatch.setattr(splits, "number_within", counted_numbering)
+    assert not re.search("Join|Exchange", plan_of("leave_n_out_split"))
+    assert n_numbered.value == read_table(spark, small_data, "ratings").count()
+    assert not samples
+
+
 def test_regressions_are_scored_without_python(plan_of):
     assert "Python" not in plan_of("evaluate_on_user_holdout")
     assert plan_of("compare_models_on_requests").count("model_probability(") == 1

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelcast.operators import standard_splits
-from reelcast.operators.splits import class_quotas
+from reelcast.operators.splits import class_quotas, leave_n_out
 from reelcast.plans import splits
+from reelcast.sources.tables import read_table
 from tests.support import files_under, nulls_first, read_rows, rows_of, run_sql, tab_line, text_lines, write_tables
 
 LABELLED = """
@@ -96,6 +97,34 @@ def test_leave_n_out_writes_both_sets_in_file_order(spark, awkward, output, star
     assert text_lines(output / "mine.base") == [tab_line(*row) for no, row in enumerate(ratings) if no not in tested]
 
 
+@pytest.mark.usefixtures("fixed_partitions", "no_broadcast")
+def test_leave_n_out_counts_repeated_and_empty_ratings_but_none_without_a_user(spark, tmp_path, output):
+    twice, unknown = (3, 1, 11, 4, 30), (1, None, 10, 5, 10)
+    ratings = [(6, 2, 12, 1, 60), twice, unknown, (5, 2, 10, 2, 50), twice, (2, 1, None, None, None), unknown, (4,)]
+    data_dir = write_tables(tmp_path, ratings=ratings)
+    expected = [
+        (1, None, None, "base"),
+        (1, None, None, "base"),
+        (2, 1, 1, "test"),
+        (3, 1, 2, "test"),
+        (3, 1, 3, "base"),
+        (4, None, None, "base"),
+        (5, 2, 1, "test"),
+        (6, 2, 2, "base"),
+    ]
+    assert rows_of(splits.leave_n_out_split(spark, data_dir, str(output), stop=2, max_test=3)) == expected
+    assert text_lines(output / "ua.test") == ["1\t\t\t", "1\t11\t4\t30", "2\t10\t2\t50"]
+    assert text_lines(output / "ua.base") == ["\t10\t5\t10", "\t10\t5\t10", "1\t11\t4\t30", "\t\t\t", "2\t12\t1\t60"]
+    on_its_own = leave_n_out(read_table(spark, data_dir, "ratings"), 1, 2, 3)
+    assert rows_of(on_its_own.select("line_no", "user_id", "user_index", "subset")) == expected
+
+
+def test_leave_n_out_of_no_ratings_writes_two_empty_sets(spark, tmp_path, output):
+    assert rows_of(splits.leave_n_out_split(spark, write_tables(tmp_path, ratings=[]), str(output))) == []
+    for subset in ("ua.base", "ua.test"):
+        assert (output / subset).is_dir() and text_lines(output / subset) == []
+
+
 @pytest.mark.usefixtures("fixed_partitions")
 def test_the_standard_split_files_are_sorted_and_replace_earlier_ones(spark, tiny, awkward, output):
     splits.make_split_files(spark, tiny, str(output))
