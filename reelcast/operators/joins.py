@@ -42,6 +42,21 @@ def is_hot_key(rows: DataFrame, on: Sequence[str], n_keys: int) -> Column:
     return F.xxhash64(*on).isin(known[tuple(on)]) if known[tuple(on)] else F.lit(False)
 
 
+def _n_frequent_keys(rows: DataFrame) -> int:
+    return min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+
+
+def frequent_hashes(rows: DataFrame, on: Sequence[str]) -> Column:
+    """An aggregate of bounded size: the hashes of the most frequent keys, for a pass that reads ``rows`` anyway."""
+    n_keys = _n_frequent_keys(rows)
+    return F.call_function("approx_top_k", F.xxhash64(*on), F.lit(n_keys), F.lit(4 * n_keys))["item"]
+
+
+def is_frequent_or_hot(hashes: Sequence[int], other_rows: DataFrame, on: Sequence[str]) -> Column:
+    """``is_hot_key`` for rows whose ``frequent_hashes`` are known and ``other_rows``, which alone are sampled."""
+    return F.xxhash64(*on).isin(hashes) | is_hot_key(other_rows, on, _n_frequent_keys(other_rows))
+
+
 def lookup(
     rows: DataFrame,
     details: DataFrame,
@@ -72,13 +87,20 @@ def lookup(
 
 
 def next_event(
-    moments: DataFrame, events: DataFrame, on: Sequence[str], moment: str, event_order: Sequence[str], horizon: int
+    moments: DataFrame,
+    events: DataFrame,
+    on: Sequence[str],
+    moment: str,
+    event_order: Sequence[str],
+    horizon: int,
+    is_hot: Column | None = None,
 ) -> DataFrame:
     """As-of join, looking forward: add to each row of ``moments`` the first event of its key that follows it.
 
     The column ``moment`` and the first of ``event_order`` are times in whole seconds; an event follows if it is
     0 to ``horizon`` seconds later. The new column ``event`` holds the ``event_order`` columns, or null.
-    ``moments`` is read several times, so it should be a stored table.
+    ``moments`` is read several times, so it should be a stored table. ``is_hot`` names the frequent keys of
+    ``events``, as for ``lookup``.
 
     No moment is paired with all its events. Both sides are reduced to one row per key and second and laid on
     a timeline that is cut into spans of ``horizon`` seconds, so a window is bounded however hot the key is.
@@ -86,7 +108,11 @@ def next_event(
     """
     span = horizon + 1
     moment_time, event_time = F.col(moment), F.col(event_order[0])
-    relevant = lookup(events.where(event_time.isNotNull()), moments.select(*on).distinct(), on, "semi")
+    keys = moments.select(*on).distinct()
+    if is_hot is not None:
+        # If it names no key, nothing is salted, and the join's tasks would have to hold this aggregate as well.
+        keys = measured(keys)
+    relevant = lookup(events.where(event_time.isNotNull()), keys, on, "semi", is_hot=is_hot)
 
     def slot_of(time: Column) -> Column:
         return record(span_no=floor_div(time, span), slot=F.pmod(time, F.lit(span)))

@@ -1,6 +1,6 @@
 """Scoring requests: strict validation of their JSON bodies, and the ratings that follow them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.functions import strict_json
@@ -78,15 +78,18 @@ def unseen_values(valid: DataFrame, encoder: Encoder) -> DataFrame:
     )
 
 
-def with_outcomes(valid: DataFrame, ratings: DataFrame, horizon: int = OUTCOME_HORIZON_SECONDS) -> DataFrame:
+def with_outcomes(
+    valid: DataFrame, ratings: DataFrame, horizon: int = OUTCOME_HORIZON_SECONDS, is_hot: Column | None = None
+) -> DataFrame:
     """Add the first rating of the request's user and movie that follows it within ``horizon`` seconds.
 
     The new columns ``line_no``, ``delay_seconds`` and ``engagement`` are null if there is no such rating.
-    ``valid`` is read several times, so it should be a stored table.
+    ``valid`` is read several times, so it should be a stored table. ``is_hot`` holds for the pairs of user and movie
+    that have very many ratings, and saves the pass over ``ratings`` that looks for them.
     """
     moments = valid.withColumn("second", unix_seconds(F.col("received_at")))
     rating_order = ["rated_at", "line_no", "rating"]
-    matched = next_event(moments, ratings, ["user_id", "movie_id"], "second", rating_order, horizon)
+    matched = next_event(moments, ratings, ["user_id", "movie_id"], "second", rating_order, horizon, is_hot)
     return matched.select("*", "event.*").select(
         *valid.columns,
         "line_no",

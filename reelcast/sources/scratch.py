@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial, wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelcast.errors import ReelcastError
 from reelcast.sources.storage import Location
@@ -59,6 +59,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return _stage_in(_staging_folder(rows.sparkSession), rows)
 
 
+def stage_with_summary(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``stage``, and the values of some small aggregates. They are taken as the rows are written, and cost no scan."""
+    summary = Observation()
+    staged = stage(rows.observe(summary, *(aggregate.alias(name) for name, aggregate in aggregates.items())))
+    return staged, summary.get
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A block whose staged tables are freed at its end, and whose shuffle files are freed after each action.

@@ -1,6 +1,6 @@
 """Watching the request stream: daily counts, and the ratings that follow the requests."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from reelcast.frames import run_together
 from reelcast.functions.columns import floor_div, record, unfold
 from reelcast.functions.time import unix_seconds
-from reelcast.operators.joins import lookup
+from reelcast.operators.joins import fits_broadcast, frequent_hashes, is_frequent_or_hot, lookup
 from reelcast.operators.requests import OUTCOME_HORIZON_SECONDS, accepted, validate, with_outcomes
 from reelcast.sources.commit_table import CommitTable
-from reelcast.sources.scratch import stage
+from reelcast.sources.scratch import stage_with_summary
 from reelcast.sources.sinks import output_folder
 from reelcast.sources.storage import Location
 from reelcast.sources.tables import stream_table
@@ -69,15 +69,16 @@ class _WeeklyLog:
     def __init__(self, folder: Location, second: Column):
         self._folder = folder
         self._week = F.greatest(F.lit(0), F.least(floor_div(second, OUTCOME_HORIZON_SECONDS), F.lit(_LAST_WEEK)))
+        self.distinct_weeks = F.collect_set(F.when(second.isNotNull(), self._week))
 
     def append(self, rows: DataFrame) -> None:
         by_week = rows.withColumn("week", self._week).hint("rebalance", "week")
         by_week.write.partitionBy("week").parquet(self._folder.path, mode="append")
 
-    def weeks_of(self, rows: DataFrame, offsets: Iterable[int]) -> set[int]:
-        """The weeks that lie at these offsets from any week of ``rows``."""
-        (weeks,) = rows.agg(F.collect_set(self._week)).first()
-        return {week + offset for offset in offsets for week in weeks}
+    @staticmethod
+    def weeks_of(summary: Mapping, offsets: Iterable[int]) -> set[int]:
+        """The weeks that lie at these offsets from any of the ``weeks`` in the summary of some rows."""
+        return {week + offset for offset in offsets for week in summary["weeks"]}
 
     def read(self, weeks: Iterable[int], like: DataFrame) -> DataFrame:
         """The rows of these weeks. No other week is even listed."""
@@ -102,15 +103,23 @@ def stream_request_outcomes(
     seen_requests = _WeeklyLog(output / "seen_requests", unix_seconds(F.col("received_at")))
     seen_ratings = _WeeklyLog(output / "seen_ratings", F.col("rated_at"))
     outcomes = CommitTable(output / "request_outcomes", OUTCOMES, key=["request_id"])
+    pair = ["user_id", "movie_id"]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = stage(batch)
+        arrived, of_batch = stage_with_summary(
+            batch, weeks=seen_ratings.distinct_weeks, pairs=frequent_hashes(batch, pair)
+        )
         asked = arrived.where("request_id IS NOT NULL").select(*valid.columns)
         rated = arrived.where("rated_at IS NOT NULL").select(*ratings.columns)
-        earlier = seen_requests.read(seen_ratings.weeks_of(rated, (-1, 0)), like=asked)
-        unsettled = stage(asked.union(_followed_by(earlier, rated)).distinct())
-        in_reach = seen_ratings.read(seen_requests.weeks_of(unsettled, (0, 1)), like=rated)
-        labelled = with_outcomes(unsettled, rated.union(in_reach))
+        earlier = seen_requests.read(seen_ratings.weeks_of(of_batch, (-1, 0)), like=asked)
+        unsettled, of_unsettled = stage_with_summary(
+            asked.union(_followed_by(earlier, rated)).distinct(), weeks=seen_requests.distinct_weeks
+        )
+        in_reach = seen_ratings.read(seen_requests.weeks_of(of_unsettled, (0, 1)), like=rated)
+        # Hot pairs matter only if the requested ones are too many to broadcast.
+        is_shuffled = not fits_broadcast(unsettled.select(pair))
+        is_hot = is_frequent_or_hot(of_batch["pairs"], in_reach, pair) if is_shuffled else None
+        labelled = with_outcomes(unsettled, rated.union(in_reach), is_hot=is_hot)
         run_together(
             spark,
             lambda: outcomes.commit(labelled.where("line_no IS NOT NULL"), batch_id),

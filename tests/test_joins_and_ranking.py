@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelcast.frames import small_table
 from reelcast.operators import joins, ranking
-from reelcast.sources.scratch import stage
+from reelcast.sources.scratch import stage, stage_with_summary
 from tests.support import assert_same_rows, nulls_first, rows_of
 
 HOT = 7
@@ -38,6 +38,14 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, rows, no_broadcast, fixed_pa
     assert max(tasks.values()) < 0.6 * tasks.total()
 
 
+def test_hot_keys_are_found_while_staging_and_among_other_rows(spark, rows):
+    _, summary = stage_with_summary(rows, hashes=joins.frequent_hashes(rows, ["key"]))
+    others = spark.range(5000).select(F.lit(500).cast("bigint").alias("key"))
+    is_hot = joins.is_frequent_or_hot(summary["hashes"], others, ["key"])
+    found = {key for (key,) in rows_of(spark.range(1000).toDF("key").where(is_hot))}
+    assert {HOT, 500} <= found and len(found) < 40
+
+
 def test_only_a_table_of_known_small_size_is_broadcast(spark, rows):
     assert joins.fits_broadcast(rows)
     assert not joins.fits_broadcast(spark.range(10**9))

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 import shutil
 import time
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -204,6 +205,36 @@ def test_a_batch_of_outcomes_reads_only_the_weeks_next_to_its_own(spark, tmp_pat
     assert send(requested=[2], rated=[37]) == [(2, 3), (36, 37)]
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_batch_of_outcomes_scans_its_ratings_for_neither_weeks_nor_hot_pairs(spark, tmp_path, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    collect = frame.collect
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", recorded)
+    land(arrow_table("requests", [(1, datetime(1970, 1, 1), request_body())]), tmp_path / "requests")
+    land(arrow_table("ratings", [(7, 1, 10, 5, 60)]), tmp_path / "ratings")
+    assert rows_of(stream_request_outcomes(spark, str(tmp_path))) == [(1, 1, 10, 7, 60, 1)]
+    assert not [plan for plan in plans if re.search("FileScan.*rated_at|collect_set", plan)]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_outcomes_take_empty_and_one_sided_batches_with_nulls_and_copies(spark, tmp_path, output):
+    def send(requests: list[tuple], ratings: list[tuple]) -> list[tuple]:
+        land(arrow_table("requests", requests * 2), tmp_path / "requests")
+        land(arrow_table("ratings", ratings * 2), tmp_path / "ratings")
+        return rows_of(stream_request_outcomes(spark, str(tmp_path), str(output)))
+
+    time = datetime(1970, 1, 1)
+    assert send([], []) == []
+    assert send([], [(1, 1, 10, None, 90), (2, None, 10, 5, 1), (3, 1, None, 5, 1), (4, 1, 10, 5, None)]) == []
+    assert send([(1, time, request_body()), (2, None, request_body()), (3, time, None)], []) == [(1, 1, 10, 1, 90, 0)]
+    assert send([], [(5, 1, 10, 4, 30)]) == [(1, 1, 10, 5, 30, 1)]
+
+
 def test_a_batch_of_ratings_reads_only_the_buckets_of_its_users(spark, tmp_path, output):
     land(arrow_table("ratings", [(100 + user, user, 1, 5, 0) for user in range(20)]), tmp_path / "ratings")
     stream_user_holdout(spark, str(tmp_path), str(output))
