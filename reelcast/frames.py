score_requests_stream: pass over a cached batch less

Symptom: Each validated micro-batch was cached with all its request bodies and gone through three times for two outputs.
Evidence: On 600,000 requests, a count whose value nobody used took two stages of its own, and the two writes then read 293 MB from a 146 MB cache. The requests themselves were scanned only once.
Fix: The write of the responses fills the cache and the quarantine follows it. The cache keeps a body only for rejected requests, the only ones that still need it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 496 -> 496 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 0.98 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1832 -> 1746 s, shuffle 2.14 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 20.77 -> 5.87 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 524 -> 547 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 0.98 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -32,13 +32,16 @@ def spread(table: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, lazily: bool = False) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory or on disk for the length of a block. What an executor loses is computed again.
 
     The rows are computed at once, so that jobs that start together in the block don't each compute them.
+    ``lazily`` saves that pass where the block's first job runs alone.
     """
     try:
-        rows.persist().count()
+        rows.persist()
+        if not lazily:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -61,10 +61,17 @@ def keep_current(aggregates: DataFrame, key: Sequence[str], folder: Location, pa
     return table.read()
 
 
-def commit_together(batch_id: int, commits: Mapping[CommitTable, DataFrame]) -> None:
-    """Commit a micro-batch to several tables. After a stop, only those that still lack it get it."""
+def commit_together(batch_id: int, commits: Mapping[CommitTable, DataFrame], first_alone: bool = False) -> None:
+    """Commit a micro-batch to several tables. After a stop, only those that still lack it get it.
+
+    With ``first_alone`` the others wait for the first commit, so that it can fill a cache that all of them read.
+    """
     spark = next(iter(commits.values())).sparkSession
-    run_together(spark, *(partial(table.commit, rows, batch_id) for table, rows in commits.items()))
+    writes = [partial(table.commit, rows, batch_id) for table, rows in commits.items()]
+    if first_alone and len(writes) > 1:
+        first, *writes = writes
+        first()
+    run_together(spark, *writes)
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -41,9 +41,11 @@ def _serve(data_dir: str, answer: Callable[[DataFrame], DataFrame], output: Loca
     responses, quarantine = CommitTable(output / "responses", RESPONSES), CommitTable(output / "quarantine", QUARANTINE)
 
     def respond(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as validated:
+        # A body is most of its row, and once it is parsed only the quarantine needs it.
+        needed = batch.withColumn("body", F.when(~F.col("is_valid"), F.col("body")))
+        with cached(needed, lazily=True) as validated:
             answers = scoring.responses(answer(accepted(validated)))
-            commit_together(batch_id, {responses: answers, quarantine: rejected(validated)})
+            commit_together(batch_id, {responses: answers, quarantine: rejected(validated)}, first_alone=True)
 
     requests = stream_table(output.spark, data_dir, "requests", pace.files_per_batch)
     run_stream(validate(first_arrivals(requests, ["request_id"])), respond, checkpoint_of(responses), pace)

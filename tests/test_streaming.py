@@ -6,6 +6,7 @@ import re
 import shutil
 import time
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,10 +15,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelcast.config import LOGISTIC
+from reelcast.frames import cached
 from reelcast.jobs import JOBS
 from reelcast.models.artifacts import model_artifacts, save_artifacts
 from reelcast.models.encoder import Encoder
 from reelcast.models.model import LogisticModel
+from reelcast.operators.requests import validate
 from reelcast.plans.ingest_sql import LIST_BAD_LINES, READ_MOVIE_FILES, READ_RATING_FILES, READ_USER_FILES
 from reelcast.plans.scoring_sql import VALIDATE_REQUESTS
 from reelcast.sources import commit_table
@@ -185,6 +189,55 @@ def test_a_running_stream_takes_up_a_published_set_only_when_it_is_whole(spark,
     assert rows_of(answers) == [(1, 1, 0), (2, 1, 0), (3, 3, 1)]
 
 
+def send_odd_requests(folder: Path) -> None:
+    """A model and two copies of four requests, made up for the tests, of which only the first is valid."""
+    bodies = [request_body(), request_body(age="old"), "", None]
+    requests = [(number, datetime(2024, 5, 1), body) for number, body in enumerate(bodies, 1)]
+    land(arrow_table("requests", requests * 2), folder / "requests")
+    land(arrow_table("stored_models", [stored_model(1)]), folder / "stored_models")
+
+
+def test_a_scored_batch_is_validated_by_its_first_write_and_kept_without_valid_bodies(spark, tmp_path, monkeypatch):
+    n_validated, counts, kept_bodies = spark.sparkContext.accumulator(0), [], []
+
+    def counted(batches):
+        for batch in batches:
+            n_validated.add(len(batch))
+            yield batch
+
+    def counted_validation(requests):
+        return validate(requests.mapInArrow(counted, requests.schema))
+
+    @contextmanager
+    def inspected(*arguments, **options):
+        with cached(*arguments, **options) as rows:
+            yield rows
+            kept_bodies.extend(rows_of(rows.where("is_valid").select("body")))
+
+    monkeypatch.setattr("reelcast.streaming.scoring.validate", counted_validation)
+    monkeypatch.setattr("reelcast.streaming.scoring.cached", inspected)
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda rows: counts.append(rows))
+    send_odd_requests(tmp_path)
+    score_requests_stream(spark, str(tmp_path), model_type=LOGISTIC)
+    assert (n_validated.value, len(counts), kept_bodies) == (4, 0, [(None,)])
+
+
+def test_the_quarantine_keeps_each_rejected_body_once_even_if_it_is_empty_or_null(spark, tmp_path, output):
+    def answered() -> list[tuple]:
+        responses = score_requests_stream(spark, str(tmp_path), str(output), model_type=LOGISTIC)
+        return rows_of(responses.select("request_id", "engagement_probability"))
+
+    send_odd_requests(tmp_path)
+    assert answered() == [(1, 0.5)]
+    land(arrow_table("requests", []), tmp_path / "requests")
+    assert answered() == [(1, 0.5)]
+    assert rows_of(CommitTable.open(spark, str(output / "quarantine")).read().drop("received_at")) == [
+        (2, request_body(age="old"), "wrong_type", "age"),
+        (3, "", "not_an_object", None),
+        (4, None, "not_an_object", None),
+    ]
+
+
 def damage(files: list[Path]) -> None:
     """Make stored files unreadable, so that a batch that touches one fails."""
     assert files
